@@ -12,11 +12,11 @@ from leadloom.jobs.segmentation import ProfileStore, backfill_snapshots, export_
 from leadloom.operators import customer_value, scoring, segments
 from leadloom.operators.joins import stacked
 from leadloom.operators.profiles import customer_profiles, purchases
+from leadloom.plans.shared import REFERENCE_TIME, money_as_double, read_profiles, read_purchases, read_scored
 from leadloom.session import materialize, scratch_path
 from leadloom.sources.inputs import read_table, read_tables, table_path
 from leadloom.sources.tables import publish
 
-REFERENCE_TIME = datetime(2025, 1, 1)
 QUARTER_STARTS = (date(2024, 1, 1), date(2024, 4, 1), date(2024, 7, 1), date(2024, 10, 1), date(2025, 1, 1))
 
 CAMPAIGN_AUDIENCES = {
@@ -31,26 +31,6 @@ BUSINESS_THRESHOLDS = {"recency": (30, 90, 180, 365), "frequency": (1, 3, 6, 12)
 LTV_SCENARIOS = {"assumed": (50, 2, 24), "zero_frequency": (50, 0, 24), "value_only": (50, None, 36)}
 
 
-def read_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the transactions that have a customer and a valid time."""
-    return purchases(read_table(spark, folder, "customer_transactions"))
-
-
-def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile all customers, with `monetary` still an exact decimal."""
-    return customer_profiles(read_table(spark, folder, "customer_transactions"), REFERENCE_TIME)
-
-
-def read_scored(spark: SparkSession, folder: str) -> DataFrame:
-    """Score and label all customers by exact quintiles."""
-    return scoring.score_by_quantiles(read_profiles(spark, folder))
-
-
-def money_as_double(rows: DataFrame) -> DataFrame:
-    """Turn exact decimals into doubles for reporting, once all ranking and summing is done."""
-    return rows.withColumns({name: F.col(name).cast("double") for name, kind in rows.dtypes if kind.startswith("decimal")})
-
-
 def rfm_segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the segmentation job from transactions to audiences, and return the published summary."""
     transactions = table_path(folder, "customer_transactions")

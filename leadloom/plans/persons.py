@@ -11,7 +11,7 @@ from leadloom.functions.times import time_literal
 from leadloom.jobs.identity import build_identity_map, update_identity_map
 from leadloom.operators.identity import person_profiles
 from leadloom.operators.scoring import score_by_quantiles
-from leadloom.plans.customers import REFERENCE_TIME, money_as_double, read_purchases
+from leadloom.plans.shared import REFERENCE_TIME, money_as_double, read_purchases
 from leadloom.session import scratch_path
 from leadloom.sources.inputs import read_table
 

@@ -11,7 +11,7 @@ from leadloom.models.customers import learn_churn, learn_value
 from leadloom.models.forecast import forecast_activity
 from leadloom.models.leads import learn_conversion, learn_lookalikes
 from leadloom.operators.scoring import MEASURES
-from leadloom.plans.customers import read_purchases, read_scored, rfm_segments
+from leadloom.plans.shared import money_as_double, read_purchases, read_scored
 from leadloom.session import scratch_path
 from leadloom.sources.inputs import read_table, read_tables
 
@@ -44,7 +44,7 @@ def customer_value_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Put each customer in one of eight learned groups, beside their rule-based segment."""
-    profiles = rfm_segments(spark, folder).select("customer_id", *MEASURES, "segment")
+    profiles = money_as_double(read_scored(spark, folder)).select("customer_id", *MEASURES, "segment")
     return learn_clusters(profiles, scratch_path(spark, "cluster-model")).rows
 
 

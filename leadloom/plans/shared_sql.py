@@ -25,7 +25,7 @@ def json_object(text: str) -> str:
 
 def number(value: str) -> str:
     """SQL for a double with NaN as null."""
-    return f"nullif({value}, 'NaN'::DOUBLE)"
+    return f"if(isnan({value}), NULL, {value})"
 
 
 def rounded(value: str, places: int) -> str:

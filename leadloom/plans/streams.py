@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.plans.customers import REFERENCE_TIME, money_as_double
+from leadloom.plans.shared import REFERENCE_TIME, money_as_double
 from leadloom.session import scratch_path
 from leadloom.sources.inputs import read_table, read_tables, stream_table
 from leadloom.sources.store import Store
