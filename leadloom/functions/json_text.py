@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +28,16 @@ def json_fields(text: Column | str, fields: Mapping[str, str]) -> Column:
     return _parse_object(text, "struct<" + ", ".join(f"`{key}`: {kind}" for key, kind in fields.items()) + ">")
 
 
+def may_hold_keys(text: Column | str, keys: Iterable[str]) -> Column:
+    """Tell cheaply whether JSON text is worth parsing: it names a key, or has escapes that could."""
+    return reduce(operator.or_, (F.contains(text, F.lit(part)) for part in (*keys, "\\")))
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Tell whether text is one whole JSON object. Never null."""
+    return json_fields(text, {}).isNotNull()
+
+
 def json_key_count(text: Column | str) -> Column:
     """Count the top-level keys of a JSON object; null for any other text."""
     keys = F.map_keys(_parse_object(text, "map<string, string>"))

@@ -20,8 +20,8 @@ from leadloom.models.common import (
 )
 from leadloom.operators.customer_value import customer_leads
 from leadloom.operators.emails import suppressed_leads
-from leadloom.operators.events import count_of, usable_events
-from leadloom.operators.joins import lookup, overall, with_channel
+from leadloom.operators.events import count_of, of_leads, usable_events, with_event_time
+from leadloom.operators.joins import lookup, overall, salted_lookup, with_channel
 from leadloom.operators.segments import with_holdout
 from leadloom.session import materialize
 from leadloom.vocabulary import ENGAGEMENT_TYPES, HIGH_VALUE_SEGMENTS, OPEN_STAGES
@@ -50,8 +50,9 @@ def first_weeks(campaigns: DataFrame, leads: DataFrame, events: DataFrame) -> Da
     dated = with_valid_time(leads.where("lead_id IS NOT NULL"), "created", parse_time("created_at")).selectExpr(
         "lead_id", "campaign_id", "created", "bigint(if(converted > 0, 1, 0)) AS label"
     )
-    theirs = lookup(usable_events(events, _ACTIVITY_TYPES), dated.select("lead_id", "created"), "lead_id", "inner")
-    return _with_activity(dated, campaigns, theirs.where(F.col("event_time") < shifted("created", _FIRST_WEEK)))
+    deadlines = dated.select("lead_id", shifted("created", _FIRST_WEEK).alias("week_ends"))
+    theirs = salted_lookup(of_leads(events, _ACTIVITY_TYPES), deadlines, "lead_id", "inner", spread_by="id")
+    return _with_activity(dated, campaigns, with_event_time(theirs).where("event_time < week_ends"))
 
 
 def score_conversion(described: DataFrame, model_path: str) -> DataFrame:

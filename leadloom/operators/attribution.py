@@ -13,7 +13,7 @@ from leadloom.functions.numbers import nan_as_null
 from leadloom.functions.times import DAY, micros_between, parse_time, with_valid_time
 from leadloom.operators.chains import solve_chains
 from leadloom.operators.events import distinct_events, of_leads, with_metadata
-from leadloom.operators.joins import lookup, overall, with_channel
+from leadloom.operators.joins import lookup, overall, salted_lookup, with_channel
 from leadloom.operators.ordering import Timeline, max_before
 from leadloom.session import materialize
 from leadloom.vocabulary import TOUCH_TYPES
@@ -33,7 +33,8 @@ def _conversions(leads: DataFrame) -> DataFrame:
 
 def _touches(events: DataFrame, leads: DataFrame) -> DataFrame:
     """Return the touches of `leads` up to their `won_at`, if any. Other leads' events aren't parsed."""
-    theirs = lookup(of_leads(events, TOUCH_TYPES), leads.select("lead_id", "won_at"), "lead_id", "inner")
+    outcomes = leads.select("lead_id", "won_at")
+    theirs = salted_lookup(of_leads(events, TOUCH_TYPES), outcomes, "lead_id", "inner", spread_by="id")
     in_time = distinct_events(theirs).where("won_at IS NULL OR event_time <= won_at")
     named = with_metadata(in_time, "campaign_id").where("campaign_id IS NOT NULL")
     return named.select("lead_id", "won_at", "event_time", "id", "campaign_id")
@@ -71,7 +72,7 @@ def multi_touch(leads: DataFrame, events: DataFrame, half_life_days: float = 7)
         "time_decay": F.pow(0.5, age / (half_life_days * DAY)),
     }
     weighted = materialize(
-        lookup(touches, journeys, "lead_id")
+        salted_lookup(touches, journeys, "lead_id", spread_by="place")
         .groupBy("lead_id", "campaign_id")
         .agg(*(F.sum(weight).alias(model) for model, weight in weights.items()))
     )
@@ -112,7 +113,7 @@ def top_paths(
     def best_paths(chosen: DataFrame) -> DataFrame:
         channels = F.sort_array(F.collect_list(F.struct("event_time", "id", "channel")))["channel"]
         return (
-            lookup(steps, chosen, "lead_id", "inner")
+            salted_lookup(steps, chosen, "lead_id", "inner", spread_by="id")
             .groupBy("lead_id", "deal_value")
             .agg(F.array_join(channels, PATH_SEPARATOR).alias("path"))
             .groupBy("path")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.numbers import drop_off_pct
 from leadloom.functions.times import HOUR, micros_between
 from leadloom.operators.events import count_of, distinct_events, of_leads, usable_events, with_metadata
-from leadloom.operators.joins import lookup, with_channel
+from leadloom.operators.joins import lookup, salted_lookup, with_channel
 from leadloom.session import materialize
 from leadloom.vocabulary import EMAIL_COUNTS
 
@@ -119,8 +119,8 @@ def suppressed_leads(events: DataFrame) -> DataFrame:
 
 def suppression_list(events: DataFrame) -> DataFrame:
     """List the `suppressed_leads` with the mails that still went out to them afterwards."""
-    stops = materialize(suppressed_leads(events))
-    their_sends = lookup(of_leads(events, ["email_sent"]), stops.drop("reason"), "lead_id", "inner")
+    stops, sends = materialize(suppressed_leads(events)), of_leads(events, ["email_sent"])
+    their_sends = salted_lookup(sends, stops.drop("reason"), "lead_id", "inner", spread_by="id")
     breaches = (
         distinct_events(their_sends)
         .where("event_time > suppressed_at")

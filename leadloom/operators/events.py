@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.json_text import json_fields, json_integer
+from leadloom.functions.json_text import json_fields, json_integer, may_hold_keys
 from leadloom.functions.numbers import floor_divide
 from leadloom.functions.times import DAY, HOUR, SECOND, day_of, micros_between, parse_time, with_valid_time
 from leadloom.operators.ordering import Timeline, max_before
@@ -58,9 +58,10 @@ def with_metadata(events: DataFrame, *texts: str, integers: Sequence[str] = ())
     also null if it holds anything but a JSON integer.
     """
     fields = {**dict.fromkeys(texts, "string"), **dict.fromkeys(integers, "variant")}
+    parsed = F.when(may_hold_keys("metadata", fields), json_fields("metadata", fields))
     # As a generator, the parse isn't copied into the filters that follow.
-    parsed = events.select("*", F.inline(F.array(json_fields("metadata", fields)))).drop("metadata")
-    return parsed.withColumns({name: json_integer(name) for name in integers})
+    widened = events.select("*", F.inline(F.array(parsed))).drop("metadata")
+    return widened.withColumns({name: json_integer(name) for name in integers})
 
 
 def clean_log(events: DataFrame) -> DataFrame:

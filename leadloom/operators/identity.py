@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.components import connected_components
-from leadloom.operators.joins import lookup
+from leadloom.operators.joins import lookup, salted_lookup
 from leadloom.operators.profiles import merged_totals, purchase_totals, to_profiles
 from leadloom.session import materialize
 
@@ -53,7 +53,7 @@ def _with_persons(members: DataFrame) -> DataFrame:
     """Add `person_key` and `person_size` to rows of `node`, `component` and `identifiers`."""
     members = materialize(members)
     persons = members.groupBy("component").agg(F.min("node").alias("person_key"), F.sum("identifiers").alias("person_size"))
-    return lookup(members, persons, "component")
+    return salted_lookup(members, persons, "component", spread_by="node")
 
 
 def stitch(links: DataFrame, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
@@ -84,7 +84,7 @@ def extend_map(identity_map: DataFrame, links: DataFrame, kinds: Sequence[str] =
     merged = _with_persons(connected_components(edges).join(party_sizes, "node"))
 
     renamed = merged.where("NOT is_new").selectExpr("node AS person_key", "person_key AS new_key", "person_size AS new_size")
-    carried_over = lookup(identity_map, renamed, "person_key").selectExpr(
+    carried_over = salted_lookup(identity_map, renamed, "person_key", spread_by="identifier").selectExpr(
         "kind", "identifier", "coalesce(new_key, person_key) AS person_key", "coalesce(new_size, person_size) AS person_size"
     )
     return carried_over.unionByName(_as_map(merged.where("is_new")))

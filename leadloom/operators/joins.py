@@ -8,7 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.operators.skew import find_hot_keys
+
 _KEY = "_join_key"
+_SALT = "_salt"
 
 
 def lookup(
@@ -18,13 +21,12 @@ def lookup(
     how: str = "left",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join many `rows` per key to one or a few `details` per key, splitting hot keys over tasks.
+    """Join many `rows` per key to one or a few `details` per key, letting Spark split hot keys.
 
     Spark broadcasts `details` if it measures them as small. Otherwise adaptive execution cuts an
     oversized partition of `rows` into pieces and gives each a copy of the matching details. It
     refuses to do that when the join shares its shuffle with an aggregation or window on the same
-    key, which is the usual shape around a catch-all lead. Joining on a derived form of the key
-    gives the join a shuffle of its own, so the split always applies.
+    key. Joining on a derived form of the key gives the join a shuffle of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if nulls_match:
@@ -36,6 +38,21 @@ def lookup(
     return rows.withColumn(_KEY, derived).join(details, join_on, how).drop(_KEY)
 
 
+def salted_lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "left", *, spread_by: str) -> DataFrame:
+    """Do a `lookup` on a key that is expected to be hot, such as the lead of an event.
+
+    The hot keys are measured first. Their rows are dealt into pieces by the column `spread_by`,
+    and only their details are repeated, once per piece. Unlike an adaptive split, this also evens
+    out the shuffle files and doesn't depend on the session's settings.
+    """
+    hot = find_hot_keys(rows, [key])
+    if hot is None:
+        return rows.join(details, key, how)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), hot.pieces()))
+    repeated = details.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
+    return salted.join(repeated, [key, _SALT], how).drop(_SALT)
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """Return one aggregate over all `rows` as a column that any frame can use, without a join."""
     return rows.select(aggregate).scalar()

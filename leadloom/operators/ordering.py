@@ -1,9 +1,9 @@
 """Exact order-dependent results for groups of any size.
 
 A window sends each group to one task, which fails for a catch-all lead or a ranking of all
-customers. These operators range-partition the rows by group and order instead. That cuts a large
-group into *slices* of about one task each and leaves small groups whole. Each slice is processed
-alone, and one summary row per slice carries the result across the cuts.
+customers. These operators range-partition the rows by group and order instead, which cuts a large
+group into *slices* of about one task each. Each slice is processed alone, and one summary row per
+slice carries the result across the cuts.
 
 The slices are checkpointed, because Spark samples the range bounds anew for every plan that uses
 them. The order columns should tell rows apart, since equal rows can't be cut.
@@ -14,11 +14,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.columns import as_column
 from leadloom.operators.joins import lookup
+from leadloom.operators.skew import find_hot_keys, shuffle_partitions
 from leadloom.session import materialize
 
 _SLICE = "_slice"
@@ -34,14 +35,15 @@ class Running:
     combine: Callable[[Column, Column], Column]
     looks_ahead: bool = False
 
-    def frame(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        """Return the window of those rows.
+    def over(self, value: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """Aggregate `value` over those rows with a window.
 
         Looking ahead reverses the order, because Spark takes quadratic time over a frame that
         ends at the last row.
         """
         sort = [F.desc(name) for name in order] if self.looks_ahead else order
-        return Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+        window = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(value).over(window)
 
 
 def max_before(value: Column | str) -> Running:
@@ -61,41 +63,65 @@ def count_before() -> Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in order within their groups, cut into slices. Build one with `Timeline.of`."""
+    """Rows in order within their groups. Build one with `Timeline.of`.
 
-    sliced: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
+    Groups that fit a task are kept `whole` and get a plain window. Only hot groups are `sliced`.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    whole: DataFrame
+    sliced: DataFrame | None = None
+    one_slice_per_task: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Order `rows` within each group of `keys`. Without keys, all rows form one group."""
-        sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), tuple(keys), tuple(order))
+        if not keys:
+            return cls(keys, order, rows.limit(0), _sliced(rows, order))
+        rows = materialize(rows)
+        hot = find_hot_keys(rows, keys)
+        if hot is None:
+            return cls(keys, order, rows)
+        is_hot = hot.contains_row()
+        return cls(keys, order, rows.where(~is_hot), _sliced(rows.where(is_hot), [*keys, *order]))
 
     def rows(self) -> DataFrame:
         """Return the rows with the columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE))
 
     def where(self, condition: Column | str) -> Timeline:
         """Drop rows, so that later running values pass over them."""
-        return replace(self, sliced=self.sliced.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
     def with_running(self, **columns: Running) -> Timeline:
         """Add a column for each running aggregate."""
+        whole = self.whole.withColumns(
+            {name: r.combine(r.over(r.value, self.keys, self.order), F.lit(None)) for name, r in columns.items()}
+        )
+        sliced = None if self.sliced is None else self._run_across_slices(columns)
+        return replace(self, whole=whole, sliced=sliced, one_slice_per_task=True)
+
+    def _run_across_slices(self, columns: Mapping[str, Running]) -> DataFrame:
         part = [*self.keys, _SLICE]
-        carried = {name: f"_carried_{name}" for name in columns}
-        summaries = self.sliced.groupBy(*part).agg(*(r.aggregate(r.value).alias(n) for n, r in columns.items()))
-        carries = summaries.select(
-            *part, *(r.aggregate(n).over(r.frame(self.keys, [_SLICE])).alias(carried[n]) for n, r in columns.items())
-        ).dropna(how="all", subset=list(carried.values()))
+        carries = (
+            self.sliced.groupBy(*part)
+            .agg(*(r.aggregate(r.value).alias(name) for name, r in columns.items()))
+            .select(*part, *(r.over(name, self.keys, [_SLICE]).alias(name) for name, r in columns.items()))
+            .dropna(how="all", subset=list(columns))
+        )
+        rows = self.sliced
+        if not self.one_slice_per_task:
+            rows = rows.repartitionById(shuffle_partitions(rows), _SLICE)
         # Only one group can run across a cut, so there are at most two carries per shuffle partition.
-        joined = lookup(self.sliced, F.broadcast(carries), part, nulls_match=True)
-        results = {
-            name: r.combine(r.aggregate(r.value).over(r.frame(part, self.order)), F.col(carried[name]))
-            for name, r in columns.items()
-        }
-        return replace(self, sliced=joined.withColumns(results).drop(*carried.values()))
+        return lookup(rows, F.broadcast(carries), part, nulls_match=True).withColumns(
+            {name: r.combine(r.over(r.value, part, self.order), F.col(name)) for name, r in columns.items()}
+        )
+
+
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _sorted_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:

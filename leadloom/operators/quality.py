@@ -8,11 +8,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.json_text import json_key_count
+from leadloom.functions.json_text import is_json_object
 from leadloom.functions.numbers import nan_as_null
 from leadloom.functions.times import parse_time
 from leadloom.operators.events import EVENT_CONTENT
-from leadloom.operators.joins import lookup, overall, stacked
+from leadloom.operators.joins import lookup, overall, salted_lookup, stacked
 from leadloom.vocabulary import KNOWN_STAGES
 
 
@@ -77,7 +77,7 @@ def check_events(events: DataFrame, leads: DataFrame) -> TableCheck:
     """An event needs a stored lead, a valid time and a JSON object, and must not copy an earlier one."""
     rules = {
         "bad_time": parse_time("occurred_at").isNotNull(),
-        "bad_metadata": json_key_count("metadata").isNotNull(),
+        "bad_metadata": is_json_object("metadata"),
     }
     originals = (
         events.groupBy(*EVENT_CONTENT)
@@ -85,7 +85,7 @@ def check_events(events: DataFrame, leads: DataFrame) -> TableCheck:
         .where("first_id < last_id")
     )
     set_rules = {
-        "orphan": lookup(events, leads.select("lead_id"), "lead_id", "left_anti"),
+        "orphan": salted_lookup(events, leads.select("lead_id"), "lead_id", "left_anti", spread_by="id"),
         "repeat": lookup(events, originals, EVENT_CONTENT, "inner", nulls_match=True).where("id > first_id"),
     }
     return TableCheck("lead_events", events, rules, set_rules)

@@ -34,11 +34,13 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """Return the current rows. A filter on key columns reaches the files."""
         rows = self._tables.read(self._name)
-        if not self._tables.folders(self._updates):
+        waiting = len(self._tables.folders(self._updates))
+        if not waiting:
             return rows
         updates = self._tables.read(self._updates)
-        standing = latest_per_key(updates, self._keys, _REVISION).where(f"NOT {_REMOVED}")
-        return without_keys(rows, updates, self._keys).unionByName(standing.drop(_REVISION, _REMOVED))
+        latest = updates if waiting == 1 else latest_per_key(updates, self._keys, _REVISION)
+        standing = latest.where(f"NOT {_REMOVED}").drop(_REVISION, _REMOVED)
+        return without_keys(rows, updates, self._keys).unionByName(standing)
 
     def update(
         self, rows: DataFrame, removed: DataFrame | None = None, added: DataFrame | None = None

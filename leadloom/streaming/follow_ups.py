@@ -57,7 +57,7 @@ class OverdueFollowUps(StreamJob):
 
         # Nothing that was due before this point can be answered by the batch or fall due in it.
         since = time_literal(min(earliest, clock_before))
-        new_actions = rule_actions(events, self._rules)
+        new_actions = materialize(rule_actions(events, self._rules))
         actions = self.tables.read("actions").where(F.col("last_at") >= since).unionByName(new_actions)
         waiting = self._unanswered.read().where(F.col("due_at") >= since)
         triggers = (

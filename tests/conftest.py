@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from leadloom.operators.skew import MIN_ROWS_SETTING
 from leadloom.session import build_session
 from tests.builders import awkward_tables, write_tables
 from tests.support import settings
@@ -29,8 +30,12 @@ def spark():
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keep tiny inputs spread over many partitions and joined by shuffle, as large ones would be."""
-    spread_out = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Treat tiny inputs like large ones: many partitions, joins by shuffle, and hot keys split."""
+    spread_out = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        MIN_ROWS_SETTING: "0",
+    }
     with settings(spark, spread_out):
         yield
 
