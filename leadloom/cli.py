@@ -62,7 +62,9 @@ def _report_kpis(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _segment(spark: SparkSession, args: argparse.Namespace) -> None:
     columns = args.customer_col, args.date_col, args.amount_col
-    run = run_segmentation(spark, args.transactions, args.output, args.reference_time, args.quantiles, *columns, args.schema)
+    run = run_segmentation(
+        spark, args.transactions, args.output, args.reference_time, args.quantiles, *columns, args.schema
+    )
     run.tables.read("segment_summary").show(truncate=False)
     for audience, size in run.audience_sizes.items():
         print(f"{audience}: {size} customers")

@@ -1,4 +1,4 @@
-"""Helpers for naming columns."""
+"""Helpers for naming columns and values in SQL expressions."""
 
 from __future__ import annotations
 
@@ -6,8 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_name(name: str) -> str:
+    """Quote a column name, so that dots and spaces in it have no special meaning."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """Quote text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def as_column(column: Column | str) -> Column:
-    """Accept a column or its plain name. Dots and spaces in a name have no special meaning."""
-    if isinstance(column, Column):
-        return column
-    return F.expr("`" + column.replace("`", "``") + "`")
+    """Accept a column or its plain name."""
+    return column if isinstance(column, Column) else F.expr(sql_name(column))

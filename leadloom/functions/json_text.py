@@ -1,54 +1,51 @@
-"""Strict reading of JSON objects held as text."""
+"""Strict reading of JSON objects held in a text column."""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from leadloom.functions.columns import sql_name, sql_text
 
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-def _parse_object(text: Column | str, schema: str) -> Column:
+
+def _parse_object(column: str, schema: str) -> Column:
     # Spark stops reading after the first complete value. Inside an envelope, anything that trails
     # the object becomes a syntax error, as it should.
-    enveloped = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.get(F.from_json(enveloped, f"array<struct<value: {schema}>>", _STRICT), 0)["value"]
+    enveloped = f"""'[{{"value":' || {sql_name(column)} || '}}]'"""
+    envelope_schema = sql_text(f"array<struct<value: {schema}>>")
+    return F.expr(f"get(from_json({enveloped}, {envelope_schema}, {_STRICT}), 0).value")
 
 
-def json_fields(text: Column | str, fields: Mapping[str, str]) -> Column:
+def json_fields(column: str, fields: Mapping[str, str]) -> Column:
     """Read top-level keys into a struct, which is null unless the text is one whole JSON object.
 
     `fields` maps each key to `string` or `variant`. A string field holds any other JSON value as
     its JSON text. A variant field keeps the JSON type and tells an explicit null from an absent key.
     """
-    return _parse_object(text, "struct<" + ", ".join(f"`{key}`: {kind}" for key, kind in fields.items()) + ">")
+    members = ", ".join(f"{sql_name(key)}: {kind}" for key, kind in fields.items())
+    return _parse_object(column, f"struct<{members}>")
 
 
-def may_hold_keys(text: Column | str, keys: Iterable[str]) -> Column:
+def may_hold_keys(column: str, keys: Iterable[str]) -> Column:
     """Tell cheaply whether JSON text is worth parsing: it names a key, or has escapes that could."""
-    return reduce(operator.or_, (F.contains(text, F.lit(part)) for part in (*keys, "\\")))
+    return F.expr(" OR ".join(f"contains({sql_name(column)}, {sql_text(part)})" for part in (*keys, "\\")))
 
 
-def is_json_object(text: Column | str) -> Column:
+def is_json_object(column: str) -> Column:
     """Tell whether text is one whole JSON object. Never null."""
-    return json_fields(text, {}).isNotNull()
+    return json_fields(column, {}).isNotNull()
 
 
-def json_key_count(text: Column | str) -> Column:
+def json_key_count(column: str) -> Column:
     """Count the top-level keys of a JSON object; null for any other text."""
-    keys = F.map_keys(_parse_object(text, "map<string, string>"))
+    keys = F.map_keys(_parse_object(column, "map<string, string>"))
     return F.array_size(F.array_distinct(keys)).cast("long")
 
 
 def json_integer(value: Column | str) -> Column:
     """Return a variant's value if it is a JSON integer; `"1"`, `1.5` and `true` are not."""
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
-
-
-def is_json_string(value: Column | str) -> Column:
-    """Tell whether a variant is a JSON string. Never null."""
-    return F.schema_of_variant(value).eqNullSafe("STRING")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadloom.functions.columns import as_column
-
 
 def nan_as_null(value: Column | str) -> Column:
     """Treat NaN as missing. Spark would otherwise spread it through sums and sort it highest."""
@@ -37,9 +35,3 @@ def round_exact(value: Column, places: int) -> Column:
     """Round a double by its exact binary value, ties to even, like Python's `round`."""
     text = F.call_function("format_number", value, F.lit("0." + "0" * places))
     return F.coalesce(text.try_cast("double"), value) + 0.0
-
-
-def drop_off_pct(reached: Column | str, reached_before: Column | str) -> Column:
-    """Give the percentage lost since the step before; 0 if that step is empty or doesn't exist."""
-    kept = F.try_divide(as_column(reached), as_column(reached_before))
-    return F.zeroifnull((1 - kept) * 100)

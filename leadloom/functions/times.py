@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadloom.functions.columns import as_column
+from leadloom.functions.columns import as_column, sql_name
 from leadloom.functions.numbers import floor_divide
 
 # Lengths of time in microseconds.
@@ -29,26 +29,28 @@ _ISO_TIME = (
 _EPOCH = datetime(1970, 1, 1)
 
 
-def parse_time(text: Column | str) -> Column:
+def parse_time(column: str) -> Column:
     """Read `YYYY-MM-DD[(T| )HH:MM[:SS[.fraction]][Z|±HH:MM]]` as a UTC time; anything else is null.
 
     The pattern settles the form, because a plain cast also takes text like `2024-1-5` or `2024`.
     The cast settles whether the date and time exist.
     """
-    local = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
-    ending = F.substring(text, -6, 6)
-    has_offset = F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":")
-    return F.when(has_offset, local - ending.try_cast("interval hour to minute")).otherwise(local)
+    text = sql_name(column)
+    local = f"try_cast(regexp_extract({text}, r'{_ISO_TIME}', 1) AS TIMESTAMP_NTZ)"
+    has_offset = f"substring({text}, -6, 1) IN ('+', '-') AND substring({text}, -3, 1) = ':'"
+    offset = f"try_cast(substring({text}, -6) AS INTERVAL HOUR TO MINUTE)"
+    return F.expr(f"if({has_offset}, {local} - {offset}, {local})")
 
 
-def as_utc_time(column: Column, data_type: T.DataType, text_format: str | None = None) -> Column:
+def as_utc_time(field: T.StructField, text_format: str | None = None) -> Column:
     """Read a text, date or timestamp column as a UTC time. Text is ISO unless a format is given."""
-    if isinstance(data_type, T.StringType) and text_format is None:
-        return parse_time(column)
-    if isinstance(data_type, T.StringType):
+    if isinstance(field.dataType, T.StringType) and text_format is None:
+        return parse_time(field.name)
+    column = as_column(field.name)
+    if isinstance(field.dataType, T.StringType):
         readable = F.try_to_timestamp(column, F.lit(text_format)).isNotNull()
         return F.when(readable, F.to_timestamp_ntz(column, F.lit(text_format)))
-    if isinstance(data_type, T.TimestampType):
+    if isinstance(field.dataType, T.TimestampType):
         return shifted(time_literal(_EPOCH), F.unix_micros(column))
     return column.cast("timestamp_ntz")
 
@@ -59,7 +61,7 @@ def with_valid_time(rows: DataFrame, name: str, time: Column) -> DataFrame:
     The one-element generator keeps the optimizer from copying the parse into the filter, which
     would parse every row twice.
     """
-    return rows.withColumn(name, F.explode(F.array(time))).where(as_column(name).isNotNull())
+    return rows.withColumn(name, F.explode(F.array(time))).where(f"{sql_name(name)} IS NOT NULL")
 
 
 def utc_now() -> datetime:

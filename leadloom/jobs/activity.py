@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators import activity, emails, events as event_log, flows, sketches, stages
+from leadloom.operators import activity, emails, flows, sketches, stages
+from leadloom.operators.events import clean_log, unusable_events
 from leadloom.session import materialize
 from leadloom.sources.tables import Replace, ReplacePartitions, TableSet
 
@@ -16,15 +17,18 @@ from leadloom.sources.tables import Replace, ReplacePartitions, TableSet
 def publish_clean_log(events: DataFrame, path: str) -> TableSet:
     """Publish the governed log as `events`, partitioned by day, and the unusable rows as `quarantine`."""
     # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-    by_day = Replace(event_log.clean_log(events).hint("rebalance", "event_date"), partition_by="event_date")
-    return TableSet(events.sparkSession, path).commit({"events": by_day, "quarantine": event_log.unusable_events(events)})
+    by_day = Replace(clean_log(events).hint("rebalance", "event_date"), partition_by="event_date")
+    return TableSet(events.sparkSession, path).commit({"events": by_day, "quarantine": unusable_events(events)})
 
 
 def publish_messages(events: DataFrame, path: str) -> TableSet:
     """Publish one row per sent email as `messages`, and the `responses_without_send` beside them."""
     email_events = materialize(emails.email_events(events))
     return TableSet(events.sparkSession, path).commit(
-        {"messages": emails.unify_messages(email_events), "responses_without_send": emails.responses_without_send(email_events)}
+        {
+            "messages": emails.unify_messages(email_events),
+            "responses_without_send": emails.responses_without_send(email_events),
+        }
     )
 
 
@@ -37,7 +41,8 @@ def publish_alerts(events: DataFrame, path: str) -> DataFrame:
 
 def publish_daily_summary(events: DataFrame, path: str) -> DataFrame:
     """Publish start-of-day and end-of-day stage counts, replacing the days that the log covers."""
-    return _replace_days(stages.daily_stage_summary(stages.stage_periods(events)), "summary_date", path, "daily_summary")
+    summary = stages.daily_stage_summary(stages.stage_periods(events))
+    return _replace_days(summary, "summary_date", path, "daily_summary")
 
 
 def publish_daily_sketches(events: DataFrame, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.functions.times import day_of, time_literal
+from leadloom.functions.times import time_literal
 from leadloom.operators.joins import lookup, stacked
 from leadloom.session import materialize, run_together
 from leadloom.sources.feeds import FEEDS, Delivery, Feed, refusal_report
@@ -44,7 +44,7 @@ def validate_feeds(feeds: Mapping[str, DataFrame], path: str) -> DataFrame:
     """Check feeds without loading them: quarantine the refused batches and list the bad records."""
     spark = next(iter(feeds.values())).sparkSession
     deliveries = run_together(spark, {name: partial(Delivery, FEEDS[name], raw) for name, raw in feeds.items()})
-    return refusal_report(publish(stacked(delivery.refused() for delivery in deliveries.values()), path, QUARANTINE))
+    return refusal_report(publish(stacked(delivery.refused for delivery in deliveries.values()), path, QUARANTINE))
 
 
 def load_feeds(store: Store, feeds: Mapping[str, DataFrame], until: datetime | None = None) -> DataFrame:
@@ -58,10 +58,10 @@ def load_feeds(store: Store, feeds: Mapping[str, DataFrame], until: datetime | N
     """
     if LEDGER not in store.tables:
         store.tables.commit({name: Declare(schema) for name, schema in _SCHEMAS.items()})
-    prepared = run_together(store.spark, {name: partial(_prepare, store, FEEDS[name], raw, until) for name, raw in feeds.items()})
-    loads = {name: load for name, load in prepared.items() if load is not None}
+    preparations = {name: partial(_prepare, store, FEEDS[name], raw, until) for name, raw in feeds.items()}
+    loads = {name: load for name, load in run_together(store.spark, preparations).items() if load is not None}
     if loads:
-        starting_rows = {**store.tables.progress(_STARTING_ROWS, {}), **{name: load.starting_rows for name, load in loads.items()}}
+        starting_rows = store.tables.progress(_STARTING_ROWS, {}) | {name: loads[name].starting_rows for name in loads}
         entries = stacked(load.ledger for load in loads.values())
         records = {
             QUARANTINE: Append(stacked(load.refused for load in loads.values())),
@@ -80,11 +80,11 @@ def _prepare(store: Store, feed: Feed, raw: DataFrame, until: datetime | None) -
     if pending.isEmpty():
         return None
     delivery = Delivery(feed, pending)
-    write = store.prepare(feed, delivery.accepted())
+    write = store.prepare(delivery, rewrite=True)
     starting_rows = store.tables.progress(_STARTING_ROWS, {}).get(feed.name)
     if starting_rows is None:
         starting_rows = store.table(feed.table).count()
-    return _Load(write, delivery.refused(), materialize(_ledger_entries(delivery, write)), starting_rows)
+    return _Load(write, delivery.refused, materialize(_ledger_entries(delivery, write)), starting_rows)
 
 
 def _received_before(pending: DataFrame, until: datetime) -> DataFrame:
@@ -102,30 +102,29 @@ def _received_before(pending: DataFrame, until: datetime) -> DataFrame:
 
 
 def _ledger_entries(delivery: Delivery, write: Write) -> DataFrame:
-    feed, accepted = delivery.feed, delivery.accepted()
-    outcomes = {"refused": delivery.refused(), "written": accepted, "rows_added": _row_makers(feed, accepted, write)}
+    outcomes = {"refused": delivery.refused, "written": delivery.accepted, "rows_added": _row_makers(delivery, write)}
     records = stacked(
-        rows.select("batch_id", day_of("received_at").alias("received_date"), F.lit(outcome).alias("outcome"))
+        rows.selectExpr("batch_id", "date(received_at) AS received_date", f"true AS {outcome}")
         for outcome, rows in outcomes.items()
     )
-    return (
-        records.groupBy("batch_id", "received_date")
-        .agg(*(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes))
-        .select(F.lit(feed.name).alias("feed"), "batch_id", "received_date", F.expr("refused + written AS records"), *outcomes)
+    feed = F.lit(delivery.feed.name).alias("feed")
+    return records.groupBy(feed, "batch_id", "received_date").agg(
+        F.expr("count(refused) + count(written) AS records"), *(F.count(name).alias(name) for name in outcomes)
     )
 
 
-def _row_makers(feed: Feed, accepted: DataFrame, write: Write) -> DataFrame:
+def _row_makers(delivery: Delivery, write: Write) -> DataFrame:
     """Pick the records that make a new row: events, those without an id, and a new id's first."""
-    if feed.key is None:
-        return accepted
-    new_ids = write.rows.dropna(subset=[feed.key]).join(write.replaced, feed.key, "left_anti")
+    key = delivery.feed.key
+    if key is None:
+        return delivery.accepted
     firsts = (
-        accepted.groupBy(feed.key)
+        delivery.accepted.where(f"{key} IS NOT NULL")
+        .groupBy(key)
         .agg(F.expr("min_by(batch_id, seq) AS batch_id"), F.expr("min_by(received_at, seq) AS received_at"))
-        .join(new_ids, feed.key, "left_semi")
+        .join(write.replaced, key, "left_anti")
     )
-    return firsts.unionByName(accepted.where(F.col(feed.key).isNull()).select(*firsts.columns))
+    return firsts.unionByName(delivery.accepted.where(f"{key} IS NULL").select(*firsts.columns))
 
 
 def _audit(ledger: DataFrame, starting_rows: Mapping[str, int]) -> DataFrame:

@@ -9,7 +9,9 @@ from leadloom.operators.joins import stacked
 from leadloom.sources.tables import TableSet
 
 
-def run_quality_checks(campaigns: DataFrame, leads: DataFrame, events: DataFrame, transactions: DataFrame, path: str) -> DataFrame:
+def run_quality_checks(
+    campaigns: DataFrame, leads: DataFrame, events: DataFrame, transactions: DataFrame, path: str
+) -> DataFrame:
     """Publish each table's failing rows under its name, and count them per table and rule."""
     checks = [
         quality.check_campaigns(campaigns),

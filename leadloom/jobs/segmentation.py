@@ -47,11 +47,16 @@ def run_segmentation(
     date are read as text and the amount as `decimal(18,2)`.
     """
     reference_time = reference_time or utc_now()
-    usual_schema = T.StructType().add(customer_col, "string").add(date_col, "string").add(amount_col, T.DecimalType(18, 2))
+    usual_schema = (
+        T.StructType().add(customer_col, "string").add(date_col, "string").add(amount_col, T.DecimalType(18, 2))
+    )
     transactions = spark.read.schema(schema or usual_schema).parquet(transactions_path)
     profiles = customer_profiles(transactions, reference_time, customer_col, date_col, amount_col)
     scored = materialize(score_by_quantiles(profiles, quantiles, customer_col))
-    audiences = {"high_value": segments.high_value_customers(scored), "churn_risk": segments.churn_risk_customers(scored)}
+    audiences = {
+        "high_value": segments.high_value_customers(scored),
+        "churn_risk": segments.churn_risk_customers(scored),
+    }
     tables = TableSet(spark, output_path).commit(
         {"scored_customers": scored, "segment_summary": segments.segment_summary(scored), **audiences},
         {"reference_time": reference_time.isoformat()},
@@ -102,4 +107,5 @@ class ProfileStore:
     def rescore(self, reference_time: datetime | None = None, quantiles: int = 5) -> DataFrame:
         """Score the stored totals, publish them as `scored_customers` and return that table."""
         profiles = to_profiles(self.tables.read("totals"), reference_time or utc_now())
-        return self.tables.commit({"scored_customers": score_by_quantiles(profiles, quantiles)}).read("scored_customers")
+        self.tables.commit({"scored_customers": score_by_quantiles(profiles, quantiles)})
+        return self.tables.read("scored_customers")

@@ -47,5 +47,7 @@ def learn_clusters(profiles: DataFrame, model_path: str, clusters: int = 8, seed
     folder = ModelFolder(profiles.sparkSession, model_path)
     folder.save(model, scaling)
     spread = scaling["customers"] * sum(deviation > 0 for deviation in scaling["deviations"])
-    folder.report({"rows": scaling["customers"], "unexplained_share": model.summary.trainingCost / spread if spread else None})
+    folder.report(
+        {"rows": scaling["customers"], "unexplained_share": model.summary.trainingCost / spread if spread else None}
+    )
     return Scored(assign_clusters(profiles, model_path), folder.quality())

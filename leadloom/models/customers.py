@@ -83,7 +83,9 @@ def score_churn(histories: DataFrame, model_path: str) -> DataFrame:
 
 def learn_churn(purchases: DataFrame, cutoff: datetime, model_path: str) -> Scored:
     """Learn and save a churn model, and score every customer who had bought by the cut-off."""
-    histories = materialize(customer_histories(purchases, cutoff)).withColumn("label", F.expr("bigint(next_orders = 0)"))
+    histories = materialize(customer_histories(purchases, cutoff)).withColumn(
+        "label", F.expr("bigint(next_orders = 0)")
+    )
     examples = with_prior(histories.where("is_past")).withColumn("features", _features(*_RHYTHM))
     folder = ModelFolder(purchases.sparkSession, model_path)
     folder.save(fit_classifier(examples, penalty=0.001))
@@ -116,7 +118,9 @@ def learn_value(purchases: DataFrame, cutoff: datetime, model_path: str) -> Scor
     regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=0.01, tol=1e-4)
     folder = ModelFolder(purchases.sparkSession, model_path)
     folder.save(regression.fit(examples.withColumn("label", F.expr("coalesce(next_spend / run_rate, label)"))))
-    scored = score_value(histories, model_path).selectExpr("customer_id", "next_spend AS actual_spend", "predicted_spend")
+    scored = score_value(histories, model_path).selectExpr(
+        "customer_id", "next_spend AS actual_spend", "predicted_spend"
+    )
     quality = scored.selectExpr(
         "count(*) AS rows",
         "sum(actual_spend) AS total_actual",

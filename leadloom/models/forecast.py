@@ -21,7 +21,9 @@ _LEVEL_WEEKS = 6
 _BASELINE_WEEKS = 8
 
 
-def forecast_activity(events: DataFrame, first_day: date, days: int = 28, types: Sequence[str] = ENGAGEMENT_TYPES) -> Scored:
+def forecast_activity(
+    events: DataFrame, first_day: date, days: int = 28, types: Sequence[str] = ENGAGEMENT_TYPES
+) -> Scored:
     """Forecast each type's events for `days` days from `first_day` on, from earlier events alone.
 
     A forecast is the type's weekly level times the weekday's usual share of a week. Both are
@@ -30,7 +32,9 @@ def forecast_activity(events: DataFrame, first_day: date, days: int = 28, types:
     """
     calendar = (
         events.sparkSession.range(-7 * _HISTORY_WEEKS, days, numPartitions=1)
-        .select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("event_date"), F.expr("floor(id / 7) AS week"))
+        .select(
+            F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("event_date"), F.expr("floor(id / 7) AS week")
+        )
         .withColumn("event_type", F.explode(F.lit(list(types))))
     )
     series = calendar.join(daily_counts(events, types), ["event_type", "event_date"], "left").fillna(0, ["events"])
@@ -49,7 +53,9 @@ def forecast_activity(events: DataFrame, first_day: date, days: int = 28, types:
             }
         )
         .where("week >= 0")
-        .selectExpr("event_type", "event_date", "events AS actual", "level * coalesce(share, 0) AS forecast", "baseline")
+        .selectExpr(
+            "event_type", "event_date", "events AS actual", "level * coalesce(share, 0) AS forecast", "baseline"
+        )
     )
     errors = fitted.selectExpr(
         "sum(actual) AS actual_events",

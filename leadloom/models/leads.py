@@ -61,7 +61,9 @@ def score_conversion(described: DataFrame, model_path: str) -> DataFrame:
     return with_probability(model, _with_features(described))
 
 
-def learn_conversion(campaigns: DataFrame, leads: DataFrame, events: DataFrame, split_at: datetime, model_path: str) -> Scored:
+def learn_conversion(
+    campaigns: DataFrame, leads: DataFrame, events: DataFrame, split_at: datetime, model_path: str
+) -> Scored:
     """Learn from the leads created before `split_at`, save the model, and score the later ones."""
     described = materialize(first_weeks(campaigns, leads, events))
     is_past = F.col("created") < time_literal(split_at)
@@ -90,7 +92,9 @@ def learn_lookalikes(
     those with at least `least_lift`.
     """
     buyers = (
-        lookup(customer_leads(identity_links), scored_customers.select("customer_id", "segment"), "customer_id", "inner")
+        lookup(
+            customer_leads(identity_links), scored_customers.select("customer_id", "segment"), "customer_id", "inner"
+        )
         .groupBy("lead_id")
         .agg(F.bool_or(F.col("segment").isin(list(HIGH_VALUE_SEGMENTS))).alias("is_seed"))
     )

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.functions.numbers import drop_off_pct
 from leadloom.functions.times import (
     HOUR,
     day_of,
@@ -21,6 +20,7 @@ from leadloom.functions.times import (
 from leadloom.operators.daily import fill_days
 from leadloom.operators.events import count_of, distinct_events, usable_events, with_metadata
 from leadloom.operators.joins import with_channel
+from leadloom.operators.kpis import funnel_rows
 from leadloom.operators.ordering import Timeline, max_before
 from leadloom.vocabulary import ENGAGEMENT_TYPES
 
@@ -89,26 +89,23 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str] = EMAIL_TO_FORM, with
     if not steps or len(set(steps)) < len(steps):
         raise ValueError("steps must name at least one event type, and none twice")
     step = F.array_position(F.lit(list(steps)), F.col("event_type"))
-    marks = usable_events(events, steps).select("lead_id", "event_time", step.alias("step")).distinct()
+    marks = usable_events(events, steps).select("lead_id", "event_time", "id", step.alias("step"))
     # At equal times the later step comes first, so that it can't build on a simultaneous event.
-    timeline = Timeline.of(marks.withColumn("later_step_first", -F.col("step")), ["lead_id"], ["event_time", "later_step_first"])
-    starts = [F.when(F.col("step") == 1, F.col("event_time"))]
+    order = ["event_time", "later_step_first", "id"]
+    timeline = Timeline.of(marks.withColumn("later_step_first", -F.col("step")), ["lead_id"], order)
+    starts = [F.expr("if(step = 1, event_time, NULL)")]
     for number in range(2, len(steps) + 1):
         timeline = timeline.with_running(**{f"start_{number}": max_before(starts[-1])})
-        starts.append(F.when(F.col("step") == number, F.col(f"start_{number}")))
-    reached = (
+        starts.append(F.expr(f"if(step = {number}, start_{number}, NULL)"))
+    counts = (
         timeline.rows()
         .where(micros_between(F.coalesce(*starts), "event_time") <= within_hours * HOUR)
         .groupBy("lead_id")
         .agg(F.max("step").alias("furthest"))
-        .agg(F.array(*(F.count_if(F.col("furthest") > index) for index in range(len(steps)))).alias("reached"))
-    )
-    return reached.select("reached", F.posexplode(F.lit(list(steps))).alias("position", "event_type")).select(
-        F.expr("bigint(position + 1) AS step"),
-        "event_type",
-        F.expr("reached[position] AS leads"),
-        drop_off_pct(F.expr("reached[position]"), F.expr("get(reached, position - 1)")).alias("drop_off_pct"),
+        .agg(F.array(*(F.expr(f"count_if(furthest > {index})") for index in range(len(steps)))).alias("counts"))
     )
+    funnel = funnel_rows(counts, steps)
+    return funnel.selectExpr("ordinal AS step", "label AS event_type", "count AS leads", "drop_off_pct")
 
 
 def daily_counts(events: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
@@ -169,5 +166,7 @@ def lead_profiles(campaigns: DataFrame, leads: DataFrame, events: DataFrame) ->
             F.expr("max_by(event_type, struct(event_time, id)) AS last_event_type"),
         )
     )
-    stored = with_channel(leads.where("lead_id IS NOT NULL"), campaigns).select("lead_id", "stage", "converted", "channel")
+    stored = with_channel(leads.where("lead_id IS NOT NULL"), campaigns).select(
+        "lead_id", "stage", "converted", "channel"
+    )
     return stored.join(activity, "lead_id", "left").fillna(0, list(counts))

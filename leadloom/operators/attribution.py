@@ -60,7 +60,9 @@ def multi_touch(leads: DataFrame, events: DataFrame, half_life_days: float = 7)
     without touches credits the lead's own campaign.
     """
     conversions = _conversions(leads)
-    touches = materialize(_touches(events, conversions).selectExpr("lead_id", "campaign_id", "struct(event_time, id) AS place"))
+    touches = materialize(
+        _touches(events, conversions).selectExpr("lead_id", "campaign_id", "struct(event_time, id) AS place")
+    )
     journeys = touches.groupBy("lead_id").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     # Age counts from the last touch. The shares are the same as from the conversion, but the
     # weights of very old touches can't all underflow to zero.
@@ -76,11 +78,15 @@ def multi_touch(leads: DataFrame, events: DataFrame, half_life_days: float = 7)
         .groupBy("lead_id", "campaign_id")
         .agg(*(F.sum(weight).alias(model) for model, weight in weights.items()))
     )
-    whole = weighted.groupBy("lead_id").agg(F.struct(*(F.sum(model).alias(model) for model in weights)).alias("whole"))
-    touched = lookup(weighted, whole.join(conversions.select("lead_id", "deal_value"), "lead_id"), "lead_id").selectExpr(
+    whole = (
+        weighted.groupBy("lead_id")
+        .agg(F.struct(*(F.sum(model).alias(model) for model in weights)).alias("whole"))
+        .join(conversions.select("lead_id", "deal_value"), "lead_id")
+    )
+    touched = lookup(weighted, whole, "lead_id").selectExpr(
         "campaign_id", "deal_value", *(f"{model} / whole.{model} AS {model}" for model in weights)
     )
-    untouched = conversions.join(whole, "lead_id", "left_anti").selectExpr(
+    untouched = conversions.join(weighted.where("first > 0"), "lead_id", "left_anti").selectExpr(
         "campaign_id", "deal_value", *(f"1D AS {model}" for model in weights)
     )
     return (
@@ -102,7 +108,9 @@ def top_paths(
     have a path of just that length as follow the last ranked short path. The result is exact.
     """
     conversions = _conversions(leads)
-    steps = materialize(_channel_steps(_touches(events, conversions), campaigns).select("lead_id", "event_time", "id", "channel"))
+    steps = materialize(
+        _channel_steps(_touches(events, conversions), campaigns).select("lead_id", "event_time", "id", "channel")
+    )
     journeys = materialize(
         steps.groupBy("lead_id")
         .agg(F.sum(F.length("channel") + len(PATH_SEPARATOR)).alias("length"))

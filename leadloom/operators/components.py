@@ -53,7 +53,9 @@ def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
     edges = edges.where("a != b")
     for end in ("a", "b"):
         edges = lookup(edges, moves.selectExpr(f"node AS {end}", f"target AS new_{end}"), end, "inner")
-    return edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    return (
+        edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    )
 
 
 def _resolved_in_one_task(edges: DataFrame) -> DataFrame:

@@ -64,28 +64,30 @@ def purchase_cohort_value(purchases: DataFrame) -> DataFrame:
 
     Every cohort has a row for each month up to the latest purchase overall, quiet months included.
     """
-    monthly = purchases.groupBy("customer_id", month_of("purchased_at").alias("month")).agg(F.sum("amount").alias("spent"))
     cells = materialize(
-        monthly.withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
+        purchases.groupBy("customer_id", month_of("purchased_at").alias("month"))
+        .agg(F.sum("amount").alias("spent"))
+        .withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("first_month", "month")
         .agg(F.count("*").alias("buyers"), F.sum("spent").alias("revenue"))
+        .withColumn("month_offset", months_apart("first_month", "month"))
     )
-    every_month = F.sequence("first_month", overall(cells, F.max("month")), F.expr("INTERVAL 1 MONTH"))
-    calendar = cells.where("month = first_month").select("first_month", F.explode(every_month).alias("month"))
-    so_far = Window.partitionBy("first_month").orderBy("month")
-    cohort_size = F.first("buyers").over(so_far)
+    offsets = F.sequence(F.lit(0), months_apart("first_month", overall(cells, F.max("month"))))
+    calendar = cells.where("month_offset = 0").select("first_month", F.explode(offsets).alias("month_offset"))
+    so_far = Window.partitionBy("cohort").orderBy("month_offset")
     return (
         cells.unionByName(calendar, allowMissingColumns=True)
-        .groupBy("first_month", "month")
+        .groupBy(month_label("first_month").alias("cohort"), "month_offset")
         .agg(total("buyers").alias("buyers"), total("revenue").alias("revenue"))
-        .select(
-            month_label("first_month").alias("cohort"),
-            months_apart("first_month", "month").alias("month_offset"),
-            cohort_size.alias("cohort_size"),
+        .withColumns({"cohort_size": F.first("buyers").over(so_far), "revenue_so_far": F.sum("revenue").over(so_far)})
+        .selectExpr(
+            "cohort",
+            "month_offset",
+            "cohort_size",
             "buyers",
-            F.col("revenue").cast("double"),
-            (F.col("buyers") / cohort_size).alias("retention"),
-            (F.sum("revenue").over(so_far).cast("double") / cohort_size).alias("value_per_customer"),
+            "double(revenue) AS revenue",
+            "buyers / cohort_size AS retention",
+            "double(revenue_so_far) / cohort_size AS value_per_customer",
         )
     )
 
@@ -109,7 +111,9 @@ def segment_engagement(scored: DataFrame, identity_links: DataFrame, events: Dat
         .agg(*(count_of(event_type).alias(name) for name, event_type in counted.items()))
     )
     per_customer = customers.selectExpr("segment", "1 AS customers", "monetary AS total_monetary")
-    per_linked_customer = links.select("segment", "customer_id").distinct().selectExpr("segment", "1 AS linked_customers")
+    per_linked_customer = (
+        links.select("segment", "customer_id").distinct().selectExpr("segment", "1 AS linked_customers")
+    )
     per_lead = links.selectExpr("segment", "lead_id", "1 AS linked_leads").distinct().join(activity, "lead_id", "left")
     figures = ("customers", "total_monetary", "linked_customers", "linked_leads", *counted)
     return (
@@ -118,17 +122,24 @@ def segment_engagement(scored: DataFrame, identity_links: DataFrame, events: Dat
         .groupBy("segment")
         .agg(*(total(name).alias(name) for name in figures))
         .withColumns(
-            {"total_monetary": F.col("total_monetary").cast("double"), "clicks_per_send": F.try_divide("clicks", "sends")}
+            {
+                "total_monetary": F.col("total_monetary").cast("double"),
+                "clicks_per_send": F.try_divide("clicks", "sends"),
+            }
         )
     )
 
 
-def channel_ltv_to_cac(valued: DataFrame, identity_links: DataFrame, campaigns: DataFrame, leads: DataFrame) -> DataFrame:
+def channel_ltv_to_cac(
+    valued: DataFrame, identity_links: DataFrame, campaigns: DataFrame, leads: DataFrame
+) -> DataFrame:
     """Set the `ltv` of the customers each channel brought against the channel's spend.
 
     A customer was brought by the channel of their earliest linked lead that has a stored campaign.
     """
-    dated_leads = with_valid_time(leads, "created", parse_time("created_at")).select("lead_id", "campaign_id", "created")
+    dated_leads = with_valid_time(leads, "created", parse_time("created_at")).select(
+        "lead_id", "campaign_id", "created"
+    )
     origins = (
         lookup(customer_leads(identity_links), with_channel(dated_leads, campaigns, "inner"), "lead_id", "inner")
         .groupBy("customer_id")

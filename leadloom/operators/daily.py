@@ -18,7 +18,8 @@ def fill_days(daily: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     `daily` is an aggregate whose other columns are counts; they are 0 on the added days.
     """
     daily = materialize(daily)
-    every_day = overall(daily, F.sequence(F.min(day), F.max(day)))
+    span = daily.selectExpr(f"min({day}) AS first", f"max({day}) AS last")
+    every_day = overall(span, F.expr("transform(sequence(0, datediff(last, first)), n -> first + n)"))
     calendar = daily.select(*keys).distinct().withColumn(day, F.explode(every_day))
     counts = [total(name).alias(name) for name in daily.columns if name not in (*keys, day)]
     return daily.unionByName(calendar, allowMissingColumns=True).groupBy(*keys, day).agg(*counts)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.numbers import drop_off_pct
 from leadloom.functions.times import HOUR, micros_between
 from leadloom.operators.events import count_of, distinct_events, of_leads, usable_events, with_metadata
 from leadloom.operators.joins import lookup, salted_lookup, with_channel
@@ -26,11 +25,12 @@ def unify_messages(emails: DataFrame) -> DataFrame:
     their lead or time. One aggregation does both, so no join is needed.
     """
     responses = {name: event_type for name, event_type in EMAIL_COUNTS.items() if name != "sends"}
+    send = F.expr("if(event_type = 'email_sent', struct(event_time, id, lead_id, campaign_id, flow), NULL)")
     return (
         emails.where("message_id IS NOT NULL")
         .groupBy("message_id")
         .agg(
-            F.expr("min(struct(event_time, id, lead_id, campaign_id, flow)) FILTER (WHERE event_type = 'email_sent') AS send"),
+            F.min(send).alias("send"),
             *(count_of(event_type).alias(name) for name, event_type in responses.items()),
             F.expr("min(event_time) FILTER (WHERE event_type = 'email_open') AS first_open_at"),
             F.expr("min(event_time) FILTER (WHERE event_type = 'email_click') AS first_click_at"),
@@ -88,29 +88,36 @@ def flow_progress(events: DataFrame) -> DataFrame:
 
 def flow_steps(events: DataFrame) -> DataFrame:
     """Audit each step of each flow: who got it, who went on to the next one, and how soon."""
-    # After the roll-up, even a catch-all lead has just one row per step of a flow.
-    in_step_order = Window.partitionBy("lead_id", "flow").orderBy("step")
-    went_on = F.expr("next.step - 1 = step AND next.sent_at >= sent_at")
+    # Each step also reports its time to the step before, which pairs them without a window or a join.
+    two_roles = "stack(2, step, sends, sent_at, NULL, step - 1, NULL, NULL, sent_at) AS (step, sends, sent_at, next_at)"
+    hours_to_next = micros_between(F.min("sent_at"), F.min("next_at")) / HOUR
     return (
         flow_progress(events)
-        .withColumn("next", F.lead(F.struct("step", "sent_at")).over(in_step_order))
-        .withColumn("hours_to_next", F.when(went_on, micros_between("sent_at", F.col("next.sent_at")) / HOUR))
+        .selectExpr("lead_id", "flow", two_roles)
+        .groupBy("lead_id", "flow", "step")
+        .agg(F.sum("sends").alias("sends"), F.when(hours_to_next >= 0, hours_to_next).alias("hours_to_next"))
+        .where("sends IS NOT NULL")
         .groupBy("flow", "step")
         .agg(
             F.sum("sends").alias("sends"),
             F.count("*").alias("leads"),
             F.count("hours_to_next").alias("continued"),
-            drop_off_pct(F.count("hours_to_next"), F.count("*")).alias("drop_off_pct"),
+            F.expr("(1 - count(hours_to_next) / count(*)) * 100 AS drop_off_pct"),
             F.avg("hours_to_next").alias("avg_hours_to_next"),
         )
     )
 
 
+def is_stop() -> Column:
+    """Tell whether an event, with its metadata field `bounce`, ends all mail to the lead for good."""
+    return F.expr("event_type = 'unsubscribe' OR event_type = 'email_bounce' AND bounce = 'hard'")
+
+
 def suppressed_leads(events: DataFrame) -> DataFrame:
     """List the leads that unsubscribed or hard-bounced, with the time and `reason` of the first stop."""
     return (
         with_metadata(usable_events(events, ["unsubscribe", "email_bounce"]), "bounce")
-        .where("event_type = 'unsubscribe' OR bounce = 'hard'")
+        .where(is_stop())
         .withColumn("reason", F.expr("if(event_type = 'unsubscribe', 'unsubscribe', 'hard_bounce')"))
         .groupBy("lead_id")
         .agg(F.min("event_time").alias("suppressed_at"), F.expr("min_by(reason, struct(event_time, id)) AS reason"))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.columns import sql_text
 from leadloom.functions.json_text import json_fields, json_integer, may_hold_keys
 from leadloom.functions.numbers import floor_divide
 from leadloom.functions.times import DAY, HOUR, SECOND, day_of, micros_between, parse_time, with_valid_time
@@ -21,7 +22,7 @@ EVENT_CONTENT = ("lead_id", "event_type", "occurred_at", "metadata")
 
 def count_of(event_type: str) -> Column:
     """Count a group's events of one type."""
-    return F.count_if(F.col("event_type") == event_type)
+    return F.expr(f"count_if(event_type = {sql_text(event_type)})")
 
 
 def of_leads(events: DataFrame, types: Sequence[str] | None = None) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.times import HOUR, MINUTE, parse_time, shifted, time_literal
+from leadloom.operators.emails import is_stop
 from leadloom.operators.events import usable_events, with_metadata
-from leadloom.operators.joins import lookup
+from leadloom.operators.joins import broadcast_if_small, lookup
 from leadloom.session import materialize
 
 RULE_FLOW = "auto_reply"
@@ -56,12 +57,13 @@ def plan_steps(
     if len({flow.name for flow in flows}) < len(flows) or not flows:
         raise ValueError("flows must hold at least one flow, and no name twice")
     now = time_literal(as_of)
-    mail_rules = rules.where("action_type = 'email_sent'").selectExpr("trigger_type AS event_type", "rule_id", "due_minutes")
+    mail_rules = rules.where("action_type = 'email_sent'").withColumnRenamed("trigger_type", "event_type")
+    mail_rules = broadcast_if_small(mail_rules)
     signals = materialize(_signals(events, mail_rules).where(F.col("event_time") < now))
     history = signals.groupBy("lead_id").agg(
         F.expr("max(event_time) FILTER (WHERE event_type = 'stage_changed') AS changed_at"),
         F.expr("max(event_time) FILTER (WHERE event_type = 'email_sent') AS mailed_at"),
-        F.expr("count_if(event_type = 'unsubscribe' OR event_type = 'email_bounce' AND bounce = 'hard') > 0 AS stopped"),
+        (F.count_if(is_stop()) > 0).alias("stopped"),
     )
     states = materialize(
         leads.where("lead_id IS NOT NULL")
@@ -74,7 +76,14 @@ def plan_steps(
         _owed_replies(states, signals, mail_rules, now), allowMissingColumns=True
     )
     return steps.withColumn("status", F.expr("if(status = 'planned' AND stopped, 'suppressed', status)")).selectExpr(
-        "lead_id", "flow", "step", "rule_id", "status", "sent_at", "due_at", "if(status = 'planned', send_at, NULL) AS send_at"
+        "lead_id",
+        "flow",
+        "step",
+        "rule_id",
+        "status",
+        "sent_at",
+        "due_at",
+        "if(status = 'planned', send_at, NULL) AS send_at",
     )
 
 
@@ -110,25 +119,31 @@ def next_sends(leads: DataFrame, steps: DataFrame, as_of: datetime) -> DataFrame
 def _signals(events: DataFrame, mail_rules: DataFrame) -> DataFrame:
     """Reduce the log to the events that a decision can depend on."""
     always = F.col("event_type").isin("email_sent", "stage_changed", "unsubscribe", "email_bounce")
-    is_trigger = mail_rules.selectExpr("event_type", "true AS is_trigger").distinct()
-    relevant = events.join(is_trigger, "event_type", "left").where(always | F.col("is_trigger"))
+    is_trigger = F.col("event_type").isin(mail_rules.select("event_type"))
+    relevant = events.where(always | is_trigger)
     parsed = with_metadata(usable_events(relevant), "flow", "bounce", integers=["step"])
     return parsed.select("lead_id", "event_type", "event_time", "flow", "step", "bounce")
 
 
 def _flow_steps(states: DataFrame, signals: DataFrame, flows: Sequence[Flow], now: Column) -> DataFrame:
     enrolments = (
-        F.when(F.col("stage").isin(list(flow.stages)), F.struct(F.lit(flow.name).alias("flow"), F.lit(list(flow.wait_hours)).alias("waits")))
+        F.when(
+            F.col("stage").isin(list(flow.stages)),
+            F.struct(F.lit(flow.name).alias("flow"), F.lit(list(flow.wait_hours)).alias("waits")),
+        )
         for flow in flows
     )
-    sent = signals.where("event_type = 'email_sent'").groupBy("lead_id", "flow", "step").agg(F.min("event_time").alias("sent_at"))
+    sent = (
+        signals.where("event_type = 'email_sent'")
+        .groupBy("lead_id", "flow", "step")
+        .agg(F.min("event_time").alias("sent_at"))
+    )
     # These windows hold one row per step of a flow.
     whole_flow = Window.partitionBy("lead_id", "flow")
-    last_step = F.col("last_step")
-    wait = F.col("wait_hours").cast("long") * HOUR
-    next_due = F.when(F.col("step") == last_step + 1, shifted(F.coalesce(F.max("sent_at").over(whole_flow), "entered_at"), wait))
-    further_waits = F.sum(F.when(F.col("step") > last_step + 1, wait).otherwise(0)).over(whole_flow.orderBy("step"))
-    status = F.when(F.col("sent_at").isNotNull(), "sent").when(F.col("step") < last_step, "skipped").otherwise("planned")
+    waiting_since = F.coalesce(F.max("sent_at").over(whole_flow), "entered_at")
+    next_due = shifted(waiting_since, F.expr("if(step = last_step + 1, wait_hours, NULL)") * HOUR)
+    further_waits = F.sum(F.expr("if(step > last_step + 1, wait_hours, 0)")).over(whole_flow.orderBy("step")) * HOUR
+    status = F.expr("CASE WHEN sent_at IS NOT NULL THEN 'sent' WHEN step < last_step THEN 'skipped' ELSE 'planned' END")
     return (
         states.select("lead_id", "entered_at", "stopped", F.inline(F.array_compact(F.array(*enrolments))))
         .selectExpr("*", "posexplode(waits) AS (position, wait_hours)")
@@ -143,7 +158,7 @@ def _flow_steps(states: DataFrame, signals: DataFrame, flows: Sequence[Flow], no
 
 def _owed_replies(states: DataFrame, signals: DataFrame, mail_rules: DataFrame, now: Column) -> DataFrame:
     """Plan one reply per lead and rule that has been triggered since the lead was last mailed."""
-    triggers = signals.join(mail_rules, "event_type")
+    triggers = lookup(signals, mail_rules, "event_type", "inner")
     return (
         lookup(triggers, states.select("lead_id", "mailed_at", "stopped"), "lead_id", "inner")
         .where("mailed_at IS NULL OR mailed_at <= event_time")

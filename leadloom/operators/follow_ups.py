@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.times import MINUTE, micros_between, shifted, time_slot
 from leadloom.operators.events import distinct_events
-from leadloom.operators.joins import lookup
+from leadloom.operators.joins import broadcast_if_small, lookup, stacked
 from leadloom.operators.ordering import Timeline, exact_percentiles, min_after
 from leadloom.session import materialize
 
@@ -22,11 +22,14 @@ def time_to_action(events: DataFrame, rules: DataFrame) -> DataFrame:
     Triggers and actions share one timeline per lead and action type, on which each trigger looks
     ahead to the next action. They are never joined to each other.
     """
-    roles = rules.selectExpr("trigger_type AS event_type", "action_type", "rule_id", "due_minutes").unionByName(
-        rules.selectExpr("action_type AS event_type", "action_type").distinct(), allowMissingColumns=True
+    as_trigger = rules.selectExpr("trigger_type AS event_type", "action_type", "rule_id", "due_minutes")
+    as_action = rules.selectExpr("action_type AS event_type", "action_type").distinct()
+    roles = broadcast_if_small(stacked([as_trigger, as_action]))
+    marks = (
+        distinct_events(lookup(events, roles, "event_type", "left_semi"))
+        .transform(lookup, roles, "event_type", "inner")
+        .select("action_type", "lead_id", "event_time", "rule_id", "id", "due_minutes")
     )
-    relevant = distinct_events(events.join(roles, "event_type", "left_semi"))
-    marks = relevant.join(roles, "event_type").select("action_type", "lead_id", "event_time", "rule_id", "id", "due_minutes")
     # Actions have no rule, so they sort before simultaneous triggers and don't answer them.
     waits = materialize(
         Timeline.of(marks, ["action_type", "lead_id"], ["event_time", "rule_id", "id"])
@@ -86,8 +89,9 @@ def with_answered(triggers: DataFrame, actions: DataFrame) -> DataFrame:
     So each trigger meets a single row, however many actions its lead has.
     """
     keys = ["rule_id", "lead_id", "slot"]
+    two_roles = "stack(2, slot, last_at, NULL, slot - 1, NULL, first_at) AS (slot, own, next)"
     deciding = (
-        actions.selectExpr("rule_id", "lead_id", "stack(2, slot, last_at, NULL, slot - 1, NULL, first_at) AS (slot, own, next)")
+        actions.selectExpr("rule_id", "lead_id", two_roles)
         .groupBy(*keys)
         .agg(F.max("own").alias("own"), F.min("next").alias("next"))
     )

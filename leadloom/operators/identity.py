@@ -52,7 +52,9 @@ def _as_map(nodes: DataFrame) -> DataFrame:
 def _with_persons(members: DataFrame) -> DataFrame:
     """Add `person_key` and `person_size` to rows of `node`, `component` and `identifiers`."""
     members = materialize(members)
-    persons = members.groupBy("component").agg(F.min("node").alias("person_key"), F.sum("identifiers").alias("person_size"))
+    persons = members.groupBy("component").agg(
+        F.min("node").alias("person_key"), F.sum("identifiers").alias("person_size")
+    )
     return salted_lookup(members, persons, "component", spread_by="node")
 
 
@@ -74,7 +76,10 @@ def extend_map(identity_map: DataFrame, links: DataFrame, kinds: Sequence[str] =
         .distinct()
         .join(known, "node", "left")
         .selectExpr(
-            "node", "coalesce(person_key, node) AS party", "coalesce(person_size, 1) AS identifiers", "person_key IS NULL AS is_new"
+            "node",
+            "coalesce(person_key, node) AS party",
+            "coalesce(person_size, 1) AS identifiers",
+            "person_key IS NULL AS is_new",
         )
     )
     for end in ("a", "b"):
@@ -83,9 +88,14 @@ def extend_map(identity_map: DataFrame, links: DataFrame, kinds: Sequence[str] =
     party_sizes = sighted.selectExpr("party AS node", "identifiers", "is_new").distinct()
     merged = _with_persons(connected_components(edges).join(party_sizes, "node"))
 
-    renamed = merged.where("NOT is_new").selectExpr("node AS person_key", "person_key AS new_key", "person_size AS new_size")
+    renamed = merged.where("NOT is_new").selectExpr(
+        "node AS person_key", "person_key AS new_key", "person_size AS new_size"
+    )
     carried_over = salted_lookup(identity_map, renamed, "person_key", spread_by="identifier").selectExpr(
-        "kind", "identifier", "coalesce(new_key, person_key) AS person_key", "coalesce(new_size, person_size) AS person_size"
+        "kind",
+        "identifier",
+        "coalesce(new_key, person_key) AS person_key",
+        "coalesce(new_size, person_size) AS person_size",
     )
     return carried_over.unionByName(_as_map(merged.where("is_new")))
 

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from leadloom.operators.skew import find_hot_keys
 
+# The most that `broadcast_if_small` sends to every executor, measured as JSON text.
+BROADCAST_BYTES_SETTING = "spark.leadloom.broadcastMaxBytes"
+
+_DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _KEY = "_join_key"
 _SALT = "_salt"
 
@@ -53,6 +57,17 @@ def salted_lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "lef
     return salted.join(repeated, [key, _SALT], how).drop(_SALT)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a frame that is cheap to read again, and mark it for broadcast if it is small enough.
+
+    Left alone, Spark learns that a computed frame is small only after it has begun to shuffle the
+    large side of the join. A frame above the limit is returned as it is, and so joined by shuffle.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    size = rows.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
+    return F.broadcast(rows) if size <= limit else rows
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """Return one aggregate over all `rows` as a column that any frame can use, without a join."""
     return rows.select(aggregate).scalar()

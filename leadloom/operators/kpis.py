@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.functions.numbers import drop_off_pct, nan_as_null, round_exact, round_scaled, total
+from leadloom.functions.columns import sql_text
+from leadloom.functions.numbers import nan_as_null, round_exact, round_scaled, total
 from leadloom.functions.times import day_of, month_label, parse_time, week_of
-from leadloom.operators.joins import with_channel
+from leadloom.operators.joins import lookup, overall, with_channel
 from leadloom.vocabulary import FUNNEL_STAGES
 
 # How often a campaign's spend counts: once per lead row it joins (at least once), or just once.
@@ -31,7 +32,7 @@ def with_lead_totals(campaigns: DataFrame, leads: DataFrame) -> DataFrame:
         F.sum("converted").alias("won"),
         F.sum(nan_as_null("deal_value")).alias("revenue"),
     )
-    return campaigns.withColumn("spend", nan_as_null("spend")).join(totals, "campaign_id", "left")
+    return lookup(campaigns.withColumn("spend", nan_as_null("spend")), totals, "campaign_id")
 
 
 def channel_performance(campaigns: DataFrame, leads: DataFrame, spend_basis: str = "joined_row") -> DataFrame:
@@ -64,27 +65,26 @@ def channel_performance(campaigns: DataFrame, leads: DataFrame, spend_basis: str
     return channels.withColumns({name: F.zeroifnull(round_scaled(ratio, 2)) for name, ratio in ratios.items()})
 
 
-def _funnel_list(leads: DataFrame, stages: Sequence[str]) -> DataFrame:
-    """Return one row whose `funnel_stages` lists the stages in order, counted in a single pass."""
-    counts = leads.agg(*(F.count_if(F.col("stage") == stage).alias(f"_{i}") for i, stage in enumerate(stages)))
-    entries = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            F.col(f"_{i}").alias("count"),
-            round_scaled(drop_off_pct(f"_{i}", f"_{max(i - 1, 0)}"), 1).alias("drop_off_pct"),
-        )
-        for i, stage in enumerate(stages)
-    ]
-    return counts.select(F.array(*entries).alias("funnel_stages"))
+def funnel_rows(counts: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Unfold each row's array `counts` into rows of `label`, `ordinal`, `count` and `drop_off_pct`."""
+    return counts.select("*", F.posexplode(F.lit(list(labels))).alias("position", "label")).selectExpr(
+        *counts.drop("counts").columns,
+        "label",
+        "bigint(position + 1) AS ordinal",
+        "counts[position] AS count",
+        "zeroifnull((1 - try_divide(counts[position], get(counts, position - 1))) * 100) AS drop_off_pct",
+    )
 
 
 def funnel_metrics(leads: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:
     """Count the leads now in each stage, with the drop-off from the stage before.
 
     A lead counts only in its current stage, so drop-off is negative where a stage is the larger.
+    It is 0 for the first stage and after an empty one.
     """
-    entries = _funnel_list(leads, stages).selectExpr("posexplode(funnel_stages) AS (position, entry)")
-    return entries.selectExpr("entry.stage", "bigint(position + 1) AS ordinal", "entry.count", "entry.drop_off_pct")
+    counts = ", ".join(f"count_if(stage = {sql_text(stage)})" for stage in stages)
+    funnel = funnel_rows(leads.selectExpr(f"array({counts}) AS counts"), stages).withColumnRenamed("label", "stage")
+    return funnel.withColumn("drop_off_pct", round_scaled(F.col("drop_off_pct"), 1))
 
 
 def cohort_conversion(leads: DataFrame, period: str = "month") -> DataFrame:
@@ -157,7 +157,8 @@ def dashboard_snapshot(campaigns: DataFrame, leads: DataFrame, spend_basis: str
         round_exact(spend / F.greatest(total("conversions"), F.lit(1)), 2).alias("blended_cac"),
         round_exact(total("total_deal_value"), 2).alias("total_deal_value"),
     )
-    return totals.withColumn("funnel_stages", _funnel_list(leads, FUNNEL_STAGES).scalar())
+    in_order = F.expr("sort_array(collect_list(struct(ordinal, struct(stage, count, drop_off_pct) AS entry))).entry")
+    return totals.withColumn("funnel_stages", overall(funnel_metrics(leads), in_order))
 
 
 def flatten_snapshot(snapshot: DataFrame) -> DataFrame:

@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.columns import as_column
-from leadloom.operators.joins import lookup
+from leadloom.operators.joins import broadcast_if_small, lookup
 from leadloom.operators.skew import find_hot_keys, shuffle_partitions
 from leadloom.session import materialize
 
 _SLICE = "_slice"
-_ROW = "_row"
 
 
 @dataclass(frozen=True)
@@ -128,44 +127,43 @@ def _sorted_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """Sort rows across tasks, and describe each group's run of rows in each slice.
 
     `_row` is unique and consecutive within a slice. A run has `_size` rows from `_first` on, and
-    `_skipped` rows of its group lie in earlier slices.
+    `_skipped` of its group's `group_size` rows lie in earlier slices.
     """
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    numbered = materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}))
-    runs = numbered.groupBy(*keys, _SLICE).agg(F.count("*").alias("_size"), F.min(_ROW).alias("_first"))
-    so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy(_SLICE))
-    return numbered, runs.withColumn("_skipped", so_far - F.col("_size"))
+    numbered = materialize(
+        in_order.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
+    )
+    runs = numbered.groupBy(*keys, _SLICE).agg(F.expr("count(*) AS _size"), F.expr("min(_row) AS _first"))
+    group = Window.partitionBy(*keys)
+    skipped = F.sum("_size").over(group.orderBy(_SLICE)) - F.col("_size")
+    return numbered, runs.withColumns({"_skipped": skipped, "group_size": F.sum("_size").over(group)})
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number all rows consecutively in the given order."""
     numbered, runs = _sorted_runs(rows, [], order)
     # One row per shuffle partition.
-    shifts = F.broadcast(runs.selectExpr(_SLICE, "_skipped - _first AS _shift"))
-    return numbered.join(shifts, _SLICE).select(*rows.columns, (F.col(_ROW) + F.col("_shift") + start).alias(name))
+    placed = numbered.join(F.broadcast(runs), _SLICE)
+    return placed.select(*rows.columns, (F.expr("_row - _first + _skipped") + start).alias(name))
 
 
 def rows_at(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    positions: Callable[[Column], Column],
-    few_groups: bool = False,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], positions: Sequence[str], few_groups: bool = False
 ) -> DataFrame:
     """Pick the rows at given positions of each sorted group.
 
-    `positions` maps the group's size to an array of positions, counted from 0. Each picked row
-    gains `pick`, its index in that array, and `group_size`. Set `few_groups` only if the number of
-    groups is bounded whatever the data; the positions are then broadcast without being measured.
+    Each position is a SQL expression of `group_size` and counts from 0. A picked row gains that
+    column, and `pick`, the index of its position in the list. Set `few_groups` only if the number
+    of groups is fixed whatever the data; the positions are then broadcast without being measured.
     """
     numbered, runs = _sorted_runs(rows, keys, order)
     wanted = (
-        runs.withColumn("group_size", F.sum("_size").over(Window.partitionBy(*keys)))
-        .select("*", F.posexplode(positions(F.col("group_size"))).alias("pick", "_position"))
+        runs.selectExpr("*", f"posexplode(array({', '.join(positions)})) AS (pick, _position)")
         .where("_position >= _skipped AND _position < _skipped + _size")
-        .selectExpr(f"_first + _position - _skipped AS {_ROW}", "pick", "group_size")
+        .selectExpr("_first + _position - _skipped AS _row", "pick", "group_size")
     )
-    return numbered.join(F.broadcast(wanted) if few_groups else wanted, _ROW).drop(_ROW, _SLICE)
+    wanted = F.broadcast(wanted) if few_groups else broadcast_if_small(materialize(wanted))
+    return numbered.join(wanted, "_row").drop("_row", _SLICE)
 
 
 def exact_percentiles(
@@ -176,17 +174,17 @@ def exact_percentiles(
     Unlike Spark's `percentile`, this never holds a group's values in one task. `row_id` lets a
     long run of equal values be cut. Null values are ignored, and a group without values has no row.
     """
-
-    def neighbours(size: Column) -> Column:
-        return F.array(*(bound((size - 1) * p) for p in fractions.values() for bound in (F.floor, F.ceil)))
-
-    def interpolated(index: int, fraction: float) -> Column:
-        low, high = (F.max(F.when(F.col("pick") == 2 * index + side, F.col(value))) for side in (0, 1))
-        position = (F.max("group_size") - 1) * fraction
-        return low + (high - low) * (position - F.floor(position))
-
-    values = rows.select(*keys, value, row_id).where(F.col(value).isNotNull())
-    picked = rows_at(values, keys, [value, row_id], neighbours)
-    return picked.groupBy(*keys).agg(
-        *(interpolated(index, fraction).alias(name) for index, (name, fraction) in enumerate(fractions.items()))
+    positions = [f"(group_size - 1) * {float(fraction)}D" for fraction in fractions.values()]
+
+    def interpolated(index: int) -> Column:
+        low, high = (f"max({value}) FILTER (WHERE pick = {2 * index + side})" for side in (0, 1))
+        return F.expr(f"{low} + ({high} - {low}) * ({positions[index]} % 1)")
+
+    values = rows.select(*keys, value, row_id).dropna(subset=[value])
+    neighbours = [f"{bound}({position})" for position in positions for bound in ("floor", "ceil")]
+    return (
+        rows_at(values, keys, [value, row_id], neighbours)
+        .groupBy(*keys, "group_size")
+        .agg(*(interpolated(index).alias(name) for index, name in enumerate(fractions)))
+        .drop("group_size")
     )

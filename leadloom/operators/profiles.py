@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadloom.functions.columns import as_column
-from leadloom.functions.numbers import nan_as_null, total
+from leadloom.functions.columns import sql_name
 from leadloom.functions.times import as_utc_time, time_literal, utc_now, whole_days_between, with_valid_time
 
 
@@ -29,32 +28,33 @@ def purchases(
     Rows without a customer or a valid time are dropped. Repeats, refunds and rows without an
     amount stay. Decimal and integer amounts keep their type, so that their sums are exact.
     """
-    amount = as_column(amount_col)
+    amount = sql_name(amount_col)
     if not isinstance(transactions.schema[amount_col].dataType, T.DecimalType | T.IntegralType):
-        amount = nan_as_null(amount.try_cast("double"))
-    time = as_utc_time(as_column(date_col), transactions.schema[date_col].dataType, date_format)
-    return with_valid_time(transactions.where(as_column(customer_col).isNotNull()), "_time", time).select(
-        as_column(customer_col).alias("customer_id"), F.col("_time").alias("purchased_at"), amount.alias("amount")
+        amount = f"nanvl(try_cast({amount} AS DOUBLE), NULL)"
+    return (
+        with_valid_time(transactions, "_time", as_utc_time(transactions.schema[date_col], date_format))
+        .selectExpr(f"{sql_name(customer_col)} AS customer_id", "_time AS purchased_at", f"{amount} AS amount")
+        .where("customer_id IS NOT NULL")
     )
 
 
 def purchase_totals(purchases: DataFrame, *also_by: str) -> DataFrame:
     """Total each customer's purchases. `net_amount` is negative if refunds outweigh them."""
     return purchases.groupBy("customer_id", *also_by).agg(
-        F.min("purchased_at").alias("first_purchase_at"),
-        F.max("purchased_at").alias("last_purchase_at"),
-        F.count("*").alias("frequency"),
-        total("amount").alias("net_amount"),
+        F.expr("min(purchased_at) AS first_purchase_at"),
+        F.expr("max(purchased_at) AS last_purchase_at"),
+        F.expr("count(*) AS frequency"),
+        F.expr("zeroifnull(sum(amount)) AS net_amount"),
     )
 
 
 def merged_totals() -> list[Column]:
     """Return the aggregates that merge several rows of `purchase_totals` into one."""
     return [
-        F.min("first_purchase_at").alias("first_purchase_at"),
-        F.max("last_purchase_at").alias("last_purchase_at"),
-        F.sum("frequency").alias("frequency"),
-        F.sum("net_amount").alias("net_amount"),
+        F.expr("min(first_purchase_at) AS first_purchase_at"),
+        F.expr("max(last_purchase_at) AS last_purchase_at"),
+        F.expr("sum(frequency) AS frequency"),
+        F.expr("sum(net_amount) AS net_amount"),
     ]
 
 
@@ -85,4 +85,4 @@ def customer_profiles(
     """
     totals = purchase_totals(purchases(transactions, customer_col, date_col, amount_col, date_format))
     profiles = to_profiles(totals, reference_time or utc_now())
-    return profiles.select(F.col("customer_id").alias(customer_col), "recency", "frequency", "monetary")
+    return profiles.selectExpr(f"customer_id AS {sql_name(customer_col)}", "recency", "frequency", "monetary")

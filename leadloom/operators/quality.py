@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.columns import sql_text
 from leadloom.functions.json_text import is_json_object
 from leadloom.functions.numbers import nan_as_null
 from leadloom.functions.times import parse_time
@@ -34,20 +35,16 @@ class TableCheck:
         broken = (F.when(~holds.eqNullSafe(True), rule) for rule, holds in self.row_rules.items())
         found = [self.rows.withColumn("rule", F.explode(F.array(*broken))).where("rule IS NOT NULL")]
         found += [rows.withColumn("rule", F.lit(rule)) for rule, rows in self.set_rules.items()]
-        once = F.lit(1).cast("long").alias("copies")
-        listed = (rows.select("rule", "copies" if "copies" in rows.columns else once, *self.rows.columns) for rows in found)
-        return stacked(listed)
+        counted = (rows if "copies" in rows.columns else rows.selectExpr("*", "1L AS copies") for rows in found)
+        return stacked(counted).select("rule", "copies", *self.rows.columns)
 
     def report(self, failures: DataFrame) -> DataFrame:
         """Count the rows `checked` and `failed` for every rule, given this table's `failures`."""
-        tallies = (
-            F.struct(F.lit(rule).alias("rule"), F.zeroifnull(F.sum(F.when(F.col("rule") == rule, F.col("copies")))).alias("failed"))
-            for rule in (*self.row_rules, *self.set_rules)
-        )
-        return (
-            failures.agg(F.array(*tallies).alias("tallies"))
-            .select(F.inline("tallies"))
-            .select(F.lit(self.name).alias("table_name"), "rule", overall(self.rows, F.count("*")).alias("checked"), "failed")
+        rules = [sql_text(rule) for rule in (*self.row_rules, *self.set_rules)]
+        tallies = ", ".join(f"{rule}, zeroifnull(sum(copies) FILTER (WHERE rule = {rule}))" for rule in rules)
+        checked = overall(self.rows, F.count("*")).alias("checked")
+        return failures.selectExpr(f"explode(map({tallies})) AS (rule, failed)").select(
+            F.lit(self.name).alias("table_name"), "rule", checked, "failed"
         )
 
 

@@ -13,8 +13,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.columns import as_column
-from leadloom.operators.joins import lookup, overall
+from leadloom.functions.columns import sql_name, sql_text
+from leadloom.operators.joins import broadcast_if_small, lookup, overall
 from leadloom.operators.ordering import rows_at
 from leadloom.session import materialize
 from leadloom.vocabulary import OFF_GRID_SEGMENT, SEGMENT_GRID
@@ -22,11 +22,11 @@ from leadloom.vocabulary import OFF_GRID_SEGMENT, SEGMENT_GRID
 MEASURES = ("recency", "frequency", "monetary")
 
 
-def segment_label(r_score: Column | str = "r_score", fm_avg: Column | str = "fm_avg") -> Column:
-    """Look a pair of scores up in the five-by-five grid, which is not rescaled for other ranges."""
-    grid = F.lit([list(SEGMENT_GRID[score]) for score in sorted(SEGMENT_GRID)])
-    row = F.try_element_at(grid, as_column(r_score).cast("int"))
-    return F.coalesce(F.try_element_at(row, as_column(fm_avg).cast("int")), F.lit(OFF_GRID_SEGMENT))
+def segment_label() -> Column:
+    """Look `r_score` and `fm_avg` up in the five-by-five grid, which is not rescaled for other ranges."""
+    rows = ", ".join(f"array({', '.join(map(sql_text, SEGMENT_GRID[score]))})" for score in sorted(SEGMENT_GRID))
+    cell = f"get(get(array({rows}), int(r_score) - 1), int(fm_avg) - 1)"
+    return F.expr(f"coalesce({cell}, {sql_text(OFF_GRID_SEGMENT)})")
 
 
 def score_by_quantiles(
@@ -39,32 +39,22 @@ def score_by_quantiles(
     would size the buckets differently: the edge of bucket k is the row at position
     `k * (n - 1) div quantiles`, counted from 0.
     """
-    if quantiles < 1:
-        raise ValueError("quantiles must be at least 1")
-    profiles = materialize(profiles)
-    customer = as_column(customer_col).alias("customer")
-    values = profiles.unpivot([*within, customer], list(MEASURES), "measure", "value")
-
-    def edge_positions(size: Column) -> Column:
-        buckets = F.sequence(F.lit(1), F.lit(quantiles))
-        return F.transform(buckets, lambda k: F.call_function("div", k * (size - 1), F.lit(quantiles)))
+    positions = [f"{k} * (group_size - 1) div {quantiles}" for k in _bucket_numbers(quantiles)]
+    profiles, customer = materialize(profiles), f"{sql_name(customer_col)} AS customer"
+    values = profiles.unpivot([*within, F.expr(customer)], list(MEASURES), "measure", "value")
+    picked = rows_at(values, [*within, "measure"], ["value", "customer"], positions, few_groups=not within)
 
-    picked = rows_at(values, [*within, "measure"], ["value", "customer"], edge_positions, few_groups=not within)
-    edges = F.struct(
-        *(F.expr(f"collect_list(struct(value, customer)) FILTER (WHERE measure = '{m}') AS {m}") for m in MEASURES)
-    )
+    lists = (f"collect_list(struct(value, customer)) FILTER (WHERE measure = '{m}') AS {m}" for m in MEASURES)
+    edges = F.expr(f"struct({', '.join(lists)}) AS _edges")
     if within:
-        per_group = picked.groupBy(*within).agg(edges.alias("_edges"))
+        per_group = broadcast_if_small(materialize(picked.groupBy(*within).agg(edges)))
         with_edges = lookup(profiles, per_group, within, nulls_match=True)
     else:
         with_edges = profiles.withColumn("_edges", overall(picked, edges))
 
-    value_type = values.schema["value"].dataType
-    buckets = {"recency": _bucket(F.col("_edges.recency.value"), F.col("recency"))}
-    for measure in ("frequency", "monetary"):
-        position = F.struct(F.col(measure).cast(value_type).alias("value"), customer)
-        buckets[measure] = _bucket(F.col(f"_edges.{measure}"), position)
-    return _with_scores(with_edges, buckets, quantiles).drop("_edges")
+    below = {m: [f"_edges.{m}[{k}] < struct({m} AS value, {customer})" for k in range(quantiles)] for m in MEASURES}
+    below["recency"] = [f"_edges.recency[{k}].value < recency" for k in range(quantiles)]
+    return _with_scores(with_edges, below, quantiles).drop("_edges")
 
 
 def score_by_approximate_quantiles(profiles: DataFrame, quantiles: int = 5, rank_error: float = 0.001) -> DataFrame:
@@ -73,14 +63,12 @@ def score_by_approximate_quantiles(profiles: DataFrame, quantiles: int = 5, rank
     Each edge lies within `rank_error` times the number of customers of its exact position. Equal
     values always share a score.
     """
-    if quantiles < 1:
-        raise ValueError("quantiles must be at least 1")
+    fractions = ", ".join(f"{k} / {quantiles}" for k in _bucket_numbers(quantiles))
+    lists = (f"percentile_approx(double({m}), array({fractions}), {round(1 / rank_error)}) AS {m}" for m in MEASURES)
     profiles = materialize(profiles)
-    fractions = [k / quantiles for k in range(1, quantiles + 1)]
-    edges = F.struct(*(F.percentile_approx(m, fractions, round(1 / rank_error)).alias(m) for m in MEASURES))
-    as_doubles = profiles.select(*(F.col(m).cast("double") for m in MEASURES))
-    buckets = {m: _bucket(F.col(f"_edges.{m}"), F.col(m).cast("double")) for m in MEASURES}
-    return _with_scores(profiles.withColumn("_edges", overall(as_doubles, edges)), buckets, quantiles).drop("_edges")
+    with_edges = profiles.withColumn("_edges", overall(profiles, F.expr(f"struct({', '.join(lists)})")))
+    below = {m: [f"_edges.{m}[{k}] < double({m})" for k in range(quantiles - 1)] for m in MEASURES}
+    return _with_scores(with_edges, below, quantiles).drop("_edges")
 
 
 def score_by_thresholds(profiles: DataFrame, thresholds: Mapping[str, Sequence[float | Decimal]]) -> DataFrame:
@@ -90,19 +78,23 @@ def score_by_thresholds(profiles: DataFrame, thresholds: Mapping[str, Sequence[f
     """
     if set(thresholds) != set(MEASURES):
         raise ValueError(f"thresholds must give edges for exactly {MEASURES}")
-    edges = {m: F.array(*(F.lit(Decimal(str(edge))) for edge in thresholds[m])) for m in MEASURES}
-    return _with_scores(profiles, {m: _bucket(edges[m], F.col(m)) for m in MEASURES}, len(thresholds["recency"]) + 1)
+    below = {m: [f"{Decimal(str(edge)):f} < {m}" for edge in thresholds[m]] for m in MEASURES}
+    return _with_scores(profiles, below, len(thresholds["recency"]) + 1)
 
 
-def _bucket(edges: Column, value: Column) -> Column:
-    return F.array_size(F.filter(edges, lambda edge: edge < value)).cast("long") + 1
+def _bucket_numbers(quantiles: int) -> range:
+    if quantiles < 1:
+        raise ValueError("quantiles must be at least 1")
+    return range(1, quantiles + 1)
 
 
-def _with_scores(profiles: DataFrame, buckets: Mapping[str, Column], top_score: int) -> DataFrame:
+def _with_scores(profiles: DataFrame, below: Mapping[str, Sequence[str]], top_score: int) -> DataFrame:
+    """Add scores and segment, given per measure one SQL condition for each edge that may lie below."""
+    bucket = {m: " + ".join(["1L", *(f"int({condition})" for condition in below[m])]) for m in MEASURES}
     scores = {
-        "r_score": top_score + 1 - buckets["recency"],
-        "f_score": buckets["frequency"],
-        "m_score": buckets["monetary"],
+        "r_score": F.expr(f"{top_score + 1} - ({bucket['recency']})"),
+        "f_score": F.expr(bucket["frequency"]),
+        "m_score": F.expr(bucket["monetary"]),
     }
     combined = {
         "rfm_score": F.expr("100 * r_score + 10 * f_score + m_score"),

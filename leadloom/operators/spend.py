@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.numbers import nan_as_null, total
-from leadloom.functions.times import day_of, month_label, parse_time
+from leadloom.functions.times import day_of, month_label, months_apart, parse_time
 from leadloom.operators.joins import with_channel
 from leadloom.operators.kpis import with_lead_totals
 
@@ -53,11 +53,12 @@ def monthly_channel_costs(campaigns: DataFrame, leads: DataFrame) -> DataFrame:
 
     Spend without a usable schedule, and leads without a valid creation time, go to the null month.
     """
-    months = "if(planned_days IS NULL, NULL, sequence(trunc(first_day, 'month'), last_day, INTERVAL 1 MONTH))"
+    offsets = F.when(F.col("planned_days").isNotNull(), F.sequence(F.lit(0), months_apart("first_day", "last_day")))
     days_in_month = "datediff(least(last_day, last_day(month)), greatest(first_day, month)) + 1"
     shares = (
         _with_schedule(campaigns)
-        .withColumn("month", F.explode_outer(F.expr(months)))
+        .withColumn("offset", F.explode_outer(offsets))
+        .withColumn("month", F.expr("add_months(trunc(first_day, 'month'), int(offset))"))
         .withColumn("spend", F.expr(f"if(month IS NULL, spend, spend * ({days_in_month}) / planned_days)"))
         .select("channel", month_label("month").alias("month"), "spend")
     )

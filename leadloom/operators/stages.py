@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.functions.numbers import drop_off_pct
 from leadloom.functions.times import (
     HOUR,
     day_of,
@@ -23,6 +22,7 @@ from leadloom.operators.daily import fill_days
 from leadloom.operators.chains import solve_chains
 from leadloom.operators.events import distinct_events, of_leads, with_metadata
 from leadloom.operators.joins import lookup, with_channel
+from leadloom.operators.kpis import funnel_rows
 from leadloom.operators.ordering import Timeline, count_before, exact_percentiles, max_before, min_after
 from leadloom.session import materialize
 from leadloom.vocabulary import FUNNEL_STAGES
@@ -68,7 +68,12 @@ def daily_stage_summary(periods: DataFrame) -> DataFrame:
     net = F.col("entered") - F.col("exited")
     end_of_day = F.sum(net).over(Window.partitionBy("stage").orderBy("summary_date"))
     return fill_days(flows, ["stage"], "summary_date").select(
-        "summary_date", "stage", (end_of_day - net).alias("start_of_day"), "entered", "exited", end_of_day.alias("end_of_day")
+        "summary_date",
+        "stage",
+        (end_of_day - net).alias("start_of_day"),
+        "entered",
+        "exited",
+        end_of_day.alias("end_of_day"),
     )
 
 
@@ -105,26 +110,16 @@ def funnel_reached(
         .groupBy("lead_id")
         .agg(F.max(F.array_position(ladder, F.col("to"))).alias("logged"))
     )
+    furthest = F.greatest(F.array_position(ladder, F.col("stage")), "logged", F.lit(1))
     per_campaign = (
         leads.where("lead_id IS NOT NULL")
         .join(logged, "lead_id", "left")
-        .groupBy("campaign_id", F.greatest(F.array_position(ladder, F.col("stage")), "logged", F.lit(1)).alias("furthest"))
+        .groupBy("campaign_id", furthest.alias("furthest"))
         .count()
     )
     at_least = (F.expr(f"sum(if(furthest > {index}, count, 0))") for index in range(len(stages)))
-    return (
-        with_channel(per_campaign, campaigns)
-        .groupBy("channel")
-        .agg(F.array(*at_least).alias("counts"))
-        .select("channel", "counts", F.posexplode(ladder).alias("position", "stage"))
-        .select(
-            "channel",
-            "stage",
-            F.expr("bigint(position + 1) AS ordinal"),
-            F.expr("counts[position] AS reached"),
-            drop_off_pct(F.expr("counts[position]"), F.expr("get(counts, position - 1)")).alias("drop_off_pct"),
-        )
-    )
+    counts = with_channel(per_campaign, campaigns).groupBy("channel").agg(F.array(*at_least).alias("counts"))
+    return funnel_rows(counts, stages).withColumnsRenamed({"label": "stage", "count": "reached"})
 
 
 def conversion_curve(campaigns: DataFrame, leads: DataFrame, cutoff: datetime) -> DataFrame:

@@ -17,7 +17,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     """
     others = [name for name in rows.columns if name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_latest"))
-    return latest.select(*(name if name in keys else f"_latest.{name}" for name in rows.columns))
+    return latest.selectExpr(*(name if name in keys else f"_latest.{name}" for name in rows.columns))
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

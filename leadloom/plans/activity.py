@@ -99,7 +99,9 @@ def lead_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_leads(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch per day, and estimate active leads per day, week and month from those."""
-    return sketches.active_leads_by_period(jobs.publish_daily_sketches(_log(spark, folder), scratch_path(spark, "sketches")))
+    return sketches.active_leads_by_period(
+        jobs.publish_daily_sketches(_log(spark, folder), scratch_path(spark, "sketches"))
+    )
 
 
 def approx_response_latency(spark: SparkSession, folder: str) -> DataFrame:

@@ -181,7 +181,8 @@ ANOMALIES = f"""
                 WHEN baseline_mean - events > 4 * baseline_sd AND baseline_mean - events >= 10 THEN 'drop'
            END AS alert
     FROM (
-        SELECT s.event_type, s.event_date, s.events, avg(b.events) AS baseline_mean, stddev_samp(b.events) AS baseline_sd
+        SELECT s.event_type, s.event_date, s.events, avg(b.events) AS baseline_mean,
+               stddev_samp(b.events) AS baseline_sd
         FROM (SELECT *, event_date - unnest(range(7, 57, 7))::INTEGER AS earlier FROM series) s
         JOIN series b ON b.event_type = s.event_type AND b.event_date = s.earlier
         WHERE s.event_date >= (SELECT min(event_date) + 56 FROM counts) GROUP BY ALL

@@ -52,7 +52,8 @@ def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the headline figures under both ways of counting spend, and return them by stage."""
     snapshots = publish_snapshots(*read_tables(spark, folder, "campaigns", "leads"), scratch_path(spark, "snapshots"))
     return stacked(
-        kpis.flatten_snapshot(snapshots.read(basis)).select(F.lit(basis).alias("spend_basis"), "*") for basis in kpis.SPEND_BASES
+        kpis.flatten_snapshot(snapshots.read(basis)).select(F.lit(basis).alias("spend_basis"), "*")
+        for basis in kpis.SPEND_BASES
     )
 
 

@@ -11,7 +11,7 @@ from leadloom.functions.times import time_literal
 from leadloom.jobs.segmentation import ProfileStore, backfill_snapshots, export_audiences, run_segmentation
 from leadloom.operators import customer_value, scoring, segments
 from leadloom.operators.joins import stacked
-from leadloom.operators.profiles import customer_profiles, purchases
+from leadloom.operators.profiles import customer_profiles
 from leadloom.plans.shared import REFERENCE_TIME, money_as_double, read_profiles, read_purchases, read_scored
 from leadloom.session import materialize, scratch_path
 from leadloom.sources.inputs import read_table, read_tables, table_path
@@ -34,7 +34,8 @@ LTV_SCENARIOS = {"assumed": (50, 2, 24), "zero_frequency": (50, 0, 24), "value_o
 def rfm_segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the segmentation job from transactions to audiences, and return the published summary."""
     transactions = table_path(folder, "customer_transactions")
-    return run_segmentation(spark, transactions, scratch_path(spark, "segments"), REFERENCE_TIME).tables.read("segment_summary")
+    run = run_segmentation(spark, transactions, scratch_path(spark, "segments"), REFERENCE_TIME)
+    return run.tables.read("segment_summary")
 
 
 def rfm_compute(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +74,8 @@ def rfm_score_deciles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_rfm_score(spark: SparkSession, folder: str) -> DataFrame:
     """Score customers from sketched quintile edges, without ranking them."""
-    return money_as_double(scoring.score_by_approximate_quantiles(read_profiles(spark, folder))).drop("rfm_score", "fm_avg")
+    scored = scoring.score_by_approximate_quantiles(read_profiles(spark, folder))
+    return money_as_double(scored).drop("rfm_score", "fm_avg")
 
 
 def rfm_custom_thresholds(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +130,8 @@ def audience_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_holdout_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a repeatable random tenth of the customers as a control group."""
-    assignment = segments.with_holdout(read_scored(spark, folder).select("customer_id", "segment"), share=0.1, seed=2025)
+    customers = read_scored(spark, folder).select("customer_id", "segment")
+    assignment = segments.with_holdout(customers, share=0.1, seed=2025)
     return publish(assignment, scratch_path(spark, "holdout"), "assignment")
 
 
@@ -141,7 +144,9 @@ def ltv_assumed(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each customer's lifetime value under several sets of assumptions."""
     profiles = materialize(rfm_compute(spark, folder))
     return stacked(
-        customer_value.with_ltv(profiles, *assumptions).select(F.lit(name).alias("scenario"), "customer_id", "monetary", "ltv")
+        customer_value.with_ltv(profiles, *assumptions).select(
+            F.lit(name).alias("scenario"), "customer_id", "monetary", "ltv"
+        )
         for name, assumptions in LTV_SCENARIOS.items()
     )
 
@@ -165,4 +170,6 @@ def segment_engagement(spark: SparkSession, folder: str) -> DataFrame:
 def channel_ltv_to_cac(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the lifetime value that each channel brought with what it cost."""
     valued = customer_value.with_ltv(materialize(read_profiles(spark, folder)))
-    return customer_value.channel_ltv_to_cac(valued, *read_tables(spark, folder, "identity_links", "campaigns", "leads"))
+    return customer_value.channel_ltv_to_cac(
+        valued, *read_tables(spark, folder, "identity_links", "campaigns", "leads")
+    )

@@ -18,7 +18,8 @@ DAILY_STAGE_SUMMARY = f"""
     WITH periods AS (SELECT stage, valid_from::DATE AS began, valid_to::DATE AS ended FROM ({STAGE_HISTORY})),
     calendar AS (
         SELECT stage,
-               unnest((SELECT generate_series(min(began), max(began), INTERVAL 1 DAY) FROM periods))::DATE AS summary_date
+               unnest((SELECT generate_series(min(began), max(began), INTERVAL 1 DAY) FROM periods))::DATE
+                   AS summary_date
         FROM (SELECT DISTINCT stage FROM periods)
     )
     SELECT summary_date, stage,
@@ -116,7 +117,8 @@ MULTI_TOUCH_CREDIT = f"""
 CHANNEL_WALKS = f"""
     WITH {_JOURNEYS},
     steps AS (
-        SELECT lead_id, t, id, coalesce(channel, '(unknown)') AS via FROM touches LEFT JOIN campaigns USING (campaign_id)
+        SELECT lead_id, t, id, coalesce(channel, '(unknown)') AS via
+        FROM touches LEFT JOIN campaigns USING (campaign_id)
         QUALIFY via IS DISTINCT FROM lag(via) OVER (PARTITION BY lead_id ORDER BY t, id)
     )
     SELECT lead_id, won_at IS NOT NULL AS converts, worth, list(via ORDER BY t, id) AS channels

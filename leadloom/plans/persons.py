@@ -33,6 +33,8 @@ def identity_stitching_incremental(spark: SparkSession, folder: str) -> DataFram
 
 def rfm_stitched_persons(spark: SparkSession, folder: str) -> DataFrame:
     """Segment persons rather than accounts, joining customers who share a lead or an email address."""
-    profiles = person_profiles(read_purchases(spark, folder), read_table(spark, folder, "identity_links"), REFERENCE_TIME)
+    profiles = person_profiles(
+        read_purchases(spark, folder), read_table(spark, folder, "identity_links"), REFERENCE_TIME
+    )
     scored = score_by_quantiles(profiles, customer_col="person_id")
     return money_as_double(scored.select(*profiles.columns, "rfm_score", "segment"))

@@ -7,7 +7,9 @@ _ALL = {**_PERSONAL, "device": "device_id"}
 
 
 def _persons(identifiers: dict[str, str], sightings: str = "true") -> str:
-    nodes = ", ".join(f"if(trim({value}, ' ') != '', '{kind}:' || {value}, NULL)" for kind, value in identifiers.items())
+    nodes = ", ".join(
+        f"if(trim({value}, ' ') != '', '{kind}:' || {value}, NULL)" for kind, value in identifiers.items()
+    )
     return f"""
         WITH RECURSIVE seen AS (
             SELECT [n FOR n IN [{nodes}] IF n IS NOT NULL] AS nodes FROM identity_links WHERE {sightings}

@@ -31,4 +31,6 @@ def read_scored(spark: SparkSession, folder: str) -> DataFrame:
 
 def money_as_double(rows: DataFrame) -> DataFrame:
     """Turn exact decimals into doubles for reporting, once all ranking and summing is done."""
-    return rows.withColumns({name: F.col(name).cast("double") for name, kind in rows.dtypes if kind.startswith("decimal")})
+    return rows.withColumns(
+        {name: F.col(name).cast("double") for name, kind in rows.dtypes if kind.startswith("decimal")}
+    )

@@ -6,7 +6,9 @@ windows, so that they share none of the shortcuts that the Spark operators take
 
 _ISO_TIME = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?"
 
-ENGAGEMENT = "('page_view', 'campaign_visit', 'form_submit', 'demo_request', 'email_open', 'email_click', 'email_reply')"
+ENGAGEMENT = """
+    ('page_view', 'campaign_visit', 'form_submit', 'demo_request', 'email_open', 'email_click', 'email_reply')
+"""
 STAGES = "(VALUES ('new', 1), ('mql', 2), ('sql', 3), ('opportunity', 4), ('won', 5)) AS stages (stage, ordinal)"
 
 

@@ -20,7 +20,8 @@ HOURLY_EMAIL_HEALTH = f"""
     SELECT date_trunc('hour', t) AS hour_start, count(*) FILTER (event_type = 'email_sent') AS sends,
            count(*) FILTER (event_type = 'email_open') AS opens, count(*) FILTER (event_type = 'email_click') AS clicks,
            count(*) FILTER (event_type = 'email_reply') AS replies,
-           count(*) FILTER (event_type = 'email_bounce') AS bounces, bounces >= 2 AND bounces > sends / 5 AS bounce_alert
+           count(*) FILTER (event_type = 'email_bounce') AS bounces,
+           bounces >= 2 AND bounces > sends / 5 AS bounce_alert
     FROM ({DISTINCT_EVENTS}) GROUP BY hour_start HAVING sends + opens + clicks + replies + bounces > 0
 """
 

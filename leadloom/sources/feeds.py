@@ -10,35 +10,41 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.json_text import is_json_string, json_fields
-from leadloom.operators.joins import lookup
+from leadloom.functions.json_text import json_fields
+from leadloom.operators.joins import broadcast_if_small, lookup
 from leadloom.session import materialize
 
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
-def _money(text: Column, value: Column) -> Column:
+def _text(text: str, variant: str) -> str:
+    """Text as it was sent, and any other value as its JSON text."""
+    return text
+
+
+def _money(text: str, variant: str) -> str:
     """A number or decimal text; anything else is null."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return f"if({text} RLIKE r'{_DECIMAL}', try_cast({text} AS DOUBLE), NULL)"
 
 
-def _flag(text: Column, value: Column) -> Column:
+def _flag(text: str, variant: str) -> str:
     """A boolean, a number cut toward zero, or integer text; anything else is null."""
-    return (
-        F.when(text.rlike(_INTEGER), text.try_cast("long"))
-        .when(is_json_string(value), None)
-        .when(text.isin("true", "false"), (text == "true").cast("long"))
-        .otherwise(text.try_cast("double").try_cast("long"))
-    )
+    return f"""
+        CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS BIGINT)
+             WHEN schema_of_variant({variant}) = 'STRING' THEN NULL
+             WHEN {text} IN ('true', 'false') THEN bigint({text} = 'true')
+             ELSE try_cast(try_cast({text} AS DOUBLE) AS BIGINT)
+        END
+    """
 
 
-def _json(text: Column, value: Column) -> Column:
-    """Any value as JSON text."""
-    return F.when(is_json_string(value), F.to_json(value)).otherwise(F.coalesce(text, F.lit("null")))
+def _json(text: str, variant: str) -> str:
+    """Any value, null included, as JSON text."""
+    return f"if(schema_of_variant({variant}) = 'STRING', to_json({variant}), coalesce({text}, 'null'))"
 
 
 @dataclass(frozen=True)
@@ -46,7 +52,7 @@ class Feed:
     """What the records of one feed must hold and how they become rows of `table`.
 
     A required key must be present, but may be null. A default applies only to an absent key.
-    `readers` convert the values that are not plain text, given as text and as a variant. Rows
+    `readers` give the SQL that converts a value, from SQL for it as text and as a variant. Rows
     replace one another by `key`; without a key they are appended.
     """
 
@@ -55,7 +61,7 @@ class Feed:
     key: str | None
     required: tuple[str, ...]
     defaults: Mapping[str, Any]
-    readers: Mapping[str, Callable[[Column, Column], Column]] = field(default_factory=dict)
+    readers: Mapping[str, Callable[[str, str], str]] = field(default_factory=dict)
     must_be_readable: tuple[str, ...] = ()
 
     @property
@@ -94,47 +100,47 @@ FEEDS = {feed.name: feed for feed in (CAMPAIGN_FEED, LEAD_FEED, EVENT_FEED)}
 
 def parse_records(feed: Feed, raw: DataFrame) -> DataFrame:
     """Add the table columns to each raw record, with `reason` and `missing_key` if it is bad."""
+    # The texts keep every value as it was sent. The variants add what text loses: a value's JSON
+    # type, and the difference between null and absent.
     parsed = raw.withColumns(
         {
             "_texts": json_fields("payload", dict.fromkeys(feed.columns, "string")),
-            "_values": json_fields("payload", dict.fromkeys(feed.columns, "variant")),
+            "_variants": json_fields("payload", dict.fromkeys(feed.columns, "variant")),
         }
     )
-    absent = {name: F.expr(f"_texts.{name} IS NULL AND _values.{name} IS NULL") for name in feed.columns}
-    columns = {name: F.col(f"_texts.{name}") for name in feed.columns}
-    for name, reader in feed.readers.items():
-        columns[name] = reader(columns[name], F.col(f"_values.{name}"))
-    for name, default in feed.defaults.items():
-        columns[name] = F.when(absent[name], default).otherwise(columns[name])
-
-    no_object = F.col("_texts").isNull()
-    missing_key = F.when(no_object, None)
-    for name in feed.required:
-        missing_key = missing_key.when(absent[name], name)
-    reason = F.when(no_object, "not_an_object").when(F.col("missing_key").isNotNull(), "missing_key")
-    for name in feed.must_be_readable:
-        reason = reason.when(F.col(name).isNull(), f"bad_{name}")
-    return parsed.withColumns({**columns, "missing_key": missing_key}).withColumn("reason", reason).drop("_texts", "_values")
+    absent = {name: f"_texts.{name} IS NULL AND _variants.{name} IS NULL" for name in feed.columns}
+    columns = {}
+    for name in feed.columns:
+        columns[name] = F.expr(feed.readers.get(name, _text)(f"_texts.{name}", f"_variants.{name}"))
+        if name in feed.defaults:
+            columns[name] = F.when(F.expr(absent[name]), feed.defaults[name]).otherwise(columns[name])
+
+    missing = " ".join(f"WHEN {absent[name]} THEN '{name}'" for name in feed.required)
+    unreadable = " ".join(f"WHEN {name} IS NULL THEN 'bad_{name}'" for name in feed.must_be_readable)
+    reason = f"WHEN _texts IS NULL THEN 'not_an_object' WHEN missing_key IS NOT NULL THEN 'missing_key' {unreadable}"
+    return (
+        parsed.withColumns({**columns, "missing_key": F.expr(f"CASE WHEN _texts IS NULL THEN NULL {missing} END")})
+        .withColumn("reason", F.expr(f"CASE {reason} END"))
+        .drop("_texts", "_variants")
+    )
 
 
 class Delivery:
-    """Raw records of one feed, parsed once and split into accepted and refused batches."""
+    """Raw records of one feed, parsed once and divided by batch.
+
+    `accepted` holds the records of the batches without a bad record, as table rows with their
+    origin. `refused` holds every record of the others as it was sent; the good ones have no `reason`.
+    """
 
     def __init__(self, feed: Feed, raw: DataFrame):
+        records = materialize(parse_records(feed, raw))
+        bad_batches = broadcast_if_small(materialize(records.where("reason IS NOT NULL").select("batch_id").distinct()))
+        origin = ("seq", "batch_id", "received_at")
         self.feed = feed
-        self.records = materialize(parse_records(feed, raw))
-        self._bad_batches = self.records.where("reason IS NOT NULL").select("batch_id").distinct()
-
-    def accepted(self) -> DataFrame:
-        """Return the records of the batches without a bad record, as table rows with their origin."""
-        records = lookup(self.records, self._bad_batches, "batch_id", "left_anti")
-        return records.select(*self.feed.columns, "seq", "batch_id", "received_at")
-
-    def refused(self) -> DataFrame:
-        """Return every record of the other batches as it was sent. Good ones have no `reason`."""
-        records = lookup(self.records, self._bad_batches, "batch_id", "left_semi")
-        origin = F.lit(self.feed.name).alias("feed")
-        return records.select(origin, "seq", "batch_id", "received_at", "payload", "reason", "missing_key")
+        self.accepted = lookup(records, bad_batches, "batch_id", "left_anti").selectExpr(*feed.columns, *origin)
+        self.refused = lookup(records, bad_batches, "batch_id", "left_semi").selectExpr(
+            f"'{feed.name}' AS feed", *origin, "payload", "reason", "missing_key"
+        )
 
 
 def refusal_report(quarantine: DataFrame) -> DataFrame:

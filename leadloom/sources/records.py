@@ -28,12 +28,16 @@ def conform(spark: SparkSession, feed: Feed, records: Records, order_col: str |
     """
     if isinstance(records, DataFrame):
         return _from_frame(feed, records, order_col)
-    payloads = pa.array([json.dumps(record, default=_plain_value) for record in map(_without_nan, records)], pa.string())
+    payloads = pa.array(
+        [json.dumps(record, default=_plain_value) for record in map(_without_nan, records)], pa.string()
+    )
     raw = spark.createDataFrame(pa.table({"seq": np.arange(len(payloads)), "payload": payloads}))
     parsed = materialize(parse_records(feed, raw))
     bad = parsed.where("reason IS NOT NULL").orderBy("seq").first()
     if bad:
-        raise ValueError(f"Record {bad.seq} can't be stored in {feed.table}: {bad.reason} {bad.missing_key or ''}".strip())
+        raise ValueError(
+            f"Record {bad.seq} can't be stored in {feed.table}: {bad.reason} {bad.missing_key or ''}".strip()
+        )
     return parsed.select(*feed.columns, "seq")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -9,8 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.functions.numbers import nan_as_null
-from leadloom.operators.joins import lookup, stacked
+from leadloom.operators.joins import broadcast_if_small, lookup, stacked
 from leadloom.operators.ordering import number_rows
 from leadloom.operators.upserts import latest_per_key
 from leadloom.session import materialize, scratch_path
@@ -26,6 +26,8 @@ QUARANTINE = "quarantine"
 
 _LAST_EVENT_ID = "last_event_id"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Write:
@@ -84,8 +86,7 @@ class Store:
         """Store whole tables as they are, in one commit."""
         changes = {}
         for name, rows in contents.items():
-            stored = rows.to(self.table(name).schema).withColumn("seq", F.lit(None).cast("long"))
-            changes.update(self._keyed(name).rewrite(stored))
+            changes.update(self._keyed(name).rewrite(_without_seq(rows.to(self.table(name).schema))))
         self.tables.commit(changes, {_LAST_EVENT_ID: None} if "lead_events" in contents else None)
 
     def start_from(self, folder: str, *names: str) -> Store:
@@ -114,27 +115,26 @@ class Store:
     def apply_feed(self, feed_name: str, raw: DataFrame) -> int:
         """Store a feed's good batches and quarantine the others. Return the records written."""
         delivery = Delivery(FEEDS[feed_name], raw)
-        accepted = delivery.accepted()
-        self.commit([self.prepare(delivery.feed, accepted)], {QUARANTINE: Append(delivery.refused())})
-        return accepted.count()
+        self.commit([self.prepare(delivery, rewrite=True)], {QUARANTINE: Append(delivery.refused)})
+        written = delivery.accepted.count()
+        _log.info("Wrote %d records of %s", written, feed_name)
+        return written
 
-    def prepare(self, feed: Feed, records: DataFrame, rewrite: bool = True) -> Write:
-        """Work out what accepted feed records change, without writing to the store.
+    def prepare(self, delivery: Delivery, rewrite: bool) -> Write:
+        """Work out what a delivery's accepted records change, without writing to the store.
 
         A record never replaces a row from a higher `seq`, so deliveries may come in any order.
-        Streams turn `rewrite` off to store only the changed rows instead of a merged table.
+        With `rewrite` a keyed table is stored merged. Without it only the changed rows are stored,
+        which suits the many small deliveries of a stream.
         """
-        records = records.select(*feed.columns, "seq")
+        feed = delivery.feed
+        records = delivery.accepted.drop("batch_id", "received_at")
         if feed.key is None:
             return self._append(records)
-        latest = materialize(_last_records(records, feed.key))
-        rivals = materialize(self._rows_matching(feed, latest))
-        newer = (
-            lookup(latest, rivals.selectExpr(feed.key, "seq AS stored_seq"), feed.key)
-            .where("stored_seq IS NULL OR stored_seq <= seq")
-            .drop("stored_seq")
-        )
-        return self._upsert(feed, newer, rivals.join(newer, feed.key, "left_semi"), rewrite)
+        replaced, untouched = self._split_by_ids(feed, records)
+        replaced = materialize(replaced)
+        winners = materialize(_last_records(records.unionByName(replaced), feed.key))
+        return self._upsert(feed, winners, replaced, untouched, rewrite)
 
     def commit(
         self,
@@ -157,8 +157,11 @@ class Store:
     def _keyed(self, name: str) -> KeyedTable:
         return KeyedTable(self.tables, name, [TABLE_KEYS[name]])
 
-    def _rows_matching(self, feed: Feed, records: DataFrame) -> DataFrame:
-        return lookup(self.table_with_seq(feed.table), records.select(feed.key).dropna(), feed.key, "left_semi")
+    def _split_by_ids(self, feed: Feed, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Divide the stored rows into those whose id is among the records and the others."""
+        ids = broadcast_if_small(materialize(records.select(feed.key).dropna().distinct()))
+        stored = self.table_with_seq(feed.table)
+        return lookup(stored, ids, feed.key, "left_semi"), lookup(stored, ids, feed.key, "left_anti")
 
     def _write_directly(self, feed: Feed, records: Records, order_col: str | None) -> int:
         """Store a caller's records. Their order holds only within the call, so no `seq` is kept."""
@@ -166,28 +169,33 @@ class Store:
         if feed.key is None:
             write = self._append(rows, keep_seq=False)
         else:
-            latest = _last_records(rows, feed.key).withColumn("seq", F.lit(None).cast("long"))
-            write = self._upsert(feed, latest, self._rows_matching(feed, latest), rewrite=True)
+            latest = _without_seq(_last_records(rows, feed.key))
+            write = self._upsert(feed, latest, *self._split_by_ids(feed, rows), rewrite=True)
         self.commit([write])
         return rows.count()
 
-    def _upsert(self, feed: Feed, rows: DataFrame, replaced: DataFrame, rewrite: bool) -> Write:
-        table = self._keyed(feed.table)
-        with_id, without_id = rows.where(F.col(feed.key).isNotNull()), rows.where(F.col(feed.key).isNull())
-        result = lookup(table.read(), with_id.select(feed.key), feed.key, "left_anti").unionByName(rows)
-        changes = table.rewrite(result) if rewrite else table.update(with_id, added=without_id)
+    def _upsert(self, feed: Feed, rows: DataFrame, replaced: DataFrame, untouched: DataFrame, rewrite: bool) -> Write:
+        table, result = self._keyed(feed.table), untouched.unionByName(rows)
+        if rewrite:
+            changes = table.rewrite(result)
+        else:
+            changes = table.update(rows.where(f"{feed.key} IS NOT NULL"), added=rows.where(f"{feed.key} IS NULL"))
         return Write(rows, replaced, result.drop("seq"), changes)
 
     def _append(self, records: DataFrame, keep_seq: bool = True) -> Write:
         stored, last_id = self.table_with_seq("lead_events"), self.last_event_id()
         rows = number_rows(records, ["seq"], "id", start=last_id + 1).select(*stored.columns)
         if not keep_seq:
-            rows = rows.withColumn("seq", F.lit(None).cast("long"))
+            rows = _without_seq(rows)
         result = stored.unionByName(rows).drop("seq")
         progress = {_LAST_EVENT_ID: last_id + records.count()}
         return Write(rows, stored.limit(0), result, {"lead_events": Append(rows)}, progress)
 
 
+def _without_seq(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("seq", F.expr("bigint(NULL)"))
+
+
 def _last_records(records: DataFrame, key: str) -> DataFrame:
     """Keep the last record of each id, and every record without one: null ids never conflict."""
     has_id = F.col(key).isNotNull()
@@ -195,15 +203,12 @@ def _last_records(records: DataFrame, key: str) -> DataFrame:
 
 
 def _describe(table_name: str, rows: DataFrame) -> DataFrame:
-    columns = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.lit(ordinal).cast("long").alias("ordinal"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(nan_as_null(name) if data_type == "double" else name)).alias("null_count"),
-        )
-        for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    def description(ordinal: int, name: str, data_type: str) -> str:
+        value = f"nanvl({name}, NULL)" if data_type == "double" else name
+        return f"""struct(
+            '{table_name}' AS table_name, '{name}' AS column_name, {ordinal}L AS ordinal, '{data_type}' AS data_type,
+            count(*) AS row_count, count_if({value} IS NULL) AS null_count
+        )"""
+
+    columns = ", ".join(description(ordinal, *column) for ordinal, column in enumerate(rows.dtypes, start=1))
+    return rows.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")

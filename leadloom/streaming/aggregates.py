@@ -2,31 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.times import HOUR, day_of, shifted
-from leadloom.operators.events import EVENT_CONTENT, count_of, usable_events
+from leadloom.operators.events import count_of, usable_events
 from leadloom.operators.joins import with_channel
 from leadloom.operators.profiles import purchase_totals, purchases, to_profiles
+from leadloom.session import materialize
 from leadloom.sources.tables import TableSet
+from leadloom.streaming.copies import first_arrivals, new_events
 from leadloom.streaming.job import AggregateJob
 from leadloom.vocabulary import EMAIL_COUNTS, ENGAGEMENT_TYPES
 
 
-def first_arrivals(events: DataFrame, types: Sequence[str]) -> DataFrame:
-    """Pass on each usable event of a stream once, however long after it a copy arrives.
-
-    The state remembers a SHA-256 digest per event rather than its text, which can be long.
-    """
-    digest = F.unhex(F.sha2(F.to_json(F.array(*EVENT_CONTENT)), 256))
-    identified = usable_events(events, types).select("lead_id", "event_type", "event_time", digest.alias("digest"))
-    return identified.dropDuplicates(["digest"]).drop("digest")
-
-
 class HourlyEmailHealth(AggregateJob):
     """Email sends and responses per hour of event time, from a stream of the activity log.
 
@@ -40,7 +31,7 @@ class HourlyEmailHealth(AggregateJob):
     def transform(self, source: DataFrame) -> DataFrame:
         hour_start = shifted(day_of("event_time").cast("timestamp_ntz"), F.hour("event_time") * HOUR)
         return (
-            first_arrivals(source, list(EMAIL_COUNTS.values()))
+            new_events(source, list(EMAIL_COUNTS.values()))
             .groupBy(hour_start.alias("hour_start"))
             .agg(*(count_of(event_type).alias(name) for name, event_type in EMAIL_COUNTS.items()))
             .withColumn("bounce_alert", F.expr("bounces >= 2 AND 5 * bounces > sends"))
@@ -56,14 +47,15 @@ class DailyActiveLeads(AggregateJob):
 
     def __init__(self, tables: TableSet, campaigns: DataFrame, leads: DataFrame):
         super().__init__(tables)
-        self._channels = with_channel(leads, campaigns).select("lead_id", "channel")
+        # Joined once here, rather than in every micro-batch.
+        with_id = leads.where("lead_id IS NOT NULL")
+        self._channels = materialize(with_channel(with_id, campaigns).select("lead_id", "channel"))
 
     def transform(self, source: DataFrame) -> DataFrame:
+        lead_days = usable_events(source, ENGAGEMENT_TYPES).select("lead_id", day_of("event_time").alias("event_date"))
         # Only a lead's first event of a day goes on to the join, so a catch-all lead can't skew it.
         return (
-            usable_events(source, ENGAGEMENT_TYPES)
-            .select("lead_id", day_of("event_time").alias("event_date"))
-            .distinct()
+            first_arrivals(lead_days)
             .join(self._channels, "lead_id", "left")
             .groupBy(*self.keys)
             .agg(F.count("*").alias("active_leads"))

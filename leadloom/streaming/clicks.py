@@ -12,6 +12,7 @@ from leadloom.functions.numbers import floor_divide
 from leadloom.functions.times import HOUR, SECOND, micros_between, time_slot
 from leadloom.operators.events import usable_events, with_metadata
 from leadloom.sources.tables import Append, TableSet
+from leadloom.streaming.copies import first_arrivals
 from leadloom.streaming.job import StreamJob
 
 
@@ -23,20 +24,24 @@ class SendClickMatches(StreamJob):
     """
 
     name = "send_click_matches"
-    schemas = {name: "message_id string, lead_id string, sent_at timestamp_ntz, clicked_at timestamp_ntz, delay_seconds bigint"}
+    schemas = {
+        name: "message_id string, lead_id string, sent_at timestamp_ntz, clicked_at timestamp_ntz, delay_seconds bigint"
+    }
 
     def __init__(self, tables: TableSet, within_hours: int = 72):
         super().__init__(tables)
         self._window = within_hours * HOUR
 
     def transform(self, source: DataFrame) -> DataFrame:
-        sends = self._distinct(source, "email_sent", "sent_at")
-        clicks = self._distinct(source, "email_click", "clicked_at").withColumn("slot", F.expr("explode(array(slot - 1, slot))"))
+        sends = _mails(source, "email_sent", "sent_at").withColumn("slot", time_slot("sent_at", self._window))
+        slot = time_slot("clicked_at", self._window)
+        clicks = _mails(source, "email_click", "clicked_at").withColumn("slot", F.explode(F.array(slot - 1, slot)))
         delay = micros_between("sent_at", "clicked_at")
         return (
             sends.join(clicks, ["message_id", "lead_id", "slot"])
             .where(delay.between(0, self._window))
-            .select("message_id", "lead_id", "sent_at", "clicked_at", floor_divide(delay, SECOND).alias("delay_seconds"))
+            .withColumn("delay_seconds", floor_divide(delay, SECOND))
+            .drop("slot")
         )
 
     def apply(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
@@ -45,11 +50,7 @@ class SendClickMatches(StreamJob):
     def read(self) -> DataFrame:
         return self.tables.read(self.name)
 
-    def _distinct(self, events: DataFrame, event_type: str, time_name: str) -> DataFrame:
-        return (
-            with_metadata(usable_events(events, [event_type]), "message_id")
-            .where("message_id IS NOT NULL")
-            .select("message_id", "lead_id", F.col("event_time").alias(time_name))
-            .distinct()
-            .withColumn("slot", time_slot(time_name, self._window))
-        )
+
+def _mails(events: DataFrame, event_type: str, time_name: str) -> DataFrame:
+    named = with_metadata(usable_events(events, [event_type]), "message_id").where("message_id IS NOT NULL")
+    return first_arrivals(named.select("message_id", "lead_id", F.col("event_time").alias(time_name)))

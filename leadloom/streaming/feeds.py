@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.operators import kpis
-from leadloom.operators.joins import lookup, stacked
-from leadloom.session import run_together
+from leadloom.operators.joins import broadcast_if_small, lookup, stacked
+from leadloom.session import materialize, run_together
 from leadloom.sources.feeds import FEEDS, Delivery
 from leadloom.sources.inputs import stream_table
 from leadloom.sources.keyed import KeyedTable
@@ -24,7 +24,9 @@ from leadloom.sources.tables import Append, Change
 from leadloom.streaming.job import StreamJob
 
 
-def stream_feeds(spark: SparkSession, folder: str, names: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
+def stream_feeds(
+    spark: SparkSession, folder: str, names: Sequence[str], files_per_batch: int | None = None
+) -> DataFrame:
     """Read feeds as a single stream, with the name of each record's feed in the column `feed`."""
     return stacked(stream_table(spark, folder, name, files_per_batch).withColumn("feed", F.lit(name)) for name in names)
 
@@ -53,7 +55,7 @@ class FeedJob(StreamJob):
 
     def _prepare(self, name: str, batch: DataFrame) -> tuple[Write, DataFrame]:
         delivery = Delivery(FEEDS[name], batch.where(F.col("feed") == name))
-        return self.store.prepare(delivery.feed, delivery.accepted(), rewrite=False), delivery.refused()
+        return self.store.prepare(delivery, rewrite=False), delivery.refused
 
 
 class EventAppender(FeedJob):
@@ -78,7 +80,9 @@ class LiveFunnel(FeedJob):
         return {self.name: kpis.funnel_metrics(writes["lead_feed"].result)}
 
     def read(self) -> DataFrame:
-        return self.tables.read(self.name) if self.name in self.tables else kpis.funnel_metrics(self.store.table("leads"))
+        if self.name not in self.tables:
+            return kpis.funnel_metrics(self.store.table("leads"))
+        return self.tables.read(self.name)
 
 
 class LiveCampaignRoi(FeedJob):
@@ -95,7 +99,8 @@ class LiveCampaignRoi(FeedJob):
         campaigns, leads = writes["campaign_feed"], writes["lead_feed"]
         if self.name not in self.tables:
             return {self.name: _returns(campaigns.result, leads.result)}
-        touched = stacked(rows.select("campaign_id") for rows in (campaigns.rows, leads.rows, leads.replaced)).distinct()
+        mentions = stacked(rows.select("campaign_id") for rows in (campaigns.rows, leads.rows, leads.replaced))
+        touched = broadcast_if_small(materialize(mentions.distinct()))
         affected = (lookup(write.result, touched, "campaign_id", "left_semi") for write in (campaigns, leads))
         return self._report().update(_returns(*affected))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.times import time_literal
 from leadloom.operators.events import usable_events
 from leadloom.operators.follow_ups import rule_actions, rule_triggers, with_answered
+from leadloom.operators.joins import broadcast_if_small
 from leadloom.session import materialize
 from leadloom.sources.keyed import KeyedTable
 from leadloom.sources.tables import Append, TableSet
@@ -39,7 +40,7 @@ class OverdueFollowUps(StreamJob):
 
     def __init__(self, tables: TableSet, rules: DataFrame):
         super().__init__(tables)
-        self._rules = rules
+        self._rules = broadcast_if_small(rules)
         self._alerts = KeyedTable(tables, self.name, _KEYS)
         self._unanswered = KeyedTable(tables, "unanswered_triggers", _KEYS)
 
@@ -68,13 +69,13 @@ class OverdueFollowUps(StreamJob):
         )
         reviewed = materialize(with_answered(triggers, actions))
 
-        answered, known = F.col("answered"), F.col("known")
-        alerted = known & (F.col("due_at") < time_literal(clock_before))
-        overdue = ~answered & (F.col("due_at") < time_literal(clock))
+        was_alerted = F.col("known") & (F.col("due_at") < time_literal(clock_before))
+        closed, still_open = reviewed.where("answered AND known"), reviewed.where("NOT answered")
+        newly_overdue = still_open.where((F.col("due_at") < time_literal(clock)) & ~was_alerted)
         changes = {
             "actions": Append(new_actions),
-            **self._unanswered.update(reviewed.where(~answered & ~known).select(*waiting.columns), reviewed.where(answered & known)),
-            **self._alerts.update(reviewed.where(overdue & ~alerted).select(*_KEYS), reviewed.where(answered & alerted)),
+            **self._unanswered.update(still_open.where("NOT known").select(*waiting.columns), removed=closed),
+            **self._alerts.update(newly_overdue.select(*_KEYS), removed=closed.where(was_alerted)),
         }
         self.tables.commit(changes, {**progress, _CLOCK: clock.isoformat()})
 

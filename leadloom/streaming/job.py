@@ -14,9 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from leadloom.sources.keyed import KeyedTable
 from leadloom.sources.tables import Declare, TableSet
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # State never expires, so it is kept on disk rather than on the heap, and only changes are uploaded.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }

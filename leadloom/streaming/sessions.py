@@ -14,7 +14,7 @@ from leadloom.operators.upserts import without_keys
 from leadloom.session import materialize
 from leadloom.sources.keyed import KeyedTable
 from leadloom.sources.tables import TableSet
-from leadloom.streaming.aggregates import first_arrivals
+from leadloom.streaming.copies import new_events
 from leadloom.streaming.job import StreamJob
 from leadloom.vocabulary import ENGAGEMENT_TYPES
 
@@ -30,7 +30,9 @@ class LeadSessions(StreamJob):
     """
 
     name = "sessions"
-    schemas = {name: "lead_id string, session_start timestamp_ntz, session_end timestamp_ntz, events bigint, has_form boolean"}
+    schemas = {
+        name: "lead_id string, session_start timestamp_ntz, session_end timestamp_ntz, events bigint, has_form boolean"
+    }
 
     def __init__(self, tables: TableSet, idle_minutes: int = 30):
         super().__init__(tables)
@@ -38,7 +40,7 @@ class LeadSessions(StreamJob):
         self._sessions = KeyedTable(tables, self.name, _KEYS)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return event_spans(first_arrivals(source, ENGAGEMENT_TYPES))
+        return event_spans(new_events(source, ENGAGEMENT_TYPES))
 
     def apply(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
         arrived = materialize(batch)
@@ -59,4 +61,8 @@ class LeadSessions(StreamJob):
         )
         # The constant bound lets the scan skip the files of older batches.
         recent = self.read().where(F.col("session_end") >= shifted(time_literal(earliest), -idle))
-        return recent.join(reach, "lead_id").where("session_end >= since AND session_start <= until").drop("since", "until")
+        return (
+            recent.join(reach, "lead_id")
+            .where("session_end >= since AND session_start <= until")
+            .drop("since", "until")
+        )

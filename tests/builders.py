@@ -37,7 +37,9 @@ _ARROW_TYPES = {
 def arrow_table(schema: str, rows: Sequence[tuple]) -> pa.Table:
     """Build a table from tuples. `schema` is DDL or the name of an input table."""
     fields = [field.split() for field in _SCHEMAS.get(schema, schema).split(", ")]
-    return pa.table({name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+    return pa.table(
+        {name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)}
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
@@ -77,7 +79,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
 
 class _Awkward:
-    _BAD_TIMES = (None, "", "n/a", "2024-02-30", "2024-1-5", "2024-03-01 24:00", "2024-03-01Z", " 2024-03-01", "2024-03-01\n")
+    _BAD_TIMES = (
+        None, "", "n/a", "2024-02-30", "2024-1-5", "2024-03-01 24:00", "2024-03-01Z", " 2024-03-01", "2024-03-01\n"
+    )
     _BAD_JSON = ("null", "[]", '"retry"', "", '{"message_id": "M1", "to": "wo', '{"to": "won"} x', "{'to': 'won'}", "7")
     # The second day holds a change to daylight saving; the last ones lie around cut-off times.
     _DAYS = ((2023, 12, 31), (2024, 3, 10), (2024, 3, 13), (2024, 3, 17), (2024, 3, 31), (2024, 10, 31), (2024, 12, 31))
@@ -107,8 +111,14 @@ class _Awkward:
                 (5, "never answered", "email_bounce", "card_posted", 90),
                 (6, "never triggered", "booth_scan", "sales_call", 90),
             ],
-            "events": [(self.pick(None, *range(9)), self.pick(None, self.moment()), "purchase", self.money()) for _ in range(60)],
-            "orders": [(self.pick(None, *range(23)), self.moment(), self.pick(self.money(), 1.005, float("inf"))) for _ in range(90)],
+            "events": [
+                (self.pick(None, *range(9)), self.pick(None, self.moment()), "purchase", self.money())
+                for _ in range(60)
+            ],
+            "orders": [
+                (self.pick(None, *range(23)), self.moment(), self.pick(self.money(), 1.005, float("inf")))
+                for _ in range(90)
+            ],
         }
 
     def pick(self, *options):
@@ -194,7 +204,9 @@ class _Awkward:
 
     def event_record(self) -> dict:
         metadata = self.pick(self.metadata(), self.metadata(), None, [1, None], "é\n", '{"a": 1}', 0.5, False)
-        return dict(zip(("lead_id", "event_type", "occurred_at", "metadata"), (*self.event()[:3], metadata), strict=True))
+        return dict(
+            zip(("lead_id", "event_type", "occurred_at", "metadata"), (*self.event()[:3], metadata), strict=True)
+        )
 
     def transaction(self) -> tuple:
         amount = self.pick(None, "0", "-300", "49", "49", "50", "101", "333.33")
@@ -202,7 +214,9 @@ class _Awkward:
 
     def link(self, link_id: int) -> tuple:
         email = self.pick("", " ", " P1@Mail.example ", *(f"p{i}@mail.example" for i in range(40)))
-        identifiers = (self.pick(*self.lead_ids), self.pick(*self.customer_ids), email, self.pick("", "L1", *map(str, range(30))))
+        identifiers = (
+            self.pick(*self.lead_ids), self.pick(*self.customer_ids), email, self.pick("", "L1", *map(str, range(30)))
+        )
         return link_id, *(self.pick(None, value, value) for value in (self.moment(), *identifiers))
 
     def feed(self, make_record) -> list[tuple]:
@@ -215,6 +229,8 @@ class _Awkward:
             if record[name] is NAN:
                 record[name] = self.pick("241.25", "-3", "tbd", "NaN", "1d", True, [1])
         if "converted" in record:
-            record["converted"] = self.pick(None, "yes", "true", "0.5", "", [1]) if self.rarely() else self.pick(0, 2, True, False, "1", -1.75, 0.75)
+            record["converted"] = self.pick(None, "yes", "true", "0.5", "", [1]) if self.rarely() else self.pick(
+                0, 2, True, False, "1", -1.75, 0.75
+            )
         kept = {name: value for name, value in record.items() if self.random.random() > 0.03}
         return json.dumps({"sync": record, **kept}, ensure_ascii=self.pick(True, False), indent=self.pick(None, 1))

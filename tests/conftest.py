@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from leadloom.operators.joins import BROADCAST_BYTES_SETTING
 from leadloom.operators.skew import MIN_ROWS_SETTING
 from leadloom.session import build_session
 from tests.builders import awkward_tables, write_tables
@@ -34,6 +35,7 @@ def like_a_cluster(spark):
     spread_out = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        BROADCAST_BYTES_SETTING: "-1",
         MIN_ROWS_SETTING: "0",
     }
     with settings(spark, spread_out):

@@ -22,7 +22,9 @@ def test_the_clean_log_and_its_quarantine_account_for_every_row(spark, awkward,
     events = read_table(spark, awkward, "lead_events")
     jobs.publish_clean_log(log(spark, ("L1", "earlier run", "1999-01-01")), str(tmp_path))
     tables = jobs.publish_clean_log(events, str(tmp_path))
-    assert tables.read("events").groupBy().sum("copies").first()[0] + tables.read("quarantine").count() == events.count()
+    assert tables.read("events").groupBy().sum("copies").first()[0] + tables.read(
+        "quarantine"
+    ).count() == events.count()
     assert set(rows_of(tables.read("quarantine"), "reason")) == {("no_lead",), ("bad_time",)}
     assert Path(tables.folders("events")[0], "event_date=2024-03-10").is_dir()
 
@@ -51,15 +53,26 @@ def test_the_ordered_funnel_needs_rising_times_within_the_limit(spark, like_a_cl
         "never started": ["b 10:00", "c 11:00"],
     }
     events = log(spark, *((lead, step[0], f"2024-01-01{step[1:]}") for lead, steps in chains.items() for step in steps))
-    assert rows_of(ordered_funnel(events, ["a", "b", "c"], within_hours=2), "event_type", "leads") == [("a", 5), ("b", 4), ("c", 2)]
+    assert rows_of(ordered_funnel(events, ["a", "b", "c"], within_hours=2), "event_type", "leads") == [
+        ("a", 5), ("b", 4), ("c", 2)
+    ]
 
 
 def test_only_days_beyond_both_margins_alert(spark, tmp_path):
     mondays = [date(2024, 1, 1) + timedelta(weeks=week) for week in range(9)]
-    volumes = {"spike": [2] * 8 + [12], "too small": [2] * 8 + [11], "drop": [10] * 8 + [0], "noisy": [0, 20] * 4 + [40]}
-    events = [(f"L{i}", kind, str(day)) for kind, counts in volumes.items() for day, n in zip(mondays, counts, strict=True) for i in range(n)]
+    volumes = {
+        "spike": [2] * 8 + [12], "too small": [2] * 8 + [11], "drop": [10] * 8 + [0], "noisy": [0, 20] * 4 + [40]
+    }
+    events = [
+        (f"L{i}", kind, str(day))
+        for kind, counts in volumes.items()
+        for day, n in zip(mondays, counts, strict=True)
+        for i in range(n)
+    ]
     assert jobs.publish_alerts(log(spark, *events), str(tmp_path)).count() == 4
-    assert rows_of(TableSet(spark, tmp_path).read("alerts"), "event_type", "alert") == [("drop", "drop"), ("spike", "spike")]
+    assert rows_of(TableSet(spark, tmp_path).read("alerts"), "event_type", "alert") == [
+        ("drop", "drop"), ("spike", "spike")
+    ]
 
 
 def test_a_rerun_of_the_daily_summary_replaces_only_its_days(spark, tmp_path):
@@ -68,7 +81,9 @@ def test_a_rerun_of_the_daily_summary_replaces_only_its_days(spark, tmp_path):
 
     jobs.publish_daily_summary(arrivals("new", 1, 2), str(tmp_path))
     summary = jobs.publish_daily_summary(arrivals("mql", 2, 3), str(tmp_path))
-    assert [(day.day, stage, n) for day, stage, n in rows_of(summary, "summary_date", "stage", "end_of_day")] == [(1, "new", 1), (2, "mql", 1), (3, "mql", 2)]
+    assert [(day.day, stage, n) for day, stage, n in rows_of(summary, "summary_date", "stage", "end_of_day")] == [
+        (1, "new", 1), (2, "mql", 1), (3, "mql", 2)
+    ]
 
 
 def test_failing_rows_are_published_with_their_rule(spark, empty, tmp_path):
@@ -77,7 +92,9 @@ def test_failing_rows_are_published_with_their_rule(spark, empty, tmp_path):
     transactions = frame(spark, "customer_transactions", [("U1", "2024-01-01", 5)] * 3)
     run_quality_checks(campaigns, leads, events, transactions, str(tmp_path))
     failures = TableSet(spark, tmp_path)
-    assert rows_of(failures.read("lead_events"), "rule", "id") == [("orphan", 1), ("orphan", 2), ("orphan", 3), ("repeat", 2), ("repeat", 3)]
+    assert rows_of(failures.read("lead_events"), "rule", "id") == [
+        ("orphan", 1), ("orphan", 2), ("orphan", 3), ("repeat", 2), ("repeat", 3)
+    ]
     assert rows_of(failures.read("customer_transactions")) == [("repeat", 2, "U1", "2024-01-01", 5)]
 
 

@@ -22,7 +22,9 @@ def test_run_prints_the_folder_that_it_published(spark, small_tables, tmp_path,
 
 
 def test_load_then_query(spark, tmp_path, capsys):
-    folder = write_tables(tmp_path, {"campaign_feed": feed_rows([{"campaign_id": "C1", "name": "Spring", "channel": "seo"}])})
+    folder = write_tables(
+        tmp_path, {"campaign_feed": feed_rows([{"campaign_id": "C1", "name": "Spring", "channel": "seo"}])}
+    )
     main(["load", "--input", folder, "--store", str(tmp_path / "store"), "--feeds", "campaign_feed"])
     main(["sql", "--store", str(tmp_path / "store"), "SELECT name FROM campaigns WHERE channel = ?", "seo"])
     assert "|Spring|" in capsys.readouterr().out

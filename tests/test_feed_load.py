@@ -16,7 +16,9 @@ from tests.support import assert_matches_sql, rows_of
 
 def test_a_stopped_crashed_and_restarted_load_equals_an_uninterrupted_one(spark, awkward, tmp_path, monkeypatch):
     path, feeds = str(tmp_path), {name: read_table(spark, awkward, name) for name in FEEDS}
-    first_audit = rows_of(load_feeds(Store(spark, path).start_from(awkward, *TABLE_KEYS), feeds, until=datetime(2025, 1, 9)))
+    first_audit = rows_of(
+        load_feeds(Store(spark, path).start_from(awkward, *TABLE_KEYS), feeds, until=datetime(2025, 1, 9))
+    )
     sizes = {name: Store(spark, path).table(name).count() for name in TABLE_KEYS}
     assert len(first_audit) == 3 * 8
 

@@ -11,7 +11,9 @@ from tests.builders import event_rows, frame
 from tests.support import rows_of, sql_rows
 
 FLOWS = [Flow("welcome", ("new",), (1, 24, 48)), Flow("nurture", ("mql",), (72,))]
-STAGES = {"fresh": "new", "midway": "new", "done": "new", "promoted": "mql", "gone": "new", "asked": "new", "customer": "won"}
+STAGES = {
+    "fresh": "new", "midway": "new", "done": "new", "promoted": "mql", "gone": "new", "asked": "new", "customer": "won"
+}
 
 
 def june(day, hour=0):
@@ -39,7 +41,9 @@ def inputs(spark):
         sent("fresh", 10, 1),
     )
     rules = [(1, "acknowledge", "form_submit", "email_sent", 60), (2, "call", "form_submit", "sales_call", 60)]
-    return frame(spark, "lead_id string, stage string, created_at string", leads), frame(spark, "lead_events", events), frame(spark, "flow_rules", rules)
+    return frame(spark, "lead_id string, stage string, created_at string", leads), frame(
+        spark, "lead_events", events
+    ), frame(spark, "flow_rules", rules)
 
 
 def test_each_lead_gets_one_decision_and_every_step_is_logged(inputs, tmp_path):
@@ -74,7 +78,11 @@ def test_a_later_run_moves_on_and_the_log_keeps_each_run_once(inputs, tmp_path):
 
 def test_no_suppressed_lead_is_ever_mailed(spark, awkward):
     decisions = activity.email_flow_automation(spark, awkward).collect()
-    stopped = {row["lead_id"] for row in sql_rows(awkward, activity_sql.SUPPRESSION_LIST) if row["suppressed_at"] < activity.FLOW_RUN_TIME}
+    stopped = {
+        row["lead_id"]
+        for row in sql_rows(awkward, activity_sql.SUPPRESSION_LIST)
+        if row["suppressed_at"] < activity.FLOW_RUN_TIME
+    }
     stored = [row["lead_id"] for row in sql_rows(awkward, "SELECT lead_id FROM leads WHERE lead_id IS NOT NULL")]
     assert sorted(row.lead_id for row in decisions) == sorted(stored)
     mailed = {row.lead_id for row in decisions if row.send_at is not None}

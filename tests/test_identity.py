@@ -33,7 +33,12 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, finish_below):
 
 def test_an_update_reports_merges_and_new_keys(spark, tmp_path):
     schema = "lead_id string, customer_id string, email string, device_id string"
-    before = [("L1", None, " Ann@Mail.example ", None), ("L2", None, None, "D"), ("L3", None, "", " "), ("L4", None, None, None)]
+    before = [
+        ("L1", None, " Ann@Mail.example ", None),
+        ("L2", None, None, "D"),
+        ("L3", None, "", " "),
+        ("L4", None, None, None),
+    ]
     after = [(None, None, "ann@mail.example", "D"), ("L3", "U1", None, None), ("L5", "L4", None, None)]
     build_identity_map(frame(spark, schema, before), str(tmp_path))
     assert rows_of(update_identity_map(frame(spark, schema, after), str(tmp_path))) == [

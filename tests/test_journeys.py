@@ -39,17 +39,30 @@ def test_win_chances(spark, folder):
         periods[row["channel"], row["stage"]] += row["periods"]
     chances = {channel: chances_by_stepping(moves, "won") for channel, moves in chains.items()}
     result = {row[:2]: row[2:] for row in journeys.stage_win_chances(spark, folder).collect()}
-    assert result == {(channel, stage): pytest.approx((n, chances[channel][stage]), abs=1e-9) for (channel, stage), n in periods.items()}
+    assert result == {
+        (channel, stage): pytest.approx((n, chances[channel][stage]), abs=1e-9)
+        for (channel, stage), n in periods.items()
+    }
 
 
 def test_markov_attribution(spark, folder):
     walks = sql_rows(folder, journeys_sql.CHANNEL_WALKS)
     start, success, failure = 0, 1, 2
-    moves = Counter(move for walk in walks for move in pairwise([start, *walk["channels"], success if walk["converts"] else failure]))
+    moves = Counter(
+        move
+        for walk in walks
+        for move in pairwise([start, *walk["channels"], success if walk["converts"] else failure])
+    )
     base, won = chances_by_stepping(moves, success)[start], sum(walk["converts"] for walk in walks)
-    effects = {name: 1 - chances_by_stepping(moves, success, name)[start] / base for name in {state for state, _ in moves} - {start}}
+    effects = {
+        name: 1 - chances_by_stepping(moves, success, name)[start] / base
+        for name in {state for state, _ in moves} - {start}
+    }
     result = {row[0]: row[1:] for row in journeys.attribution_markov(spark, folder).collect()}
-    assert result == {name: pytest.approx((base, effect, won * effect / sum(effects.values())), abs=1e-9) for name, effect in effects.items()}
+    assert result == {
+        name: pytest.approx((base, effect, won * effect / sum(effects.values())), abs=1e-9)
+        for name, effect in effects.items()
+    }
 
 
 def test_markov_attribution_is_zero_without_conversions(spark, awkward):
@@ -66,12 +79,17 @@ def test_a_closed_loop_has_no_chance_and_leaving_the_goal_does_not_matter(spark)
 
 @pytest.mark.parametrize(("places", "long_path"), [(50, 25), (4, 12), (3, 0)])
 def test_long_paths_are_ranked_exactly(spark, medium_tables, places, long_path):
-    ranked = attribution.top_paths(*read_tables(spark, medium_tables, "campaigns", "leads", "lead_events"), places, long_path)
+    ranked = attribution.top_paths(
+        *read_tables(spark, medium_tables, "campaigns", "leads", "lead_events"), places, long_path
+    )
     assert_matches_sql(ranked, medium_tables, f"SELECT * FROM ({journeys_sql.TOP_PATHS}) WHERE place <= {places}")
 
 
 def test_time_decay_holds_for_touches_long_before_the_conversion(spark):
     leads = frame(spark, "leads", [("L1", "own", "", "won", 1, "2999-01-01", 90)])
-    touches = event_rows(("L1", "campaign_visit", "2024-01-01", {"campaign_id": "A"}), ("L1", "email_click", "2024-01-08", {"campaign_id": "B"}))
+    touches = event_rows(
+        ("L1", "campaign_visit", "2024-01-01", {"campaign_id": "A"}),
+        ("L1", "email_click", "2024-01-08", {"campaign_id": "B"}),
+    )
     credit = attribution.multi_touch(leads, frame(spark, "lead_events", touches)).where("model = 'time_decay'")
     assert dict(rows_of(credit, "campaign_id", "revenue")) == pytest.approx({"A": 30, "B": 60})

@@ -14,7 +14,12 @@ from tests.support import assert_matches_sql, rows_of
 
 @pytest.fixture
 def campaigns(spark):
-    rows = [("C4", "Delta", "search", 200), ("C3", "Gamma", "social", 0), ("C2", "Beta", "email", 50), ("C1", "Alpha", "email", 100)]
+    rows = [
+        ("C4", "Delta", "search", 200),
+        ("C3", "Gamma", "social", 0),
+        ("C2", "Beta", "email", 50),
+        ("C1", "Alpha", "email", 100),
+    ]
     return frame(spark, "campaign_id string, name string, channel string, spend double", rows)
 
 
@@ -33,8 +38,12 @@ def leads(spark):
 
 def test_channel_spend_counts_per_lead_or_per_campaign(campaigns, leads):
     others = [("search", 1, 200, 1, 0, 0, 200, 0, 0, 0), ("social", 1, 0, 1, 1, 90, 0, 0, 100, 0)]
-    assert rows_of(kpis.channel_performance(campaigns, leads)) == [("email", 2, 350, 3, 1, 400, 116.67, 350, 33.33, 1.14), *others]
-    assert rows_of(kpis.channel_performance(campaigns, leads, "campaign")) == [("email", 2, 150, 3, 1, 400, 50, 150, 33.33, 2.67), *others]
+    assert rows_of(kpis.channel_performance(campaigns, leads)) == [
+        ("email", 2, 350, 3, 1, 400, 116.67, 350, 33.33, 1.14), *others
+    ]
+    assert rows_of(kpis.channel_performance(campaigns, leads, "campaign")) == [
+        ("email", 2, 150, 3, 1, 400, 50, 150, 33.33, 2.67), *others
+    ]
 
 
 def test_the_funnel_counts_current_stages_only(leads):
@@ -43,7 +52,9 @@ def test_the_funnel_counts_current_stages_only(leads):
 
 
 def test_cohorts_come_in_order_with_the_null_cohort_first(leads):
-    assert kpis.cohort_conversion(leads).collect() == [(None, 1, 0, 0, 0), ("2024-01", 2, 1, 200, 50), ("2024-02", 3, 1, 30, 33.33)]
+    assert kpis.cohort_conversion(leads).collect() == [
+        (None, 1, 0, 0, 0), ("2024-01", 2, 1, 200, 50), ("2024-02", 3, 1, 30, 33.33)
+    ]
     weeks = [(None, 1), ("2024-01-01", 1), ("2024-01-15", 1), ("2024-01-29", 1), ("2024-02-05", 2)]
     assert rows_of(kpis.cohort_conversion(leads, "week"), "cohort", "leads") == weeks
 
@@ -69,7 +80,14 @@ def test_the_snapshot_is_published_as_one_json_document(campaigns, leads, tmp_pa
     [document] = Path(folder).glob("*.json")
     snapshot = json.loads(document.read_text())
     funnel = snapshot.pop("funnel_stages")
-    assert snapshot == {"total_spend": 550, "total_leads": 5, "total_conversions": 2, "blended_cpl": 110, "blended_cac": 275, "total_deal_value": 490}
+    assert snapshot == {
+        "total_spend": 550,
+        "total_leads": 5,
+        "total_conversions": 2,
+        "blended_cpl": 110,
+        "blended_cac": 275,
+        "total_deal_value": 490,
+    }
     assert [entry["stage"] for entry in funnel] == ["new", "mql", "sql", "opportunity", "won"]
     assert funnel[1] == {"stage": "mql", "count": 2, "drop_off_pct": -100}
 
@@ -79,5 +97,7 @@ def test_running_the_job_again_gives_the_same_reports(spark, awkward, tmp_path):
     for _ in range(2):
         reports = run_kpi_report(spark, awkward, str(tmp_path / "store"), str(tmp_path / "reports"))
         assert_matches_sql(reports.read("campaign_roi"), awkward, campaigns_sql.returns_of(*merged))
-        assert_matches_sql(reports.read("channel_performance"), awkward, campaigns_sql.channels_of(*merged, "joined_row"))
+        assert_matches_sql(
+            reports.read("channel_performance"), awkward, campaigns_sql.channels_of(*merged, "joined_row")
+        )
         assert_matches_sql(reports.read("funnel_metrics"), awkward, campaigns_sql.funnel_of(merged[1]))

@@ -22,7 +22,9 @@ from tests.support import rows_of, sql_engine
 
 def auc(labels, scores):
     positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (
+        positives * (len(labels) - positives)
+    )
 
 
 def by_id(rows):
@@ -33,7 +35,8 @@ def by_id(rows):
 def truth(medium_tables):
     """What each customer did around the cut-off, worked out in SQL."""
     cutoff = f"TIMESTAMP '{CUSTOMER_CUTOFF}'"
-    ahead, recent = f"t >= {cutoff} AND t < {cutoff} + INTERVAL 90 DAY", f"t < {cutoff} AND t >= {cutoff} - INTERVAL 90 DAY"
+    ahead = f"t >= {cutoff} AND t < {cutoff} + INTERVAL 90 DAY"
+    recent = f"t < {cutoff} AND t >= {cutoff} - INTERVAL 90 DAY"
     query = f"""
         SELECT customer_id, epoch({cutoff}) - epoch(max(t) FILTER (t < {cutoff})) AS idle,
                (count(*) FILTER ({ahead}) = 0)::BIGINT AS churned,
@@ -53,7 +56,13 @@ def test_conversion_is_predicted_without_the_new_leads_outcomes(spark, medium_ta
     assert ModelFolder(spark, str(tmp_path)).quality() == scored.quality
 
     blinded = leads.withColumn("converted", F.when(~F.col("lead_id").isin(list(result.index)), F.col("converted")))
-    again = learn_conversion(campaigns, blinded.drop("stage", "converted_at", "deal_value"), events.where("event_type != 'stage_changed'"), NEW_LEADS_FROM, str(tmp_path))
+    again = learn_conversion(
+        campaigns,
+        blinded.drop("stage", "converted_at", "deal_value"),
+        events.where("event_type != 'stage_changed'"),
+        NEW_LEADS_FROM,
+        str(tmp_path),
+    )
     assert np.allclose(by_id(again.rows).probability, result.probability)
 
 
@@ -116,17 +125,29 @@ def test_the_forecast_repeats_a_weekly_pattern_despite_a_burst_and_later_events(
     counts = {day: day.weekday() for day in days} | {days[60]: 300, days[-1]: 99}
     events = event_rows(*((f"L{i}", "page_view", str(day)) for day, count in counts.items() for i in range(count)))
     result = forecast_activity(frame(spark, "lead_events", events), first_day, 7, ["page_view"]).rows
-    assert rows_of(result, "event_date", "actual", "forecast") == [(day, counts[day], pytest.approx(day.weekday())) for day in days[-7:]]
+    assert rows_of(result, "event_date", "actual", "forecast") == [
+        (day, counts[day], pytest.approx(day.weekday())) for day in days[-7:]
+    ]
 
 
 def test_lookalikes_share_the_habit_of_the_high_value_customers(spark, tmp_path):
     # Of the first 200 leads, who all became customers, those who asked for a demo became the good ones.
     keen = [i for i in range(300) if i % 4 == 0]
-    leads = frame(spark, "lead_id string, campaign_id string, stage string, converted bigint", [(f"L{i}", None, "new", 0) for i in range(300)])
+    leads = frame(
+        spark,
+        "lead_id string, campaign_id string, stage string, converted bigint",
+        [(f"L{i}", None, "new", 0) for i in range(300)],
+    )
     events = event_rows(*((f"L{i}", "demo_request", "2024-01-01") for i in keen), ("L296", "unsubscribe", "2024-02-01"))
     links = frame(spark, "lead_id string, customer_id string", [(f"L{i}", f"U{i}") for i in range(200)])
-    customers = frame(spark, "customer_id string, segment string", [(f"U{i}", "Champions" if i in keen else "Lost") for i in range(200)])
-    scored = learn_lookalikes(frame(spark, "campaigns", []), leads, frame(spark, "lead_events", events), links, customers, str(tmp_path))
+    customers = frame(
+        spark,
+        "customer_id string, segment string",
+        [(f"U{i}", "Champions" if i in keen else "Lost") for i in range(200)],
+    )
+    scored = learn_lookalikes(
+        frame(spark, "campaigns", []), leads, frame(spark, "lead_events", events), links, customers, str(tmp_path)
+    )
     assert rows_of(scored.rows, "lead_id", "in_audience") == [(f"L{i}", i in keen) for i in range(200, 300) if i != 296]
     assert scored.quality["auc"] > 0.85
 

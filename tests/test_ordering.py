@@ -17,7 +17,9 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 def rows():
     draw = random.Random(1)
     keys = ["hot"] * 12 + [None] * 6 + list("abcdef")
-    return [(draw.choice(keys), n, draw.choice([None, 0, 0, draw.randrange(999)])) for n in draw.sample(range(5000), 900)]
+    return [
+        (draw.choice(keys), n, draw.choice([None, 0, 0, draw.randrange(999)])) for n in draw.sample(range(5000), 900)
+    ]
 
 
 @pytest.fixture
@@ -26,7 +28,9 @@ def table(spark, rows):
 
 
 def groups(rows):
-    return [list(group) for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1])), key=lambda row: row[0])]
+    return [
+        list(group) for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1])), key=lambda row: row[0])
+    ]
 
 
 def test_running_values_carry_across_slices(table, rows):
@@ -49,7 +53,9 @@ def test_running_values_pass_over_slices_that_a_filter_emptied(table, rows):
     timeline = Timeline.of(table, [], ["n"]).where("n < 300 OR n > 4700")
     kept = sorted(n for _, n, _ in rows if n < 300 or n > 4700)
     result = timeline.with_running(previous=max_before("n"), next=min_after("n")).rows()
-    assert rows_of(result, "n", "previous", "next") == list(zip(kept, [None, *kept[:-1]], [*kept[1:], None], strict=True))
+    assert rows_of(result, "n", "previous", "next") == list(
+        zip(kept, [None, *kept[:-1]], [*kept[1:], None], strict=True)
+    )
 
 
 def test_a_hot_group_is_cut_into_even_slices(table, rows):
@@ -66,6 +72,8 @@ def test_exact_percentiles_equal_numpy(table, rows):
     fractions = {"least": 0.0, "median": 0.5, "p90": 0.9, "most": 1.0}
     result = {row[0]: list(row[1:]) for row in exact_percentiles(table, ["key"], "value", "n", fractions).collect()}
     assert result == {
-        group[0][0]: pytest.approx(list(np.quantile([row[2] for row in group if row[2] is not None], list(fractions.values()))))
+        group[0][0]: pytest.approx(
+            list(np.quantile([row[2] for row in group if row[2] is not None], list(fractions.values())))
+        )
         for group in groups(rows)
     }

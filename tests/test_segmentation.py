@@ -99,7 +99,10 @@ def test_equal_recencies_share_a_score_and_a_lone_customer_has_one(spark):
 @pytest.mark.parametrize(("customers", "quantiles"), [(2, 4), (33, 4), (102, 5), (258, 8), (12, 1)])
 def test_scores_equal_pandas_quantile_cuts(spark, like_a_cluster, customers, quantiles):
     draw = random.Random(customers)
-    rows = [(i, recency, draw.choice([1, 1, 1, 2, 5]), draw.choice([0, 9.5, draw.random()])) for i, recency in enumerate(draw.sample(range(999), customers))]
+    rows = [
+        (i, recency, draw.choice([1, 1, 1, 2, 5]), draw.choice([0, 9.5, draw.random()]))
+        for i, recency in enumerate(draw.sample(range(999), customers))
+    ]
     table = pd.DataFrame(rows, columns=["id", *scoring.MEASURES])
     expected = zip(
         table.id,
@@ -107,8 +110,12 @@ def test_scores_equal_pandas_quantile_cuts(spark, like_a_cluster, customers, qua
         *(pd.qcut(table[name].rank(method="first"), quantiles, labels=False) + 1 for name in ("frequency", "monetary")),
         strict=True,
     )
-    profiles = frame(spark, "id bigint, recency bigint, frequency bigint, monetary double", draw.sample(rows, customers))
-    assert rows_of(scoring.score_by_quantiles(profiles, quantiles, "id"), "id", "r_score", "f_score", "m_score") == list(expected)
+    profiles = frame(
+        spark, "id bigint, recency bigint, frequency bigint, monetary double", draw.sample(rows, customers)
+    )
+    assert rows_of(
+        scoring.score_by_quantiles(profiles, quantiles, "id"), "id", "r_score", "f_score", "m_score"
+    ) == list(expected)
 
 
 @pytest.mark.parametrize(
@@ -130,7 +137,9 @@ def test_any_column_names_and_time_types_will_do(spark, time, date_format):
 def test_the_job_defaults_to_now_and_reports_its_audiences(spark, tmp_path):
     sales = [(f"U{i}", str(utc_now() - timedelta(days=i, hours=1)), 100 - i) for i in range(5) for _ in range(5 - i)]
     frame(spark, "who string, at string, paid decimal(18,2)", sales).write.parquet(str(tmp_path / "sales"))
-    run = run_segmentation(spark, str(tmp_path / "sales"), str(tmp_path / "out"), customer_col="who", date_col="at", amount_col="paid")
+    run = run_segmentation(
+        spark, str(tmp_path / "sales"), str(tmp_path / "out"), customer_col="who", date_col="at", amount_col="paid"
+    )
     assert rows_of(run.tables.read("scored_customers"), "who", "recency") == [(f"U{i}", i) for i in range(5)]
     assert run.audience_sizes == {"high_value": 2, "churn_risk": 2}
     assert rows_of(run.tables.read("high_value"), "who") == [("U0",), ("U1",)]
@@ -146,7 +155,9 @@ def test_rerunning_a_snapshot_date_replaces_only_that_date(transactions, tmp_pat
     november, december = date(2024, 11, 1), date(2024, 12, 1)
     backfill_snapshots(purchases(transactions), [november, december], str(tmp_path))
     snapshots = backfill_snapshots(purchases(transactions.where("customer_id != 'G'")), [december], str(tmp_path))
-    assert rows_of(snapshots, "as_of", "customer_id") == [(november, "B"), (november, "G"), *((december, name) for name in "ABF")]
+    assert rows_of(snapshots, "as_of", "customer_id") == [
+        (november, "B"), (november, "G"), *((december, name) for name in "ABF")
+    ]
 
 
 def test_an_increment_applies_once_and_refunds_carry_over(spark, transactions, scored, tmp_path):

@@ -22,12 +22,17 @@ def about(count):
 
 
 def test_active_leads(spark, folder):
-    exact = {(r["grain"], r["period_start"]): (r["events"], about(r["active_leads"])) for r in sql_rows(folder, activity_sql.EXACT_ACTIVE_LEADS)}
+    exact = {
+        (r["grain"], r["period_start"]): (r["events"], about(r["active_leads"]))
+        for r in sql_rows(folder, activity_sql.EXACT_ACTIVE_LEADS)
+    }
     assert {row[:2]: row[2:] for row in activity.approx_active_leads(spark, folder).collect()} == exact
 
 
 def test_response_latency(spark, folder):
-    exact = {(r["flow"], r["response"]): sorted(r["delays"]) for r in sql_rows(folder, activity_sql.EXACT_RESPONSE_SECONDS)}
+    exact = {
+        (r["flow"], r["response"]): sorted(r["delays"]) for r in sql_rows(folder, activity_sql.EXACT_RESPONSE_SECONDS)
+    }
     result = activity.approx_response_latency(spark, folder).collect()
     assert {row[:2]: row.messages for row in result} == {key: len(delays) for key, delays in exact.items()}
     for row in result:
@@ -48,7 +53,9 @@ def test_heavy_hitters(spark, folder):
 def test_channel_overlap(spark, folder):
     audiences = {r["channel"]: set(r["audience"]) for r in sql_rows(folder, activity_sql.EXACT_CHANNEL_AUDIENCES)}
     exact = {
-        (first, second): (about(len(a)), about(len(b)), about(len(a | b)), pytest.approx(len(a & b), abs=max(2, 0.03 * len(a | b))))
+        (first, second): (
+            about(len(a)), about(len(b)), about(len(a | b)), pytest.approx(len(a & b), abs=max(2, 0.03 * len(a | b)))
+        )
         for (first, a), (second, b) in combinations(sorted(audiences.items()), 2)
     }
     assert {row[:2]: row[2:] for row in activity.approx_channel_overlap(spark, folder).collect()} == exact
@@ -56,7 +63,11 @@ def test_channel_overlap(spark, folder):
 
 def test_approximate_scores(spark, folder):
     rows = customers.approx_rfm_score(spark, folder).collect()
-    for pairs in ([(r.recency, 6 - r.r_score) for r in rows], [(r.frequency, r.f_score) for r in rows], [(r.monetary, r.m_score) for r in rows]):
+    for pairs in (
+        [(r.recency, 6 - r.r_score) for r in rows],
+        [(r.frequency, r.f_score) for r in rows],
+        [(r.monetary, r.m_score) for r in rows],
+    ):
         values, buckets = [value for value, _ in sorted(pairs)], [bucket for _, bucket in sorted(pairs)]
         assert buckets == sorted(buckets) and len(set(pairs)) == len(set(values))
         for value, bucket in set(pairs):
@@ -66,13 +77,13 @@ def test_approximate_scores(spark, folder):
 
 @pytest.fixture(scope="module")
 def crowd(spark):
-    """200,000 leads, far more than a sketch holds. Half are seen on each of two days, a quarter on both."""
+    """200,000 leads, far more than a sketch holds. Each of two days sees 125,000 of them."""
     return spark.range(250_000).selectExpr(
         "id",
         "string(if(id < 125000, id, id - 50000)) AS lead_id",
         "'page_view' AS event_type",
         "if(id < 125000, '2024-01-01', '2024-01-02') AS occurred_at",
-        "to_json(struct(if(id < 125000, 'A', 'B') AS campaign_id, if(id % 190 = 0, 'home', string(id)) AS url)) AS metadata",
+        "to_json(map('campaign_id', if(id < 125000, 'A', 'B'), 'url', if(id % 190 = 0, 'home', hex(id)))) AS metadata",
     )
 
 
@@ -80,12 +91,18 @@ def test_stored_days_combine_and_ignore_repeats_when_sketches_are_full(crowd, tm
     publish_daily_sketches(crowd.where("occurred_at = '2024-01-01'"), str(tmp_path))
     stored = publish_daily_sketches(crowd.where("occurred_at = '2024-01-02'"), str(tmp_path))
     estimates = rows_of(sketches.active_leads_by_period(stored), "grain", "active_leads")
-    assert estimates == [("day", about(125_000)), ("day", about(125_000)), ("month", about(200_000)), ("week", about(200_000))]
+    assert estimates == [
+        ("day", about(125_000)), ("day", about(125_000)), ("month", about(200_000)), ("week", about(200_000))
+    ]
     repeated = sketches.daily_lead_sketches(crowd.union(crowd).repartition(3))
     assert rows_of(sketches.active_leads_by_period(repeated), "grain", "active_leads") == estimates
 
 
 def test_overlap_and_heavy_hitters_when_sketches_are_full(spark, crowd):
-    [overlap] = sketches.channel_overlap(frame(spark, "campaign_id string, channel string", [("A", "a"), ("B", "b")]), crowd).collect()
+    [overlap] = sketches.channel_overlap(
+        frame(spark, "campaign_id string, channel string", [("A", "a"), ("B", "b")]), crowd
+    ).collect()
     assert overlap[2:] == (about(125_000), about(125_000), about(200_000), pytest.approx(50_000, abs=6000))
-    assert rows_of(sketches.heavy_hitters(crowd), "dimension", "item") == [("campaign_id", "A"), ("campaign_id", "B"), ("url", "home")]
+    assert rows_of(sketches.heavy_hitters(crowd), "dimension", "item") == [
+        ("campaign_id", "A"), ("campaign_id", "B"), ("url", "home")
+    ]

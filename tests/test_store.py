@@ -28,7 +28,9 @@ def test_reopening_keeps_the_rows_and_adds_no_commit(spark, store, tmp_path):
 
 
 def test_the_last_record_replaces_the_whole_row(store):
-    assert store.upsert_campaigns([{**CAMPAIGN, "spend": 1}, {**CAMPAIGN, "spend": 2, "budget": 9, "end_date": date(2024, 5, 1)}]) == 2
+    assert store.upsert_campaigns(
+        [{**CAMPAIGN, "spend": 1}, {**CAMPAIGN, "spend": 2, "budget": 9, "end_date": date(2024, 5, 1)}]
+    ) == 2
     assert rows_of(store.table("campaigns")) == [("C1", "Alpha", "email", "", "2024-05-01", 9, 2)]
     store.upsert_campaigns([{**CAMPAIGN, "spend": None}])
     assert rows_of(store.table("campaigns")) == [("C1", "Alpha", "email", "", "", 0, None)]
@@ -74,7 +76,9 @@ def test_frames_need_an_order_where_order_matters(spark, store):
     assert store.upsert_leads(twice, order_col="n") == 2
     assert rows_of(store.table("leads")) == [("L1", "C2", "2024-01-05", "new", 1, None, 0)]
 
-    events = twice.selectExpr("lead_id", "'x' AS event_type", "'' AS occurred_at", "struct(campaign_id, created_at) AS metadata", "n")
+    events = twice.selectExpr(
+        "lead_id", "'x' AS event_type", "'' AS occurred_at", "struct(campaign_id, created_at) AS metadata", "n"
+    )
     with pytest.raises(ValueError, match="order_col"):
         store.append_events(events)
     store.append_events(events, order_col="n")
@@ -83,11 +87,15 @@ def test_frames_need_an_order_where_order_matters(spark, store):
 
 def test_a_feed_is_refused_by_batch_and_a_late_batch_never_wins(spark, store):
     early = feed_rows([{**LEAD, "stage": "mql"}, {**LEAD, "lead_id": "L2"}])
-    late = feed_rows([{**LEAD, "stage": "sql"}, {**LEAD, "stage": "won"}], [{**LEAD, "stage": "lost"}, '{"lead_'], first_seq=50)
+    late = feed_rows(
+        [{**LEAD, "stage": "sql"}, {**LEAD, "stage": "won"}], [{**LEAD, "stage": "lost"}, '{"lead_'], first_seq=50
+    )
     assert store.apply_feed("lead_feed", frame(spark, "lead_feed", late)) == 2
     assert store.apply_feed("lead_feed", frame(spark, "lead_feed", early)) == 2
     assert rows_of(store.table("leads"), "lead_id", "stage") == [("L1", "won"), ("L2", "new")]
-    assert rows_of(store.tables.read(QUARANTINE), "seq", "payload", "reason") == [(52, late[2][3], None), (53, '{"lead_', "not_an_object")]
+    assert rows_of(store.tables.read(QUARANTINE), "seq", "payload", "reason") == [
+        (52, late[2][3], None), (53, '{"lead_', "not_an_object")
+    ]
 
 
 def test_bound_values_are_only_data(spark, store):

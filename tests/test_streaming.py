@@ -57,7 +57,12 @@ def run_roughly(new_job, open_source, landing, *names):
 def run_on_table(spark, tmp_path):
     def run(name, job_class, *arguments):
         landing = tmp_path / "in"
-        return run_roughly(lambda: job_class(TableSet(spark, tmp_path / "out"), *arguments), lambda: stream_table(spark, str(landing), name), landing, name)
+        return run_roughly(
+            lambda: job_class(TableSet(spark, tmp_path / "out"), *arguments),
+            lambda: stream_table(spark, str(landing), name),
+            landing,
+            name,
+        )
 
     return run
 
@@ -67,7 +72,12 @@ def run_on_feeds(spark, awkward, tmp_path):
     def run(job_class):
         landing, path = tmp_path / "in", str(tmp_path / "store")
         Store(spark, path).start_from(awkward, "campaigns", "leads", "lead_events")
-        return run_roughly(lambda: job_class(Store(spark, path)), lambda: stream_feeds(spark, str(landing), job_class.feeds), landing, *job_class.feeds)
+        return run_roughly(
+            lambda: job_class(Store(spark, path)),
+            lambda: stream_feeds(spark, str(landing), job_class.feeds),
+            landing,
+            *job_class.feeds,
+        )
 
     return run
 
@@ -111,7 +121,9 @@ def test_live_campaign_roi(run_on_feeds, awkward):
 
 def test_appended_events(run_on_feeds, awkward):
     job = run_on_feeds(EventAppender)
-    assert_matches_sql(job.read().drop("id"), awkward, f"SELECT * EXCLUDE (id) FROM ({store_sql.APPENDED_EVENTS})", ["metadata"])
+    assert_matches_sql(
+        job.read().drop("id"), awkward, f"SELECT * EXCLUDE (id) FROM ({store_sql.APPENDED_EVENTS})", ["metadata"]
+    )
     assert_matches_sql(job.read().select("id"), awkward, f"SELECT id FROM ({store_sql.APPENDED_EVENTS})")
     assert job.read().count() + job.tables.read(QUARANTINE).count() == len(sql_rows(awkward, "FROM event_feed"))
 
@@ -121,7 +133,9 @@ def deliver(spark, tmp_path):
     """Land some events and let a job catch up with them."""
 
     def deliver(job, *events):
-        return job.catch_up(stream_table(spark, write_tables(tmp_path / "in", {"lead_events": event_rows(*events)}), "lead_events"))
+        return job.catch_up(
+            stream_table(spark, write_tables(tmp_path / "in", {"lead_events": event_rows(*events)}), "lead_events")
+        )
 
     return deliver
 
@@ -134,7 +148,9 @@ def test_a_late_event_joins_two_sessions(spark, deliver, tmp_path):
 
 
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_action(spark, deliver, tmp_path):
-    job = OverdueFollowUps(TableSet(spark, tmp_path / "out"), frame(spark, "flow_rules", [(1, "call", "form_submit", "sales_call", 60)]))
+    job = OverdueFollowUps(
+        TableSet(spark, tmp_path / "out"), frame(spark, "flow_rules", [(1, "call", "form_submit", "sales_call", 60)])
+    )
     form = ("L1", "form_submit", "2024-01-01 10:00")
     assert deliver(job, form, ("L2", "page_view", "2024-01-01 11:00")).count() == 0
     assert deliver(job, ("L1", "sales_call", "2024-01-01 11:01")).count() == 1
@@ -145,7 +161,9 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_action(spark, d
 
 def test_a_running_stream_follows_a_lead_from_one_campaign_to_the_next(spark, tmp_path):
     def lead(campaign_id, seq):
-        return feed_rows([{"lead_id": "L1", "campaign_id": campaign_id, "created_at": "", "deal_value": 30}], first_seq=seq)
+        return feed_rows(
+            [{"lead_id": "L1", "campaign_id": campaign_id, "created_at": "", "deal_value": 30}], first_seq=seq
+        )
 
     def campaign(campaign_id, seq):
         return feed_rows([{"campaign_id": campaign_id, "name": "", "channel": "seo", "spend": 10}], first_seq=seq)
@@ -154,7 +172,11 @@ def test_a_running_stream_follows_a_lead_from_one_campaign_to_the_next(spark, tm
     write_tables(landing, {"campaign_feed": campaign("A", 1), "lead_feed": lead("A", 1)})
     query = job.start(stream_feeds(spark, str(landing), job.feeds), every="1 second")
     try:
-        for delivery, expected in [({}, {"A": 200}), ({"lead_feed": lead("B", 2)}, {"A": 0}), ({"campaign_feed": campaign("B", 2)}, {"A": 0, "B": 200})]:
+        for delivery, expected in [
+            ({}, {"A": 200}),
+            ({"lead_feed": lead("B", 2)}, {"A": 0}),
+            ({"campaign_feed": campaign("B", 2)}, {"A": 0, "B": 200}),
+        ]:
             write_tables(landing, delivery)
             query.processAllAvailable()
             assert dict(rows_of(job.read(), "campaign_id", "roi_pct")) == expected

@@ -49,7 +49,9 @@ def test_appending_keeps_earlier_files_and_replacing_only_supersedes_them(spark,
 def test_replacing_partitions_leaves_the_others(spark, tmp_path):
     days = [date(2024, 1, day) for day in (1, 2, 3)]
     tables = TableSet(spark, tmp_path)
-    tables.commit({"t": ReplacePartitions(frame(spark, "day date, v string", [(day, "old") for day in days]), "day", days)})
+    tables.commit(
+        {"t": ReplacePartitions(frame(spark, "day date, v string", [(day, "old") for day in days]), "day", days)}
+    )
     tables.commit({"t": ReplacePartitions(frame(spark, "day date, v string", [(days[1], "new")]), "day", days[1:])})
     assert rows_of(TableSet(spark, tmp_path).read("t")) == [(days[0], "old"), (days[1], "new")]
 
@@ -69,8 +71,12 @@ def test_a_keyed_table_acts_like_a_dictionary_across_folds(spark, tmp_path):
     schema, expected = "k string, v bigint", {"a": 0, None: 0}
     tables = TableSet(spark, tmp_path).commit({"t": frame(spark, schema, list(expected.items()))})
     table = KeyedTable(tables, "t", ["k"], fold_after=2)
-    for step, (written, removed) in enumerate([(["b", None], ["a"]), (["a", "b"], []), (["c"], [None]), ([None], ["c"]), ([], ["b"])], 1):
-        rows, keys = frame(spark, schema, [(k, step) for k in written]), frame(spark, "k string", [(k,) for k in removed])
+    for step, (written, removed) in enumerate(
+        [(["b", None], ["a"]), (["a", "b"], []), (["c"], [None]), ([None], ["c"]), ([], ["b"])], 1
+    ):
+        rows, keys = frame(spark, schema, [(k, step) for k in written]), frame(
+            spark, "k string", [(k,) for k in removed]
+        )
         tables.commit(table.update(rows, keys))
         expected = {k: v for k, v in expected.items() if k not in removed} | dict.fromkeys(written, step)
         assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected.items(), key=str)
