@@ -79,7 +79,7 @@ def with_prior(examples: DataFrame) -> DataFrame:
 
 def fit_classifier(examples: DataFrame, penalty: float) -> LogisticRegressionModel:
     """Fit a ridge logistic regression to `features`, `label` and `weight`."""
-    return LogisticRegression(weightCol="weight", regParam=penalty, maxIter=50, tol=1e-5).fit(examples)
+    return LogisticRegression(weightCol="weight", regParam=penalty, maxIter=50, tol=1e-4).fit(examples)
 
 
 def with_probability(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +39,11 @@ _RHYTHM = (
     # How many purchases the customer has missed, going by their own pace.
     "log1p(idle_days * orders / (tenure_days - idle_days + 30))",
 )
-_SPENDING = ("log1p(greatest(spend, 0) / orders)", "log1p(greatest(recent_spend, 0))")
+
+# The pace of spending over short, middle and long memories. Orders fade by half every so many days,
+# and the divisor makes up for the part of a memory that lies before a young customer's first order.
+_HALF_LIVES = (30, 90, 270)
+_PACES = tuple(f"order_value * orders_{days} / (1 - pow(0.5, (tenure_days + 30) / {days}))" for days in _HALF_LIVES)
 
 
 def customer_histories(purchases: DataFrame, cutoff: datetime) -> DataFrame:
@@ -62,8 +66,8 @@ def customer_histories(purchases: DataFrame, cutoff: datetime) -> DataFrame:
             F.expr("count_if(age > 0) AS orders"),
             F.expr("count_if(age > 0 AND age <= 365) AS orders_last_year"),
             F.expr(f"count_if({recent}) AS recent_orders"),
-            F.expr("double(sum(amount) FILTER (WHERE age > 0)) AS spend"),
-            F.expr(f"double(sum(amount) FILTER (WHERE {recent})) AS recent_spend"),
+            *(F.expr(f"sum(pow(0.5, age / {days})) FILTER (WHERE age > 0) AS orders_{days}") for days in _HALF_LIVES),
+            F.expr("try_divide(double(greatest(sum(if(age > 0, amount, 0)), 0)), count_if(age > 0)) AS order_value"),
             F.expr(f"count_if({ahead}) AS next_orders"),
             F.expr(f"double(greatest(sum(amount) FILTER (WHERE {ahead}), 0)) AS next_spend"),
         )
@@ -94,33 +98,29 @@ def learn_churn(purchases: DataFrame, cutoff: datetime, model_path: str) -> Scor
     return Scored(scored, folder.quality())
 
 
-def _with_value_features(histories: DataFrame) -> DataFrame:
-    """Add `features`, and the `run_rate`: what the customer would spend in a horizon at their usual pace."""
-    run_rate = f"1 + coalesce(greatest(spend, 0) * {HORIZON_DAYS} / (tenure_days + {HORIZON_DAYS}), 0)"
-    return histories.withColumns({"run_rate": F.expr(run_rate), "features": _features(*_RHYTHM, *_SPENDING)})
-
-
 def score_value(histories: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's `predicted_spend` within the horizon to `customer_histories`."""
-    model = ModelFolder(histories.sparkSession, model_path).load(GeneralizedLinearRegressionModel)
-    scored = model.transform(_with_value_features(histories.where("NOT is_past")))
-    return scored.selectExpr(*histories.columns, "run_rate * prediction AS predicted_spend")
+    model = ModelFolder(histories.sparkSession, model_path).load(LinearRegressionModel)
+    scored = model.transform(histories.where("NOT is_past").withColumn("features", _features(*_PACES)))
+    return scored.selectExpr(*histories.columns, "greatest(prediction, 0) AS predicted_spend")
 
 
 def learn_value(purchases: DataFrame, cutoff: datetime, model_path: str) -> Scored:
     """Learn and save a spend model, and score every customer who had bought by the cut-off.
 
-    A Poisson regression predicts spend as a multiple of the customer's own run rate. It can't go
-    negative, and a guest account with a huge share of all revenue weighs no more than anyone else.
+    Spend is predicted as a weighted sum of the customer's recent paces of spending. Least squares
+    finds the weights in one pass, and a prediction scales with the customer, so it stays sound for
+    a guest account a thousand times the usual size. Large customers vary more, so their errors
+    count for less.
     """
     histories = materialize(customer_histories(purchases, cutoff))
-    examples = _with_value_features(with_prior(histories.where("is_past")))
-    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=0.01, tol=1e-4)
-    folder = ModelFolder(purchases.sparkSession, model_path)
-    folder.save(regression.fit(examples.withColumn("label", F.expr("coalesce(next_spend / run_rate, label)"))))
-    scored = score_value(histories, model_path).selectExpr(
-        "customer_id", "next_spend AS actual_spend", "predicted_spend"
+    examples = with_prior(histories.where("is_past").withColumnRenamed("next_spend", "label")).withColumns(
+        {"features": _features(*_PACES), "weight": F.expr(f"weight / (1 + zeroifnull(order_value + {_PACES[1]}))")}
     )
+    folder = ModelFolder(purchases.sparkSession, model_path)
+    folder.save(LinearRegression(solver="normal", fitIntercept=False, weightCol="weight", regParam=1e-6).fit(examples))
+    predicted = score_value(histories, model_path)
+    scored = predicted.selectExpr("customer_id", "next_spend AS actual_spend", "predicted_spend")
     quality = scored.selectExpr(
         "count(*) AS rows",
         "sum(actual_spend) AS total_actual",

@@ -17,7 +17,7 @@ from leadloom.vocabulary import ENGAGEMENT_TYPES
 _log = logging.getLogger(__name__)
 
 _HISTORY_WEEKS = 16
-_LEVEL_WEEKS = 6
+_LEVEL_WEEKS = 8
 _BASELINE_WEEKS = 8
 
 

@@ -52,6 +52,11 @@ def medium_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=7))

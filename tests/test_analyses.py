@@ -1,5 +1,7 @@
 """Every analysis whose result SQL can state must give exactly that result."""
 
+import re
+
 import pytest
 
 from leadloom.plans import (
@@ -18,7 +20,7 @@ from leadloom.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 RESTATED = {
     store.store_open: store_sql.STORE_DESCRIPTION,
@@ -98,6 +100,25 @@ RESTATED = {
 each_analysis = pytest.mark.parametrize("analysis", RESTATED, ids=lambda analysis: analysis.__name__)
 
 
+@pytest.fixture
+def only_scalable_plans(spark, monkeypatch):
+    """Fail if any plan that is checkpointed, written or fetched pairs all rows or calls Python per row."""
+    frame_class, plans = type(spark.range(0)), []
+
+    def recording(action):
+        def record(frame):
+            plans.append(plan_of(frame))
+            return action(frame)
+
+        return record
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording(frame_class.checkpoint))
+    monkeypatch.setattr(frame_class, "toArrow", recording(frame_class.toArrow))
+    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
+    yield
+    assert plans and not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+
+
 def check(spark, analysis, folder):
     assert_matches_sql(analysis(spark, folder), folder, RESTATED[analysis], json_columns=["metadata"])
 
@@ -108,7 +129,7 @@ def test_on_sample_tables(spark, analysis, small_tables):
 
 
 @each_analysis
-def test_on_awkward_tables(spark, analysis, awkward, like_a_cluster):
+def test_on_awkward_tables(spark, analysis, awkward, like_a_cluster, only_scalable_plans):
     check(spark, analysis, awkward)
 
 

@@ -31,8 +31,13 @@ def by_id(rows):
     return rows.toPandas().set_index(rows.columns[0]).sort_index()
 
 
+@pytest.fixture(scope="module", params=["medium_tables", "large_tables"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def truth(medium_tables):
+def truth(folder):
     """What each customer did around the cut-off, worked out in SQL."""
     cutoff = f"TIMESTAMP '{CUSTOMER_CUTOFF}'"
     ahead = f"t >= {cutoff} AND t < {cutoff} + INTERVAL 90 DAY"
@@ -44,7 +49,7 @@ def truth(medium_tables):
                coalesce(sum(amount) FILTER ({recent}), 0)::DOUBLE AS recent_spend
         FROM ({customers_sql.PURCHASES}) GROUP BY customer_id HAVING idle IS NOT NULL
     """
-    return sql_engine(medium_tables).sql(query).df().set_index("customer_id").sort_index()
+    return sql_engine(folder).sql(query).df().set_index("customer_id").sort_index()
 
 
 def test_conversion_is_predicted_without_the_new_leads_outcomes(spark, medium_tables, tmp_path):
@@ -66,8 +71,8 @@ def test_conversion_is_predicted_without_the_new_leads_outcomes(spark, medium_ta
     assert np.allclose(by_id(again.rows).probability, result.probability)
 
 
-def test_churn_is_ranked_and_calibrated_from_earlier_purchases_alone(spark, medium_tables, truth, tmp_path):
-    purchases = read_purchases(spark, medium_tables)
+def test_churn_is_ranked_and_calibrated_from_earlier_purchases_alone(spark, folder, truth, tmp_path):
+    purchases = read_purchases(spark, folder)
     result = by_id(learn_churn(purchases, CUSTOMER_CUTOFF, str(tmp_path)).rows)
     assert result.churned.equals(truth.churned)
     assert auc(result.churned, result.probability) >= auc(truth.churned, truth.idle) - 0.01
@@ -77,8 +82,8 @@ def test_churn_is_ranked_and_calibrated_from_earlier_purchases_alone(spark, medi
     assert np.allclose(by_id(blinded.rows).probability, result.probability)
 
 
-def test_spend_is_ranked_and_totalled_from_earlier_purchases_alone(spark, medium_tables, truth, tmp_path):
-    purchases = read_purchases(spark, medium_tables)
+def test_spend_is_ranked_and_totalled_from_earlier_purchases_alone(spark, folder, truth, tmp_path):
+    purchases = read_purchases(spark, folder)
     result = by_id(learn_value(purchases, CUSTOMER_CUTOFF, str(tmp_path)).rows)
 
     def spend_of_top_fifth(ranking):

@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from leadloom.sources.feeds import LEAD_FEED, Delivery
 from leadloom.sources.store import QUARANTINE, Store
 from tests.builders import NAN, event_rows, feed_rows, frame
 from tests.support import rows_of
@@ -98,6 +99,13 @@ def test_a_feed_is_refused_by_batch_and_a_late_batch_never_wins(spark, store):
     ]
 
 
+def test_a_direct_write_follows_updates_that_a_stream_left_unmerged(spark, store):
+    records = feed_rows([{**LEAD, "stage": "mql"}, {**LEAD, "lead_id": "L2"}, {**LEAD, "lead_id": None}])
+    store.commit([store.prepare(Delivery(LEAD_FEED, frame(spark, "lead_feed", records)), rewrite=False)])
+    store.upsert_leads([{**LEAD, "stage": "won"}])
+    assert rows_of(store.table("leads"), "lead_id", "stage") == [(None, "new"), ("L1", "won"), ("L2", "new")]
+
+
 def test_bound_values_are_only_data(spark, store):
     sly = "x' OR '1' = '1"
     store.upsert_leads([{**LEAD, "stage": "won"}, {**LEAD, "lead_id": "L2", "stage": sly}])
