@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.jobs.feed_load import load_feeds
 from leadloom.operators import kpis
+from leadloom.session import materialize_together
 from leadloom.sources.inputs import read_table
 from leadloom.sources.store import Store
 from leadloom.sources.tables import Replace, TableSet
@@ -26,21 +27,29 @@ def run_kpi_report(
 
 def publish_kpis(campaigns: DataFrame, leads: DataFrame, path: str, spend_basis: str = "joined_row") -> TableSet:
     """Publish the four tabular reports and the JSON snapshot together, so that they always agree."""
+    totals, funnel = _shared_figures(campaigns, leads)
+    channels = kpis.channel_report(totals, spend_basis)
     reports = {
-        "channel_performance": kpis.channel_performance(campaigns, leads, spend_basis),
-        "funnel_metrics": kpis.funnel_metrics(leads),
+        "channel_performance": channels,
+        "funnel_metrics": funnel,
         "cohort_conversion": kpis.cohort_conversion(leads),
-        "campaign_roi": kpis.campaign_roi(campaigns, leads),
-        "dashboard_snapshot": _snapshot_document(campaigns, leads, spend_basis),
+        "campaign_roi": kpis.roi_report(totals),
+        "dashboard_snapshot": _snapshot_document(channels, funnel),
     }
     return TableSet(campaigns.sparkSession, path).commit(reports)
 
 
 def publish_snapshots(campaigns: DataFrame, leads: DataFrame, path: str) -> TableSet:
     """Publish one JSON snapshot for each way of counting spend, under the name of that basis."""
-    snapshots = {basis: _snapshot_document(campaigns, leads, basis) for basis in kpis.SPEND_BASES}
+    totals, funnel = _shared_figures(campaigns, leads)
+    snapshots = {basis: _snapshot_document(kpis.channel_report(totals, basis), funnel) for basis in kpis.SPEND_BASES}
     return TableSet(campaigns.sparkSession, path).commit(snapshots)
 
 
-def _snapshot_document(campaigns: DataFrame, leads: DataFrame, spend_basis: str) -> Replace:
-    return Replace(kpis.dashboard_snapshot(campaigns, leads, spend_basis), file_format="json")
+def _shared_figures(campaigns: DataFrame, leads: DataFrame) -> list[DataFrame]:
+    """Compute the campaign totals and the funnel once, for all the reports that build on them."""
+    return materialize_together(kpis.with_lead_totals(campaigns, leads), kpis.funnel_metrics(leads))
+
+
+def _snapshot_document(channels: DataFrame, funnel: DataFrame) -> Replace:
+    return Replace(kpis.snapshot_of(channels, funnel), file_format="json")

@@ -150,7 +150,8 @@ def lead_profiles(campaigns: DataFrame, leads: DataFrame, events: DataFrame) ->
     """Build one row per stored lead with its channel, outcome and a summary of its activity."""
     counts = {
         "events": F.count("*"),
-        "active_days": F.count_distinct(day_of("event_time")),
+        # The calendar bounds this set. A second distinct count would triple the rows to shuffle.
+        "active_days": F.size(F.collect_set(day_of("event_time"))).cast("long"),
         "emails_sent": count_of("email_sent"),
         "email_clicks": count_of("email_click"),
         "sales_calls": count_of("sales_call"),

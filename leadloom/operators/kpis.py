@@ -43,18 +43,19 @@ def channel_performance(campaigns: DataFrame, leads: DataFrame, spend_basis: str
     once and gives true costs. Leads without a known campaign are left out, and a ratio that can't
     be formed is 0.
     """
+    return channel_report(with_lead_totals(campaigns, leads), spend_basis)
+
+
+def channel_report(totals: DataFrame, spend_basis: str) -> DataFrame:
+    """Build `channel_performance` from campaigns `with_lead_totals`."""
     if spend_basis not in SPEND_BASES:
         raise ValueError(f"spend_basis must be one of {SPEND_BASES}, not {spend_basis!r}")
-    channels = (
-        with_lead_totals(campaigns, leads)
-        .groupBy("channel")
-        .agg(
-            F.count("campaign_id").alias("campaigns"),
-            total(F.col("spend") * F.expr(_TIMES_COUNTED[spend_basis])).alias("total_spend"),
-            total("leads").alias("total_leads"),
-            total("won").alias("conversions"),
-            total("revenue").alias("total_deal_value"),
-        )
+    channels = totals.groupBy("channel").agg(
+        F.count("campaign_id").alias("campaigns"),
+        total(F.expr(f"spend * {_TIMES_COUNTED[spend_basis]}")).alias("total_spend"),
+        total("leads").alias("total_leads"),
+        total("won").alias("conversions"),
+        total("revenue").alias("total_deal_value"),
     )
     ratios = {
         "cpl": F.try_divide("total_spend", "total_leads"),
@@ -111,20 +112,20 @@ def _roi_pct() -> Column:
     return round_scaled(F.expr("try_divide(revenue - spend, spend) * 100"), 1)
 
 
-def campaign_returns(campaigns: DataFrame, leads: DataFrame) -> DataFrame:
-    """Report each campaign's leads, wins, revenue and ROI, in no particular order.
+def campaign_roi(campaigns: DataFrame, leads: DataFrame) -> DataFrame:
+    """Report each campaign's leads, wins, revenue and ROI, best first.
 
     ROI is worked out before gaps are filled with 0. A campaign without leads therefore shows 0,
     while one whose leads are worth nothing shows -100.
     """
-    figures = (F.zeroifnull(name).alias(name) for name in ("spend", "leads", "won", "revenue"))
-    roi = F.zeroifnull(_roi_pct()).alias("roi_pct")
-    return with_lead_totals(campaigns, leads).select("campaign_id", "name", "channel", *figures, roi)
+    return roi_report(with_lead_totals(campaigns, leads))
 
 
-def campaign_roi(campaigns: DataFrame, leads: DataFrame) -> DataFrame:
-    """Report `campaign_returns` with the best ROI first."""
-    return campaign_returns(campaigns, leads).orderBy(F.desc("roi_pct"), "campaign_id")
+def roi_report(totals: DataFrame, best_first: bool = True) -> DataFrame:
+    """Build `campaign_roi` from campaigns `with_lead_totals`."""
+    figures = (F.zeroifnull(name).alias(name) for name in ("spend", "leads", "won", "revenue"))
+    report = totals.select("campaign_id", "name", "channel", *figures, F.zeroifnull(_roi_pct()).alias("roi_pct"))
+    return report.orderBy(F.desc("roi_pct"), "campaign_id") if best_first else report
 
 
 def top_campaigns_per_channel(campaigns: DataFrame, leads: DataFrame, places: int = 10) -> DataFrame:
@@ -148,8 +149,13 @@ def dashboard_snapshot(campaigns: DataFrame, leads: DataFrame, spend_basis: str
 
     Blended costs divide by at least 1, so without conversions `blended_cac` is the whole spend.
     """
+    return snapshot_of(channel_performance(campaigns, leads, spend_basis), funnel_metrics(leads))
+
+
+def snapshot_of(channels: DataFrame, funnel: DataFrame) -> DataFrame:
+    """Build `dashboard_snapshot` from a channel report and a funnel."""
     spend = total("total_spend")
-    totals = channel_performance(campaigns, leads, spend_basis).agg(
+    totals = channels.agg(
         round_exact(spend, 2).alias("total_spend"),
         total("total_leads").alias("total_leads"),
         total("conversions").alias("total_conversions"),
@@ -158,7 +164,7 @@ def dashboard_snapshot(campaigns: DataFrame, leads: DataFrame, spend_basis: str
         round_exact(total("total_deal_value"), 2).alias("total_deal_value"),
     )
     in_order = F.expr("sort_array(collect_list(struct(ordinal, struct(stage, count, drop_off_pct) AS entry))).entry")
-    return totals.withColumn("funnel_stages", overall(funnel_metrics(leads), in_order))
+    return totals.withColumn("funnel_stages", overall(funnel, in_order))
 
 
 def flatten_snapshot(snapshot: DataFrame) -> DataFrame:

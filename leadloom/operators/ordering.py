@@ -120,7 +120,8 @@ class Timeline:
 
 
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(shuffle_partitions(rows), *order)
+    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _sorted_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -25,18 +25,32 @@ _LOG_SKETCH_SIZE = 14
 MAX_CHANNELS = 2000
 
 
-def _lead_sketch() -> Column:
+def _shard() -> Column:
+    """Put each task in one of a fixed number of shards.
+
+    Sketches are merged per shard and then across shards. In a single step, one task would receive
+    a group's sketch from every task of the scan.
+    """
+    return F.expr("spark_partition_id() % 512 AS shard")
+
+
+def _merged_leads() -> Column:
+    return F.theta_union_agg("leads", _LOG_SKETCH_SIZE)
+
+
+def _lead_sketches(events: DataFrame, key: str) -> DataFrame:
     # Sketches ignore empty text, which is a legal id, so they are fed a hash of the id.
-    return F.theta_sketch_agg(F.xxhash64("lead_id"), _LOG_SKETCH_SIZE)
+    return (
+        events.groupBy(key, _shard())
+        .agg(F.count("*").alias("events"), F.theta_sketch_agg(F.xxhash64("lead_id"), _LOG_SKETCH_SIZE).alias("leads"))
+        .groupBy(key)
+        .agg(F.sum("events").alias("events"), _merged_leads().alias("leads"))
+    )
 
 
 def daily_lead_sketches(events: DataFrame, types: Sequence[str] = ENGAGEMENT_TYPES) -> DataFrame:
     """Summarise each day as its exact number of `events` and a sketch of its active `leads`."""
-    return (
-        usable_events(events, types)
-        .groupBy(day_of("event_time").alias("event_date"))
-        .agg(F.count("*").alias("events"), _lead_sketch().alias("leads"))
-    )
+    return _lead_sketches(usable_events(events, types).withColumn("event_date", day_of("event_time")), "event_date")
 
 
 def active_leads_by_period(daily_sketches: DataFrame) -> DataFrame:
@@ -46,10 +60,7 @@ def active_leads_by_period(daily_sketches: DataFrame) -> DataFrame:
         daily_sketches.withColumns(starts)
         .unpivot(["events", "leads"], list(starts), "grain", "period_start")
         .groupBy("grain", "period_start")
-        .agg(
-            F.sum("events").alias("events"),
-            F.theta_sketch_estimate(F.theta_union_agg("leads", _LOG_SKETCH_SIZE)).alias("active_leads"),
-        )
+        .agg(F.sum("events").alias("events"), F.theta_sketch_estimate(_merged_leads()).alias("active_leads"))
     )
 
 
@@ -82,14 +93,16 @@ def heavy_hitters(events: DataFrame, share: float = 0.005) -> DataFrame:
     """
     if not 0.0001 <= share <= 1:
         raise ValueError("share must lie between 0.0001 and 1")
-    top_items = f"approx_top_k(item, {math.ceil(2 / share)}, {math.ceil(50 / share)})"
+    tracked, reported = math.ceil(30 / share), math.ceil(2 / share)
     return (
         with_metadata(events, "campaign_id", "url")
         .unpivot([], ["lead_id", "campaign_id", "url"], "dimension", "item")
         .where("item IS NOT NULL")
+        .groupBy("dimension", _shard())
+        .agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("total"))
         .groupBy("dimension")
-        .agg(F.expr(top_items).alias("top"), F.count("*").alias("total"))
-        .selectExpr("dimension", "inline(top) AS (item, events)", "total")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
+        .selectExpr("dimension", f"inline(approx_top_k_estimate(sketch, {reported})) AS (item, events)", "total")
         .where(F.col("events") >= 0.75 * share * F.col("total"))
     )
 
@@ -102,7 +115,7 @@ def channel_overlap(campaigns: DataFrame, events: DataFrame) -> DataFrame:
     """
     named = with_metadata(of_leads(events), "campaign_id").select("lead_id", "campaign_id")
     reached = with_channel(named, campaigns.where("channel IS NOT NULL"), "inner")
-    sketches = materialize(reached.groupBy("channel").agg(_lead_sketch().alias("leads")))
+    sketches = materialize(_lead_sketches(reached, "channel"))
     if sketches.count() > MAX_CHANNELS:
         raise ValueError(f"More than {MAX_CHANNELS} channels; the column probably holds ids or free text")
     return (

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadloom.functions.numbers import nan_as_null, total
 from leadloom.functions.times import (
     HOUR,
     day_of,
@@ -21,11 +22,11 @@ from leadloom.functions.times import (
 from leadloom.operators.daily import fill_days
 from leadloom.operators.chains import solve_chains
 from leadloom.operators.events import distinct_events, of_leads, with_metadata
-from leadloom.operators.joins import lookup, with_channel
+from leadloom.operators.joins import broadcast_if_small, lookup, with_channel
 from leadloom.operators.kpis import funnel_rows
 from leadloom.operators.ordering import Timeline, count_before, exact_percentiles, max_before, min_after
 from leadloom.session import materialize
-from leadloom.vocabulary import FUNNEL_STAGES
+from leadloom.vocabulary import FUNNEL_STAGES, OPEN_STAGES
 
 
 def stage_periods(events: DataFrame) -> DataFrame:
@@ -97,6 +98,46 @@ def stage_throughput(periods: DataFrame) -> DataFrame:
     return volumes.join(percentiles, keys)
 
 
+def stage_reconciliation(periods: DataFrame, leads: DataFrame) -> DataFrame:
+    """Count the leads by the stage in the lead table and the stage that the log last put them in.
+
+    Where the two don't agree, reports drawn from one can't be expected to match the other.
+    `logged_stage` is null for a lead without any logged change.
+    """
+    logged = periods.where("valid_to IS NULL").selectExpr("lead_id", "stage AS logged_stage")
+    return (
+        leads.where("lead_id IS NOT NULL")
+        .join(logged, "lead_id", "left")
+        .groupBy(F.col("stage").alias("stored_stage"), "logged_stage")
+        .agg(F.count("*").alias("leads"), total(nan_as_null("deal_value")).alias("total_deal_value"))
+        .withColumn("agrees", F.expr("stored_stage <=> logged_stage"))
+    )
+
+
+def stalled_leads(
+    periods: DataFrame, as_of: datetime, fraction: float = 0.9, stages: Sequence[str] = OPEN_STAGES
+) -> DataFrame:
+    """List the leads that have waited in an open stage for longer than is usual there.
+
+    `usual_hours` is the time within which that `fraction` of the stage's finished stays ended.
+    Changes from `as_of` on are ignored.
+    """
+    now = time_literal(as_of)
+    stays = materialize(
+        periods.where(F.col("stage").isin(list(stages)) & (F.col("valid_from") < now)).select(
+            "lead_id",
+            "stage",
+            F.col("valid_from").alias("since"),
+            (micros_between("valid_from", F.least("valid_to", now)) / HOUR).alias("hours"),
+            (F.col("valid_to") < now).eqNullSafe(True).alias("finished"),
+            F.xxhash64("lead_id", "version").alias("stay_id"),
+        )
+    )
+    usual = exact_percentiles(stays.where("finished"), ["stage"], "hours", "stay_id", {"usual_hours": fraction})
+    waiting = lookup(stays.where("NOT finished"), broadcast_if_small(materialize(usual)), "stage", "inner")
+    return waiting.where("hours > usual_hours").select("lead_id", "stage", "since", "hours", "usual_hours")
+
+
 def funnel_reached(
     campaigns: DataFrame, leads: DataFrame, events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES
 ) -> DataFrame:

@@ -34,6 +34,16 @@ def stage_throughput_latency(spark: SparkSession, folder: str) -> DataFrame:
     return stages.stage_throughput(_periods(spark, folder))
 
 
+def stage_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Show where the lead table and the activity log disagree about a lead's stage."""
+    return stages.stage_reconciliation(_periods(spark, folder), read_table(spark, folder, "leads"))
+
+
+def stalled_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """List the open leads that have waited in their stage longer than nine in ten before them."""
+    return stages.stalled_leads(_periods(spark, folder), WATCHED_UNTIL)
+
+
 def stage_win_chances(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate per channel the chance that a lead in each stage is eventually won."""
     return stages.win_chances(_periods(spark, folder), *read_tables(spark, folder, "campaigns", "leads"))

@@ -37,6 +37,28 @@ STAGE_THROUGHPUT = f"""
     WHERE valid_to IS NOT NULL GROUP BY ALL
 """
 
+STAGE_RECONCILIATION = f"""
+    SELECT l.stage AS stored_stage, h.stage AS logged_stage, count(*) AS leads,
+           coalesce(sum({number("deal_value")}), 0) AS total_deal_value, l.stage IS NOT DISTINCT FROM h.stage AS agrees
+    FROM leads l
+    LEFT JOIN (SELECT lead_id, max_by(stage, version) AS stage FROM ({STAGE_HISTORY}) GROUP BY ALL) h USING (lead_id)
+    WHERE l.lead_id IS NOT NULL GROUP BY l.stage, h.stage
+"""
+
+STALLED_LEADS = f"""
+    WITH stays AS (
+        SELECT *, TIMESTAMP '2025-01-01' AS as_of FROM ({STAGE_HISTORY})
+        WHERE stage IN ('new', 'mql', 'sql', 'opportunity')
+    )
+    SELECT lead_id, stage, valid_from AS since, (epoch_us(as_of) - epoch_us(valid_from)) / 3600e6 AS "hours",
+           usual_hours
+    FROM stays JOIN (
+        SELECT stage, quantile_cont((epoch_us(valid_to) - epoch_us(valid_from)) / 3600e6, 0.9) AS usual_hours
+        FROM stays WHERE valid_to < as_of GROUP BY stage
+    ) USING (stage)
+    WHERE (valid_to IS NULL OR valid_to >= as_of) AND "hours" > usual_hours
+"""
+
 # What win chances are solved from. A null next stage is an open period.
 STAGE_MOVES_BY_CHANNEL = f"""
     SELECT channel, moves.stage, next_stage, count(*) AS periods

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.json_text import json_key_count
 from leadloom.jobs.feed_load import load_feeds, validate_feeds
+from leadloom.operators.joins import stacked
 from leadloom.session import scratch_path
-from leadloom.sources.feeds import CAMPAIGN_FEED, EVENT_FEED, FEEDS, LEAD_FEED, Feed
+from leadloom.sources.feeds import CAMPAIGN_FEED, EVENT_FEED, FEEDS, LEAD_FEED, Feed, repeated_batches
 from leadloom.sources.inputs import read_table
 from leadloom.sources.sql import run_sql
 from leadloom.sources.store import TABLE_KEYS, Store
@@ -49,6 +50,13 @@ def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
     return validate_feeds({name: read_table(spark, folder, name) for name in FEEDS}, scratch_path(spark, "validation"))
 
 
+def feed_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """List the feed batches that repeat an earlier batch under a new id."""
+    return stacked(
+        repeated_batches(read_table(spark, folder, name)).select(F.lit(name).alias("feed"), "*") for name in FEEDS
+    )
+
+
 def _after_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     store = Store(spark).start_from(folder, feed.table)
     store.apply_feed(feed.name, read_table(spark, folder, feed.name))

@@ -96,6 +96,15 @@ BAD_RECORDS = " UNION ALL ".join(
     for feed in _REQUIRED
 )
 
+REPEATED_BATCHES = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, batch_id, min(received_at) AS received_at, count(*) AS records,
+           first(batch_id) OVER (PARTITION BY list(payload ORDER BY payload) ORDER BY min(seq)) AS first_batch_id
+    FROM {feed} GROUP BY batch_id QUALIFY batch_id != first_batch_id
+    """
+    for feed in _REQUIRED
+)
+
 MERGED_CAMPAIGNS = _upserted(
     "campaigns",
     "campaign_feed",

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -61,6 +62,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` independent frames side by side."""
+    actions = {index: partial(materialize, rows) for index, rows in enumerate(frames)}
+    return list(run_together(frames[0].sparkSession, actions).values())
+
+
 def materialize_as_table(rows: DataFrame, path: str) -> DataFrame:
     """Compute `rows` once into a new Parquet folder.
 

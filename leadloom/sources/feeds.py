@@ -148,3 +148,26 @@ def refusal_report(quarantine: DataFrame) -> DataFrame:
     sizes = quarantine.groupBy("feed", "batch_id").agg(F.count("*").alias("batch_records"))
     culprits = lookup(quarantine.where("reason IS NOT NULL"), sizes, ["feed", "batch_id"])
     return culprits.select("feed", "seq", "batch_id", "reason", "missing_key", "batch_records")
+
+
+def repeated_batches(raw: DataFrame) -> DataFrame:
+    """List the batches whose payloads are just those of an earlier batch, `first_batch_id`.
+
+    A sender that retries under a new batch id gets its events, and its records without an id,
+    stored twice. Batches are compared by their size and by sums over the SHA-256 digests of their
+    payloads, which needs neither an order nor a whole batch in one task.
+    """
+    words = (f"sum(cast(conv(substring(digest, {start}, 16), 16, 10) AS DECIMAL(20)))" for start in (1, 17))
+    batches = materialize(
+        raw.withColumn("digest", F.sha2("payload", 256))
+        .groupBy("batch_id")
+        .agg(
+            F.min("seq").alias("seq"),
+            F.min("received_at").alias("received_at"),
+            F.count("*").alias("records"),
+            F.expr(f"concat_ws(':', count(*), {', '.join(words)}) AS content"),
+        )
+    )
+    firsts = batches.groupBy("content").agg(F.min_by("batch_id", "seq").alias("first_batch_id"))
+    repeats = lookup(batches, firsts, "content", "inner").where("batch_id != first_batch_id")
+    return repeats.select("batch_id", "received_at", "records", "first_batch_id")

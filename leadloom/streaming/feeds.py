@@ -114,4 +114,5 @@ class LiveCampaignRoi(FeedJob):
 
 
 def _returns(campaigns: DataFrame, leads: DataFrame) -> DataFrame:
-    return kpis.campaign_returns(campaigns.where("campaign_id IS NOT NULL"), leads).drop("name")
+    totals = kpis.with_lead_totals(campaigns.where("campaign_id IS NOT NULL"), leads)
+    return kpis.roi_report(totals, best_first=False).drop("name")

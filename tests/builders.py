@@ -127,7 +127,7 @@ class _Awkward:
     def rarely(self) -> bool:
         return self.random.random() < 0.06
 
-    def with_copies(self, rows: list[tuple]) -> list[tuple]:
+    def with_copies(self, rows: list) -> list:
         rows = rows + self.random.choices(rows, k=len(rows) // 8)
         return self.random.sample(rows, len(rows))
 
@@ -220,7 +220,8 @@ class _Awkward:
         return link_id, *(self.pick(None, value, value) for value in (self.moment(), *identifiers))
 
     def feed(self, make_record) -> list[tuple]:
-        return feed_rows(*([self.payload(make_record()) for _ in range(self.pick(1, 2, 5))] for _ in range(45)))
+        batches = [[self.payload(make_record()) for _ in range(self.pick(1, 2, 5))] for _ in range(45)]
+        return feed_rows(*self.with_copies(batches))
 
     def payload(self, record: dict) -> str:
         if self.random.random() < 0.04:

@@ -25,6 +25,7 @@ from tests.support import assert_matches_sql, plan_of
 RESTATED = {
     store.store_open: store_sql.STORE_DESCRIPTION,
     store.feed_validation: store_sql.BAD_RECORDS,
+    store.feed_redeliveries: store_sql.REPEATED_BATCHES,
     store.campaigns_upsert: store_sql.MERGED_CAMPAIGNS,
     store.leads_upsert: store_sql.MERGED_LEADS,
     store.events_append: store_sql.EXTENDED_LOG,
@@ -79,6 +80,8 @@ RESTATED = {
     journeys.lead_stage_history: journeys_sql.STAGE_HISTORY,
     journeys.start_end_of_day_summary: journeys_sql.DAILY_STAGE_SUMMARY,
     journeys.stage_throughput_latency: journeys_sql.STAGE_THROUGHPUT,
+    journeys.stage_reconciliation: journeys_sql.STAGE_RECONCILIATION,
+    journeys.stalled_leads: journeys_sql.STALLED_LEADS,
     journeys.funnel_reached_by_channel: journeys_sql.FUNNEL_REACHED,
     journeys.conversion_time_curve: journeys_sql.CONVERSION_CURVE,
     journeys.attribution_multi_touch: journeys_sql.MULTI_TOUCH_CREDIT,
