@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.times import HOUR, MINUTE, parse_time, shifted, time_literal
 from leadloom.operators.emails import is_stop
 from leadloom.operators.events import usable_events, with_metadata
-from leadloom.operators.joins import broadcast_if_small, lookup
+from leadloom.operators.joins import broadcast_if_small, lookup, salted_lookup
 from leadloom.session import materialize
 
 RULE_FLOW = "auto_reply"
@@ -51,14 +51,13 @@ def plan_steps(
     - `planned`: it should go out at `send_at`, which is never before `as_of`;
     - `suppressed`: it would be planned, but the lead has unsubscribed or hard-bounced.
 
-    `due_at` is when a flow's next step or a reply is, or was, due. Later events are ignored, so a
-    past run can be repeated.
+    `due_at` is when a flow's next step or a reply is, or was, due. Events from `as_of` on are
+    ignored. A lead's flow follows from its stage in `leads`.
     """
     if len({flow.name for flow in flows}) < len(flows) or not flows:
         raise ValueError("flows must hold at least one flow, and no name twice")
     now = time_literal(as_of)
     mail_rules = rules.where("action_type = 'email_sent'").withColumnRenamed("trigger_type", "event_type")
-    mail_rules = broadcast_if_small(mail_rules)
     signals = materialize(_signals(events, mail_rules).where(F.col("event_time") < now))
     history = signals.groupBy("lead_id").agg(
         F.expr("max(event_time) FILTER (WHERE event_type = 'stage_changed') AS changed_at"),
@@ -118,9 +117,9 @@ def next_sends(leads: DataFrame, steps: DataFrame, as_of: datetime) -> DataFrame
 
 def _signals(events: DataFrame, mail_rules: DataFrame) -> DataFrame:
     """Reduce the log to the events that a decision can depend on."""
+    types = mail_rules.selectExpr("collect_set(event_type)").scalar()
     always = F.col("event_type").isin("email_sent", "stage_changed", "unsubscribe", "email_bounce")
-    is_trigger = F.col("event_type").isin(mail_rules.select("event_type"))
-    relevant = events.where(always | is_trigger)
+    relevant = events.where(always | F.array_contains(types, F.col("event_type")))
     parsed = with_metadata(usable_events(relevant), "flow", "bounce", integers=["step"])
     return parsed.select("lead_id", "event_type", "event_time", "flow", "step", "bounce")
 
@@ -158,9 +157,10 @@ def _flow_steps(states: DataFrame, signals: DataFrame, flows: Sequence[Flow], no
 
 def _owed_replies(states: DataFrame, signals: DataFrame, mail_rules: DataFrame, now: Column) -> DataFrame:
     """Plan one reply per lead and rule that has been triggered since the lead was last mailed."""
-    triggers = lookup(signals, mail_rules, "event_type", "inner")
+    triggers = lookup(signals, broadcast_if_small(mail_rules), "event_type", "inner")
+    mailings = states.select("lead_id", "mailed_at", "stopped")
     return (
-        lookup(triggers, states.select("lead_id", "mailed_at", "stopped"), "lead_id", "inner")
+        salted_lookup(triggers, mailings, "lead_id", "inner", spread_by="event_time")
         .where("mailed_at IS NULL OR mailed_at <= event_time")
         .groupBy("lead_id", "stopped", "rule_id")
         .agg(F.min(shifted("event_time", F.col("due_minutes") * MINUTE)).alias("due_at"))

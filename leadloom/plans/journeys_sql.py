@@ -5,7 +5,7 @@ from leadloom.plans.shared_sql import DISTINCT_EVENTS, STAGES, days_between, jso
 STAGE_HISTORY = f"""
     SELECT lead_id, row_number() OVER in_order AS version, stage, t AS valid_from, lead(t) OVER in_order AS valid_to
     FROM (
-        SELECT lead_id, t, id, m ->> 'to' AS stage FROM ({DISTINCT_EVENTS})
+        SELECT * FROM (SELECT *, m ->> 'to' AS stage FROM ({DISTINCT_EVENTS}))
         WHERE event_type = 'stage_changed' AND stage IS NOT NULL
         QUALIFY stage IS DISTINCT FROM lag(stage) OVER (PARTITION BY lead_id ORDER BY t, id)
     )
