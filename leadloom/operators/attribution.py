@@ -174,7 +174,7 @@ def markov_attribution(campaigns: DataFrame, leads: DataFrame, events: DataFrame
         .where("state != 'start'")
         .withColumn("walks", overall(walks, outcomes))
         .withColumn("base_probability", F.expr("walks.won / walks.started"))
-        .withColumn("removal_effect", F.expr("least(zeroifnull(try_divide(visited * success, base_probability)), 1)"))
+        .withColumn("removal_effect", F.expr("least(zeroifnull(try_divide(via, base_probability)), 1)"))
         .selectExpr(
             f"substring(state, {len(_CHANNEL_STATE) + 1}) AS channel",
             "base_probability",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,13 +10,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.session import materialize
+from leadloom.operators.joins import lookup, stacked
+from leadloom.session import materialize, materialize_as_table, scratch_path
 
-# A chain is solved as a dense matrix in one task; this many states make it about 130 MB.
-MAX_STATES = 4000
+# Stepping stops once no chance grows by more than this.
+_SETTLED = 1e-14
 
 
-def solve_chains(moves: DataFrame, keys: Sequence[str], goal: str, start: str | None = None) -> DataFrame:
+def solve_chains(
+    moves: DataFrame, keys: Sequence[str], goal: str, start: str | None = None, dense_states: int = 4000
+) -> DataFrame:
     """Find, for every state of every chain, the chance of ever reaching the `goal` state.
 
     `moves` has one row per chain (`keys`), `state` and `next_state`, with the count `moves`. A null
@@ -23,28 +27,33 @@ def solve_chains(moves: DataFrame, keys: Sequence[str], goal: str, start: str |
 
     - `moves`: all moves out of the state;
     - `success`: the chance of reaching the goal from it;
-    - `visited`: the chance of passing through it on the way from `start`, or 0 without a start.
+    - `via`: the chance of reaching the goal from `start` by way of it, or 0 without a start.
 
     States are labels such as channels or stages, so a chain's size doesn't depend on how many
-    leads walked it. It is checked all the same, and more than `MAX_STATES` raise `ValueError`.
+    leads walked it. If a count shows that none has more than `dense_states`, each is solved as a
+    matrix in one task, about 130 MB at the default. Otherwise they are solved by repeated joins.
     """
-    moves = materialize(moves.withColumn("_chain", F.struct(*keys, F.lit(0).alias("_all"))))
+    chain = F.struct(*keys, F.lit(0).alias("_all")).alias("_chain")
+    moves = materialize(moves.select(chain, "state", "next_state", "moves"))
     sizes = moves.groupBy("_chain").agg(F.count_distinct("state").alias("states"))
-    if not sizes.where(F.col("states") > MAX_STATES).isEmpty():
-        raise ValueError(f"A chain has more than {MAX_STATES} states; its labels are probably ids or free text")
+    solver = _solve_as_matrices if sizes.where(F.col("states") > dense_states).isEmpty() else _solve_by_stepping
+    return solver(moves, goal, start).select(*(f"_chain.{key}" for key in keys), "state", "moves", "success", "via")
 
+
+def _solve_as_matrices(moves: DataFrame, goal: str, start: str | None) -> DataFrame:
     def solve(chain: pd.DataFrame) -> pd.DataFrame:
         source, states = pd.factorize(chain["state"], sort=True)
         target = states.get_indexer(chain["next_state"])
         totals = np.bincount(source, chain["moves"])
         chance = chain["moves"].to_numpy() / totals[source]
         under_way = (chain["state"] != goal).to_numpy()
-        arrives = under_way & (chain["next_state"] == goal).to_numpy()
+        # The goal is one of the states only if some move leaves it.
+        arrives = (chain["next_state"] == goal).to_numpy() & (target < 0)
         direct = np.bincount(source, chance * arrives) + (states == goal)
 
         # Only states that can reach the goal take part. Without the others, which may form closed
         # loops, the matrix always has an inverse.
-        steps = under_way & ~arrives & (target >= 0)
+        steps = under_way & (target >= 0)
         hopeful = direct > 0
         while (joining := steps & hopeful[target] & ~hopeful[source]).any():
             hopeful[source[joining]] = True
@@ -52,16 +61,49 @@ def solve_chains(moves: DataFrame, keys: Sequence[str], goal: str, start: str |
         transitions = np.zeros((len(states), len(states)))
         transitions[source[steps], target[steps]] = chance[steps]
         expected_visits = np.linalg.inv(np.eye(len(states)) - transitions)
+        success = np.clip(expected_visits @ direct, 0, 1) * hopeful
+        visited = np.clip((states == start) @ expected_visits / np.diag(expected_visits), 0, 1)
         return pd.DataFrame(
             {
                 "_chain": [chain["_chain"].iloc[0]] * len(states),
                 "state": states,
                 "moves": totals.astype("int64"),
-                "success": np.clip(expected_visits @ direct, 0, 1) * hopeful,
-                "visited": np.clip((states == start) @ expected_visits / np.diag(expected_visits), 0, 1),
+                "success": success,
+                "via": visited * success,
             }
         )
 
-    schema = f"{moves.select('_chain').schema.toDDL()}, state string, moves bigint, success double, visited double"
-    solved = moves.select("_chain", "state", "next_state", "moves").groupBy("_chain").applyInPandas(solve, schema)
-    return solved.select(*(f"_chain.{key}" for key in keys), "state", "moves", "success", "visited")
+    schema = f"{moves.select('_chain').schema.toDDL()}, state string, moves bigint, success double, via double"
+    return moves.groupBy("_chain").applyInPandas(solve, schema)
+
+
+def _solve_by_stepping(moves: DataFrame, goal: str, start: str | None) -> DataFrame:
+    """Grow the `chance` of getting from each `state` to each `target`, allowing one more move per pass."""
+    keys, is_goal = ["_chain", "state"], F.col("state") == goal
+    states = moves.groupBy(*keys).agg(F.sum("moves").alias("all_moves"))
+    steps = materialize(lookup(moves.where(~is_goal), states, keys).withColumn("share", F.expr("moves / all_moves")))
+    targets = F.array(F.lit(goal)) if start is None else F.array(F.lit(goal), "state")
+    arrived = states.select("_chain", F.explode(targets).alias("state")).distinct()
+    chances = arrived = arrived.selectExpr("*", "state AS target", "1D AS chance")
+
+    folder = scratch_path(moves.sparkSession, "chains")
+    for number in itertools.count():
+        onward = chances.selectExpr("_chain", "state AS next_state", "target", "chance")
+        longer_ways = (
+            lookup(steps, onward, ["_chain", "next_state"], "inner")
+            .where("state != target")
+            .selectExpr(*keys, "target", "share * chance AS chance")
+        )
+        chances = materialize_as_table(
+            stacked([arrived, longer_ways, chances.withColumnRenamed("chance", "before")])
+            .groupBy(*keys, "target")
+            .agg(F.sum("chance").alias("chance"), F.expr("sum(chance) - zeroifnull(sum(before)) AS growth")),
+            f"{folder}/{number}",
+        )
+        if chances.where(F.col("growth") > _SETTLED).isEmpty():
+            break
+
+    success = chances.where(F.col("target") == goal).selectExpr(*keys, "chance AS success")
+    visited = chances.where(F.col("state") == start).selectExpr("_chain", "target AS state", "chance AS visited")
+    solved = states.withColumnRenamed("all_moves", "moves").join(success, keys, "left").join(visited, keys, "left")
+    return solved.fillna(0, ["success", "visited"]).withColumn("via", F.expr("visited * success"))

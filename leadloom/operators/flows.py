@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +40,12 @@ STANDARD_FLOWS = (
 
 
 def plan_steps(
-    leads: DataFrame, events: DataFrame, rules: DataFrame, as_of: datetime, flows: Sequence[Flow] = STANDARD_FLOWS
+    leads: DataFrame,
+    events: DataFrame,
+    rules: DataFrame,
+    as_of: datetime,
+    flows: Sequence[Flow] = STANDARD_FLOWS,
+    lapse_days: int = 14,
 ) -> DataFrame:
     """Log every step of every lead's flow, and every reply that it is owed, as of a time.
 
@@ -49,6 +54,7 @@ def plan_steps(
     - `sent`: it went out at `sent_at`;
     - `skipped`: a later step went out without it;
     - `planned`: it should go out at `send_at`, which is never before `as_of`;
+    - `lapsed`: it, or the step it waits for, is more than `lapse_days` overdue and no longer fitting;
     - `suppressed`: it would be planned, but the lead has unsubscribed or hard-bounced.
 
     `due_at` is when a flow's next step or a reply is, or was, due. Events from `as_of` on are
@@ -74,7 +80,13 @@ def plan_steps(
     steps = _flow_steps(states, signals, flows, now).unionByName(
         _owed_replies(states, signals, mail_rules, now), allowMissingColumns=True
     )
-    return steps.withColumn("status", F.expr("if(status = 'planned' AND stopped, 'suppressed', status)")).selectExpr(
+    status = (
+        F.when(F.col("status") != "planned", F.col("status"))
+        .when(F.col("stopped"), "suppressed")
+        .when(F.col("next_due_at") < time_literal(as_of - timedelta(days=lapse_days)), "lapsed")
+        .otherwise("planned")
+    )
+    return steps.withColumn("status", status).selectExpr(
         "lead_id",
         "flow",
         "step",
@@ -89,13 +101,14 @@ def plan_steps(
 def next_sends(leads: DataFrame, steps: DataFrame, as_of: datetime) -> DataFrame:
     """Pick each lead's next send from `plan_steps`. At the same time, a reply goes before a flow step.
 
-    `decision` is `send_now`, `wait` until `send_at`, `suppressed`, `finished` with its flow, or
-    `no_flow` for a lead that nothing applies to.
+    `decision` is `send_now`, `wait` until `send_at`, `suppressed`, `lapsed`, `finished` with its
+    flow, or `no_flow` for a lead that nothing applies to.
     """
     earliest = "min(struct(send_at, rule_id IS NULL, due_at, flow, step, rule_id)) FILTER (WHERE status = 'planned')"
     per_lead = steps.groupBy("lead_id").agg(
         F.expr(earliest).alias("next"),
         F.expr("bool_or(status = 'suppressed') AS suppressed"),
+        F.expr("bool_or(status = 'lapsed') AS lapsed"),
         F.expr("count_if(status = 'sent') AS steps_sent"),
         F.expr("count_if(status = 'planned') AS steps_planned"),
     )
@@ -103,6 +116,7 @@ def next_sends(leads: DataFrame, steps: DataFrame, as_of: datetime) -> DataFrame
         F.when(F.col("next.send_at") <= time_literal(as_of), "send_now")
         .when(F.col("next").isNotNull(), "wait")
         .when(F.col("suppressed"), "suppressed")
+        .when(F.col("lapsed"), "lapsed")
         .when(F.col("steps_sent") > 0, "finished")
         .otherwise("no_flow")
     )
@@ -150,8 +164,8 @@ def _flow_steps(states: DataFrame, signals: DataFrame, flows: Sequence[Flow], no
         .join(sent, ["lead_id", "flow", "step"], "left")
         .withColumn("last_step", F.max(F.expr("if(sent_at IS NULL, 0, step)")).over(whole_flow))
         .withColumn("due_at", next_due)
-        .withColumn("send_at", shifted(F.greatest(F.max("due_at").over(whole_flow), now), further_waits))
-        .select("lead_id", "stopped", "flow", "step", status.alias("status"), "sent_at", "due_at", "send_at")
+        .withColumn("next_due_at", F.max("due_at").over(whole_flow))
+        .withColumns({"send_at": shifted(F.greatest("next_due_at", now), further_waits), "status": status})
     )
 
 
@@ -164,5 +178,6 @@ def _owed_replies(states: DataFrame, signals: DataFrame, mail_rules: DataFrame,
         .where("mailed_at IS NULL OR mailed_at <= event_time")
         .groupBy("lead_id", "stopped", "rule_id")
         .agg(F.min(shifted("event_time", F.col("due_minutes") * MINUTE)).alias("due_at"))
+        .withColumn("next_due_at", F.col("due_at"))
         .withColumns({"flow": F.lit(RULE_FLOW), "step": F.lit(1), "status": F.lit("planned"), "send_at": now})
     )

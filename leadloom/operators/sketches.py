@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.times import SECOND, day_of, micros_between, month_of, week_of
 from leadloom.operators.events import of_leads, usable_events, with_metadata
-from leadloom.operators.joins import overall, with_channel
-from leadloom.session import materialize
+from leadloom.operators.joins import with_channel
+from leadloom.operators.ordering import number_rows
 from leadloom.vocabulary import ENGAGEMENT_TYPES
 
 _LOG_SKETCH_SIZE = 14
 
-# The overlap report has a row for each pair of channels; this many channels give two million.
-MAX_CHANNELS = 2000
-
 
 def _shard() -> Column:
     """Put each task in one of a fixed number of shards.
@@ -111,18 +108,15 @@ def channel_overlap(campaigns: DataFrame, events: DataFrame) -> DataFrame:
     """Estimate how many leads each pair of channels reach, alone and in common.
 
     Each channel is reduced to one sketch, and only those sketches are paired, never leads or
-    events. More than `MAX_CHANNELS` channels raise `ValueError`.
+    events.
     """
     named = with_metadata(of_leads(events), "campaign_id").select("lead_id", "campaign_id")
     reached = with_channel(named, campaigns.where("channel IS NOT NULL"), "inner")
-    sketches = materialize(_lead_sketches(reached, "channel"))
-    if sketches.count() > MAX_CHANNELS:
-        raise ValueError(f"More than {MAX_CHANNELS} channels; the column probably holds ids or free text")
+    sketches = number_rows(_lead_sketches(reached, "channel"), ["channel"], "place")
     return (
-        sketches.selectExpr("channel AS channel_a", "leads AS a")
-        .withColumn("channel_b", F.explode(overall(sketches, F.collect_list("channel"))))
-        .where("channel_a < channel_b")
-        .join(sketches.selectExpr("channel AS channel_b", "leads AS b"), "channel_b")
+        sketches.where("place > 1")
+        .selectExpr("channel AS channel_b", "leads AS b", "explode(sequence(1, place - 1)) AS place_a")
+        .join(sketches.selectExpr("channel AS channel_a", "leads AS a", "place AS place_a"), "place_a")
         .selectExpr(
             "channel_a",
             "channel_b",

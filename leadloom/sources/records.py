@@ -70,12 +70,20 @@ def _from_frame(feed: Feed, records: DataFrame, order_col: str | None) -> DataFr
             value = F.to_json(name, {"ignoreNullFields": "false"})
         else:
             value = F.col(name)
-        return value.try_cast(declared[name].dataType).alias(name)
+        return value.try_cast(declared[name].dataType)
 
+    for name in set(feed.must_be_readable) & set(records.columns):
+        _refuse_any(records.where(F.col(name).isNotNull() & conformed(name).isNull()), f"Some {name} is unreadable")
     order = as_column(order_col) if order_col else F.lit(0)
-    rows = materialize(records.select(*map(conformed, feed.columns), order.alias("seq")))
-    if order_col is not None and not rows.where("seq IS NULL").isEmpty():
-        raise ValueError(f"{order_col} must not be null")
-    if order_col is None and not rows.dropna(subset=[feed.key]).groupBy(feed.key).count().where("count > 1").isEmpty():
-        raise ValueError(f"Some {feed.key} comes twice; name the column that orders the records in order_col")
+    rows = materialize(records.select(*(conformed(name).alias(name) for name in feed.columns), order.alias("seq")))
+    if order_col is None:
+        repeats = rows.dropna(subset=[feed.key]).groupBy(feed.key).count().where("count > 1")
+        _refuse_any(repeats, f"Some {feed.key} comes twice; name the column that orders the records in order_col")
+    else:
+        _refuse_any(rows.where("seq IS NULL"), f"{order_col} must not be null")
     return rows
+
+
+def _refuse_any(offenders: DataFrame, message: str) -> None:
+    if not offenders.isEmpty():
+        raise ValueError(message)

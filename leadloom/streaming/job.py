@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
@@ -22,6 +23,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Streams that start side by side must not undo one another's defaults.
+_starting = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -63,7 +66,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.tables.root}/_checkpoints/{self.name}")
             .trigger(**trigger)
         )
-        with _defaults(source.sparkSession, _STATE_DEFAULTS):
+        with _starting, _defaults(source.sparkSession, _STATE_DEFAULTS):
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:

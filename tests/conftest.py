@@ -5,11 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from leadloom.operators.joins import BROADCAST_BYTES_SETTING
-from leadloom.operators.skew import MIN_ROWS_SETTING
 from leadloom.session import build_session
 from tests.builders import awkward_tables, write_tables
-from tests.support import settings
+from tests.support import LIKE_A_CLUSTER, settings
 
 
 @pytest.fixture(scope="session")
@@ -34,14 +32,7 @@ def spark():
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Treat tiny inputs like large ones: many partitions, joins by shuffle, and hot keys split."""
-    spread_out = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_BYTES_SETTING: "-1",
-        MIN_ROWS_SETTING: "0",
-    }
-    with settings(spark, spread_out):
+    with settings(spark, LIKE_A_CLUSTER):
         yield
 
 

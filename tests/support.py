@@ -12,6 +12,17 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from leadloom.operators.joins import BROADCAST_BYTES_SETTING
+from leadloom.operators.skew import MIN_ROWS_SETTING
+
+# Treats tiny inputs like large ones: many partitions, joins by shuffle, and hot keys split.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_BYTES_SETTING: "-1",
+    MIN_ROWS_SETTING: "0",
+}
+
 
 def sql_engine(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with a view for every table in the folder."""

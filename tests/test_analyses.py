@@ -1,6 +1,7 @@
 """Every analysis whose result SQL can state must give exactly that result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,7 +21,7 @@ from leadloom.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql, plan_of
+from tests.support import LIKE_A_CLUSTER, assert_same_table, plan_of, settings, sql_engine
 
 RESTATED = {
     store.store_open: store_sql.STORE_DESCRIPTION,
@@ -100,42 +101,39 @@ RESTATED = {
     streams.stream_events_append: store_sql.APPENDED_EVENTS,
 }
 
-each_analysis = pytest.mark.parametrize("analysis", RESTATED, ids=lambda analysis: analysis.__name__)
 
+@pytest.fixture(scope="module")
+def only_scalable_plans(spark):
+    """Fail any plan that is checkpointed, written or fetched if it pairs all rows or calls Python per row."""
 
-@pytest.fixture
-def only_scalable_plans(spark, monkeypatch):
-    """Fail if any plan that is checkpointed, written or fetched pairs all rows or calls Python per row."""
-    frame_class, plans = type(spark.range(0)), []
-
-    def recording(action):
-        def record(frame):
-            plans.append(plan_of(frame))
+    def guarded(action):
+        def run(frame):
+            assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
             return action(frame)
 
-        return record
-
-    monkeypatch.setattr(frame_class, "checkpoint", recording(frame_class.checkpoint))
-    monkeypatch.setattr(frame_class, "toArrow", recording(frame_class.toArrow))
-    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
-    yield
-    assert plans and not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
-
-
-def check(spark, analysis, folder):
-    assert_matches_sql(analysis(spark, folder), folder, RESTATED[analysis], json_columns=["metadata"])
-
+        return run
 
-@each_analysis
-def test_on_sample_tables(spark, analysis, small_tables):
-    check(spark, analysis, small_tables)
+    frame_class = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", guarded(frame_class.checkpoint))
+        patch.setattr(frame_class, "toArrow", guarded(frame_class.toArrow))
+        patch.setattr(frame_class, "write", property(guarded(frame_class.write.fget)))
+        yield
 
 
-@each_analysis
-def test_on_awkward_tables(spark, analysis, awkward, like_a_cluster, only_scalable_plans):
-    check(spark, analysis, awkward)
+@pytest.fixture(scope="module", params=["small_tables", "awkward", "empty"])
+def runs(request, spark, only_scalable_plans):
+    """Start the selected analyses on one input folder, a few at a time, since each keeps only a core or two busy."""
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case["analysis"] for case in cases if case["runs"] == request.param]
+    with settings(spark, LIKE_A_CLUSTER if request.param == "awkward" else {}), ThreadPoolExecutor(4) as pool:
+        results = {analysis: pool.submit(lambda run: run(spark, folder).toArrow(), analysis) for analysis in selected}
+        yield folder, results
 
 
-@each_analysis
-def test_on_empty_tables(spark, analysis, empty):
-    check(spark, analysis, empty)
+@pytest.mark.parametrize("analysis", RESTATED, ids=lambda analysis: analysis.__name__)
+def test_result_equals_sql(analysis, runs):
+    folder, results = runs
+    expected = sql_engine(folder).sql(RESTATED[analysis]).to_arrow_table()
+    assert_same_table(results[analysis].result(), expected, json_columns=["metadata"])

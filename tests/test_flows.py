@@ -76,6 +76,13 @@ def test_a_later_run_moves_on_and_the_log_keeps_each_run_once(inputs, tmp_path):
     assert rows_of(first_steps, "run", "status") == [("20240610T000000", "planned"), ("20240610T060000", "sent")]
 
 
+def test_mail_that_is_more_than_two_weeks_overdue_lapses(inputs, tmp_path):
+    decisions = dict(
+        rows_of(run_email_flows(*inputs, june(25), str(tmp_path), FLOWS).read("next_sends"), "lead_id", "decision")
+    )
+    assert (decisions["asked"], decisions["midway"], decisions["gone"]) == ("lapsed", "send_now", "suppressed")
+
+
 def test_no_suppressed_lead_is_ever_mailed(spark, awkward):
     decisions = activity.email_flow_automation(spark, awkward).collect()
     stopped = {

@@ -71,10 +71,21 @@ def test_markov_attribution_is_zero_without_conversions(spark, awkward):
     assert set(rows_of(result.drop("channel"))) == {(0, 0, 0)}
 
 
-def test_a_closed_loop_has_no_chance_and_leaving_the_goal_does_not_matter(spark):
-    rows = [("a", "won", 1), ("a", "x", 2), ("a", None, 1), ("x", "y", 4), ("y", "x", 4), ("won", "x", 5)]
-    solved = solve_chains(frame(spark, "state string, next_state string, moves bigint", rows), [], "won")
-    assert rows_of(solved, "state", "moves", "success") == [("a", 4, 0.25), ("won", 5, 1), ("x", 4, 0), ("y", 4, 0)]
+@pytest.mark.parametrize("dense_states", [100, 2])
+def test_both_solvers_handle_returns_closed_loops_and_moves_out_of_the_goal(spark, dense_states):
+    rows = [("a", "won", 25), ("a", "x", 50), ("a", None, 15), ("a", "b", 10), ("b", "a", 1), ("b", None, 9)]
+    rows += [("x", "y", 4), ("y", "x", 4), ("won", "x", 5)]
+    moves = frame(
+        spark, "channel string, state string, next_state string, moves bigint", [(None, *row) for row in rows]
+    )
+    solved = {row.state: row[2:] for row in solve_chains(moves, ["channel"], "won", "a", dense_states).collect()}
+    assert solved == {
+        "a": pytest.approx((100, 25 / 99, 25 / 99)),
+        "b": pytest.approx((10, 2.5 / 99, 0.25 / 99)),
+        "won": pytest.approx((5, 1, 25 / 99)),
+        "x": (4, 0, 0),
+        "y": (4, 0, 0),
+    }
 
 
 @pytest.mark.parametrize(("places", "long_path"), [(50, 25), (4, 12), (3, 0)])

@@ -74,6 +74,8 @@ def test_frames_need_an_order_where_order_matters(spark, store):
         store.upsert_leads(twice)
     with pytest.raises(ValueError, match="created_at"):
         store.upsert_leads(twice.drop("created_at"), order_col="n")
+    with pytest.raises(ValueError, match="converted is unreadable"):
+        store.upsert_leads(twice.withColumn("converted", twice.campaign_id), order_col="n")
     assert store.upsert_leads(twice, order_col="n") == 2
     assert rows_of(store.table("leads")) == [("L1", "C2", "2024-01-05", "new", 1, None, 0)]
 
