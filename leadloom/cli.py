@@ -35,8 +35,7 @@ def analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _list_analyses() -> None:
-    for name, analysis in analyses().items():
-        print(f"{name:36} {inspect.getdoc(analysis)}")
+    print("".join(f"{name:36} {inspect.getdoc(analysis)}\n" for name, analysis in analyses().items()), end="")
 
 
 def _run_analysis(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -14,7 +14,8 @@ from leadloom.operators.skew import find_hot_keys
 BROADCAST_BYTES_SETTING = "spark.leadloom.broadcastMaxBytes"
 
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
-_KEY = "_join_key"
+_HASH = "_key_hash"
+_WHOLE_KEY = "_whole_key"
 _SALT = "_salt"
 
 
@@ -30,16 +31,16 @@ def lookup(
     Spark broadcasts `details` if it measures them as small. Otherwise adaptive execution cuts an
     oversized partition of `rows` into pieces and gives each a copy of the matching details. It
     refuses to do that when the join shares its shuffle with an aggregation or window on the same
-    key. Joining on a derived form of the key gives the join a shuffle of its own.
+    key. Adding the key's hash to the join gives it a shuffle of its own, and a cheap leading sort key.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    derived = {_HASH: F.xxhash64(*keys)}
     if nulls_match:
-        derived, join_on = F.struct(*keys), [_KEY]
-        details = details.withColumn(_KEY, derived).drop(*keys)
+        derived[_WHOLE_KEY] = F.struct(*keys)
+        details, keys = details.withColumns(derived).drop(*keys), []
     else:
-        derived, join_on = F.hash(*keys), [*keys, _KEY]
-        details = details.withColumn(_KEY, derived)
-    return rows.withColumn(_KEY, derived).join(details, join_on, how).drop(_KEY)
+        details = details.withColumns(derived)
+    return rows.withColumns(derived).join(details, [*derived, *keys], how).drop(*derived)
 
 
 def salted_lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "left", *, spread_by: str) -> DataFrame:

@@ -31,7 +31,27 @@ _SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to this library. Leave `master` out under `spark-submit`."""
     builder = SparkSession.builder.appName("leadloom").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, local_defaults(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """Return what suits a local session: one shuffle partition per core, rather than Spark's 200."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the user hasn't chosen, and return their names."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="leadloom-"))
     return spark.sparkContext.getCheckpointDir()

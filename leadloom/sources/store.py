@@ -24,7 +24,8 @@ from leadloom.sources.tables import Append, Change, Declare, TableSet
 TABLE_KEYS = {"campaigns": "campaign_id", "leads": "lead_id", "lead_events": "id"}
 QUARANTINE = "quarantine"
 
-_LAST_EVENT_ID = "last_event_id"
+# The first and last id given out so far. Keeping them with the tables saves scans of the log.
+_APPENDED_IDS = "appended_event_ids"
 
 _log = logging.getLogger(__name__)
 
@@ -70,6 +71,11 @@ class Store:
         """Read a table with the `seq` of the feed record behind each row, null for other rows."""
         return self._keyed(name).read()
 
+    def appended_events(self) -> DataFrame:
+        """Read the events that were appended to the log it started with, each with its `seq`."""
+        log, ids = self.table_with_seq("lead_events"), self.tables.progress(_APPENDED_IDS)
+        return log.where(F.col("id") >= ids[0]) if ids else log.limit(0)
+
     def register_views(self, prefix: str = "") -> None:
         """Make the tables, as they are now, available to `spark.sql` by name."""
         register_views({prefix + name: self.table(name) for name in TABLE_KEYS})
@@ -87,7 +93,7 @@ class Store:
         changes = {}
         for name, rows in contents.items():
             changes.update(self._keyed(name).rewrite(_without_seq(rows.to(self.table(name).schema))))
-        self.tables.commit(changes, {_LAST_EVENT_ID: None} if "lead_events" in contents else None)
+        self.tables.commit(changes, {_APPENDED_IDS: None} if "lead_events" in contents else None)
 
     def start_from(self, folder: str, *names: str) -> Store:
         """Begin with the named tables of an input folder, unless they have been written before.
@@ -149,11 +155,6 @@ class Store:
             markers.update(write.progress)
         self.tables.commit(changes, markers)
 
-    def last_event_id(self) -> int:
-        """Return the highest id in the log, or 0. After the first append this needs no scan."""
-        known = self.tables.progress(_LAST_EVENT_ID)
-        return known if known is not None else self.table("lead_events").agg(F.max("id")).first()[0] or 0
-
     def _keyed(self, name: str) -> KeyedTable:
         return KeyedTable(self.tables, name, [TABLE_KEYS[name]])
 
@@ -183,12 +184,17 @@ class Store:
         return Write(rows, replaced, result.drop("seq"), changes)
 
     def _append(self, records: DataFrame, keep_seq: bool = True) -> Write:
-        stored, last_id = self.table_with_seq("lead_events"), self.last_event_id()
+        stored = self.table_with_seq("lead_events")
+        if ids := self.tables.progress(_APPENDED_IDS):
+            first_id, last_id = ids
+        else:
+            last_id = stored.agg(F.max("id")).first()[0] or 0
+            first_id = last_id + 1
         rows = number_rows(records, ["seq"], "id", start=last_id + 1).select(*stored.columns)
         if not keep_seq:
             rows = _without_seq(rows)
         result = stored.unionByName(rows).drop("seq")
-        progress = {_LAST_EVENT_ID: last_id + records.count()}
+        progress = {_APPENDED_IDS: [first_id, last_id + records.count()]}
         return Write(rows, stored.limit(0), result, {"lead_events": Append(rows)}, progress)
 
 

@@ -65,9 +65,8 @@ class EventAppender(FeedJob):
     feeds = ("event_feed",)
 
     def read(self) -> DataFrame:
-        """Return the events that came from the feed, each with the `seq` of its record."""
-        appended = self.store.table_with_seq("lead_events").where("seq IS NOT NULL")
-        return appended.select("seq", *self.store.table("lead_events").columns)
+        """Return the appended events, each with the `seq` of its record."""
+        return self.store.appended_events().select("seq", *self.store.table("lead_events").columns)
 
 
 class LiveFunnel(FeedJob):

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from leadloom.session import local_defaults, set_defaults
 from leadloom.sources.keyed import KeyedTable
 from leadloom.sources.tables import Declare, TableSet
 
@@ -66,7 +67,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.tables.root}/_checkpoints/{self.name}")
             .trigger(**trigger)
         )
-        with _starting, _defaults(source.sparkSession, _STATE_DEFAULTS):
+        with _stream_defaults(source.sparkSession):
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
@@ -97,16 +98,15 @@ class AggregateJob(StreamJob):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the user hasn't chosen, just long enough for a query to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _starting:
+        applied = set_defaults(spark, _STATE_DEFAULTS | local_defaults(spark))
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:

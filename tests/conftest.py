@@ -17,8 +17,6 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "3g",
-            # Hundreds of tiny jobs gain nothing from the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn400m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

@@ -140,6 +140,13 @@ def deliver(spark, tmp_path):
     return deliver
 
 
+def test_state_goes_to_rocksdb_and_the_session_is_left_as_it_was(spark, deliver, tmp_path):
+    before = spark.conf.getAll
+    flood = [("L1", "email_sent", "2024-01-01")] * 25_000
+    assert rows_of(deliver(HourlyEmailHealth(TableSet(spark, tmp_path / "out")), *flood), "sends") == [(1,)]
+    assert list(tmp_path.rglob("*.changelog")) and spark.conf.getAll == before
+
+
 def test_a_late_event_joins_two_sessions(spark, deliver, tmp_path):
     job = LeadSessions(TableSet(spark, tmp_path / "out"))
     assert deliver(job, ("L1", "page_view", "2024-01-01 10:00"), ("L1", "form_submit", "2024-01-01 11:00")).count() == 2
