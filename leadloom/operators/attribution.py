@@ -137,6 +137,7 @@ def top_paths(
         common_lengths = long_journeys.groupBy("length").count().where(F.col("count") >= bar)
         contenders = best_paths(long_journeys.join(common_lengths, "length", "left_semi"))
         ranked = ranked.unionByName(contenders).orderBy(*best_first).limit(places)
+    # This window holds only the ranked paths.
     return ranked.select(F.row_number().over(Window.orderBy(*best_first)).cast("long").alias("place"), "*")
 
 
@@ -169,6 +170,7 @@ def markov_attribution(campaigns: DataFrame, leads: DataFrame, events: DataFrame
     )
     walks = between_channels.where("state = 'start'")
     outcomes = F.expr("struct(sum(if(outcome = 'success', moves, 0)) AS won, sum(moves) AS started)")
+    # From here on there is one row per channel.
     return (
         solve_chains(moves, [], goal="success", start="start")
         .where("state != 'start'")

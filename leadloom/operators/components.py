@@ -4,7 +4,7 @@ The method is randomised contraction (Bögeholz, Brand and Todor, "In-database c
 analysis", ICDE 2020). In each pass every node moves to whichever of itself and its neighbours draws
 the lowest number, and the edges are redrawn between the nodes that remain. Whatever its shape, the
 graph loses a steady share of its nodes, so even a very long chain takes few passes. A pass is one
-aggregation and two lookups, so a node with millions of edges never gathers them in one task.
+aggregation and two salted joins, so a node with millions of edges never gathers them in one task.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.joins import lookup
+from leadloom.operators.joins import salted_lookup
 from leadloom.session import materialize_as_table, scratch_path
 
 
@@ -38,10 +38,20 @@ def connected_components(edges: DataFrame, finish_below: int = 1_000_000) -> Dat
     labels = _resolved_in_one_task(edges)
     for moves in reversed(passes):
         onward = labels.withColumnRenamed("node", "target")
-        labels = lookup(moves, onward, "target").selectExpr("node", "coalesce(component, target) AS component")
+        followed = salted_lookup(moves, onward, "target", spread_by="node")
+        labels = followed.selectExpr("node", "coalesce(component, target) AS component")
     return labels
 
 
+def relabel_edges(edges: DataFrame, nodes: DataFrame, label: str) -> DataFrame:
+    """Replace both ends of each edge by the `label` of their `node`. `edges` must be cheap to read again."""
+    relabelled = edges
+    for end, other_end in (("a", "b"), ("b", "a")):
+        labels = nodes.selectExpr(f"node AS {end}", f"{label} AS new_{end}")
+        relabelled = salted_lookup(relabelled, labels, end, "inner", spread_by=other_end, measure_on=edges)
+    return relabelled.selectExpr("new_a AS a", "new_b AS b")
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Give each `node` the `target` with the lowest draw among itself and its neighbours."""
     lower_end = f"least(struct(xxhash64({seed}, a) AS draw, a AS node), struct(xxhash64({seed}, b) AS draw, b AS node))"
@@ -50,12 +60,8 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    edges = edges.where("a != b")
-    for end in ("a", "b"):
-        edges = lookup(edges, moves.selectExpr(f"node AS {end}", f"target AS new_{end}"), end, "inner")
-    return (
-        edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
-    )
+    redrawn = relabel_edges(edges.where("a != b"), moves, "target").where("a != b")
+    return redrawn.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _resolved_in_one_task(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.components import connected_components
+from leadloom.operators.components import connected_components, relabel_edges
 from leadloom.operators.joins import lookup, salted_lookup
 from leadloom.operators.profiles import merged_totals, purchase_totals, to_profiles
 from leadloom.session import materialize
@@ -66,8 +66,8 @@ def stitch(links: DataFrame, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
 def extend_map(identity_map: DataFrame, links: DataFrame, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
     """Fold new sightings into an identity map, with the same result as stitching everything anew.
 
-    Each known person takes part as a single node, so the graph to solve is only as large as the
-    new sightings.
+    Each known person takes part as a single node, or *party*, as does each new identifier. So the
+    graph to solve is only as large as the new sightings.
     """
     known = identity_map.select(_node().alias("node"), "person_key", "person_size")
     edges = materialize(_edges(links, kinds).distinct())
@@ -82,11 +82,8 @@ def extend_map(identity_map: DataFrame, links: DataFrame, kinds: Sequence[str] =
             "person_key IS NULL AS is_new",
         )
     )
-    for end in ("a", "b"):
-        parties = sighted.selectExpr(f"node AS {end}", "party")
-        edges = lookup(edges, parties, end).drop(end).withColumnRenamed("party", end)
     party_sizes = sighted.selectExpr("party AS node", "identifiers", "is_new").distinct()
-    merged = _with_persons(connected_components(edges).join(party_sizes, "node"))
+    merged = _with_persons(connected_components(relabel_edges(edges, sighted, "party")).join(party_sizes, "node"))
 
     renamed = merged.where("NOT is_new").selectExpr(
         "node AS person_key", "person_key AS new_key", "person_size AS new_size"

@@ -43,14 +43,22 @@ def lookup(
     return rows.withColumns(derived).join(details, [*derived, *keys], how).drop(*derived)
 
 
-def salted_lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "left", *, spread_by: str) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame,
+    details: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    spread_by: str,
+    measure_on: DataFrame | None = None,
+) -> DataFrame:
     """Do a `lookup` on a key that is expected to be hot, such as the lead of an event.
 
-    The hot keys are measured first. Their rows are dealt into pieces by the column `spread_by`,
-    and only their details are repeated, once per piece. Unlike an adaptive split, this also evens
-    out the shuffle files and doesn't depend on the session's settings.
+    The hot keys are measured first, on `rows` or on a cheaper frame with the same keys. Their rows
+    are dealt into pieces by the column `spread_by`, and only their details are repeated, once per
+    piece. Unlike an adaptive split, this also evens out the shuffle files and works at any size.
     """
-    hot = find_hot_keys(rows, [key])
+    hot = find_hot_keys(rows if measure_on is None else measure_on, [key])
     if hot is None:
         return rows.join(details, key, how)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), hot.pieces()))

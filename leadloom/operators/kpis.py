@@ -83,8 +83,13 @@ def funnel_metrics(leads: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> D
     A lead counts only in its current stage, so drop-off is negative where a stage is the larger.
     It is 0 for the first stage and after an empty one.
     """
-    counts = ", ".join(f"count_if(stage = {sql_text(stage)})" for stage in stages)
-    funnel = funnel_rows(leads.selectExpr(f"array({counts}) AS counts"), stages).withColumnRenamed("label", "stage")
+    return funnel_from_counts(leads.selectExpr("stage", "1 AS count"), stages)
+
+
+def funnel_from_counts(counts: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:
+    """Build `funnel_metrics` by adding up rows of `stage` and `count`, which may be negative."""
+    sums = ", ".join(f"zeroifnull(sum(count) FILTER (WHERE stage = {sql_text(stage)}))" for stage in stages)
+    funnel = funnel_rows(counts.selectExpr(f"array({sums}) AS counts"), stages).withColumnRenamed("label", "stage")
     return funnel.withColumn("drop_off_pct", round_scaled(F.col("drop_off_pct"), 1))
 
 

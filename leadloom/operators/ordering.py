@@ -135,6 +135,7 @@ def _sorted_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         in_order.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
     )
     runs = numbered.groupBy(*keys, _SLICE).agg(F.expr("count(*) AS _size"), F.expr("min(_row) AS _first"))
+    # A group has at most one run per shuffle partition.
     group = Window.partitionBy(*keys)
     skipped = F.sum("_size").over(group.orderBy(_SLICE)) - F.col("_size")
     return numbered, runs.withColumns({"_skipped": skipped, "group_size": F.sum("_size").over(group)})

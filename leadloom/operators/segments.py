@@ -60,6 +60,7 @@ def heatmap(scored: DataFrame) -> DataFrame:
         .groupBy("r_score", "fm_avg")
         .agg(F.sum("customers").alias("customers"), total("monetary").cast("double").alias("total_monetary"))
     )
+    # These windows hold only the cells of the grid.
     return cells.withColumn("segment", segment_label()).selectExpr(
         "r_score",
         "fm_avg",

@@ -177,6 +177,7 @@ def conversion_curve(campaigns: DataFrame, leads: DataFrame, cutoff: datetime) -
         .withColumn("won_at", F.when(F.col("converted") > 0, parse_time("converted_at")).otherwise(end))
         .where("won_at >= created")
     )
+    # The windows hold one row per number of days.
     by_days = Window.partitionBy("channel").orderBy("days")
     return (
         with_channel(watched, campaigns)

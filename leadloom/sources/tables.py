@@ -83,6 +83,11 @@ class TableSet:
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._manifest["version"]
+
     def names(self) -> list[str]:
         """List the current tables."""
         return sorted(self._manifest["tables"])
@@ -136,7 +141,7 @@ class TableSet:
                 raise ValueError(f"{name!r} can't name a table: use letters, digits, '_' and '-'")
         written = run_together(self.spark, {name: partial(self._apply, name, c) for name, c in changes.items()})
         manifest = {
-            "version": self._manifest["version"] + 1,
+            "version": self.version + 1,
             "tables": written if drop_others else {**self._manifest["tables"], **written},
             "progress": {**self._manifest["progress"], **(progress or {})},
         }
@@ -170,7 +175,7 @@ class TableSet:
         raise TypeError(f"Not a table change: {change!r}")
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet") -> dict:
-        part = {"folder": f"{self._manifest['version'] + 1:06d}-{uuid.uuid4().hex[:8]}"}
+        part = {"folder": f"{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"}
         rows.write.save(self._location(name, part), format=file_format, partitionBy=partition_by)
         return part
 

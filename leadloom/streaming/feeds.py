@@ -47,10 +47,15 @@ class FeedJob(StreamJob):
         """Return the changes to reports that go with a batch's writes, which are keyed by feed."""
         return {}
 
+    def report_is_current(self) -> bool:
+        """Tell whether this job made the store's last commit. If not, its report must be rebuilt."""
+        return self.tables.progress(f"last_commit_of_{self.name}") == self.tables.version
+
     def apply(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
         prepared = run_together(self.store.spark, {name: partial(self._prepare, name, batch) for name in self.feeds})
         writes = {name: write for name, (write, _) in prepared.items()}
         quarantine = Append(stacked(refused for _, refused in prepared.values()))
+        progress = {**progress, f"last_commit_of_{self.name}": self.tables.version + 1}
         self.store.commit(list(writes.values()), {QUARANTINE: quarantine, **self.reports(writes)}, progress)
 
     def _prepare(self, name: str, batch: DataFrame) -> tuple[Write, DataFrame]:
@@ -76,10 +81,13 @@ class LiveFunnel(FeedJob):
     feeds = ("lead_feed",)
 
     def reports(self, writes: Mapping[str, Write]) -> Mapping[str, Change | DataFrame]:
-        return {self.name: kpis.funnel_metrics(writes["lead_feed"].result)}
+        leads = writes["lead_feed"]
+        arrivals = leads.rows.selectExpr("stage", "1 AS count")
+        departures = leads.replaced.selectExpr("stage", "-1 AS count")
+        return {self.name: kpis.funnel_from_counts(stacked([self.read(), arrivals, departures]))}
 
     def read(self) -> DataFrame:
-        if self.name not in self.tables:
+        if not self.report_is_current():
             return kpis.funnel_metrics(self.store.table("leads"))
         return self.tables.read(self.name)
 
@@ -96,15 +104,15 @@ class LiveCampaignRoi(FeedJob):
 
     def reports(self, writes: Mapping[str, Write]) -> Mapping[str, Change | DataFrame]:
         campaigns, leads = writes["campaign_feed"], writes["lead_feed"]
-        if self.name not in self.tables:
-            return {self.name: _returns(campaigns.result, leads.result)}
+        if not self.report_is_current():
+            return self._report().rewrite(_returns(campaigns.result, leads.result))
         mentions = stacked(rows.select("campaign_id") for rows in (campaigns.rows, leads.rows, leads.replaced))
         touched = broadcast_if_small(materialize(mentions.distinct()))
         affected = (lookup(write.result, touched, "campaign_id", "left_semi") for write in (campaigns, leads))
         return self._report().update(_returns(*affected))
 
     def read(self) -> DataFrame:
-        if self.name not in self.tables:
+        if not self.report_is_current():
             return _returns(self.store.table("campaigns"), self.store.table("leads"))
         return self._report().read()
 

@@ -189,3 +189,19 @@ def test_a_running_stream_follows_a_lead_from_one_campaign_to_the_next(spark, tm
             assert dict(rows_of(job.read(), "campaign_id", "roi_pct")) == expected
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(("job_class", "column"), [(LiveFunnel, "count"), (LiveCampaignRoi, "leads")])
+def test_a_live_report_takes_in_what_was_written_while_its_stream_was_stopped(spark, tmp_path, job_class, column):
+    def lead(lead_id, campaign_id):
+        return [{"lead_id": lead_id, "campaign_id": campaign_id, "created_at": ""}]
+
+    def stream(records, seq):
+        landing = write_tables(tmp_path / "in", {"campaign_feed": [], "lead_feed": feed_rows(records, first_seq=seq)})
+        return job_class(store).catch_up(stream_feeds(spark, landing, job_class.feeds))
+
+    store = Store(spark, str(tmp_path / "store"))
+    store.upsert_campaigns([{"campaign_id": name, "name": name, "channel": "seo"} for name in "AB"])
+    stream(lead("L1", "A"), seq=1)
+    store.upsert_leads(lead("L2", "B"))
+    assert stream(lead("L3", "A"), seq=2).groupBy().sum(column).first()[0] == 3
