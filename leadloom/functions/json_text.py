@@ -12,22 +12,23 @@ from leadloom.functions.columns import sql_name, sql_text
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def _parse_object(column: str, schema: str) -> Column:
+def json_object_sql(column: str, schema: str) -> str:
+    """Give the SQL that reads text as a struct or map, which is null unless it is one whole JSON object."""
     # Spark stops reading after the first complete value. Inside an envelope, anything that trails
     # the object becomes a syntax error, as it should.
     enveloped = f"""'[{{"value":' || {sql_name(column)} || '}}]'"""
     envelope_schema = sql_text(f"array<struct<value: {schema}>>")
-    return F.expr(f"get(from_json({enveloped}, {envelope_schema}, {_STRICT}), 0).value")
+    return f"get(from_json({enveloped}, {envelope_schema}, {_STRICT}), 0).value"
 
 
 def json_fields(column: str, fields: Mapping[str, str]) -> Column:
     """Read top-level keys into a struct, which is null unless the text is one whole JSON object.
 
     `fields` maps each key to `string` or `variant`. A string field holds any other JSON value as
-    its JSON text. A variant field keeps the JSON type and tells an explicit null from an absent key.
+    its JSON text. A variant field keeps the JSON type.
     """
     members = ", ".join(f"{sql_name(key)}: {kind}" for key, kind in fields.items())
-    return _parse_object(column, f"struct<{members}>")
+    return F.expr(json_object_sql(column, f"struct<{members}>"))
 
 
 def may_hold_keys(column: str, keys: Iterable[str]) -> Column:
@@ -42,8 +43,8 @@ def is_json_object(column: str) -> Column:
 
 def json_key_count(column: str) -> Column:
     """Count the top-level keys of a JSON object; null for any other text."""
-    keys = F.map_keys(_parse_object(column, "map<string, string>"))
-    return F.array_size(F.array_distinct(keys)).cast("long")
+    members = json_object_sql(column, "map<string, string>")
+    return F.expr(f"bigint(array_size(array_distinct(map_keys({members}))))")
 
 
 def json_integer(value: Column | str) -> Column:

@@ -23,6 +23,8 @@ from leadloom.operators.skew import find_hot_keys, shuffle_partitions
 from leadloom.session import materialize
 
 _SLICE = "_slice"
+# A pass over slices reads its input twice and so doubles the plan, which is cut after this many.
+_PASSES_PER_PLAN = 3
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ class Timeline:
     order: Sequence[str]
     whole: DataFrame
     sliced: DataFrame | None = None
-    one_slice_per_task: bool = False
+    passes: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -100,18 +102,20 @@ class Timeline:
             {name: r.combine(r.over(r.value, self.keys, self.order), F.lit(None)) for name, r in columns.items()}
         )
         sliced = None if self.sliced is None else self._run_across_slices(columns)
-        return replace(self, whole=whole, sliced=sliced, one_slice_per_task=True)
+        return replace(self, whole=whole, sliced=sliced, passes=self.passes + 1)
 
     def _run_across_slices(self, columns: Mapping[str, Running]) -> DataFrame:
-        part = [*self.keys, _SLICE]
+        part, rows = [*self.keys, _SLICE], self.sliced
+        starts_afresh = self.passes % _PASSES_PER_PLAN == 0
+        if starts_afresh and self.passes:
+            rows = materialize(rows)
         carries = (
-            self.sliced.groupBy(*part)
+            rows.groupBy(*part)
             .agg(*(r.aggregate(r.value).alias(name) for name, r in columns.items()))
             .select(*part, *(r.over(name, self.keys, [_SLICE]).alias(name) for name, r in columns.items()))
             .dropna(how="all", subset=list(columns))
         )
-        rows = self.sliced
-        if not self.one_slice_per_task:
+        if starts_afresh:
             rows = rows.repartitionById(shuffle_partitions(rows), _SLICE)
         # Only one group can run across a cut, so there are at most two carries per shuffle partition.
         return lookup(rows, F.broadcast(carries), part, nulls_match=True).withColumns(

@@ -52,9 +52,9 @@ def score_by_quantiles(
     else:
         with_edges = profiles.withColumn("_edges", overall(picked, edges))
 
-    below = {m: [f"_edges.{m}[{k}] < struct({m} AS value, {customer})" for k in range(quantiles)] for m in MEASURES}
-    below["recency"] = [f"_edges.recency[{k}].value < recency" for k in range(quantiles)]
-    return _with_scores(with_edges, below, quantiles).drop("_edges")
+    buckets = {m: _bucket(f"_edges.{m}", f"struct({m} AS value, {customer})") for m in ("frequency", "monetary")}
+    buckets["recency"] = _bucket("_edges.recency.value", "recency")
+    return _with_scores(with_edges, buckets, quantiles).drop("_edges")
 
 
 def score_by_approximate_quantiles(profiles: DataFrame, quantiles: int = 5, rank_error: float = 0.001) -> DataFrame:
@@ -67,8 +67,8 @@ def score_by_approximate_quantiles(profiles: DataFrame, quantiles: int = 5, rank
     lists = (f"percentile_approx(double({m}), array({fractions}), {round(1 / rank_error)}) AS {m}" for m in MEASURES)
     profiles = materialize(profiles)
     with_edges = profiles.withColumn("_edges", overall(profiles, F.expr(f"struct({', '.join(lists)})")))
-    below = {m: [f"_edges.{m}[{k}] < double({m})" for k in range(quantiles - 1)] for m in MEASURES}
-    return _with_scores(with_edges, below, quantiles).drop("_edges")
+    buckets = {m: _bucket(f"slice(_edges.{m}, 1, {quantiles - 1})", f"double({m})") for m in MEASURES}
+    return _with_scores(with_edges, buckets, quantiles).drop("_edges")
 
 
 def score_by_thresholds(profiles: DataFrame, thresholds: Mapping[str, Sequence[float | Decimal]]) -> DataFrame:
@@ -78,8 +78,9 @@ def score_by_thresholds(profiles: DataFrame, thresholds: Mapping[str, Sequence[f
     """
     if set(thresholds) != set(MEASURES):
         raise ValueError(f"thresholds must give edges for exactly {MEASURES}")
-    below = {m: [f"{Decimal(str(edge)):f} < {m}" for edge in thresholds[m]] for m in MEASURES}
-    return _with_scores(profiles, below, len(thresholds["recency"]) + 1)
+    edges = {m: ", ".join(f"{Decimal(str(edge)):f}" for edge in thresholds[m]) for m in MEASURES}
+    buckets = {m: _bucket(f"array({edges[m]})", m) for m in MEASURES}
+    return _with_scores(profiles, buckets, len(thresholds["recency"]) + 1)
 
 
 def _bucket_numbers(quantiles: int) -> range:
@@ -88,13 +89,16 @@ def _bucket_numbers(quantiles: int) -> range:
     return range(1, quantiles + 1)
 
 
-def _with_scores(profiles: DataFrame, below: Mapping[str, Sequence[str]], top_score: int) -> DataFrame:
-    """Add scores and segment, given per measure one SQL condition for each edge that may lie below."""
-    bucket = {m: " + ".join(["1L", *(f"int({condition})" for condition in below[m])]) for m in MEASURES}
+def _bucket(edges: str, value: str) -> Column:
+    """Number a value's bucket from 1, given SQL for the array of edges and for the value."""
+    return F.expr(f"1L + array_size(filter({edges}, _edge -> _edge < {value}))")
+
+
+def _with_scores(profiles: DataFrame, buckets: Mapping[str, Column], top_score: int) -> DataFrame:
     scores = {
-        "r_score": F.expr(f"{top_score + 1} - ({bucket['recency']})"),
-        "f_score": F.expr(bucket["frequency"]),
-        "m_score": F.expr(bucket["monetary"]),
+        "r_score": top_score + 1 - buckets["recency"],
+        "f_score": buckets["frequency"],
+        "m_score": buckets["monetary"],
     }
     combined = {
         "rfm_score": F.expr("100 * r_score + 10 * f_score + m_score"),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 MIN_ROWS_SETTING = "spark.leadloom.hotKeyMinRows"
 
 _DEFAULT_MIN_ROWS = 10_000
-_BUCKETS = 2**16
+_BUCKETS_PER_TASK = 256
+_MAX_BUCKETS = 2**16
 # Pieces are hashed to tasks and some collide, so they are made smaller than a task's share.
 _PIECES_PER_TASK = 4
 
@@ -47,13 +48,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     bucket rather than by key, which bounds what each task sends and what is collected.
     """
     least = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    partitions = shuffle_partitions(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(min(partitions * _BUCKETS_PER_TASK, _MAX_BUCKETS)))
     total, large = (
         rows.groupBy(bucket.alias("bucket"))
         .count()
         .selectExpr("sum(count)", f"collect_list(struct(bucket, count)) FILTER (WHERE count > {least})")
         .first()
     )
-    even_share = (total or 0) / shuffle_partitions(rows)
+    even_share = (total or 0) / partitions
     tasks = {number: math.ceil(count / even_share) for number, count in large if count > even_share}
     return HotKeys(bucket, tasks) if tasks else None

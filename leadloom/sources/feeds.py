@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.json_text import json_fields
+from leadloom.functions.json_text import json_fields, json_object_sql
 from leadloom.operators.joins import broadcast_if_small, lookup
 from leadloom.session import materialize
 
@@ -100,18 +100,15 @@ FEEDS = {feed.name: feed for feed in (CAMPAIGN_FEED, LEAD_FEED, EVENT_FEED)}
 
 def parse_records(feed: Feed, raw: DataFrame) -> DataFrame:
     """Add the table columns to each raw record, with `reason` and `missing_key` if it is bad."""
-    # The texts keep every value as it was sent. The variants add what text loses: a value's JSON
-    # type, and the difference between null and absent.
-    parsed = raw.withColumns(
-        {
-            "_texts": json_fields("payload", dict.fromkeys(feed.columns, "string")),
-            "_variants": json_fields("payload", dict.fromkeys(feed.columns, "variant")),
-        }
-    )
-    absent = {name: f"_texts.{name} IS NULL AND _variants.{name} IS NULL" for name in feed.columns}
+    # The keys tell an absent value from a null one. A variant, which keeps a value's JSON type, is
+    # costly to build and only parsed where a reader asks for it.
+    texts = json_fields("payload", dict.fromkeys(feed.columns, "string"))
+    parsed = raw.withColumns({"_texts": texts, "_keys": F.json_object_keys("payload")})
+    absent = {name: f"NOT array_contains(_keys, '{name}')" for name in feed.columns}
     columns = {}
     for name in feed.columns:
-        columns[name] = F.expr(feed.readers.get(name, _text)(f"_texts.{name}", f"_variants.{name}"))
+        variant = json_object_sql("payload", f"struct<{name}: variant>") + f".{name}"
+        columns[name] = F.expr(feed.readers.get(name, _text)(f"_texts.{name}", variant))
         if name in feed.defaults:
             columns[name] = F.when(F.expr(absent[name]), feed.defaults[name]).otherwise(columns[name])
 
@@ -121,7 +118,7 @@ def parse_records(feed: Feed, raw: DataFrame) -> DataFrame:
     return (
         parsed.withColumns({**columns, "missing_key": F.expr(f"CASE WHEN _texts IS NULL THEN NULL {missing} END")})
         .withColumn("reason", F.expr(f"CASE {reason} END"))
-        .drop("_texts", "_variants")
+        .drop("_texts", "_keys")
     )
 
 

@@ -22,9 +22,8 @@ def test_the_clean_log_and_its_quarantine_account_for_every_row(spark, awkward,
     events = read_table(spark, awkward, "lead_events")
     jobs.publish_clean_log(log(spark, ("L1", "earlier run", "1999-01-01")), str(tmp_path))
     tables = jobs.publish_clean_log(events, str(tmp_path))
-    assert tables.read("events").groupBy().sum("copies").first()[0] + tables.read(
-        "quarantine"
-    ).count() == events.count()
+    kept = tables.read("events").groupBy().sum("copies").first()[0]
+    assert kept + tables.read("quarantine").count() == events.count()
     assert set(rows_of(tables.read("quarantine"), "reason")) == {("no_lead",), ("bad_time",)}
     assert Path(tables.folders("events")[0], "event_date=2024-03-10").is_dir()
 

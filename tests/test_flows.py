@@ -41,9 +41,11 @@ def inputs(spark):
         sent("fresh", 10, 1),
     )
     rules = [(1, "acknowledge", "form_submit", "email_sent", 60), (2, "call", "form_submit", "sales_call", 60)]
-    return frame(spark, "lead_id string, stage string, created_at string", leads), frame(
-        spark, "lead_events", events
-    ), frame(spark, "flow_rules", rules)
+    return (
+        frame(spark, "lead_id string, stage string, created_at string", leads),
+        frame(spark, "lead_events", events),
+        frame(spark, "flow_rules", rules),
+    )
 
 
 def test_each_lead_gets_one_decision_and_every_step_is_logged(inputs, tmp_path):

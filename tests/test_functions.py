@@ -40,9 +40,8 @@ def test_whole_days_round_down_and_ignore_daylight_saving(spark):
     expected = {
         reference - timedelta(hours=hours): days for hours, days in {1: 0, -1: -1, 0: 0, 24: 1, 47: 1, -24: -1}.items()
     }
-    assert evaluate(
-        spark, "timestamp_ntz", expected, times.whole_days_between("x", times.time_literal(reference))
-    ) == expected
+    found = evaluate(spark, "timestamp_ntz", expected, times.whole_days_between("x", times.time_literal(reference)))
+    assert found == expected
 
 
 def test_time_literals_are_utc(spark):

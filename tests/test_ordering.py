@@ -58,6 +58,14 @@ def test_running_values_pass_over_slices_that_a_filter_emptied(table, rows):
     )
 
 
+def test_many_passes_can_build_on_one_another(table, rows):
+    timeline = Timeline.of(table.selectExpr("key", "n", "n AS back0"), ["key"], ["n"])
+    for distance in range(5):
+        timeline = timeline.with_running(**{f"back{distance + 1}": max_before(f"back{distance}")})
+    expected = [(row[1], group[i - 5][1] if i >= 5 else None) for group in groups(rows) for i, row in enumerate(group)]
+    assert rows_of(timeline.rows(), "n", "back5") == sorted(expected)
+
+
 def test_a_hot_group_is_cut_into_even_slices(table, rows):
     sizes = Timeline.of(table, ["key"], ["n"]).sliced.groupBy("key", "_slice").count()
     assert max(row["count"] for row in sizes.collect()) < len(rows) / 5

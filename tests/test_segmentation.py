@@ -96,7 +96,7 @@ def test_equal_recencies_share_a_score_and_a_lone_customer_has_one(spark):
     assert scores == [(0, 511), (1, 522), (2, 533), (3, 544), (4, 155), (7, 511)]
 
 
-@pytest.mark.parametrize(("customers", "quantiles"), [(2, 4), (33, 4), (102, 5), (258, 8), (12, 1)])
+@pytest.mark.parametrize(("customers", "quantiles"), [(2, 4), (33, 4), (102, 5), (258, 8), (300, 100), (12, 1)])
 def test_scores_equal_pandas_quantile_cuts(spark, like_a_cluster, customers, quantiles):
     draw = random.Random(customers)
     rows = [
@@ -113,9 +113,8 @@ def test_scores_equal_pandas_quantile_cuts(spark, like_a_cluster, customers, qua
     profiles = frame(
         spark, "id bigint, recency bigint, frequency bigint, monetary double", draw.sample(rows, customers)
     )
-    assert rows_of(
-        scoring.score_by_quantiles(profiles, quantiles, "id"), "id", "r_score", "f_score", "m_score"
-    ) == list(expected)
+    found = rows_of(scoring.score_by_quantiles(profiles, quantiles, "id"), "id", "r_score", "f_score", "m_score")
+    assert found == list(expected)
 
 
 @pytest.mark.parametrize(

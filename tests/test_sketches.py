@@ -99,9 +99,8 @@ def test_stored_days_combine_and_ignore_repeats_when_sketches_are_full(crowd, tm
 
 
 def test_overlap_and_heavy_hitters_when_sketches_are_full(spark, crowd):
-    [overlap] = sketches.channel_overlap(
-        frame(spark, "campaign_id string, channel string", [("A", "a"), ("B", "b")]), crowd
-    ).collect()
+    campaigns = frame(spark, "campaign_id string, channel string", [("A", "a"), ("B", "b")])
+    [overlap] = sketches.channel_overlap(campaigns, crowd).collect()
     assert overlap[2:] == (about(125_000), about(125_000), about(200_000), pytest.approx(50_000, abs=6000))
     assert rows_of(sketches.heavy_hitters(crowd), "dimension", "item") == [
         ("campaign_id", "A"), ("campaign_id", "B"), ("url", "home")
