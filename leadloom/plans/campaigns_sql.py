@@ -10,7 +10,8 @@ _COHORT = f"strftime({utc('created_at')}, '%Y-%m')"
 
 def channels_of(campaigns: str, leads: str, spend_basis: str) -> str:
     """SQL for the channel report over two tables or subqueries."""
-    spend = f"sum({_SPEND})"
+    # A compensated sum: adding the same spend once per lead drifts enough to tip a half cent.
+    spend = f"fsum({_SPEND})"
     if spend_basis == "campaign":
         spend = f"(SELECT {spend} FROM {campaigns} own WHERE own.channel IS NOT DISTINCT FROM c.channel)"
     return f"""

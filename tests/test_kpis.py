@@ -8,6 +8,7 @@ import pytest
 from leadloom.jobs.kpi_report import publish_kpis, run_kpi_report
 from leadloom.operators import kpis
 from leadloom.plans import campaigns_sql, store_sql
+from leadloom.sources.inputs import read_tables
 from tests.builders import frame
 from tests.support import assert_matches_sql, rows_of
 
@@ -46,6 +47,11 @@ def test_channel_spend_counts_per_lead_or_per_campaign(campaigns, leads):
     ]
 
 
+def test_a_cost_that_lies_on_half_a_cent_goes_to_the_even_cent(spark, medium_tables):
+    report = kpis.channel_performance(*read_tables(spark, medium_tables, "campaigns", "leads"))
+    assert_matches_sql(report, medium_tables, campaigns_sql.CHANNELS_BY_JOINED_SPEND)
+
+
 def test_the_funnel_counts_current_stages_only(leads):
     expected = [("new", 1, 1, 0), ("mql", 2, 2, -100), ("sql", 3, 0, 100), ("opportunity", 4, 0, 0), ("won", 5, 2, 0)]
     assert kpis.funnel_metrics(leads).collect() == expected
