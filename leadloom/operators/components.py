@@ -1,15 +1,17 @@
 """Connected components of a graph given as a table of edges.
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020). In each pass every node moves to whichever of itself and its neighbours draws
-the lowest number, and the edges are redrawn between the nodes that remain. Whatever its shape, the
-graph loses a steady share of its nodes, so even a very long chain takes few passes. A pass is one
-aggregation and two salted joins, so a node with millions of edges never gathers them in one task.
+analysis", ICDE 2020), sped up by union-find. In each pass every task merges what its own edges
+connect, under the node that draws the lowest number. A node that several tasks saw ties their
+roots together, and those ties are the edges of the next pass. Whatever its shape, the graph loses
+a steady share of its nodes and never gains edges. A task reports a node once per block of edges,
+so a node with millions of edges never gathers them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,23 +21,23 @@ from pyspark.sql import functions as F
 from leadloom.operators.joins import salted_lookup
 from leadloom.session import materialize_as_table, scratch_path
 
+# The Arrow batches of edges that a task holds at a time.
+_BATCHES_PER_BLOCK = 100
 
-def connected_components(edges: DataFrame, finish_below: int = 1_000_000) -> DataFrame:
-    """Label every `node` of the text columns `a` and `b` with a `component`, which is one of its nodes.
 
-    An edge from a node to itself makes it known without connecting it. Once contraction has left
-    fewer than `finish_below` edges, by an exact count, one task resolves that remainder instead of
-    the cluster making more passes over next to nothing.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every `node` of the non-null columns `a` and `b` with a `component`, which is one of its nodes.
+
+    An edge from a node to itself makes it known without connecting it.
     """
     folder = scratch_path(edges.sparkSession, "components")
-    edges = materialize_as_table(edges.select("a", "b").distinct(), f"{folder}/edges")
     passes: list[DataFrame] = []
-    while not passes or edges.count() >= max(finish_below, 1):
-        number = len(passes)
-        passes.append(materialize_as_table(_lowest_neighbours(edges, number), f"{folder}/moves-{number}"))
-        edges = materialize_as_table(_contracted(edges, passes[-1]), f"{folder}/edges-{number}")
+    while not passes or not edges.isEmpty():
+        merged = materialize_as_table(_merged(edges, seed=len(passes)), f"{folder}/pass-{len(passes)}")
+        passes.append(merged.select("node", "target"))
+        edges = merged.selectExpr("explode(other_roots) AS a", "target AS b")
 
-    labels = _resolved_in_one_task(edges)
+    labels = passes.pop().withColumnRenamed("target", "component")
     for moves in reversed(passes):
         onward = labels.withColumnRenamed("node", "target")
         followed = salted_lookup(moves, onward, "target", spread_by="node")
@@ -52,30 +54,36 @@ def relabel_edges(edges: DataFrame, nodes: DataFrame, label: str) -> DataFrame:
     return relabelled.selectExpr("new_a AS a", "new_b AS b")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each `node` the `target` with the lowest draw among itself and its neighbours."""
-    lower_end = f"least(struct(xxhash64({seed}, a) AS draw, a AS node), struct(xxhash64({seed}, b) AS draw, b AS node))"
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS lower_end")
-    return ends.groupBy("node").agg(F.expr("min(lower_end).node AS target"))
-
-
-def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    redrawn = relabel_edges(edges.where("a != b"), moves, "target").where("a != b")
-    return redrawn.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _resolved_in_one_task(edges: DataFrame) -> DataFrame:
-    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-        a, b = ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    return edges.coalesce(1).mapInArrow(resolve, "node string, component string")
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the sets of each `a[i]` and `b[i]`. `root` names every index's set by its lowest member."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _merged(edges: DataFrame, seed: int) -> DataFrame:
+    """Give each `node` the lowest-drawing of its roots as `target`, and its `other_roots`."""
+    kind = edges.schema["a"].dataType.simpleString()
+    lowest = f"array_min(transform(roots, root -> struct(xxhash64({seed}, root) AS draw, root AS root))).root"
+    return (
+        edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_draw", f"xxhash64({seed}, b) AS b_draw")
+        .mapInArrow(_roots_by_block, f"node {kind}, root {kind}")
+        .groupBy("node")
+        .agg(F.collect_set("root").alias("roots"))
+        .withColumn("target", F.expr(lowest))
+        .selectExpr("node", "target", "array_remove(roots, target) AS other_roots")
+    )
+
+
+def _roots_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while block := list(islice(batches, _BATCHES_PER_BLOCK)):
+        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in block]).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        draws = np.empty(len(ends.dictionary), np.int64)
+        draws[codes] = np.concatenate([batch[draw] for draw in ("a_draw", "b_draw") for batch in block])
+        by_draw = np.argsort(draws)
+        nodes = ends.dictionary.take(by_draw)
+        root = unite(np.arange(len(nodes)), *np.argsort(by_draw)[codes].reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})

@@ -21,12 +21,14 @@ def components_by_merging_sets(edges):
     return set(holder.values())
 
 
-@pytest.mark.parametrize("finish_below", [0, 50, 10_000])
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark, finish_below):
+@pytest.mark.parametrize("partitions, least_passes", [(1, 1), (24, 3)])
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, like_a_cluster, partitions, least_passes):
     draw = random.Random(3)
     edges = [(f"chain{i}", f"chain{i + 1}") for i in range(400)] + [("hub", f"spoke{i}") for i in range(300)]
     edges += [(f"n{draw.randrange(500)}", f"n{draw.randrange(500)}") for _ in range(250)] + [("alone", "alone")]
-    labels = connected_components(frame(spark, "a string, b string", edges), finish_below).toPandas()
+    labelled = connected_components(frame(spark, "a string, b string", edges).repartition(partitions))
+    assert any(f"/pass-{least_passes - 1}/" in path for path in labelled.inputFiles())
+    labels = labelled.toPandas()
     assert labels.node.is_unique
     assert {frozenset(nodes) for _, nodes in labels.groupby("component").node} == components_by_merging_sets(edges)
 
