@@ -114,15 +114,15 @@ class SpanModel:
 
 
 def fit_span_model(examples: DataFrame, max_candidates: int = 50_000) -> SpanModel:
-    """Learn from texts whose personal data is marked in `spans`, an array of structs with `start` and `end`.
+    """Learn from texts whose personal data is marked in `spans`, structs of `kind`, `start` and `end`.
 
     A candidate is right if it equals a marked span. The trees are fitted on at most `max_candidates`
     from three quarters of the texts. The thresholds are set on all candidates of the other quarter,
     and are 0.5 for a kind that has none.
     """
-    is_marked = "exists(spans, span -> span.start = candidate.start AND span.end = candidate.end)"
+    same = " AND ".join(f"span.{field} = candidate.{field}" for field in ("kind", "start", "end"))
     candidates = examples.selectExpr("xxhash64(text) AS draw", "spans", f"explode({_candidates()}) AS candidate")
-    candidates = candidates.withColumn("label", F.expr(f"int(coalesce({is_marked}, false))"))
+    candidates = candidates.withColumn("label", F.expr(f"int(coalesce(exists(spans, span -> {same}), false))"))
     names = [f"candidate.features.{name}" for name in _features(KINDS[0])]
     sample = candidates.where("pmod(draw, 4) > 0").orderBy("draw", "candidate").limit(max_candidates)
     table = np.array(sample.select("label", *names).collect(), np.int64).reshape(-1, len(names) + 1)

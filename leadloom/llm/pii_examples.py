@@ -26,49 +26,49 @@ _ALPHABETS = {
 
 @dataclass(frozen=True)
 class _Case:
-    is_personal: bool
+    kind: str | None
     phrases: tuple[str, ...]
     masks: tuple[str, ...]
 
 
 _PLAIN = ("{}", "{},", "({})", "{}.")
 _HARMLESS = ("order {}", "Invoice no. {}", "ISBN {}", "serial: {}", "tracking number {}", "ref={}", "total {}")
-_NUMBERS = ("#########", "##########", "###########", "#############", "9###############")
-_CODES = ("%" * 18, "%" * 32, "%" * 40, "*" * 24, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")
+_CODES = ("%" * 18, "%" * 32, "%" * 40, "*" * 24, "&" * 20, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")
 _CASES = (
     # Formats that speak for themselves.
-    _Case(True, (*_PLAIN, "mail {}"), ("?????.##@?????.example", "???? [at] ????? [dot] example", "???(at)????.test")),
-    _Case(True, (*_PLAIN, "client {}"), ("1#.1##.#.##", "2001:db8:%%%%:%%%:%%%%:%%:%%%%:%%%%", "2001:db8::%%%%:%%%")),
-    _Case(True, (*_PLAIN, "card {}"), ("4##############!", "5### #### #### ###!", "4###.####.####.###!")),
-    _Case(True, (*_PLAIN, "Tel. {}"), ("+1 (###) ###-####", "(###) ###-####", "###-###-####", "+## ## #### ####")),
-    _Case(True, (*_PLAIN, "SSN {}"), ("###-##-####",)),
-    _Case(True, (*_PLAIN, "IBAN {}"), ("DE## #### #### #### #### ##", "GB##^^^^##############")),
-    _Case(True, (*_PLAIN, "key {}"), ("AKIA" + "&" * 16, "AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk_live_" + "*" * 24)),
+    _Case("email", (*_PLAIN, "mail {}"), ("?????.##@?????.example", "???? [at] ????? [dot] test", "???(at)????.test")),
+    _Case("ip", (*_PLAIN, "client {}"), ("1#.1##.#.##", "2001:db8:%%%%:%%%:%%%%:%%:%%%%:%%%%", "2001:db8::%%%%:%%%")),
+    _Case("card", (*_PLAIN, "card {}"), ("4##############!", "5### #### #### ###!", "4###.####.####.###!")),
+    _Case("phone", (*_PLAIN, "Tel. {}"), ("+1 (###) ###-####", "(###) ###-####", "###-###-####", "+## ## #### ####")),
+    _Case("national_id", (*_PLAIN, "SSN {}"), ("###-##-####",)),
+    _Case("bank_account", (*_PLAIN, "IBAN {}"), ("DE## #### #### #### #### ##", "GB##^^^^##############")),
+    _Case("secret", (*_PLAIN, "key {}"), ("AKIA" + "&" * 16, "AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk_" + "*" * 24)),
     # Formats that are personal only where the words before them say so.
-    _Case(True, ("call {}", "Phone: {}", "mobile number {}"), ("##########", "0### #######", "###.###.####")),
-    _Case(True, ("SSN: {}", "social security number {}"), ("#########", "### ## ####")),
-    _Case(True, ("password={}", 'token = "{}"', "api_key: {}", "secret='{}'"), (*_CODES, "*" * 10, "??????##")),
-    _Case(False, (*_PLAIN, *_HARMLESS), _NUMBERS),
-    _Case(False, (*_PLAIN, "commit {}", "checksum: {}", 'id="{}"', "/files/{}/"), _CODES),
-    _Case(False, _HARMLESS, ("###-###-####", "###-##-####", "^^##############", "9###-####-####-####")),
+    _Case("phone", ("call {}", "Phone: {}", "mobile number {}"), ("##########", "0### #######", "###.###.####")),
+    _Case("national_id", ("SSN: {}", "social security number {}"), ("#########", "### ## ####")),
+    _Case("secret", ("password={}", 'token = "{}"', "api_key: {}", "secret='{}'"), (*_CODES, "*" * 10, "??????##")),
+    _Case(None, _PLAIN, tuple("#" * digits for digits in range(9, 20))),
+    _Case(None, _HARMLESS, ("#" * 10, "#" * 13, "###-###-####", "###-##-####", "^^" + "#" * 14, "####-####-####-####")),
+    _Case(None, (*_PLAIN, "commit {}", "checksum: {}", 'id="{}"', "/files/{}/"), _CODES),
     # Dates, times, amounts, versions and plain words.
-    _Case(False, _PLAIN, ("20##-0#-1#", "1#:##:##", "### ### ###", "#.#########", "19##-20##", "+#.## ##", "##")),
-    _Case(False, (*_PLAIN, "version {}", "build {}"), ("1#.#.9###.##", "3##.4##.###.###")),
-    _Case(False, ("note: {}", "name={}", 'title="{}"'), ("????????", "^??????", "^???????-^?????????", "######")),
+    _Case(None, _PLAIN, ("20##-0#-1#", "1#:##:##", "### ### ###", "#.#########", "19##-20##", "+#.## ##", "##")),
+    _Case(None, (*_PLAIN, "version {}", "build {}"), ("1#.#.9###.##", "3##.4##.###.###")),
+    _Case(None, ("note: {}", "name={}", 'title="{}"'), ("????????", "^??????", "^???????-^?????????", "######")),
+    _Case(None, (*_PLAIN, "the key {}"), ("^" * 16, "^" * 20, "^" * 26, "^" + "?" * 15, "^" + "?" * 22)),
 )
 
 
-def starter_examples(spark: SparkSession, per_case: int = 150, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, per_case: int = 120, seed: int = 0) -> DataFrame:
     """Make short texts with their marked `spans`: personal data in usual forms, and things that only look like it."""
     draw = random.Random(seed)
     rows = []
     for case in _CASES:
         for _ in range(per_case):
-            before, after = draw.choice(case.phrases).split("{}")
-            before, value = f"{_filled('?' * draw.randint(2, 9), draw)} {before}", _filled(draw.choice(case.masks), draw)
-            spans = [{"start": len(before), "end": len(before) + len(value)}] if case.is_personal else []
-            rows.append({"text": f"{before}{value}{after} {_filled('????', draw)}", "spans": spans})
-    return constant_table(spark, rows, "text string, spans array<struct<start int, end int>>")
+            before, after = f"{_filled('?' * draw.randint(2, 9), draw)} {draw.choice(case.phrases)} and".split("{}")
+            value = _filled(draw.choice(case.masks), draw)
+            span = {"kind": case.kind, "start": len(before), "end": len(before) + len(value)}
+            rows.append({"text": before + value + after, "spans": [span] if case.kind else []})
+    return constant_table(spark, rows, "text string, spans array<struct<kind string, start int, end int>>")
 
 
 def _filled(mask: str, draw: random.Random) -> str:

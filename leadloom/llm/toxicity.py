@@ -2,7 +2,7 @@
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
 document is compressed with both, and counts as toxic if the toxic dictionary saves enough bytes
-more. Held-out labels calibrate how many bytes are enough, and turn the count into a probability.
+more. Held-out labels calibrate how many bytes are enough, and turn the savings into a probability.
 
 Raw text gives a weak signal, since a few abusive words drown in chance matches of syllables. Two
 steps remove that noise. Text is compressed as *stems*: fixed-width codes of each word's first few
@@ -12,6 +12,7 @@ cut down to the stems that tell it from the other class.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,39 +22,42 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.expressions import TEXT
+from leadloom.llm.expressions import TEXT, unused_name
 from leadloom.session import stage
 
 _STEM_BYTES = np.array([4, 5, 6, 8])
 _CODE_BYTES = 8
-_WINDOW_BYTES = 32 * _CODE_BYTES
+_WINDOW_BYTES = 64 * _CODE_BYTES
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 # Savings, in bytes per window, among which calibration chooses.
-_SAVINGS = (2, 3, 4, 6, 9, 14)
+_SAVINGS = (1, 2, 4, 6, 9)
 # zstandard stores a block as it is unless it shrinks by some margin. This ending provides the margin.
 _PADDING = bytes(32)
 
 _DICTIONARY_BYTES = 2**17
 _MAX_TELLING_STEMS = 20_000
 _STEMS_PER_EXAMPLE = 64
-# A telling stem is this many times likelier in its class, and its log-likelihood ratio is at least so high.
-_MIN_LIFT = 12
-_MIN_EVIDENCE = 5
+# How often one training document can count towards a stem's density.
+_MAX_REPEATS = 8
+# A telling stem is this many times denser in its class, and its log-likelihood ratio is at least so high.
+_MIN_LIFT = 20
+_MIN_EVIDENCE = 6
+# The share of its weight that a document keeps each time one of its stems is chosen.
+_WEIGHT_KEPT = 0.75
 _CALIBRATION_FOLDS = 5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two dictionaries, the bytes a toxic window must save, and the logistic curve over the evidence."""
+    """The two dictionaries, the bytes a toxic window must save, and the logistic weights of the evidence."""
 
     toxic: bytes
     ordinary: bytes
     min_saving: int
-    intercept: float
-    slope: float
+    weights: Sequence[float]
 
 
-def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_per_class: int = 10_000) -> ToxicityModel:
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_per_class: int = 5000) -> ToxicityModel:
     """Learn from the documents that `labels` marks, by `doc_id`, with `toxic` 0 or 1.
 
     The dictionaries are trained on at most `max_per_class` documents of each class, drawn by a hash
@@ -73,17 +77,17 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_per_class: i
     sample = texts.join(F.broadcast(ordinary_ids.union(toxic_ids)), "doc_id")
     ordinary, toxic = map(_trained_dictionary, _telling_texts(sample))
 
-    measured = texts.where(calibrates).select("doc_id", _evidence(toxic, ordinary, _SAVINGS).alias("evidence"))
+    measured = texts.where(calibrates).select("doc_id", _savings(toxic, ordinary, _SAVINGS).alias("savings"))
     tallies = (
         measured.join(labels.where(calibrates), "doc_id")
-        .selectExpr("posexplode(evidence) AS (choice, level)", "toxic")
-        .groupBy("choice", F.round("level", 2), "toxic")
+        .selectExpr("posexplode(savings.totals) AS (choice, saved)", "savings.windows", "toxic")
+        .groupBy("choice", "toxic", *(F.round(term, 1) for term in _evidence(F.col("saved"), F.col("windows"))))
         .count()
     )
-    tallies = np.array(sorted(tallies.collect()), float).reshape(-1, 4)
-    curves = [_logistic_curve(*tallies[tallies[:, 0] == choice, 1:].T) for choice in range(len(_SAVINGS))]
-    (_, intercept, slope), min_saving = min(zip(curves, _SAVINGS))
-    return ToxicityModel(toxic, ordinary, min_saving, intercept, slope)
+    tallies = np.array(sorted(tallies.collect()), float).reshape(-1, 5)
+    curves = [_logistic_curve(tallies[tallies[:, 0] == choice, 1:]) for choice in range(len(_SAVINGS))]
+    (_, *weights), min_saving = min(zip(curves, _SAVINGS))
+    return ToxicityModel(toxic, ordinary, min_saving, weights)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -91,8 +95,11 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text scores like any other without a toxic window, and equal texts score the same.
     """
-    evidence = _evidence(model.toxic, model.ordinary, [model.min_saving])[0]
-    return documents.withColumn("score", 1 / (1 + F.exp(-model.intercept - model.slope * evidence)))
+    name = unused_name()
+    # The generator keeps a later filter on the score from compressing every text a second time.
+    measured = documents.withColumn(name, F.explode(F.array(_savings(model.toxic, model.ordinary, [model.min_saving]))))
+    terms = (F.lit(1), *_evidence(F.col(name)["totals"][0], F.col(name)["windows"]))
+    return measured.withColumn("score", 1 / (1 + F.exp(-sum(map(operator.mul, terms, model.weights))))).drop(name)
 
 
 def stems(text: str) -> np.ndarray:
@@ -112,20 +119,28 @@ def stems(text: str) -> np.ndarray:
 def _telling_texts(sample: DataFrame) -> list[list[np.ndarray]]:
     """Reduce the ordinary and the toxic documents of a bounded sample to their most telling stems."""
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("codes array<long>, densities array<float>")
     def distinct_stems(texts: pa.Array) -> pa.Array:
-        return pa.array([np.unique(stems(text.as_py())) for text in texts], pa.list_(pa.int64()))
+        counted = [np.unique(stems(text.as_py()), return_counts=True) for text in texts]
+        densities = [np.minimum(counts, _MAX_REPEATS) / np.sqrt(counts.sum() + 100) for _, counts in counted]
+        codes = pa.array([codes for codes, _ in counted], pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([codes, pa.array(densities, pa.list_(pa.float32()))], ["codes", "densities"])
 
     sample = stage(sample.select("doc_id", "toxic", distinct_stems(F.expr(TEXT)).alias("stems")), "toxicity-sample")
     toxic, total = sample.selectExpr("count_if(toxic = 1) + 1D", "count(*) + 2D").first()
-    occurrences = sample.selectExpr("doc_id", "toxic", "explode(stems) AS stem")
+    occurrences = sample.selectExpr("*", "inline(arrays_zip(stems.codes, stems.densities)) AS (stem, density)")
     telling = (
         occurrences.groupBy("stem")
-        .agg(F.sum("toxic").alias("in_toxic"), F.count("*").alias("seen"))
+        .agg(
+            F.count("*").alias("seen"),
+            F.sum("toxic").alias("in_toxic"),
+            F.expr("sum(toxic * density) / sum(density) AS toxic_part"),
+        )
         .withColumn("toxic", F.expr(f"int(in_toxic / seen > {toxic / total}D)"))
         .withColumn("own", F.expr("if(toxic = 1, in_toxic, seen - in_toxic)"))
+        .withColumn("part", F.expr("if(toxic = 1, toxic_part, 1 - toxic_part)"))
         .withColumn("share", F.expr(f"if(toxic = 1, {toxic}D, {total - toxic}D) / {total}D"))
-        .where(f"own / share >= {_MIN_LIFT} * (seen - own + 0.5) / (1 - share)")
+        .where(f"part / share >= {_MIN_LIFT} * (1 - part) / (1 - share)")
         .selectExpr(
             "stem",
             "toxic",
@@ -136,15 +151,15 @@ def _telling_texts(sample: DataFrame) -> list[list[np.ndarray]]:
         .limit(_MAX_TELLING_STEMS)
     )
     strongest = f"slice(sort_array(collect_set(struct(evidence, stem)), false).stem, 1, {_STEMS_PER_EXAMPLE})"
-    reduced = occurrences.join(F.broadcast(telling), ["stem", "toxic"]).groupBy("doc_id", "toxic").agg(F.expr(strongest))
-    rows = sorted(reduced.collect())
+    told = occurrences.join(F.broadcast(telling), ["stem", "toxic"])
+    rows = sorted(told.groupBy("doc_id", "toxic").agg(F.expr(strongest)).collect())
     return [_without_passengers([np.array(own) for _, label, own in rows if label == kind]) for kind in (0, 1)]
 
 
 def _without_passengers(examples: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Drop the stems that only ride along with others, such as the rare words of a much-copied toxic text.
 
-    Stems are chosen greedily by the weight of their documents, and each choice halves that weight.
+    Stems are chosen greedily by the weight of their documents, and each choice lowers that weight.
     """
     if not examples:
         return []
@@ -153,7 +168,7 @@ def _without_passengers(examples: Sequence[np.ndarray]) -> list[np.ndarray]:
     weights, chosen = np.ones(len(examples)), np.zeros(len(codes), bool)
     while (support := np.bincount(stem, weights[owner]) * ~chosen).max() >= 1:
         chosen[support.argmax()] = True
-        weights[owner[stem == support.argmax()]] /= 2
+        weights[owner[stem == support.argmax()]] *= _WEIGHT_KEPT
     return [example[chosen[np.searchsorted(codes, example)]] for example in examples]
 
 
@@ -169,37 +184,43 @@ def _trained_dictionary(examples: Sequence[np.ndarray]) -> bytes:
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     """Use only a dictionary's content. Its entropy tables would make every window differ a little."""
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_DFAST, window_log=18, hash_log=17, chain_log=16, search_log=1, min_match=7
+        strategy=zstandard.STRATEGY_FAST, window_log=18, hash_log=18, min_match=7, target_length=1
     )
     content = zstandard.ZstdCompressionDict(b"\xff" * 16 + dictionary + b"\xff" * 16, zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
 
 
-def _evidence(toxic: bytes, ordinary: bytes, savings: Sequence[int]) -> Column:
-    """Weigh the windows that save each number of bytes. A long text needs more, as it meets more by chance."""
+def _savings(toxic: bytes, ordinary: bytes, thresholds: Sequence[int]) -> Column:
+    """Count a text's `windows`, and give as `totals` the bytes saved in those that reach each threshold."""
+    result = pa.struct({"windows": pa.int64(), "totals": pa.list_(pa.int64())})
 
-    @F.arrow_udf("array<double>")
-    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("windows long, totals array<long>")
+    def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         as_toxic, as_ordinary = _compressor(toxic), _compressor(ordinary)
 
-        def of_text(text: str) -> np.ndarray:
+        def of_text(text: str) -> tuple[int, list[int]]:
             coded = stems(text).tobytes()
             windows = (coded[at : at + _WINDOW_BYTES] + _PADDING for at in range(0, len(coded), _WINDOW_BYTES))
-            saved = np.array([len(as_ordinary(window)) - len(as_toxic(window)) for window in windows])
-            return np.log1p(10 * (saved[:, None] >= savings).sum(axis=0) / np.sqrt(len(saved) + 1))
+            saved = [len(as_ordinary(window)) - len(as_toxic(window)) for window in windows]
+            return len(saved), [sum(one for one in filter(None, saved) if one >= least) for least in thresholds]
 
         for texts in batches:
-            yield pa.array([of_text(text.as_py()) for text in texts], pa.list_(pa.float64()))
+            yield pa.array([of_text(text.as_py()) for text in texts], result)
+
+    return compare(F.expr(TEXT))
+
 
-    # The mark keeps the optimizer from scoring a text twice, once for a filter and once for the result.
-    return weigh.asNondeterministic()(F.expr(TEXT))
+def _evidence(saved: Column, windows: Column) -> tuple[Column, Column]:
+    """A text's length counts once it has a toxic window, since a long text meets more of them by chance."""
+    return F.log1p(saved / _CODE_BYTES), F.signum(saved) * F.log1p(windows)
 
 
-def _logistic_curve(levels: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float, float]:
-    """Return the loss, intercept and slope of the best fit. A weak prior decides where labels are few."""
-    prior, firmness = np.array([-3.0, 3.0]), 0.2
-    design, curve = np.column_stack([np.ones(len(levels)), levels]), prior
+def _logistic_curve(tallies: np.ndarray) -> tuple[float, ...]:
+    """Fit rows of label, evidence and count, and return the loss and weights. A weak prior helps if labels are few."""
+    labels, counts = tallies[:, 0], tallies[:, -1]
+    prior, firmness = np.array([-3.0, 6.0, -0.5]), 0.2
+    design, curve = np.column_stack([np.ones(len(tallies)), tallies[:, 1:-1]]), prior
 
     def loss(trial: np.ndarray) -> float:
         margins = design @ trial
@@ -208,6 +229,7 @@ def _logistic_curve(levels: np.ndarray, labels: np.ndarray, counts: np.ndarray)
     for _ in range(50):
         chances = np.exp(-np.logaddexp(0, -design @ curve))
         slope = design.T @ (counts * (chances - labels)) + firmness * (curve - prior)
-        step = np.linalg.solve(design.T * (counts * chances * (1 - chances)) @ design + firmness * np.eye(2), slope)
+        bend = design.T * (counts * chances * (1 - chances)) @ design + firmness * np.eye(len(prior))
+        step = np.linalg.solve(bend, slope)
         curve = min((curve - step / 2**halvings for halvings in range(12)), key=loss)
     return float(loss(curve)), *curve.tolist()

@@ -16,7 +16,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.functions.columns import sql_text
-from leadloom.llm.expressions import constant, constant_table, indices, let, with_fields
+from leadloom.llm.expressions import constant, constant_table, let, with_fields
 from leadloom.session import stage
 
 _GRAM_LENGTHS = (3, 4, 5)
@@ -57,7 +57,7 @@ class UrlModel:
     weights: Sequence[float]
 
 
-def fit_url_model(labelled: DataFrame, penalty: float = 0.003) -> UrlModel:
+def fit_url_model(labelled: DataFrame, penalty: float = 0.01) -> UrlModel:
     """Fit the model to all rows of `url` and `blocked`, which is boolean or 0 and 1.
 
     Rows with a null in either are ignored. If no n-gram is left to learn from, the model blocks nothing.
@@ -99,7 +99,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     return with_fields(pages, judged)
 
 
-def starter_urls(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
+def starter_urls(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
     """Make a small table of `url` and `blocked`, for use until URLs of one's own are labelled.
 
     The sites are made up. Both classes draw their subdomains, endings and paths alike, so that
@@ -111,9 +111,10 @@ def starter_urls(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataF
         blocked = number % 3 == 0
         words = _UNWANTED_WORDS if blocked else _ORDINARY_WORDS
         brand = "".join(draw.choices(string.ascii_lowercase, k=draw.randint(1, 7)))
-        name = draw.choice(("-", "")).join(draw.sample([draw.choice(words), draw.choice([brand, draw.choice(words)])], 2))
+        parts = [draw.choice(words), draw.choice([brand, draw.choice(words)])]
+        name = draw.choice(("-", "", ".")).join(draw.sample(parts, 2)) if number % 6 < 5 else brand
         host = draw.choice(("", "www.", "m.", "blog.")) + name + draw.choice((".com", ".net", ".org", ".info", ".de"))
-        path = draw.choice(("/", "/en/", "/de/", "/page/")) + draw.choice((draw.choice(words), str(number), "a.html"))
+        path = draw.choice(("/", "/en/", "/de/", "/page/")) + draw.choice((name, str(number), "index.html"))
         rows.append({"url": f"https://{host}{path}", "blocked": blocked})
     return constant_table(spark, rows, "url string, blocked boolean")
 
