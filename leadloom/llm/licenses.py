@@ -99,12 +99,12 @@ def license_notices(
     )
     wanted = [{"license": name, "shingles": sorted(set(own))} for (name, _), own in zip(templates, shingles)]
     verified = let(
-        "struct(own.license AS license, size(array_intersect(own.shingles, seen)) / size(own.shingles) AS containment,"
+        "struct(own.license AS license, size(array_compact(held)) / size(held) AS containment,"
         f" start + array_min(held) AS start_word, start + array_max(held) + {_SHINGLE_WORDS} AS end_word)",
         own=f"{constant(wanted, 'array<struct<license string, shingles array<string>>>')}[template]",
         words="split(passage, ' ')",
         seen=_shingles("words"),
-        held="transform(seen, (shingle, place) -> if(array_contains(own.shingles, shingle), place, NULL))",
+        held="transform(own.shingles, shingle -> int(nullif(array_position(seen, shingle), 0)) - 1)",
     )
     return (
         passages.selectExpr("doc_id", f"inline(array({verified}))")

@@ -32,11 +32,12 @@ _COST_OF_A_MISS = 3
 
 @dataclass(frozen=True)
 class Generator:
-    """A pattern that proposes spans of one kind."""
+    """A pattern that proposes spans of one kind, where it follows a match of `lead`."""
 
     kind: str
     pattern: str
     is_base: bool = False
+    lead: str = ""
 
 
 GENERATORS = (
@@ -51,7 +52,7 @@ GENERATORS = (
     Generator("national_id", r"\d(?<!\d\d)\d\d[ -]?\d\d[ -]?\d{4}(?!\d)"),
     Generator("bank_account", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]{4}){3,7}+(?: ?\d{1,3})?(?!\w)"),
     Generator("secret", r"(?<![\w-])(?=[\w-]{16})(?=[a-z_-]*+[A-Z\d])[\w-]++"),
-    Generator("secret", r"""(?<=[=:]|[=:] |[=:]["']|[=:] ["'])[^\s"',;/=:]{6,}+"""),
+    Generator("secret", r"""[^\s"',;/=:]{6,}+""", lead=r"""[=:] ?["']?"""),
 )
 
 # What a candidate of a kind must satisfy to be well formed, given its text `found` and its `digits`.
@@ -107,7 +108,7 @@ def _features(kind: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class SpanModel:
-    """SQL for the probability that a `candidate` is personal data, and the least one to redact for each kind."""
+    """SQL for the probability that a `candidate` is personal data, and for each kind the one it must exceed."""
 
     probability: str
     thresholds: Mapping[str, float]
@@ -142,7 +143,7 @@ def with_personal_spans(documents: DataFrame, model: SpanModel) -> DataFrame:
     Every row is handled on its own, whatever its other columns hold.
     """
     threshold = " ".join(f"WHEN '{kind}' THEN {value}D" for kind, value in model.thresholds.items())
-    is_selected = f"candidate.is_base OR {model.probability} >= CASE candidate.kind {threshold} END"
+    is_selected = f"candidate.is_base OR {model.probability} > CASE candidate.kind {threshold} END"
     rank = f"array_position(array({', '.join(map(sql_text, KINDS))}), one.kind)"
     widest_first = (
         "struct(one.start AS start, -one.end AS lack, NOT one.is_base AS is_added,"
@@ -173,21 +174,23 @@ def _candidates() -> str:
 
 def _proposals(generator: Generator) -> str:
     """List one generator's candidates. The lengths of its matches and of the gaps between them give their places."""
+    pattern = generator.lead + generator.pattern
     features = ", ".join(f"{value} AS {name}" for name, value in _features(generator.kind).items())
     candidate = let(
         f"struct('{generator.kind}' AS kind, ends[nth] - length(found) AS start, ends[nth] AS end,"
         f" {generator.is_base} AND features.well_formed = 1 AS is_base, features AS features)",
+        found=f"regexp_replace(hit, {sql_text('^' + generator.lead)}, '')",
         digits="regexp_replace(found, '[^0-9]', '')",
-        before=f"right(gaps[nth], {_CONTEXT_CHARACTERS})",
+        before=f"right(gaps[nth], {_CONTEXT_CHARACTERS}) || left(hit, length(hit) - length(found))",
         after="left(gaps[nth + 1], 2)",
         features=f"struct({features})",
     )
     placed = let(
-        f"transform(hits, (found, nth) -> {candidate})",
-        gaps=f"split(text, {sql_text(generator.pattern)})",
-        ends=running("transform(hits, (found, nth) -> length(gaps[nth]) + length(found))"),
+        f"transform(hits, (hit, nth) -> {candidate})",
+        gaps=f"split(text, {sql_text(pattern)})",
+        ends=running("transform(hits, (hit, nth) -> length(gaps[nth]) + length(hit))"),
     )
-    return let(f"if(size(hits) = 0, array(), {placed})", hits=matches(TEXT, generator.pattern))
+    return let(f"if(size(hits) = 0, array(), {placed})", hits=matches(TEXT, pattern))
 
 
 def _threshold(tallies: Sequence[tuple[int, int, int]]) -> float:

@@ -114,7 +114,7 @@ def with_measures(documents: DataFrame) -> DataFrame:
     function_words = ", ".join(map(sql_text, _FUNCTION_WORDS))
     measures = {
         "n_words": "size(words)",
-        "word_chars": "length(letters)",
+        "word_chars": "length(characters)",
         "n_symbols": _characters_in("[#*$%&|<>]"),
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": _repeated_words(),
@@ -129,7 +129,8 @@ def with_measures(documents: DataFrame) -> DataFrame:
         f"struct({', '.join(f'bigint({value}) AS {name}' for name, value in measures.items())})",
         lines=rf"filter(split({TEXT}, '\n'), line -> line RLIKE {sql_text(WORD)})",
         words=matches(TEXT, WORD),
-        letters="concat_ws('', words)",
+        characters="concat_ws('', words)",
+        marks=r"regexp_replace(characters, '\\p{Ll}+', '')",
     )
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     return with_fields(documents, counted).withColumn("base_failed", F.expr(base_failed))
@@ -167,18 +168,25 @@ def _likeliest_model(rules: Sequence[Rule], counts: Mapping[tuple, int], beliefs
 
 
 def _characters_in(character_class: str) -> str:
-    return f"length(concat_ws('', {matches('letters', character_class + '+')}))"
+    return f"length(concat_ws('', {matches('marks', character_class + '+')}))"
 
 
 def _repeated_words() -> str:
-    """Count the words in windows that occur twice. Hashes settle that there are none; else the windows are sorted."""
-    window = f"slice(words, start + 1, {_WINDOW_WORDS})"
-    has_twin = "one.phrase IN (get(sorted, place - 1).phrase, get(sorted, place + 1).phrase)"
+    """Count the words in windows that occur twice. Sorted hashes name the suspects, which are compared as text."""
+    hashes = "transform(words, word -> xxhash64(word))"
+    for width in (2**doubling for doubling in range(int(math.log2(_WINDOW_WORDS)))):
+        doubled = f"zip_with(halves, slice(halves, {width + 1}, size(halves)), (a, b) -> a ^ shiftleft(b, {width}))"
+        hashes = let(doubled, halves=hashes)
+    neighbours = "shiftright(get(keys, place - 1), 32), shiftright(get(keys, place + 1), 32)"
+    start = "int(key & 4294967295)"
+    window = f"struct(concat_ws(' ', slice(words, {start} + 1, {_WINDOW_WORDS})) AS phrase, {start} AS start)"
+    has_twin = "one.phrase IN (get(suspects, place - 1).phrase, get(suspects, place + 1).phrase)"
     newly_covered = f"least({_WINDOW_WORDS}, get(twins, place + 1) - start)"
-    covered = let(
+    return let(
         f"aggregate(transform(twins, (start, place) -> {newly_covered}), 0, (total, more) -> total + more)",
-        sorted=f"sort_array(transform(starts, start -> struct(concat_ws(' ', {window}) AS phrase, start AS start)))",
-        twins=f"sort_array(transform(filter(sorted, (one, place) -> {has_twin}), one -> one.start))",
+        whole=f"slice({hashes}, 1, greatest(size(words) - {_WINDOW_WORDS - 1}, 0))",
+        keys="sort_array(transform(whole, (code, place) -> coalesce(code & -4294967296 | place, 0)))",
+        suspects=f"sort_array(transform(filter(keys, (key, place) -> shiftright(key, 32) IN ({neighbours})),"
+        f" key -> {window}))",
+        twins=f"sort_array(transform(filter(suspects, (one, place) -> {has_twin}), one -> one.start))",
     )
-    all_differ = f"size(array_distinct(transform(starts, start -> xxhash64({window})))) = size(starts)"
-    return let(f"if({all_differ}, 0, {covered})", starts=indices(f"size(words) - {_WINDOW_WORDS - 1}"))
