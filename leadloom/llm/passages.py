@@ -160,7 +160,7 @@ def _tied_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     return (
         windows.join(holders.hint("shuffle_hash"), "signature")
         .where("doc_id != source_id OR root != source_place")
-        .selectExpr("doc_id", "source_id", "source_place - root AS shift", "first", "last")
+        .selectExpr("doc_id", "source_id", "source_place - root AS shift", "first", "last", "signature")
     )
 
 
@@ -177,12 +177,12 @@ def _first_holders(rows: DataFrame, key: str, place: str) -> DataFrame:
 def _candidates(tied: DataFrame, settings: PassageSettings) -> DataFrame:
     @F.arrow_udf("array<struct<source_id long, shift int, first int, last int, unsettled binary>>")
     def overlaps(documents: pa.Array) -> pa.Array:
-        table = np.column_stack(documents.flatten().flatten())
+        table = np.column_stack(documents.flatten().flatten()[:4])
         each = np.split(table, documents.value_lengths().to_numpy().cumsum())[:-1]
         return pa.array([list(_interval_join(windows.tolist(), settings)) for windows in each], pa.list_(_CANDIDATE))
 
-    by_document = tied.groupBy("doc_id").agg(F.expr("sort_array(collect_set(struct(source_id, shift, first, last))) AS w"))
-    return by_document.select("doc_id", F.inline(overlaps("w")))
+    windows = F.sort_array(F.collect_set(F.struct("source_id", "shift", "first", "last", "signature")))
+    return tied.groupBy("doc_id").agg(windows.alias("windows")).select("doc_id", F.inline(overlaps("windows")))
 
 
 def _interval_join(windows: Sequence[list[int]], settings: PassageSettings) -> Iterator[tuple]:
