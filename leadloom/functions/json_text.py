@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -9,16 +10,26 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.columns import sql_name, sql_text
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
+# No stored text can know this key, so none can imitate the envelope that it is read in.
+_SEAL = f"seal_{uuid.uuid4().hex[:16]}"
 
 
-def json_object_sql(column: str, schema: str) -> str:
-    """Give the SQL that reads text as a struct or map, which is null unless it is one whole JSON object."""
-    # Spark stops reading after the first complete value. Inside an envelope, anything that trails
-    # the object becomes a syntax error, as it should.
-    enveloped = f"""'[{{"value":' || {sql_name(column)} || '}}]'"""
-    envelope_schema = sql_text(f"array<struct<value: {schema}>>")
-    return f"get(from_json({enveloped}, {envelope_schema}, {_STRICT}), 0).value"
+def _object_sql(column: str, schema: str, result: str) -> str:
+    """Give SQL for `result`, in which `object` is the text read by `schema`. Null unless it is one whole JSON object."""
+    # Spark stops reading after the first complete value. So the text goes into a list ahead of a
+    # sealed object, which is the second and last element only if nothing trails the first.
+    sealed = f"""'{{"{_SEAL}":[' || {sql_name(column)} || ',{{"{_SEAL}":""}}]}}'"""
+    envelope = f"from_json({sealed}, {sql_text(f'{_SEAL} array<{schema}>, flaw string')}, {_STRICT})"
+    items = f"envelope.{_SEAL}"
+    is_whole = f"envelope.flaw IS NULL AND size({items}) = 2 AND get({items}, 1).{_SEAL} IS NOT NULL"
+    content = f"transform(array({envelope}), envelope -> if({is_whole}, get({items}, 0), NULL))"
+    return f"transform({content}, object -> if(object IS NULL, NULL, {result}))[0]"
+
+
+def json_variant_sql(column: str, key: str) -> str:
+    """Give the SQL that reads one top-level key of a JSON object, keeping its JSON type."""
+    return _object_sql(column, _struct_of({key: "variant"}), f"object.{sql_name(key)}")
 
 
 def json_fields(column: str, fields: Mapping[str, str]) -> Column:
@@ -27,8 +38,12 @@ def json_fields(column: str, fields: Mapping[str, str]) -> Column:
     `fields` maps each key to `string` or `variant`. A string field holds any other JSON value as
     its JSON text. A variant field keeps the JSON type.
     """
-    members = ", ".join(f"{sql_name(key)}: {kind}" for key, kind in fields.items())
-    return F.expr(json_object_sql(column, f"struct<{members}>"))
+    members = ", ".join(f"object.{sql_name(key)} AS {sql_name(key)}" for key in fields)
+    return F.expr(_object_sql(column, _struct_of(fields), f"struct({members})"))
+
+
+def _struct_of(fields: Mapping[str, str]) -> str:
+    return f"struct<{''.join(f'{sql_name(key)}: {kind}, ' for key, kind in fields.items())}{_SEAL}: string>"
 
 
 def may_hold_keys(column: str, keys: Iterable[str]) -> Column:
@@ -43,8 +58,7 @@ def is_json_object(column: str) -> Column:
 
 def json_key_count(column: str) -> Column:
     """Count the top-level keys of a JSON object; null for any other text."""
-    members = json_object_sql(column, "map<string, string>")
-    return F.expr(f"bigint(array_size(array_distinct(map_keys({members}))))")
+    return F.expr(_object_sql(column, "map<string, string>", "bigint(size(array_distinct(map_keys(object))))"))
 
 
 def json_integer(value: Column | str) -> Column:

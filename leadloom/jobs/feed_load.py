@@ -1,31 +1,34 @@
 """Loading feeds into the store over many runs, with each batch applied exactly once.
 
 A run commits the table changes, the quarantine, the ledger of loaded batches and the audit in one
-step. If it dies before that, nothing has happened, and the next run takes the same batches.
+step. If it dies before that, nothing has happened, and the next run takes the same batches. The
+feed streams keep the same ledger, so a store can be backfilled first and streamed to afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.times import time_literal
 from leadloom.operators.joins import lookup, stacked
+from leadloom.operators.ordering import Timeline, max_before
 from leadloom.session import materialize, run_together
-from leadloom.sources.feeds import FEEDS, Delivery, Feed, refusal_report
+from leadloom.sources.feeds import FEEDS, Delivery, refusal_report
 from leadloom.sources.store import QUARANTINE, Store, Write
-from leadloom.sources.tables import Append, Declare, publish
+from leadloom.sources.tables import Append, Change, Declare, publish
 
 LEDGER = "loaded_batches"
 AUDIT = "load_audit"
 
 _COUNTS = "records bigint, refused bigint, written bigint, rows_added bigint"
-_SCHEMAS = {
+LOAD_SCHEMAS = {
     LEDGER: f"feed string, batch_id bigint, received_date date, {_COUNTS}",
     AUDIT: f"feed string, received_date date, {_COUNTS}, table_rows bigint",
 }
@@ -33,11 +36,12 @@ _STARTING_ROWS = "rows_before_first_load"
 
 
 @dataclass(frozen=True)
-class _Load:
-    write: Write
-    refused: DataFrame
-    ledger: DataFrame
-    starting_rows: int
+class Load:
+    """A prepared load for `Store.commit`: the `writes` by feed, and the `records` and `progress` that go with them."""
+
+    writes: Mapping[str, Write]
+    records: Mapping[str, Change | DataFrame]
+    progress: Mapping[str, Any]
 
 
 def validate_feeds(feeds: Mapping[str, DataFrame], path: str) -> DataFrame:
@@ -56,49 +60,55 @@ def load_feeds(store: Store, feeds: Mapping[str, DataFrame], until: datetime | N
     The audit has a row per feed and day of receipt. `written` includes records that a later one
     replaced, `rows_added` counts those that made a new row, and `table_rows` is the running size.
     """
+    store.tables.refresh()
     if LEDGER not in store.tables:
-        store.tables.commit({name: Declare(schema) for name, schema in _SCHEMAS.items()})
-    preparations = {name: partial(_prepare, store, FEEDS[name], raw, until) for name, raw in feeds.items()}
-    loads = {name: load for name, load in run_together(store.spark, preparations).items() if load is not None}
-    if loads:
-        starting_rows = store.tables.progress(_STARTING_ROWS, {}) | {name: loads[name].starting_rows for name in loads}
-        entries = stacked(load.ledger for load in loads.values())
-        records = {
-            QUARANTINE: Append(stacked(load.refused for load in loads.values())),
-            LEDGER: Append(entries),
-            AUDIT: _audit(store.tables.read(LEDGER).unionByName(entries), starting_rows),
-        }
-        store.commit([load.write for load in loads.values()], records, {_STARTING_ROWS: starting_rows})
+        store.tables.commit({name: Declare(schema) for name, schema in LOAD_SCHEMAS.items()})
+    deliveries = [delivery for delivery in new_deliveries(store, feeds, until) if delivery.size]
+    if deliveries:
+        load = prepare_load(store, deliveries)
+        store.commit(list(load.writes.values()), load.records, load.progress)
     return store.tables.read(AUDIT)
 
 
-def _prepare(store: Store, feed: Feed, raw: DataFrame, until: datetime | None) -> _Load | None:
-    loaded = store.tables.read(LEDGER).where(F.col("feed") == feed.name).select("batch_id")
-    pending = lookup(raw, loaded, "batch_id", "left_anti")
-    if until is not None:
-        pending = _received_before(pending, until)
-    if pending.isEmpty():
-        return None
-    delivery = Delivery(feed, pending)
-    write = store.prepare(delivery, rewrite=True)
-    starting_rows = store.tables.progress(_STARTING_ROWS, {}).get(feed.name)
-    if starting_rows is None:
-        starting_rows = store.table(feed.table).count()
-    return _Load(write, delivery.refused, materialize(_ledger_entries(delivery, write)), starting_rows)
-
-
-def _received_before(pending: DataFrame, until: datetime) -> DataFrame:
-    """Cut a feed in `seq` order, before `until` and at a point that splits no batch."""
-    batches = materialize(
-        pending.groupBy("batch_id").agg(
-            F.min("seq").alias("first"), F.max("seq").alias("last"), F.max("received_at").alias("received_at")
-        )
-    )
-    cut, held_back = None, F.col("received_at") >= time_literal(until)
-    # Where batches interleave, holding one back moves the cut into another, which must wait too.
-    while (start := batches.where(held_back).agg(F.min("first")).first()[0]) != cut:
-        cut, held_back = start, F.col("last") >= start
-    return pending if cut is None else pending.where(F.col("seq") < cut)
+def new_deliveries(store: Store, feeds: Mapping[str, DataFrame], until: datetime | None = None) -> list[Delivery]:
+    """Parse, for each feed, the batches that the store's ledger doesn't list."""
+
+    def delivery(name: str, raw: DataFrame) -> Delivery:
+        loaded = store.tables.read(LEDGER).where(F.col("feed") == name).select("batch_id")
+        if until is not None and (cut := _cut_before(raw, loaded, until)) is not None:
+            raw = raw.where(F.col("seq") < cut)
+        return Delivery(FEEDS[name], lookup(raw, loaded, "batch_id", "left_anti"))
+
+    return list(run_together(store.spark, {name: partial(delivery, name, raw) for name, raw in feeds.items()}).values())
+
+
+def prepare_load(store: Store, deliveries: Sequence[Delivery]) -> Load:
+    """Work out the deliveries' writes, and what they add to the quarantine, the ledger and the audit."""
+    starting_rows = dict(store.tables.progress(_STARTING_ROWS, {}))
+
+    def prepare(delivery: Delivery) -> Write:
+        if delivery.feed.name not in starting_rows:
+            starting_rows[delivery.feed.name] = store.table(delivery.feed.table).count()
+        return store.prepare(delivery)
+
+    writes = run_together(store.spark, {delivery.feed.name: partial(prepare, delivery) for delivery in deliveries})
+    entries = materialize(stacked(_ledger_entries(delivery, writes[delivery.feed.name]) for delivery in deliveries))
+    records = {
+        QUARANTINE: Append(stacked(delivery.refused for delivery in deliveries)),
+        LEDGER: Append(entries),
+        AUDIT: _audit(stacked([store.tables.read(AUDIT), entries]), starting_rows),
+    }
+    return Load(writes, records, {_STARTING_ROWS: starting_rows})
+
+
+def _cut_before(raw: DataFrame, loaded: DataFrame, until: datetime) -> int | None:
+    """Find the last `seq` that splits no batch and follows none received from `until` on. None if all are in time."""
+    is_late = F.max("received_at") >= time_literal(until)
+    batches = raw.groupBy("batch_id").agg(F.min("seq").alias("first"), F.max("seq").alias("last"), is_late.alias("late"))
+    in_order = Timeline.of(batches.join(loaded, "batch_id", "left_anti"), [], ["first"])
+    starts = in_order.with_running(reach=max_before("last"), after_late=max_before("late")).rows()
+    clean_start = "(reach > first OR after_late) IS NOT TRUE"
+    return starts.selectExpr(f"if(bool_or(late), max(first) FILTER (WHERE {clean_start}), NULL)").first()[0]
 
 
 def _ledger_entries(delivery: Delivery, write: Write) -> DataFrame:

@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.columns import sql_name
 from leadloom.operators.skew import find_hot_keys
+from leadloom.session import materialize, observed
 
 # The most that `broadcast_if_small` sends to every executor, measured as JSON text.
 BROADCAST_BYTES_SETTING = "spark.leadloom.broadcastMaxBytes"
@@ -72,11 +74,24 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Left alone, Spark learns that a computed frame is small only after it has begun to shuffle the
     large side of the join. A frame above the limit is returned as it is, and so joined by shuffle.
     """
+    return _broadcast_within_limit(rows, rows.selectExpr(_size_of(rows)).first()[0])
+
+
+def join_side(rows: DataFrame) -> DataFrame:
+    """Compute a frame once, measuring it on the way, and mark it as `broadcast_if_small` would."""
+    stored, (size,) = observed(rows, materialize, _size_of(rows))
+    return _broadcast_within_limit(stored, size)
+
+
+def _broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    size = rows.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
     return F.broadcast(rows) if size <= limit else rows
 
 
+def _size_of(rows: DataFrame) -> str:
+    return f"coalesce(sum(octet_length(to_json(struct({', '.join(map(sql_name, rows.columns))})))), 0)"
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """Return one aggregate over all `rows` as a column that any frame can use, without a join."""
     return rows.select(aggregate).scalar()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.columns import as_column
-from leadloom.operators.joins import broadcast_if_small, lookup
+from leadloom.operators.joins import join_side, lookup
 from leadloom.operators.skew import find_hot_keys, shuffle_partitions
 from leadloom.session import materialize
 
@@ -104,6 +104,18 @@ class Timeline:
         sliced = None if self.sliced is None else self._run_across_slices(columns)
         return replace(self, whole=whole, sliced=sliced, passes=self.passes + 1)
 
+    def joined(self, column: str, separator: str) -> DataFrame:
+        """Give each group's texts in `column` joined in order. A hot group is joined slice by slice first."""
+
+        def join(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+            texts = F.sort_array(F.collect_list(F.struct(*order, column)))[column]
+            return rows.groupBy(*keys).agg(F.array_join(texts, separator).alias(column))
+
+        whole = join(self.whole, self.keys, self.order)
+        if self.sliced is None:
+            return whole
+        return whole.unionByName(join(join(self.sliced, [*self.keys, _SLICE], self.order), self.keys, [_SLICE]))
+
     def _run_across_slices(self, columns: Mapping[str, Running]) -> DataFrame:
         part, rows = [*self.keys, _SLICE], self.sliced
         starts_afresh = self.passes % _PASSES_PER_PLAN == 0
@@ -168,7 +180,7 @@ def rows_at(
         .where("_position >= _skipped AND _position < _skipped + _size")
         .selectExpr("_first + _position - _skipped AS _row", "pick", "group_size")
     )
-    wanted = F.broadcast(wanted) if few_groups else broadcast_if_small(materialize(wanted))
+    wanted = F.broadcast(wanted) if few_groups else join_side(wanted)
     return numbered.join(wanted, "_row").drop("_row", _SLICE)
 
 

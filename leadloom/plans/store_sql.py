@@ -27,13 +27,16 @@ _CONVERTED = r"""
 def _checked(feed: str) -> str:
     return f"""
         SELECT *, count(reason) OVER (PARTITION BY batch_id) = 0 AS accepted,
-               count(*) OVER (PARTITION BY batch_id) AS batch_records
+               count(*) OVER (PARTITION BY batch_id) AS batch_records,
+               max(received_at::DATE) OVER (PARTITION BY batch_id) AS batch_date
         FROM (
             SELECT '{feed}' AS feed, *,
                    [k FOR k IN {_REQUIRED[feed]} IF NOT list_contains(json_keys(p), k)][1] AS missing_key,
                    CASE WHEN p IS NULL THEN 'not_an_object'
                         WHEN missing_key IS NOT NULL THEN 'missing_key'
                         WHEN feed = 'lead_feed' AND json_exists(p, '$.converted') AND {_CONVERTED} IS NULL
+                             AND json_type(p, '$.converted') != 'DOUBLE'
+                             AND regexp_full_match(p ->> 'converted', '[+-]?[0-9]+') IS NOT TRUE
                             THEN 'bad_converted'
                    END AS reason
             FROM (SELECT *, {json_object("payload")} AS p FROM {feed})
@@ -48,16 +51,16 @@ def _optional(key: str, default: str, value: str | None = None) -> str:
 
 def _money(key: str) -> str:
     decimal = rf"regexp_extract(p ->> '{key}', '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')"
-    return _optional(key, "0", f"try_cast({decimal} AS DOUBLE)")
+    return _optional(key, "0", f"[x FOR x IN [try_cast({decimal} AS DOUBLE)] IF isfinite(x)][1]")
 
 
-def _upserted(table: str, feed: str, key: str, optional: str) -> str:
+def _upserted(table: str, feed: str, key: str, optional: str, batches: str) -> str:
     required = ", ".join(f"p ->> '{name}' AS {name}" for name in _REQUIRED[feed])
     return f"""
         SELECT * EXCLUDE (seq) FROM (
             SELECT *, NULL AS seq FROM {table}
             UNION ALL
-            SELECT {required}, {optional}, seq FROM ({_checked(feed)}) WHERE accepted
+            SELECT {required}, {optional}, seq FROM ({_checked(feed)}) WHERE accepted AND {batches}
         )
         QUALIFY {key} IS NULL OR row_number() OVER (PARTITION BY {key} ORDER BY seq DESC NULLS LAST) = 1
     """
@@ -105,26 +108,26 @@ REPEATED_BATCHES = " UNION ALL ".join(
     for feed in _REQUIRED
 )
 
-MERGED_CAMPAIGNS = _upserted(
-    "campaigns",
-    "campaign_feed",
-    "campaign_id",
-    ", ".join([_optional("start_date", "''"), _optional("end_date", "''"), _money("budget"), _money("spend")]),
-)
 
-MERGED_LEADS = _upserted(
-    "leads",
-    "lead_feed",
-    "lead_id",
-    ", ".join(
-        [
-            _optional("stage", "'new'"),
-            _optional("converted", "0", _CONVERTED),
-            _optional("converted_at", "NULL"),
-            _money("deal_value"),
-        ]
-    ),
-)
+def merged_campaigns(batches: str = "true") -> str:
+    """SQL for the campaigns after the accepted batches that meet a condition."""
+    optional = [_optional("start_date", "''"), _optional("end_date", "''"), _money("budget"), _money("spend")]
+    return _upserted("campaigns", "campaign_feed", "campaign_id", ", ".join(optional), batches)
+
+
+def merged_leads(batches: str = "true") -> str:
+    """SQL for the leads after the accepted batches that meet a condition."""
+    optional = [
+        _optional("stage", "'new'"),
+        _optional("converted", "0", _CONVERTED),
+        _optional("converted_at", "NULL"),
+        _money("deal_value"),
+    ]
+    return _upserted("leads", "lead_feed", "lead_id", ", ".join(optional), batches)
+
+
+MERGED_CAMPAIGNS = merged_campaigns()
+MERGED_LEADS = merged_leads()
 
 # The spacing and key order of new metadata are open, so compare that column as parsed JSON.
 APPENDED_EVENTS = f"""
@@ -139,6 +142,21 @@ EXTENDED_LOG = f"""
     FROM (SELECT * FROM lead_events UNION ALL SELECT * EXCLUDE (seq) FROM ({APPENDED_EVENTS}))
 """
 
+_BEFORE_AND_AFTER = (
+    ("campaigns", MERGED_CAMPAIGNS, f"coalesce(fsum({number('spend')}), 0)", "NULL::BIGINT"),
+    ("leads", MERGED_LEADS, f"coalesce(fsum({number('deal_value')}), 0)", "NULL"),
+    ("lead_events", EXTENDED_LOG, "NULL", "max(id)"),
+)
+SIZES_AFTER_EACH_FEED = " UNION ALL ".join(
+    f"""
+    SELECT unnest(range{phases}) AS phase, '{table}' AS table_name, count(*) AS row_count, {amount} AS amount,
+           {last_id} AS last_id
+    FROM {source}
+    """
+    for turn, (table, merged, amount, last_id) in enumerate(_BEFORE_AND_AFTER, start=1)
+    for phases, source in (((0, turn), table), ((turn, 4), f"({merged})"))
+)
+
 LOAD_AUDIT = f"""
     ({_audit("campaigns", "campaign_feed", "campaign_id")})
     UNION ALL ({_audit("leads", "lead_feed", "lead_id")})

@@ -7,15 +7,17 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 K = TypeVar("K")
 V = TypeVar("V")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.leadloom.outputFolder"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -74,6 +76,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/leadloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, purpose: str) -> str:
+    """Return a new path for what a standard analysis publishes: in the session's output folder, or else in scratch."""
+    folder = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
+    return f"{folder.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:8]}" if folder else scratch_path(spark, purpose)
+
+
+def observed(rows: DataFrame, action: Callable[[DataFrame], V], *aggregates: str) -> tuple[V, list[Any]]:
+    """Run an action that computes all `rows`, and take SQL aggregates over them in the same pass."""
+    observation = Observation()
+    result = action(rows.observe(observation, *(F.expr(aggregate).alias(aggregate) for aggregate in aggregates)))
+    values = observation.get
+    return result, [values[aggregate] for aggregate in aggregates]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, for a result that several branches read."""
     context = rows.sparkSession.sparkContext

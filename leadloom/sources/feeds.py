@@ -13,9 +13,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.json_text import json_fields, json_object_sql
-from leadloom.operators.joins import broadcast_if_small, lookup
-from leadloom.session import materialize
+from leadloom.functions.json_text import json_fields, json_variant_sql
+from leadloom.operators.joins import join_side, lookup
+from leadloom.session import materialize, observed, stage
 
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
@@ -27,21 +27,25 @@ def _text(text: str, variant: str) -> str:
 
 
 def _money(text: str, variant: str) -> str:
-    """A number or decimal text; anything else is null."""
-    return f"if({text} RLIKE r'{_DECIMAL}', try_cast({text} AS DOUBLE), NULL)"
+    """A number or decimal text that a double can hold; anything else is null."""
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"if({text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('Infinity'), {value}, NULL)"
 
 
 def _flag(text: str, variant: str) -> str:
-    """A boolean, a number cut toward zero, or integer text; anything else is null."""
+    """A boolean, a number cut toward zero, or integer text. Anything else, or too large for a bigint, is null."""
     return f"""
         CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS BIGINT)
-             WHEN schema_of_variant({variant}) = 'STRING' THEN NULL
-             WHEN {text} IN ('true', 'false') THEN bigint({text} = 'true')
-             ELSE try_cast(try_cast({text} AS DOUBLE) AS BIGINT)
+             WHEN schema_of_variant({variant}) != 'STRING' THEN try_variant_get({variant}, '$', 'bigint')
         END
     """
 
 
+def _is_number(text: str, variant: str) -> str:
+    """Whether a value is a JSON number or integer text, of any size."""
+    return f"{text} RLIKE r'{_INTEGER}' OR schema_of_variant({variant}) RLIKE '^(DECIMAL|DOUBLE)'"
+
+
 def _json(text: str, variant: str) -> str:
     """Any value, null included, as JSON text."""
     return f"if(schema_of_variant({variant}) = 'STRING', to_json({variant}), coalesce({text}, 'null'))"
@@ -105,15 +109,18 @@ def parse_records(feed: Feed, raw: DataFrame) -> DataFrame:
     texts = json_fields("payload", dict.fromkeys(feed.columns, "string"))
     parsed = raw.withColumns({"_texts": texts, "_keys": F.json_object_keys("payload")})
     absent = {name: f"NOT array_contains(_keys, '{name}')" for name in feed.columns}
+    sent = {name: (f"_texts.{name}", json_variant_sql("payload", name)) for name in feed.columns}
     columns = {}
     for name in feed.columns:
-        variant = json_object_sql("payload", f"struct<{name}: variant>") + f".{name}"
-        columns[name] = F.expr(feed.readers.get(name, _text)(f"_texts.{name}", variant))
+        columns[name] = F.expr(feed.readers.get(name, _text)(*sent[name]))
         if name in feed.defaults:
             columns[name] = F.when(F.expr(absent[name]), feed.defaults[name]).otherwise(columns[name])
 
     missing = " ".join(f"WHEN {absent[name]} THEN '{name}'" for name in feed.required)
-    unreadable = " ".join(f"WHEN {name} IS NULL THEN 'bad_{name}'" for name in feed.must_be_readable)
+    unreadable = " ".join(
+        f"WHEN {name} IS NULL AND ({_is_number(*sent[name])}) IS NOT TRUE THEN 'bad_{name}'"
+        for name in feed.must_be_readable
+    )
     reason = f"WHEN _texts IS NULL THEN 'not_an_object' WHEN missing_key IS NOT NULL THEN 'missing_key' {unreadable}"
     return (
         parsed.withColumns({**columns, "missing_key": F.expr(f"CASE WHEN _texts IS NULL THEN NULL {missing} END")})
@@ -127,11 +134,19 @@ class Delivery:
 
     `accepted` holds the records of the batches without a bad record, as table rows with their
     origin. `refused` holds every record of the others as it was sent; the good ones have no `reason`.
+    `batches` has each `batch_id` with its latest `received_at`. `size` counts all the records and
+    `written` the accepted ones.
     """
 
     def __init__(self, feed: Feed, raw: DataFrame):
-        records = materialize(parse_records(feed, raw))
-        bad_batches = broadcast_if_small(materialize(records.where("reason IS NOT NULL").select("batch_id").distinct()))
+        records = stage(parse_records(feed, raw), "records")
+        batches = records.groupBy("batch_id").agg(
+            F.max("received_at").alias("received_at"), F.count("*").alias("records"), F.count("reason").alias("bad")
+        )
+        self.batches, (self.size, self.written) = observed(
+            batches, materialize, "coalesce(sum(records), 0)", "coalesce(sum(if(bad = 0, records, 0)), 0)"
+        )
+        bad_batches = join_side(self.batches.where("bad > 0").select("batch_id"))
         origin = ("seq", "batch_id", "received_at")
         self.feed = feed
         self.accepted = lookup(records, bad_batches, "batch_id", "left_anti").selectExpr(*feed.columns, *origin)

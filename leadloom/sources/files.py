@@ -25,6 +25,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        """Tell whether the folder has an entry of this name."""
+        return self._files.exists(self._hadoop_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         """Read a whole file as UTF-8."""
         stream = self._files.open(self._hadoop_path(self._path, name))

@@ -25,6 +25,7 @@ SCHEMAS = {
         "device_id string"
     ),
     "flow_rules": "rule_id bigint, rule_name string, trigger_type string, action_type string, due_minutes bigint",
+    "flow_definitions": "step_id bigint, flow string, entry_stages array<string>, step bigint, wait_minutes bigint",
 }
 
 

@@ -31,6 +31,10 @@ class KeyedTable:
         self._keys = list(keys)
         self._fold_after = fold_after
 
+    def is_written(self) -> bool:
+        """Tell whether the table or its updates have any files."""
+        return bool(self._tables.folders(self._name) or self._tables.folders(self._updates))
+
     def read(self) -> DataFrame:
         """Return the current rows. A filter on key columns reaches the files."""
         rows = self._tables.read(self._name)

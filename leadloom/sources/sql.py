@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -9,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 Parameters = Sequence[Any] | Mapping[str, Any]
 
+# Views belong to the session, so queries from several threads must not swap one another's tables.
+_naming = threading.RLock()
+
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Make each frame available to SQL under its name, for the rest of the session."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+    with _naming:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
 
 
 def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str, values: Parameters = ()) -> DataFrame:
@@ -24,5 +29,6 @@ def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str
     """
     if isinstance(values, str | bytes):
         raise TypeError("Pass the values as a list or a mapping, not as one text")
-    register_views(tables)
-    return spark.sql(statement, args=dict(values) if isinstance(values, Mapping) else list(values))
+    with _naming:
+        register_views(tables)
+        return spark.sql(statement, args=dict(values) if isinstance(values, Mapping) else list(values))

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.operators.joins import broadcast_if_small, lookup, stacked
+from leadloom.operators.joins import join_side, lookup, stacked
 from leadloom.operators.ordering import number_rows
 from leadloom.operators.upserts import latest_per_key
 from leadloom.session import materialize, scratch_path
@@ -45,6 +45,10 @@ class Write:
     progress: Mapping[str, Any] = field(default_factory=dict)
 
 
+def _keyed(tables: TableSet, name: str) -> KeyedTable:
+    return KeyedTable(tables, name, [TABLE_KEYS[name]])
+
+
 def _stored_schema(name: str) -> str:
     return f"{SCHEMAS[name]}, seq bigint"
 
@@ -54,6 +58,9 @@ class Store:
 
     Opening creates missing tables empty and leaves existing ones alone. Without a path the store
     is a throwaway one in the session's shared folder.
+
+    Every read sees all the writes that had finished when it began, through whichever handle. A
+    write builds on those too, and fails without effect if another overtakes it.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -62,37 +69,42 @@ class Store:
         missing = {name: Declare(_stored_schema(name)) for name in TABLE_KEYS if name not in self.tables}
         if missing:
             self.tables.commit(missing)
+        # Reads follow a view of their own, so that they never hide from a write that it has been overtaken.
+        self._reader = self.tables.latest()
 
     def table(self, name: str) -> DataFrame:
         """Read `campaigns`, `leads` or `lead_events`."""
-        return self.table_with_seq(name).drop("seq")
+        return _keyed(self._reader.refresh(), name).read().drop("seq")
 
-    def table_with_seq(self, name: str) -> DataFrame:
-        """Read a table with the `seq` of the feed record behind each row, null for other rows."""
-        return self._keyed(name).read()
+    def snapshot(self) -> dict[str, DataFrame]:
+        """Read all three tables as of one commit."""
+        current = self._reader.refresh().latest()
+        return {name: _keyed(current, name).read().drop("seq") for name in TABLE_KEYS}
 
     def appended_events(self) -> DataFrame:
         """Read the events that were appended to the log it started with, each with its `seq`."""
-        log, ids = self.table_with_seq("lead_events"), self.tables.progress(_APPENDED_IDS)
+        current = self._reader.refresh().latest()
+        log, ids = current.read("lead_events"), current.progress(_APPENDED_IDS)
         return log.where(F.col("id") >= ids[0]) if ids else log.limit(0)
 
     def register_views(self, prefix: str = "") -> None:
         """Make the tables, as they are now, available to `spark.sql` by name."""
-        register_views({prefix + name: self.table(name) for name in TABLE_KEYS})
+        register_views({prefix + name: rows for name, rows in self.snapshot().items()})
 
     def sql(self, statement: str, values: Parameters = ()) -> DataFrame:
         """Run SQL over the current tables, binding `values` to its `?` or `:name` markers."""
-        return run_sql(self.spark, {name: self.table(name) for name in TABLE_KEYS}, statement, values)
+        return run_sql(self.spark, self.snapshot(), statement, values)
 
     def describe(self) -> DataFrame:
         """List every column with its type, its table's rows and how many of them lack a value."""
-        return stacked(_describe(name, self.table(name)) for name in TABLE_KEYS)
+        return stacked(_describe(name, rows) for name, rows in self.snapshot().items())
 
     def replace_tables(self, contents: Mapping[str, DataFrame]) -> None:
         """Store whole tables as they are, in one commit."""
+        self.tables.refresh()
         changes = {}
         for name, rows in contents.items():
-            changes.update(self._keyed(name).rewrite(_without_seq(rows.to(self.table(name).schema))))
+            changes.update(_keyed(self.tables, name).rewrite(_without_seq(rows.to(self.table(name).schema))))
         self.tables.commit(changes, {_APPENDED_IDS: None} if "lead_events" in contents else None)
 
     def start_from(self, folder: str, *names: str) -> Store:
@@ -101,7 +113,8 @@ class Store:
         The files are used where they lie instead of being copied, so they must stay as they are.
         `replace_tables` makes a copy.
         """
-        unwritten = [name for name in names if not self.tables.folders(name)]
+        self.tables.refresh()
+        unwritten = [name for name in names if not _keyed(self.tables, name).is_written()]
         if unwritten:
             self.tables.commit({name: Declare(_stored_schema(name), table_path(folder, name)) for name in unwritten})
         return self
@@ -119,28 +132,31 @@ class Store:
         return self._write_directly(EVENT_FEED, records, order_col)
 
     def apply_feed(self, feed_name: str, raw: DataFrame) -> int:
-        """Store a feed's good batches and quarantine the others. Return the records written."""
+        """Store a feed's good batches and quarantine the others. Return the records written.
+
+        All of `raw` is applied, even if it was before. `load_feeds` and the feed streams remember their batches.
+        """
         delivery = Delivery(FEEDS[feed_name], raw)
-        self.commit([self.prepare(delivery, rewrite=True)], {QUARANTINE: Append(delivery.refused)})
-        written = delivery.accepted.count()
-        _log.info("Wrote %d records of %s", written, feed_name)
-        return written
+        self.tables.refresh()
+        self.commit([self.prepare(delivery)], {QUARANTINE: Append(delivery.refused)})
+        _log.info("Wrote %d records of %s", delivery.written, feed_name)
+        return delivery.written
 
-    def prepare(self, delivery: Delivery, rewrite: bool) -> Write:
+    def prepare(self, delivery: Delivery) -> Write:
         """Work out what a delivery's accepted records change, without writing to the store.
 
         A record never replaces a row from a higher `seq`, so deliveries may come in any order.
-        With `rewrite` a keyed table is stored merged. Without it only the changed rows are stored,
-        which suits the many small deliveries of a stream.
+        Only the changed rows will be written.
         """
         feed = delivery.feed
         records = delivery.accepted.drop("batch_id", "received_at")
         if feed.key is None:
-            return self._append(records)
-        replaced, untouched = self._split_by_ids(feed, records)
-        replaced = materialize(replaced)
+            return self._append(records, delivery.written)
+        ids, stored = join_side(records.select(feed.key).dropna().distinct()), _keyed(self.tables, feed.table).read()
+        replaced = materialize(lookup(stored, ids, feed.key, "left_semi"))
         winners = materialize(_last_records(records.unionByName(replaced), feed.key))
-        return self._upsert(feed, winners, replaced, untouched, rewrite)
+        result = lookup(stored, ids, feed.key, "left_anti").unionByName(winners).drop("seq")
+        return Write(winners, replaced, result, self._upsert(feed, winners))
 
     def commit(
         self,
@@ -155,36 +171,23 @@ class Store:
             markers.update(write.progress)
         self.tables.commit(changes, markers)
 
-    def _keyed(self, name: str) -> KeyedTable:
-        return KeyedTable(self.tables, name, [TABLE_KEYS[name]])
-
-    def _split_by_ids(self, feed: Feed, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Divide the stored rows into those whose id is among the records and the others."""
-        ids = broadcast_if_small(materialize(records.select(feed.key).dropna().distinct()))
-        stored = self.table_with_seq(feed.table)
-        return lookup(stored, ids, feed.key, "left_semi"), lookup(stored, ids, feed.key, "left_anti")
-
     def _write_directly(self, feed: Feed, records: Records, order_col: str | None) -> int:
         """Store a caller's records. Their order holds only within the call, so no `seq` is kept."""
         rows = conform(self.spark, feed, records, order_col)
+        count = rows.count()
+        self.tables.refresh()
         if feed.key is None:
-            write = self._append(rows, keep_seq=False)
+            self.commit([self._append(rows, count, keep_seq=False)])
         else:
-            latest = _without_seq(_last_records(rows, feed.key))
-            write = self._upsert(feed, latest, *self._split_by_ids(feed, rows), rewrite=True)
-        self.commit([write])
-        return rows.count()
-
-    def _upsert(self, feed: Feed, rows: DataFrame, replaced: DataFrame, untouched: DataFrame, rewrite: bool) -> Write:
-        table, result = self._keyed(feed.table), untouched.unionByName(rows)
-        if rewrite:
-            changes = table.rewrite(result)
-        else:
-            changes = table.update(rows.where(f"{feed.key} IS NOT NULL"), added=rows.where(f"{feed.key} IS NULL"))
-        return Write(rows, replaced, result.drop("seq"), changes)
+            self.tables.commit(self._upsert(feed, _without_seq(_last_records(rows, feed.key))))
+        return count
+
+    def _upsert(self, feed: Feed, rows: DataFrame) -> Mapping[str, Change | DataFrame]:
+        has_id = F.col(feed.key).isNotNull()
+        return _keyed(self.tables, feed.table).update(rows.where(has_id), added=rows.where(~has_id))
 
-    def _append(self, records: DataFrame, keep_seq: bool = True) -> Write:
-        stored = self.table_with_seq("lead_events")
+    def _append(self, records: DataFrame, count: int, keep_seq: bool = True) -> Write:
+        stored = self.tables.read("lead_events")
         if ids := self.tables.progress(_APPENDED_IDS):
             first_id, last_id = ids
         else:
@@ -194,7 +197,7 @@ class Store:
         if not keep_seq:
             rows = _without_seq(rows)
         result = stored.unionByName(rows).drop("seq")
-        progress = {_APPENDED_IDS: [first_id, last_id + records.count()]}
+        progress = {_APPENDED_IDS: [first_id, last_id + count]}
         return Write(rows, stored.limit(0), result, {"lead_events": Append(rows)}, progress)
 
 

@@ -13,6 +13,7 @@ takes one writer at a time; a writer that finds it has been overtaken fails with
 
 from __future__ import annotations
 
+import copy
 import json
 import re
 import uuid
@@ -26,10 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom.operators.joins import stacked
-from leadloom.session import run_together
+from leadloom.session import observed, run_together
 from leadloom.sources.files import Folder
 
 _TABLE_NAME = re.compile(r"[^\W_][\w-]*")
+# This many appended folders are merged into one, and so are as many merged ones, which keeps manifests short.
+_MERGED_AT = 64
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add `rows` to an unpartitioned Parquet table, leaving its files in place."""
+    """Add `rows` to an unpartitioned Parquet table. Without rows, the table gains no folder."""
 
     rows: DataFrame
 
@@ -69,7 +72,7 @@ Change = Replace | Append | ReplacePartitions | Declare
 
 
 class TableSet:
-    """The tables under one folder, as of the latest commit when opened or of its own last commit."""
+    """The tables under one folder, as of the latest commit when opened or refreshed, or of its own last commit."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -88,6 +91,19 @@ class TableSet:
         """The number of commits so far."""
         return self._manifest["version"]
 
+    def refresh(self) -> TableSet:
+        """Move on to the latest commit. A writer does so before it reads what it will change, and not in between."""
+        version = self.version
+        while self._manifests.has(_manifest_name(version + 1)):
+            version += 1
+        if version > self.version:
+            self._manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
+        return self
+
+    def latest(self) -> TableSet:
+        """Return the tables as of the latest commit, leaving this view of them where it is."""
+        return copy.copy(self).refresh()
+
     def names(self) -> list[str]:
         """List the current tables."""
         return sorted(self._manifest["tables"])
@@ -145,7 +161,7 @@ class TableSet:
             "tables": written if drop_others else {**self._manifest["tables"], **written},
             "progress": {**self._manifest["progress"], **(progress or {})},
         }
-        self._manifests.create_text(f"{manifest['version']:012d}.json", json.dumps(manifest))
+        self._manifests.create_text(_manifest_name(manifest["version"]), json.dumps(manifest))
         self._manifest = manifest
         return self
 
@@ -163,7 +179,7 @@ class TableSet:
             case Replace(rows, partition_by, file_format):
                 return _entry(rows.schema, [self._write(name, rows, partition_by, file_format)], file_format)
             case Append(rows):
-                return _entry(rows.schema, [*self._parts(name), self._write(name, rows)])
+                return _entry(rows.schema, self._appended(name, rows))
             case ReplacePartitions(rows, column, values):
                 replaced = {str(value) for value in values}
                 earlier = [{**part, "values": sorted(set(part["values"]) - replaced)} for part in self._parts(name)]
@@ -174,12 +190,27 @@ class TableSet:
                 return _entry(StructType.fromDDL(schema), parts)
         raise TypeError(f"Not a table change: {change!r}")
 
+    def _appended(self, name: str, rows: DataFrame) -> list[dict]:
+        new, (count,) = observed(rows, partial(self._write, name), "count(1)")
+        parts = [*self._parts(name), {**new, "merges": 0}] if count else self._parts(name)
+        merges = 0
+        while [part.get("merges") for part in parts[-_MERGED_AT:]] == [merges] * _MERGED_AT:
+            folders = [self._location(name, part) for part in parts[-_MERGED_AT:]]
+            merges += 1
+            merged = self._write(name, self.spark.read.schema(rows.schema).parquet(*folders))
+            parts = [*parts[:-_MERGED_AT], {**merged, "merges": merges}]
+        return parts
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet") -> dict:
         part = {"folder": f"{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"}
         rows.write.save(self._location(name, part), format=file_format, partitionBy=partition_by)
         return part
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _entry(schema: StructType, parts: list[dict], file_format: str = "parquet") -> dict:
     return {"schema": schema.jsonValue(), "format": file_format, "parts": parts}
 

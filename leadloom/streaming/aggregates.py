@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.times import HOUR, day_of, shifted
 from leadloom.operators.events import count_of, usable_events
-from leadloom.operators.joins import with_channel
+from leadloom.operators.joins import join_side, lookup, stacked, with_channel
 from leadloom.operators.profiles import purchase_totals, purchases, to_profiles
 from leadloom.session import materialize
 from leadloom.sources.tables import TableSet
@@ -42,6 +44,7 @@ class DailyActiveLeads(AggregateJob):
     """The exact number of active leads per day and acquisition channel, from the activity log."""
 
     name = "daily_active_leads"
+    output_mode = "append"
     keys = ("event_date", "channel")
     schemas = {name: "event_date date, channel string, active_leads bigint"}
 
@@ -53,13 +56,16 @@ class DailyActiveLeads(AggregateJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         lead_days = usable_events(source, ENGAGEMENT_TYPES).select("lead_id", day_of("event_time").alias("event_date"))
-        # Only a lead's first event of a day goes on to the join, so a catch-all lead can't skew it.
-        return (
-            first_arrivals(lead_days)
-            .join(self._channels, "lead_id", "left")
-            .groupBy(*self.keys)
-            .agg(F.count("*").alias("active_leads"))
-        )
+        return first_arrivals(lead_days)
+
+    def apply(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
+        """Add the batch's newly active leads to the stored counts, looking up the channels of those leads alone."""
+        lead_days = materialize(batch)
+        channels = lookup(self._channels, join_side(lead_days.select("lead_id").distinct()), "lead_id", "left_semi")
+        gains = lead_days.join(channels, "lead_id", "left").groupBy(*self.keys).agg(F.count("*").alias("gain"))
+        totals = stacked([self.read(), gains]).groupBy(*self.keys)
+        changed = totals.agg(F.expr("sum(gain) + zeroifnull(sum(active_leads)) AS active_leads"))
+        super().apply(changed.where("active_leads IS NOT NULL"), progress)
 
 
 class LiveCustomerTotals(AggregateJob):

@@ -7,20 +7,18 @@ takes one writer at a time, so run one of these jobs per store.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.jobs.feed_load import LOAD_SCHEMAS, new_deliveries, prepare_load
 from leadloom.operators import kpis
-from leadloom.operators.joins import broadcast_if_small, lookup, stacked
-from leadloom.session import materialize, run_together
-from leadloom.sources.feeds import FEEDS, Delivery
+from leadloom.operators.joins import join_side, lookup, stacked
 from leadloom.sources.inputs import stream_table
 from leadloom.sources.keyed import KeyedTable
-from leadloom.sources.store import QUARANTINE, Store, Write
-from leadloom.sources.tables import Append, Change
+from leadloom.sources.store import Store, Write
+from leadloom.sources.tables import Change
 from leadloom.streaming.job import StreamJob
 
 
@@ -32,9 +30,10 @@ def stream_feeds(
 
 
 class FeedJob(StreamJob):
-    """Applies the `feeds` of a `stream_feeds` stream to a store, quarantining refused batches."""
+    """Applies the `feeds` of a `stream_feeds` stream to a store, skipping the batches that it has already."""
 
     feeds: tuple[str, ...]
+    schemas = LOAD_SCHEMAS
 
     def __init__(self, store: Store):
         super().__init__(store.tables)
@@ -52,15 +51,10 @@ class FeedJob(StreamJob):
         return self.tables.progress(f"last_commit_of_{self.name}") == self.tables.version
 
     def apply(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
-        prepared = run_together(self.store.spark, {name: partial(self._prepare, name, batch) for name in self.feeds})
-        writes = {name: write for name, (write, _) in prepared.items()}
-        quarantine = Append(stacked(refused for _, refused in prepared.values()))
-        progress = {**progress, f"last_commit_of_{self.name}": self.tables.version + 1}
-        self.store.commit(list(writes.values()), {QUARANTINE: quarantine, **self.reports(writes)}, progress)
-
-    def _prepare(self, name: str, batch: DataFrame) -> tuple[Write, DataFrame]:
-        delivery = Delivery(FEEDS[name], batch.where(F.col("feed") == name))
-        return self.store.prepare(delivery, rewrite=False), delivery.refused
+        feeds = {name: batch.where(F.col("feed") == name) for name in self.feeds}
+        load = prepare_load(self.store, new_deliveries(self.store, feeds))
+        progress = {**progress, **load.progress, f"last_commit_of_{self.name}": self.tables.version + 1}
+        self.store.commit(list(load.writes.values()), {**load.records, **self.reports(load.writes)}, progress)
 
 
 class EventAppender(FeedJob):
@@ -107,7 +101,7 @@ class LiveCampaignRoi(FeedJob):
         if not self.report_is_current():
             return self._report().rewrite(_returns(campaigns.result, leads.result))
         mentions = stacked(rows.select("campaign_id") for rows in (campaigns.rows, leads.rows, leads.replaced))
-        touched = broadcast_if_small(materialize(mentions.distinct()))
+        touched = join_side(mentions.distinct())
         affected = (lookup(write.result, touched, "campaign_id", "left_semi") for write in (campaigns, leads))
         return self._report().update(_returns(*affected))
 

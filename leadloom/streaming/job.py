@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import threading
 import uuid
 from abc import ABC, abstractmethod
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.session import local_defaults, set_defaults
+from leadloom.sources.files import Folder
 from leadloom.sources.keyed import KeyedTable
 from leadloom.sources.tables import Declare, TableSet
 
@@ -32,7 +34,8 @@ class StreamJob(ABC):
     """A stream that feeds the tables of one `TableSet`, under which it also keeps its checkpoint.
 
     Spark repeats the last micro-batch after a crash. Each batch's number is committed together
-    with its effect on the tables, so a repeat is recognised and changes nothing.
+    with its effect on the tables, so a repeat is recognised and changes nothing. The numbers
+    mean something only within one checkpoint, so a job refuses to go on from any other.
     """
 
     name: str
@@ -41,6 +44,7 @@ class StreamJob(ABC):
 
     def __init__(self, tables: TableSet):
         self.tables = tables
+        self._checkpoint = f"{tables.root}/_checkpoints/{self.name}"
         missing = {name: Declare(schema) for name, schema in self.schemas.items() if name not in tables}
         if missing:
             tables.commit(missing)
@@ -64,7 +68,7 @@ class StreamJob(ABC):
             self.transform(source)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._apply_once)
-            .option("checkpointLocation", f"{self.tables.root}/_checkpoints/{self.name}")
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
         )
         with _stream_defaults(source.sparkSession):
@@ -76,12 +80,16 @@ class StreamJob(ABC):
         return self.read()
 
     def _apply_once(self, batch: DataFrame, number: int) -> None:
-        marker = f"last_batch_of_{self.name}"
-        if number <= self.tables.progress(marker, -1):
+        stream = json.loads(Folder(self.tables.spark, self._checkpoint).read_text("metadata"))["id"]
+        stream_marker, batch_marker = f"stream_of_{self.name}", f"last_batch_of_{self.name}"
+        applied = self.tables.progress(batch_marker, -1)
+        if self.tables.progress(stream_marker, stream) != stream or number not in (applied, applied + 1):
+            raise RuntimeError(f"{self._checkpoint} is not the checkpoint that these tables were written from")
+        if number == applied:
             # Spark still needs the batch to be computed, to bring its own state up to date.
             batch.write.format("noop").mode("append").save()
         else:
-            self.apply(_in_session(self.tables.spark, batch), {marker: number})
+            self.apply(_in_session(self.tables.spark, batch), {stream_marker: stream, batch_marker: number})
 
 
 class AggregateJob(StreamJob):

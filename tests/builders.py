@@ -29,6 +29,7 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
+    "array<string>": pa.list_(pa.string()),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(18,2)": pa.decimal128(18, 2),
 }
@@ -111,6 +112,13 @@ class _Awkward:
                 (5, "never answered", "email_bounce", "card_posted", 90),
                 (6, "never triggered", "booth_scan", "sales_call", 90),
             ],
+            "flow_definitions": [
+                (1, "welcome", ["new", "new", None], 1, 0),
+                (2, "welcome", ["new", "mql"], 3, 60),
+                (3, "welcome", ["new"], 3, 90),
+                (4, "nurture", ["mql", "sql", "lost"], 1, 30),
+                (5, "unused", [], 1, 30),
+            ],
             "events": [
                 (self.pick(None, *range(9)), self.pick(None, self.moment()), "purchase", self.money())
                 for _ in range(60)

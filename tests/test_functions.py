@@ -76,13 +76,17 @@ def test_fields_come_only_from_the_top_of_a_whole_object(spark):
         '{"a": "x"}, {"a": "y"}': None,
         "{'a': 'x'}": None,
         '[{"a": "x"}]': None,
+        '{"a": "x"},"b":2': None,
+        '{"a": "x"}}]junk': None,
+        '{"a": "x"}},{"b":1': None,
+        '{"a": "x"},{"b":1}]}': None,
     }
     assert evaluate(spark, "string", expected, json_fields("x", {"a": "string"})["a"]) == expected
 
 
 def test_key_count_is_null_unless_the_text_is_an_object(spark):
     whole = '{"a": {"b": [1, {"c": "}]"}]}, "d": null}'
-    expected = {"{}": 0, whole: 2, "[]": None, "null": None, '"{}"': None, None: None}
+    expected = {"{}": 0, whole: 2, "[]": None, "null": None, '"{}"': None, r'{"a":"\x}': None, None: None}
     expected |= {whole[:end]: None for end in range(len(whole))}
     assert evaluate(spark, "string", expected, json_key_count("x")) == expected
 

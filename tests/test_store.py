@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from leadloom.sources.feeds import LEAD_FEED, Delivery
@@ -103,7 +104,7 @@ def test_a_feed_is_refused_by_batch_and_a_late_batch_never_wins(spark, store):
 
 def test_a_direct_write_follows_updates_that_a_stream_left_unmerged(spark, store):
     records = feed_rows([{**LEAD, "stage": "mql"}, {**LEAD, "lead_id": "L2"}, {**LEAD, "lead_id": None}])
-    store.commit([store.prepare(Delivery(LEAD_FEED, frame(spark, "lead_feed", records)), rewrite=False)])
+    store.commit([store.prepare(Delivery(LEAD_FEED, frame(spark, "lead_feed", records)))])
     store.upsert_leads([{**LEAD, "stage": "won"}])
     assert rows_of(store.table("leads"), "lead_id", "stage") == [(None, "new"), ("L1", "won"), ("L2", "new")]
 
@@ -117,3 +118,43 @@ def test_bound_values_are_only_data(spark, store):
         assert rows_of(store.sql("SELECT ?, count(*) FROM leads WHERE stage = ?", [value, value])) == [(value, 0)]
     store.register_views(prefix="crm_")
     assert spark.sql("SELECT * FROM crm_leads").count() == 2
+
+
+@pytest.mark.parametrize("tail", [',"x":2', "}]junk", '},{"y":1', "]}", ',{"y":1}', '],"flaw":null,"x":[{}'])
+def test_a_good_record_with_something_after_it_refuses_its_batch(spark, tail):
+    delivery = Delivery(LEAD_FEED, frame(spark, "lead_feed", feed_rows([LEAD, json.dumps(LEAD) + tail])))
+    assert delivery.written == 0 and rows_of(delivery.refused, "reason") == [(None,), ("not_an_object",)]
+
+
+def test_extreme_numbers_are_cut_exactly_or_stored_as_null(spark):
+    values = ["1e30", "0.99999999999999999999", "-1.5e1", '"99999999999999999999"', "true"]
+    records = [f'{json.dumps(LEAD)[:-1]}, "converted": {value}, "deal_value": "1e999"}}' for value in values]
+    accepted = Delivery(LEAD_FEED, frame(spark, "lead_feed", feed_rows(records))).accepted
+    assert rows_of(accepted, "seq", "converted", "deal_value") == [
+        (1, None, None), (2, 0, None), (3, -15, None), (4, None, None), (5, 1, None)
+    ]
+
+
+def test_an_upsert_of_one_record_writes_one_row(spark, store, tmp_path):
+    store.upsert_leads([{**LEAD, "lead_id": f"L{number}"} for number in range(50)])
+    before = set(tmp_path.rglob("*.parquet"))
+    store.upsert_leads([{**LEAD, "stage": "won"}])
+    assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before) == 1
+    assert rows_of(store.table("leads").groupBy("stage").count()) == [("new", 49), ("won", 1)]
+
+
+def test_an_open_store_sees_and_builds_on_what_another_handle_wrote(spark, store, tmp_path):
+    other = Store(spark, str(tmp_path))
+    before = other.sql("SELECT campaign_id FROM campaigns")
+    store.upsert_campaigns([CAMPAIGN])
+    assert rows_of(other.sql("SELECT campaign_id FROM campaigns")) == [("C1",)] and before.isEmpty()
+    other.upsert_campaigns([{**CAMPAIGN, "campaign_id": "C2"}])
+    assert store.table("campaigns").count() == 2
+
+
+def test_reading_does_not_hide_that_a_prepared_write_was_overtaken(spark, store, tmp_path):
+    write = store.prepare(Delivery(LEAD_FEED, frame(spark, "lead_feed", feed_rows([LEAD]))))
+    Store(spark, str(tmp_path)).upsert_leads([{**LEAD, "stage": "won"}])
+    assert store.table("leads").count() == 1
+    with pytest.raises(FileExistsError):
+        store.commit([write])

@@ -1,10 +1,12 @@
 """Each stream must reach the batch result however it is cut, stopped or crashed."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from leadloom.jobs.feed_load import load_feeds
 from leadloom.plans import campaigns_sql, store_sql, streams_sql
 from leadloom.plans.shared import REFERENCE_TIME, money_as_double
 from leadloom.sources.inputs import read_table, read_tables, stream_table
@@ -205,3 +207,23 @@ def test_a_live_report_takes_in_what_was_written_while_its_stream_was_stopped(sp
     stream(lead("L1", "A"), seq=1)
     store.upsert_leads(lead("L2", "B"))
     assert stream(lead("L3", "A"), seq=2).groupBy().sum(column).first()[0] == 3
+
+
+@pytest.mark.parametrize("order", [("load", "stream"), ("stream", "load")])
+def test_loading_and_streaming_one_feed_store_each_record_once(spark, tmp_path, order):
+    store = Store(spark, str(tmp_path / "store"))
+    for seq, way in enumerate(order, start=1):
+        record = {"lead_id": "L1", "event_type": "page_view", "occurred_at": "2024-01-01"}
+        landing = write_tables(tmp_path / "in", {"event_feed": feed_rows([record], first_seq=seq)})
+        if way == "load":
+            load_feeds(store, {"event_feed": read_table(spark, landing, "event_feed")})
+        else:
+            EventAppender(store).catch_up(stream_feeds(spark, landing, EventAppender.feeds))
+    assert rows_of(store.appended_events(), "id", "seq") == [(1, 1), (2, 2)]
+
+
+def test_tables_that_lost_their_checkpoint_refuse_to_go_on(spark, deliver, tmp_path):
+    deliver(HourlyEmailHealth(TableSet(spark, tmp_path / "out")), ("L1", "email_sent", "2024-01-01"))
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(StreamingQueryException, match="not the checkpoint"):
+        deliver(HourlyEmailHealth(TableSet(spark, tmp_path / "copy")), ("L2", "email_sent", "2024-01-01"))

@@ -46,6 +46,15 @@ def test_appending_keeps_earlier_files_and_replacing_only_supersedes_them(spark,
     assert tables.superseded_folders("t") == appended and all(Path(folder).is_dir() for folder in appended)
 
 
+def test_empty_appends_add_no_folder_and_many_appends_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("leadloom.sources.tables._MERGED_AT", 3)
+    tables = TableSet(spark, tmp_path)
+    for number in range(10):
+        tables.commit({"t": Append(spark.range(number, number + 1)), "none": Append(spark.range(5).where("id < 0"))})
+    assert rows_of(tables.read("t")) == [(number,) for number in range(10)]
+    assert (len(tables.folders("t")), tables.folders("none")) == (2, [])
+
+
 def test_replacing_partitions_leaves_the_others(spark, tmp_path):
     days = [date(2024, 1, day) for day in (1, 2, 3)]
     tables = TableSet(spark, tmp_path)
