@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +37,10 @@ def forecast_activity(
         )
         .withColumn("event_type", F.explode(F.lit(list(types))))
     )
-    series = calendar.join(daily_counts(events, types), ["event_type", "event_date"], "left").fillna(0, ["events"])
+    # A valid time begins with its date, and its zone moves it by less than a day.
+    start, end = (str(first_day + timedelta(days=offset)) for offset in (-7 * _HISTORY_WEEKS - 1, days + 2))
+    recent = events.where(F.col("occurred_at").between(start, end))
+    series = calendar.join(daily_counts(recent, types), ["event_type", "event_date"], "left").fillna(0, ["events"])
 
     # Every window here lies within one type's calendar, whose length is fixed above.
     of_type = Window.partitionBy("event_type")

@@ -18,7 +18,7 @@ from leadloom.functions.times import (
     with_valid_time,
 )
 from leadloom.operators.daily import fill_days
-from leadloom.operators.events import count_of, distinct_events, usable_events, with_metadata
+from leadloom.operators.events import count_of, distinct_events, usable_events
 from leadloom.operators.joins import with_channel
 from leadloom.operators.kpis import funnel_rows
 from leadloom.operators.ordering import Timeline, max_before
@@ -158,7 +158,7 @@ def lead_profiles(campaigns: DataFrame, leads: DataFrame, events: DataFrame) ->
         "campaigns_seen": F.count_distinct("campaign_id"),
     }
     activity = (
-        with_metadata(distinct_events(events), "campaign_id")
+        distinct_events(events, texts=["campaign_id"])
         .groupBy("lead_id")
         .agg(
             *(count.alias(name) for name, count in counts.items()),

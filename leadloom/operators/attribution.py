@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.numbers import nan_as_null
 from leadloom.functions.times import DAY, micros_between, parse_time, with_valid_time
 from leadloom.operators.chains import solve_chains
-from leadloom.operators.events import distinct_events, of_leads, with_metadata
+from leadloom.operators.events import distinct_events, of_leads
 from leadloom.operators.joins import lookup, overall, salted_lookup, with_channel
 from leadloom.operators.ordering import Timeline, max_before
 from leadloom.session import materialize
@@ -35,20 +35,18 @@ def _touches(events: DataFrame, leads: DataFrame) -> DataFrame:
     """Return the touches of `leads` up to their `won_at`, if any. Other leads' events aren't parsed."""
     outcomes = leads.select("lead_id", "won_at")
     theirs = salted_lookup(of_leads(events, TOUCH_TYPES), outcomes, "lead_id", "inner", spread_by="id")
-    in_time = distinct_events(theirs).where("won_at IS NULL OR event_time <= won_at")
-    named = with_metadata(in_time, "campaign_id").where("campaign_id IS NOT NULL")
-    return named.select("lead_id", "won_at", "event_time", "id", "campaign_id")
+    named = distinct_events(theirs, texts=["campaign_id"]).where("campaign_id IS NOT NULL")
+    in_time = named.where("won_at IS NULL OR event_time <= won_at")
+    return in_time.select("lead_id", "won_at", "event_time", "id", "campaign_id")
 
 
-def _channel_steps(touches: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Keep the touches at which a lead enters a `channel`, with the one it came from, `came_from`."""
+def _channel_steps(touches: DataFrame, campaigns: DataFrame) -> Timeline:
+    """Keep the touches at which a lead enters a `channel`, each with the `previous` touch."""
     by_channel = with_channel(touches, campaigns).fillna({"channel": UNKNOWN_CHANNEL}).drop("campaign_id")
     return (
         Timeline.of(by_channel, ["lead_id"], ["event_time", "id"])
         .with_running(previous=max_before(F.struct("event_time", "id", "channel")))
-        .rows()
         .where("previous IS NULL OR previous.channel != channel")
-        .selectExpr(*by_channel.columns, "previous.channel AS came_from")
     )
 
 
@@ -98,45 +96,19 @@ def multi_touch(leads: DataFrame, events: DataFrame, half_life_days: float = 7)
     )
 
 
-def top_paths(
-    campaigns: DataFrame, leads: DataFrame, events: DataFrame, places: int = 50, long_path: int = 100_000
-) -> DataFrame:
-    """Rank the sequences of channels that most often lead to a conversion.
-
-    The path of a catch-all lead can be too long to hold in a task. So a path of more than
-    `long_path` characters is spelled out only if it could be ranked: if at least as many leads
-    have a path of just that length as follow the last ranked short path. The result is exact.
-    """
+def top_paths(campaigns: DataFrame, leads: DataFrame, events: DataFrame, places: int = 50) -> DataFrame:
+    """Rank the sequences of channels that most often lead to a conversion."""
     conversions = _conversions(leads)
-    steps = materialize(
-        _channel_steps(_touches(events, conversions), campaigns).select("lead_id", "event_time", "id", "channel")
-    )
-    journeys = materialize(
-        steps.groupBy("lead_id")
-        .agg(F.sum(F.length("channel") + len(PATH_SEPARATOR)).alias("length"))
+    best_first = [F.desc("conversions"), F.asc("path")]
+    ranked = (
+        _channel_steps(_touches(events, conversions), campaigns)
+        .joined("channel", PATH_SEPARATOR)
         .join(conversions.select("lead_id", "deal_value"), "lead_id")
+        .groupBy(F.col("channel").alias("path"))
+        .agg(F.count("*").alias("conversions"), F.sum("deal_value").alias("revenue"))
+        .orderBy(*best_first)
+        .limit(places)
     )
-    best_first = [F.desc("conversions"), F.asc("path")]
-
-    def best_paths(chosen: DataFrame) -> DataFrame:
-        channels = F.sort_array(F.collect_list(F.struct("event_time", "id", "channel")))["channel"]
-        return (
-            salted_lookup(steps, chosen, "lead_id", "inner", spread_by="id")
-            .groupBy("lead_id", "deal_value")
-            .agg(F.array_join(channels, PATH_SEPARATOR).alias("path"))
-            .groupBy("path")
-            .agg(F.count("*").alias("conversions"), F.sum("deal_value").alias("revenue"))
-            .orderBy(*best_first)
-            .limit(places)
-        )
-
-    ranked = best_paths(journeys.where(F.col("length") <= long_path))
-    long_journeys = journeys.where(F.col("length") > long_path)
-    if not long_journeys.isEmpty():
-        bar = overall(ranked, F.when(F.count("*") == places, F.min("conversions")).otherwise(1))
-        common_lengths = long_journeys.groupBy("length").count().where(F.col("count") >= bar)
-        contenders = best_paths(long_journeys.join(common_lengths, "length", "left_semi"))
-        ranked = ranked.unionByName(contenders).orderBy(*best_first).limit(places)
     # This window holds only the ranked paths.
     return ranked.select(F.row_number().over(Window.orderBy(*best_first)).cast("long").alias("place"), "*")
 
@@ -149,10 +121,10 @@ def markov_attribution(campaigns: DataFrame, leads: DataFrame, events: DataFrame
     succeed, so one solution of the chain gives the effect of every removal.
     """
     won_at = F.when(F.col("converted") > 0, parse_time("converted_at"))
-    steps = _channel_steps(_touches(events, leads.withColumn("won_at", won_at)), campaigns)
+    steps = _channel_steps(_touches(events, leads.withColumn("won_at", won_at)), campaigns).rows()
     between_channels = materialize(
         steps.groupBy(
-            F.expr(f"coalesce('{_CHANNEL_STATE}' || came_from, 'start') AS state"),
+            F.expr(f"coalesce('{_CHANNEL_STATE}' || previous.channel, 'start') AS state"),
             F.expr(f"'{_CHANNEL_STATE}' || channel AS next_state"),
             F.expr("if(won_at IS NULL, 'failure', 'success') AS outcome"),
         ).agg(F.count("*").alias("moves"))

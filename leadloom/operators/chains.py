@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
+import heapq
+from collections import defaultdict
+from collections.abc import Hashable, Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.joins import lookup, stacked
-from leadloom.session import materialize, materialize_as_table, scratch_path
+# Where all walks come from and where they end. States are text, so these can't be mistaken for one.
+_ORIGIN, _ARRIVED, _LOST = range(3)
 
-# Stepping stops once no chance grows by more than this.
-_SETTLED = 1e-14
+_Shares = dict[Hashable, float]
 
 
-def solve_chains(
-    moves: DataFrame, keys: Sequence[str], goal: str, start: str | None = None, dense_states: int = 4000
-) -> DataFrame:
+def solve_chains(moves: DataFrame, keys: Sequence[str], goal: str, start: str | None = None) -> DataFrame:
     """Find, for every state of every chain, the chance of ever reaching the `goal` state.
 
     `moves` has one row per chain (`keys`), `state` and `next_state`, with the count `moves`. A null
@@ -30,80 +27,77 @@ def solve_chains(
     - `via`: the chance of reaching the goal from `start` by way of it, or 0 without a start.
 
     States are labels such as channels or stages, so a chain's size doesn't depend on how many
-    leads walked it. If a count shows that none has more than `dense_states`, each is solved as a
-    matrix in one task, about 130 MB at the default. Otherwise they are solved by repeated joins.
+    leads walked it. Each chain is solved exactly in a task of its own, by eliminating its states
+    one by one, which stores only the moves that exist.
     """
-    chain = F.struct(*keys, F.lit(0).alias("_all")).alias("_chain")
-    moves = materialize(moves.select(chain, "state", "next_state", "moves"))
-    sizes = moves.groupBy("_chain").agg(F.count_distinct("state").alias("states"))
-    solver = _solve_as_matrices if sizes.where(F.col("states") > dense_states).isEmpty() else _solve_by_stepping
-    return solver(moves, goal, start).select(*(f"_chain.{key}" for key in keys), "state", "moves", "success", "via")
 
-
-def _solve_as_matrices(moves: DataFrame, goal: str, start: str | None) -> DataFrame:
     def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        source, states = pd.factorize(chain["state"], sort=True)
-        target = states.get_indexer(chain["next_state"])
-        totals = np.bincount(source, chain["moves"])
-        chance = chain["moves"].to_numpy() / totals[source]
-        under_way = (chain["state"] != goal).to_numpy()
-        # The goal is one of the states only if some move leaves it.
-        arrives = (chain["next_state"] == goal).to_numpy() & (target < 0)
-        direct = np.bincount(source, chance * arrives) + (states == goal)
-
-        # Only states that can reach the goal take part. Without the others, which may form closed
-        # loops, the matrix always has an inverse.
-        steps = under_way & (target >= 0)
-        hopeful = direct > 0
-        while (joining := steps & hopeful[target] & ~hopeful[source]).any():
-            hopeful[source[joining]] = True
-        steps &= hopeful[source]
-        transitions = np.zeros((len(states), len(states)))
-        transitions[source[steps], target[steps]] = chance[steps]
-        expected_visits = np.linalg.inv(np.eye(len(states)) - transitions)
-        success = np.clip(expected_visits @ direct, 0, 1) * hopeful
-        visited = np.clip((states == start) @ expected_visits / np.diag(expected_visits), 0, 1)
-        return pd.DataFrame(
-            {
-                "_chain": [chain["_chain"].iloc[0]] * len(states),
-                "state": states,
-                "moves": totals.astype("int64"),
-                "success": success,
-                "via": visited * success,
-            }
-        )
-
-    schema = f"{moves.select('_chain').schema.toDDL()}, state string, moves bigint, success double, via double"
-    return moves.groupBy("_chain").applyInPandas(solve, schema)
-
-
-def _solve_by_stepping(moves: DataFrame, goal: str, start: str | None) -> DataFrame:
-    """Grow the `chance` of getting from each `state` to each `target`, allowing one more move per pass."""
-    keys, is_goal = ["_chain", "state"], F.col("state") == goal
-    states = moves.groupBy(*keys).agg(F.sum("moves").alias("all_moves"))
-    steps = materialize(lookup(moves.where(~is_goal), states, keys).withColumn("share", F.expr("moves / all_moves")))
-    targets = F.array(F.lit(goal)) if start is None else F.array(F.lit(goal), "state")
-    arrived = states.select("_chain", F.explode(targets).alias("state")).distinct()
-    chances = arrived = arrived.selectExpr("*", "state AS target", "1D AS chance")
-
-    folder = scratch_path(moves.sparkSession, "chains")
-    for number in itertools.count():
-        onward = chances.selectExpr("_chain", "state AS next_state", "target", "chance")
-        longer_ways = (
-            lookup(steps, onward, ["_chain", "next_state"], "inner")
-            .where("state != target")
-            .selectExpr(*keys, "target", "share * chance AS chance")
-        )
-        chances = materialize_as_table(
-            stacked([arrived, longer_ways, chances.withColumnRenamed("chance", "before")])
-            .groupBy(*keys, "target")
-            .agg(F.sum("chance").alias("chance"), F.expr("sum(chance) - zeroifnull(sum(before)) AS growth")),
-            f"{folder}/{number}",
-        )
-        if chances.where(F.col("growth") > _SETTLED).isEmpty():
-            break
-
-    success = chances.where(F.col("target") == goal).selectExpr(*keys, "chance AS success")
-    visited = chances.where(F.col("state") == start).selectExpr("_chain", "target AS state", "chance AS visited")
-    solved = states.withColumnRenamed("all_moves", "moves").join(success, keys, "left").join(visited, keys, "left")
-    return solved.fillna(0, ["success", "visited"]).withColumn("via", F.expr("visited * success"))
+        totals = chain.groupby("state")["moves"].sum().to_dict()
+        onward: dict[Hashable, _Shares] = {state: defaultdict(float) for state in (*totals, _ORIGIN)}
+        onward[_ORIGIN][start if start in totals else _LOST] = 1.0
+        for state, target, count in chain.sort_values("next_state")[["state", "next_state", "moves"]].to_numpy():
+            if state == goal or target not in totals:
+                target = _ARRIVED if goal in (state, target) else _LOST
+            onward[state][target] += count / totals[state]
+        rows = [(chain["_chain"].iloc[0], state, totals[state], *chances) for state, *chances in _chances(onward)]
+        return pd.DataFrame(rows, columns=["_chain", "state", "moves", "success", "via"])
+
+    chains = moves.select(F.struct(*keys, F.lit(0).alias("_all")).alias("_chain"), "state", "next_state", "moves")
+    schema = f"{chains.select('_chain').schema.toDDL()}, state string, moves bigint, success double, via double"
+    solved = chains.groupBy("_chain").applyInPandas(solve, schema)
+    return solved.select(*(f"_chain.{key}" for key in keys), "state", "moves", "success", "via")
+
+
+def _chances(onward: dict[Hashable, _Shares]) -> Iterator[tuple[str, float, float]]:
+    """Put the eliminated states back in reverse order, giving each one's `success` and `via`.
+
+    The chance of meeting a state is its expected visits from the origin over those from itself.
+    The latter need only the expected visits backwards along each move (Takahashi's equations).
+    """
+    success, visits, returns = {_ARRIVED: 1.0, _LOST: 0.0}, {_ORIGIN: 1.0}, {}
+    for state, leaving, sources, targets in reversed(list(_eliminate(onward))):
+        success[state] = sum(share * success[target] for target, share in targets.items())
+        visits[state] = sum(share * visits[source] for source, share in sources.items())
+        for target in targets:
+            returns[target, state] = sum(returns.get((target, source), 0) * share for source, share in sources.items())
+        for source in (*sources, state):
+            returns[state, source] = sum(returns.get((target, source), 0) * share for target, share in targets.items())
+        returns[state, state] += 1 / leaving
+        yield state, min(success[state], 1.0), min(visits[state] / returns[state, state] * success[state], 1.0)
+
+
+def _eliminate(onward: dict[Hashable, _Shares]) -> Iterator[tuple[str, float, _Shares, _Shares]]:
+    """Bypass one state after another, always the one that adds the fewest moves.
+
+    Each comes with its chance of `leaving` rather than looping, the visits it gets per visit of
+    each remaining source, and the share of its leavers that go to each remaining target.
+    """
+    inward: dict[Hashable, dict] = defaultdict(dict)
+    for source, targets in onward.items():
+        targets.pop(source, None)
+        for target in targets:
+            inward[target][source] = None
+
+    def cost(state: str) -> tuple[int, str]:
+        return len(inward[state]) * len(onward[state]), state
+
+    queue = sorted(cost(state) for state in onward if state != _ORIGIN)
+    while queue:
+        _, state = entry = heapq.heappop(queue)
+        if state not in onward or entry != cost(state):
+            continue
+        # A closed loop never reaches the goal, so it may as well lead nowhere.
+        exits = onward.pop(state) or {_LOST: 1.0}
+        leaving = sum(exits.values())
+        targets = {target: chance / leaving for target, chance in exits.items()}
+        sources = {source: onward[source].pop(state) / leaving for source in inward.pop(state)}
+        for target, chance in exits.items():
+            inward[target].pop(state, None)
+            for source, share in sources.items():
+                if source != target:
+                    onward[source][target] += share * chance
+                    inward[target][source] = None
+        for neighbour in (*sources, *targets):
+            if isinstance(neighbour, str):
+                heapq.heappush(queue, cost(neighbour))
+        yield state, leaving, sources, targets

@@ -14,7 +14,7 @@ from leadloom.vocabulary import EMAIL_COUNTS
 
 def email_events(events: DataFrame) -> DataFrame:
     """Return the distinct sends and responses, with `message_id`, `campaign_id` and `flow`."""
-    emails = with_metadata(distinct_events(events, list(EMAIL_COUNTS.values())), "message_id", "campaign_id", "flow")
+    emails = distinct_events(events, list(EMAIL_COUNTS.values()), ["message_id", "campaign_id", "flow"])
     return emails.select("id", "lead_id", "event_type", "event_time", "message_id", "campaign_id", "flow")
 
 
@@ -55,16 +55,43 @@ def responses_without_send(emails: DataFrame) -> DataFrame:
     return lookup(emails.where("event_type != 'email_sent'"), sent, "message_id", "left_anti")
 
 
-def campaign_engagement(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Report each campaign's bounce rate, and its open, click and reply rates among delivered mail."""
-    counts = messages.groupBy("campaign_id").agg(
+def _outcome_counts() -> list[Column]:
+    return [
         F.expr("count(*) AS sent"),
         F.expr("count_if(bounces > 0) AS bounced"),
         F.expr("count_if(bounces = 0) AS delivered"),
         F.expr("count_if(bounces = 0 AND opens > 0) AS opened"),
         F.expr("count_if(bounces = 0 AND clicks > 0) AS clicked"),
         F.expr("count_if(bounces = 0 AND replies > 0) AS replied"),
+    ]
+
+
+def person_engagement(messages: DataFrame, suppressed: DataFrame, identity_map: DataFrame) -> DataFrame:
+    """Count each mailed person's messages and responses, and those sent after any of their leads said stop.
+
+    A lead that the identity map doesn't know is a person alone. `messages` must be cheap to read again.
+    """
+    persons = identity_map.where("kind = 'lead'").selectExpr("identifier AS lead_id", "person_key")
+    person_key = F.expr("coalesce(person_key, 'lead:' || lead_id) AS person_key")
+    stops = suppressed.join(persons, "lead_id", "left").groupBy(person_key).agg(F.min("suppressed_at").alias("stop"))
+    mailed = messages.select("lead_id").distinct().join(persons, "lead_id", "left").select("lead_id", person_key)
+    return (
+        salted_lookup(messages, lookup(mailed, stops, "person_key"), "lead_id", spread_by="message_id")
+        .groupBy("person_key")
+        .agg(
+            F.count_distinct("lead_id").alias("mailed_leads"),
+            *_outcome_counts(),
+            F.max("sent_at").alias("last_sent_at"),
+            F.min("stop").alias("suppressed_at"),
+            F.expr("count_if(sent_at > stop) AS sent_after_stop"),
+        )
+        .drop("delivered")
     )
+
+
+def campaign_engagement(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Report each campaign's bounce rate, and its open, click and reply rates among delivered mail."""
+    counts = messages.groupBy("campaign_id").agg(*_outcome_counts())
     return with_channel(counts, campaigns).selectExpr(
         "campaign_id",
         "channel",
@@ -79,7 +106,7 @@ def campaign_engagement(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
 def flow_progress(events: DataFrame) -> DataFrame:
     """Give one row per lead, flow and step that was sent, with its `sends` and first time, `sent_at`."""
     return (
-        with_metadata(distinct_events(events, ["email_sent"]), "flow", integers=["step"])
+        distinct_events(events, ["email_sent"], ["flow"], integers=["step"])
         .where("flow IS NOT NULL AND step IS NOT NULL")
         .groupBy("lead_id", "flow", "step")
         .agg(F.count("*").alias("sends"), F.min("event_time").alias("sent_at"))

@@ -41,15 +41,19 @@ def usable_events(events: DataFrame, types: Sequence[str] | None = None) -> Data
     return with_event_time(of_leads(events, types))
 
 
-def distinct_events(events: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
+def distinct_events(
+    events: DataFrame, types: Sequence[str] | None = None, texts: Sequence[str] = (), integers: Sequence[str] = ()
+) -> DataFrame:
     """Return each usable event once, with `event_time`, its lowest `id` and its number of `copies`.
 
-    Grouping on the whole content spreads a hot lead over all tasks, and a flood of copies collapses
-    before the shuffle. Further columns are kept, and must be the same for all copies.
+    `metadata` gives way to the fields named, as in `with_metadata`. It can be long, so only its
+    SHA-256 digest is shuffled. Grouping on the whole content spreads a hot lead over all tasks, and
+    a flood of copies collapses first. Further columns are kept, and must be the same for all copies.
     """
-    content = [name for name in events.columns if name != "id"]
-    merged = of_leads(events, types).groupBy(*content).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    return with_event_time(merged)
+    digested = of_leads(events, types).withColumn("_digest", F.unhex(F.sha2("metadata", 256)))
+    slim = with_metadata(digested, *texts, integers=integers) if texts or integers else digested.drop("metadata")
+    merged = slim.groupBy(*slim.drop("id").columns).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    return with_event_time(merged.drop("_digest"))
 
 
 def with_metadata(events: DataFrame, *texts: str, integers: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +71,7 @@ def with_metadata(events: DataFrame, *texts: str, integers: Sequence[str] = ())
 
 def clean_log(events: DataFrame) -> DataFrame:
     """Return the governed form of the log: one typed row per distinct usable event."""
-    return with_metadata(distinct_events(events), "message_id", "campaign_id").select(
+    return distinct_events(events, texts=["message_id", "campaign_id"]).select(
         "id",
         "lead_id",
         "event_type",

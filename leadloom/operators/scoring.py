@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.columns import sql_name, sql_text
-from leadloom.operators.joins import broadcast_if_small, lookup, overall
+from leadloom.operators.joins import join_side, lookup, overall, stacked
 from leadloom.operators.ordering import rows_at
 from leadloom.session import materialize
 from leadloom.vocabulary import OFF_GRID_SEGMENT, SEGMENT_GRID
@@ -41,13 +41,14 @@ def score_by_quantiles(
     """
     positions = [f"{k} * (group_size - 1) div {quantiles}" for k in _bucket_numbers(quantiles)]
     profiles, customer = materialize(profiles), f"{sql_name(customer_col)} AS customer"
-    values = profiles.unpivot([*within, F.expr(customer)], list(MEASURES), "measure", "value")
+    values = profiles.unpivot([*within, F.expr(customer)], ["frequency", "monetary"], "measure", "value")
     picked = rows_at(values, [*within, "measure"], ["value", "customer"], positions, few_groups=not within)
+    picked = stacked([picked, _recency_edges(profiles, within, positions)])
 
     lists = (f"collect_list(struct(value, customer)) FILTER (WHERE measure = '{m}') AS {m}" for m in MEASURES)
     edges = F.expr(f"struct({', '.join(lists)}) AS _edges")
     if within:
-        per_group = broadcast_if_small(materialize(picked.groupBy(*within).agg(edges)))
+        per_group = join_side(picked.groupBy(*within).agg(edges))
         with_edges = lookup(profiles, per_group, within, nulls_match=True)
     else:
         with_edges = profiles.withColumn("_edges", overall(picked, edges))
@@ -83,6 +84,19 @@ def score_by_thresholds(profiles: DataFrame, thresholds: Mapping[str, Sequence[f
     return _with_scores(profiles, buckets, len(thresholds["recency"]) + 1)
 
 
+def _recency_edges(profiles: DataFrame, within: Sequence[str], positions: Sequence[str]) -> DataFrame:
+    """Read the recencies at the positions off a histogram, whose windows hold one row per day."""
+    days = profiles.groupBy(*within, F.col("recency").alias("value")).agg(F.count("*").alias("_customers"))
+    group = Window.partitionBy(*within)
+    return (
+        days.withColumn("group_size", F.sum("_customers").over(group))
+        .withColumn("_through", F.sum("_customers").over(group.orderBy("value")))
+        .withColumn("_position", F.expr(f"explode(array({', '.join(positions)}))"))
+        .where("_position BETWEEN _through - _customers AND _through - 1")
+        .select(*within, F.lit("recency").alias("measure"), "value")
+    )
+
+
 def _bucket_numbers(quantiles: int) -> range:
     if quantiles < 1:
         raise ValueError("quantiles must be at least 1")

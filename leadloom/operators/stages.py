@@ -19,10 +19,10 @@ from leadloom.functions.times import (
     whole_days_between,
     with_valid_time,
 )
-from leadloom.operators.daily import fill_days
 from leadloom.operators.chains import solve_chains
+from leadloom.operators.daily import fill_days
 from leadloom.operators.events import distinct_events, of_leads, with_metadata
-from leadloom.operators.joins import broadcast_if_small, lookup, with_channel
+from leadloom.operators.joins import join_side, lookup, with_channel
 from leadloom.operators.kpis import funnel_rows
 from leadloom.operators.ordering import Timeline, count_before, exact_percentiles, max_before, min_after
 from leadloom.session import materialize
@@ -36,7 +36,7 @@ def stage_periods(events: DataFrame) -> DataFrame:
     periods from 1. `valid_to` and `next_stage` are null for the last one, which is still open.
     """
     changes = (
-        with_metadata(distinct_events(events, ["stage_changed"]), "to")
+        distinct_events(events, ["stage_changed"], ["to"])
         .selectExpr("lead_id", "event_time", "id", "`to` AS stage")
         .where("stage IS NOT NULL")
     )
@@ -115,11 +115,12 @@ def stage_reconciliation(periods: DataFrame, leads: DataFrame) -> DataFrame:
 
 
 def stalled_leads(
-    periods: DataFrame, as_of: datetime, fraction: float = 0.9, stages: Sequence[str] = OPEN_STAGES
+    periods: DataFrame, leads: DataFrame, as_of: datetime, fraction: float = 0.9, stages: Sequence[str] = OPEN_STAGES
 ) -> DataFrame:
-    """List the leads that have waited in an open stage for longer than is usual there.
+    """List the open, unconverted leads that have waited in their logged stage for longer than is usual there.
 
     `usual_hours` is the time within which that `fraction` of the stage's finished stays ended.
+    `wait_ratio`, the wait over the usual one, and `deal_value` serve to rank the follow-ups.
     Changes from `as_of` on are ignored.
     """
     now = time_literal(as_of)
@@ -134,8 +135,14 @@ def stalled_leads(
         )
     )
     usual = exact_percentiles(stays.where("finished"), ["stage"], "hours", "stay_id", {"usual_hours": fraction})
-    waiting = lookup(stays.where("NOT finished"), broadcast_if_small(materialize(usual)), "stage", "inner")
-    return waiting.where("hours > usual_hours").select("lead_id", "stage", "since", "hours", "usual_hours")
+    still_open = leads.where(F.col("stage").isin(list(stages))).where("(converted > 0) IS NOT TRUE")
+    return (
+        lookup(stays.where("NOT finished"), join_side(usual), "stage", "inner")
+        .where("hours > usual_hours")
+        .withColumn("wait_ratio", F.try_divide("hours", "usual_hours"))
+        .join(still_open.select("lead_id", nan_as_null("deal_value").alias("deal_value")), "lead_id")
+        .select("lead_id", "stage", "since", "hours", "usual_hours", "wait_ratio", "deal_value")
+    )
 
 
 def funnel_reached(
@@ -177,12 +184,16 @@ def conversion_curve(campaigns: DataFrame, leads: DataFrame, cutoff: datetime) -
         .withColumn("won_at", F.when(F.col("converted") > 0, parse_time("converted_at")).otherwise(end))
         .where("won_at >= created")
     )
+    days = whole_days_between("created", F.least("won_at", end))
+    per_campaign = watched.groupBy("campaign_id", days.alias("days")).agg(
+        F.count("*").alias("leads"), F.count_if(F.col("won_at") < end).alias("conversions")
+    )
     # The windows hold one row per number of days.
     by_days = Window.partitionBy("channel").orderBy("days")
     return (
-        with_channel(watched, campaigns)
-        .groupBy("channel", whole_days_between("created", F.least("won_at", end)).alias("days"))
-        .agg(F.count("*").alias("leads"), F.count_if(F.col("won_at") < end).alias("conversions"))
+        with_channel(per_campaign, campaigns)
+        .groupBy("channel", "days")
+        .agg(F.sum("leads").alias("leads"), F.sum("conversions").alias("conversions"))
         .withColumn("at_risk", F.sum("leads").over(Window.partitionBy("channel").orderBy(F.desc("days"))))
         .where("conversions > 0")
         .withColumn("converted_share", 1 - F.product(F.expr("1 - conversions / at_risk")).over(by_days))

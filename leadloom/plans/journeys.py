@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.jobs.activity import publish_daily_summary
 from leadloom.operators import attribution, stages
-from leadloom.session import scratch_path
+from leadloom.session import output_path
 from leadloom.sources.inputs import read_table, read_tables
 from leadloom.sources.tables import publish
 
@@ -21,12 +21,12 @@ def _periods(spark: SparkSession, folder: str) -> DataFrame:
 
 def lead_stage_history(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the periods that each lead spent in each stage."""
-    return publish(_periods(spark, folder).drop("next_stage"), scratch_path(spark, "stages"), "stage_history")
+    return publish(_periods(spark, folder).drop("next_stage"), output_path(spark, "stages"), "stage_history")
 
 
 def start_end_of_day_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the leads in each stage at the start and end of every day."""
-    return publish_daily_summary(read_table(spark, folder, "lead_events"), scratch_path(spark, "stages"))
+    return publish_daily_summary(read_table(spark, folder, "lead_events"), output_path(spark, "stages"))
 
 
 def stage_throughput_latency(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def stage_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def stalled_leads(spark: SparkSession, folder: str) -> DataFrame:
     """List the open leads that have waited in their stage longer than nine in ten before them."""
-    return stages.stalled_leads(_periods(spark, folder), WATCHED_UNTIL)
+    return stages.stalled_leads(_periods(spark, folder), read_table(spark, folder, "leads"), WATCHED_UNTIL)
 
 
 def stage_win_chances(spark: SparkSession, folder: str) -> DataFrame:

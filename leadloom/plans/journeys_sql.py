@@ -51,11 +51,14 @@ STALLED_LEADS = f"""
         WHERE stage IN ('new', 'mql', 'sql', 'opportunity')
     )
     SELECT lead_id, stage, valid_from AS since, (epoch_us(as_of) - epoch_us(valid_from)) / 3600e6 AS "hours",
-           usual_hours
+           usual_hours, "hours" / nullif(usual_hours, 0) AS wait_ratio, deal_value
     FROM stays JOIN (
         SELECT stage, quantile_cont((epoch_us(valid_to) - epoch_us(valid_from)) / 3600e6, 0.9) AS usual_hours
         FROM stays WHERE valid_to < as_of GROUP BY stage
-    ) USING (stage)
+    ) USING (stage) JOIN (
+        SELECT lead_id, {number("deal_value")} AS deal_value FROM leads
+        WHERE stage IN ('new', 'mql', 'sql', 'opportunity') AND coalesce(converted, 0) <= 0
+    ) USING (lead_id)
     WHERE (valid_to IS NULL OR valid_to >= as_of) AND "hours" > usual_hours
 """
 

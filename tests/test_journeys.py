@@ -1,11 +1,12 @@
 """Markov chains against plain repeated stepping, and corner cases of attribution."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import pairwise
 
 import pytest
 
-from leadloom.operators import attribution
+from leadloom.operators import attribution, stages
 from leadloom.operators.chains import solve_chains
 from leadloom.plans import journeys, journeys_sql
 from leadloom.sources.inputs import read_tables
@@ -71,14 +72,13 @@ def test_markov_attribution_is_zero_without_conversions(spark, awkward):
     assert set(rows_of(result.drop("channel"))) == {(0, 0, 0)}
 
 
-@pytest.mark.parametrize("dense_states", [100, 2])
-def test_both_solvers_handle_returns_closed_loops_and_moves_out_of_the_goal(spark, dense_states):
+def test_returns_closed_loops_and_moves_out_of_the_goal(spark):
     rows = [("a", "won", 25), ("a", "x", 50), ("a", None, 15), ("a", "b", 10), ("b", "a", 1), ("b", None, 9)]
     rows += [("x", "y", 4), ("y", "x", 4), ("won", "x", 5)]
     moves = frame(
         spark, "channel string, state string, next_state string, moves bigint", [(None, *row) for row in rows]
     )
-    solved = {row.state: row[2:] for row in solve_chains(moves, ["channel"], "won", "a", dense_states).collect()}
+    solved = {row.state: row[2:] for row in solve_chains(moves, ["channel"], "won", "a").collect()}
     assert solved == {
         "a": pytest.approx((100, 25 / 99, 25 / 99)),
         "b": pytest.approx((10, 2.5 / 99, 0.25 / 99)),
@@ -88,11 +88,42 @@ def test_both_solvers_handle_returns_closed_loops_and_moves_out_of_the_goal(spar
     }
 
 
-@pytest.mark.parametrize(("places", "long_path"), [(50, 25), (4, 12), (3, 0)])
-def test_long_paths_are_ranked_exactly(spark, medium_tables, places, long_path):
-    ranked = attribution.top_paths(
-        *read_tables(spark, medium_tables, "campaigns", "leads", "lead_events"), places, long_path
+def test_a_loop_that_is_hardly_ever_left(spark):
+    rows = [("a", "b", 99), ("a", "won", 1), ("b", "a", 99), ("b", None, 1)]
+    solved = solve_chains(frame(spark, "state string, next_state string, moves bigint", rows), [], "won")
+    assert dict(rows_of(solved, "state", "success")) == pytest.approx({"a": 100 / 199, "b": 99 / 199}, abs=1e-14)
+
+
+def test_a_fair_walk_over_five_thousand_states(spark):
+    rows = [(str(state), str(state + step), 1) for state in range(1, 5001) for step in (-1, 1)]
+    solved = solve_chains(frame(spark, "state string, next_state string, moves bigint", rows), [], "5001", "4000")
+    for state, success, via in rows_of(solved.selectExpr("int(state)", "success", "via")):
+        assert (success, via) == pytest.approx((state / 5001, min(4000 / state, 1001 / (5001 - state)) * state / 5001))
+
+
+def test_the_path_of_a_converted_hot_lead_is_joined_from_slices(spark, like_a_cluster):
+    campaigns = frame(spark, "campaign_id string, channel string", [(name, name) for name in "abc"])
+    leads = frame(spark, "leads", [(name, None, "", "won", 1, "2025-01-01", 5) for name in ("hot", "other")])
+    visits = [("hot", name) for name in "aabcb" * 600] + [("other", "c")]
+    events = event_rows(
+        *((lead, "campaign_visit", "2024-01-01", {"campaign_id": name, "n": n}) for n, (lead, name) in enumerate(visits))
     )
+    ranked = attribution.top_paths(campaigns, leads, frame(spark, "lead_events", events))
+    assert rows_of(ranked) == [(1, " > ".join("abcb" * 600), 1, 5), (2, "c", 1, 5)]
+
+
+def test_stalled_leads_are_stored_as_open_and_carry_what_ranks_them(spark):
+    stored = {"moved on": ("sql", 0), "stalled": ("mql", None), "won": ("won", 1), "lost": ("lost", 0), "paid": ("mql", 1)}
+    leads = frame(spark, "leads", [(name, None, "", *state, None, 70) for name, state in stored.items()])
+    changes = [(name, "2024-01-01", "mql") for name in (*stored, "unknown")] + [("moved on", "2024-01-03", "sql")]
+    events = event_rows(*((name, "stage_changed", time, {"to": stage}) for name, time, stage in changes))
+    stalled = stages.stalled_leads(stages.stage_periods(frame(spark, "lead_events", events)), leads, datetime(2024, 1, 7))
+    assert rows_of(stalled) == [("stalled", "mql", datetime(2024, 1, 1), 144, 48, 3, 70)]
+
+
+@pytest.mark.parametrize("places", [50, 4])
+def test_paths_are_ranked_exactly(spark, medium_tables, like_a_cluster, places):
+    ranked = attribution.top_paths(*read_tables(spark, medium_tables, "campaigns", "leads", "lead_events"), places)
     assert_matches_sql(ranked, medium_tables, f"SELECT * FROM ({journeys_sql.TOP_PATHS}) WHERE place <= {places}")
 
 
