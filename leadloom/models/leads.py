@@ -20,7 +20,7 @@ from leadloom.models.common import (
 )
 from leadloom.operators.customer_value import customer_leads
 from leadloom.operators.emails import suppressed_leads
-from leadloom.operators.events import count_of, of_leads, usable_events, with_event_time
+from leadloom.operators.events import count_of, of_leads, with_event_time
 from leadloom.operators.joins import lookup, overall, salted_lookup, with_channel
 from leadloom.operators.segments import with_holdout
 from leadloom.session import materialize
@@ -85,11 +85,12 @@ def learn_lookalikes(
 ) -> Scored:
     """Score open leads by how much they resemble the leads that became high-value customers.
 
-    A classifier learns to tell those *seeds* from all other leads by channel and activity, which
-    takes one pass per step rather than a comparison of every lead with every seed. A fifth of the
-    leads is held out to measure it. Candidates are open, unconverted, mailable and not yet linked
-    to a buyer. `lift` is a candidate's probability over the share of seeds, and `in_audience` marks
-    those with at least `least_lift`.
+    A classifier learns to tell those *seeds* from all other leads by channel and by the activity of
+    their first week, since what follows a purchase says nothing about who will make one. Candidates
+    are open, unconverted, mailable, not yet linked to a buyer, and have a valid time of creation.
+    `lift` is a candidate's probability over the share of seeds, and `in_audience` marks those with
+    at least `least_lift`. A fifth of the leads is held out, and the quality's `audience_lift` says
+    how much commoner seeds are among those of them that the audience would take.
     """
     buyers = (
         lookup(
@@ -102,7 +103,8 @@ def learn_lookalikes(
         "(converted > 0) IS NOT TRUE AND is_seed IS NULL AND suppressed_at IS NULL"
     )
     described = (
-        _with_activity(leads.where("lead_id IS NOT NULL"), campaigns, usable_events(events, _ACTIVITY_TYPES))
+        first_weeks(campaigns, leads, events)
+        .join(leads.select("lead_id", "stage", "converted"), "lead_id")
         .join(buyers, "lead_id", "left")
         .join(suppressed_leads(events), "lead_id", "left")
         .withColumns({"label": F.expr("bigint(is_seed IS TRUE)"), "is_candidate": is_candidate})
@@ -112,12 +114,13 @@ def learn_lookalikes(
 
     folder = ModelFolder(leads.sparkSession, model_path)
     folder.save(fit_classifier(_with_features(with_prior(described.where("NOT in_holdout"))), penalty=0.01))
-    scored = with_probability(folder.load(LogisticRegressionModel), _with_features(described))
-    folder.report(classifier_quality(scored.where("in_holdout"), "label"))
-    candidates = (
-        scored.where("is_candidate")
-        .select("lead_id", "stage", "channel", "probability")
+    scored = materialize(
+        with_probability(folder.load(LogisticRegressionModel), _with_features(described))
         .withColumn("lift", F.try_divide("probability", overall(described, F.avg("label"))))
         .withColumn("in_audience", F.coalesce(F.col("lift") >= least_lift, F.lit(False)))
     )
+    held_out = scored.where("in_holdout")
+    lift = held_out.selectExpr("try_divide(avg(label) FILTER (WHERE in_audience), avg(label)) AS audience_lift")
+    folder.report(classifier_quality(held_out, "label") | lift.first().asDict())
+    candidates = scored.where("is_candidate").select("lead_id", "stage", "channel", "probability", "lift", "in_audience")
     return Scored(candidates, folder.quality())

@@ -14,7 +14,7 @@ from leadloom.models.forecast import forecast_activity
 from leadloom.models.leads import learn_conversion, learn_lookalikes
 from leadloom.plans import customers_sql, predictions
 from leadloom.plans.predictions import CUSTOMER_CUTOFF, FORECAST_FROM, NEW_LEADS_FROM
-from leadloom.plans.shared import read_profiles, read_purchases
+from leadloom.plans.shared import read_profiles, read_purchases, read_scored
 from leadloom.sources.inputs import read_table, read_tables
 from tests.builders import event_rows, frame
 from tests.support import rows_of, sql_engine
@@ -140,10 +140,12 @@ def test_lookalikes_share_the_habit_of_the_high_value_customers(spark, tmp_path)
     keen = [i for i in range(300) if i % 4 == 0]
     leads = frame(
         spark,
-        "lead_id string, campaign_id string, stage string, converted bigint",
-        [(f"L{i}", None, "new", 0) for i in range(300)],
+        "lead_id string, campaign_id string, stage string, converted bigint, created_at string",
+        [(f"L{i}", None, "new", 0, "2024-01-01") for i in range(300)],
     )
-    events = event_rows(*((f"L{i}", "demo_request", "2024-01-01") for i in keen), ("L296", "unsubscribe", "2024-02-01"))
+    demos = [(f"L{i}", "demo_request", "2024-01-01") for i in keen]
+    long_after = [(f"L{i}", "sales_call", "2024-06-01") for i in (*keen[:50], 201)]
+    events = event_rows(*demos, *long_after, ("L296", "unsubscribe", "2024-02-01"))
     links = frame(spark, "lead_id string, customer_id string", [(f"L{i}", f"U{i}") for i in range(200)])
     customers = frame(
         spark,
@@ -157,6 +159,12 @@ def test_lookalikes_share_the_habit_of_the_high_value_customers(spark, tmp_path)
     assert scored.quality["auc"] > 0.85
 
 
+def test_the_lookalike_audience_holds_more_than_its_share_of_held_out_seeds(spark, large_tables, tmp_path):
+    tables = read_tables(spark, large_tables, "campaigns", "leads", "lead_events", "identity_links")
+    quality = learn_lookalikes(*tables, read_scored(spark, large_tables), str(tmp_path)).quality
+    assert quality["audience_lift"] > 1.1 and quality["auc"] > 0.52, quality
+
+
 @pytest.mark.parametrize("folder", ["awkward", "empty"])
 @pytest.mark.parametrize(
     ("analysis", "column"),
