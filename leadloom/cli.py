@@ -6,16 +6,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadloom.jobs.email_activity import run_email_activity
 from leadloom.jobs.feed_load import load_feeds
-from leadloom.jobs.kpi_report import run_kpi_report
+from leadloom.jobs.kpi_report import close_days, run_kpi_report
 from leadloom.jobs.segmentation import run_segmentation
 from leadloom.operators.kpis import SPEND_BASES
 from leadloom.plans import activity, campaigns, customers, journeys, persons, predictions, store, streams
-from leadloom.session import build_session
+from leadloom.session import OUTPUT_FOLDER_SETTING, build_session
 from leadloom.sources.feeds import FEEDS
 from leadloom.sources.inputs import read_table
 from leadloom.sources.store import Store
@@ -39,11 +40,15 @@ def _list_analyses() -> None:
 
 
 def _run_analysis(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = analyses()[args.name](spark, args.input)
     if args.output is None:
-        result.show(_SHOWN_ROWS)
-    else:
-        print(*TableSet(spark, args.output).commit({args.name: result}).folders(args.name))
+        analyses()[args.name](spark, args.input).show(_SHOWN_ROWS)
+        return
+    spark.conf.set(OUTPUT_FOLDER_SETTING, args.output)
+    try:
+        result = analyses()[args.name](spark, args.input)
+    finally:
+        spark.conf.unset(OUTPUT_FOLDER_SETTING)
+    print(*TableSet(spark, args.output).commit({args.name: result}).folders(args.name))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -59,6 +64,14 @@ def _report_kpis(spark: SparkSession, args: argparse.Namespace) -> None:
     print(reports.read("dashboard_snapshot").selectExpr("to_json(struct(*))").first()[0])
 
 
+def _close_days(spark: SparkSession, args: argparse.Namespace) -> None:
+    close_days(spark, args.input, args.output, args.days).orderBy("close_date", ascending=False).show(_SHOWN_ROWS)
+
+
+def _report_email_activity(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(*run_email_activity(spark, args.input, args.store, args.output).folders("persons"))
+
+
 def _segment(spark: SparkSession, args: argparse.Namespace) -> None:
     columns = args.customer_col, args.date_col, args.amount_col
     run = run_segmentation(
@@ -83,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a standard analysis")
     run.add_argument("name", choices=analyses(), metavar="name")
     run.add_argument("--input", required=True, help=input_help)
-    run.add_argument("--output", help="publish the result here instead of showing its first rows")
+    run.add_argument("--output", help="publish the result and all side outputs here instead of showing some rows")
     run.set_defaults(action=_run_analysis)
 
     load = commands.add_parser("load", help="load new feed batches into a store")
@@ -101,6 +114,18 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--spend-basis", choices=SPEND_BASES, default="joined_row")
     report.set_defaults(action=_report_kpis)
 
+    close = commands.add_parser("close-days", help="publish the channel totals at the close of each day")
+    close.add_argument("--input", required=True, help=input_help)
+    close.add_argument("--output", required=True)
+    close.add_argument("--days", nargs="+", type=date.fromisoformat, help="the default is every day with a batch")
+    close.set_defaults(action=_close_days)
+
+    mail = commands.add_parser("email-activity", help="load events, then publish email engagement per person")
+    mail.add_argument("--input", required=True, help=input_help)
+    mail.add_argument("--store", required=True)
+    mail.add_argument("--output", required=True)
+    mail.set_defaults(action=_report_email_activity)
+
     segment = commands.add_parser("segment", help="score customers and publish their segments and audiences")
     segment.add_argument("--transactions", required=True, help="Parquet file or folder")
     segment.add_argument("--output", required=True)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,9 +15,13 @@ from leadloom.sources.tables import Replace, ReplacePartitions, TableSet
 
 def publish_clean_log(events: DataFrame, path: str) -> TableSet:
     """Publish the governed log as `events`, partitioned by day, and the unusable rows as `quarantine`."""
-    # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-    by_day = Replace(clean_log(events).hint("rebalance", "event_date"), partition_by="event_date")
-    return TableSet(events.sparkSession, path).commit({"events": by_day, "quarantine": unusable_events(events)})
+    tables = {"events": by_day(clean_log(events)), "quarantine": unusable_events(events)}
+    return TableSet(events.sparkSession, path).commit(tables)
+
+
+def by_day(clean: DataFrame) -> Replace:
+    """Lay a clean log out by day. A quiet day gets one file, and a busy day is split over many tasks."""
+    return Replace(clean.hint("rebalance", "event_date"), partition_by="event_date")
 
 
 def publish_messages(events: DataFrame, path: str) -> TableSet:
@@ -63,17 +66,18 @@ def run_email_flows(
     leads: DataFrame,
     events: DataFrame,
     rules: DataFrame,
+    definitions: DataFrame,
     as_of: datetime,
     path: str,
-    definitions: Sequence[flows.Flow] = flows.STANDARD_FLOWS,
+    lapse_days: int | None = 14,
 ) -> TableSet:
     """Publish each lead's decision as `next_sends`, and add the run's steps to `step_log`.
 
     The log keeps one partition per `run`, so that any past decision can be audited. Repeating a
-    run replaces its partition.
+    run replaces its partition. Mail that is more than `lapse_days` overdue is logged but not sent.
     """
     run = as_of.strftime("%Y%m%dT%H%M%S%z")
-    steps = materialize(flows.plan_steps(leads, events, rules, as_of, definitions))
+    steps = materialize(flows.plan_steps(leads, events, rules, definitions, as_of, lapse_days))
     return TableSet(leads.sparkSession, path).commit(
         {
             "next_sends": flows.next_sends(leads, steps, as_of),

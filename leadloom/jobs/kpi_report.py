@@ -1,15 +1,22 @@
-"""The KPI job: load the campaign and lead feeds, then publish the reports."""
+"""The KPI jobs: the current reports after loading the feeds, and the history of each day's close."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadloom.jobs.feed_load import load_feeds
 from leadloom.operators import kpis
-from leadloom.session import materialize_together
-from leadloom.sources.inputs import read_table
+from leadloom.operators.history import channel_history, delivery_days
+from leadloom.session import materialize_together, run_together
+from leadloom.sources.feeds import CAMPAIGN_FEED, LEAD_FEED, Delivery
+from leadloom.sources.inputs import read_table, read_tables
 from leadloom.sources.store import Store
-from leadloom.sources.tables import Replace, TableSet
+from leadloom.sources.tables import Replace, ReplacePartitions, TableSet
 
 
 def run_kpi_report(
@@ -25,6 +32,24 @@ def run_kpi_report(
     return publish_kpis(store.table("campaigns"), store.table("leads"), report_path, spend_basis)
 
 
+def close_days(
+    spark: SparkSession, input_folder: str, report_path: str, days: Collection[date] | None = None
+) -> DataFrame:
+    """Publish the channel totals at the close of `days` as `kpi_history`, and return the whole history.
+
+    By default every day on which a campaign or lead batch arrived is closed. Other days that the
+    history already has stay as they are.
+    """
+    feeds = {feed.name: feed for feed in (CAMPAIGN_FEED, LEAD_FEED)}
+    parsing = {name: partial(Delivery, feed, read_table(spark, input_folder, name)) for name, feed in feeds.items()}
+    deliveries = list(run_together(spark, parsing).values())
+    calendar = delivery_days(deliveries)
+    history = channel_history(*read_tables(spark, input_folder, "campaigns", "leads"), *deliveries, calendar)
+    closing = calendar if days is None else sorted(days)
+    change = ReplacePartitions(history.where(F.col("close_date").isin(closing)), "close_date", closing)
+    return TableSet(spark, report_path).commit({"kpi_history": change}).read("kpi_history")
+
+
 def publish_kpis(campaigns: DataFrame, leads: DataFrame, path: str, spend_basis: str = "joined_row") -> TableSet:
     """Publish the four tabular reports and the JSON snapshot together, so that they always agree."""
     totals, funnel = _shared_figures(campaigns, leads)

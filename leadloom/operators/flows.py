@@ -1,4 +1,4 @@
-"""Deciding which email each lead gets next.
+"""Deciding which email each lead gets next, and measuring what the flows achieve.
 
 Mail is called for in two ways. A *flow* is a series of mails for the leads in certain stages. A
 *rule* whose action is `email_sent` calls for one mail in answer to a trigger, such as a form.
@@ -7,47 +7,29 @@ Decisions follow from the activity log alone: once a send is logged, the next ru
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.functions.times import HOUR, MINUTE, parse_time, shifted, time_literal
+from leadloom.functions.times import HOUR, MINUTE, month_label, parse_time, shifted, time_literal, with_valid_time
 from leadloom.operators.emails import is_stop
 from leadloom.operators.events import usable_events, with_metadata
-from leadloom.operators.joins import broadcast_if_small, lookup, salted_lookup
+from leadloom.operators.joins import broadcast_if_small, join_side, lookup, salted_lookup, with_channel
 from leadloom.session import materialize
 
 RULE_FLOW = "auto_reply"
 
 
-@dataclass(frozen=True)
-class Flow:
-    """A series of mails. Each step waits so many hours after the one before, or after entry."""
-
-    name: str
-    stages: tuple[str, ...]
-    wait_hours: tuple[int, ...]
-
-
-STANDARD_FLOWS = (
-    Flow("welcome", ("new",), (1, 48, 48)),
-    Flow("nurture", ("mql", "sql", "opportunity"), (72, 144, 144, 144, 144, 144)),
-    Flow("win_back", ("lost",), (720, 240, 240, 240)),
-)
-
-
 def plan_steps(
     leads: DataFrame,
     events: DataFrame,
     rules: DataFrame,
+    definitions: DataFrame,
     as_of: datetime,
-    flows: Sequence[Flow] = STANDARD_FLOWS,
-    lapse_days: int = 14,
+    lapse_days: int | None = 14,
 ) -> DataFrame:
-    """Log every step of every lead's flow, and every reply that it is owed, as of a time.
+    """Log every step of every lead's flows, and every reply that it is owed, as of a time.
 
     `status` is one of:
 
@@ -58,15 +40,15 @@ def plan_steps(
     - `suppressed`: it would be planned, but the lead has unsubscribed or hard-bounced.
 
     `due_at` is when a flow's next step or a reply is, or was, due. Events from `as_of` on are
-    ignored. A lead's flow follows from its stage in `leads`.
+    ignored. A lead is in the flows that its stage in `leads` belongs to. It entered one when its
+    unbroken stay in that flow's stages began, and only sends since then count, so a lead that comes
+    back starts again. With `lapse_days` of None nothing lapses.
     """
-    if len({flow.name for flow in flows}) < len(flows) or not flows:
-        raise ValueError("flows must hold at least one flow, and no name twice")
     now = time_literal(as_of)
+    lapsed_before = time_literal(datetime.min if lapse_days is None else as_of - timedelta(days=lapse_days))
     mail_rules = rules.where("action_type = 'email_sent'").withColumnRenamed("trigger_type", "event_type")
     signals = materialize(_signals(events, mail_rules).where(F.col("event_time") < now))
     history = signals.groupBy("lead_id").agg(
-        F.expr("max(event_time) FILTER (WHERE event_type = 'stage_changed') AS changed_at"),
         F.expr("max(event_time) FILTER (WHERE event_type = 'email_sent') AS mailed_at"),
         (F.count_if(is_stop()) > 0).alias("stopped"),
     )
@@ -75,15 +57,14 @@ def plan_steps(
         .select("lead_id", "stage", parse_time("created_at").alias("created"))
         .where(F.col("created").isNull() | (F.col("created") < now))
         .join(history, "lead_id", "left")
-        .withColumn("entered_at", F.coalesce("changed_at", "created", now))
     )
-    steps = _flow_steps(states, signals, flows, now).unionByName(
-        _owed_replies(states, signals, mail_rules, now), allowMissingColumns=True
+    steps = _flow_steps(states, signals, definitions, now).unionByName(
+        _owed_replies(states, signals, mail_rules, now, lapsed_before), allowMissingColumns=True
     )
     status = (
         F.when(F.col("status") != "planned", F.col("status"))
         .when(F.col("stopped"), "suppressed")
-        .when(F.col("next_due_at") < time_literal(as_of - timedelta(days=lapse_days)), "lapsed")
+        .when(F.col("next_due_at") < lapsed_before, "lapsed")
         .otherwise("planned")
     )
     return steps.withColumn("status", status).selectExpr(
@@ -134,50 +115,125 @@ def _signals(events: DataFrame, mail_rules: DataFrame) -> DataFrame:
     types = mail_rules.selectExpr("collect_set(event_type)").scalar()
     always = F.col("event_type").isin("email_sent", "stage_changed", "unsubscribe", "email_bounce")
     relevant = events.where(always | F.array_contains(types, F.col("event_type")))
-    parsed = with_metadata(usable_events(relevant), "flow", "bounce", integers=["step"])
-    return parsed.select("lead_id", "event_type", "event_time", "flow", "step", "bounce")
+    parsed = with_metadata(usable_events(relevant), "flow", "bounce", "to", integers=["step"])
+    return parsed.select("lead_id", "event_type", "event_time", "id", "flow", "step", "bounce", "to")
+
+
+def _stays(states: DataFrame, signals: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Give each lead's flows with the `steps` that apply to it, and `since` when the log has had it there."""
+    by_stage = (
+        definitions.withColumn("stage", F.explode("entry_stages"))
+        .groupBy("flow", "stage", "step")
+        .agg(F.max_by("wait_minutes", "step_id").alias("wait_minutes"))
+        .groupBy("flow", "stage")
+        .agg(F.expr("sort_array(collect_list(struct(step, wait_minutes))) AS steps"))
+        .withColumn("stages", F.collect_set("stage").over(Window.partitionBy("flow")))
+    )
+    enrolled = lookup(states, join_side(by_stage), "stage", "inner")
+    changes = signals.where("event_type = 'stage_changed' AND `to` IS NOT NULL").selectExpr(
+        "lead_id", "`to`", "struct(event_time, id) AS change"
+    )
+    departures = (
+        salted_lookup(changes, enrolled, "lead_id", "inner", spread_by="change")
+        .groupBy("lead_id", "flow", "stages")
+        .agg(F.expr("max(change) FILTER (WHERE NOT array_contains(stages, `to`)) AS last_outside"))
+    )
+    # If the log ends outside the flow, the stored stage was set at some unknown time after that.
+    entry = "coalesce(min(change) FILTER (WHERE last_outside IS NULL OR change > last_outside), max(last_outside))"
+    entries = (
+        salted_lookup(changes, departures, "lead_id", "inner", spread_by="change")
+        .groupBy("lead_id", "flow")
+        .agg(F.expr(f"{entry}.event_time AS since"))
+    )
+    return enrolled.join(entries, ["lead_id", "flow"], "left")
 
 
-def _flow_steps(states: DataFrame, signals: DataFrame, flows: Sequence[Flow], now: Column) -> DataFrame:
-    enrolments = (
-        F.when(
-            F.col("stage").isin(list(flow.stages)),
-            F.struct(F.lit(flow.name).alias("flow"), F.lit(list(flow.wait_hours)).alias("waits")),
-        )
-        for flow in flows
-    )
+def _flow_steps(states: DataFrame, signals: DataFrame, definitions: DataFrame, now: Column) -> DataFrame:
+    stays = materialize(_stays(states, signals, definitions))
+    starts = stays.selectExpr("lead_id", "flow AS own_flow", "since")
     sent = (
-        signals.where("event_type = 'email_sent'")
+        salted_lookup(signals.where("event_type = 'email_sent'"), starts, "lead_id", "inner", spread_by="id")
+        .where("flow = own_flow AND (since IS NULL OR event_time >= since)")
         .groupBy("lead_id", "flow", "step")
         .agg(F.min("event_time").alias("sent_at"))
     )
     # These windows hold one row per step of a flow.
     whole_flow = Window.partitionBy("lead_id", "flow")
-    waiting_since = F.coalesce(F.max("sent_at").over(whole_flow), "entered_at")
-    next_due = shifted(waiting_since, F.expr("if(step = last_step + 1, wait_hours, NULL)") * HOUR)
-    further_waits = F.sum(F.expr("if(step > last_step + 1, wait_hours, 0)")).over(whole_flow.orderBy("step")) * HOUR
-    status = F.expr("CASE WHEN sent_at IS NOT NULL THEN 'sent' WHEN step < last_step THEN 'skipped' ELSE 'planned' END")
+    waiting_since = F.coalesce(F.max("sent_at").over(whole_flow), "since", "created", now)
+    next_due = shifted(waiting_since, F.expr("if(position = steps_past, wait_minutes, NULL)") * MINUTE)
+    further_waits = F.sum(F.expr("if(position > steps_past, wait_minutes, 0)")).over(whole_flow.orderBy("position"))
+    status = "CASE WHEN sent_at IS NOT NULL THEN 'sent' WHEN position < steps_past THEN 'skipped' ELSE 'planned' END"
     return (
-        states.select("lead_id", "entered_at", "stopped", F.inline(F.array_compact(F.array(*enrolments))))
-        .selectExpr("*", "posexplode(waits) AS (position, wait_hours)")
-        .withColumn("step", F.expr("bigint(position + 1)"))
+        stays.selectExpr("*", "posexplode(steps) AS (position, definition)")
+        .select("lead_id", "flow", "since", "created", "stopped", "position", "definition.*")
         .join(sent, ["lead_id", "flow", "step"], "left")
-        .withColumn("last_step", F.max(F.expr("if(sent_at IS NULL, 0, step)")).over(whole_flow))
+        .withColumn("steps_past", F.max(F.expr("if(sent_at IS NULL, 0, position + 1)")).over(whole_flow))
         .withColumn("due_at", next_due)
         .withColumn("next_due_at", F.max("due_at").over(whole_flow))
-        .withColumns({"send_at": shifted(F.greatest("next_due_at", now), further_waits), "status": status})
+        .withColumn("send_at", shifted(F.greatest("next_due_at", now), further_waits * MINUTE))
+        .withColumn("status", F.expr(status))
     )
 
 
-def _owed_replies(states: DataFrame, signals: DataFrame, mail_rules: DataFrame, now: Column) -> DataFrame:
-    """Plan one reply per lead and rule that has been triggered since the lead was last mailed."""
+def _owed_replies(
+    states: DataFrame, signals: DataFrame, mail_rules: DataFrame, now: Column, lapsed_before: Column
+) -> DataFrame:
+    """Plan one reply per lead and rule triggered since the lead was last mailed, due by the earliest live trigger."""
     triggers = lookup(signals, broadcast_if_small(mail_rules), "event_type", "inner")
     mailings = states.select("lead_id", "mailed_at", "stopped")
+    due = shifted("event_time", F.col("due_minutes") * MINUTE)
     return (
-        salted_lookup(triggers, mailings, "lead_id", "inner", spread_by="event_time")
+        salted_lookup(triggers, mailings, "lead_id", "inner", spread_by="id")
         .where("mailed_at IS NULL OR mailed_at <= event_time")
         .groupBy("lead_id", "stopped", "rule_id")
-        .agg(F.min(shifted("event_time", F.col("due_minutes") * MINUTE)).alias("due_at"))
+        .agg(F.coalesce(F.min(F.when(due >= lapsed_before, due)), F.max(due)).alias("due_at"))
         .withColumn("next_due_at", F.col("due_at"))
         .withColumns({"flow": F.lit(RULE_FLOW), "step": F.lit(1), "status": F.lit("planned"), "send_at": now})
     )
+
+
+def flow_lift(
+    campaigns: DataFrame, leads: DataFrame, events: DataFrame, as_of: datetime, checkpoint_hours: int = 720
+) -> DataFrame:
+    """Compare the conversion of the leads that each flow mailed with that of like leads that it didn't.
+
+    A lead counts as mailed by what it got before its checkpoint, and only conversions from then on
+    count, so a long life can't pass for an effect of mail. Like leads share month of creation and
+    channel. `expected_rate` is the unmailed leads' rate, weighted to match the mailed ones.
+    """
+    at_risk = (
+        with_valid_time(leads.where("lead_id IS NOT NULL"), "created", parse_time("created_at"))
+        .withColumn("checkpoint", shifted("created", checkpoint_hours * HOUR))
+        .withColumn("converts", F.expr("(converted > 0) IS TRUE"))
+        .where(F.col("checkpoint") < time_literal(as_of))
+        .where(~F.col("converts") | (parse_time("converted_at") >= F.col("checkpoint")))
+    )
+    peers = F.struct(month_label("created").alias("month"), "channel").alias("peers")
+    watched = materialize(with_channel(at_risk, campaigns).select("lead_id", "checkpoint", "converts", peers))
+    everyone = watched.groupBy("peers").agg(F.count("*").alias("leads"), F.count_if("converts").alias("wins"))
+    first_sends = (
+        with_metadata(usable_events(events, ["email_sent"]), "flow")
+        .where("flow IS NOT NULL")
+        .groupBy("lead_id", "flow")
+        .agg(F.min("event_time").alias("sent_at"))
+    )
+    variance = "p * (1 - p) / mailed + q * (1 - q) / unmailed"
+    return (
+        first_sends.join(watched, "lead_id")
+        .where("sent_at < checkpoint")
+        .groupBy("flow", "peers")
+        .agg(F.count("*").alias("mailed"), F.count_if("converts").alias("mailed_wins"))
+        .join(everyone, "peers")
+        .withColumn("unmailed", F.expr("leads - mailed"))
+        .where("unmailed > 0")
+        .withColumns({"p": F.expr("mailed_wins / mailed"), "q": F.expr("(wins - mailed_wins) / unmailed")})
+        .groupBy("flow")
+        .agg(
+            F.sum("mailed").alias("mailed"),
+            F.sum("unmailed").alias("unmailed"),
+            F.expr("sum(mailed_wins) / sum(mailed) AS mailed_rate"),
+            F.expr("sum(mailed * q) / sum(mailed) AS expected_rate"),
+            F.expr("try_divide(sum(mailed_wins), sum(mailed * q)) AS lift"),
+            F.expr(f"sqrt(sum(pow(mailed, 2) * ({variance}))) / sum(mailed) AS difference_se"),
+        )
+    )

@@ -1,6 +1,6 @@
 """The standard analyses, ready to run on a folder of input tables.
 
 Each is a function of `(spark, folder)` that fixes the business settings and returns a DataFrame.
-Those that publish tables do so in a new scratch location; call the job itself to choose one. The
-`*_sql` modules restate the results in plain DuckDB SQL, which the tests compare them with.
+Those that publish tables do so in a new folder under `spark.leadloom.outputFolder`, or else in scratch.
+The `*_sql` modules restate the results in plain DuckDB SQL, which the tests compare them with.
 """

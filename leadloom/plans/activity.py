@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.jobs import activity as jobs
+from leadloom.jobs.email_activity import run_email_activity
 from leadloom.jobs.quality import run_quality_checks
-from leadloom.operators import activity, emails, events, follow_ups, sketches
-from leadloom.session import scratch_path
+from leadloom.operators import activity, emails, events, flows, follow_ups, sketches
+from leadloom.session import output_path
 from leadloom.sources.inputs import read_table, read_tables
 from leadloom.sources.tables import publish
 
@@ -26,13 +27,13 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_log_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the governed activity log and its quarantine, and return the log."""
-    return jobs.publish_clean_log(_log(spark, folder), scratch_path(spark, "clean-log")).read("events")
+    return jobs.publish_clean_log(_log(spark, folder), output_path(spark, "clean-log")).read("events")
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows that break each data quality rule, after publishing those rows."""
     tables = read_tables(spark, folder, "campaigns", "leads", "lead_events", "customer_transactions")
-    return run_quality_checks(*tables, scratch_path(spark, "quality"))
+    return run_quality_checks(*tables, output_path(spark, "quality"))
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +43,7 @@ def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def email_activity_unify(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one record per sent email with all its responses."""
-    return jobs.publish_messages(_log(spark, folder), scratch_path(spark, "messages")).read("messages")
+    return jobs.publish_messages(_log(spark, folder), output_path(spark, "messages")).read("messages")
 
 
 def email_campaign_engagement(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,13 +58,23 @@ def email_flow_steps(spark: SparkSession, folder: str) -> DataFrame:
 
 def email_suppression_list(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the leads that must no longer be mailed, with the mails that still reached them."""
-    return publish(emails.suppression_list(_log(spark, folder)), scratch_path(spark, "suppression"), "suppression_list")
+    return publish(emails.suppression_list(_log(spark, folder)), output_path(spark, "suppression"), "suppression_list")
 
 
 def email_flow_automation(spark: SparkSession, folder: str) -> DataFrame:
     """Decide each lead's next email at the start of 2025, logging every step of its flow."""
-    tables = read_tables(spark, folder, "leads", "lead_events", "flow_rules")
-    return jobs.run_email_flows(*tables, FLOW_RUN_TIME, scratch_path(spark, "flows")).read("next_sends")
+    tables = read_tables(spark, folder, "leads", "lead_events", "flow_rules", "flow_definitions")
+    return jobs.run_email_flows(*tables, FLOW_RUN_TIME, output_path(spark, "flows")).read("next_sends")
+
+
+def email_flow_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the conversion of the leads that each flow reached with that of like leads that it didn't."""
+    return flows.flow_lift(*read_tables(spark, folder, "campaigns", "leads", "lead_events"), FLOW_RUN_TIME)
+
+
+def email_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the governed activity job from raw events on, and return engagement and opt-outs per person."""
+    return run_email_activity(spark, folder, output_path(spark, "store"), output_path(spark, "activity")).read("persons")
 
 
 def time_to_action(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,19 +99,19 @@ def ordered_event_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Assess each day's volume per event type against its weekday, and publish the alerts."""
-    return jobs.publish_alerts(_log(spark, folder), scratch_path(spark, "alerts"))
+    return jobs.publish_alerts(_log(spark, folder), output_path(spark, "alerts"))
 
 
 def lead_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one row per lead with its channel, outcome and activity."""
     profiles = activity.lead_profiles(*read_tables(spark, folder, "campaigns", "leads", "lead_events"))
-    return publish(profiles, scratch_path(spark, "lead-profiles"), "lead_profiles")
+    return publish(profiles, output_path(spark, "lead-profiles"), "lead_profiles")
 
 
 def approx_active_leads(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch per day, and estimate active leads per day, week and month from those."""
     return sketches.active_leads_by_period(
-        jobs.publish_daily_sketches(_log(spark, folder), scratch_path(spark, "sketches"))
+        jobs.publish_daily_sketches(_log(spark, folder), output_path(spark, "sketches"))
     )
 
 

@@ -236,3 +236,27 @@ EXACT_CHANNEL_AUDIENCES = f"""
     FROM lead_events JOIN campaigns ON campaign_id = ({json_object("metadata")} ->> 'campaign_id')
     WHERE lead_id IS NOT NULL AND channel IS NOT NULL GROUP BY channel
 """
+
+FLOW_LIFT = f"""
+    WITH sends AS (SELECT lead_id, m ->> 'flow' AS flow, t FROM ({DISTINCT_EVENTS}) WHERE event_type = 'email_sent'),
+    watched AS (
+        SELECT lead_id, channel, {utc("created_at")} AS created, created + INTERVAL 720 HOUR AS judged_at,
+               coalesce(converted > 0, false) AS converts
+        FROM leads LEFT JOIN campaigns USING (campaign_id)
+        WHERE lead_id IS NOT NULL AND judged_at < TIMESTAMP '2025-01-01'
+          AND (NOT converts OR {utc("converted_at")} >= judged_at)
+    ),
+    peers AS (
+        SELECT flow, count(*) FILTER (got) AS m, count(*) FILTER (NOT got) AS u,
+               avg(converts::INT) FILTER (got) AS p, avg(converts::INT) FILTER (NOT got) AS q
+        FROM (
+            SELECT *, EXISTS (FROM sends s WHERE s.lead_id = l.lead_id AND s.flow = f.flow AND t < judged_at) AS got
+            FROM watched l, (SELECT DISTINCT flow FROM sends) f
+        )
+        GROUP BY flow, channel, date_trunc('month', created) HAVING m > 0 AND u > 0
+    )
+    SELECT flow, sum(m)::BIGINT AS mailed, sum(u)::BIGINT AS unmailed, sum(w * p) AS mailed_rate,
+           sum(w * q) AS expected_rate, mailed_rate / nullif(expected_rate, 0) AS lift,
+           sqrt(sum(w * w * (p * (1 - p) / m + q * (1 - q) / u))) AS difference_se
+    FROM (SELECT *, m / sum(m) OVER (PARTITION BY flow) AS w FROM peers) GROUP BY flow
+"""

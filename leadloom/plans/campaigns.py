@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.jobs.kpi_report import publish_snapshots, run_kpi_report
+from leadloom.jobs.kpi_report import close_days, publish_snapshots, run_kpi_report
 from leadloom.operators import kpis, spend
 from leadloom.operators.joins import stacked
-from leadloom.session import scratch_path
+from leadloom.session import output_path
 from leadloom.sources.inputs import read_table, read_tables
 from leadloom.sources.tables import publish
 
@@ -19,10 +19,15 @@ PACING_DAY = date(2025, 1, 1)
 
 def kpi_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the KPI job from feeds to reports, and return the published snapshot by funnel stage."""
-    reports = run_kpi_report(spark, folder, scratch_path(spark, "store"), scratch_path(spark, "reports"))
+    reports = run_kpi_report(spark, folder, output_path(spark, "store"), output_path(spark, "reports"))
     return kpis.flatten_snapshot(reports.read("dashboard_snapshot"))
 
 
+def daily_kpi_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each channel's spend, leads and conversions as they stood at the close of every day."""
+    return close_days(spark, folder, output_path(spark, "history"))
+
+
 def channel_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Report on channels with a campaign's spend counted once for each of its leads."""
     return kpis.channel_performance(*read_tables(spark, folder, "campaigns", "leads"))
@@ -50,7 +55,7 @@ def campaign_roi(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the headline figures under both ways of counting spend, and return them by stage."""
-    snapshots = publish_snapshots(*read_tables(spark, folder, "campaigns", "leads"), scratch_path(spark, "snapshots"))
+    snapshots = publish_snapshots(*read_tables(spark, folder, "campaigns", "leads"), output_path(spark, "snapshots"))
     return stacked(
         kpis.flatten_snapshot(snapshots.read(basis)).select(F.lit(basis).alias("spend_basis"), "*")
         for basis in kpis.SPEND_BASES
@@ -60,7 +65,7 @@ def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """Publish lead KPIs for every combination of channel, cohort and stage, with subtotals."""
     cube = kpis.kpi_drilldown(*read_tables(spark, folder, "campaigns", "leads"))
-    return publish(cube, scratch_path(spark, "reports"), "kpi_drilldown")
+    return publish(cube, output_path(spark, "reports"), "kpi_drilldown")
 
 
 def top_campaigns_per_channel(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB restatements of the KPI and spend reports."""
 
 from leadloom.plans.shared_sql import STAGES, number, rounded, utc
-from leadloom.plans.store_sql import MERGED_CAMPAIGNS, MERGED_LEADS
+from leadloom.plans.store_sql import MERGED_CAMPAIGNS, MERGED_LEADS, merged_campaigns, merged_leads
 
 _SPEND = number("spend")
 _DEAL_VALUE = number("deal_value")
@@ -156,3 +156,29 @@ SPEND_RESPONSE = """
         GROUP BY channel
     )
 """
+
+CHANNELS_AT_EACH_CLOSE = f"""
+    WITH closes AS (
+        SELECT close_date, lag(close_date) OVER (ORDER BY close_date) AS date_before
+        FROM (
+            SELECT DATE '0001-01-01' AS close_date
+            UNION SELECT max(received_at)::DATE FROM campaign_feed GROUP BY batch_id
+            UNION SELECT max(received_at)::DATE FROM lead_feed GROUP BY batch_id
+        )
+    ),
+    lead_totals AS (
+        SELECT close_date, campaign_id, count(lead_id) AS n, sum(converted) AS won, fsum({_DEAL_VALUE}) AS worth
+        FROM closes, LATERAL ({merged_leads("batch_date <= close_date")}) GROUP BY ALL
+    ),
+    states AS (
+        SELECT close_date, date_before, channel, count(campaign_id) AS campaigns,
+               coalesce(fsum({_SPEND}), 0) AS total_spend, coalesce(sum(n), 0)::BIGINT AS total_leads,
+               coalesce(sum(won), 0)::BIGINT AS conversions, coalesce(fsum(worth), 0) AS total_deal_value
+        FROM (FROM closes, LATERAL ({merged_campaigns("batch_date <= close_date")}))
+        LEFT JOIN lead_totals USING (close_date, campaign_id) GROUP BY ALL
+    )
+    SELECT s.* EXCLUDE (date_before), s.total_leads - coalesce(p.total_leads, 0) AS leads_change,
+           s.conversions - coalesce(p.conversions, 0) AS conversions_change
+    FROM states s LEFT JOIN states p ON p.close_date = s.date_before AND p.channel IS NOT DISTINCT FROM s.channel
+    WHERE s.date_before IS NOT NULL
+"""

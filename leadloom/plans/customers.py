@@ -13,7 +13,7 @@ from leadloom.operators import customer_value, scoring, segments
 from leadloom.operators.joins import stacked
 from leadloom.operators.profiles import customer_profiles
 from leadloom.plans.shared import REFERENCE_TIME, money_as_double, read_profiles, read_purchases, read_scored
-from leadloom.session import materialize, scratch_path
+from leadloom.session import materialize, output_path
 from leadloom.sources.inputs import read_table, read_tables, table_path
 from leadloom.sources.tables import publish
 
@@ -34,7 +34,7 @@ LTV_SCENARIOS = {"assumed": (50, 2, 24), "zero_frequency": (50, 0, 24), "value_o
 def rfm_segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the segmentation job from transactions to audiences, and return the published summary."""
     transactions = table_path(folder, "customer_transactions")
-    run = run_segmentation(spark, transactions, scratch_path(spark, "segments"), REFERENCE_TIME)
+    run = run_segmentation(spark, transactions, output_path(spark, "segments"), REFERENCE_TIME)
     return run.tables.read("segment_summary")
 
 
@@ -95,7 +95,7 @@ def rfm_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill quarterly snapshots, and count the moves between segments from each to the next."""
-    snapshots = backfill_snapshots(read_purchases(spark, folder), QUARTER_STARTS, scratch_path(spark, "snapshots"))
+    snapshots = backfill_snapshots(read_purchases(spark, folder), QUARTER_STARTS, output_path(spark, "snapshots"))
     return segments.segment_migration(snapshots, QUARTER_STARTS)
 
 
@@ -103,7 +103,7 @@ def rfm_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build stored profiles up to October 2024, merge in November and then the rest, and rescore."""
     bought, time = read_purchases(spark, folder), F.col("purchased_at")
     november, december = time_literal(date(2024, 11, 1)), time_literal(date(2024, 12, 1))
-    store = ProfileStore(spark, scratch_path(spark, "profiles"))
+    store = ProfileStore(spark, output_path(spark, "profiles"))
     store.merge("until-2024-10", bought.where(time < november))
     store.merge("2024-11", bought.where((time >= november) & (time < december)))
     store.merge("from-2024-12", bought.where(time >= december))
@@ -124,7 +124,7 @@ def churn_risk_customers(spark: SparkSession, folder: str) -> DataFrame:
 def audience_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the campaign audiences, one folder each, and return what was exported."""
     members = rfm_segments(spark, folder).select("customer_id", "segment", "rfm_score", "monetary")
-    export = export_audiences(members, CAMPAIGN_AUDIENCES, scratch_path(spark, "audiences"))
+    export = export_audiences(members, CAMPAIGN_AUDIENCES, output_path(spark, "audiences"))
     return stacked(export.read(name).select(F.lit(name).alias("audience"), "*") for name in export.names())
 
 
@@ -132,7 +132,7 @@ def segment_holdout_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a repeatable random tenth of the customers as a control group."""
     customers = read_scored(spark, folder).select("customer_id", "segment")
     assignment = segments.with_holdout(customers, share=0.1, seed=2025)
-    return publish(assignment, scratch_path(spark, "holdout"), "assignment")
+    return publish(assignment, output_path(spark, "holdout"), "assignment")
 
 
 def ltv_observed(spark: SparkSession, folder: str) -> DataFrame:

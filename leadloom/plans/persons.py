@@ -12,7 +12,7 @@ from leadloom.jobs.identity import build_identity_map, update_identity_map
 from leadloom.operators.identity import person_profiles
 from leadloom.operators.scoring import score_by_quantiles
 from leadloom.plans.shared import REFERENCE_TIME, money_as_double, read_purchases
-from leadloom.session import scratch_path
+from leadloom.session import output_path
 from leadloom.sources.inputs import read_table
 
 FIRST_MAP_UNTIL = datetime(2024, 10, 1)
@@ -20,12 +20,12 @@ FIRST_MAP_UNTIL = datetime(2024, 10, 1)
 
 def identity_stitching(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the map from every lead, customer, email and device identifier to its person."""
-    return build_identity_map(read_table(spark, folder, "identity_links"), scratch_path(spark, "identity"))
+    return build_identity_map(read_table(spark, folder, "identity_links"), output_path(spark, "identity"))
 
 
 def identity_stitching_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Store the map as of October 2024, fold in the other sightings, and report who merged."""
-    links, path = read_table(spark, folder, "identity_links"), scratch_path(spark, "identity")
+    links, path = read_table(spark, folder, "identity_links"), output_path(spark, "identity")
     is_early = (F.col("seen_at") < time_literal(FIRST_MAP_UNTIL)).eqNullSafe(True)
     build_identity_map(links.where(is_early), path)
     return update_identity_map(links.where(~is_early), path)

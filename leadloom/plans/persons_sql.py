@@ -1,6 +1,8 @@
 """DuckDB restatements of identity stitching, by plain propagation of the smallest identifier."""
 
+from leadloom.plans.activity_sql import MESSAGES, SUPPRESSION_LIST
 from leadloom.plans.customers_sql import PURCHASES, measures, scored
+from leadloom.plans.store_sql import EXTENDED_LOG
 
 _PERSONAL = {"lead": "lead_id", "customer": "customer_id", "email": "lower(trim(email, ' '))"}
 _ALL = {**_PERSONAL, "device": "device_id"}
@@ -49,3 +51,21 @@ PERSON_SEGMENTS = f"""
     SELECT person_id, accounts, recency, frequency, monetary, rfm_score, segment
     FROM ({scored(_PERSON_PROFILES, "person_id")})
 """
+
+ENGAGEMENT_BY_PERSON = f"""
+    WITH grown_log AS ({EXTENDED_LOG}), persons AS ({_persons(_PERSONAL)})
+    SELECT who AS person_key, count(DISTINCT lead_id) AS mailed_leads, count(*) AS sent,
+           count(*) FILTER (bounces > 0) AS bounced, count(*) FILTER (bounces = 0 AND opens > 0) AS opened,
+           count(*) FILTER (bounces = 0 AND clicks > 0) AS clicked,
+           count(*) FILTER (bounces = 0 AND replies > 0) AS replied, max(sent_at) AS last_sent_at, suppressed_at,
+           count(*) FILTER (sent_at > suppressed_at) AS sent_after_stop
+    FROM (
+        SELECT *, coalesce(person_key, 'lead:' || lead_id) AS who
+        FROM ({MESSAGES.replace("lead_events", "grown_log")}) LEFT JOIN persons ON node = 'lead:' || lead_id
+    ) LEFT JOIN (
+        SELECT coalesce(person_key, 'lead:' || lead_id) AS who, min(suppressed_at) AS suppressed_at
+        FROM ({SUPPRESSION_LIST.replace("lead_events", "grown_log")}) LEFT JOIN persons ON node = 'lead:' || lead_id
+        GROUP BY who
+    ) USING (who)
+    GROUP BY who, suppressed_at
+"""

@@ -12,7 +12,7 @@ from leadloom.models.forecast import forecast_activity
 from leadloom.models.leads import learn_conversion, learn_lookalikes
 from leadloom.operators.scoring import MEASURES
 from leadloom.plans.shared import money_as_double, read_purchases, read_scored
-from leadloom.session import scratch_path
+from leadloom.session import output_path
 from leadloom.sources.inputs import read_table, read_tables
 
 NEW_LEADS_FROM = datetime(2024, 9, 1)
@@ -23,29 +23,29 @@ FORECAST_FROM = date(2024, 12, 2)
 def lead_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score the leads created from September 2024 on by their chance of converting."""
     tables = read_tables(spark, folder, "campaigns", "leads", "lead_events")
-    return learn_conversion(*tables, NEW_LEADS_FROM, scratch_path(spark, "conversion-model")).rows
+    return learn_conversion(*tables, NEW_LEADS_FROM, output_path(spark, "conversion-model")).rows
 
 
 def lookalike_leads(spark: SparkSession, folder: str) -> DataFrame:
     """Score open leads by their likeness to those who became high-value customers."""
     tables = read_tables(spark, folder, "campaigns", "leads", "lead_events", "identity_links")
-    return learn_lookalikes(*tables, read_scored(spark, folder), scratch_path(spark, "lookalike-model")).rows
+    return learn_lookalikes(*tables, read_scored(spark, folder), output_path(spark, "lookalike-model")).rows
 
 
 def customer_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     """Give each customer's chance of buying nothing in the ninety days from October 2024."""
-    return learn_churn(read_purchases(spark, folder), CUSTOMER_CUTOFF, scratch_path(spark, "churn-model")).rows
+    return learn_churn(read_purchases(spark, folder), CUSTOMER_CUTOFF, output_path(spark, "churn-model")).rows
 
 
 def customer_value_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predict each customer's spend in the ninety days from October 2024."""
-    return learn_value(read_purchases(spark, folder), CUSTOMER_CUTOFF, scratch_path(spark, "value-model")).rows
+    return learn_value(read_purchases(spark, folder), CUSTOMER_CUTOFF, output_path(spark, "value-model")).rows
 
 
 def rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Put each customer in one of eight learned groups, beside their rule-based segment."""
     profiles = money_as_double(read_scored(spark, folder)).select("customer_id", *MEASURES, "segment")
-    return learn_clusters(profiles, scratch_path(spark, "cluster-model")).rows
+    return learn_clusters(profiles, output_path(spark, "cluster-model")).rows
 
 
 def activity_forecast(spark: SparkSession, folder: str) -> DataFrame:

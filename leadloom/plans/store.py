@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.json_text import json_key_count
 from leadloom.jobs.feed_load import load_feeds, validate_feeds
 from leadloom.operators.joins import stacked
-from leadloom.session import scratch_path
+from leadloom.session import output_path
 from leadloom.sources.feeds import CAMPAIGN_FEED, EVENT_FEED, FEEDS, LEAD_FEED, Feed, repeated_batches
 from leadloom.sources.inputs import read_table
 from leadloom.sources.sql import run_sql
@@ -33,10 +33,18 @@ LEADS_WITH_MATCHING_EVENTS = """
       AND l.deal_value >= :least_value AND NOT isnan(l.deal_value)
 """
 
+TABLE_SIZES = """
+    SELECT 'campaigns' AS table_name, count(*) AS row_count, zeroifnull(sum(nanvl(spend, NULL))) AS amount,
+           bigint(NULL) AS last_id
+    FROM campaigns
+    UNION ALL SELECT 'leads', count(*), zeroifnull(sum(nanvl(deal_value, NULL))), NULL FROM leads
+    UNION ALL SELECT 'lead_events', count(*), NULL, max(id) FROM lead_events
+"""
+
 
 def store_open(spark: SparkSession, folder: str) -> DataFrame:
     """Describe a store when it is new, and again after filling it and reopening it by its path."""
-    path = scratch_path(spark, "store")
+    path = output_path(spark, "store")
     store = Store(spark, path)
     created = store.describe().select(F.lit("created").alias("phase"), "*")
     store.replace_tables({name: read_table(spark, folder, name) for name in TABLE_KEYS})
@@ -45,9 +53,21 @@ def store_open(spark: SparkSession, folder: str) -> DataFrame:
     return created.unionByName(reopened.describe().withColumn("phase", F.lit("reopened")))
 
 
+def store_fresh_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """Size up the tables through one open store, before and after each feed that another handle writes."""
+    path = output_path(spark, "store")
+    reader = Store(spark, path).start_from(folder, *TABLE_KEYS)
+    writer = Store(spark, path)
+    answers = [reader.sql(TABLE_SIZES)]
+    for name in FEEDS:
+        writer.apply_feed(name, read_table(spark, folder, name))
+        answers.append(reader.sql(TABLE_SIZES))
+    return stacked(answer.selectExpr(f"{phase}L AS phase", "*") for phase, answer in enumerate(answers))
+
+
 def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
     """List the bad records of all three feeds, after quarantining the batches that they spoil."""
-    return validate_feeds({name: read_table(spark, folder, name) for name in FEEDS}, scratch_path(spark, "validation"))
+    return validate_feeds({name: read_table(spark, folder, name) for name in FEEDS}, output_path(spark, "validation"))
 
 
 def feed_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +100,7 @@ def events_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Load all feeds in two runs, the second knowing only what is on disk, and return the audit."""
-    path = scratch_path(spark, "store")
+    path = output_path(spark, "store")
     feeds = {name: read_table(spark, folder, name) for name in FEEDS}
     load_feeds(Store(spark, path).start_from(folder, *TABLE_KEYS), feeds, until=MID_LOAD)
     return load_feeds(Store(spark, path), feeds)

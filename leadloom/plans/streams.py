@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.plans.shared import REFERENCE_TIME, money_as_double
-from leadloom.session import scratch_path
+from leadloom.session import output_path
 from leadloom.sources.inputs import read_table, read_tables, stream_table
 from leadloom.sources.store import Store
 from leadloom.sources.tables import TableSet
@@ -17,7 +17,7 @@ from leadloom.streaming.sessions import LeadSessions
 
 
 def _new_tables(spark: SparkSession) -> TableSet:
-    return TableSet(spark, scratch_path(spark, "stream"))
+    return TableSet(spark, output_path(spark, "stream"))
 
 
 def stream_events_append(spark: SparkSession, folder: str) -> DataFrame:

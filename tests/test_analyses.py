@@ -25,6 +25,7 @@ from tests.support import LIKE_A_CLUSTER, assert_same_table, plan_of, settings,
 
 RESTATED = {
     store.store_open: store_sql.STORE_DESCRIPTION,
+    store.store_fresh_reads: store_sql.SIZES_AFTER_EACH_FEED,
     store.feed_validation: store_sql.BAD_RECORDS,
     store.feed_redeliveries: store_sql.REPEATED_BATCHES,
     store.campaigns_upsert: store_sql.MERGED_CAMPAIGNS,
@@ -33,6 +34,7 @@ RESTATED = {
     store.feed_load_restart: store_sql.LOAD_AUDIT,
     store.sql_bound_query: store_sql.LARGE_SEARCH_DEALS,
     campaigns.kpi_report_job: campaigns_sql.SNAPSHOT_AFTER_FEEDS,
+    campaigns.daily_kpi_history_job: campaigns_sql.CHANNELS_AT_EACH_CLOSE,
     campaigns.channel_performance: campaigns_sql.CHANNELS_BY_JOINED_SPEND,
     campaigns.channel_performance_campaign_spend: campaigns_sql.CHANNELS_BY_CAMPAIGN_SPEND,
     campaigns.funnel_metrics: campaigns_sql.FUNNEL,
@@ -72,6 +74,8 @@ RESTATED = {
     activity.email_campaign_engagement: activity_sql.CAMPAIGN_ENGAGEMENT,
     activity.email_flow_steps: activity_sql.FLOW_STEPS,
     activity.email_suppression_list: activity_sql.SUPPRESSION_LIST,
+    activity.email_flow_lift: activity_sql.FLOW_LIFT,
+    activity.email_activity_job: persons_sql.ENGAGEMENT_BY_PERSON,
     activity.time_to_action: activity_sql.TIME_TO_ACTION,
     activity.active_leads_daily_monthly: activity_sql.ACTIVE_LEADS,
     activity.cohort_retention: activity_sql.COHORT_RETENTION,

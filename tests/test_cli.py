@@ -21,6 +21,11 @@ def test_run_prints_the_folder_that_it_published(spark, small_tables, tmp_path,
     assert_matches_sql(spark.read.parquet(capsys.readouterr().out.strip()), small_tables, campaigns_sql.FUNNEL)
 
 
+def test_run_puts_side_outputs_under_the_output_folder(spark, small_tables, tmp_path):
+    main(["run", "email_activity_unify", "--input", small_tables, "--output", str(tmp_path)])
+    assert list(tmp_path.glob("messages-*/responses_without_send/*/*.parquet"))
+
+
 def test_load_then_query(spark, tmp_path, capsys):
     folder = write_tables(
         tmp_path, {"campaign_feed": feed_rows([{"campaign_id": "C1", "name": "Spring", "channel": "seo"}])}

@@ -5,12 +5,20 @@ from datetime import datetime
 import pytest
 
 from leadloom.jobs.activity import run_email_flows
-from leadloom.operators.flows import Flow
+from leadloom.operators.flows import flow_lift
 from leadloom.plans import activity, activity_sql
 from tests.builders import event_rows, frame
 from tests.support import rows_of, sql_rows
 
-FLOWS = [Flow("welcome", ("new",), (1, 24, 48)), Flow("nurture", ("mql",), (72,))]
+LEADS = "lead_id string, stage string, created_at string"
+DEFINITIONS = [
+    (1, "welcome", ["new"], 1, 60),
+    (2, "welcome", ["new"], 2, 24 * 60),
+    (3, "welcome", ["new"], 3, 48 * 60),
+    (4, "nurture", ["mql", "sql"], 1, 72 * 60),
+    (5, "win_back", ["lost"], 1, 240 * 60),
+    (6, "win_back", ["lost"], 2, 240 * 60),
+]
 STAGES = {
     "fresh": "new", "midway": "new", "done": "new", "promoted": "mql", "gone": "new", "asked": "new", "customer": "won"
 }
@@ -42,14 +50,15 @@ def inputs(spark):
     )
     rules = [(1, "acknowledge", "form_submit", "email_sent", 60), (2, "call", "form_submit", "sales_call", 60)]
     return (
-        frame(spark, "lead_id string, stage string, created_at string", leads),
+        frame(spark, LEADS, leads),
         frame(spark, "lead_events", events),
         frame(spark, "flow_rules", rules),
+        frame(spark, "flow_definitions", DEFINITIONS),
     )
 
 
 def test_each_lead_gets_one_decision_and_every_step_is_logged(inputs, tmp_path):
-    tables = run_email_flows(*inputs, june(10), str(tmp_path), FLOWS)
+    tables = run_email_flows(*inputs, june(10), str(tmp_path))
     assert rows_of(tables.read("next_sends"), "lead_id", "decision", "flow", "step", "due_at", "send_at") == [
         ("asked", "send_now", "auto_reply", 1, june(9, 21), june(10)),
         ("customer", "no_flow", None, None, None, None),
@@ -72,7 +81,7 @@ def test_each_lead_gets_one_decision_and_every_step_is_logged(inputs, tmp_path):
 
 def test_a_later_run_moves_on_and_the_log_keeps_each_run_once(inputs, tmp_path):
     for as_of in (june(10), june(10, 6), june(10, 6)):
-        tables = run_email_flows(*inputs, as_of, str(tmp_path), FLOWS)
+        tables = run_email_flows(*inputs, as_of, str(tmp_path))
     assert rows_of(tables.read("next_sends").where("lead_id = 'fresh'"), "decision", "step") == [("wait", 2)]
     first_steps = tables.read("step_log").where("lead_id = 'fresh' AND step = 1")
     assert rows_of(first_steps, "run", "status") == [("20240610T000000", "planned"), ("20240610T060000", "sent")]
@@ -80,11 +89,52 @@ def test_a_later_run_moves_on_and_the_log_keeps_each_run_once(inputs, tmp_path):
 
 def test_mail_that_is_more_than_two_weeks_overdue_lapses(inputs, tmp_path):
     decisions = dict(
-        rows_of(run_email_flows(*inputs, june(25), str(tmp_path), FLOWS).read("next_sends"), "lead_id", "decision")
+        rows_of(run_email_flows(*inputs, june(25), str(tmp_path)).read("next_sends"), "lead_id", "decision")
     )
     assert (decisions["asked"], decisions["midway"], decisions["gone"]) == ("lapsed", "send_now", "suppressed")
 
 
+def test_nothing_lapses_without_a_limit(inputs, tmp_path):
+    decisions = run_email_flows(*inputs, june(25), str(tmp_path), lapse_days=None).read("next_sends")
+    assert rows_of(decisions.where("lead_id IN ('asked', 'fresh')"), "decision") == [("send_now",)] * 2
+
+
+def test_old_triggers_and_earlier_stays_have_no_say(spark, inputs, tmp_path):
+    def moved(lead, time, stage):
+        return lead, "stage_changed", time, {"to": stage}
+
+    leads = [("asked twice", "won", "2024-01-01"), ("lost twice", "lost", "2024-01-01"), ("rising", "sql", "2024-01-01")]
+    events = event_rows(
+        ("asked twice", "form_submit", "2024-04-01"),
+        ("asked twice", "form_submit", "2024-06-09 23:00"),
+        moved("lost twice", "2024-02-01", "lost"),
+        ("lost twice", "email_sent", "2024-03-01", {"flow": "win_back", "step": 1}),
+        moved("lost twice", "2024-04-01", "mql"),
+        moved("lost twice", "2024-06-05", "lost"),
+        moved("rising", "2024-06-01", "new"),
+        moved("rising", "2024-06-08", "mql"),
+        moved("rising", "2024-06-09", "sql"),
+    )
+    tables = frame(spark, LEADS, leads), frame(spark, "lead_events", events), *inputs[2:]
+    decisions = run_email_flows(*tables, june(10), str(tmp_path)).read("next_sends")
+    assert rows_of(decisions, "lead_id", "decision", "flow", "step", "due_at") == [
+        ("asked twice", "send_now", "auto_reply", 1, june(10)),
+        ("lost twice", "wait", "win_back", 1, june(15)),
+        ("rising", "wait", "nurture", 1, june(11)),
+    ]
+
+
+def test_lift_compares_leads_of_one_month_by_what_they_got_before_the_checkpoint(spark):
+    won_at = {"A": "2024-03-01", "C": "2024-01-31", "early": "2024-01-30"}
+    leads = [(name, None, "2024-01-01", "", int(name in won_at), won_at.get(name), 0) for name in [*"ABCDEF", "early"]]
+    leads += [("without peers", None, "2024-02-01", "", 0, None, 0)]
+    sends = {"A": "2024-01-02", "B": "2024-01-30", "C": "2024-01-31", "without peers": "2024-02-02"}
+    events = event_rows(*((name, "email_sent", time, {"flow": "welcome"}) for name, time in sends.items()))
+    tables = frame(spark, "campaigns", []), frame(spark, "leads", leads), frame(spark, "lead_events", events)
+    expected = ("welcome", 2, 4, 1 / 2, 1 / 4, 2, (1 / 8 + 3 / 64) ** 0.5)
+    assert rows_of(flow_lift(*tables, june(1))) == [pytest.approx(expected)]
+
+
 def test_no_suppressed_lead_is_ever_mailed(spark, awkward):
     decisions = activity.email_flow_automation(spark, awkward).collect()
     stopped = {
