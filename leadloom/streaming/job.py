@@ -6,14 +6,13 @@ import json
 import threading
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from leadloom.session import local_defaults, set_defaults
+from leadloom.session import local_defaults, temporary_defaults
 from leadloom.sources.files import Folder
 from leadloom.sources.keyed import KeyedTable
 from leadloom.sources.tables import Declare, TableSet
@@ -71,7 +70,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
         )
-        with _stream_defaults(source.sparkSession):
+        with _starting, temporary_defaults(source.sparkSession, _STATE_DEFAULTS | local_defaults(source.sparkSession)):
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
@@ -105,18 +104,6 @@ class AggregateJob(StreamJob):
         return KeyedTable(self.tables, self.name, self.keys).read()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the user hasn't chosen, just long enough for a query to copy them."""
-    with _starting:
-        applied = set_defaults(spark, _STATE_DEFAULTS | local_defaults(spark))
-        try:
-            yield
-        finally:
-            for key in applied:
-                spark.conf.unset(key)
-
-
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """Move a micro-batch out of the stream's own session, which has adaptive execution turned off."""
     view = f"micro_batch_{uuid.uuid4().hex}"
