@@ -23,8 +23,8 @@ from leadloom.session import stage
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a model trained on the folder's `labels` rejects."""
-    aside = unused_name()
-    scored = plans.scored_for_toxicity(docs.withColumnRenamed("score", aside), plans.read_input(spark, sf_dir, "labels"))
+    aside, labels = unused_name(), plans.read_input(spark, sf_dir, "labels")
+    scored = plans.scored_for_toxicity(docs.withColumnRenamed("score", aside), labels)
     return scored.where(F.col("score") < plans.TOXIC_FROM).drop("score").toDF(*docs.columns)
 
 
