@@ -111,9 +111,8 @@ def _is_dominated(stock: Sequence[int], chosen: Sequence[int], free: int) -> boo
         sums |= {stock[index] + other for other in singles | sums}
         singles.add(stock[index])
     ranges = [(single + 1, single + free) for single in singles | {0}] + [(total, total + free) for total in sums]
-    return any(
-        index not in taken for low, high in ranges for index in range(bisect_left(stock, low), bisect_right(stock, high))
-    )
+    rivals = (index for low, high in ranges for index in range(bisect_left(stock, low), bisect_right(stock, high)))
+    return any(index not in taken for index in rivals)
 
 
 def _fullest_first(fillings: Iterator[list[int]]) -> Iterator[list[int]]:

@@ -192,11 +192,12 @@ def _block_parts(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
         "number", "pile", "sum(words) OVER (PARTITION BY number ORDER BY pile) - words AS pile_start"
     )
     in_pile = f"PARTITION BY number, pile ORDER BY xxhash64({seed}, document), document ROWS UNBOUNDED PRECEDING"
+    blocks = F.expr(f"sequence(place DIV {block_words}, (place + size - 1) DIV {block_words})")
     low, high = f"greatest(place, block * {block_words})", f"least(place + size, (block + 1) * {block_words})"
     return (
         piled.join(piles, ["number", "pile"])
         .withColumn("place", F.expr(f"pile_start + sum(size) OVER ({in_pile}) - size"))
-        .withColumn("block", F.expr(f"explode(sequence(place DIV {block_words}, (place + size - 1) DIV {block_words}))"))
+        .withColumn("block", F.explode(blocks))
         .selectExpr(
             "number",
             "block",
@@ -219,11 +220,12 @@ def _slots(sources: DataFrame, draws: Sequence[int], shard_blocks: int, seed: in
         ticket=f"pmod(xxhash64({seed}, id), {max(total, 1)}L)",
     )
     allowed = f"{constant(list(draws), 'array<long>')}[number]"
-    tickets = sources.sparkSession.range(total).selectExpr(f"id DIV {shard_blocks} AS shard", f"{drawn_source} AS number")
     closing = sources.selectExpr(f"{math.ceil(total / shard_blocks)}L AS shard", "number", f"{allowed} AS count")
     interleaved = f"PARTITION BY shard ORDER BY xxhash64({seed}, number, draw), number, draw"
     return (
-        tickets.groupBy("shard", "number")
+        sources.sparkSession.range(total)
+        .selectExpr(f"id DIV {shard_blocks} AS shard", f"{drawn_source} AS number")
+        .groupBy("shard", "number")
         .count()
         .unionByName(closing)
         .withColumn("earlier", F.expr("sum(count) OVER (PARTITION BY number ORDER BY shard) - count"))

@@ -84,9 +84,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic measures, whether to keep it, and its chance of being good."""
-    return assess_quality(read_input(spark, folder)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
-    )
+    measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return assess_quality(read_input(spark, folder)).select("doc_id", *measures, "base_failed", "kept", "quality")
 
 
 def packing_plan(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.columns import sql_text
-from leadloom.llm.expressions import TEXT, WORD, indices, let, matches, with_fields
+from leadloom.llm.expressions import TEXT, WORD, let, matches, with_fields
 from leadloom.session import stage
 
 AGAINST, ABSTAIN, IN_FAVOUR = _VOTES = range(3)

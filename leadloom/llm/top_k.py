@@ -58,9 +58,8 @@ def top_inner_products(
         )
         for rows in (queries, vectors)
     )
-    (query_count, query_width), (count, width) = (
-        rows.selectExpr("greatest(count(*), 1)", "greatest(max(size(vector)), 1)").first() for rows in (queries, vectors)
-    )
+    shape = "greatest(count(*), 1)", "greatest(max(size(vector)), 1)"
+    (query_count, query_width), (count, width) = (rows.selectExpr(*shape).first() for rows in (queries, vectors))
     width, blocks, shards = max(width, query_width), math.ceil(query_count / block_size), math.ceil(count / shard_size)
     basis, head = _singular_basis(vectors, width, head_energy)
 

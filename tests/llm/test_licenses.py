@@ -9,7 +9,7 @@ from tests.support import rows_of
 
 def test_every_template_is_found_wherever_it_stands_and_no_other_with_it(spark):
     planted = [(name, notice, before) for name, notice in TEMPLATES for before in range(13)]
-    texts = [text_of(prose(i, before), [notice], prose(-i, 9 * (i % 3))) for i, (_, notice, before) in enumerate(planted)]
+    texts = [text_of(prose(i, at), [notice], prose(-i, 9 * (i % 3))) for i, (_, notice, at) in enumerate(planted)]
     found = rows_of(license_notices(documents(spark, texts)), "doc_id", "license", "containment", "start_word")
     assert found == [(i, name, 1.0, before) for i, (name, _, before) in enumerate(planted)]
 

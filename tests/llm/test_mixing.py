@@ -46,7 +46,8 @@ def test_blocks_texts_and_usage_hold_the_same_words_and_meet_the_targets(corpus)
 
     words = Counter(word for block in blocks for word in block.words)
     assert words == Counter(word for row in mix.texts().collect() for word in row.text.split())
-    assert Counter(int(word.split(":")[0]) for word in words.elements()) == Counter(dict(rows_of(usage, "doc_id", "taken")))
+    per_document = Counter(int(word.split(":")[0]) for word in words.elements())
+    assert per_document == Counter(dict(rows_of(usage, "doc_id", "taken")))
     assert max(words.values()) == 2 and len(words) == 950 + 3325 + 1900
     assert sum(len(block.words) != 16 for block in blocks) == 5
 
@@ -70,11 +71,14 @@ def test_sources_are_weighed_in_code_point_order_with_null_last(spark):
 
 def test_odd_rows(spark):
     long = " long\n" * 30_000
-    rows = [(1, None, "a"), (2, " ", "b"), (3, "x y", "a"), (3, "x y", "a"), (None, "z", "a"), (4, long, "a"), (5, "n", "c")]
+    rows = [(1, None, "a"), (2, " ", "b"), (3, "x y", "a"), (3, "x y", "a"), (None, "z", "a")]
+    rows += [(4, long, "a"), (5, "n", "c")]
     mix = mix_sources(with_clashes(frame(spark, SCHEMA, rows), "size", "document", "words"), {"a": 1, "b": 1})
     assert rows_of(mix.usage(), "doc_id", "size", "taken") == [
         (None, 1, 1), (1, 0, 0), (2, 0, 0), (3, 2, 2), (4, 30_000, 30_000), (5, 1, 0)
     ]
-    assert rows_of(mix.texts(), "doc_id", "text", "size") == [(None, "z", "mine"), (3, "x y", "mine"), (4, long, "mine")]
+    assert rows_of(mix.texts(), "doc_id", "text", "size") == [
+        (None, "z", "mine"), (3, "x y", "mine"), (4, long, "mine")
+    ]
     empty = plans.training_mix(frame(spark, SCHEMA, []))
     assert empty.usage().isEmpty() and empty.texts().isEmpty()

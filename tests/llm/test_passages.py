@@ -50,7 +50,8 @@ def test_no_verbatim_repeat_hides_behind_earlier_fragments_of_it(spark, like_a_c
             if first_holder.setdefault(tuple(words[at : at + 50]), doc_id) < doc_id:
                 repeated |= {(doc_id, word) for word in range(at + 5, at + 45)}
     passages = rows_of(repeated_passages(documents(spark, [text_of(words) for words in corpus])))
-    assert repeated and repeated <= {(doc_id, word) for doc_id, _, start, end, _ in passages for word in range(start, end)}
+    covered = {(doc_id, word) for doc_id, _, start, end, _ in passages for word in range(start, end)}
+    assert repeated and repeated <= covered
     for doc_id, source_id, start, end, _ in passages:
         shingles = [text_of(corpus[doc_id][at : at + 5]) for at in range(start, end - 4)]
         assert source_id < doc_id and np.mean([shingle in text_of(corpus[source_id]) for shingle in shingles]) >= 0.8

@@ -12,7 +12,7 @@ from leadloom.llm.pii import fit_span_model, redact, with_personal_spans
 from leadloom.llm.pii_examples import starter_examples
 from tests.builders import frame
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
-from tests.support import plan_of, rows_of
+from tests.support import plan_of
 
 
 def digits_of(text):
@@ -99,7 +99,8 @@ def test_a_text_full_of_personal_data_is_redacted_to_its_end(spark, model):
 
 def test_without_examples_only_base_spans_are_found(spark):
     untrained = fit_span_model(starter_examples(spark, per_case=0))
-    assert redact(documents(spark, ["a@b.example, call 2025550100"]), untrained).first().text == "[EMAIL], call 2025550100"
+    redacted = redact(documents(spark, ["a@b.example, call 2025550100"]), untrained)
+    assert redacted.first().text == "[EMAIL], call 2025550100"
 
 
 def test_boosted_trees_learn_an_interaction(spark):

@@ -65,15 +65,17 @@ def test_addresses_become_tags_and_nothing_else_changes(outputs):
 
 
 def test_the_mix_has_one_and_a_half_times_the_words(outputs):
-    before, after = (sum(len((text or "").split()) for (text,) in rows_of(outputs[name], "text")) for name in ("pii", "mixing"))
+    before, after = (
+        sum(len((row.text or "").split()) for row in outputs[name].collect()) for name in ("pii", "mixing")
+    )
     assert after == pytest.approx(1.5 * before, abs=2) and max(ids(outputs["mixing"]).values()) == 2
 
 
 def test_every_token_of_the_mix_is_packed(outputs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], plans.TOKENIZER_FILE))
     mixed, packed = rows_of(outputs["mixing"], "doc_id", "text"), rows_of(outputs["packing"], "doc_id", "ids")
-    assert Counter((doc_id, token) for doc_id, ids in packed for token in np.frombuffer(ids, ID_TYPE).tolist()) == Counter(
-        (doc_id, token) for doc_id, text in mixed for token in [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert Counter((i, token) for i, ids in packed for token in np.frombuffer(ids, ID_TYPE).tolist()) == Counter(
+        (i, token) for i, text in mixed for token in [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
     )
     assert outputs["packing"].where("offset + length > 4096").isEmpty()
 

@@ -22,14 +22,14 @@ def plain_fingerprint(text):
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
-def smallest_reachable(fingerprints, radius=4):
+def smallest_reachable(fingerprints):
     labels = {}
     for first in range(len(fingerprints)):
         frontier = [first]
         while frontier:
             if (one := frontier.pop()) not in labels:
                 labels[one] = first
-                frontier += [i for i, other in enumerate(fingerprints) if bits_apart(other, fingerprints[one]) <= radius]
+                frontier += [i for i, other in enumerate(fingerprints) if bits_apart(other, fingerprints[one]) <= 4]
     return sorted(labels.items())
 
 

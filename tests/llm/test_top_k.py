@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from leadloom.llm import top_k
+from leadloom.llm import plans, plans_sql, top_k
 from leadloom.llm.top_k import quantized, search_shard, top_inner_products
 from tests.llm.corpora import with_clashes
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -30,6 +30,10 @@ def test_results_equal_scoring_every_pair(spark, shard_size, block_size):
     assert rows_of(found) == every_pair([row for row in vectors if row[0] % 10 == 0], vectors, 5)
 
 
+def test_the_sample_embeddings_equal_sql(spark, large_tables):
+    assert_matches_sql(plans.nearest_vectors(spark, large_tables), large_tables, plans_sql.NEAREST_VECTORS)
+
+
 def test_bounds_spare_most_of_the_exact_scores(monkeypatch):
     draw, computed, exact_scores = np.random.default_rng(2), [], top_k._exact_scores
     vectors = (draw.normal(size=(5000, 16)) * 100 * draw.lognormal(0, 0.3, (5000, 1))).astype(np.int64)
@@ -46,13 +50,15 @@ def test_bounds_spare_most_of_the_exact_scores(monkeypatch):
 def test_odd_embeddings_take_no_part_and_repeats_count_once(spark):
     good = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (1, [1.0, 1.0])]
     odd = [(2, None), (3, [1.0, None]), (4, [float("nan")]), (5, [float("-inf")]), (None, [1.0])]
-    vectors = quantized(with_clashes(spark.createDataFrame(good + odd, "vec_id long, embedding array<float>"), "vector"))
+    embeddings = spark.createDataFrame(good + odd, "vec_id long, embedding array<float>")
+    vectors = quantized(with_clashes(embeddings, "vector", "x"))
     assert rows_of(top_inner_products(vectors, vectors, 5)) == [(0, 1, 1, 127 * 256), (1, 1, 0, 127 * 256)]
 
 
 def test_a_score_beyond_64_bits_stops_at_the_limit(spark):
     vectors = spark.createDataFrame([(0, [2**40]), (1, [2**40]), (2, [-3])], VECTORS)
-    assert rows_of(top_inner_products(vectors.where("vec_id = 0"), vectors, 2), "score") == [(-3 * 2**40,), (2**63 - 1,)]
+    found = top_inner_products(vectors.where("vec_id = 0"), vectors, 2)
+    assert rows_of(found, "score") == [(-3 * 2**40,), (2**63 - 1,)]
 
 
 def test_empty_tables_give_no_results(spark):

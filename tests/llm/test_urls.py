@@ -52,7 +52,7 @@ def test_urls_that_the_model_never_saw(spark, model):
     assert judged.where("blocked = (verdict = 'block')").count() > 0.95 * 600
 
 
-@pytest.mark.parametrize("labelled", [[], [(None, True), ("http://a.org/", None), ("", True)], [("x://wiki.org", False)]])
+@pytest.mark.parametrize("labelled", [[], [(None, True), ("x://a.org/", None), ("", True)], [("x://wiki.org", False)]])
 def test_a_model_without_a_blocked_example_blocks_nothing(spark, labelled):
     untrained = fit_url_model(frame(spark, "url string, blocked boolean", labelled))
     assert judge_urls(pages(spark, "http://casino.org/"), untrained).first().verdict == "allow"
