@@ -16,7 +16,7 @@ _SEAL = f"seal_{uuid.uuid4().hex[:16]}"
 
 
 def _object_sql(column: str, schema: str, result: str) -> str:
-    """Give SQL for `result`, in which `object` is the text read by `schema`. Null unless it is one whole JSON object."""
+    """Give SQL for `result`, in which `object` is the text read by `schema`. Null unless it is one JSON object."""
     # Spark stops reading after the first complete value. So the text goes into a list ahead of a
     # sealed object, which is the second and last element only if nothing trails the first.
     sealed = f"""'{{"{_SEAL}":[' || {sql_name(column)} || ',{{"{_SEAL}":""}}]}}'"""

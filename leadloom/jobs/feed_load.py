@@ -103,8 +103,8 @@ def prepare_load(store: Store, deliveries: Sequence[Delivery]) -> Load:
 
 def _cut_before(raw: DataFrame, loaded: DataFrame, until: datetime) -> int | None:
     """Find the last `seq` that splits no batch and follows none received from `until` on. None if all are in time."""
-    is_late = F.max("received_at") >= time_literal(until)
-    batches = raw.groupBy("batch_id").agg(F.min("seq").alias("first"), F.max("seq").alias("last"), is_late.alias("late"))
+    late = (F.max("received_at") >= time_literal(until)).alias("late")
+    batches = raw.groupBy("batch_id").agg(F.min("seq").alias("first"), F.max("seq").alias("last"), late)
     in_order = Timeline.of(batches.join(loaded, "batch_id", "left_anti"), [], ["first"])
     starts = in_order.with_running(reach=max_before("last"), after_late=max_before("late")).rows()
     clean_start = "(reach > first OR after_late) IS NOT TRUE"

@@ -122,5 +122,5 @@ def learn_lookalikes(
     held_out = scored.where("in_holdout")
     lift = held_out.selectExpr("try_divide(avg(label) FILTER (WHERE in_audience), avg(label)) AS audience_lift")
     folder.report(classifier_quality(held_out, "label") | lift.first().asDict())
-    candidates = scored.where("is_candidate").select("lead_id", "stage", "channel", "probability", "lift", "in_audience")
-    return Scored(candidates, folder.quality())
+    columns = "lead_id", "stage", "channel", "probability", "lift", "in_audience"
+    return Scored(scored.where("is_candidate").select(*columns), folder.quality())

@@ -74,7 +74,8 @@ def email_flow_lift(spark: SparkSession, folder: str) -> DataFrame:
 
 def email_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the governed activity job from raw events on, and return engagement and opt-outs per person."""
-    return run_email_activity(spark, folder, output_path(spark, "store"), output_path(spark, "activity")).read("persons")
+    outputs = run_email_activity(spark, folder, output_path(spark, "store"), output_path(spark, "activity"))
+    return outputs.read("persons")
 
 
 def time_to_action(spark: SparkSession, folder: str) -> DataFrame:

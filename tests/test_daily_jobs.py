@@ -35,13 +35,14 @@ def test_leads_follow_their_campaign_and_a_rerun_replaces_only_its_days(spark, t
     assert rows_of(close_days(spark, folder, reports)) == expected
 
     # A further campaign on the first day, and on the third a record older than the one it would replace.
-    write_tables(tmp_path / "in", {"campaign_feed": feed_rows([campaign("C", "ads", 1)], [], [campaign("B", "old", 9)])})
+    late = feed_rows([campaign("C", "ads", 1)], [], [campaign("B", "old", 9)])
+    write_tables(tmp_path / "in", {"campaign_feed": late})
     expected[2] = (date(2025, 1, 3), "ads", 2, 21, 1, 1, 50, 1, 1)
     assert rows_of(close_days(spark, folder, reports, [date(2025, 1, 3)])) == expected
 
 
 def test_one_leads_opt_out_counts_for_the_whole_person_and_a_rerun_changes_nothing(spark, tmp_path):
-    late_send = {"lead_id": "A", "event_type": "email_sent", "occurred_at": "2025-01-01", "metadata": {"message_id": "2"}}
+    send = {"lead_id": "A", "event_type": "email_sent", "occurred_at": "2025-01-01", "metadata": {"message_id": "2"}}
     tables = {
         "lead_events": event_rows(
             ("A", "email_sent", "2024-01-01", {"message_id": "1"}),
@@ -51,7 +52,7 @@ def test_one_leads_opt_out_counts_for_the_whole_person_and_a_rerun_changes_nothi
             ("C", "email_click", "2024-07-02", {"message_id": "never sent"}),
             ("C", "page_view", "n/a"),
         ),
-        "event_feed": feed_rows([late_send]),
+        "event_feed": feed_rows([send]),
         "identity_links": [
             (1, None, "A", None, "ann@mail.example", "shared"),
             (2, None, "B", None, "ann@mail.example", None),

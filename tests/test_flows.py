@@ -103,7 +103,7 @@ def test_old_triggers_and_earlier_stays_have_no_say(spark, inputs, tmp_path):
     def moved(lead, time, stage):
         return lead, "stage_changed", time, {"to": stage}
 
-    leads = [("asked twice", "won", "2024-01-01"), ("lost twice", "lost", "2024-01-01"), ("rising", "sql", "2024-01-01")]
+    leads = [(*lead, "2024-01-01") for lead in (("asked twice", "won"), ("lost twice", "lost"), ("rising", "sql"))]
     events = event_rows(
         ("asked twice", "form_submit", "2024-04-01"),
         ("asked twice", "form_submit", "2024-06-09 23:00"),

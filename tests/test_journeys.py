@@ -106,18 +106,20 @@ def test_the_path_of_a_converted_hot_lead_is_joined_from_slices(spark, like_a_cl
     leads = frame(spark, "leads", [(name, None, "", "won", 1, "2025-01-01", 5) for name in ("hot", "other")])
     visits = [("hot", name) for name in "aabcb" * 600] + [("other", "c")]
     events = event_rows(
-        *((lead, "campaign_visit", "2024-01-01", {"campaign_id": name, "n": n}) for n, (lead, name) in enumerate(visits))
+        *((lead, "campaign_visit", "2024-01-01", {"campaign_id": to, "n": n}) for n, (lead, to) in enumerate(visits))
     )
     ranked = attribution.top_paths(campaigns, leads, frame(spark, "lead_events", events))
     assert rows_of(ranked) == [(1, " > ".join("abcb" * 600), 1, 5), (2, "c", 1, 5)]
 
 
 def test_stalled_leads_are_stored_as_open_and_carry_what_ranks_them(spark):
-    stored = {"moved on": ("sql", 0), "stalled": ("mql", None), "won": ("won", 1), "lost": ("lost", 0), "paid": ("mql", 1)}
+    stored = {"moved on": ("sql", 0), "stalled": ("mql", None)}
+    stored |= {"won": ("won", 1), "lost": ("lost", 0), "paid": ("mql", 1)}
     leads = frame(spark, "leads", [(name, None, "", *state, None, 70) for name, state in stored.items()])
     changes = [(name, "2024-01-01", "mql") for name in (*stored, "unknown")] + [("moved on", "2024-01-03", "sql")]
     events = event_rows(*((name, "stage_changed", time, {"to": stage}) for name, time, stage in changes))
-    stalled = stages.stalled_leads(stages.stage_periods(frame(spark, "lead_events", events)), leads, datetime(2024, 1, 7))
+    periods = stages.stage_periods(frame(spark, "lead_events", events))
+    stalled = stages.stalled_leads(periods, leads, datetime(2024, 1, 7))
     assert rows_of(stalled) == [("stalled", "mql", datetime(2024, 1, 1), 144, 48, 3, 70)]
 
 
