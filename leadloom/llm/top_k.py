@@ -64,7 +64,9 @@ def top_inner_products(
     basis, head = _singular_basis(vectors, width, head_energy)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = search_shard(*_distinct_rows(block, width), *_distinct_rows(shard, width), basis, head, k, skip_own_id)
+        # No bound can prune a tie. But of equal vectors, only the first k after the query's own can ever rank.
+        asked, searched = _distinct_rows(block, width, len(block)), _distinct_rows(shard, width, k + 1)
+        found = search_shard(*asked, *searched, basis, head, k, skip_own_id)
         return pa.table(list(found), names=["query_id", "vec_id", "score"])
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
@@ -157,10 +159,13 @@ def _singular_basis(vectors: DataFrame, width: int, head_energy: float) -> tuple
     return basis, int(np.searchsorted(energies.cumsum(), head_energy * energies.sum())) + 1
 
 
-def _distinct_rows(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    table = np.column_stack([rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), width)])
+def _distinct_rows(rows: pa.Table, width: int, most_copies: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the ids and vectors without repeated rows, keeping only the smallest ids of equal vectors."""
+    table = np.column_stack([_matrix(rows["vector"].combine_chunks(), width), rows["vec_id"].to_numpy()])
     table = np.unique(table, axis=0)
-    return table[:, 0], table[:, 1:]
+    surplus = (table[most_copies:, :-1] == table[: max(len(table) - most_copies, 0), :-1]).all(axis=1)
+    table = np.delete(table, np.flatnonzero(surplus) + most_copies, axis=0)
+    return table[:, -1], table[:, :-1]
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
