@@ -65,7 +65,7 @@ def load_feeds(store: Store, feeds: Mapping[str, DataFrame], until: datetime | N
         store.tables.commit({name: Declare(schema) for name, schema in LOAD_SCHEMAS.items()})
     deliveries = [delivery for delivery in new_deliveries(store, feeds, until) if delivery.size]
     if deliveries:
-        load = prepare_load(store, deliveries)
+        load = prepare_load(store, deliveries, rewrite=True)
         store.commit(list(load.writes.values()), load.records, load.progress)
     return store.tables.read(AUDIT)
 
@@ -82,14 +82,14 @@ def new_deliveries(store: Store, feeds: Mapping[str, DataFrame], until: datetime
     return list(run_together(store.spark, {name: partial(delivery, name, raw) for name, raw in feeds.items()}).values())
 
 
-def prepare_load(store: Store, deliveries: Sequence[Delivery]) -> Load:
+def prepare_load(store: Store, deliveries: Sequence[Delivery], rewrite: bool = False) -> Load:
     """Work out the deliveries' writes, and what they add to the quarantine, the ledger and the audit."""
     starting_rows = dict(store.tables.progress(_STARTING_ROWS, {}))
 
     def prepare(delivery: Delivery) -> Write:
         if delivery.feed.name not in starting_rows:
             starting_rows[delivery.feed.name] = store.table(delivery.feed.table).count()
-        return store.prepare(delivery)
+        return store.prepare(delivery, rewrite)
 
     writes = run_together(store.spark, {delivery.feed.name: partial(prepare, delivery) for delivery in deliveries})
     entries = materialize(stacked(_ledger_entries(delivery, writes[delivery.feed.name]) for delivery in deliveries))

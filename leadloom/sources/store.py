@@ -138,15 +138,16 @@ class Store:
         """
         delivery = Delivery(FEEDS[feed_name], raw)
         self.tables.refresh()
-        self.commit([self.prepare(delivery)], {QUARANTINE: Append(delivery.refused)})
+        self.commit([self.prepare(delivery, rewrite=True)], {QUARANTINE: Append(delivery.refused)})
         _log.info("Wrote %d records of %s", delivery.written, feed_name)
         return delivery.written
 
-    def prepare(self, delivery: Delivery) -> Write:
+    def prepare(self, delivery: Delivery, rewrite: bool = False) -> Write:
         """Work out what a delivery's accepted records change, without writing to the store.
 
         A record never replaces a row from a higher `seq`, so deliveries may come in any order.
-        Only the changed rows will be written.
+        Only the changed rows will be written, which suits the many small deliveries of a stream.
+        With `rewrite` a keyed table is stored merged instead, so that reads after a bulk load stay cheap.
         """
         feed = delivery.feed
         records = delivery.accepted.drop("batch_id", "received_at")
@@ -155,8 +156,9 @@ class Store:
         ids, stored = join_side(records.select(feed.key).dropna().distinct()), _keyed(self.tables, feed.table).read()
         replaced = materialize(lookup(stored, ids, feed.key, "left_semi"))
         winners = materialize(_last_records(records.unionByName(replaced), feed.key))
-        result = lookup(stored, ids, feed.key, "left_anti").unionByName(winners).drop("seq")
-        return Write(winners, replaced, result, self._upsert(feed, winners))
+        result = lookup(stored, ids, feed.key, "left_anti").unionByName(winners)
+        changes = _keyed(self.tables, feed.table).rewrite(result) if rewrite else self._upsert(feed, winners)
+        return Write(winners, replaced, result.drop("seq"), changes)
 
     def commit(
         self,
