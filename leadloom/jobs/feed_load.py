@@ -72,11 +72,13 @@ def load_feeds(store: Store, feeds: Mapping[str, DataFrame], until: datetime | N
 
 def new_deliveries(store: Store, feeds: Mapping[str, DataFrame], until: datetime | None = None) -> list[Delivery]:
     """Parse, for each feed, the batches that the store's ledger doesn't list."""
+    ledger = store.tables.read(LEDGER)
+    cuts = {} if until is None else _cuts_before(feeds, ledger, until)
 
     def delivery(name: str, raw: DataFrame) -> Delivery:
-        loaded = store.tables.read(LEDGER).where(F.col("feed") == name).select("batch_id")
-        if until is not None and (cut := _cut_before(raw, loaded, until)) is not None:
-            raw = raw.where(F.col("seq") < cut)
+        loaded = ledger.where(F.col("feed") == name).select("batch_id")
+        if name in cuts:
+            raw = raw.where(F.col("seq") < cuts[name])
         return Delivery(FEEDS[name], lookup(raw, loaded, "batch_id", "left_anti"))
 
     return list(run_together(store.spark, {name: partial(delivery, name, raw) for name, raw in feeds.items()}).values())
@@ -92,7 +94,7 @@ def prepare_load(store: Store, deliveries: Sequence[Delivery], rewrite: bool = F
         return store.prepare(delivery, rewrite)
 
     writes = run_together(store.spark, {delivery.feed.name: partial(prepare, delivery) for delivery in deliveries})
-    entries = materialize(stacked(_ledger_entries(delivery, writes[delivery.feed.name]) for delivery in deliveries))
+    entries = materialize(_ledger_entries(deliveries, writes))
     records = {
         QUARANTINE: Append(stacked(delivery.refused for delivery in deliveries)),
         LEDGER: Append(entries),
@@ -101,25 +103,37 @@ def prepare_load(store: Store, deliveries: Sequence[Delivery], rewrite: bool = F
     return Load(writes, records, {_STARTING_ROWS: starting_rows})
 
 
-def _cut_before(raw: DataFrame, loaded: DataFrame, until: datetime) -> int | None:
-    """Find the last `seq` that splits no batch and follows none received from `until` on. None if all are in time."""
+def _cuts_before(feeds: Mapping[str, DataFrame], ledger: DataFrame, until: datetime) -> dict[str, int]:
+    """Find, for each feed with a batch from `until` on, the last `seq` that splits no batch and follows none such."""
     late = (F.max("received_at") >= time_literal(until)).alias("late")
-    batches = raw.groupBy("batch_id").agg(F.min("seq").alias("first"), F.max("seq").alias("last"), late)
-    in_order = Timeline.of(batches.join(loaded, "batch_id", "left_anti"), [], ["first"])
-    starts = in_order.with_running(reach=max_before("last"), after_late=max_before("late")).rows()
-    clean_start = "(reach > first OR after_late) IS NOT TRUE"
-    return starts.selectExpr(f"if(bool_or(late), max(first) FILTER (WHERE {clean_start}), NULL)").first()[0]
-
-
-def _ledger_entries(delivery: Delivery, write: Write) -> DataFrame:
-    outcomes = {"refused": delivery.refused, "written": delivery.accepted, "rows_added": _row_makers(delivery, write)}
-    records = stacked(
-        rows.selectExpr("batch_id", "date(received_at) AS received_date", f"true AS {outcome}")
-        for outcome, rows in outcomes.items()
+    pending = (
+        stacked(raw.withColumn("feed", F.lit(name)) for name, raw in feeds.items())
+        .groupBy("feed", "batch_id")
+        .agg(F.min("seq").alias("first"), F.max("seq").alias("last"), late)
+        .join(ledger, ["feed", "batch_id"], "left_anti")
     )
-    feed = F.lit(delivery.feed.name).alias("feed")
-    return records.groupBy(feed, "batch_id", "received_date").agg(
-        F.expr("count(refused) + count(written) AS records"), *(F.count(name).alias(name) for name in outcomes)
+    cuts = (
+        Timeline.of(pending, ["feed"], ["first"])
+        .with_running(reach=max_before("last"), after_late=max_before("late"))
+        .rows()
+        .groupBy("feed")
+        .agg(F.expr("max(first) FILTER (WHERE (reach > first OR after_late) IS NOT TRUE)"), F.bool_or("late"))
+    )
+    return {name: cut for name, cut, any_late in cuts.collect() if any_late}
+
+
+def _ledger_entries(deliveries: Sequence[Delivery], writes: Mapping[str, Write]) -> DataFrame:
+    def marked(delivery: Delivery) -> DataFrame:
+        name = delivery.feed.name
+        parts = {"sent": delivery.records, "written": delivery.accepted, "added": _row_makers(delivery, writes[name])}
+        origin = f"'{name}' AS feed", "batch_id", "date(received_at) AS received_date"
+        return stacked(rows.selectExpr(*origin, f"true AS {mark}") for mark, rows in parts.items())
+
+    return stacked(map(marked, deliveries)).groupBy("feed", "batch_id", "received_date").agg(
+        F.expr("count(sent) AS records"),
+        F.expr("count(sent) - count(written) AS refused"),
+        F.expr("count(written) AS written"),
+        F.expr("count(added) AS rows_added"),
     )
 
 
@@ -128,11 +142,13 @@ def _row_makers(delivery: Delivery, write: Write) -> DataFrame:
     key = delivery.feed.key
     if key is None:
         return delivery.accepted
+    # A stored row has no `seq` here, so it comes before all the records with its id.
     firsts = (
-        delivery.accepted.where(f"{key} IS NOT NULL")
+        stacked([delivery.accepted.where(f"{key} IS NOT NULL"), write.replaced.select(key)])
         .groupBy(key)
-        .agg(F.expr("min_by(batch_id, seq) AS batch_id"), F.expr("min_by(received_at, seq) AS received_at"))
-        .join(write.replaced, key, "left_anti")
+        .agg(F.expr("min(struct(seq, batch_id, received_at)) AS first"))
+        .select("first.*")
+        .where("seq IS NOT NULL")
     )
     return firsts.unionByName(delivery.accepted.where(f"{key} IS NULL").select(*firsts.columns))
 

@@ -23,8 +23,7 @@ _TOTALS = ("campaigns", "total_spend", "total_leads", "conversions", "total_deal
 
 def delivery_days(deliveries: Sequence[Delivery]) -> list[date]:
     """List the days on which a batch, refused or not, was complete."""
-    days = stacked(delivery.batches for delivery in deliveries).selectExpr("date(received_at)").dropna().distinct()
-    return sorted(day for (day,) in days.collect())
+    return sorted(day for (day,) in stacked(map(_batch_days, deliveries)).select("day").dropna().distinct().collect())
 
 
 def channel_history(
@@ -68,10 +67,14 @@ def channel_history(
     )
 
 
+def _batch_days(delivery: Delivery) -> DataFrame:
+    return delivery.records.groupBy("batch_id").agg(F.expr("date(max(received_at)) AS day"))
+
+
 def _versions(stored: DataFrame, delivery: Delivery, columns: Sequence[str], calendar: str) -> DataFrame:
     """Give every version of a row that stood at some close. Rows without an id are never replaced."""
     key, end = delivery.feed.key, F.expr(f"size({calendar}) + 1")
-    closes = delivery.batches.selectExpr("batch_id", f"int(array_position({calendar}, date(received_at))) AS since")
+    closes = _batch_days(delivery).selectExpr("batch_id", f"int(array_position({calendar}, day)) AS since")
     rows = stored.selectExpr(key, *columns, "0 AS since", "bigint(NULL) AS seq").union(
         lookup(delivery.accepted, closes, "batch_id", "inner").select(key, *columns, "since", "seq")
     )

@@ -74,22 +74,27 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Left alone, Spark learns that a computed frame is small only after it has begun to shuffle the
     large side of the join. A frame above the limit is returned as it is, and so joined by shuffle.
     """
-    return _broadcast_within_limit(rows, rows.selectExpr(_size_of(rows)).first()[0])
+    return F.broadcast(rows) if _may_broadcast(rows, rows.selectExpr(size_of(rows.columns)).first()[0]) else rows
 
 
 def join_side(rows: DataFrame) -> DataFrame:
     """Compute a frame once, measuring it on the way, and mark it as `broadcast_if_small` would."""
-    stored, (size,) = observed(rows, materialize, _size_of(rows))
-    return _broadcast_within_limit(stored, size)
+    stored, (size,) = observed(rows, materialize, size_of(rows.columns))
+    return F.broadcast(stored) if _may_broadcast(rows, size) else stored
 
 
-def _broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(rows) if size <= limit else rows
+def key_filter(keys: DataFrame, size: int) -> DataFrame:
+    """Ready keys whose `size_of` is known for a semi or anti join: broadcast if small enough, and else distinct."""
+    return F.broadcast(keys) if _may_broadcast(keys, size) else keys.distinct()
 
 
-def _size_of(rows: DataFrame) -> str:
-    return f"coalesce(sum(octet_length(to_json(struct({', '.join(map(sql_name, rows.columns))})))), 0)"
+def size_of(columns: Sequence[str], condition: str = "true") -> str:
+    """Return the SQL aggregate that measures some columns for broadcast, over the rows that meet a condition."""
+    return f"coalesce(sum(if({condition}, octet_length(to_json(struct({', '.join(map(sql_name, columns))}))), 0)), 0)"
+
+
+def _may_broadcast(rows: DataFrame, size: int) -> bool:
+    return size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.json_text import json_fields, json_variant_sql
-from leadloom.operators.joins import join_side, lookup
+from leadloom.operators.joins import key_filter, lookup, size_of
 from leadloom.session import materialize, observed, stage
 
 _INTEGER = r"\A[+-]?\d+\z"
@@ -134,26 +135,28 @@ class Delivery:
 
     `accepted` holds the records of the batches without a bad record, as table rows with their
     origin. `refused` holds every record of the others as it was sent; the good ones have no `reason`.
-    `batches` has each `batch_id` with its latest `received_at`. `size` counts all the records and
-    `written` the accepted ones.
+    `records` holds both. `size` counts all the records and `written` the accepted ones.
     """
 
     def __init__(self, feed: Feed, raw: DataFrame):
-        records = stage(parse_records(feed, raw), "records")
-        batches = records.groupBy("batch_id").agg(
-            F.max("received_at").alias("received_at"), F.count("*").alias("records"), F.count("reason").alias("bad")
+        is_bad, origin = "reason IS NOT NULL", ("seq", "batch_id", "received_at")
+        records, (self.size, bad_size) = observed(
+            parse_records(feed, raw), partial(stage, purpose="records"), "count(1)", size_of(["batch_id"], is_bad)
         )
-        self.batches, (self.size, self.written) = observed(
-            batches, materialize, "coalesce(sum(records), 0)", "coalesce(sum(if(bad = 0, records, 0)), 0)"
+        bad_batches = key_filter(records.where(is_bad).select("batch_id"), bad_size)
+        accepted = lookup(records, bad_batches, "batch_id", "left_anti").select(*feed.columns, *origin)
+        self.accepted, (self.written, self._ids_size) = observed(
+            accepted, materialize, "count(1)", size_of([feed.key] if feed.key else [])
         )
-        bad_batches = join_side(self.batches.where("bad > 0").select("batch_id"))
-        origin = ("seq", "batch_id", "received_at")
-        self.feed = feed
-        self.accepted = lookup(records, bad_batches, "batch_id", "left_anti").selectExpr(*feed.columns, *origin)
+        self.feed, self.records = feed, records
         self.refused = lookup(records, bad_batches, "batch_id", "left_semi").selectExpr(
             f"'{feed.name}' AS feed", *origin, "payload", "reason", "missing_key"
         )
 
+    def accepted_ids(self) -> DataFrame:
+        """Give the keys of the accepted records, ready for a semi or anti join."""
+        return key_filter(self.accepted.select(self.feed.key), self._ids_size)
+
 
 def refusal_report(quarantine: DataFrame) -> DataFrame:
     """List the bad records in a quarantine, each with the size of the batch that it spoiled."""

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.operators.joins import join_side, lookup, stacked
+from leadloom.operators.joins import lookup, stacked
 from leadloom.operators.ordering import number_rows
 from leadloom.operators.upserts import latest_per_key
 from leadloom.session import materialize, scratch_path
@@ -153,9 +153,9 @@ class Store:
         records = delivery.accepted.drop("batch_id", "received_at")
         if feed.key is None:
             return self._append(records, delivery.written)
-        ids, stored = join_side(records.select(feed.key).dropna().distinct()), _keyed(self.tables, feed.table).read()
+        ids, stored = delivery.accepted_ids(), _keyed(self.tables, feed.table).read()
         replaced = materialize(lookup(stored, ids, feed.key, "left_semi"))
-        winners = materialize(_last_records(records.unionByName(replaced), feed.key))
+        winners = _last_records(records.unionByName(replaced), feed.key)
         result = lookup(stored, ids, feed.key, "left_anti").unionByName(winners)
         changes = _keyed(self.tables, feed.table).rewrite(result) if rewrite else self._upsert(feed, winners)
         return Write(winners, replaced, result.drop("seq"), changes)
