@@ -37,11 +37,12 @@ _PADDING = bytes(32)
 _DICTIONARY_BYTES = 2**17
 _MAX_TELLING_STEMS = 20_000
 _STEMS_PER_EXAMPLE = 64
-# How often one training document can count towards a stem's density.
-_MAX_REPEATS = 8
+# How many uses of a stem in one training document count, so that a repetitive text can't make it telling.
+_USES_IN_DENSITY = 8
+_USES_IN_EVIDENCE = 3
 # A telling stem is this many times denser in its class, and its log-likelihood ratio is at least so high.
 _MIN_LIFT = 20
-_MIN_EVIDENCE = 6
+_MIN_EVIDENCE = 7
 # The share of its weight that a document keeps each time one of its stems is chosen.
 _WEIGHT_KEPT = 0.75
 _CALIBRATION_FOLDS = 5
@@ -119,21 +120,21 @@ def stems(text: str) -> np.ndarray:
 def _telling_texts(sample: DataFrame) -> list[list[np.ndarray]]:
     """Reduce the ordinary and the toxic documents of a bounded sample to their most telling stems."""
 
-    @F.arrow_udf("codes array<long>, densities array<float>")
+    @F.arrow_udf("codes array<long>, counts array<long>, total long")
     def distinct_stems(texts: pa.Array) -> pa.Array:
-        counted = [np.unique(stems(text.as_py()), return_counts=True) for text in texts]
-        densities = [np.minimum(counts, _MAX_REPEATS) / np.sqrt(counts.sum() + 100) for _, counts in counted]
-        codes = pa.array([codes for codes, _ in counted], pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays([codes, pa.array(densities, pa.list_(pa.float32()))], ["codes", "densities"])
+        counted = (np.unique(stems(text.as_py()), return_counts=True) for text in texts)
+        result = pa.struct({"codes": pa.list_(pa.int64()), "counts": pa.list_(pa.int64()), "total": pa.int64()})
+        return pa.array([(codes, counts, counts.sum()) for codes, counts in counted], result)
 
     sample = stage(sample.select("doc_id", "toxic", distinct_stems(F.expr(TEXT)).alias("stems")), "toxicity-sample")
     toxic, total = sample.selectExpr("count_if(toxic = 1) + 1D", "count(*) + 2D").first()
-    occurrences = sample.selectExpr("*", "inline(arrays_zip(stems.codes, stems.densities)) AS (stem, density)")
+    occurrences = sample.selectExpr("*", "inline(arrays_zip(stems.codes, stems.counts)) AS (stem, uses)")
     telling = (
-        occurrences.groupBy("stem")
+        occurrences.withColumn("density", F.expr(f"least(uses, {_USES_IN_DENSITY}) / sqrt(stems.total + 100)"))
+        .groupBy("stem")
         .agg(
-            F.count("*").alias("seen"),
-            F.sum("toxic").alias("in_toxic"),
+            F.expr(f"sum(least(uses, {_USES_IN_EVIDENCE})) AS seen"),
+            F.expr(f"sum(toxic * least(uses, {_USES_IN_EVIDENCE})) AS in_toxic"),
             F.expr("sum(toxic * density) / sum(density) AS toxic_part"),
         )
         .withColumn("toxic", F.expr(f"int(in_toxic / seen > {toxic / total}D)"))
