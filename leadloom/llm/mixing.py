@@ -32,7 +32,7 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 MAX_SOURCES = 100_000
 
 _SWAP_ROUNDS = 24
-_DOCUMENT = "struct(doc_id, source, xxhash64(text) AS digest)"
+_DOCUMENT = "struct(doc_id, source, xxhash64(source IS NULL, source, text) AS digest)"
 
 
 @dataclass(frozen=True)
@@ -86,9 +86,10 @@ class Mix:
         )
 
     def _with_documents(self, rows: DataFrame) -> DataFrame:
-        key = unused_name()
-        distinct = self.documents.withColumn(key, F.expr(_DOCUMENT)).dropDuplicates([key])
-        return distinct.join(rows.withColumnRenamed("document", key), key)
+        """Join on a flat key. With a struct, Spark would shuffle the texts once to drop repeats and again to join."""
+        key, flat = unused_name(), "concat_ws(':', {0}.doc_id, {0}.digest)"
+        distinct = self.documents.withColumn(key, F.expr(flat.format(_DOCUMENT))).dropDuplicates([key])
+        return distinct.join(rows.withColumn(key, F.expr(flat.format("document"))).drop("document"), key)
 
 
 def mix_sources(
