@@ -17,12 +17,14 @@ model memorization evaluation", SIGMOD 2023).
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
@@ -30,16 +32,15 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.expressions import TEXT, replace_spans, spaced_words, unused_name
 from leadloom.operators.joins import lookup
-from leadloom.session import stage
+from leadloom.session import stage, temporary_defaults
 
-# A tree or a candidate covers at most this many starts, which keeps time and memory linear in a text's length.
+# A tree covers at most this many starts, which keeps the time linear in a text's length.
 _SECTION = 4096
 _TOKEN_BYTES = 4
-_CANDIDATE = pa.struct(
-    {"source_id": pa.int64(), "shift": pa.int32(), "first": pa.int32(), "last": pa.int32(), "unsettled": pa.binary()}
-)
-_MATCH = pa.struct({"start": pa.int32(), "end": pa.int32(), "similarity": pa.float64()})
-_STRETCH = pa.struct({"start": pa.int32(), "digest": pa.int64()})
+_ROWS_AT_ONCE = 1024
+_STRETCHES_AT_ONCE = 4096
+# Each step ends in a table, so its shuffle files can go at once instead of piling up.
+_FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -75,14 +76,15 @@ def repeated_passages(documents: DataFrame, settings: PassageSettings = PassageS
     and the lowest `similarity` of the stretches it was merged from. A passage begins and ends with
     words that the source has. Passages from different sources may overlap.
 
-    Repeats within one id don't count, so a repeated row changes nothing. Null, empty and short
-    texts have no passages, and rows without an id take no part.
+    Repeats within one id don't count, so a repeated row is no copy of itself. Null, empty and
+    short texts have no passages, and rows without an id take no part.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"binary({TEXT}) AS text").where("doc_id IS NOT NULL")
-    candidates = stage(_candidates(_tied_windows(texts, settings), settings), "passage-candidates")
-    verified = stage(_verified(candidates, texts, settings), "verified-passages")
-    found = verified.selectExpr("doc_id", "source_id", "inline(matches)")
-    return _merged(found.unionByName(_verbatim(verified.selectExpr("doc_id", "inline(rest)"), settings)))
+    with temporary_defaults(documents.sparkSession, _FREEING_SHUFFLES):
+        candidates = stage(_candidates(_tied_windows(texts, settings), settings), "passage-candidates")
+        verified = stage(_verified(candidates, texts, settings), "verified-passages")
+    verbatim = _verbatim(verified.where("digest IS NOT NULL").drop("source_id"))
+    return _merged(verified.where("digest IS NULL").drop("digest").unionByName(verbatim))
 
 
 def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -128,24 +130,23 @@ def _tokens(texts: pa.Array, settings: PassageSettings) -> Iterator[np.ndarray]:
         yield mixed ^ (mixed >> 32)
 
 
-def _windows(batches: Iterator[pa.RecordBatch], settings: PassageSettings) -> Iterator[pa.RecordBatch]:
+def _windows(documents: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
     factors, span = _odd_factors(settings.hashes, seed=2)[:, None], settings.span
-    for batch in filter(len, batches):
-        trees, signatures = [], []
-        for tokens in _tokens(batch["text"], settings):
-            for hashes in factors * tokens:
-                trees.append(np.array(compact_windows(hashes, span), np.int32))
-                signatures.append(hashes[trees[-1][1::3]])
-        left, root, right = np.concatenate(trees).reshape(-1, 3).T
-        yield pa.record_batch(
-            {
-                "signature": np.concatenate(signatures).view(np.int64),
-                "doc_id": batch["doc_id"].to_numpy().repeat(settings.hashes).repeat(list(map(len, signatures))),
-                "root": root,
-                "first": np.maximum(left, root - span + 1),
-                "last": np.minimum(root, right - span),
-            }
-        )
+    trees, signatures = [], []
+    for tokens in _tokens(documents["text"], settings):
+        for hashes in factors * tokens:
+            trees.append(np.array(compact_windows(hashes, span), np.int32))
+            signatures.append(hashes[trees[-1][1::3]])
+    left, root, right = np.concatenate(trees).reshape(-1, 3).T
+    yield pa.record_batch(
+        {
+            "signature": np.concatenate(signatures).view(np.int64),
+            "doc_id": documents["doc_id"].to_numpy().repeat(settings.hashes).repeat(list(map(len, signatures))),
+            "root": root,
+            "first": np.maximum(left, root - span + 1),
+            "last": np.minimum(root, right - span),
+        }
+    )
 
 
 def _tied_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -155,7 +156,7 @@ def _tied_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     twice, since storing them would take half as much room as the corpus.
     """
     schema = "signature long, doc_id long, root int, first int, last int"
-    windows = texts.mapInArrow(partial(_windows, settings=settings), schema)
+    windows = _map_in_slices(texts, partial(_windows, settings=settings), schema)
     holders = stage(_first_holders(windows, "signature", "root"), "first-windows")
     return (
         windows.join(holders.hint("shuffle_hash"), "signature")
@@ -175,108 +176,149 @@ def _first_holders(rows: DataFrame, key: str, place: str) -> DataFrame:
 
 
 def _candidates(tied: DataFrame, settings: PassageSettings) -> DataFrame:
-    @F.arrow_udf("array<struct<source_id long, shift int, first int, last int, unsettled binary>>")
-    def overlaps(documents: pa.Array) -> pa.Array:
-        table = np.column_stack(documents.flatten().flatten()[:4])
-        each = np.split(table, documents.value_lengths().to_numpy().cumsum())[:-1]
-        return pa.array([list(_interval_join(windows.tolist(), settings)) for windows in each], pa.list_(_CANDIDATE))
-
-    windows = F.sort_array(F.collect_set(F.struct("source_id", "shift", "first", "last", "signature")))
-    return tied.groupBy("doc_id").agg(windows.alias("windows")).select("doc_id", F.inline(overlaps("windows")))
+    windows = F.collect_list(F.struct("source_id", "shift", "first", "last")).alias("windows")
+    schema = "doc_id long, source_id long, shift int, first long, last long, unsettled binary"
+    return _map_in_slices(tied.groupBy("doc_id").agg(windows), partial(_interval_join, settings=settings), schema)
 
 
-def _interval_join(windows: Sequence[list[int]], settings: PassageSettings) -> Iterator[tuple]:
-    """Give, per source and shift, the runs of starts at which enough of one document's sorted windows overlap.
+def _interval_join(documents: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
+    """Give, per source and shift, the starts from `first` to `last` at which enough of a document's windows overlap.
 
-    A start is `unsettled` in one of its candidates if all its windows are tied, as in any verbatim repeat.
+    A start whose windows are all tied, as in any verbatim repeat, is `unsettled` in one of its candidates.
     """
-    depth = np.zeros(max(last for *_, last in windows) + 1, np.int32)
-    diagonals: list[list[int]] = []
-    for source_id, shift, first, last in windows:
-        depth[first : last + 1] += 1
-        if diagonals and diagonals[-1][:2] == [source_id, shift] and first <= diagonals[-1][3] + 1:
-            diagonals[-1][3] = max(diagonals[-1][3], last)
-        else:
-            diagonals.append([source_id, shift, first, last])
-    enough, unsettled = depth >= settings.min_hashes, depth >= settings.hashes
-    for source_id, shift, first, last in diagonals:
-        for start, end in _runs(enough[first : last + 1]):
-            for low in range(first + start, first + end, _SECTION):
-                high = min(low + _SECTION, first + end)
-                yield source_id, shift, low, high - 1, unsettled[low:high].tobytes()
-                unsettled[low:high] = False
+    source, shift, first, last = (field.to_numpy() for field in documents["windows"].flatten().flatten())
+    sizes = documents["windows"].value_lengths().to_numpy()
+    document = np.repeat(np.arange(len(sizes)), sizes)
+    # The documents' starts are laid end to end on one axis.
+    origins = _offsets(np.maximum.reduceat(last, _offsets(sizes)[:-1]) + 2)
+    first, last = first + origins[document], last + origins[document]
+    depth = np.cumsum(np.bincount(first, minlength=origins[-1]) - np.bincount(last + 1, minlength=origins[-1]))
+
+    enough = np.flatnonzero(depth >= settings.min_hashes)
+    low, high = np.searchsorted(enough, first), np.searchsorted(enough, last + 1)
+    kept = np.flatnonzero(low < high)
+    if not len(kept):
+        return
+    kept = kept[np.lexsort((low[kept], shift[kept], source[kept], document[kept]))]
+    first, last = enough[low[kept]], enough[high[kept] - 1]
+
+    # Ranges of one source and shift are merged if their tokens overlap, so that those are fetched once.
+    apart = _offsets(np.diff([document[kept], source[kept], shift[kept]]).any(axis=0)) * (origins[-1] + settings.span)
+    reach = np.maximum.accumulate(last + apart) + settings.span
+    heads = np.flatnonzero(np.append(True, (first + apart)[1:] > reach[:-1]))
+    kept, first, last = kept[heads], first[heads], np.maximum.reduceat(last, heads)
+
+    bounds = _offsets(last - first + 1)
+    starts = np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], np.diff(bounds))
+    claimed = np.empty(origins[-1], np.int64)
+    claimed[starts] = np.arange(len(starts))
+    unsettled = ((depth[starts] >= settings.hashes) & (claimed[starts] == np.arange(len(starts)))).tobytes()
+    yield pa.record_batch(
+        {
+            "doc_id": documents["doc_id"].take(document[kept]),
+            "source_id": source[kept],
+            "shift": shift[kept],
+            "first": first - origins[document[kept]],
+            "last": last - origins[document[kept]],
+            "unsettled": [unsettled[start:end] for start, end in pairwise(bounds.tolist())],
+        }
+    )
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Give each candidate's verified `matches`, and as `rest` the digests of its unsettled starts that failed."""
+    """Give the candidates' similar runs of words, and with a `digest` their unsettled stretches that failed."""
 
     @F.arrow_udf("binary")
     def short_tokens(batch: pa.Array) -> pa.Array:
         return pa.array([tokens.astype(np.uint32).tobytes() for tokens in _tokens(batch, settings)], pa.binary())
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            columns = (batch[name].to_pylist() for name in ("first", "shift", "unsettled", "own", "theirs"))
-            matches, rest = zip(*(_verify(*candidate, settings) for candidate in zip(*columns)))
-            found = {"matches": pa.array(matches, pa.list_(_MATCH)), "rest": pa.array(rest, pa.list_(_STRETCH))}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "source_id": batch["source_id"], **found})
-
     def with_tokens(rows: DataFrame, owner: str, shift: str, name: str) -> DataFrame:
         start, end = f"greatest(first + {shift}, 0)", f"last + {shift} + {settings.span}"
         cut = F.expr(f"substring(tokens, {_TOKEN_BYTES} * {start} + 1, {_TOKEN_BYTES} * ({end} - {start}))")
         return rows.join(tokens.hint("merge"), F.col(owner) == F.col("owner")).select(*rows.columns, cut.alias(name))
 
     tokens = texts.select(F.col("doc_id").alias("owner"), short_tokens("text").alias("tokens"))
-    paired = with_tokens(with_tokens(candidates, "source_id", "shift", "theirs"), "doc_id", "0", "own")
-    return paired.withColumn("theirs", F.expr("if(doc_id = source_id, X'', theirs)")).mapInArrow(
-        verify,
-        "doc_id long, source_id long, matches array<struct<start int, end int, similarity double>>,"
-        " rest array<struct<start int, digest long>>",
+    # Zeros stand for the tokens beyond the source's ends, and for all of them if it is the document itself.
+    overhang = f"rpad(X'', {_TOKEN_BYTES} * greatest(-first - shift, 0), X'00')"
+    paired = (
+        with_tokens(with_tokens(candidates, "source_id", "shift", "theirs"), "doc_id", "0", "own")
+        .where(f"length(own) = {_TOKEN_BYTES} * (last - first + {settings.span})")
+        .withColumn("theirs", F.expr(f"rpad(if(doc_id = source_id, X'', {overhang} || theirs), length(own), X'00')"))
     )
+    schema = "doc_id long, source_id long, start long, end long, similarity double, digest long"
+    return _map_in_slices(paired, partial(_verify, settings=settings), schema)
 
 
-def _verify(
-    first: int, shift: int, unsettled: bytes, own: bytes, theirs: bytes, settings: PassageSettings
-) -> tuple[list[tuple], list[tuple]]:
+def _verify(candidates: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
     span = settings.span
-    size = _TOKEN_BYTES * (len(unsettled) + span - 1)
-    if len(own) < size:
-        return [], []
-    if own == theirs:
-        return [(first, first + len(unsettled) - 1 + settings.min_words, 1.0)], []
-    # Where the stretch overhangs the source, zeros stand for the tokens that aren't there.
-    theirs = (bytes(_TOKEN_BYTES * max(-first - shift, 0)) + theirs).ljust(size, b"\0")
-    left, right = np.frombuffer(own, np.uint32), np.frombuffer(theirs, np.uint32)
-    stretches = sliding_window_view(np.stack([left, right]), span, axis=1)
-    either = _distinct(np.hstack(stretches))
-    similarity = (_distinct(stretches).sum(axis=0) - either) / either
-    is_similar = similarity >= settings.min_similarity
-
-    matches = []
-    for start, end in _runs(is_similar):
-        known = set(right[start : end + span - 1].tolist())
-        shared = [at for at, token in enumerate(left[start : end + span - 1].tolist(), first + start) if token in known]
-        matches.append((shared[0], shared[-1] + settings.shingle_words, similarity[start:end].min()))
-    failed = np.flatnonzero(np.frombuffer(unsettled, bool) & ~is_similar).tolist()
-    return matches, [(first + at, xxhash.xxh3_64_intdigest(left[at : at + span]) >> 1) for at in failed]
+    own, theirs, unsettled = (
+        np.frombuffer(b"".join(candidates[name].to_pylist()), kind)
+        for name, kind in (("own", np.uint32), ("theirs", np.uint32), ("unsettled", bool))
+    )
+    counts = pc.binary_length(candidates["unsettled"]).to_numpy()
+    owner = np.repeat(np.arange(len(counts)), counts)
+    word = np.arange(len(owner)) + (candidates["first"].to_numpy() - _offsets(counts)[:-1])[owner]
+    at = np.arange(len(owner)) + owner * (span - 1)
+    left, right = sliding_window_view(own, span), sliding_window_view(theirs, span)
+
+    differences, similarity = _offsets(own != theirs), np.ones(len(at))
+    for some in _chunks(np.flatnonzero(differences[at + span] > differences[at])):
+        ours, others = left[at[some]], right[at[some]]
+        either = _distinct(np.hstack([ours, others]))
+        similarity[some] = (_distinct(ours) + _distinct(others) - either) / either
+
+    def found(stretch: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        pair = {name: candidates[name].take(owner[stretch]) for name in ("doc_id", "source_id")}
+        return pa.record_batch(pair | columns)
+
+    def shared(stretch: np.ndarray) -> np.ndarray:
+        return (left[at[stretch], :, None] == right[at[stretch], None]).any(axis=2)
+
+    similar = np.flatnonzero(similarity >= settings.min_similarity)
+    if len(similar):
+        runs = np.flatnonzero(np.diff(similar + owner[similar], prepend=-2) > 1)
+        head, tail = similar[runs], np.maximum.reduceat(similar, runs)
+        yield found(
+            head,
+            start=word[head] + shared(head).argmax(axis=1),
+            end=word[tail] + settings.min_words - shared(tail)[:, ::-1].argmax(axis=1),
+            similarity=np.minimum.reduceat(similarity[similar], runs),
+            digest=pa.nulls(len(runs), pa.int64()),
+        )
+    for some in _chunks(np.flatnonzero(unsettled & (similarity < settings.min_similarity))):
+        start, digest = word[some], (left[at[some]] @ _odd_factors(span, seed=3)).view(np.int64)
+        yield found(some, start=start, end=start + settings.min_words, similarity=similarity[some], digest=digest)
 
 
 def _distinct(rows: np.ndarray) -> np.ndarray:
     ordered = np.sort(rows)
-    return (ordered[..., 1:] != ordered[..., :-1]).sum(axis=-1) + 1
+    return np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1) + 1
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes))
+
+
+def _chunks(indices: np.ndarray) -> Iterator[np.ndarray]:
+    return (indices[start : start + _STRETCHES_AT_ONCE] for start in range(0, len(indices), _STRETCHES_AT_ONCE))
+
 
+def _map_in_slices(
+    rows: DataFrame, step: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                yield from step(batch.slice(start, _ROWS_AT_ONCE))
 
-def _runs(flags: np.ndarray) -> list[list[int]]:
-    """Give the start and exclusive end of each run of true values."""
-    padded = np.concatenate([[False], flags, [False]])
-    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist()
+    return rows.mapInArrow(run, schema)
 
 
-def _verbatim(stretches: DataFrame, settings: PassageSettings) -> DataFrame:
+def _verbatim(stretches: DataFrame) -> DataFrame:
     return (
         lookup(stretches, _first_holders(stretches, "digest", "start"), "digest", "inner")
         .where("doc_id != source_id")
-        .selectExpr("doc_id", "source_id", "start", f"start + {settings.min_words} AS end", "1D AS similarity")
+        .selectExpr("doc_id", "source_id", "start", "end", "1D AS similarity")
     )
 
 
@@ -287,6 +329,6 @@ def _merged(found: DataFrame) -> DataFrame:
         found.withColumn("after_gap", F.col("start") > reach)
         .withColumn("passage", F.count_if("after_gap").over(in_order))
         .groupBy("doc_id", "source_id", "passage")
-        .agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("similarity").alias("similarity"))
-        .selectExpr("doc_id", "source_id AS source_doc_id", "start_word", "end_word", "similarity")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("similarity").alias("similarity"))
+        .selectExpr("doc_id", "source_id AS source_doc_id", "start AS start_word", "end AS end_word", "similarity")
     )
