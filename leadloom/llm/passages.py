@@ -47,8 +47,8 @@ _FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 class PassageSettings:
     """What counts as a repeat, and how many of how many hash functions must agree to propose one.
 
-    With the defaults, a lone passage of the least length and similarity is proposed 97 times in
-    100, and a longer or more similar one more surely still.
+    With the defaults, a lone passage of the least length and similarity shares enough min-hashes
+    with its source 97 times in 100, and a longer or more similar one more surely still.
     """
 
     min_words: int = 50
@@ -73,7 +73,7 @@ def repeated_passages(documents: DataFrame, settings: PassageSettings = PassageS
     """List the passages that repeat a document with a smaller id, ignoring white space and the case of A to Z.
 
     A row has the `doc_id`, the `source_doc_id` it repeats, `start_word`, the exclusive `end_word`,
-    and the lowest `similarity` of the stretches it was merged from. A passage begins and ends with
+    and the `similarity` of its closest stretch of the least length. A passage begins and ends with
     words that the source has. Passages from different sources may overlap.
 
     Repeats within one id don't count, so a repeated row is no copy of itself. Null, empty and
@@ -282,7 +282,7 @@ def _verify(candidates: pa.RecordBatch, settings: PassageSettings) -> Iterator[p
             head,
             start=word[head] + shared(head).argmax(axis=1),
             end=word[tail] + settings.min_words - shared(tail)[:, ::-1].argmax(axis=1),
-            similarity=np.minimum.reduceat(similarity[similar], runs),
+            similarity=np.maximum.reduceat(similarity[similar], runs),
             digest=pa.nulls(len(runs), pa.int64()),
         )
     for some in _chunks(np.flatnonzero(unsettled & (similarity < settings.min_similarity))):
@@ -329,6 +329,6 @@ def _merged(found: DataFrame) -> DataFrame:
         found.withColumn("after_gap", F.col("start") > reach)
         .withColumn("passage", F.count_if("after_gap").over(in_order))
         .groupBy("doc_id", "source_id", "passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("similarity").alias("similarity"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("similarity").alias("similarity"))
         .selectExpr("doc_id", "source_id AS source_doc_id", "start AS start_word", "end AS end_word", "similarity")
     )

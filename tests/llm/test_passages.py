@@ -57,6 +57,13 @@ def test_no_verbatim_repeat_hides_behind_earlier_fragments_of_it(spark, like_a_c
         assert source_id < doc_id and np.mean([shingle in text_of(corpus[source_id]) for shingle in shingles]) >= 0.8
 
 
+def test_passages_of_the_least_length_and_similarity_are_nearly_all_found(spark):
+    originals = [numbered(f"p{number}-", 50) for number in range(300)]
+    edited = [[*words[:25], "changed", *words[26:]] for words in originals]
+    found = rows_of(repeated_passages(documents(spark, [text_of(words) for words in originals + edited])))
+    assert set(found) <= {(300 + number, number, 0, 50, 41 / 51) for number in range(300)} and len(found) >= 283
+
+
 def test_a_passage_in_every_document_gives_one_row_each(spark):
     texts = [text_of(numbered(f"own{doc_id}-", doc_id), numbered("s", 50)) for doc_id in range(200)]
     assert rows_of(repeated_passages(documents(spark, texts)).drop("similarity")) == [
