@@ -69,7 +69,7 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_per_class: i
     labels = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").dropna().where("toxic IN (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts, "doc_id", "left_semi")
     labels = stage(labels, "toxicity-labels")
-    calibrates = F.expr(f"pmod(hash(doc_id), {_CALIBRATION_FOLDS}) = 0")
+    calibrates = F.expr(f"pmod(xxhash64(doc_id, 'fold'), {_CALIBRATION_FOLDS}) = 0")
 
     ordinary_ids, toxic_ids = (
         labels.where(~calibrates & (F.col("toxic") == label)).orderBy(F.xxhash64("doc_id")).limit(max_per_class)
@@ -174,12 +174,15 @@ def _without_passengers(examples: Sequence[np.ndarray]) -> list[np.ndarray]:
 
 
 def _trained_dictionary(examples: Sequence[np.ndarray]) -> bytes:
+    """Train on the examples, and add the stems that the trainer cut in two or passed over."""
     samples = sorted({example.tobytes() for example in examples if len(example)})
     try:
-        return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=64, d=_CODE_BYTES, split_point=1.0).as_bytes()
+        trained = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=64, d=_CODE_BYTES, split_point=1).as_bytes()
     except zstandard.ZstdError:
-        # The trainer refuses a handful of samples, which serve as a dictionary as they are.
-        return b"".join(samples)
+        # The trainer refuses a handful of samples.
+        trained = b""
+    codes = sorted({code.tobytes() for example in examples for code in example})
+    return trained + b"".join(code for code in codes if code not in trained)
 
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
@@ -187,7 +190,9 @@ def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_FAST, window_log=18, hash_log=18, min_match=7, target_length=1
     )
-    content = zstandard.ZstdCompressionDict(b"\xff" * 16 + dictionary + b"\xff" * 16, zstandard.DICT_TYPE_RAWCONTENT)
+    # A short dictionary would get a small match table, in which stems push one another out.
+    padded = (dictionary + b"\xff" * 16).rjust(_DICTIONARY_BYTES, b"\xff")
+    content = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
 

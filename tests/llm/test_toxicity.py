@@ -39,6 +39,16 @@ def test_new_texts_are_told_apart(spark, model):
     assert [row.score >= 0.3 for row in with_toxicity(documents(spark, texts), model).collect()] == [False, True] * 100
 
 
+def test_every_one_of_many_insults_is_learned(spark):
+    draw = random.Random(4)
+    insults = ["".join(draw.choices("cjqwxyz", k=4)) for _ in range(120)]
+    texts = [text_of(prose(i, 30), draw.sample(insults, 3 * (i % 8 == 0))) for i in range(8000)]
+    labels = frame(spark, LABELS, [(i, int(i % 8 == 0)) for i in range(8000)])
+    learned = fit_toxicity_model(documents(spark, texts), labels)
+    probes = documents(spark, [text_of(*[[insult, *prose(-n, 40)] for n in (1, 2, 3)]) for insult in insults])
+    assert with_toxicity(probes, learned).where("score < 0.3").isEmpty()
+
+
 def test_abuse_at_the_very_end_of_a_long_text_is_seen(spark, model):
     text = text_of(prose(1, 30_000), [sample_text(seed, 1) for seed in range(8)])
     assert with_toxicity(documents(spark, [text]), model).first().score >= 0.3
