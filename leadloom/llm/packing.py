@@ -1,60 +1,69 @@
 """Packing token pieces into as few training sequences as possible, without cutting any further.
 
-Pieces are dealt at random into groups of bounded size, so every group has the corpus's mix of
-lengths, and each group is packed by bin completion. The packer sees only lengths. Grouping costs
-about half a sequence per group, out of thousands.
+Pieces are dealt in turn into groups of bounded size, so every group has the corpus's mix of
+lengths, and each group is packed by bin completion. That takes one shuffle, and costs about half a
+sequence per group, out of thousands.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadloom.llm.bin_completion import pack
-from leadloom.llm.expressions import unused_name
 from leadloom.session import stage
 
+_ROWS_PER_BATCH = 1024
+
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 4096, group_size: int = 16_384, search_steps: int = 200_000
+    pieces: DataFrame,
+    capacity: int = 4096,
+    expected: int | None = None,
+    group_size: int = 8192,
+    search_steps: int = 200_000,
 ) -> DataFrame:
     """Add to each row the `sequence_id` that holds it and its `offset` there, gapless from 0.
 
-    Every row is placed once, repeated rows too, and pieces of equal `length` are interchangeable.
-    A row whose length is null or not from 1 to `capacity` can't be placed, and gets nulls.
+    Every row is placed once, repeated rows too. Pieces of equal `length` are placed in the order of
+    `doc_id` and `piece`. A row whose length is null or not from 1 to `capacity` gets nulls.
+
+    `expected` is roughly the number of pieces; without it they are stored and counted first.
     `search_steps` limits each group's search for a packing better than best-fit decreasing.
     """
-    key = unused_name()
-
-    def place(group: pa.Table) -> pa.Table:
-        lengths = group["length"].to_pylist()
-        waiting = defaultdict(list)
-        for row, length in sorted(zip(group[key].to_pylist(), lengths)):
-            waiting[length].append(row)
-        places = []
-        for sequence_id, filling in enumerate(pack(lengths, capacity, search_steps), group["group"][0].as_py() << 32):
-            offset = 0
-            for length in filling:
-                places.append((waiting[length].pop(), sequence_id, offset))
-                offset += length
-        return pa.table(list(map(pa.array, zip(*places))), names=[key, "sequence_id", "offset"])
-
-    # Writing the rows fixes their numbers, so that both sides of the join below agree after a retry.
-    numbered = pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id())
-    numbered = stage(numbered, "pieces", compression="zstd")
-    groups = max(1, math.ceil(numbered.count() / group_size))
-    places = (
-        numbered.where(F.col("length").between(1, capacity))
-        .select(key, "length", F.pmod(F.xxhash64(key), F.lit(groups)).alias("group"))
-        .repartition(groups, "group")
-        .groupBy("group")
-        .applyInArrow(place, f"{key} long, sequence_id long, offset long")
-    )
-    return numbered.join(places.hint("shuffle_hash"), key, "left").drop(key)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().partitionId() << 32)
+        for group in _regrouped(batches, 2 * group_size):
+            waiting = defaultdict(list)
+            for row, length in reversed(list(enumerate(group["length"].to_pylist()))):
+                if 0 < (length or 0) <= capacity:
+                    waiting[length].append(row)
+            lengths = [length for length, rows in waiting.items() for _ in rows]
+            sequence_ids, offsets = [None] * len(group), [None] * len(group)
+            for filling, number in zip(pack(lengths, capacity, search_steps), numbers):
+                offset = 0
+                for length in filling:
+                    row = waiting[length].pop()
+                    sequence_ids[row], offsets[row] = number, offset
+                    offset += length
+            placed = group.append_column("sequence_id", pa.array(sequence_ids, pa.int64()))
+            yield from placed.append_column("offset", pa.array(offsets, pa.int64())).to_batches(_ROWS_PER_BATCH)
+
+    pieces = pieces.drop("sequence_id", "offset")
+    if expected is None:
+        pieces = stage(pieces, "pieces")
+        expected = pieces.count()
+    dealt = pieces.repartition(max(1, math.ceil(expected / group_size))).sortWithinPartitions("doc_id", "piece")
+    return dealt.mapInArrow(place, StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long"))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -71,3 +80,15 @@ def sequences(packed: DataFrame) -> DataFrame:
             "pieces.offset AS offsets",
         )
     )
+
+
+def _regrouped(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+    """Gather a task's rows into tables of at most so many, however far off the expected number was."""
+    held = None
+    for batch in batches:
+        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        while len(held) > most:
+            yield held.slice(0, most)
+            held = held.slice(most)
+    if held is not None:
+        yield held

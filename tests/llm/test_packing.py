@@ -33,13 +33,16 @@ def fewest_bins(lengths, capacity):
 
 def test_the_search_is_optimal_and_often_beats_best_fit():
     draw, beaten = random.Random(1), 0
-    for _ in range(400):
-        lengths = sorted(draw.randint(*draw.choice([(4, 15), (7, 12), (1, 30)])) for _ in range(draw.randint(1, 11)))
+    ranges = [(4, 15), (7, 12), (1, 30)]
+    loose = [[draw.randint(*draw.choice(ranges)) for _ in range(draw.randint(1, 11))] for _ in range(400)]
+    full_bins = [(a, b, 30 - a - b) for a in range(7, 13) for b in range(7, 13)]
+    tight = [chain(*draw.choices(full_bins, k=3)) for _ in range(100)]
+    for lengths in map(sorted, loose + tight):
         bins = pack(lengths, 30, max_steps=10**6)
         assert sorted(chain(*bins)) == lengths and max(map(sum, bins)) <= 30
         assert lower_bound(lengths, 30) <= len(bins) == fewest_bins(lengths, 30)
         beaten += len(bins) < len(best_fit(lengths, 30))
-    assert beaten >= 5
+    assert beaten >= 50
 
 
 @pytest.mark.parametrize("steps", [0, 50, 50_000])
@@ -71,6 +74,16 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, name, by_word
     assert max(map(len, filled.values())) == 64 and sum(map(len, filled.values())) == sum(map(len, read))
 
 
+def test_encoding_by_word_equals_encoding_by_text_while_words_are_remembered_and_forgotten(spark, monkeypatch):
+    monkeypatch.setattr("leadloom.llm.tokens._REMEMBERED_BYTES", 100_000)
+    draw = random.Random(3)
+    bits = [*" \t\n\x0b\x1c\x85\xa0\u2000'sA1.İẞΣ\u0301\u0327\u0344\u0958\u1100\u1161\U0001f680", "  ", "<|endoftext|>"]
+    rows = documents(spark, ["".join(draw.choices(bits, k=draw.randrange(14))) for _ in range(6000)]).coalesce(1)
+    assert rows_of(token_pieces(rows, tokenizer_file(), 1, by_word=True)) == rows_of(
+        token_pieces(rows, tokenizer_file(), 1)
+    )
+
+
 def test_a_tokenizer_that_encodes_spaces_is_not_applied_by_word(spark):
     with pytest.raises(ValueError, match="white space"):
         token_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 1, by_word=True)
@@ -88,9 +101,15 @@ def test_the_sample_corpus_fills_the_fewest_sequences_with_the_right_ids(spark,
 def test_repeated_and_nameless_rows_are_each_placed_and_unfit_lengths_are_not(spark):
     pieces = plans.training_pieces(documents(spark, ["a", "a", None], [5, 5, None]))
     assert rows_of(pack_pieces(pieces), "offset", "doc_id", "length") == [(0, 5, 2), (2, 5, 2), (4, None, 1)]
-    unfit = with_clashes(frame(spark, "length bigint", [(None,), (0,), (9,), (8,)]), "group", "offset")
+    unfit = with_clashes(frame(spark, "length bigint", [(None,), (0,), (9,), (8,)]), "doc_id", "piece", "offset")
     assert rows_of(pack_pieces(unfit, 8), "length", "offset") == [(None, None), (0, None), (8, 0), (9, None)]
 
 
+def test_far_more_pieces_than_expected_are_packed_in_bounded_groups(spark):
+    pieces = spark.range(1000).selectExpr("id AS doc_id", "0 AS piece", "4L AS length")
+    packed = pack_pieces(pieces, 8, expected=1, group_size=50)
+    assert rows_of(packed, "sequence_id", "offset") == [(number, offset) for number in range(500) for offset in (0, 4)]
+
+
 def test_an_empty_table_has_no_sequences(spark):
     assert sequences(pack_pieces(plans.training_pieces(documents(spark, [])))).isEmpty()
