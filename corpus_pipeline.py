@@ -47,7 +47,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of token `ids` its `sequence_id` and `offset`."""
-    return pack_pieces(plans.training_pieces(docs), plans.SEQUENCE_TOKENS)
+    return pack_pieces(plans.training_pieces(docs), plans.SEQUENCE_TOKENS, expected=docs.count())
 
 
 STAGES = [
