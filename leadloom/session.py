@@ -116,19 +116,19 @@ def materialize_together(*frames: DataFrame) -> list[DataFrame]:
     return list(run_together(frames[0].sparkSession, actions).values())
 
 
-def materialize_as_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+def materialize_as_table(rows: DataFrame, path: str) -> DataFrame:
     """Compute `rows` once into a new Parquet folder.
 
     Loops prefer this to `materialize`: a checkpoint inherits the size estimate of its plan, which
     compounds with every join, whereas files tell the planner their real size.
     """
-    rows.write.parquet(path, compression=compression)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a scratch table, whose readers can skip the columns they don't need."""
-    return materialize_as_table(rows, scratch_path(rows.sparkSession, purpose), compression)
+    return materialize_as_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
 def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
