@@ -17,9 +17,10 @@ ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _TEXTS_AT_ONCE = 1024
 _WORDS_PER_CALL = 200
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_BYTES = 64 * 2**20
 
 
 def token_pieces(
@@ -40,10 +41,10 @@ def token_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     trial = pa.array([" It's  one,\n\ttwo 34 ."])
-    if by_word and list(_ids_by_word(tokenizer, trial, {})) != list(_ids_by_text(tokenizer, trial)):
+    if by_word and list(_ids_by_word(tokenizer, trial, [])) != list(_ids_by_text(tokenizer, trial)):
         raise ValueError("This tokenizer encodes white space, so it can't be applied word by word")
     # A worker keeps its copy of a broadcast from task to task, and with it the words it has met.
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, []))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = shared.value
@@ -69,17 +70,21 @@ def _ids_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
         yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, ID_TYPE).tobytes()
 
 
-def _ids_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
+def _ids_by_word(tokenizer: Tokenizer, texts: pa.Array, known: list[pa.RecordBatch]) -> list[bytes]:
+    """Encode texts, adding their new words to `known`, which is kept within a fixed number of bytes."""
+    if sum(batch.nbytes for batch in known) > _REMEMBERED_BYTES:
+        # The words that were met first are the common ones.
+        del known[len(known) // 2 :]
     split = pc.ascii_split_whitespace(texts)
     coded = split.flatten().dictionary_encode()
-    words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    new = [word for word in words if word not in known]
-    for first in range(0, len(new), _WORDS_PER_CALL):
-        some = new[first : first + _WORDS_PER_CALL]
-        known.update(zip(some, _ids_of_words(tokenizer, some)))
-    ids = pa.array([known[word] for word in words], pa.binary()).take(coded.indices)
+    words, met = coded.dictionary, pa.Table.from_batches(known, _WORDS)
+    met = met.filter(pc.is_in(met["word"], words))
+    new = words.filter(pc.invert(pc.is_in(words, met["word"].combine_chunks())))
+    calls = (new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
+    encoded = [ids for some in calls for ids in _ids_of_words(tokenizer, some.to_pylist())]
+    known.append(pa.record_batch([new, encoded], schema=_WORDS))
+    met = pa.concat_tables([met, pa.table(known[-1])])
+    ids = met["ids"].combine_chunks().take(pc.index_in(words, met["word"].combine_chunks())).take(coded.indices)
     return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
 
