@@ -242,7 +242,8 @@ def _verified(candidates: DataFrame, texts: DataFrame, settings: PassageSettings
     overhang = f"rpad(X'', {_TOKEN_BYTES} * greatest(-first - shift, 0), X'00')"
     paired = (
         with_tokens(with_tokens(candidates, "source_id", "shift", "theirs"), "doc_id", "0", "own")
-        .where(f"length(own) = {_TOKEN_BYTES} * (last - first + {settings.span})")
+        # A plain comparison would push a null check into one join, and the two could no longer share a shuffle.
+        .where(f"coalesce(length(own), 0) = {_TOKEN_BYTES} * (last - first + {settings.span})")
         .withColumn("theirs", F.expr(f"rpad(if(doc_id = source_id, X'', {overhang} || theirs), length(own), X'00')"))
     )
     schema = "doc_id long, source_id long, start long, end long, similarity double, digest long"
