@@ -4,6 +4,7 @@ A text is cut into overlapping windows of word shingles, and a template into *an
 each, wherever it stands, lies wholly in one window. A window that shares a MinHash band with an
 anchor proposes that template. The proposal holds if the passage around the window contains enough
 of the template's shingles, compared as text. Case, punctuation and line breaks play no part.
+Related licenses share most of their wording, so a passage counts only for those that it fits best.
 
 A notice is a small part of its window, so their Jaccard similarity is low. Bands of one row are the
 cheapest way to find so low a similarity, and their number follows from the recall asked for.
@@ -20,26 +21,38 @@ from pyspark.sql import functions as F
 from leadloom.llm.expressions import TEXT, constant, constant_table, indices, let, matches
 
 # The phrases by which widely used licenses are declared, under their SPDX names where they have one.
+_GNU_HEADER = "GNU {} Public License as published by the Free Software Foundation, either version {} of the License"
+_TAGGED = "AGPL-3.0 Apache-2.0 BSD CC0-1.0 GPL-2.0 GPL-3.0 ISC LGPL MIT MPL-2.0 Unlicense".split()
 TEMPLATES = (
     ("AGPL-3.0", "GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", _GNU_HEADER.format("Affero General", 3)),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("CC-BY-4.0", "CC BY 4.0"),
     ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
     ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
     ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
+    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International"),
+    ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"),
     ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"),
     ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
     ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     ("GPL-2.0", "GNU General Public License, version 2"),
+    ("GPL-2.0", _GNU_HEADER.format("General", 2)),
     ("GPL-3.0", "GNU General Public License, version 3"),
+    ("GPL-3.0", _GNU_HEADER.format("General", 3)),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
     ("LGPL", "GNU Lesser General Public License"),
     ("MIT", "under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("all-rights-reserved", "All rights reserved"),
+    *((name, f"SPDX-License-Identifier: {name}") for name in _TAGGED),
 )
 
 _TOKEN = r"[\p{L}\p{N}]+"
@@ -72,8 +85,9 @@ def license_notices(
 
     `containment` is the share of the template's distinct shingles that the best passage holds.
     `start_word` and the exclusive `end_word` bound those shingles, counting runs of letters and
-    digits; of equally good passages the first is given. A null or empty text has no notice. Rows
-    that share an id, or have none, are reported together.
+    digits; of equally good passages the first is given. A license is left out if that passage
+    overlaps another's of higher containment; equal ones both stay. A null or empty text has no
+    notice. Rows that share an id, or have none, are reported together.
     """
     if not (0 < min_containment <= 1 and 0 < recall < 1):
         raise ValueError("min_containment must be in (0, 1] and recall in (0, 1)")
@@ -106,7 +120,7 @@ def license_notices(
         seen=_shingles("words"),
         held="transform(own.shingles, shingle -> int(nullif(array_position(seen, shingle), 0)) - 1)",
     )
-    return (
+    return _without_outdone(
         passages.selectExpr("doc_id", f"inline(array({verified}))")
         .where(F.col("containment") >= min_containment)
         .groupBy("doc_id", "license")
@@ -115,6 +129,17 @@ def license_notices(
     )
 
 
+def _without_outdone(notices: DataFrame) -> DataFrame:
+    """Drop the notices that overlap a better one. An id has at most one notice per license."""
+    overlaps = "other.start_word < one.end_word AND one.start_word < other.end_word"
+    outdoes = f"other.containment > one.containment AND {overlaps}"
+    return (
+        notices.groupBy("doc_id")
+        .agg(F.collect_list(F.struct(*notices.drop("doc_id").columns)).alias("found"))
+        .selectExpr("doc_id", f"inline(filter(found, one -> NOT exists(found, other -> {outdoes})))")
+    )
+
+
 def _shingles(words: str) -> str:
     starts = indices(f"size({words}) - {_SHINGLE_WORDS - 1}")
     return f"transform({starts}, place -> concat_ws(' ', slice({words}, place + 1, {_SHINGLE_WORDS})))"

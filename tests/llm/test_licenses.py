@@ -28,6 +28,27 @@ def test_containment_is_exact_and_counts_only_within_one_passage(spark):
     ]
 
 
+def test_a_header_counts_for_the_license_it_fits_best_and_a_text_may_have_several(spark):
+    def header(kind, version):
+        return (
+            f"# you can redistribute it and/or modify it under the terms of the GNU {kind}\n# Public License as"
+            f" published by the Free Software Foundation; either version {version}\n# of the License, or any later one."
+        )
+
+    texts = [
+        header("General", 2),
+        header("General", 3),
+        header("Lesser General", 3),
+        header("Affero General", 3),
+        text_of([header("General", 2)], prose(1, 40), [header("General", 3)]),
+        "// SPDX-License-Identifier: BSD-3-Clause\n// SPDX-License-Identifier: GPL-2.0-only",
+    ]
+    assert rows_of(license_notices(documents(spark, texts)), "doc_id", "license") == [
+        (0, "GPL-2.0"), (1, "GPL-3.0"), (2, "LGPL"), (3, "AGPL-3.0"),
+        (4, "GPL-2.0"), (4, "GPL-3.0"), (5, "BSD"), (5, "GPL-2.0"),
+    ]
+
+
 def test_bands_reach_the_recall_for_a_single_shingle_in_a_window_of_twelve():
     bands = bands_needed(1, 0.8, 0.999)
     assert (11 / 12) ** bands <= 0.001 < (11 / 12) ** (bands - 1)
