@@ -4,49 +4,72 @@ Toxic documents go, then near copies. Personal data is redacted, the sources are
 weights, and the result is tokenized and packed. Each stage is written as Parquet in the shared
 folder and read again by the next, so a lost executor never costs more than part of one stage.
 
-Every stage but the last returns the columns it was given. Null and empty texts, null ids and
-repeated rows are treated as the stage's operator describes, and an empty table stays empty.
+Every stage but the last returns the columns it was given, whatever their names. Texts are read
+whole however long they are, and an empty table stays empty.
+
+As a script, it publishes every stage and the finished sequences, and resumes where it stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm import plans
 from leadloom.llm.expressions import unused_name
-from leadloom.llm.packing import pack_pieces
+from leadloom.llm.packing import pack_pieces, sequences
 from leadloom.llm.pii import redact
 from leadloom.llm.simhash import drop_near_duplicates
-from leadloom.session import stage
+from leadloom.session import build_session, stage
+from leadloom.sources.tables import TableSet
+
+SEQUENCES = "sequences"
+
+_INPUT = "input_folder"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that a model trained on the folder's `labels` rejects."""
+    """Remove the documents that a model trained on the folder's `labels` rejects.
+
+    Only the text decides, so repeated rows stay or go together, with or without an id. A null or
+    empty text scores like a harmless one. A score equal to the threshold is rejected.
+    """
     aside, labels = unused_name(), plans.read_input(spark, sf_dir, "labels")
     scored = plans.scored_for_toxicity(docs.withColumnRenamed("score", aside), labels)
     return scored.where(F.col("score") < plans.TOXIC_FROM).drop("score").toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null and empty texts are copies of one another. A repeated row stays once, and a row without an id stays.
+    """
     return drop_near_duplicates(docs, plans.SHINGLE_WORDS, plans.MAX_DIFFERING_BITS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags. Every document stays."""
+    """Replace personal data by tags. Every row stays, and so does a null or empty text as it is."""
     aside = unused_name()
     redacted = redact(docs.withColumnRenamed("spans", aside), plans.starter_span_model(spark))
     return _recounted(redacted.drop("spans").toDF(*docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its target. A document comes once per epoch, under its own id."""
+    """Thin out or repeat each source to its target. A document comes once per epoch, under its own id.
+
+    Null is a source and an id like any other. A repeated row is one document, and a text without words goes.
+    """
     return _recounted(plans.training_mix(docs).texts())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of token `ids` its `sequence_id` and `offset`."""
+    """Give every piece of token `ids` its `sequence_id` and `offset`.
+
+    Every row is packed, even with a null or repeated id. A null or empty text is just the end id.
+    """
     return pack_pieces(plans.training_pieces(docs), plans.SEQUENCE_TOKENS, expected=docs.count())
 
 
@@ -67,5 +90,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, input_folder: str, output_path: str) -> TableSet:
+    """Publish each stage's result under its name, and the assembled training rows as `sequences`.
+
+    Each table is committed on its own, and those that `output_path` already has are not made again.
+    So a stopped run resumes, provided that the input is unchanged. Another input folder is refused.
+    """
+    tables, input_folder = TableSet(spark, output_path), input_folder.rstrip("/")
+    if (earlier := tables.progress(_INPUT, input_folder)) != input_folder:
+        raise ValueError(f"{output_path} holds a run over {earlier}")
+    docs = plans.read_input(spark, input_folder)
+    for name, step in STAGES:
+        if name not in tables:
+            tables.commit({name: step(spark, docs, input_folder)}, {_INPUT: input_folder})
+        docs = tables.read(name)
+    return tables if SEQUENCES in tables else tables.commit({SEQUENCES: sequences(docs)})
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish a folder's corpus, and print each table's rows and place."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder to publish in, or to resume from")
+    args = parser.parse_args(arguments)
+    tables = publish(SparkSession.getActiveSession() or build_session(), args.input, args.output)
+    for name in (*dict(STAGES), SEQUENCES):
+        print(f"{name:20} {tables.read(name).count():>14,}", *tables.folders(name))
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()

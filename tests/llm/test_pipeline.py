@@ -12,16 +12,18 @@ import corpus_pipeline
 from leadloom.llm import plans
 from leadloom.llm.tokens import ID_TYPE
 from leadloom.session import stage
+from leadloom.sources.tables import TableSet
 from tests.builders import frame
 from tests.llm.corpora import ODD_TEXTS, prose, text_of, with_clashes
 from tests.support import rows_of
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 CLEAN, TOXIC, COPIES = range(120), range(120, 160), range(160, 170)
+CLASHES = "score spans size document epoch words span found fingerprint component_id toxic ids length offset".split()
 
 
 def write_folder(spark, folder, rows, labels):
-    with_clashes(frame(spark, SCHEMA, rows), "score", "spans", "size").write.parquet(f"{folder}/documents.parquet")
+    with_clashes(frame(spark, SCHEMA, rows), *CLASHES, "a.b").write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id bigint, toxic bigint", labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
@@ -48,7 +50,7 @@ def ids(rows):
 def test_all_stages_but_the_last_keep_the_columns(outputs):
     for rows in list(outputs.values())[:-1]:
         assert rows.dtypes == outputs["documents"].dtypes
-        assert set(rows_of(rows, "score", "spans", "size")) == {("mine",) * 3}
+        assert set(rows_of(rows, *CLASHES)) == {("mine",) * len(CLASHES)}
 
 
 def test_just_the_toxic_documents_go_and_then_just_the_copies(outputs):
@@ -82,3 +84,25 @@ def test_every_token_of_the_mix_is_packed(outputs):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, small_tables, tmp_path, monkeypatch, capsys):
+    def fail(*_):
+        raise RuntimeError("power lost")
+
+    stages = corpus_pipeline.STAGES
+    failing = [(name, fail) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(RuntimeError, match="power lost"):
+        corpus_pipeline.publish(spark, small_tables, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    corpus_pipeline.main(["--input", small_tables, "--output", str(tmp_path)])
+
+    tables = TableSet(spark, tmp_path)
+    assert tables.folders("sequences")[0] in capsys.readouterr().out
+    assembled = {number: np.frombuffer(ids, ID_TYPE) for number, ids, *_ in tables.read("sequences").collect()}
+    pieces = rows_of(tables.read("packing"), "sequence_id", "offset", "length", "ids")
+    assert all(assembled[number][at : at + length].tobytes() == ids for number, at, length, ids in pieces)
+    assert sum(map(len, assembled.values())) == sum(length for _, _, length, _ in pieces) > 0
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.publish(spark, str(tmp_path / "other"), str(tmp_path))
