@@ -11,6 +11,7 @@ so a node with millions of edges never gathers them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -19,11 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.joins import salted_lookup
-from leadloom.session import materialize_as_table, scratch_path
+from leadloom.session import materialize_as_table, observed, scratch_path
 
 # The Arrow batches of edges that a task holds at a time.
 _BATCHES_PER_BLOCK = 100
 
+# Measured while a pass is written. Each of its nodes is labelled with another, which bounds the size of the labels.
+_TIED_NODES = "count_if(size(other_roots) > 0)"
+_LABEL_BYTES = "count(1) * 2 * (16 + coalesce(max(octet_length(string(node))), 0))"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` of the non-null columns `a` and `b` with a `component`, which is one of its nodes.
@@ -31,16 +36,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     An edge from a node to itself makes it known without connecting it.
     """
     folder = scratch_path(edges.sparkSession, "components")
-    passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
-        merged = materialize_as_table(_merged(edges, seed=len(passes)), f"{folder}/pass-{len(passes)}")
+    passes, sizes, tied = [], [], True
+    while tied:
+        store = partial(materialize_as_table, path=f"{folder}/pass-{len(passes)}")
+        merged, (tied, size) = observed(_merged(edges, seed=len(passes)), store, _TIED_NODES, _LABEL_BYTES)
         passes.append(merged.select("node", "target"))
+        sizes.append(size)
         edges = merged.selectExpr("explode(other_roots) AS a", "target AS b")
 
     labels = passes.pop().withColumnRenamed("target", "component")
     for moves in reversed(passes):
         onward = labels.withColumnRenamed("node", "target")
-        followed = salted_lookup(moves, onward, "target", spread_by="node")
+        followed = salted_lookup(moves, onward, "target", spread_by="node", details_size=sizes.pop())
         labels = followed.selectExpr("node", "coalesce(component, target) AS component")
     return labels
 

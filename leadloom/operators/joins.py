@@ -53,13 +53,18 @@ def salted_lookup(
     *,
     spread_by: str,
     measure_on: DataFrame | None = None,
+    details_size: int | None = None,
 ) -> DataFrame:
     """Do a `lookup` on a key that is expected to be hot, such as the lead of an event.
 
     The hot keys are measured first, on `rows` or on a cheaper frame with the same keys. Their rows
     are dealt into pieces by the column `spread_by`, and only their details are repeated, once per
     piece. Unlike an adaptive split, this also evens out the shuffle files and works at any size.
+
+    Details whose bytes are known to be at most a small `details_size` are broadcast, which needs no salt.
     """
+    if details_size is not None and _may_broadcast(details, details_size):
+        return rows.join(F.broadcast(details), key, how)
     hot = find_hot_keys(rows if measure_on is None else measure_on, [key])
     if hot is None:
         return rows.join(details, key, how)

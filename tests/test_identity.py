@@ -6,11 +6,12 @@ import pytest
 
 from leadloom.jobs.identity import IDENTITY_MAP, build_identity_map, update_identity_map
 from leadloom.operators.components import connected_components
+from leadloom.operators.joins import BROADCAST_BYTES_SETTING
 from leadloom.plans import persons_sql
 from leadloom.sources.inputs import read_table
 from leadloom.sources.tables import TableSet
 from tests.builders import frame
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, plan_of, rows_of, settings
 
 
 def components_by_merging_sets(edges):
@@ -33,6 +34,14 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, like_a_cluster
     assert {frozenset(nodes) for _, nodes in labels.groupby("component").node} == components_by_merging_sets(edges)
 
 
+def test_only_the_passes_that_measure_small_are_broadcast(spark, like_a_cluster):
+    chain = spark.range(2000).selectExpr("id AS a", "id + 1 AS b").repartition(24)
+    with settings(spark, {BROADCAST_BYTES_SETTING: "20000"}):
+        labelled = connected_components(chain)
+    assert "BroadcastHashJoin" in plan_of(labelled) and "SortMergeJoin" in plan_of(labelled)
+    assert rows_of(labelled.groupBy("component").count(), "count") == [(2001,)]
+
+
 def test_an_update_reports_merges_and_new_keys(spark, tmp_path):
     schema = "lead_id string, customer_id string, email string, device_id string"
     before = [
