@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.llm.expressions import TEXT, unused_name
+from leadloom.operators.joins import broadcast_if_small
 from leadloom.session import stage
 
 _STEM_BYTES = np.array([4, 5, 6, 8])
@@ -78,9 +79,9 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_per_class: i
     sample = texts.join(F.broadcast(ordinary_ids.union(toxic_ids)), "doc_id")
     ordinary, toxic = map(_trained_dictionary, _telling_texts(sample))
 
-    measured = texts.where(calibrates).select("doc_id", _savings(toxic, ordinary, _SAVINGS).alias("savings"))
+    held_out = texts.where(calibrates).join(broadcast_if_small(labels.where(calibrates)), "doc_id")
     tallies = (
-        measured.join(labels.where(calibrates), "doc_id")
+        held_out.select("toxic", _savings(toxic, ordinary, _SAVINGS).alias("savings"))
         .selectExpr("posexplode(savings.totals) AS (choice, saved)", "savings.windows", "toxic")
         .groupBy("choice", "toxic", *(F.round(term, 1) for term in _evidence(F.col("saved"), F.col("windows"))))
         .count()
