@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from leadloom.llm.expressions import TEXT
 
@@ -18,9 +21,10 @@ ID_TYPE = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
 _WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
-_TEXTS_AT_ONCE = 1024
+_TEXTS_AT_ONCE = 4096
 _WORDS_PER_CALL = 200
 _REMEMBERED_BYTES = 64 * 2**20
+_STOPS = ".,;:!?"
 
 
 def token_pieces(
@@ -41,20 +45,19 @@ def token_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     trial = pa.array([" It's  one,\n\ttwo 34 ."])
-    if by_word and list(_ids_by_word(tokenizer, trial, [])) != list(_ids_by_text(tokenizer, trial)):
+    encode = _WordEncoder(tokenizer) if by_word else partial(_ids_by_text, tokenizer)
+    if list(encode(trial)) != list(_ids_by_text(tokenizer, trial)):
         raise ValueError("This tokenizer encodes white space, so it can't be applied word by word")
     # A worker keeps its copy of a broadcast from task to task, and with it the words it has met.
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, []))
+    shared = documents.sparkSession.sparkContext.broadcast(encode)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = shared.value
         end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
         for batch in batches:
             for first in range(0, len(batch), _TEXTS_AT_ONCE):
                 doc_ids, texts = batch.slice(first, _TEXTS_AT_ONCE).columns
-                encoded = _ids_by_word(encoder, texts, known) if by_word else _ids_by_text(encoder, texts)
                 pieces = []
-                for doc_id, ids in zip(doc_ids.to_pylist(), encoded):
+                for doc_id, ids in zip(doc_ids.to_pylist(), shared.value(texts)):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids) // width, capacity)):
                         own = ids[start * width : (start + capacity) * width]
@@ -70,22 +73,81 @@ def _ids_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
         yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, ID_TYPE).tobytes()
 
 
-def _ids_by_word(tokenizer: Tokenizer, texts: pa.Array, known: list[pa.RecordBatch]) -> list[bytes]:
-    """Encode texts, adding their new words to `known`, which is kept within a fixed number of bytes."""
-    if sum(batch.nbytes for batch in known) > _REMEMBERED_BYTES:
-        # The words that were met first are the common ones.
-        del known[len(known) // 2 :]
-    split = pc.ascii_split_whitespace(texts)
-    coded = split.flatten().dictionary_encode()
-    words, met = coded.dictionary, pa.Table.from_batches(known, _WORDS)
-    met = met.filter(pc.is_in(met["word"], words))
-    new = words.filter(pc.invert(pc.is_in(words, met["word"].combine_chunks())))
-    calls = (new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
-    encoded = [ids for some in calls for ids in _ids_of_words(tokenizer, some.to_pylist())]
-    known.append(pa.record_batch([new, encoded], schema=_WORDS))
-    met = pa.concat_tables([met, pa.table(known[-1])])
-    ids = met["ids"].combine_chunks().take(pc.index_in(words, met["word"].combine_chunks())).take(coded.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+class _WordEncoder:
+    """Encodes texts word by word, and remembers the words it has met within a fixed number of bytes.
+
+    If the tokenizer reads a run of letters as one lower-cased word, `Word,` is looked up as `word`
+    and `,`, and new runs of small letters go straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._room = tokenizer, _REMEMBERED_BYTES
+        self._known: list[pa.RecordBatch] = []
+        self._bare: Tokenizer | None = None
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if suffix and _reads_letter_runs(tokenizer):
+            self._bare = Tokenizer(tokenizer.model)
+            self._bare.pre_tokenizer = WhitespaceSplit()
+            vocabulary = self._bare.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        if self._bare is None:
+            ids = self._recalled(words)
+        else:
+            letters = pc.ascii_rtrim(words, _STOPS)
+            is_run = pc.ascii_is_alpha(letters)
+            heads = pc.if_else(is_run, pc.ascii_lower(letters), words)
+            tails = pc.if_else(is_run, pc.ascii_ltrim(words, string.ascii_letters), "")
+            both = self._recalled(pa.concat_arrays([heads, tails]))
+            ids = pc.binary_join_element_wise(both[: len(words)], both[len(words) :], b"")
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), b"").to_pylist()
+
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        """Give each word's ids, encoding those that aren't known yet."""
+        if sum(batch.nbytes for batch in self._known) > self._room:
+            # The words that were met first are the common ones.
+            del self._known[len(self._known) // 2 :]
+        coded, known = words.dictionary_encode(), pa.Table.from_batches(self._known, _WORDS)
+        found = pc.index_in(known["word"], coded.dictionary)
+        places, ids = [found.drop_null().to_numpy()], known["ids"].filter(found.is_valid()).chunks
+        is_new = np.ones(len(coded.dictionary), bool)
+        is_new[places[0]] = False
+        is_run = pc.ascii_is_alpha(coded.dictionary).to_numpy(zero_copy_only=False) & (self._bare is not None)
+        for chosen, encode in ((is_new & is_run, self._by_model), (is_new & ~is_run, self._by_tokenizer)):
+            if chosen.any():
+                new = coded.dictionary.filter(chosen)
+                places.append(np.flatnonzero(chosen))
+                ids.append(encode(new))
+                self._known.append(pa.record_batch([new, ids[-1]], schema=_WORDS))
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(places))[coded.indices.to_numpy()])
+
+    def _by_model(self, runs: pa.Array) -> pa.Array:
+        encodings = (self._bare.encode_batch_fast([" ".join(some)])[0] for some in _calls(runs))
+        ids = np.concatenate([np.array(encoding.ids, ID_TYPE) for encoding in encodings])
+        cuts = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1).astype(np.int32) * ID_TYPE.itemsize
+        return pa.Array.from_buffers(pa.binary(), len(runs), [None, pa.py_buffer(cuts), pa.py_buffer(ids)])
+
+    def _by_tokenizer(self, words: pa.Array) -> pa.Array:
+        return pa.array([ids for some in _calls(words) for ids in _ids_of_words(self._tokenizer, some)], pa.binary())
+
+
+def _reads_letter_runs(tokenizer: Tokenizer) -> bool:
+    """Tell whether a run of letters reaches the model whole, lower-cased and apart from the stops after it."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    letters_and_stops = string.ascii_letters + _STOPS
+    if None in (tokenizer.normalizer, tokenizer.pre_tokenizer) or not all(t.strip(letters_and_stops) for t in added):
+        return False
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letters_and_stops))
+    return [part for part, _ in parts] == [string.ascii_letters.lower(), _STOPS]
+
+
+def _calls(words: pa.Array) -> Iterator[list[str]]:
+    return (words[first : first + _WORDS_PER_CALL].to_pylist() for first in range(0, len(words), _WORDS_PER_CALL))
 
 
 def _ids_of_words(tokenizer: Tokenizer, words: Sequence[str]) -> list[bytes]:
