@@ -36,8 +36,12 @@ from leadloom.session import stage, temporary_defaults
 
 # A tree covers at most this many starts, which keeps the time linear in a text's length.
 _SECTION = 4096
+# The tree of a repetitive text is one long chain. What is left at this level is cut up, to be walked side by side.
+_DEEP_LEVEL = 24
+_DEEP_SECTION = 16
 _TOKEN_BYTES = 4
 _ROWS_AT_ONCE = 1024
+_TEXTS_AT_ONCE = 256
 _STRETCHES_AT_ONCE = 4096
 # Each step ends in a table, so its shuffle files can go at once instead of piling up.
 _FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -97,23 +101,33 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     return documents.join(by_document, "doc_id", "left").withColumn("text", F.expr(shortened)).drop(spans)
 
 
-def compact_windows(hashes: np.ndarray, span: int) -> list[int]:
-    """Walk the Cartesian tree down while a subtree holds `span` tokens, listing each node's left, root and right.
+def compact_windows(hashes: np.ndarray, span: int, bounds: np.ndarray | None = None) -> np.ndarray:
+    """Walk Cartesian trees down while a subtree holds `span` tokens, giving each node's left, root and right.
 
-    The root is the leftmost minimum of `hashes[left:right]`.
+    The root is the leftmost minimum of the 32-bit `hashes[left:right]`. `bounds` has the starts and
+    the ends of the texts, if there are several. All their trees are walked together, level by level.
     """
-    size = len(hashes)
-    nodes: list[int] = []
-    pending = [(start, min(start + _SECTION + span - 1, size)) for start in range(0, size - span + 1, _SECTION)]
-    while pending:
-        left, right = pending.pop()
-        root = left + int(hashes[left:right].argmin())
-        nodes += left, root, right
-        if root - left >= span:
-            pending.append((left, root))
-        if right - root > span:
-            pending.append((root + 1, right))
-    return nodes
+    subtrees = _sections(*(np.array([[0], [len(hashes)]]) if bounds is None else bounds), span, _SECTION)
+    # With its place in the low bits, a minimum also tells where it is.
+    keys = np.append(hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64), np.uint64(0))
+    levels = [np.empty((0, 3), np.int64)]
+    while len(subtrees):
+        left, right = subtrees.T
+        lowest = np.minimum.reduceat(keys[: right.max() + 1], subtrees.ravel())[::2]
+        root = lowest.astype(np.uint32).astype(np.int64)
+        levels.append(np.column_stack([left, root, right]))
+        children = np.column_stack([left, root, root + 1, right]).reshape(-1, 2)
+        subtrees = children.compress(children[:, 1] - children[:, 0] >= span, axis=0)
+        if len(levels) == _DEEP_LEVEL:
+            subtrees = _sections(*subtrees.T, span, _DEEP_SECTION)
+    return np.concatenate(levels)
+
+
+def _sections(begins: np.ndarray, ends: np.ndarray, span: int, starts: int) -> np.ndarray:
+    """Cut ranges into overlapping ones of so many `starts`, such that each stretch of `span` lies in exactly one."""
+    counts = np.maximum((ends - begins - span) // starts + 1, 0)
+    left = starts * np.arange(counts.sum()) + np.repeat(begins - starts * _offsets(counts)[:-1], counts)
+    return np.column_stack([left, np.minimum(left + starts + span - 1, np.repeat(ends, counts))])
 
 
 def _odd_factors(count: int, seed: int) -> np.ndarray:
@@ -121,32 +135,58 @@ def _odd_factors(count: int, seed: int) -> np.ndarray:
     return np.array([draw.getrandbits(64) | 1 for _ in range(count)], np.uint64)
 
 
-def _tokens(texts: pa.Array, settings: PassageSettings) -> Iterator[np.ndarray]:
-    """Hash the shingles of each text. A text too short for a passage has none."""
-    factors = _odd_factors(settings.shingle_words, seed=1)
-    for text in texts:
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.as_py().lower().split()), np.uint64)
-        mixed = np.convolve(words, factors, "valid") if len(words) >= settings.min_words else words[:0]
-        yield mixed ^ (mixed >> 32)
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    for factor in _odd_factors(2, seed=4):
+        values = (values ^ (values >> 32)) * factor
+    return values ^ (values >> 32)
+
+
+def _word_hashes(spaced: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Give the hash and the first byte of each word of a text that has a space before it and eight after.
+
+    Up to 16 bytes, a word is known by its length and its first and last eight, which are read as numbers.
+    """
+    codes = np.frombuffer(spaced, np.uint8)
+    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    starts, ends = (np.flatnonzero(np.diff(is_space)) + 1).reshape(-1, 2).T.copy()
+    lengths, eights = (ends - starts).view(np.uint64), np.ndarray(len(spaced) - 7, "<u8", spaced, strides=1)
+    hashes = _scrambled((eights[starts] << 64 - 8 * np.minimum(lengths, 8)) + lengths)
+    long = np.flatnonzero(lengths > 8)
+    hashes[long] = _scrambled(hashes[long] ^ eights[ends[long] - 8])
+    longer = long[lengths[long] > 16]
+    words = (spaced[start:end] for start, end in zip(starts[longer].tolist(), ends[longer].tolist()))
+    hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+    return hashes, starts
+
+
+def _tokens(texts: pa.Array, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Hash the shingles of texts laid end to end, and give the starts and the ends of each text's own.
+
+    A text too short for a passage has none.
+    """
+    words, places = _word_hashes(b" ".join([b"", *texts.to_pylist(), b" " * 8]).lower())
+    cuts = np.searchsorted(places, _offsets(pc.binary_length(texts).to_numpy() + 1))
+    ends = np.where(np.diff(cuts) >= settings.min_words, cuts[1:] - settings.shingle_words + 1, cuts[:-1])
+    mixed = np.convolve(words, _odd_factors(settings.shingle_words, seed=1), "valid") if len(words) else words
+    return mixed ^ (mixed >> 32), np.stack([cuts[:-1], ends])
 
 
 def _windows(documents: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
-    factors, span = _odd_factors(settings.hashes, seed=2)[:, None], settings.span
-    trees, signatures = [], []
-    for tokens in _tokens(documents["text"], settings):
-        for hashes in factors * tokens:
-            trees.append(np.array(compact_windows(hashes, span), np.int32))
-            signatures.append(hashes[trees[-1][1::3]])
-    left, root, right = np.concatenate(trees).reshape(-1, 3).T
-    yield pa.record_batch(
-        {
-            "signature": np.concatenate(signatures).view(np.int64),
-            "doc_id": documents["doc_id"].to_numpy().repeat(settings.hashes).repeat(list(map(len, signatures))),
-            "root": root,
-            "first": np.maximum(left, root - span + 1),
-            "last": np.minimum(root, right - span),
-        }
-    )
+    (tokens, bounds), span = _tokens(documents["text"], settings), settings.span
+    for factor in _odd_factors(settings.hashes, seed=2):
+        hashes = factor * tokens
+        left, root, right = compact_windows(hashes >> 32, span, bounds).T
+        owner = np.searchsorted(bounds[1], root, "right")
+        origin = bounds[0, owner]
+        yield pa.record_batch(
+            {
+                "signature": hashes[root].view(np.int64),
+                "doc_id": documents["doc_id"].take(owner),
+                "root": (root - origin).astype(np.int32),
+                "first": (np.maximum(left, root - span + 1) - origin).astype(np.int32),
+                "last": (np.minimum(root, right - span) - origin).astype(np.int32),
+            }
+        )
 
 
 def _tied_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -156,7 +196,7 @@ def _tied_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     twice, since storing them would take half as much room as the corpus.
     """
     schema = "signature long, doc_id long, root int, first int, last int"
-    windows = _map_in_slices(texts, partial(_windows, settings=settings), schema)
+    windows = _map_in_slices(texts, partial(_windows, settings=settings), schema, _TEXTS_AT_ONCE)
     holders = stage(_first_holders(windows, "signature", "root"), "first-windows")
     return (
         windows.join(holders.hint("shuffle_hash"), "signature")
@@ -166,12 +206,19 @@ def _tied_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 def _first_holders(rows: DataFrame, key: str, place: str) -> DataFrame:
-    """Find the first occurrence of each key that more than one document has."""
+    """Find the first document with each key that more than one has, and one of the key's places there.
+
+    Plain numbers keep this a hash aggregation. The minimum of a struct would sort every window twice.
+    """
     return (
         rows.groupBy(key)
-        .agg(F.min(F.struct("doc_id", place)).alias("holder"), F.max("doc_id").alias("last_id"))
-        .where("holder.doc_id < last_id")
-        .selectExpr(key, "holder.doc_id AS source_id", f"holder.{place} AS source_place")
+        .agg(
+            F.min("doc_id").alias("source_id"),
+            F.min_by(place, "doc_id").alias("source_place"),
+            F.max("doc_id").alias("last_id"),
+        )
+        .where("source_id < last_id")
+        .drop("last_id")
     )
 
 
@@ -230,7 +277,9 @@ def _verified(candidates: DataFrame, texts: DataFrame, settings: PassageSettings
 
     @F.arrow_udf("binary")
     def short_tokens(batch: pa.Array) -> pa.Array:
-        return pa.array([tokens.astype(np.uint32).tobytes() for tokens in _tokens(batch, settings)], pa.binary())
+        parts = (_tokens(batch.slice(at, _TEXTS_AT_ONCE), settings) for at in range(0, len(batch), _TEXTS_AT_ONCE))
+        own = (tokens[start:end] for tokens, bounds in parts for start, end in bounds.T.tolist())
+        return pa.array([tokens.astype(np.uint32).tobytes() for tokens in own], pa.binary())
 
     def with_tokens(rows: DataFrame, owner: str, shift: str, name: str) -> DataFrame:
         start, end = f"greatest(first + {shift}, 0)", f"last + {shift} + {settings.span}"
@@ -305,12 +354,12 @@ def _chunks(indices: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _map_in_slices(
-    rows: DataFrame, step: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
+    rows: DataFrame, step: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str, size: int = _ROWS_AT_ONCE
 ) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                yield from step(batch.slice(start, _ROWS_AT_ONCE))
+            for start in range(0, len(batch), size):
+                yield from step(batch.slice(start, size))
 
     return rows.mapInArrow(run, schema)
 

@@ -22,6 +22,22 @@ def test_every_stretch_lies_in_one_window_whose_root_is_its_min_hash(size, value
     assert sorted(roots) == [(at, at + hashes[at : at + 6].argmin()) for at in range(size - 5)]
 
 
+def test_texts_walked_together_get_the_windows_they_get_alone():
+    hashes = np.random.default_rng(2).integers(0, 2**32, 9000)
+    bounds = [(0, 0), (0, 5), (7, 13), (13, 8500), (8500, 8500), (8504, 9000)]
+    alone = [node for start, end in bounds for node in (compact_windows(hashes[start:end], 6) + start).tolist()]
+    assert sorted(compact_windows(hashes, 6, np.array(bounds).T).tolist()) == sorted(alone)
+
+
+def test_words_of_any_length_differ_by_any_one_byte(spark):
+    def text(length, place):
+        return text_of([("x" * place + mark).ljust(length, "x") for mark in random.Random(place).choices("abcd", k=60)])
+
+    texts = [text(length, place) for length in (1, 7, 8, 9, 16, 17, 30) for place in range(length)]
+    found = repeated_passages(documents(spark, [*texts, texts[-1].upper()]))
+    assert rows_of(found) == [(len(texts), len(texts) - 1, 0, 60, 1.0)]
+
+
 def test_exact_and_near_repeats_are_cut_and_the_first_stays(spark):
     shared, long = numbered("s", 60), numbered("l", 200)
     texts = [
