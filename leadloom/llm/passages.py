@@ -273,7 +273,7 @@ def _interval_join(documents: pa.RecordBatch, settings: PassageSettings) -> Iter
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Give the candidates' similar runs of words, and with a `digest` their unsettled stretches that failed."""
+    """Give the candidates' similar runs of words, and with a `digest` their unsettled stretches that differ."""
 
     @F.arrow_udf("binary")
     def short_tokens(batch: pa.Array) -> pa.Array:
@@ -312,7 +312,8 @@ def _verify(candidates: pa.RecordBatch, settings: PassageSettings) -> Iterator[p
     left, right = sliding_window_view(own, span), sliding_window_view(theirs, span)
 
     differences, similarity = _offsets(own != theirs), np.ones(len(at))
-    for some in _chunks(np.flatnonzero(differences[at + span] > differences[at])):
+    differs = differences[at + span] > differences[at]
+    for some in _chunks(np.flatnonzero(differs)):
         ours, others = left[at[some]], right[at[some]]
         either = _distinct(np.hstack([ours, others]))
         similarity[some] = (_distinct(ours) + _distinct(others) - either) / either
@@ -335,7 +336,8 @@ def _verify(candidates: pa.RecordBatch, settings: PassageSettings) -> Iterator[p
             similarity=np.maximum.reduceat(similarity[similar], runs),
             digest=pa.nulls(len(runs), pa.int64()),
         )
-    for some in _chunks(np.flatnonzero(unsettled & (similarity < settings.min_similarity))):
+    # A stretch that nearly repeats its source may still be the first to have these very words.
+    for some in _chunks(np.flatnonzero(unsettled & differs)):
         start, digest = word[some], (left[at[some]] @ _odd_factors(span, seed=3)).view(np.int64)
         yield found(some, start=start, end=start + settings.min_words, similarity=similarity[some], digest=digest)
 

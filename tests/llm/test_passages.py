@@ -73,6 +73,21 @@ def test_no_verbatim_repeat_hides_behind_earlier_fragments_of_it(spark, like_a_c
         assert source_id < doc_id and np.mean([shingle in text_of(corpus[source_id]) for shingle in shingles]) >= 0.8
 
 
+def test_a_near_repeat_is_the_source_of_its_own_verbatim_copy(spark):
+    texts = []
+    for case in range(60):
+        before, shared, after = (numbered(f"{name}{case}-", 50) for name in "psq")
+        texts += [
+            text_of(numbered(f"a{case}-", 21), shared[:29]),
+            text_of(shared[21:], numbered(f"b{case}-", 21)),
+            text_of(before, shared[:25], ["changed"], shared[26:], after),
+            text_of(before, shared, after),
+            text_of(numbered(f"c{case}-", 30), shared, numbered(f"d{case}-", 30)),
+        ]
+    found = set(rows_of(repeated_passages(documents(spark, texts))))
+    assert len({(5 * case + 4, 5 * case + 3, 30, 80, 1.0) for case in range(60)} - found) == 0
+
+
 def test_passages_of_the_least_length_and_similarity_are_nearly_all_found(spark):
     originals = [numbered(f"p{number}-", 50) for number in range(300)]
     edited = [[*words[:25], "changed", *words[26:]] for words in originals]
