@@ -12,6 +12,8 @@ model memorization evaluation", SIGMOD 2023).
 3. Candidates are verified by the Jaccard similarity of their shingles.
 4. A first holder may share the min-hash but not the passage. The stretches that this could hide
    are compared among themselves by digest, so that no verbatim repeat is missed.
+5. The stretches still without a source are searched for among all the other holders (see `holders`),
+   so that a near repeat is found whichever documents come before its source.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.llm.expressions import TEXT, replace_spans, spaced_words, unused_name
+from leadloom.llm.holders import REGIONS, search_holders
 from leadloom.operators.joins import lookup
 from leadloom.session import stage, temporary_defaults
 
@@ -85,10 +88,15 @@ def repeated_passages(documents: DataFrame, settings: PassageSettings = PassageS
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"binary({TEXT}) AS text").where("doc_id IS NOT NULL")
     with temporary_defaults(documents.sparkSession, _FREEING_SHUFFLES):
-        candidates = stage(_candidates(_tied_windows(texts, settings), settings), "passage-candidates")
+        windows = stage(_shared_windows(texts, settings), "shared-windows")
+        candidates = stage(_candidates(windows, settings), "passage-candidates")
         verified = stage(_verified(candidates, texts, settings), "verified-passages")
-    verbatim = _verbatim(verified.where("digest IS NOT NULL").drop("source_id"))
-    return _merged(verified.where("digest IS NULL").drop("digest").unionByName(verbatim))
+        verbatim = _verbatim(verified.where("digest IS NOT NULL").drop("source_id"))
+        found = stage(verified.where("digest IS NULL").drop("digest").unionByName(verbatim), "first-matches")
+        regions = stage(_regions(windows, found, texts, settings), "shared-regions")
+        others = search_holders(regions, settings.span, settings.min_similarity)
+    in_words = others.withColumn("end", F.col("end") + settings.shingle_words - 1)
+    return _merged(found.drop("first", "last").unionByName(in_words))
 
 
 def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -189,8 +197,8 @@ def _windows(documents: pa.RecordBatch, settings: PassageSettings) -> Iterator[p
         )
 
 
-def _tied_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Give the windows that aren't the first with their min-hash, which is `shift` tokens away in `source_id`.
+def _shared_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """List a document's `windows` whose min-hash another has too. The first is `shift` tokens away in `source_id`.
 
     A window's stretches of the least length start from `first` to `last`. The windows are computed
     twice, since storing them would take half as much room as the corpus.
@@ -200,8 +208,8 @@ def _tied_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     holders = stage(_first_holders(windows, "signature", "root"), "first-windows")
     return (
         windows.join(holders.hint("shuffle_hash"), "signature")
-        .where("doc_id != source_id OR root != source_place")
-        .selectExpr("doc_id", "source_id", "source_place - root AS shift", "first", "last", "signature")
+        .groupBy("doc_id")
+        .agg(F.expr("collect_list(struct(source_id, source_place - root AS shift, first, last)) AS windows"))
     )
 
 
@@ -222,10 +230,45 @@ def _first_holders(rows: DataFrame, key: str, place: str) -> DataFrame:
     )
 
 
-def _candidates(tied: DataFrame, settings: PassageSettings) -> DataFrame:
-    windows = F.collect_list(F.struct("source_id", "shift", "first", "last")).alias("windows")
+def _candidates(windows: DataFrame, settings: PassageSettings) -> DataFrame:
+    return _overlaps(windows, "filter(windows, one -> one.source_id != doc_id OR one.shift != 0)", settings)
+
+
+def _overlaps(windows: DataFrame, chosen: str, settings: PassageSettings) -> DataFrame:
+    rows = windows.selectExpr("doc_id", f"{chosen} AS windows").where(f"size(windows) >= {settings.min_hashes}")
     schema = "doc_id long, source_id long, shift int, first long, last long, unsettled binary"
-    return _map_in_slices(tied.groupBy("doc_id").agg(windows), partial(_interval_join, settings=settings), schema)
+    return _map_in_slices(rows, partial(_interval_join, settings=settings), schema)
+
+
+def _regions(windows: DataFrame, found: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Cut out all stretches that share enough min-hashes with any documents, and mark those without a source."""
+
+    def by_document(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("doc_id").agg(F.collect_list(F.array("first", "last")).alias(name))
+
+    def cut(documents: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        (tokens, bounds), span, rows = _tokens(documents["text"], settings), settings.span, []
+        for document, (start, end) in zip(documents.drop_columns("text").to_pylist(), bounds.T.tolist()):
+            unmatched = np.ones(max(end - start - span + 1, 0), bool)
+            for first, last in document["matched"] or ():
+                unmatched[first : last + 1] = False
+            rows += [
+                {
+                    "doc_id": document["doc_id"],
+                    "origin": first,
+                    "tokens": tokens[start + first : start + last + span].tobytes(),
+                    "unmatched": unmatched[first : last + 1].tobytes(),
+                }
+                for first, last in document["ranges"]
+                if first < len(unmatched)
+            ]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    pooled = "transform(windows, one -> struct(0L AS source_id, 0 AS shift, one.first AS first, one.last AS last))"
+    ranges = by_document(_overlaps(windows, pooled, settings), "ranges")
+    marked = ranges.join(by_document(found, "matched"), "doc_id", "left")
+    return _map_in_slices(texts.join(marked.hint("shuffle_hash"), "doc_id"), cut, REGIONS, _TEXTS_AT_ONCE)
 
 
 def _interval_join(documents: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
@@ -273,7 +316,10 @@ def _interval_join(documents: pa.RecordBatch, settings: PassageSettings) -> Iter
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Give the candidates' similar runs of words, and with a `digest` their unsettled stretches that differ."""
+    """Give the candidates' similar runs of words, and with a `digest` their unsettled stretches that differ.
+
+    A run's stretches start from `first` to `last`.
+    """
 
     @F.arrow_udf("binary")
     def short_tokens(batch: pa.Array) -> pa.Array:
@@ -295,7 +341,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, settings: PassageSettings
         .where(f"coalesce(length(own), 0) = {_TOKEN_BYTES} * (last - first + {settings.span})")
         .withColumn("theirs", F.expr(f"rpad(if(doc_id = source_id, X'', {overhang} || theirs), length(own), X'00')"))
     )
-    schema = "doc_id long, source_id long, start long, end long, similarity double, digest long"
+    schema = "doc_id long, source_id long, first long, last long, start long, end long, similarity double, digest long"
     return _map_in_slices(paired, partial(_verify, settings=settings), schema)
 
 
@@ -320,7 +366,7 @@ def _verify(candidates: pa.RecordBatch, settings: PassageSettings) -> Iterator[p
 
     def found(stretch: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
         pair = {name: candidates[name].take(owner[stretch]) for name in ("doc_id", "source_id")}
-        return pa.record_batch(pair | columns)
+        return pa.record_batch(pair | {"first": word[stretch]} | columns)
 
     def shared(stretch: np.ndarray) -> np.ndarray:
         return (left[at[stretch], :, None] == right[at[stretch], None]).any(axis=2)
@@ -331,6 +377,7 @@ def _verify(candidates: pa.RecordBatch, settings: PassageSettings) -> Iterator[p
         head, tail = similar[runs], np.maximum.reduceat(similar, runs)
         yield found(
             head,
+            last=word[tail],
             start=word[head] + shared(head).argmax(axis=1),
             end=word[tail] + settings.min_words - shared(tail)[:, ::-1].argmax(axis=1),
             similarity=np.maximum.reduceat(similarity[similar], runs),
@@ -339,7 +386,8 @@ def _verify(candidates: pa.RecordBatch, settings: PassageSettings) -> Iterator[p
     # A stretch that nearly repeats its source may still be the first to have these very words.
     for some in _chunks(np.flatnonzero(unsettled & differs)):
         start, digest = word[some], (left[at[some]] @ _odd_factors(span, seed=3)).view(np.int64)
-        yield found(some, start=start, end=start + settings.min_words, similarity=similarity[some], digest=digest)
+        end = start + settings.min_words
+        yield found(some, last=start, start=start, end=end, similarity=similarity[some], digest=digest)
 
 
 def _distinct(rows: np.ndarray) -> np.ndarray:
@@ -370,7 +418,7 @@ def _verbatim(stretches: DataFrame) -> DataFrame:
     return (
         lookup(stretches, _first_holders(stretches, "digest", "start"), "digest", "inner")
         .where("doc_id != source_id")
-        .selectExpr("doc_id", "source_id", "start", "end", "1D AS similarity")
+        .selectExpr("doc_id", "source_id", "first", "last", "start", "end", "1D AS similarity")
     )
 
 

@@ -1,11 +1,12 @@
 """Repeated passages, against listing every stretch of fifty words."""
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from leadloom.llm.passages import compact_windows, repeated_passages, without_passages
+from leadloom.llm.passages import PassageSettings, compact_windows, repeated_passages, without_passages
 from tests.llm.corpora import ODD_TEXTS, documents, prose, text_of, with_clashes
 from tests.support import rows_of
 
@@ -14,6 +15,43 @@ def numbered(name, count):
     return [f"{name}{number}" for number in range(count)]
 
 
+def behind_halves(case):
+    """Two halves of a passage, the passage, and the passage with one word changed."""
+    words = numbered(f"h{case}-", 60)
+    halves = [numbered(f"a{case}-", 18) + words[:32], words[28:] + numbered(f"b{case}-", 18)]
+    return [*halves, words, [*words[:30], "changed", *words[31:]]]
+
+
+def edit_chain(case):
+    """Three passages, each one word from the one before."""
+    first = numbered(f"e{case}-", 50)
+    second = [*first[:15], "changed", *first[16:]]
+    return [first, second, [*second[:35], "altered", *second[36:]]]
+
+
+def near_repeats(corpus):
+    """List the stretches of fifty words that are 0.8 similar to any in an earlier text."""
+    holders, sizes, repeats = defaultdict(list), [], []
+    for doc_id, words in enumerate(corpus):
+        shingles = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        stretches = [set(shingles[at : at + 46]) for at in range(len(words) - 49)]
+        for at, own in enumerate(stretches):
+            shared = Counter(other for shingle in own for other in holders[shingle])
+            if any(both / (len(own) + sizes[other] - both) >= 0.8 for other, both in shared.items()):
+                repeats.append((doc_id, at))
+        for own in stretches:
+            for shingle in own:
+                holders[shingle].append(len(sizes))
+            sizes.append(len(own))
+    return repeats
+
+
+def missed(repeats, passages):
+    """A similar stretch may lose up to nine words at an end, where the source has others."""
+    covered = {(doc_id, word) for doc_id, _, start, end, _ in passages for word in range(start, end)}
+    return [(doc_id, at) for doc_id, at in repeats if not {(doc_id, at + word) for word in range(9, 41)} <= covered]
+
+
 @pytest.mark.parametrize("size, values", [(5, 9), (6, 9), (300, 4), (9000, 10**9)])
 def test_every_stretch_lies_in_one_window_whose_root_is_its_min_hash(size, values):
     hashes = np.random.default_rng(1).integers(0, values, size)
@@ -88,6 +126,22 @@ def test_a_near_repeat_is_the_source_of_its_own_verbatim_copy(spark):
     assert len({(5 * case + 4, 5 * case + 3, 30, 80, 1.0) for case in range(60)} - found) == 0
 
 
+def test_no_near_repeat_hides_behind_fragments_or_other_variants(spark):
+    draw, variants = random.Random(5), [prose(1, 56)]
+    for number in range(200):
+        words, at = draw.choice(variants), draw.randrange(56)
+        variants.append([*words[:at], *numbered(f"v{number}-", draw.randint(0, 3)), *words[at + 1 :]])
+    swapped = numbered("w", 50)
+    corpus = [words for case in range(40) for words in behind_halves(case) + edit_chain(case)]
+    corpus += [*variants, swapped, swapped[25:] + swapped[:25]]
+    # With so many hash functions, no pair is lost by chance.
+    found = repeated_passages(documents(spark, [text_of(words) for words in corpus]), PassageSettings(hashes=12))
+    passages, repeats = rows_of(found), near_repeats(corpus)
+    assert len(missed(repeats, passages)) == 0
+    assert {doc_id for doc_id, *_ in passages if doc_id < 280} == {doc_id for doc_id, _ in repeats if doc_id < 280}
+    assert {(7 * case + 6, 7 * case + 5, 0, 50, 41 / 51) for case in range(40)} <= set(passages)
+
+
 def test_passages_of_the_least_length_and_similarity_are_nearly_all_found(spark):
     originals = [numbered(f"p{number}-", 50) for number in range(300)]
     edited = [[*words[:25], "changed", *words[26:]] for words in originals]
