@@ -18,6 +18,7 @@ model memorization evaluation", SIGMOD 2023).
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -54,21 +55,25 @@ _FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 class PassageSettings:
     """What counts as a repeat, and how many of how many hash functions must agree to propose one.
 
-    With the defaults, a lone passage of the least length and similarity shares enough min-hashes
-    with its source 97 times in 100, and a longer or more similar one more surely still.
+    Unless `hashes` is given, there are as many as it takes for a passage of the least length and
+    similarity to share `min_hashes` with its source with a chance of `recall`: seven by default.
+    A longer or more similar passage is found more surely still, and a verbatim one always.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     min_similarity: float = 0.8
-    hashes: int = 4
+    hashes: int | None = None
     min_hashes: int = 2
+    recall: float = 0.999
 
     def __post_init__(self) -> None:
+        if not (0 < self.min_similarity <= 1 and 0 < self.recall < 1):
+            raise ValueError("min_similarity must be in (0, 1] and recall in (0, 1)")
+        if self.hashes is None:
+            object.__setattr__(self, "hashes", hashes_needed(self.min_similarity, self.min_hashes, self.recall))
         if not (0 < self.shingle_words <= self.min_words and 0 < self.min_hashes <= self.hashes):
             raise ValueError("A passage must hold a shingle, and min_hashes must be from 1 to hashes")
-        if not 0 < self.min_similarity <= 1:
-            raise ValueError("min_similarity must be in (0, 1]")
 
     @property
     def span(self) -> int:
@@ -76,6 +81,18 @@ class PassageSettings:
         return self.min_words - self.shingle_words + 1
 
 
+def hashes_needed(similarity: float, min_hashes: int, recall: float) -> int:
+    """Return the fewest hash functions of which `min_hashes` agree on so similar a pair with a chance of `recall`."""
+
+    def missed(hashes: int) -> float:
+        return sum(math.comb(hashes, n) * similarity**n * (1 - similarity) ** (hashes - n) for n in range(min_hashes))
+
+    hashes = min_hashes
+    while missed(hashes) > 1 - recall:
+        hashes += 1
+    return hashes
+
+
 def repeated_passages(documents: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """List the passages that repeat a document with a smaller id, ignoring white space and the case of A to Z.
 

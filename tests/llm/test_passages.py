@@ -149,6 +149,14 @@ def test_passages_of_the_least_length_and_similarity_are_nearly_all_found(spark)
     assert set(found) <= {(300 + number, number, 0, 50, 41 / 51) for number in range(300)} and len(found) >= 283
 
 
+def test_the_stated_recall_is_met_at_the_least_length_and_similarity(spark):
+    originals = [numbered(f"p{number}-", 50) for number in range(5000)]
+    edited = [[*words[:25], "changed", *words[26:]] for words in originals]
+    found = repeated_passages(documents(spark, [text_of(words) for words in originals + edited]))
+    assert found.where("doc_id = source_doc_id + 5000").count() >= 4995
+    assert [PassageSettings(recall=recall).hashes for recall in (0.97, 0.999, 0.9999)] == [4, 7, 8]
+
+
 def test_a_passage_in_every_document_gives_one_row_each(spark):
     texts = [text_of(numbered(f"own{doc_id}-", doc_id), numbered("s", 50)) for doc_id in range(200)]
     assert rows_of(repeated_passages(documents(spark, texts)).drop("similarity")) == [
