@@ -8,13 +8,19 @@ Raw text gives a weak signal, since a few abusive words drown in chance matches
 steps remove that noise. Text is compressed as *stems*: fixed-width codes of each word's first few
 letters, which match whole or not at all and survive inflection. And each class's training text is
 cut down to the stems that tell it from the other class.
+
+A run of letters longer than the longest stem may be several words, as in compounds and in scripts
+without spaces. Stems therefore start at each of its characters.
 """
 
 from __future__ import annotations
 
 import operator
+import re
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +35,8 @@ from leadloom.session import stage
 _STEM_BYTES = np.array([4, 5, 6, 8])
 _CODE_BYTES = 8
 _WINDOW_BYTES = 64 * _CODE_BYTES
+_BEYOND_ASCII = re.compile(r"[^\x00-\x7f]")
+# Separators beyond ASCII are turned into spaces before this table is used.
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 # Savings, in bytes per window, among which calibration chooses.
 _SAVINGS = (1, 2, 4, 6, 9)
@@ -105,9 +113,13 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def stems(text: str) -> np.ndarray:
-    """Code the first 4, 5, 6 and 8 bytes of each lower-cased word, as far as it reaches, in reading order."""
-    raw = b" " + text.lower().encode() + b" " * _CODE_BYTES
-    starts, ends = (np.flatnonzero(np.diff(_IN_WORD[np.frombuffer(raw, np.uint8)])) + 1).reshape(-1, 2).T
+    """Code the first 4, 5, 6 and 8 bytes of each lower-cased word, as far as it reaches, in reading order.
+
+    A word of more than 8 bytes is also coded from each later character on, while 4 bytes are left.
+    """
+    spaced = _BEYOND_ASCII.sub(lambda found: _letter_or_space(found[0]), text.lower())
+    raw = b" " + spaced.encode() + b" " * _CODE_BYTES
+    starts, ends = _stem_spans(np.frombuffer(raw, np.uint8))
     lengths = (ends - starts)[:, None]
     heads = np.ndarray(len(raw) - _CODE_BYTES + 1, "<u8", raw, strides=1)[starts, None]
     cut = heads << (8 * (_CODE_BYTES - np.minimum(lengths, _STEM_BYTES))).astype(np.uint64)
@@ -118,6 +130,21 @@ def stems(text: str) -> np.ndarray:
     return codes.view(np.int64)
 
 
+@cache
+def _letter_or_space(character: str) -> str:
+    """Keep letters, numbers, combining marks and pictographs. Anything else separates words."""
+    return character if unicodedata.category(character).startswith(("L", "N", "M", "So")) else " "
+
+
+def _stem_spans(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give each byte at which stems start, and the end of its word."""
+    starts, ends = (np.flatnonzero(np.diff(_IN_WORD[raw])) + 1).reshape(-1, 2).T
+    counts = np.where(ends - starts > _STEM_BYTES[-1], ends - starts - _STEM_BYTES[0] + 1, 1)
+    places = np.arange(counts.sum()) + (starts + counts - counts.cumsum()).repeat(counts)
+    begins_character = raw[places] >> 6 != 0b10
+    return places[begins_character], ends.repeat(counts)[begins_character]
+
+
 def _telling_texts(sample: DataFrame) -> list[list[np.ndarray]]:
     """Reduce the ordinary and the toxic documents of a bounded sample to their most telling stems."""
 

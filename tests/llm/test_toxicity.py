@@ -66,6 +66,31 @@ def test_forms_of_a_word_share_their_short_stems_only():
     assert not set(stems("zorkwit")) & set(stems("orkwit zor"))
 
 
+@pytest.mark.parametrize("separator", "\u00a0\u2003\u2014\u201c\u2019\u3000\u3002\uff0c")
+def test_any_space_or_punctuation_separates_words(separator):
+    assert stems(f"you{separator}blërg").tolist() == stems("you blërg").tolist()
+
+
+def test_a_word_keeps_its_stems_inside_a_long_run():
+    assert set(stems("snuv")) <= set(stems("whatanuttersnuv")) & set(stems("whatanuttersnuvyouare"))
+
+
+def test_abuse_is_seen_anywhere_in_a_script_without_spaces(spark):
+    # Random characters and a nonsense insult, made up for the test.
+    def text(seed, toxic):
+        draw = random.Random(seed)
+        characters = [chr(0x4E00 + draw.randrange(500)) for _ in range(120)]
+        for _ in range(3 * toxic):
+            characters.insert(draw.randint(10, 120), "咕噜嘎")
+        return "".join(characters)
+
+    marks = [(seed, int(seed % 5 == 0)) for seed in range(400)]
+    learned = fit_toxicity_model(documents(spark, [text(*mark) for mark in marks]), frame(spark, LABELS, marks))
+    probes = documents(spark, [text(seed, seed % 2) for seed in range(1000, 1100)])
+    flagged = [row.score >= 0.3 for row in with_toxicity(probes, learned).collect()]
+    assert (sum(flagged[::2]), sum(flagged[1::2])) == (0, 50)
+
+
 def test_held_out_labels_have_no_say(spark, corpus):
     rows, marks = corpus
     flipped = [(doc_id, toxic ^ (zlib.crc32(str(doc_id).encode()) % 4 == 2)) for doc_id, toxic in marks]
