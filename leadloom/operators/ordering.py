@@ -165,6 +165,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return placed.select(*rows.columns, (F.expr("_row - _first + _skipped") + start).alias(name))
 
 
+def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows consecutively from 0 in the given order, and add the `group_size`."""
+    numbered, runs = _sorted_runs(rows, keys, order)
+    placed = lookup(numbered, join_side(runs), [*keys, _SLICE], "inner", nulls_match=True)
+    return placed.select(*rows.columns, F.expr("_row - _first + _skipped").alias(name), "group_size")
+
+
 def rows_at(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], positions: Sequence[str], few_groups: bool = False
 ) -> DataFrame:

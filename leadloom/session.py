@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -131,6 +131,16 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return materialize_as_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
+def stage_measured(rows: DataFrame, purpose: str, *aggregates: str) -> tuple[DataFrame, list[Any]]:
+    """`stage` the rows, and take SQL aggregates over them while they are written."""
+    return observed(rows, partial(stage, purpose=purpose), *aggregates)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free shuffle files as soon as their query ends, for a block in which every step ends in a table."""
+    return temporary_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
     if len(actions) <= 1:
