@@ -59,6 +59,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_feeds(target, feeds, args.until).orderBy("received_date", "feed", ascending=False).show(_SHOWN_ROWS)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    Store(spark, args.store).compact()
+
+
 def _report_kpis(spark: SparkSession, args: argparse.Namespace) -> None:
     reports = run_kpi_report(spark, args.input, args.store, args.output, args.spend_basis)
     print(reports.read("dashboard_snapshot").selectExpr("to_json(struct(*))").first()[0])
@@ -107,6 +111,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--start-from-input", action="store_true", help="begin a new store with the input's tables")
     load.set_defaults(action=_load)
 
+    compact = commands.add_parser("compact", help="resize a store's buckets and merge its appended files")
+    compact.add_argument("--store", required=True)
+    compact.set_defaults(action=_compact)
+
     report = commands.add_parser("kpi-report", help="load campaigns and leads, then publish the KPI reports")
     report.add_argument("--input", required=True, help=input_help)
     report.add_argument("--store", required=True)

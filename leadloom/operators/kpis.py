@@ -113,7 +113,8 @@ def cohort_conversion(leads: DataFrame, period: str = "month") -> DataFrame:
     )
 
 
-def _roi_pct() -> Column:
+def roi_pct() -> Column:
+    """Give the return of `revenue` on `spend` in percent, to one place. It is null if either is, or the spend is 0."""
     return round_scaled(F.expr("try_divide(revenue - spend, spend) * 100"), 1)
 
 
@@ -129,7 +130,7 @@ def campaign_roi(campaigns: DataFrame, leads: DataFrame) -> DataFrame:
 def roi_report(totals: DataFrame, best_first: bool = True) -> DataFrame:
     """Build `campaign_roi` from campaigns `with_lead_totals`."""
     figures = (F.zeroifnull(name).alias(name) for name in ("spend", "leads", "won", "revenue"))
-    report = totals.select("campaign_id", "name", "channel", *figures, F.zeroifnull(_roi_pct()).alias("roi_pct"))
+    report = totals.select("campaign_id", "name", "channel", *figures, F.zeroifnull(roi_pct()).alias("roi_pct"))
     return report.orderBy(F.desc("roi_pct"), "campaign_id") if best_first else report
 
 
@@ -142,7 +143,7 @@ def top_campaigns_per_channel(campaigns: DataFrame, leads: DataFrame, places: in
     return (
         with_lead_totals(campaigns, leads)
         .where("spend > 0 AND revenue IS NOT NULL")
-        .withColumn("roi_pct", _roi_pct())
+        .withColumn("roi_pct", roi_pct())
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .selectExpr("channel", "bigint(place) AS place", "campaign_id", "spend", "revenue", "roi_pct")

@@ -1,71 +1,140 @@
-"""Tables whose rows are replaced by key."""
+"""Tables whose rows are replaced by key, a few Parquet partitions at a time.
+
+A key decides a row's partition: a hash bucket, or a period for tables keyed by time. An update
+reads the partitions that its keys fall in, merges its rows by an anti join, and writes those
+partitions anew. All others stay where they are, and readers see plain Parquet with nothing to merge.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.operators.upserts import latest_per_key, without_keys
-from leadloom.sources.tables import Append, Change, Declare, TableSet
+from leadloom.functions.columns import sql_name
+from leadloom.functions.times import day_of, month_of, week_of
+from leadloom.operators.joins import stacked
+from leadloom.operators.upserts import without_keys
+from leadloom.session import is_local, materialize
+from leadloom.sources.tables import Change, ReplacePartitions, TableSet
 
-_REVISION = "_revision"
-_REMOVED = "_removed"
+# How many hash buckets a table gets when it is written whole. It keeps that number until the next time.
+BUCKETS_SETTING = "spark.leadloom.buckets"
 
+_BUCKET_PREFIX = "bucket_of_"
+_PERIODS = {"day": day_of, "week": week_of, "month": month_of}
+
+
+@dataclass(frozen=True)
+class ByBucket:
+    """Partition by a hash of `column`. Set `spread_nulls` if null is no key, so that such rows don't pile up."""
+
+    column: str
+    spread_nulls: bool = False
+
+    def new_name(self, spark: SparkSession) -> str:
+        """Name the partition column of a table that is written whole. The name records the number of buckets."""
+        cores, tasks = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+        return f"{_BUCKET_PREFIX}{int(spark.conf.get(BUCKETS_SETTING, str(cores if is_local(spark) else tasks)))}"
+
+    def value(self, name: str, rows: DataFrame) -> Column:
+        """Give each row's value of the partition column `name`."""
+        key, whole_row = sql_name(self.column), ", ".join(map(sql_name, sorted(rows.columns)))
+        hashed = f"if({self.spread_nulls} AND {key} IS NULL, xxhash64({whole_row}), xxhash64({key}))"
+        return F.expr(f"int(pmod({hashed}, {name.removeprefix(_BUCKET_PREFIX)}))")
+
+
+@dataclass(frozen=True)
+class ByPeriod:
+    """Partition by the `day`, `week` or `month` of a time `column` that is never null."""
+
+    column: str
+    period: str
+
+    def __post_init__(self) -> None:
+        if self.period not in _PERIODS:
+            raise ValueError(f"period must be one of {tuple(_PERIODS)}, not {self.period!r}")
+
+    def new_name(self, spark: SparkSession) -> str:
+        """Name the partition column of a table that is written whole. The name records the period."""
+        return f"{self.period}_of_{self.column}"
+
+    def value(self, name: str, rows: DataFrame) -> Column:
+        """Give each row's value of the partition column `name`."""
+        return _period_start(name, self.column)
 
-class KeyedTable:
-    """A table that takes frequent small updates without being rewritten for each.
 
-    Updates are appended to the companion table `<name>_updates` and applied on reading, so a
-    micro-batch writes only the rows it changed. After `fold_after` updates they are folded into
-    the main table, which keeps reading cheap. Null is a key value like any other.
+@dataclass(frozen=True)
+class Portion:
+    """The stored `rows` of some partitions of a table, or of all of it if `values` is None."""
 
-    `update` and `rewrite` only describe a change; pass their result to `TableSet.commit`.
+    table: str
+    layout: ByBucket | ByPeriod
+    column: str
+    values: Sequence | None
+    rows: DataFrame
+
+    def replaced_by(self, rows: DataFrame) -> dict[str, Change]:
+        """Describe making `rows` the whole content of these partitions."""
+        placed = rows.select(*map(sql_name, self.rows.columns))
+        placed = placed.withColumn(self.column, self.layout.value(self.column, placed))
+        # Rebalancing gives a partition few files, yet lets several tasks write a large one.
+        return {self.table: ReplacePartitions(placed.hint("rebalance", self.column), self.column, self.values)}
+
+
+class KeyedTable:
+    """A declared table of a `TableSet` with one row per value of `keys`, which must include the layout's column.
+
+    `update` and `rewrite` only describe a change; pass their result to `TableSet.commit`. A table that
+    isn't partitioned yet is rewritten whole by its first update.
     """
 
-    def __init__(self, tables: TableSet, name: str, keys: Sequence[str], fold_after: int = 32):
+    def __init__(self, tables: TableSet, name: str, keys: Sequence[str], layout: ByBucket | ByPeriod):
+        if layout.column not in keys:
+            raise ValueError(f"{layout.column} must be a key, or a replaced row could lie in any partition")
         self._tables = tables
         self._name = name
-        self._updates = f"{name}_updates"
         self._keys = list(keys)
-        self._fold_after = fold_after
-
-    def is_written(self) -> bool:
-        """Tell whether the table or its updates have any files."""
-        return bool(self._tables.folders(self._name) or self._tables.folders(self._updates))
+        self._layout = layout
 
     def read(self) -> DataFrame:
-        """Return the current rows. A filter on key columns reaches the files."""
-        rows = self._tables.read(self._name)
-        waiting = len(self._tables.folders(self._updates))
-        if not waiting:
-            return rows
-        updates = self._tables.read(self._updates)
-        latest = updates if waiting == 1 else latest_per_key(updates, self._keys, _REVISION)
-        standing = latest.where(f"NOT {_REMOVED}").drop(_REVISION, _REMOVED)
-        return without_keys(rows, updates, self._keys).unionByName(standing)
-
-    def update(
-        self, rows: DataFrame, removed: DataFrame | None = None, added: DataFrame | None = None
-    ) -> dict[str, Change | DataFrame]:
-        """Insert or replace `rows` and delete the keys in `removed`; no key may come twice.
-
-        Rows in `added` join the table without regard to their keys.
-        """
-        marked = rows.withColumn(_REMOVED, F.lit(False))
-        if removed is not None:
-            gone = removed.select(*self._keys, F.lit(True).alias(_REMOVED))
-            marked = marked.unionByName(gone, allowMissingColumns=True)
-        waiting = len(self._tables.folders(self._updates))
-        if waiting >= self._fold_after:
-            folded = self.read() if added is None else self.read().unionByName(added)
-            return {self._name: folded, self._updates: marked.withColumn(_REVISION, F.lit(0))}
-        changes = {self._updates: Append(marked.withColumn(_REVISION, F.lit(waiting)))}
-        return changes if added is None else {**changes, self._name: Append(added)}
-
-    def rewrite(self, content: Change | DataFrame) -> dict[str, Change | DataFrame]:
-        """Replace the whole table, waiting updates included."""
-        if self._updates not in self._tables:
-            return {self._name: content}
-        return {self._name: content, self._updates: Declare(self._tables.read(self._updates).schema.toDDL())}
+        """Return the current rows."""
+        rows, column = self._tables.read(self._name), self._tables.partition_column(self._name)
+        return rows.drop(column) if column else rows
+
+    def since(self, time: Column) -> DataFrame:
+        """Return the rows from a time on, of a table laid out by period. Earlier partitions aren't read."""
+        rows, column = self._tables.read(self._name), self._tables.partition_column(self._name)
+        if column:
+            rows = rows.where(F.col(column) >= _period_start(column, time)).drop(column)
+        return rows.where(F.col(self._layout.column) >= time)
+
+    def around(self, keys: DataFrame) -> Portion:
+        """Open just the partitions that the given rows fall in. This runs a job over them."""
+        column = self._tables.partition_column(self._name)
+        if column is None:
+            return self._whole()
+        values = keys.agg(F.collect_set(self._layout.value(column, keys))).first()[0]
+        return Portion(self._name, self._layout, column, values, self._tables.read(self._name, values).drop(column))
+
+    def update(self, rows: DataFrame, removed: DataFrame | None = None) -> dict[str, Change]:
+        """Delete the keys in `removed`, then insert or replace `rows`. Null is a key value like any other."""
+        if not self._tables.folders(self._name):
+            return self.rewrite(rows)
+        rows = materialize(rows)
+        changed = stacked(frame.select(*self._keys) for frame in (rows, removed) if frame is not None)
+        portion = self.around(changed)
+        return portion.replaced_by(without_keys(portion.rows, changed, self._keys).unionByName(rows))
+
+    def rewrite(self, rows: DataFrame) -> dict[str, Change]:
+        """Replace the whole table, and lay it out afresh."""
+        return self._whole().replaced_by(rows)
+
+    def _whole(self) -> Portion:
+        return Portion(self._name, self._layout, self._layout.new_name(self._tables.spark), None, self.read())
+
+
+def _period_start(partition_column: str, time: Column | str) -> Column:
+    return _PERIODS[partition_column.partition("_")[0]](time)

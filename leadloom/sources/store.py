@@ -16,7 +16,7 @@ from leadloom.operators.upserts import latest_per_key
 from leadloom.session import materialize, scratch_path
 from leadloom.sources.feeds import CAMPAIGN_FEED, EVENT_FEED, FEEDS, LEAD_FEED, Delivery, Feed
 from leadloom.sources.inputs import SCHEMAS, table_path
-from leadloom.sources.keyed import KeyedTable
+from leadloom.sources.keyed import ByBucket, KeyedTable
 from leadloom.sources.records import Records, conform
 from leadloom.sources.sql import Parameters, register_views, run_sql
 from leadloom.sources.tables import Append, Change, Declare, TableSet
@@ -46,7 +46,7 @@ class Write:
 
 
 def _keyed(tables: TableSet, name: str) -> KeyedTable:
-    return KeyedTable(tables, name, [TABLE_KEYS[name]])
+    return KeyedTable(tables, name, [TABLE_KEYS[name]], ByBucket(TABLE_KEYS[name], spread_nulls=True))
 
 
 def _stored_schema(name: str) -> str:
@@ -59,8 +59,9 @@ class Store:
     Opening creates missing tables empty and leaves existing ones alone. Without a path the store
     is a throwaway one in the session's shared folder.
 
-    Every read sees all the writes that had finished when it began, through whichever handle. A
-    write builds on those too, and fails without effect if another overtakes it.
+    Campaigns and leads lie in hash buckets of their id, and a write reads and rewrites only the
+    buckets of its records. Every read sees all the writes that had finished when it began, through
+    whichever handle. A write builds on those too, and fails without effect if another overtakes it.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -104,7 +105,8 @@ class Store:
         self.tables.refresh()
         changes = {}
         for name, rows in contents.items():
-            changes.update(_keyed(self.tables, name).rewrite(_without_seq(rows.to(self.table(name).schema))))
+            rows = _without_seq(rows.to(self.table(name).schema))
+            changes.update({name: rows} if name == "lead_events" else _keyed(self.tables, name).rewrite(rows))
         self.tables.commit(changes, {_APPENDED_IDS: None} if "lead_events" in contents else None)
 
     def start_from(self, folder: str, *names: str) -> Store:
@@ -114,11 +116,21 @@ class Store:
         `replace_tables` makes a copy.
         """
         self.tables.refresh()
-        unwritten = [name for name in names if not _keyed(self.tables, name).is_written()]
+        unwritten = [name for name in names if not self.tables.folders(name)]
         if unwritten:
             self.tables.commit({name: Declare(_stored_schema(name), table_path(folder, name)) for name in unwritten})
         return self
 
+    def compact(self) -> None:
+        """Deal campaigns and leads into as many buckets as the session now asks for, and rewrite the appended tables."""
+        changes = {}
+        for name in self.tables.refresh().names():
+            if name in (CAMPAIGN_FEED.table, LEAD_FEED.table):
+                changes.update(_keyed(self.tables, name).rewrite(_keyed(self.tables, name).read()))
+            elif len(self.tables.folders(name)) > 1 and not self.tables.partition_column(name):
+                changes[name] = self.tables.read(name)
+        self.tables.commit(changes)
+
     def upsert_campaigns(self, records: Records, order_col: str | None = None) -> int:
         """Add campaigns or replace whole rows by id; the last record wins. Return the record count."""
         return self._write_directly(CAMPAIGN_FEED, records, order_col)
@@ -138,27 +150,28 @@ class Store:
         """
         delivery = Delivery(FEEDS[feed_name], raw)
         self.tables.refresh()
-        self.commit([self.prepare(delivery, rewrite=True)], {QUARANTINE: Append(delivery.refused)})
+        self.commit([self.prepare(delivery)], {QUARANTINE: Append(delivery.refused)})
         _log.info("Wrote %d records of %s", delivery.written, feed_name)
         return delivery.written
 
-    def prepare(self, delivery: Delivery, rewrite: bool = False) -> Write:
+    def prepare(self, delivery: Delivery) -> Write:
         """Work out what a delivery's accepted records change, without writing to the store.
 
         A record never replaces a row from a higher `seq`, so deliveries may come in any order.
-        Only the changed rows will be written, which suits the many small deliveries of a stream.
-        With `rewrite` a keyed table is stored merged instead, so that reads after a bulk load stay cheap.
         """
         feed = delivery.feed
         records = delivery.accepted.drop("batch_id", "received_at")
         if feed.key is None:
             return self._append(records, delivery.written)
-        ids, stored = delivery.accepted_ids(), _keyed(self.tables, feed.table).read()
-        replaced = materialize(lookup(stored, ids, feed.key, "left_semi"))
+        ids, table = delivery.accepted_ids(), _keyed(self.tables, feed.table)
+        buckets = table.around(records)
+        replaced = materialize(lookup(buckets.rows, ids, feed.key, "left_semi"))
         winners = _last_records(records.unionByName(replaced), feed.key)
-        result = lookup(stored, ids, feed.key, "left_anti").unionByName(winners)
-        changes = _keyed(self.tables, feed.table).rewrite(result) if rewrite else self._upsert(feed, winners)
-        return Write(winners, replaced, result.drop("seq"), changes)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return lookup(stored, ids, feed.key, "left_anti").unionByName(winners)
+
+        return Write(winners, replaced, merged(table.read()).drop("seq"), buckets.replaced_by(merged(buckets.rows)))
 
     def commit(
         self,
@@ -181,13 +194,12 @@ class Store:
         if feed.key is None:
             self.commit([self._append(rows, count, keep_seq=False)])
         else:
-            self.tables.commit(self._upsert(feed, _without_seq(_last_records(rows, feed.key))))
+            rows = materialize(_without_seq(_last_records(rows, feed.key)))
+            buckets = _keyed(self.tables, feed.table).around(rows)
+            untouched = lookup(buckets.rows, rows.select(feed.key), feed.key, "left_anti")
+            self.tables.commit(buckets.replaced_by(untouched.unionByName(rows)))
         return count
 
-    def _upsert(self, feed: Feed, rows: DataFrame) -> Mapping[str, Change | DataFrame]:
-        has_id = F.col(feed.key).isNotNull()
-        return _keyed(self.tables, feed.table).update(rows.where(has_id), added=rows.where(~has_id))
-
     def _append(self, records: DataFrame, count: int, keep_seq: bool = True) -> Write:
         stored = self.tables.read("lead_events")
         if ids := self.tables.progress(_APPENDED_IDS):

@@ -4,7 +4,8 @@ Overwriting a Parquet folder deletes it first, so a reader can meet half a table
 leaves none. Here every write goes to a new folder, and a small numbered manifest then says which
 folders are current:
 
-    root/leads/000002-1f3a9c0e/part-*.parquet
+    root/report/commit=000001-77b05d21/part-*.parquet
+    root/leads/commit=000002-1f3a9c0e/bucket_of_64=7/part-*.parquet
     root/_manifests/000000000002.json
 
 Readers therefore see all the tables of a commit or none, and nothing is ever deleted. A folder
@@ -17,22 +18,22 @@ import copy
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadloom.operators.joins import stacked
 from leadloom.session import observed, run_together
 from leadloom.sources.files import Folder
 
 _TABLE_NAME = re.compile(r"[^\W_][\w-]*")
-# This many appended folders are merged into one, and so are as many merged ones, which keeps manifests short.
-_MERGED_AT = 64
+# Named like a partition, so that one scan can read and prune the partitions of several commits.
+_COMMIT = "commit"
 
 
 @dataclass(frozen=True)
@@ -53,11 +54,11 @@ class Append:
 
 @dataclass(frozen=True)
 class ReplacePartitions:
-    """Replace the rows whose `column` is one of `values`, even those values that `rows` lacks."""
+    """Replace the rows whose `column` is one of `values`, even those values that `rows` lacks. None replaces all."""
 
     rows: DataFrame
     column: str
-    values: Sequence[Any]
+    values: Collection[Any] | None
 
 
 @dataclass(frozen=True)
@@ -121,25 +122,31 @@ class TableSet:
 
         A retention job may remove them at a time when no writer and no older reader is running.
         """
-        on_disk = [f"{self.root}/{name}/{folder}" for folder in Folder(self.spark, f"{self.root}/{name}").names()]
-        return sorted(set(on_disk) - set(self.folders(name)))
-
-    def read(self, name: str) -> DataFrame:
-        """Read a table. The frame keeps showing this version after later commits."""
+        current, superseded = set(self.folders(name)), []
+        in_part = {folder.rpartition("/")[0] for folder in current} if self.partition_column(name) else set()
+        for folder in self._subfolders(f"{self.root}/{name}"):
+            superseded += self._subfolders(folder) if folder in in_part else [folder]
+        return sorted(set(superseded) - current)
+
+    def partition_column(self, name: str) -> str | None:
+        """Name the column by which a table's partitions can be replaced, if it has one."""
+        return self._manifest["tables"].get(name, {}).get("column")
+
+    def read(self, name: str, partitions: Collection[Any] | None = None) -> DataFrame:
+        """Read a table, or only list and read some of its `partitions`. The frame keeps showing this version."""
         if name not in self:
             raise KeyError(f"No table {name!r} in {self.root}")
         table = self._manifest["tables"][name]
-        schema, parts = StructType.fromJson(table["schema"]), table["parts"]
+        schema, parts = StructType.fromJson(table["schema"]).toNullable(), table["parts"]
+        if partitions is not None:
+            wanted = set(map(str, partitions))
+            parts = [part for part in parts if part["value"] in wanted]
         if not parts:
             return self.spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         reader = self.spark.read.format(table["format"]).schema(schema)
-        if "values" not in parts[0]:
-            return reader.load(self.folders(name)).to(schema.toNullable())
-        pieces = [
-            reader.load(self._location(name, part)).where(F.col(part["column"]).cast("string").isin(part["values"]))
-            for part in parts
-        ]
-        return stacked(pieces).to(schema.toNullable())
+        if "column" in table:
+            reader = reader.option("basePath", f"{self.root}/{name}")
+        return reader.load([self._location(name, part) for part in parts]).to(schema)
 
     def commit(
         self,
@@ -171,6 +178,9 @@ class TableSet:
     def _location(self, name: str, part: dict) -> str:
         return part.get("external") or f"{self.root}/{name}/{part['folder']}"
 
+    def _subfolders(self, folder: str) -> list[str]:
+        return [f"{folder}/{entry}" for entry in Folder(self.spark, folder).names() if not entry.startswith(("_", "."))]
+
     def _apply(self, name: str, change: Change | DataFrame) -> dict:
         """Write one change and return the table's next manifest entry."""
         match change:
@@ -179,30 +189,32 @@ class TableSet:
             case Replace(rows, partition_by, file_format):
                 return _entry(rows.schema, [self._write(name, rows, partition_by, file_format)], file_format)
             case Append(rows):
-                return _entry(rows.schema, self._appended(name, rows))
-            case ReplacePartitions(rows, column, values):
-                replaced = {str(value) for value in values}
-                earlier = [{**part, "values": sorted(set(part["values"]) - replaced)} for part in self._parts(name)]
-                new = {**self._write(name, rows, column), "column": column, "values": sorted(replaced)}
-                return _entry(rows.schema, [part for part in (*earlier, new) if part["values"]])
+                new, (count,) = observed(rows, partial(self._write, name), "count(1)")
+                return _entry(rows.schema, [*self._parts(name), new] if count else self._parts(name))
+            case ReplacePartitions(rows, column, _):
+                return {**_entry(rows.schema, self._replace_partitions(name, change)), "column": column}
             case Declare(schema, path):
                 parts = [{"external": Folder(self.spark, path).uri()}] if path else []
                 return _entry(StructType.fromDDL(schema), parts)
         raise TypeError(f"Not a table change: {change!r}")
 
-    def _appended(self, name: str, rows: DataFrame) -> list[dict]:
-        new, (count,) = observed(rows, partial(self._write, name), "count(1)")
-        parts = [*self._parts(name), {**new, "merges": 0}] if count else self._parts(name)
-        merges = 0
-        while [part.get("merges") for part in parts[-_MERGED_AT:]] == [merges] * _MERGED_AT:
-            folders = [self._location(name, part) for part in parts[-_MERGED_AT:]]
-            merges += 1
-            merged = self._write(name, self.spark.read.schema(rows.schema).parquet(*folders))
-            parts = [*parts[:-_MERGED_AT], {**merged, "merges": merges}]
-        return parts
+    def _replace_partitions(self, name: str, change: ReplacePartitions) -> list[dict]:
+        earlier = [] if change.values is None else self._parts(name)
+        if earlier and self.partition_column(name) != change.column:
+            raise ValueError(f"{name} is not partitioned by {change.column}")
+        folder = self._write(name, change.rows, change.column)["folder"]
+        written = [
+            {"folder": f"{folder}/{entry}", "value": unquote(entry.partition("=")[2])}
+            for entry in Folder(self.spark, f"{self.root}/{name}/{folder}").names()
+            if "=" in entry
+        ]
+        replaced = set(map(str, change.values or ()))
+        if change.values is not None and (strays := {part["value"] for part in written} - replaced):
+            raise ValueError(f"Rows for {name} lie outside the partitions to replace: {sorted(strays)}")
+        return [*(part for part in earlier if part["value"] not in replaced), *written]
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet") -> dict:
-        part = {"folder": f"{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"}
+        part = {"folder": f"{_COMMIT}={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"}
         rows.write.save(self._location(name, part), format=file_format, partitionBy=partition_by)
         return part
 

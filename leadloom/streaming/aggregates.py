@@ -13,8 +13,9 @@ from leadloom.functions.times import HOUR, day_of, shifted
 from leadloom.operators.events import count_of, usable_events
 from leadloom.operators.joins import join_side, lookup, stacked, with_channel
 from leadloom.operators.profiles import purchase_totals, purchases, to_profiles
-from leadloom.session import materialize
-from leadloom.sources.tables import TableSet
+from leadloom.session import materialize, scratch_path
+from leadloom.sources.keyed import ByBucket, ByPeriod, KeyedTable
+from leadloom.sources.tables import Declare, TableSet
 from leadloom.streaming.copies import first_arrivals, new_events
 from leadloom.streaming.job import AggregateJob
 from leadloom.vocabulary import EMAIL_COUNTS, ENGAGEMENT_TYPES
@@ -28,6 +29,7 @@ class HourlyEmailHealth(AggregateJob):
 
     name = "hourly_email_health"
     keys = ("hour_start",)
+    layout = ByPeriod("hour_start", "month")
     schemas = {name: f"hour_start timestamp_ntz, {' bigint, '.join(EMAIL_COUNTS)} bigint, bounce_alert boolean"}
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -46,13 +48,16 @@ class DailyActiveLeads(AggregateJob):
     name = "daily_active_leads"
     output_mode = "append"
     keys = ("event_date", "channel")
+    layout = ByPeriod("event_date", "month")
     schemas = {name: "event_date date, channel string, active_leads bigint"}
 
     def __init__(self, tables: TableSet, campaigns: DataFrame, leads: DataFrame):
         super().__init__(tables)
-        # Joined once here, rather than in every micro-batch.
-        with_id = leads.where("lead_id IS NOT NULL")
-        self._channels = materialize(with_channel(with_id, campaigns).select("lead_id", "channel"))
+        # Joined once here and kept in buckets, of which a micro-batch reads only those of its leads.
+        scratch = TableSet(tables.spark, scratch_path(tables.spark, "lead-channels"))
+        scratch.commit({"channels": Declare("lead_id string, channel string")})
+        self._channels = KeyedTable(scratch, "channels", ["lead_id"], ByBucket("lead_id"))
+        scratch.commit(self._channels.rewrite(with_channel(leads.where("lead_id IS NOT NULL"), campaigns)))
 
     def transform(self, source: DataFrame) -> DataFrame:
         lead_days = usable_events(source, ENGAGEMENT_TYPES).select("lead_id", day_of("event_time").alias("event_date"))
@@ -61,9 +66,10 @@ class DailyActiveLeads(AggregateJob):
     def apply(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
         """Add the batch's newly active leads to the stored counts, looking up the channels of those leads alone."""
         lead_days = materialize(batch)
-        channels = lookup(self._channels, join_side(lead_days.select("lead_id").distinct()), "lead_id", "left_semi")
+        active = join_side(lead_days.select("lead_id").distinct())
+        channels = lookup(self._channels.around(lead_days).rows, active, "lead_id", "left_semi")
         gains = lead_days.join(channels, "lead_id", "left").groupBy(*self.keys).agg(F.count("*").alias("gain"))
-        totals = stacked([self.read(), gains]).groupBy(*self.keys)
+        totals = stacked([self.table.around(lead_days).rows, gains]).groupBy(*self.keys)
         changed = totals.agg(F.expr("sum(gain) + zeroifnull(sum(active_leads)) AS active_leads"))
         super().apply(changed.where("active_leads IS NOT NULL"), progress)
 
@@ -73,6 +79,7 @@ class LiveCustomerTotals(AggregateJob):
 
     name = "customer_totals"
     keys = ("customer_id",)
+    layout = ByBucket("customer_id")
     schemas = {
         name: "customer_id string, first_purchase_at timestamp_ntz, last_purchase_at timestamp_ntz, "
         "frequency bigint, net_amount decimal(28,2)"

@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 from leadloom.jobs.feed_load import LOAD_SCHEMAS, new_deliveries, prepare_load
 from leadloom.operators import kpis
 from leadloom.operators.joins import join_side, lookup, stacked
+from leadloom.session import materialize, observed
 from leadloom.sources.inputs import stream_table
-from leadloom.sources.keyed import KeyedTable
+from leadloom.sources.keyed import ByBucket, KeyedTable
 from leadloom.sources.store import Store, Write
 from leadloom.sources.tables import Change
 from leadloom.streaming.job import StreamJob
 
+# The running sums of a campaign's leads. Deal values from the limit on don't fit the decimal, and are only counted.
+_SUMS = {"leads": "bigint", "won": "bigint", "valued": "bigint", "outsized": "bigint", "exact_sum": "decimal(38,12)"}
+_IS_OUTSIZED = "abs(nanvl(deal_value, 0)) >= 1e15"
+
 
 def stream_feeds(
     spark: SparkSession, folder: str, names: Sequence[str], files_per_batch: int | None = None
@@ -89,31 +94,67 @@ class LiveFunnel(FeedJob):
 class LiveCampaignRoi(FeedJob):
     """Upserts campaign and lead records, and keeps the return of every campaign with an id current.
 
-    A batch recomputes only the campaigns that it changed, or that a changed lead joined or left.
-    Recomputing, unlike adding differences, lets no rounding errors build up.
+    The report holds running sums per campaign, also for campaigns that have leads but no record yet.
+    A batch adds its leads and subtracts those that they replace, so it never scans the stored leads.
+    Revenue is summed as a decimal, which lets no rounding errors build up.
     """
 
     name = "live_campaign_roi"
     feeds = ("campaign_feed", "lead_feed")
+    schemas = {
+        **LOAD_SCHEMAS,
+        name: "campaign_id string, channel string, spend double, revenue double, roi_pct double, is_stored boolean, "
+        + ", ".join(map(" ".join, _SUMS.items())),
+    }
+
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self._report = KeyedTable(self.tables, self.name, ["campaign_id"], ByBucket("campaign_id"))
 
     def reports(self, writes: Mapping[str, Write]) -> Mapping[str, Change | DataFrame]:
         campaigns, leads = writes["campaign_feed"], writes["lead_feed"]
         if not self.report_is_current():
-            return self._report().rewrite(_returns(campaigns.result, leads.result))
-        mentions = stacked(rows.select("campaign_id") for rows in (campaigns.rows, leads.rows, leads.replaced))
-        touched = join_side(mentions.distinct())
-        affected = (lookup(write.result, touched, "campaign_id", "left_semi") for write in (campaigns, leads))
-        return self._report().update(_returns(*affected))
+            return self._report.rewrite(_returns(_entries(campaigns.result, leads.result), leads.result))
+        entries = materialize(stacked([_entries(campaigns.rows, leads.rows), _lead_entries(leads.replaced, sign=-1)]))
+        touched = join_side(entries.select("campaign_id").distinct())
+        before = lookup(self._report.around(entries).rows, touched, "campaign_id", "left_semi")
+        return self._report.update(_returns(stacked([entries, before]), leads.result))
 
     def read(self) -> DataFrame:
         if not self.report_is_current():
-            return _returns(self.store.table("campaigns"), self.store.table("leads"))
-        return self._report().read()
-
-    def _report(self) -> KeyedTable:
-        return KeyedTable(self.tables, self.name, ["campaign_id"])
-
-
-def _returns(campaigns: DataFrame, leads: DataFrame) -> DataFrame:
-    totals = kpis.with_lead_totals(campaigns.where("campaign_id IS NOT NULL"), leads)
-    return kpis.roi_report(totals, best_first=False).drop("name")
+            campaigns = self.store.table("campaigns").where("campaign_id IS NOT NULL")
+            return kpis.roi_report(kpis.with_lead_totals(campaigns, self.store.table("leads")), False).drop("name")
+        shown = "campaign_id", "channel", "spend", "leads", "won", "revenue", "roi_pct"
+        return self._report.read().where("is_stored").select(*shown)
+
+
+def _entries(campaigns: DataFrame, leads: DataFrame) -> DataFrame:
+    described = campaigns.where("campaign_id IS NOT NULL").selectExpr(
+        "campaign_id", "channel", "nanvl(spend, NULL) AS spend", "true AS is_stored", "true AS is_new"
+    )
+    return stacked([described, _lead_entries(leads, sign=1)])
+
+
+def _lead_entries(leads: DataFrame, sign: int) -> DataFrame:
+    terms = {
+        "leads": "int(lead_id IS NOT NULL)",
+        "won": "converted",
+        "valued": "int(nanvl(deal_value, NULL) IS NOT NULL)",
+        "outsized": f"int({_IS_OUTSIZED})",
+        "exact_sum": f"if({_IS_OUTSIZED}, NULL, try_cast(deal_value AS DECIMAL(28, 12)))",
+    }
+    signed = (f"{sign} * {term} AS {name}" for name, term in terms.items())
+    return leads.where("campaign_id IS NOT NULL").selectExpr("campaign_id", *signed)
+
+
+def _returns(entries: DataFrame, all_leads: DataFrame) -> DataFrame:
+    """Add up entries by campaign. `all_leads` is read only if one of these campaigns has an outsized deal."""
+    sums = (F.expr(f"cast(zeroifnull(sum({name})) AS {kind}) AS {name}") for name, kind in _SUMS.items())
+    totals = entries.groupBy("campaign_id").agg(F.expr("max(struct(is_new, is_stored, channel, spend)) latest"), *sums)
+    totals, (outsized,) = observed(totals.select("*", "latest.*"), materialize, "count_if(outsized > 0)")
+    revenue = F.expr("if(valued > 0, double(exact_sum), NULL)")
+    if outsized:
+        rest = all_leads.where(_IS_OUTSIZED).groupBy("campaign_id").agg(F.sum("deal_value").alias("rest"))
+        totals, revenue = totals.join(rest, "campaign_id", "left"), revenue + F.zeroifnull("rest")
+    figures = {"roi_pct": kpis.roi_pct(), "revenue": F.col("revenue"), "spend": F.col("spend")}
+    return totals.withColumn("revenue", revenue).withColumns({name: F.zeroifnull(one) for name, one in figures.items()})

@@ -14,7 +14,7 @@ from leadloom.operators.events import usable_events
 from leadloom.operators.follow_ups import rule_actions, rule_triggers, with_answered
 from leadloom.operators.joins import broadcast_if_small
 from leadloom.session import materialize
-from leadloom.sources.keyed import KeyedTable
+from leadloom.sources.keyed import ByPeriod, KeyedTable
 from leadloom.sources.tables import Append, TableSet
 from leadloom.streaming.job import StreamJob
 
@@ -28,7 +28,8 @@ class OverdueFollowUps(StreamJob):
 
     The clock is the latest event time seen. An alert is raised once the clock has passed a
     trigger's `due_at`, and withdrawn if an action that was in time arrives late. The rules must
-    stay the same for as long as the job keeps its tables.
+    stay the same for as long as the job keeps its tables. Triggers are stored by the `period` in
+    which they fall due, and a batch rewrites only the periods that it changes. A large log wants `day`.
     """
 
     name = "overdue_follow_ups"
@@ -38,11 +39,11 @@ class OverdueFollowUps(StreamJob):
         "actions": "rule_id bigint, lead_id string, slot bigint, first_at timestamp_ntz, last_at timestamp_ntz",
     }
 
-    def __init__(self, tables: TableSet, rules: DataFrame):
+    def __init__(self, tables: TableSet, rules: DataFrame, period: str = "month"):
         super().__init__(tables)
         self._rules = broadcast_if_small(rules)
-        self._alerts = KeyedTable(tables, self.name, _KEYS)
-        self._unanswered = KeyedTable(tables, "unanswered_triggers", _KEYS)
+        self._alerts = KeyedTable(tables, self.name, _KEYS, ByPeriod("due_at", period))
+        self._unanswered = KeyedTable(tables, "unanswered_triggers", _KEYS, ByPeriod("due_at", period))
 
     def transform(self, source: DataFrame) -> DataFrame:
         return usable_events(source).select("lead_id", "event_type", "event_time")
@@ -60,7 +61,7 @@ class OverdueFollowUps(StreamJob):
         since = time_literal(min(earliest, clock_before))
         new_actions = materialize(rule_actions(events, self._rules))
         actions = self.tables.read("actions").where(F.col("last_at") >= since).unionByName(new_actions)
-        waiting = self._unanswered.read().where(F.col("due_at") >= since)
+        waiting = self._unanswered.since(since)
         triggers = (
             waiting.withColumn("known", F.lit(True))
             .unionByName(rule_triggers(events, self._rules).withColumn("known", F.lit(False)))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.session import local_defaults, temporary_defaults
 from leadloom.sources.files import Folder
-from leadloom.sources.keyed import KeyedTable
+from leadloom.sources.keyed import ByBucket, ByPeriod, KeyedTable
 from leadloom.sources.tables import Declare, TableSet
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -92,16 +92,21 @@ class StreamJob(ABC):
 
 
 class AggregateJob(StreamJob):
-    """A streaming aggregation whose changed rows replace those of the table `name`, by `keys`."""
+    """A streaming aggregation whose changed rows replace those of the table `name`, by `keys` and `layout`."""
 
     output_mode = "update"
     keys: tuple[str, ...]
+    layout: ByBucket | ByPeriod
+
+    def __init__(self, tables: TableSet):
+        super().__init__(tables)
+        self.table = KeyedTable(tables, self.name, self.keys, self.layout)
 
     def apply(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
-        self.tables.commit(KeyedTable(self.tables, self.name, self.keys).update(batch), progress)
+        self.tables.commit(self.table.update(batch), progress)
 
     def read(self) -> DataFrame:
-        return KeyedTable(self.tables, self.name, self.keys).read()
+        return self.table.read()
 
 
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:

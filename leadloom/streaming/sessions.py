@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.times import MINUTE, shifted, time_literal
 from leadloom.operators.sessions import event_spans, merge_sessions
-from leadloom.operators.upserts import without_keys
 from leadloom.session import materialize
-from leadloom.sources.keyed import KeyedTable
+from leadloom.sources.keyed import ByPeriod, KeyedTable
 from leadloom.sources.tables import TableSet
 from leadloom.streaming.copies import new_events
 from leadloom.streaming.job import StreamJob
@@ -26,7 +25,8 @@ class LeadSessions(StreamJob):
 
     Spark's session windows need a watermark, or else emit every session in every batch. Here a
     batch is merged with just the stored sessions near its events, so a late event can still
-    extend a session or join two, and only those sessions are written.
+    extend a session or join two. Sessions are stored by the `period` in which they end, and a batch
+    rewrites only the periods that it changes. A large log wants `day`.
     """
 
     name = "sessions"
@@ -34,10 +34,10 @@ class LeadSessions(StreamJob):
         name: "lead_id string, session_start timestamp_ntz, session_end timestamp_ntz, events bigint, has_form boolean"
     }
 
-    def __init__(self, tables: TableSet, idle_minutes: int = 30):
+    def __init__(self, tables: TableSet, idle_minutes: int = 30, period: str = "month"):
         super().__init__(tables)
         self._idle_minutes = idle_minutes
-        self._sessions = KeyedTable(tables, self.name, _KEYS)
+        self._sessions = KeyedTable(tables, self.name, _KEYS, ByPeriod("session_end", period))
 
     def transform(self, source: DataFrame) -> DataFrame:
         return event_spans(new_events(source, ENGAGEMENT_TYPES))
@@ -45,8 +45,8 @@ class LeadSessions(StreamJob):
     def apply(self, batch: DataFrame, progress: Mapping[str, Any]) -> None:
         arrived = materialize(batch)
         nearby = materialize(self._stored_near(arrived))
-        merged = materialize(merge_sessions(arrived.unionByName(nearby), self._idle_minutes))
-        self.tables.commit(self._sessions.update(merged, removed=without_keys(nearby, merged, _KEYS)), progress)
+        merged = merge_sessions(arrived.unionByName(nearby), self._idle_minutes)
+        self.tables.commit(self._sessions.update(merged, removed=nearby), progress)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
@@ -59,8 +59,7 @@ class LeadSessions(StreamJob):
         reach = arrived.groupBy("lead_id").agg(
             shifted(F.min("session_start"), -idle).alias("since"), shifted(F.max("session_end"), idle).alias("until")
         )
-        # The constant bound lets the scan skip the files of older batches.
-        recent = self.read().where(F.col("session_end") >= shifted(time_literal(earliest), -idle))
+        recent = self._sessions.since(shifted(time_literal(earliest), -idle))
         return (
             recent.join(reach, "lead_id")
             .where("session_end >= since AND session_start <= until")

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadloom.sources.feeds import LEAD_FEED, Delivery
+from leadloom.sources.keyed import BUCKETS_SETTING
 from leadloom.sources.store import QUARANTINE, Store
 from tests.builders import NAN, event_rows, feed_rows, frame
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, settings
 
 CAMPAIGN = {"campaign_id": "C1", "name": "Alpha", "channel": "email"}
 LEAD = {"lead_id": "L1", "campaign_id": "C1", "created_at": "2024-01-05"}
@@ -102,7 +103,7 @@ def test_a_feed_is_refused_by_batch_and_a_late_batch_never_wins(spark, store):
     ]
 
 
-def test_a_direct_write_follows_updates_that_a_stream_left_unmerged(spark, store):
+def test_a_direct_write_follows_what_a_stream_wrote(spark, store):
     records = feed_rows([{**LEAD, "stage": "mql"}, {**LEAD, "lead_id": "L2"}, {**LEAD, "lead_id": None}])
     store.commit([store.prepare(Delivery(LEAD_FEED, frame(spark, "lead_feed", records)))])
     store.upsert_leads([{**LEAD, "stage": "won"}])
@@ -135,12 +136,31 @@ def test_extreme_numbers_are_cut_exactly_or_stored_as_null(spark):
     ]
 
 
-def test_an_upsert_of_one_record_writes_one_row(spark, store, tmp_path):
-    store.upsert_leads([{**LEAD, "lead_id": f"L{number}"} for number in range(50)])
-    before = set(tmp_path.rglob("*.parquet"))
+def test_an_upsert_of_one_record_reads_and_rewrites_one_bucket(spark, store, tmp_path):
+    with settings(spark, {BUCKETS_SETTING: "10"}):
+        store.upsert_leads([{**LEAD, "lead_id": f"L{number}"} for number in range(200)])
+    buckets, files = store.tables.folders("leads"), set(tmp_path.rglob("*.parquet"))
     store.upsert_leads([{**LEAD, "stage": "won"}])
-    assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before) == 1
-    assert rows_of(store.table("leads").groupBy("stage").count()) == [("new", 49), ("won", 1)]
+    assert len(buckets) == 10 and len(set(buckets) - set(store.tables.folders("leads"))) == 1
+    assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - files) < 40
+
+    write = store.prepare(Delivery(LEAD_FEED, frame(spark, "lead_feed", feed_rows([{**LEAD, "lead_id": "L2"}]))))
+    assert "InMemoryFileIndex(1 paths)" in plan_of(write.changes["leads"].rows)
+    assert "InMemoryFileIndex(10 paths)" in plan_of(store.table("leads"))
+    assert len([file for file in write.changes["leads"].rows.inputFiles() if "/leads/" in file]) == 1
+    assert rows_of(store.table("leads").groupBy("stage").count()) == [("new", 199), ("won", 1)]
+
+
+def test_compacting_resizes_the_buckets_and_spreads_null_ids_and_keeps_every_row(spark, store):
+    with settings(spark, {BUCKETS_SETTING: "2"}):
+        store.upsert_leads([{**LEAD, "lead_id": None, "deal_value": number} for number in range(60)])
+    for _ in range(2):
+        store.append_events([EVENT])
+    before = {name: rows_of(rows) for name, rows in store.snapshot().items()}
+    with settings(spark, {BUCKETS_SETTING: "5"}):
+        store.compact()
+    assert [len(store.tables.folders(name)) for name in ("leads", "lead_events")] == [5, 1]
+    assert {name: rows_of(rows) for name, rows in store.snapshot().items()} == before
 
 
 def test_an_open_store_sees_and_builds_on_what_another_handle_wrote(spark, store, tmp_path):

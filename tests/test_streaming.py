@@ -209,6 +209,19 @@ def test_a_live_report_takes_in_what_was_written_while_its_stream_was_stopped(sp
     assert stream(lead("L3", "A"), seq=2).groupBy().sum(column).first()[0] == 3
 
 
+def test_a_replaced_deal_leaves_no_trace_in_the_live_revenue(spark, tmp_path):
+    def stream(seq, **values):
+        leads = [{"lead_id": key, "campaign_id": "A", "created_at": "", "deal_value": values[key]} for key in values]
+        landing = write_tables(tmp_path / "in", {"campaign_feed": [], "lead_feed": feed_rows(leads, first_seq=seq)})
+        return job.catch_up(stream_feeds(spark, landing, job.feeds)).first().revenue
+
+    store = Store(spark, str(tmp_path / "store"))
+    store.upsert_campaigns([{"campaign_id": "A", "name": "A", "channel": "seo"}])
+    job = LiveCampaignRoi(store)
+    assert stream(1, small=0.1, large=9e14, outsized=1e300) == 1e300
+    assert stream(4, large=0, outsized=None) == 0.1
+
+
 @pytest.mark.parametrize("order", [("load", "stream"), ("stream", "load")])
 def test_loading_and_streaming_one_feed_store_each_record_once(spark, tmp_path, order):
     store = Store(spark, str(tmp_path / "store"))

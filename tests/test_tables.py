@@ -1,5 +1,6 @@
 """Publishing tables."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -7,10 +8,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from leadloom.sources.keyed import KeyedTable
+from leadloom.functions.times import time_literal
+from leadloom.sources.keyed import BUCKETS_SETTING, ByBucket, ByPeriod, KeyedTable
 from leadloom.sources.tables import Append, Declare, Replace, ReplacePartitions, TableSet
 from tests.builders import frame
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, settings
 
 
 def test_a_reader_keeps_its_version_while_a_new_one_is_published(spark, tmp_path):
@@ -46,13 +48,12 @@ def test_appending_keeps_earlier_files_and_replacing_only_supersedes_them(spark,
     assert tables.superseded_folders("t") == appended and all(Path(folder).is_dir() for folder in appended)
 
 
-def test_empty_appends_add_no_folder_and_many_appends_are_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("leadloom.sources.tables._MERGED_AT", 3)
+def test_empty_appends_add_no_folder(spark, tmp_path):
     tables = TableSet(spark, tmp_path)
-    for number in range(10):
+    for number in range(3):
         tables.commit({"t": Append(spark.range(number, number + 1)), "none": Append(spark.range(5).where("id < 0"))})
-    assert rows_of(tables.read("t")) == [(number,) for number in range(10)]
-    assert (len(tables.folders("t")), tables.folders("none")) == (2, [])
+    assert rows_of(tables.read("t")) == [(number,) for number in range(3)]
+    assert (len(tables.folders("t")), tables.folders("none")) == (3, [])
 
 
 def test_replacing_partitions_leaves_the_others(spark, tmp_path):
@@ -63,6 +64,9 @@ def test_replacing_partitions_leaves_the_others(spark, tmp_path):
     )
     tables.commit({"t": ReplacePartitions(frame(spark, "day date, v string", [(days[1], "new")]), "day", days[1:])})
     assert rows_of(TableSet(spark, tmp_path).read("t")) == [(days[0], "old"), (days[1], "new")]
+    assert [Path(folder).name for folder in tables.superseded_folders("t")] == ["day=2024-01-02", "day=2024-01-03"]
+    with pytest.raises(ValueError, match="outside the partitions"):
+        tables.commit({"t": ReplacePartitions(tables.read("t"), "day", days[:1])})
 
 
 def test_a_partitioned_table_keeps_its_column_order(spark, tmp_path):
@@ -76,17 +80,27 @@ def test_a_table_name_cannot_leave_the_folder(spark, tmp_path, name):
         TableSet(spark, tmp_path).commit({name: spark.range(1)})
 
 
-def test_a_keyed_table_acts_like_a_dictionary_across_folds(spark, tmp_path):
+def test_a_keyed_table_acts_like_a_dictionary_whatever_the_bucket_setting_becomes(spark, tmp_path):
     schema, expected = "k string, v bigint", {"a": 0, None: 0}
     tables = TableSet(spark, tmp_path).commit({"t": frame(spark, schema, list(expected.items()))})
-    table = KeyedTable(tables, "t", ["k"], fold_after=2)
-    for step, (written, removed) in enumerate(
-        [(["b", None], ["a"]), (["a", "b"], []), (["c"], [None]), ([None], ["c"]), ([], ["b"])], 1
-    ):
-        rows, keys = frame(spark, schema, [(k, step) for k in written]), frame(
-            spark, "k string", [(k,) for k in removed]
-        )
-        tables.commit(table.update(rows, keys))
+    table = KeyedTable(tables, "t", ["k"], ByBucket("k"))
+    steps = [(["b", None], ["a"]), (["a", "b"], []), (["c"], [None]), ([None], ["c"]), ([], ["b"]), ([], [])]
+    for step, (written, removed) in enumerate(steps, 1):
+        rows = frame(spark, schema, [(k, step) for k in written])
+        with settings(spark, {BUCKETS_SETTING: str(3 + step)}):
+            tables.commit(table.update(rows, frame(spark, "k string", [(k,) for k in removed])))
         expected = {k: v for k, v in expected.items() if k not in removed} | dict.fromkeys(written, step)
         assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected.items(), key=str)
-        assert len(tables.folders("t_updates")) <= 2
+    assert tables.partition_column("t") == "bucket_of_4"
+
+
+def test_a_table_by_period_reads_and_rewrites_only_the_periods_concerned(spark, tmp_path):
+    schema, days = "day date, v string", [date(2024, month, 15) for month in (1, 2, 3)]
+    tables = TableSet(spark, tmp_path).commit({"t": Declare(schema)})
+    table = KeyedTable(tables, "t", ["day"], ByPeriod("day", "month"))
+    before = tables.commit(table.update(frame(spark, schema, [(day, "old") for day in days]))).folders("t")
+    after = tables.commit(table.update(frame(spark, schema, [(days[2], "new")]))).folders("t")
+    assert before[:2] == after[:2] and before[2] != after[2]
+    recent = table.since(time_literal(days[1]))
+    assert rows_of(recent) == [(days[1], "old"), (days[2], "new")]
+    assert re.search(r"PartitionFilters: \[[^\]]*month_of_day#\d+ >= 2024-02-01", plan_of(recent))
