@@ -35,8 +35,6 @@ def _checked(feed: str) -> str:
                    CASE WHEN p IS NULL THEN 'not_an_object'
                         WHEN missing_key IS NOT NULL THEN 'missing_key'
                         WHEN feed = 'lead_feed' AND json_exists(p, '$.converted') AND {_CONVERTED} IS NULL
-                             AND json_type(p, '$.converted') != 'DOUBLE'
-                             AND regexp_full_match(p ->> 'converted', '[+-]?[0-9]+') IS NOT TRUE
                             THEN 'bad_converted'
                    END AS reason
             FROM (SELECT *, {json_object("payload")} AS p FROM {feed})

@@ -127,13 +127,14 @@ def test_a_good_record_with_something_after_it_refuses_its_batch(spark, tail):
     assert delivery.written == 0 and rows_of(delivery.refused, "reason") == [(None,), ("not_an_object",)]
 
 
-def test_extreme_numbers_are_cut_exactly_or_stored_as_null(spark):
-    values = ["1e30", "0.99999999999999999999", "-1.5e1", '"99999999999999999999"', "true"]
-    records = [f'{json.dumps(LEAD)[:-1]}, "converted": {value}, "deal_value": "1e999"}}' for value in values]
-    accepted = Delivery(LEAD_FEED, frame(spark, "lead_feed", feed_rows(records))).accepted
-    assert rows_of(accepted, "seq", "converted", "deal_value") == [
-        (1, None, None), (2, 0, None), (3, -15, None), (4, None, None), (5, 1, None)
+def test_extreme_flags_are_cut_exactly_or_refused_and_extreme_money_is_null(spark):
+    values = ["1e30", "0.99999999999999999999", "-1.5e1", '"99999999999999999999"', "true", str(2**63), str(-(2**63))]
+    batches = [[f'{json.dumps(LEAD)[:-1]}, "converted": {value}, "deal_value": "1e999"}}'] for value in values]
+    delivery = Delivery(LEAD_FEED, frame(spark, "lead_feed", feed_rows(*batches)))
+    assert rows_of(delivery.accepted, "seq", "converted", "deal_value") == [
+        (2, 0, None), (3, -15, None), (5, 1, None), (7, -(2**63), None)
     ]
+    assert rows_of(delivery.refused, "seq", "reason") == [(seq, "bad_converted") for seq in (1, 4, 6)]
 
 
 def test_an_upsert_of_one_record_reads_and_rewrites_one_bucket(spark, store, tmp_path):
