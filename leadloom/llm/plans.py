@@ -12,7 +12,9 @@ from itertools import cycle, islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.llm.jaccard import JaccardSettings, jaccard_groups
 from leadloom.llm.licenses import license_notices
+from leadloom.llm.merkle import audit, build_manifest
 from leadloom.llm.mixing import Mix, mix_sources
 from leadloom.llm.packing import pack_pieces
 from leadloom.llm.passages import repeated_passages
@@ -24,6 +26,8 @@ from leadloom.llm.tokens import token_pieces
 from leadloom.llm.top_k import quantized, top_inner_products
 from leadloom.llm.toxicity import fit_toxicity_model, with_toxicity
 from leadloom.llm.urls import UrlRule, fit_url_model, judge_urls, starter_urls
+from leadloom.llm.whitening import fit_whitening, identity_error, with_exact_deviation, with_whitened
+from leadloom.session import stage
 from leadloom.sources.inputs import table_path
 
 SHINGLE_WORDS = 4
@@ -33,6 +37,8 @@ SEQUENCE_TOKENS = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (5, 2, 1)
+CLOSE_COPIES = JaccardSettings(shingle_words=3, min_similarity=0.9)
+WHITENED_COMPONENTS = 32
 URL_RULES = (
     UrlRule("allow", "com"),
     UrlRule("block", "example.com", "/en/"),
@@ -76,6 +82,29 @@ def training_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def audit_report(sealed: DataFrame, found: DataFrame) -> DataFrame:
+    """Make the manifest of one version of a corpus and check another against it, with a digest for each proof."""
+    siblings = "array_join(transform(proof, step -> lower(hex(step.before || step.after))), '')"
+    return audit(found, build_manifest(sealed)).selectExpr(
+        "doc_id", "leaf", "subroot", "root", f"sha2({siblings}, 256) AS proof_sha256", "folded_root", "verified"
+    )
+
+
+def whitening_report(vectors: DataFrame) -> DataFrame:
+    """Whiten integer `vector`s, giving a row per `vec_id` and component with the figures that vouch for the fit."""
+    model = fit_whitening(vectors, WHITENED_COMPONENTS, "vector")
+    whitened = stage(with_whitened(with_exact_deviation(vectors, "vector"), model, "vector").drop("vector"), "whitened")
+    return whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)").select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.lit(model.moments.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near copies."""
     groups = near_duplicate_groups(read_input(spark, folder), SHINGLE_WORDS, MAX_DIFFERING_BITS)
@@ -139,3 +168,8 @@ def duplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's size and target."""
     return training_mix(read_input(spark, folder)).usage()
+
+
+def overlap_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of 3-word shingles, the documents that share nine tenths of them, and its group."""
+    return jaccard_groups(read_input(spark, folder), CLOSE_COPIES)
