@@ -172,7 +172,7 @@ def _entries(texts: DataFrame, rows: DataFrame, settings: JaccardSettings) -> Da
     keys, facts = ["doc_id", "text_hash"], ["row", "size", "copies", "first_id"]
     theirs = lookup(texts, join_side(rows.select(*keys, *facts)), keys, "inner", nulls_match=True)
     schema = f"{' long, '.join(facts)} long, columns array<long>"
-    return map_in_slices(theirs.select(*facts, "text"), with_columns, schema, _TEXTS_AT_ONCE)
+    return map_in_slices(theirs.select(*facts, "text").dropDuplicates(["row"]), with_columns, schema, _TEXTS_AT_ONCE)
 
 
 def _shared_columns(entries: DataFrame, settings: JaccardSettings) -> DataFrame:
