@@ -24,7 +24,7 @@ from leadloom.llm.expressions import TEXT, furthest_ends, let, matches, replace_
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "national_id", "bank_account", "secret")
 
-_CONTEXT_CHARACTERS = 32
+_CONTEXT_CHARACTERS = 64
 _SCORE_STEPS = 20
 # A missed span costs this many needless redactions.
 _COST_OF_A_MISS = 3
@@ -40,6 +40,9 @@ class Generator:
     lead: str = ""
 
 
+# An equals sign or a colon, or else "is" or "was" before a word with a digit.
+_ASSIGNMENT = r"""(?:[=:] ?| (?:is|was) (?=["']?[^\s"',;/=:\d]*+\d))["']?"""
+
 GENERATORS = (
     Generator("email", r"(?:\G|(?<![\w.%+-]))[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", is_base=True),
     Generator("ip", r"\d(?<!\d\d)\d*+(?:\.\d++){3}", is_base=True),
@@ -52,7 +55,7 @@ GENERATORS = (
     Generator("national_id", r"\d(?<!\d\d)\d\d[ -]?\d\d[ -]?\d{4}(?!\d)"),
     Generator("bank_account", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]{4}){3,7}+(?: ?\d{1,3})?(?!\w)"),
     Generator("secret", r"(?<![\w-])(?=[\w-]{16})(?=[a-z_-]*+[A-Z\d])[\w-]++"),
-    Generator("secret", r"""[^\s"',;/=:]{6,}+""", lead=r"""[=:] ?["']?"""),
+    Generator("secret", r"""[^\s"',;/=:]{6,}+""", lead=_ASSIGNMENT),
 )
 
 # What a candidate of a kind must satisfy to be well formed, given its text `found` and its `digits`.
@@ -63,14 +66,15 @@ _CHECKS = {
 }
 
 # Words that announce each kind of personal data, and words that announce harmless numbers and codes.
+_PASSWORD_CUES = "password|passwd|pwd|passphrase|passcode|passwort"
 _CUES = {
     "email": "e-?mail|write|contact",
     "ip": "ip|ipv6|address|host|client",
     "card": "card|visa|mastercard|amex|carte|karte|tarjeta",
-    "phone": "phone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono",
-    "national_id": "ssn|social security|tax id",
+    "phone": "(?:tele)?phones?|tel|call|dial|mobile|cell|fax|hotline|telefon|téléphone|teléfono",
+    "national_id": "ssns?|social security|tax id",
     "bank_account": "iban|account|konto|compte|cuenta",
-    "secret": "password|passwd|pwd|passwort|secret|token|key|bearer",
+    "secret": f"{_PASSWORD_CUES}|secret|token|key|bearer",
 }
 _HARMLESS_CUES = "order|invoice|isbn|sku|serial|part|tracking|ref|version|build|commit|sha|checksum|total|timestamp"
 
@@ -79,8 +83,11 @@ def _has(text: str, pattern: str) -> str:
     return f"int({text} RLIKE {sql_text(pattern)})"
 
 
-def _announced(cues: str) -> str:
-    return _has("before", rf"(?iu)(?<!\p{{L}})(?:{cues})(?!\p{{L}})")
+def _words_since(cues: str) -> str:
+    """Count the words between the last cue and the candidate. Numbers don't count, so a cue reaches along a list."""
+    cue = sql_text(rf"(?iu)(?<!\p{{L}})(?:{cues})(?!\p{{L}})")
+    words = rf"regexp_count(element_at(split(before, {cue}), -1), r'\p{{L}}+')"
+    return f"if(before RLIKE {cue}, {words}, {_CONTEXT_CHARACTERS})"
 
 
 def _features(kind: str) -> dict[str, str]:
@@ -98,8 +105,10 @@ def _features(kind: str) -> dict[str, str]:
         "bracketed": _has("found", r"[\[(]\w+[\])]"),
         "international": _has("found", r"^\+"),
         "key_prefix": _has("found", r"^(?:AKIA|ASIA|AIza|gh[pos]_|[sp]k[_-]|xox[bp]-)"),
-        "announced": _announced(_CUES[kind]),
-        "announced_harmless": _announced(_HARMLESS_CUES),
+        "wordlike": _has("found", r"\A[\p{L}_.()!?-]{1,24}\z"),
+        "since_cue": _words_since(_CUES[kind]),
+        "since_password_cue": _words_since(_PASSWORD_CUES) if kind == "secret" else str(_CONTEXT_CHARACTERS),
+        "since_harmless_cue": _words_since(_HARMLESS_CUES),
         "assigned": _has("before", r"""[=:] ?["']?\z"""),
         "continues_left": _has("before", r"(?:\w|\d[.,-]|/)\z"),
         "continues_right": _has("after", r"^(?:\w|[.,-]\d|/)"),
@@ -117,19 +126,21 @@ class SpanModel:
 def fit_span_model(examples: DataFrame, max_candidates: int = 50_000) -> SpanModel:
     """Learn from texts whose personal data is marked in `spans`, structs of `kind`, `start` and `end`.
 
-    A candidate is right if it equals a marked span. The trees are fitted on at most `max_candidates`
-    from three quarters of the texts. The thresholds are set on all candidates of the other quarter,
-    and are 0.5 for a kind that has none.
+    A candidate is right if it equals a marked span. The thresholds are set on all candidates of the
+    texts whose boolean `calibrates` is true, or of a quarter of the texts without that column, and are
+    0.5 for a kind that has none. The trees are fitted on at most `max_candidates` of the other texts.
     """
+    if "calibrates" not in examples.columns:
+        examples = examples.withColumn("calibrates", F.expr("pmod(xxhash64(text), 4) = 0"))
     same = " AND ".join(f"span.{field} = candidate.{field}" for field in ("kind", "start", "end"))
-    candidates = examples.selectExpr("xxhash64(text) AS draw", "spans", f"explode({_candidates()}) AS candidate")
+    candidates = examples.selectExpr("xxhash64(text) draw", "calibrates", "spans", f"explode({_candidates()}) candidate")
     candidates = candidates.withColumn("label", F.expr(f"int(coalesce(exists(spans, span -> {same}), false))"))
     names = [f"candidate.features.{name}" for name in _features(KINDS[0])]
-    sample = candidates.where("pmod(draw, 4) > 0").orderBy("draw", "candidate").limit(max_candidates)
+    sample = candidates.where("calibrates IS NOT TRUE").orderBy("draw", "candidate").limit(max_candidates)
     table = np.array(sample.select("label", *names).collect(), np.int64).reshape(-1, len(names) + 1)
     probability = boosted_trees_sql(table[:, 1:], table[:, 0], names)
 
-    held_out = candidates.where("pmod(draw, 4) = 0")
+    held_out = candidates.where("calibrates")
     tallies = held_out.groupBy("candidate.kind", F.expr(f"floor({_SCORE_STEPS} * {probability})"), "label").count()
     tallies = tallies.collect()
     return SpanModel(probability, {kind: _threshold([row[1:] for row in tallies if row[0] == kind]) for kind in KINDS})
@@ -176,18 +187,22 @@ def _proposals(generator: Generator) -> str:
     """List one generator's candidates. The lengths of its matches and of the gaps between them give their places."""
     pattern = generator.lead + generator.pattern
     features = ", ".join(f"{value} AS {name}" for name, value in _features(generator.kind).items())
+    # A match has two characters or more, so this many earlier ones fill the context.
+    back = _CONTEXT_CHARACTERS // 2
+    earlier = f"array_join(slice(tails, greatest(nth - {back}, 0) + 1, least(nth, {back})), '')"
     candidate = let(
         f"struct('{generator.kind}' AS kind, ends[nth] - length(found) AS start, ends[nth] AS end,"
         f" {generator.is_base} AND features.well_formed = 1 AS is_base, features AS features)",
         found=f"regexp_replace(hit, {sql_text('^' + generator.lead)}, '')",
         digits="regexp_replace(found, '[^0-9]', '')",
-        before=f"right(gaps[nth], {_CONTEXT_CHARACTERS}) || left(hit, length(hit) - length(found))",
-        after="left(gaps[nth + 1], 2)",
+        before=f"right({earlier} || gaps[nth], {_CONTEXT_CHARACTERS}) || left(hit, length(hit) - length(found))",
+        after="left(left(gaps[nth + 1], 2) || coalesce(get(hits, nth + 1), ''), 2)",
         features=f"struct({features})",
     )
     placed = let(
         f"transform(hits, (hit, nth) -> {candidate})",
         gaps=f"split(text, {sql_text(pattern)})",
+        tails=f"transform(hits, (hit, nth) -> right(gaps[nth] || hit, {_CONTEXT_CHARACTERS}))",
         ends=running("transform(hits, (hit, nth) -> length(gaps[nth]) + length(hit))"),
     )
     return let(f"if(size(hits) = 0, array(), {placed})", hits=matches(TEXT, pattern))

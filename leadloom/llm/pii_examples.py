@@ -2,6 +2,8 @@
 
 Every value is made up from a mask, in which `#` is a digit, `?` a small letter, `^` a capital, `%`
 a hexadecimal digit, `&` a capital or digit, `*` any letter or digit, and `!` a Luhn check digit.
+Values are set, alone or in lists, into phrases amid ordinary sentences. Every fourth phrase is kept
+from training, so that the thresholds are calibrated on wordings that the trees never saw.
 """
 
 from __future__ import annotations
@@ -31,9 +33,36 @@ class _Case:
     masks: tuple[str, ...]
 
 
-_PLAIN = ("{}", "{},", "({})", "{}.")
-_HARMLESS = ("order {}", "Invoice no. {}", "ISBN {}", "serial: {}", "tracking number {}", "ref={}", "total {}")
+def _phrases(text: str) -> tuple[str, ...]:
+    return tuple(text.split("|"))
+
+
+_PLAIN = _phrases("{}|{},|({})|it is {}|{}.|see {} and {}|here: {}|we have {}")
+_HARMLESS = _phrases(
+    "order {}|Invoice no. {}|ISBN {}|your order number is {}|serial: {}|tracking number {}|ref={}|part {} or {}"
+    "|total {}|call about order {}|SKU {}, {}|phone us with invoice {}|timestamp {}"
+)
+_CALLS = _phrases(
+    "call {}|Phone: {}|mobile number {}|dial {}|call {} or {}|call me on {}|fax {}, {}|my cell is {}"
+    "|phones {}, {} and {}|to order, call {}|telephone us at {} or {}|hotline {} or {}"
+)
+_IDENTITIES = _phrases(
+    "SSN: {}|social security number {}|SSN {}, {}|tax id {}|the SSN on file is {}|SSNs {}, {} and {}|ssn={}"
+    "|social security no. {} or {}"
+)
+_KEYS = _phrases("""token = "{}"|api_key: {}|secret='{}'|access token: {}|the key is {}|SECRET_KEY={}|key="{}"|token={}""")
+_PASSWORDS = _phrases(
+    "password={}|my password is {}|Password: {}|the passphrase was {}|pwd='{}'|the old password was {}"
+    '|DB_PASSWORD = "{}"|passcode: {}'
+)
+# Prose and code in which a word that could announce a secret announces none.
+_TALK = _phrases(
+    "the key point: {}|primary key: {}|the secret of it all: {}|a key lesson: {}|sort key = {}|token = {}|key={}"
+    '|next token: {}|note: {}|name={}|title="{}"|foreign key: {}|password rules are simple: {}|one secret: {}'
+)
+_WORDS = ("????????", "^??????", "^???????-^?????????", "????????_??", "????????????", "?????.????()", "??????.")
 _CODES = ("%" * 18, "%" * 32, "%" * 40, "*" * 24, "&" * 20, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")
+_WEAK_SECRETS = ("****#*****", "??????##", "??????#??????", "^????####", "?#??#???")
 _CASES = (
     # Formats that speak for themselves.
     _Case("email", (*_PLAIN, "mail {}"), ("?????.##@?????.example", "???? [at] ????? [dot] test", "???(at)????.test")),
@@ -44,18 +73,29 @@ _CASES = (
     _Case("bank_account", (*_PLAIN, "IBAN {}"), ("DE## #### #### #### #### ##", "GB##^^^^##############")),
     _Case("secret", (*_PLAIN, "key {}"), ("AKIA" + "&" * 16, "AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk_" + "*" * 24)),
     # Formats that are personal only where the words before them say so.
-    _Case("phone", ("call {}", "Phone: {}", "mobile number {}"), ("##########", "0### #######", "###.###.####")),
-    _Case("national_id", ("SSN: {}", "social security number {}"), ("#########", "### ## ####")),
-    _Case("secret", ("password={}", 'token = "{}"', "api_key: {}", "secret='{}'"), (*_CODES, "*" * 10, "??????##")),
+    _Case("phone", _CALLS, ("##########", "##########", "0### #######", "###.###.####")),
+    _Case("national_id", _IDENTITIES, ("#########", "#########", "### ## ####")),
+    _Case("secret", _KEYS, (*_CODES, *_WEAK_SECRETS[:2])),
+    _Case("secret", _PASSWORDS, (*_WEAK_SECRETS, *_CODES[:2])),
+    _Case("secret", _phrases("password={}|pwd='{}'|passwd={}|PASSWORD=\"{}\""), ("????????", "^??????")),
     _Case(None, _PLAIN, tuple("#" * digits for digits in range(9, 20))),
+    _Case(None, _PLAIN, ("#" * 9, "#" * 10)),
     _Case(None, _HARMLESS, ("#" * 10, "#" * 13, "###-###-####", "###-##-####", "^^" + "#" * 14, "####-####-####-####")),
-    _Case(None, (*_PLAIN, "commit {}", "checksum: {}", 'id="{}"', "/files/{}/"), _CODES),
+    _Case(None, (*_PLAIN, "commit {}", "checksum: {}", 'id="{}"', "sha {}", "/files/{}/"), _CODES),
     # Dates, times, amounts, versions and plain words.
     _Case(None, _PLAIN, ("20##-0#-1#", "1#:##:##", "### ### ###", "#.#########", "19##-20##", "+#.## ##", "##")),
     _Case(None, (*_PLAIN, "version {}", "build {}"), ("1#.#.9###.##", "3##.4##.###.###")),
-    _Case(None, ("note: {}", "name={}", 'title="{}"'), ("????????", "^??????", "^???????-^?????????", "######")),
+    _Case(None, _TALK, _WORDS),
+    _Case(None, _TALK, _WORDS[3:]),
+    _Case(None, _phrases("the model is {}|room: {}|name={}|it was {}|user: {}"), (*_WEAK_SECRETS[1:], "######")),
     _Case(None, (*_PLAIN, "the key {}"), ("^" * 16, "^" * 20, "^" * 26, "^" + "?" * 15, "^" + "?" * 22)),
 )
+# What comes before a phrase. Some openings hold a cue that is too far off to mean anything.
+_OPENINGS = _phrases(
+    "||Thanks for writing. |As we agreed last week, |The meeting ran late.\n|# settings\n|Dear all, "
+    "|Our call ran long and nobody took any notes of it. |The key to a good loaf is a very hot oven. "
+    "|In order to be on the safe side this time, "
+)
 
 
 def starter_examples(spark: SparkSession, per_case: int = 120, seed: int = 0) -> DataFrame:
@@ -63,12 +103,17 @@ def starter_examples(spark: SparkSession, per_case: int = 120, seed: int = 0) ->
     draw = random.Random(seed)
     rows = []
     for case in _CASES:
-        for _ in range(per_case):
-            before, after = f"{_filled('?' * draw.randint(2, 9), draw)} {draw.choice(case.phrases)} and".split("{}")
-            value = _filled(draw.choice(case.masks), draw)
-            span = {"kind": case.kind, "start": len(before), "end": len(before) + len(value)}
-            rows.append({"text": before + value + after, "spans": [span] if case.kind else []})
-    return constant_table(spark, rows, "text string, spans array<struct<kind string, start int, end int>>")
+        for number in range(per_case):
+            wording = number % len(case.phrases)
+            text, *gaps = (draw.choice(_OPENINGS) + case.phrases[wording] + draw.choice(("", " and"))).split("{}")
+            mask, spans = draw.choice(case.masks), []
+            for gap in gaps:
+                value = _filled(mask, draw)
+                spans.append({"kind": case.kind, "start": len(text), "end": len(text) + len(value)})
+                text += value + gap
+            rows.append({"text": text, "spans": spans if case.kind else [], "calibrates": wording % 4 == 3})
+    schema = "text string, spans array<struct<kind string, start int, end int>>, calibrates boolean"
+    return constant_table(spark, rows, schema)
 
 
 def _filled(mask: str, draw: random.Random) -> str:

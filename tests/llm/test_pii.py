@@ -67,9 +67,14 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
         'use token = "0123456789abcdef0123456789abcdef" here': 'use token = "[SECRET]" here',
         "SSN 000-12-3456": "SSN [NATIONAL_ID]",
         "4111111111111111@pay.example": "[EMAIL]",
+        "SSN 123456789, 234567891": "SSN [NATIONAL_ID], [NATIONAL_ID]",
+        "call 2025550100 or 2025550101": "call [PHONE] or [PHONE]",
+        "My password is hunter2secret": "My password is [SECRET]",
     }
     harmless = [
         "your order 2025550100 has left",
+        "the key point: nevertheless we go",
+        "primary key: customer_id",
         "not a card: it is 4111111111111112 or so",
         "commit 0123456789abcdef0123456789abcdef of 2024-01-05 at 10:30:15",
         "COUNTERREVOLUTIONARIES say: nevertheless, see https://docs.example/guide",
@@ -78,6 +83,34 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
     assert [row.text for row in redact(documents(spark, list(cases)), model).collect()] == list(cases.values())
 
 
+def test_precision_and_recall_on_wordings_from_outside_the_examples(spark, model):
+    marked = [
+        "If nobody answers, call reception at <2025550143> or <2025550144>.",
+        "Their mobile, should you need it, <2025550188>",
+        "Fax/Tel <202.555.0110> / <202.555.0111>",
+        "Ring <(202) 555-0199> after six",
+        "Applicant SSN (required) <987654320>",
+        "Both social security numbers, <987654321> and <987654322>, were wrong",
+        "I think the wifi password is <tulip42garden> now",
+        "export SERVICE_TOKEN=<9f8e7d6c5b4a39281706f5e4d3c2b1a0>",
+        "login with passwd: <Winter2031>",
+        "Pay into <DE00 1234 5678 9012 3456 78> by Friday",
+        "reach <bo [at] post [dot] example> any time",
+        "Her key argument: institutions matter more than leaders",
+        "partition key: created_month",
+        "The parser reads a token: identifier, number or string",
+        "The population rose to 1412000000 in that decade",
+        "We shipped invoice 4400012345 and 4400012346 together",
+        "My favourite processor was Z80A-1976 by far",
+        "The secret ingredient: patience",
+    ]
+    texts = [re.sub("[<>]", "", text) for text in marked]
+    wanted = {(number, value) for number, text in enumerate(marked) for value in re.findall("<(.*?)>", text)}
+    rows = with_personal_spans(documents(spark, texts), model).collect()
+    found = {(row.doc_id, row.text[span.start : span.end]) for row in rows for span in row.spans}
+    assert len(found & wanted) >= 0.85 * max(len(found), len(wanted)), found ^ wanted
+
+
 def test_examples_that_the_model_never_saw(spark, model):
     examples = starter_examples(spark, per_case=40, seed=9).withColumnRenamed("spans", "marked")
     rows = with_personal_spans(examples, model).collect()
