@@ -13,7 +13,8 @@ cheapest way to find so low a similarity, and their number follows from the reca
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,25 +23,39 @@ from leadloom.llm.expressions import TEXT, constant, constant_table, indices, le
 
 # The phrases by which widely used licenses are declared, under their SPDX names where they have one.
 _GNU_HEADER = "GNU {} Public License as published by the Free Software Foundation, either version {} of the License"
-_TAGGED = "AGPL-3.0 Apache-2.0 BSD CC0-1.0 GPL-2.0 GPL-3.0 ISC LGPL MIT MPL-2.0 Unlicense".split()
+_TAGGED = (
+    "0BSD AGPL-3.0 Apache-2.0 Artistic-2.0 BSD BSL-1.0 CC0-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 GFDL GPL-2.0 GPL-3.0 "
+    "ISC LGPL MIT MPL-1.1 MPL-2.0 ODbL-1.0 OFL-1.1 Unlicense Zlib"
+).split()
+_NICKNAMES = {"AGPLv3": "AGPL-3.0", "GPLv2": "GPL-2.0", "GPLv3": "GPL-3.0", "LGPLv2": "LGPL", "LGPLv3": "LGPL"}
+_DECLARATIONS = ("License: {}", "licensed under {}", "released under {}", "under the {}")
+_CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    for kind, version in product(_CC_KINDS, _CC_VERSIONS):
+        terms = "-".join(_CC_TERMS[term] for term in kind.split("-"))
+        terms = terms if version == "4.0" else terms.replace("NoDerivatives", "NoDerivs")
+        for notice in (f"CC {kind} {version}", f"Creative Commons {terms} {version}"):
+            yield f"CC-{kind}-{version}", notice
+
+
 TEMPLATES = (
     ("AGPL-3.0", "GNU Affero General Public License, version 3"),
     ("AGPL-3.0", _GNU_HEADER.format("Affero General", 3)),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License 2.0"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "CC BY 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
-    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
-    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International"),
-    ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
-    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"),
-    ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
-    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"),
-    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    *_creative_commons(),
     ("CC0-1.0", "CC0 1.0 Universal"),
+    ("EPL-1.0", "Eclipse Public License v1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("EPL-2.0", "Eclipse Public License v. 2.0"),
+    ("GFDL", "GNU Free Documentation License"),
     ("GPL-2.0", "GNU General Public License, version 2"),
     ("GPL-2.0", _GNU_HEADER.format("General", 2)),
     ("GPL-3.0", "GNU General Public License, version 3"),
@@ -50,12 +65,15 @@ TEMPLATES = (
     ("MIT", "under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("all-rights-reserved", "All rights reserved"),
-    *((name, f"SPDX-License-Identifier: {name}") for name in _TAGGED),
+    *((name, f"{field}: {name}") for name, field in product(_TAGGED, ("SPDX-License-Identifier", "License"))),
+    *((_NICKNAMES[short], form.format(short)) for short, form in product(_NICKNAMES, _DECLARATIONS)),
 )
 
-_TOKEN = r"[\p{L}\p{N}]+"
+# The colon of a license field counts as a word, so that `License: MIT` makes a shingle.
+_TOKEN = r"[\p{L}\p{N}]+|:(?<=license:)"
 _SHINGLE_WORDS = 3
 _WINDOW = 12
 _ANCHOR = 3
@@ -85,9 +103,9 @@ def license_notices(
 
     `containment` is the share of the template's distinct shingles that the best passage holds.
     `start_word` and the exclusive `end_word` bound those shingles, counting runs of letters and
-    digits; of equally good passages the first is given. A license is left out if that passage
-    overlaps another's of higher containment; equal ones both stay. A null or empty text has no
-    notice. Rows that share an id, or have none, are reported together.
+    digits and the colon of `License:`; of equally good passages the first is given. A passage doesn't
+    count if it overlaps one of higher containment in its text; equal ones both do. A null or empty text
+    has no notice. Rows that share an id, or have none, are reported together.
     """
     if not (0 < min_containment <= 1 and 0 < recall < 1):
         raise ValueError("min_containment must be in (0, 1] and recall in (0, 1)")
@@ -105,10 +123,11 @@ def license_notices(
         "band_key", "template", "start AS lead", f"size(words) + {_WINDOW} AS reach"
     )
     passages = (
-        _band_keys(_tokenized(documents, "doc_id"), _WINDOW, _STRIDE, bands)
+        _band_keys(_tokenized(documents, "doc_id", "xxhash64(text) AS text_hash"), _WINDOW, _STRIDE, bands)
         .join(F.broadcast(anchors), "band_key")
         .withColumn("start", F.expr("greatest(start - lead, 0)"))
-        .selectExpr("doc_id", "template", "start", "concat_ws(' ', slice(words, start + 1, reach)) AS passage")
+        .withColumn("passage", F.expr("concat_ws(' ', slice(words, start + 1, reach))"))
+        .select("doc_id", "text_hash", "template", "start", "passage")
         .distinct()
     )
     wanted = [{"license": name, "shingles": sorted(set(own))} for (name, _), own in zip(templates, shingles)]
@@ -120,23 +139,25 @@ def license_notices(
         seen=_shingles("words"),
         held="transform(own.shingles, shingle -> int(nullif(array_position(seen, shingle), 0)) - 1)",
     )
-    return _without_outdone(
-        passages.selectExpr("doc_id", f"inline(array({verified}))")
-        .where(F.col("containment") >= min_containment)
+    notices = passages.selectExpr("doc_id", "text_hash", f"inline(array({verified}))")
+    longest = max(map(len, shingles)) + _SHINGLE_WORDS + _WINDOW
+    return (
+        _without_outdone(notices.where(F.col("containment") >= min_containment), longest)
         .groupBy("doc_id", "license")
         .agg(F.expr("min(struct(-containment AS lack, start_word, end_word)) AS best"))
         .selectExpr("doc_id", "license", "-best.lack AS containment", "best.start_word", "best.end_word")
     )
 
 
-def _without_outdone(notices: DataFrame) -> DataFrame:
-    """Drop the notices that overlap a better one. An id has at most one notice per license."""
+def _without_outdone(notices: DataFrame, longest: int) -> DataFrame:
+    """Drop the notices that overlap a better one. They meet in zones of the `longest` passage, however long the text."""
     overlaps = "other.start_word < one.end_word AND one.start_word < other.end_word"
     outdoes = f"other.containment > one.containment AND {overlaps}"
     return (
-        notices.groupBy("doc_id")
-        .agg(F.collect_list(F.struct(*notices.drop("doc_id").columns)).alias("found"))
-        .selectExpr("doc_id", f"inline(filter(found, one -> NOT exists(found, other -> {outdoes})))")
+        notices.withColumn("side", F.expr("explode(array(-1, 0, 1))"))
+        .groupBy("doc_id", "text_hash", F.expr(f"start_word DIV {longest} + side"))
+        .agg(F.collect_set(F.struct("license", "containment", "start_word", "end_word", "side")).alias("found"))
+        .selectExpr("doc_id", f"inline(filter(found, one -> one.side = 0 AND NOT exists(found, other -> {outdoes})))")
     )
 
 
@@ -145,12 +166,12 @@ def _shingles(words: str) -> str:
     return f"transform({starts}, place -> concat_ws(' ', slice({words}, place + 1, {_SHINGLE_WORDS})))"
 
 
-def _tokenized(rows: DataFrame, key: str) -> DataFrame:
+def _tokenized(rows: DataFrame, *keys: str) -> DataFrame:
     """Give the `words` of each text and the `hashes` of its shingles."""
     shingle = ", ".join(f"words[place + {step}]" for step in range(_SHINGLE_WORDS))
     hashes = f"transform({indices(f'size(words) - {_SHINGLE_WORDS - 1}')}, place -> xxhash64({shingle}))"
     both = let(f"struct(words AS words, {hashes} AS hashes)", words=matches(f"lower({TEXT})", _TOKEN))
-    return rows.selectExpr(key, f"inline(array({both}))")
+    return rows.selectExpr(*keys, f"inline(array({both}))")
 
 
 def _band_keys(tokenized: DataFrame, width: int, stride: int, bands: int) -> DataFrame:

@@ -1,5 +1,8 @@
 """License scans, on notices planted at every alignment with the windows."""
 
+import random
+import re
+
 import pytest
 
 from leadloom.llm.licenses import TEMPLATES, bands_needed, license_notices
@@ -42,13 +45,46 @@ def test_a_header_counts_for_the_license_it_fits_best_and_a_text_may_have_severa
         header("Affero General", 3),
         text_of([header("General", 2)], prose(1, 40), [header("General", 3)]),
         "// SPDX-License-Identifier: BSD-3-Clause\n// SPDX-License-Identifier: GPL-2.0-only",
+        text_of([header("General", 2)], prose(1, 80), [header("General", 3).replace("Software", "Sofware")]),
     ]
     assert rows_of(license_notices(documents(spark, texts)), "doc_id", "license") == [
         (0, "GPL-2.0"), (1, "GPL-3.0"), (2, "LGPL"), (3, "AGPL-3.0"),
-        (4, "GPL-2.0"), (4, "GPL-3.0"), (5, "BSD"), (5, "GPL-2.0"),
+        (4, "GPL-2.0"), (4, "GPL-3.0"), (5, "BSD"), (5, "GPL-2.0"), (6, "GPL-2.0"), (6, "GPL-3.0"),
     ]
 
 
+def test_notices_as_they_are_usually_written(spark):
+    notices = {
+        "      Apache License\n  Version 2.0, January 2004\n": "Apache-2.0",
+        "Text is available under CC BY-SA 3.0 unless noted": "CC-BY-SA-3.0",
+        "a Creative Commons Attribution-ShareAlike 3.0 Unported License": "CC-BY-SA-3.0",
+        "Author: nobody\nLicense: MIT\n": "MIT",
+        "Licensed under GPLv3": "GPL-3.0",
+        "# SPDX-License-Identifier: EPL-2.0": "EPL-2.0",
+    }
+    found = license_notices(documents(spark, [*notices, "they license MIT patents"]))
+    assert rows_of(found, "doc_id", "license") == list(enumerate(notices.values()))
+
+
+def shingles_of(text):
+    words = re.findall(r"[^\W_]+|(?<=license):", text.lower())
+    return set(zip(words, words[1:], words[2:]))
+
+
+def test_edited_notices_give_what_trying_every_template_gives(spark):
+    draw, texts, expected = random.Random(2), [], []
+    known = [(name, shingles_of(notice)) for name, notice in TEMPLATES]
+    for doc_id in range(600):
+        words = draw.choice([notice for _, notice in TEMPLATES if len(notice) > 45 * (doc_id % 3 > 0)]).split()
+        words[draw.randrange(len(words))] = "edited"
+        texts.append(text_of(prose(doc_id, draw.randrange(30)), words, prose(-doc_id, 20)))
+        held = shingles_of(texts[-1])
+        shares = [(len(own & held) / len(own), name) for name, own in known]
+        expected += sorted({(doc_id, name, share) for share, name in shares if share >= max(0.8, max(shares)[0])})
+    assert rows_of(license_notices(documents(spark, texts)), "doc_id", "license", "containment") == expected
+    assert len(expected) > 100
+
+
 def test_bands_reach_the_recall_for_a_single_shingle_in_a_window_of_twelve():
     bands = bands_needed(1, 0.8, 0.999)
     assert (11 / 12) ** bands <= 0.001 < (11 / 12) ** (bands - 1)
