@@ -1,29 +1,48 @@
 """Exact top-k search by inner product.
 
-Vectors are dealt into shards and queries into blocks, and a task searches one shard for one block.
-It walks the shard from the longest vector down, and a query stops once the product of the lengths
-can't reach its k-th score. Before a score is computed, the leading coordinates in the basis of
-singular vectors give a partial sum, and Cauchy-Schwarz bounds the rest (Li, Chan, Yiu and Mamoulis,
-"FEXIPRO", SIGMOD 2017). Bounds only prune: every score returned is an exact integer.
+The vectors are stored once, from the longest down, and streamed past one broadcast block of queries
+at a time. They come in ever larger *tiers*, and each query carries its k-th score from tier to tier.
+A query stops once the product of the lengths can't reach that score. Before a score is computed, the
+leading coordinates in the basis of singular vectors give a partial sum, and Cauchy-Schwarz bounds the
+rest (Li, Chan, Yiu and Mamoulis, "FEXIPRO", SIGMOD 2017). Bounds only prune: every score is exact.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadloom.operators.joins import stacked
+from leadloom.operators.ordering import number_rows
+from leadloom.session import stage, stage_measured
+
 # Bounds are widened by this share of the product of the lengths, far more than rounding can cost.
 _SLACK = 1e-9
 _MAX_TILE = 512
+_BLOCK_BYTES = 32 * 2**20
+_TIER_GROWTH = 16
 _PAIRS_AT_ONCE = 8192
 _LARGEST = np.iinfo(np.int64).max
 
 
+@dataclass(frozen=True)
+class _Search:
+    """The `count` stored vectors, each with its `place` from the longest on, and how to search them."""
+
+    stored: DataFrame
+    count: int
+    basis: np.ndarray
+    head: int
+    k: int
+    skip_own_id: bool
+
+
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Give `vec_id` and an integer `vector` of floor(scale * x) for each `embedding`.
 
@@ -39,8 +58,8 @@ def top_inner_products(
     vectors: DataFrame,
     k: int,
     skip_own_id: bool = True,
-    shard_size: int = 32_768,
-    block_size: int = 2048,
+    shard_size: int = 4096,
+    block_size: int | None = None,
     head_energy: float = 0.85,
 ) -> DataFrame:
     """Give each query's `k` best vectors as `query_id`, `rank` from 1, `vec_id` and `score`.
@@ -48,7 +67,8 @@ def top_inner_products(
     Both tables have a `vec_id` and an integer `vector`. Ties go to the smaller id. Rows with a null
     id, vector or component take no part, and repeated rows count once. Shorter vectors are padded
     with zeros, and a score beyond 64 bits stops at that limit. The partial sums use the directions
-    that hold `head_energy` of the squared lengths. Neither that nor the sizes change the result.
+    that hold `head_energy` of the squared lengths. The first tier has `shard_size` vectors, and a block
+    `block_size` queries, by default as many as fill 32 MB. None of these three changes the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -58,30 +78,60 @@ def top_inner_products(
         )
         for rows in (queries, vectors)
     )
-    shape = "greatest(count(*), 1)", "greatest(max(size(vector)), 1)"
-    (query_count, query_width), (count, width) = (rows.selectExpr(*shape).first() for rows in (queries, vectors))
-    width, blocks, shards = max(width, query_width), math.ceil(query_count / block_size), math.ceil(count / shard_size)
-    basis, head = _singular_basis(vectors, width, head_energy)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        # No bound can prune a tie. But of equal vectors, only the first k after the query's own can ever rank.
-        asked, searched = _distinct_rows(block, width, len(block)), _distinct_rows(shard, width, k + 1)
-        found = search_shard(*asked, *searched, basis, head, k, skip_own_id)
-        return pa.table(list(found), names=["query_id", "vec_id", "score"])
-
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        places = f"pmod(hash(vec_id), {own_count}) AS {own}", f"explode(sequence(0, {other_count - 1})) AS {other}"
-        return rows.selectExpr("vec_id", "vector", *places)
-
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        dealt(queries, "block", blocks, "shard", shards)
-        .groupBy("block", "shard")
-        .cogroup(dealt(vectors, "shard", shards, "block", blocks).groupBy("block", "shard"))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
+    shortness = F.expr("-aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
+    (queries, (query_count, query_width)), (vectors, (count, width)) = (
+        stage_measured(number_rows(rows, order, "place", 0), "vectors", "count(1)", "greatest(max(size(vector)), 1)")
+        for rows, order in (
+            (queries.distinct(), ["vec_id", "vector"]),
+            (vectors.distinct().withColumn("shortness", shortness), ["shortness", "vec_id"]),
+        )
     )
+    width = max(width, query_width)
+    search = _Search(vectors, count, *_singular_basis(vectors, width, head_energy), k, skip_own_id)
+    block_size = block_size or math.ceil(_BLOCK_BYTES / 8 / (width + 1))
+    blocks = (
+        queries.where(F.col("place").between(first, first + block_size - 1)).toArrow()
+        for first in range(0, max(query_count, 1), block_size)
+    )
+    return _ranked(stacked(_best_of_block(block, search, shard_size) for block in blocks), k)
+
+
+def _ranked(scores: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _best_of_block(block: pa.Table, search: _Search, first_tier: int) -> DataFrame:
+    """Search all tiers for one block. Of a later tier, only what would displace a k-th score is shuffled."""
+    ids, queries = block["vec_id"].to_numpy(), _matrix(block["vector"].combine_chunks(), len(search.basis))
+    best, kth, start, end = [], {}, 0, first_tier
+    while True:
+        found = _scores_in_tier(search.stored.where(F.col("place").between(start, end - 1)), ids, queries, kth, search)
+        best = [stage(_ranked(stacked([found, *best]), search.k), "best-scores")]
+        if end >= search.count:
+            return best[0]
+        kth = {row.query_id: (row.score, -row.vec_id) for row in best[0].where(F.col("rank") == search.k).collect()}
+        start, end = end, end * _TIER_GROWTH
+
+
+def _scores_in_tier(
+    tier: DataFrame, ids: np.ndarray, queries: np.ndarray, kth: dict[int, tuple[int, int]], search: _Search
+) -> DataFrame:
+    shared = tier.sparkSession.sparkContext.broadcast((ids, queries, kth, search.basis))
+    head, k, skip_own_id, nothing = search.head, search.k, search.skip_own_id, (-math.inf, 0)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, asked, floors, basis = shared.value
+        to_beat = np.array([floors.get(query_id, nothing)[0] for query_id in query_ids.tolist()], float)
+        for batch in batches:
+            # No bound can prune a tie. But of equal vectors, only the first k after the query's own can ever rank.
+            shard = _distinct_rows(batch, len(basis), k + 1)
+            found = search_shard(query_ids, asked, *shard, basis, head, k, skip_own_id, to_beat)
+            rows = zip(*(column.tolist() for column in found))
+            displaces = np.array([(score, -own) > floors.get(query, nothing) for query, own, score in rows], bool)
+            yield pa.record_batch([column[displaces] for column in found], ["query_id", "vec_id", "score"])
+
+    return tier.select("vec_id", "vector").mapInArrow(scan, "query_id long, vec_id long, score long")
 
 
 def search_shard(
@@ -93,12 +143,16 @@ def search_shard(
     head: int,
     k: int,
     skip_own_id: bool,
+    to_beat: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the query ids, vector ids and scores of each query's `k` best among these vectors."""
+    """Return the query ids, vector ids and scores of each query's `k` best among these vectors.
+
+    Scores below a query's `to_beat` are left out, and that is raised in place as better ones are found.
+    """
     lengths, query_lengths = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
     longest_first = np.argsort(-lengths, kind="stable")
     reduced_queries = _head_and_rest(queries, basis, head)
-    to_beat = np.full(len(queries), -np.inf)
+    to_beat = np.full(len(queries), -np.inf) if to_beat is None else to_beat
     best = np.empty((3, 0), np.int64)
     done = 0
     while done < len(ids):
@@ -159,9 +213,9 @@ def _singular_basis(vectors: DataFrame, width: int, head_energy: float) -> tuple
     return basis, int(np.searchsorted(energies.cumsum(), head_energy * energies.sum())) + 1
 
 
-def _distinct_rows(rows: pa.Table, width: int, most_copies: int) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_rows(rows: pa.RecordBatch, width: int, most_copies: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the ids and vectors without repeated rows, keeping only the smallest ids of equal vectors."""
-    table = np.column_stack([_matrix(rows["vector"].combine_chunks(), width), rows["vec_id"].to_numpy()])
+    table = np.column_stack([_matrix(rows["vector"], width), rows["vec_id"].to_numpy()])
     table = np.unique(table, axis=0)
     surplus = (table[most_copies:, :-1] == table[: max(len(table) - most_copies, 0), :-1]).all(axis=1)
     table = np.delete(table, np.flatnonzero(surplus) + most_copies, axis=0)
