@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.columns import sql_name
 from leadloom.llm.expressions import TEXT, WORD, constant, constant_table, let, matches, spaced_words, unused_name
+from leadloom.operators.skew import shuffle_partitions
 from leadloom.session import stage
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
@@ -32,6 +33,7 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 MAX_SOURCES = 100_000
 
 _SWAP_ROUNDS = 24
+_COPIES_AT_ONCE = 2**16
 _DOCUMENT = "struct(doc_id, source, xxhash64(source IS NULL, source, text) AS digest)"
 
 
@@ -105,13 +107,13 @@ def mix_sources(
 
     `weights` maps each `source` to its weight, 0 if it isn't named. It may also be a function that
     weighs the list of sources, sorted by code point with null last. Null is a source like any
-    other. A null or empty text has size 0 and is never taken. Rows equal in id, source and text are
-    one document; all others are documents of their own, even with a null or shared id.
+    other. A null or empty text has size 0 and is never taken. Every row is a document of its
+    own, even a repeated one, or one with a null or shared id.
     """
     if budget < 0 or min(max_epochs, block_words, shard_blocks) < 1:
         raise ValueError("The budget must not be negative, and epochs, blocks and shards must be positive")
     sizes = documents.selectExpr(f"{_DOCUMENT} AS document", f"bigint(size({matches(TEXT, WORD)})) AS size")
-    sizes = stage(sizes.distinct(), "document-sizes")
+    sizes = stage(_numbered_copies(sizes), "document-sizes")
     totals = sizes.groupBy("document.source").agg(F.sum("size").alias("words"), F.count("*").alias("documents"))
     totals = totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
@@ -171,6 +173,17 @@ def permuted(index: str, size: str, key: str) -> str:
     return f"aggregate(sequence(1, {_SWAP_ROUNDS}), bigint({index}), (here, turn) -> {swapped})"
 
 
+def _numbered_copies(sizes: DataFrame) -> DataFrame:
+    """Tell equal rows apart by the field `copy`. They are counted and listed again, which needs no order."""
+    return (
+        sizes.groupBy("document", "size")
+        .count()
+        .withColumn("first", F.expr(f"explode(sequence(0, count - 1, {_COPIES_AT_ONCE}))"))
+        .withColumn("copy", F.expr(f"explode(sequence(first, least(first + {_COPIES_AT_ONCE}, count) - 1))"))
+        .selectExpr("struct(document.*, copy) AS document", "size")
+    )
+
+
 def _blocks_for(quota: int, source_size: int, block_words: int) -> int:
     epochs, rest = divmod(quota, max(source_size, 1))
     return epochs * math.ceil(source_size / block_words) + math.ceil(rest / block_words)
@@ -221,7 +234,8 @@ def _slots(sources: DataFrame, draws: Sequence[int], shard_blocks: int, seed: in
         ticket=f"pmod(xxhash64({seed}, id), {max(total, 1)}L)",
     )
     allowed = f"{constant(list(draws), 'array<long>')}[number]"
-    closing = sources.selectExpr(f"{math.ceil(total / shard_blocks)}L AS shard", "number", f"{allowed} AS count")
+    shards = math.ceil(total / shard_blocks)
+    closing = sources.selectExpr(f"{shards}L AS shard", "number", f"{allowed} AS count")
     interleaved = f"PARTITION BY shard ORDER BY xxhash64({seed}, number, draw), number, draw"
     return (
         sources.sparkSession.range(total)
@@ -231,7 +245,8 @@ def _slots(sources: DataFrame, draws: Sequence[int], shard_blocks: int, seed: in
         .unionByName(closing)
         .withColumn("earlier", F.expr("sum(count) OVER (PARTITION BY number ORDER BY shard) - count"))
         .where(f"earlier < {allowed}")
-        .repartition("shard")
+        # Left to itself, Spark would merge these few rows into one task before they unfold into slots.
+        .repartition(min(shards + 1, shuffle_partitions(sources)), "shard")
         .selectExpr("shard", "number", f"explode(sequence(earlier, least(earlier + count, {allowed}) - 1)) AS draw")
         .withColumn("slot", F.expr(f"row_number() OVER ({interleaved}) - 1"))
         .join(F.broadcast(sources), "number")

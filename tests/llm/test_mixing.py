@@ -75,10 +75,10 @@ def test_odd_rows(spark):
     rows += [(4, long, "a"), (5, "n", "c")]
     mix = mix_sources(with_clashes(frame(spark, SCHEMA, rows), "size", "document", "words"), {"a": 1, "b": 1})
     assert rows_of(mix.usage(), "doc_id", "size", "taken") == [
-        (None, 1, 1), (1, 0, 0), (2, 0, 0), (3, 2, 2), (4, 30_000, 30_000), (5, 1, 0)
+        (None, 1, 1), (1, 0, 0), (2, 0, 0), (3, 2, 2), (3, 2, 2), (4, 30_000, 30_000), (5, 1, 0)
     ]
     assert rows_of(mix.texts(), "doc_id", "text", "size") == [
-        (None, "z", "mine"), (3, "x y", "mine"), (4, long, "mine")
+        (None, "z", "mine"), (3, "x y", "mine"), (3, "x y", "mine"), (4, long, "mine")
     ]
     empty = plans.training_mix(frame(spark, SCHEMA, []))
     assert empty.usage().isEmpty() and empty.texts().isEmpty()
