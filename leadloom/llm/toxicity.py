@@ -7,7 +7,8 @@ more. Held-out labels calibrate how many bytes are enough, and turn the savings
 Raw text gives a weak signal, since a few abusive words drown in chance matches of syllables. Two
 steps remove that noise. Text is compressed as *stems*: fixed-width codes of each word's first few
 letters, which match whole or not at all and survive inflection. And each class's training text is
-cut down to the stems that tell it from the other class.
+cut down to the stems that tell it from the other class. Where toxic texts are ordinary ones plus
+abuse, few stems tell for the ordinary class, and the toxic dictionary decides nearly alone.
 
 A run of letters longer than the longest stem may be several words, as in compounds and in scripts
 without spaces. Stems therefore start at each of its characters.
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.llm.expressions import TEXT, unused_name
-from leadloom.operators.joins import broadcast_if_small
+from leadloom.operators.joins import broadcast_if_small, join_side, lookup
 from leadloom.session import stage
 
 _STEM_BYTES = np.array([4, 5, 6, 8])
@@ -44,8 +45,6 @@ _SAVINGS = (1, 2, 4, 6, 9)
 _PADDING = bytes(32)
 
 _DICTIONARY_BYTES = 2**17
-_MAX_TELLING_STEMS = 20_000
-_STEMS_PER_EXAMPLE = 64
 # How many uses of a stem in one training document count, so that a repetitive text can't make it telling.
 _USES_IN_DENSITY = 8
 _USES_IN_EVIDENCE = 3
@@ -146,7 +145,7 @@ def _stem_spans(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling_texts(sample: DataFrame) -> list[list[np.ndarray]]:
-    """Reduce the ordinary and the toxic documents of a bounded sample to their most telling stems."""
+    """Reduce the ordinary and the toxic documents of a bounded sample to their telling stems."""
 
     @F.arrow_udf("codes array<long>, counts array<long>, total long")
     def distinct_stems(texts: pa.Array) -> pa.Array:
@@ -176,11 +175,9 @@ def _telling_texts(sample: DataFrame) -> list[list[np.ndarray]]:
             "own * ln(own / seen / share) + zeroifnull((seen - own) * ln((1 - own / seen) / (1 - share))) AS evidence",
         )
         .where(f"evidence >= {_MIN_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "stem")
-        .limit(_MAX_TELLING_STEMS)
     )
-    strongest = f"slice(sort_array(collect_set(struct(evidence, stem)), false).stem, 1, {_STEMS_PER_EXAMPLE})"
-    told = occurrences.join(F.broadcast(telling), ["stem", "toxic"])
+    strongest = "sort_array(collect_set(struct(evidence, stem)), false).stem"
+    told = lookup(occurrences, join_side(telling), ["stem", "toxic"], "inner")
     rows = sorted(told.groupBy("doc_id", "toxic").agg(F.expr(strongest)).collect())
     return [_without_passengers([np.array(own) for _, label, own in rows if label == kind]) for kind in (0, 1)]
 
@@ -213,13 +210,14 @@ def _trained_dictionary(examples: Sequence[np.ndarray]) -> bytes:
     return trained + b"".join(code for code in codes if code not in trained)
 
 
-def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
+def _compressor(dictionary: bytes, size: int) -> Callable[[bytes], bytes]:
     """Use only a dictionary's content. Its entropy tables would make every window differ a little."""
+    bits = size.bit_length()
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, window_log=18, hash_log=18, min_match=7, target_length=1
+        strategy=zstandard.STRATEGY_FAST, window_log=bits, hash_log=bits, min_match=7, target_length=1
     )
     # A short dictionary would get a small match table, in which stems push one another out.
-    padded = (dictionary + b"\xff" * 16).rjust(_DICTIONARY_BYTES, b"\xff")
+    padded = (dictionary + b"\xff" * 16).rjust(size, b"\xff")
     content = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
@@ -231,7 +229,8 @@ def _savings(toxic: bytes, ordinary: bytes, thresholds: Sequence[int]) -> Column
 
     @F.arrow_udf("windows long, totals array<long>")
     def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        as_toxic, as_ordinary = _compressor(toxic), _compressor(ordinary)
+        size = max(_DICTIONARY_BYTES, len(toxic), len(ordinary))
+        as_toxic, as_ordinary = _compressor(toxic, size), _compressor(ordinary, size)
 
         def of_text(text: str) -> tuple[int, list[int]]:
             coded = stems(text).tobytes()

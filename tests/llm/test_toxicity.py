@@ -1,9 +1,12 @@
 """Toxicity on held-out labels. The insults are nonsense words made up for the tests."""
 
+import math
 import random
 import zlib
+from dataclasses import replace
 
 import pytest
+import zstandard
 
 from leadloom.llm import plans
 from leadloom.llm.toxicity import fit_toxicity_model, stems, with_toxicity
@@ -39,6 +42,39 @@ def test_new_texts_are_told_apart(spark, model):
     assert [row.score >= 0.3 for row in with_toxicity(documents(spark, texts), model).collect()] == [False, True] * 100
 
 
+def plain_score(text, model):
+    def length(window, dictionary):
+        content = zstandard.ZstdCompressionDict((dictionary + b"\xff" * 16).rjust(2**17, b"\xff"))
+        content.precompute_compress(compression_params=settings)
+        return len(zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress(window))
+
+    settings = zstandard.ZstdCompressionParameters(strategy=1, window_log=18, hash_log=18, min_match=7, target_length=1)
+    codes = stems(text or "")
+    windows = [codes[at : at + 64].tobytes() + bytes(32) for at in range(0, len(codes), 64)]
+    savings = [length(window, model.ordinary) - length(window, model.toxic) for window in windows]
+    saved, (base, per_stem, per_window) = sum(one for one in savings if one >= model.min_saving), model.weights
+    margin = base + per_stem * math.log1p(saved / 8) + per_window * (saved > 0) * math.log1p(len(windows))
+    return 1 / (1 + math.exp(-margin))
+
+
+def test_scores_equal_compressing_each_window_by_hand(spark, model):
+    texts = [*ODD_TEXTS[:6], *(sample_text(seed, seed % 2) for seed in range(2000, 2020))]
+    scores = [row.score for row in with_toxicity(documents(spark, texts), model).collect()]
+    assert scores == pytest.approx([plain_score(text, model) for text in texts])
+
+
+def test_the_ordinary_dictionary_clears_abuse_that_is_quoted_amid_its_own_class_words(spark):
+    draw = random.Random(6)
+    jargon, insults = (["".join(draw.choices(letters, k=4)) for _ in range(60)] for letters in ("cjqw", "xyzv"))
+    marks = [(seed, seed % 2) for seed in range(600)]
+    texts = [text_of(prose(seed, 30), draw.sample([jargon, insults][toxic], 6)) for seed, toxic in marks]
+    learned = fit_toxicity_model(documents(spark, texts), frame(spark, LABELS, marks))
+    assert all(zstandard.ZstdCompressionDict(trained).dict_id() for trained in (learned.toxic, learned.ordinary))
+    quoting = documents(spark, [text_of(jargon[:12], insults[:6])])
+    with_both, with_one = (with_toxicity(quoting, one).first() for one in (learned, replace(learned, ordinary=b"")))
+    assert with_both.score < 0.3 < with_one.score
+
+
 def test_every_one_of_many_insults_is_learned(spark):
     draw = random.Random(4)
     insults = ["".join(draw.choices("cjqwxyz", k=4)) for _ in range(120)]
