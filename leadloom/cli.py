@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom.jobs.email_activity import run_email_activity
 from leadloom.jobs.feed_load import load_feeds
 from leadloom.jobs.kpi_report import close_days, run_kpi_report
+from leadloom.jobs.lifetime_value import run_lifetime_value
 from leadloom.jobs.segmentation import run_segmentation
 from leadloom.operators.kpis import SPEND_BASES
 from leadloom.plans import activity, campaigns, customers, journeys, persons, predictions, store, streams
@@ -86,6 +87,11 @@ def _segment(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{audience}: {size} customers")
 
 
+def _value_customers(spark: SparkSession, args: argparse.Namespace) -> None:
+    spans = args.lifespan_months, args.backtest_days
+    run_lifetime_value(spark, args.transactions, args.output, args.reference_date, *spans).read("backtest").show()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     Store(spark, args.store).sql(args.statement, args.values).show(_SHOWN_ROWS, truncate=False)
 
@@ -145,6 +151,14 @@ def _parser() -> argparse.ArgumentParser:
     segment.add_argument("--schema", help="DDL of those three columns, unless they are text, text and decimal(18,2)")
     segment.set_defaults(action=_segment)
 
+    value = commands.add_parser("lifetime-value", help="fit, publish and back-test each customer's lifetime value")
+    value.add_argument("--transactions", required=True, help="Parquet file or folder")
+    value.add_argument("--output", required=True)
+    value.add_argument("--reference-date", required=True, type=date.fromisoformat, help="the first day to forecast")
+    value.add_argument("--lifespan-months", type=float, default=24)
+    value.add_argument("--backtest-days", type=int, default=180)
+    value.set_defaults(action=_value_customers)
+
     sql = commands.add_parser("sql", help="show the first rows of a query over a store")
     sql.add_argument("--store", required=True)
     sql.add_argument("statement")

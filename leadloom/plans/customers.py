@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.times import time_literal
+from leadloom.jobs.lifetime_value import run_lifetime_value
 from leadloom.jobs.segmentation import ProfileStore, backfill_snapshots, export_audiences, run_segmentation
 from leadloom.operators import customer_value, scoring, segments
 from leadloom.operators.joins import stacked
@@ -15,7 +16,7 @@ from leadloom.operators.profiles import customer_profiles
 from leadloom.plans.shared import REFERENCE_TIME, money_as_double, read_profiles, read_purchases, read_scored
 from leadloom.session import materialize, output_path
 from leadloom.sources.inputs import read_table, read_tables, table_path
-from leadloom.sources.tables import publish
+from leadloom.sources.tables import TableSet, publish
 
 QUARTER_STARTS = (date(2024, 1, 1), date(2024, 4, 1), date(2024, 7, 1), date(2024, 10, 1), date(2025, 1, 1))
 
@@ -173,3 +174,18 @@ def channel_ltv_to_cac(spark: SparkSession, folder: str) -> DataFrame:
     return customer_value.channel_ltv_to_cac(
         valued, *read_tables(spark, folder, "identity_links", "campaigns", "leads")
     )
+
+
+def _lifetime_value_run(spark: SparkSession, folder: str) -> TableSet:
+    transactions = table_path(folder, "customer_transactions")
+    return run_lifetime_value(spark, transactions, output_path(spark, "lifetime-value"), REFERENCE_TIME.date())
+
+
+def ltv_probabilistic_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit buying, drop-out and spend models, and value every customer over 24 months."""
+    return _lifetime_value_run(spark, folder).read("customer_values")
+
+
+def ltv_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the fitted lifetime value and the observed-spend formula on the spend of the last 180 days."""
+    return _lifetime_value_run(spark, folder).read("backtest")
