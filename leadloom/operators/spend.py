@@ -79,16 +79,21 @@ def spend_response(campaigns: DataFrame, leads: DataFrame, least_campaigns: int
     An elasticity below 1 means diminishing returns. The fit is null for a channel with too few
     campaigns, or whose spends or lead counts are all the same.
     """
+    return fit_response(spending_campaigns(campaigns, leads), least_campaigns)
+
+
+def spending_campaigns(campaigns: DataFrame, leads: DataFrame) -> DataFrame:
+    """Return the campaigns that have leads and a finite spend above 0, `with_lead_totals`."""
+    return with_lead_totals(campaigns, leads).where("lead_rows > 0 AND spend > 0 AND spend < double('infinity')")
+
+
+def fit_response(spending: DataFrame, least_campaigns: int = 5) -> DataFrame:
+    """Build `spend_response` from the `spending_campaigns`."""
     x, y = F.ln("spend"), F.ln("lead_rows")
     fits = (F.count("*") >= least_campaigns) & F.expr("min(spend) < max(spend) AND min(lead_rows) < max(lead_rows)")
-    return (
-        with_lead_totals(campaigns, leads)
-        .where("lead_rows > 0 AND spend > 0 AND spend < double('infinity')")
-        .groupBy("channel")
-        .agg(
-            F.count("*").alias("campaigns"),
-            F.when(fits, F.regr_slope(y, x)).alias("elasticity"),
-            F.when(fits, F.regr_intercept(y, x)).alias("intercept"),
-            F.when(fits, F.regr_r2(y, x)).alias("r_squared"),
-        )
+    return spending.groupBy("channel").agg(
+        F.count("*").alias("campaigns"),
+        F.when(fits, F.regr_slope(y, x)).alias("elasticity"),
+        F.when(fits, F.regr_intercept(y, x)).alias("intercept"),
+        F.when(fits, F.regr_r2(y, x)).alias("r_squared"),
     )

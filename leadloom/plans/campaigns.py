@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.jobs.kpi_report import close_days, publish_snapshots, run_kpi_report
-from leadloom.operators import kpis, spend
+from leadloom.operators import bootstrap, change_points, kpis, reallocation, spend
 from leadloom.operators.joins import stacked
 from leadloom.session import output_path
 from leadloom.sources.inputs import read_table, read_tables
 from leadloom.sources.tables import publish
 
 PACING_DAY = date(2025, 1, 1)
+REPORT_YEAR = (date(2024, 1, 1), date(2024, 12, 31))
 
 
 def kpi_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +87,18 @@ def monthly_channel_costs(spark: SparkSession, folder: str) -> DataFrame:
 def channel_spend_response(spark: SparkSession, folder: str) -> DataFrame:
     """Fit per channel how the number of leads grows with a campaign's spend."""
     return spend.spend_response(*read_tables(spark, folder, "campaigns", "leads"))
+
+
+def campaign_roi_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Put a 95% interval around each campaign's return, to tell reliable winners from lucky ones."""
+    return bootstrap.roi_intervals(*read_tables(spark, folder, "campaigns", "leads"))
+
+
+def kpi_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Split each channel's daily leads and conversions of 2024 into periods of a steady level."""
+    return change_points.kpi_change_points(*read_tables(spark, folder, "campaigns", "leads"), *REPORT_YEAR)
+
+
+def spend_reallocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the same total spend so that it brings the most leads, at half to twice each campaign's own."""
+    return reallocation.reallocate_spend(*read_tables(spark, folder, "campaigns", "leads"))
