@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from leadloom.functions.numbers import nan_as_null
 from leadloom.functions.times import DAY, micros_between, parse_time, with_valid_time
 from leadloom.operators.chains import solve_chains
-from leadloom.operators.events import distinct_events, of_leads
+from leadloom.operators.events import distinct_events, of_leads, usable_events, with_metadata
 from leadloom.operators.joins import lookup, overall, salted_lookup, with_channel
 from leadloom.operators.ordering import Timeline, max_before
+from leadloom.operators.shapley import shapley_values
 from leadloom.session import materialize
 from leadloom.vocabulary import TOUCH_TYPES
 
@@ -31,6 +32,10 @@ def _conversions(leads: DataFrame) -> DataFrame:
     )
 
 
+def _outcomes(leads: DataFrame) -> DataFrame:
+    return leads.withColumn("won_at", F.when(F.col("converted") > 0, parse_time("converted_at")))
+
+
 def _touches(events: DataFrame, leads: DataFrame) -> DataFrame:
     """Return the touches of `leads` up to their `won_at`, if any. Other leads' events aren't parsed."""
     outcomes = leads.select("lead_id", "won_at")
@@ -120,8 +125,7 @@ def markov_attribution(campaigns: DataFrame, leads: DataFrame, events: DataFrame
     failure. Removing a channel loses exactly the walks that would pass through it and then
     succeed, so one solution of the chain gives the effect of every removal.
     """
-    won_at = F.when(F.col("converted") > 0, parse_time("converted_at"))
-    steps = _channel_steps(_touches(events, leads.withColumn("won_at", won_at)), campaigns).rows()
+    steps = _channel_steps(_touches(events, _outcomes(leads)), campaigns).rows()
     between_channels = materialize(
         steps.groupBy(
             F.expr(f"coalesce('{_CHANNEL_STATE}' || previous.channel, 'start') AS state"),
@@ -156,3 +160,25 @@ def markov_attribution(campaigns: DataFrame, leads: DataFrame, events: DataFrame
             "walks.won * zeroifnull(try_divide(removal_effect, sum(removal_effect) OVER ())) AS attributed_conversions",
         )
     )
+
+
+def shapley_attribution(campaigns: DataFrame, leads: DataFrame, events: DataFrame) -> DataFrame:
+    """Attribute conversions to channels by what each adds to the conversion rate of the mixes it appears in.
+
+    A stored lead's mix is the set of channels that touched it. The values add up to the conversions of
+    the touched leads, and a channel that goes with lower rates gets a negative one (see `shapley`).
+    """
+    # Only a channel's first touch matters, so a hot lead shrinks to a row per channel before it meets the leads.
+    touches = with_metadata(usable_events(events, TOUCH_TYPES), "campaign_id").where("campaign_id IS NOT NULL")
+    return shapley_values(
+        with_channel(touches, campaigns)
+        .fillna({"channel": UNKNOWN_CHANNEL})
+        .groupBy("lead_id", "channel")
+        .agg(F.min("event_time").alias("first_at"))
+        .join(_outcomes(leads).select("lead_id", "won_at"), "lead_id")
+        .where("won_at IS NULL OR first_at <= won_at")
+        .groupBy("lead_id", "won_at")
+        .agg(F.sort_array(F.collect_list("channel")).alias("channels"))
+        .groupBy("channels")
+        .agg(F.count("*").alias("leads"), F.count("won_at").alias("conversions"))
+    )

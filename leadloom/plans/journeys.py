@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.jobs.activity import publish_daily_summary
-from leadloom.operators import attribution, stages
+from leadloom.operators import attribution, patterns, stages
 from leadloom.session import output_path
 from leadloom.sources.inputs import read_table, read_tables
 from leadloom.sources.tables import publish
@@ -72,3 +72,13 @@ def top_conversion_paths(spark: SparkSession, folder: str) -> DataFrame:
 def attribution_markov(spark: SparkSession, folder: str) -> DataFrame:
     """Attribute conversions to channels by the effect of removing each."""
     return attribution.markov_attribution(*read_tables(spark, folder, "campaigns", "leads", "lead_events"))
+
+
+def attribution_shapley(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit conversions to channels by what each adds to the channel mixes it appears in."""
+    return attribution.shapley_attribution(*read_tables(spark, folder, "campaigns", "leads", "lead_events"))
+
+
+def frequent_journey_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ordered patterns of activity that a twentieth of the leads follow, and how well those convert."""
+    return patterns.frequent_patterns(*read_tables(spark, folder, "leads", "lead_events"))

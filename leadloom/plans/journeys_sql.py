@@ -158,3 +158,53 @@ TOP_PATHS = f"""
     )
     QUALIFY place <= 50
 """
+
+# Each stored lead's events up to its conversion, and whether it has `won`.
+_JOURNEYS = f"""
+    SELECT e.*, won_at IS NOT NULL AS won
+    FROM ({DISTINCT_EVENTS}) e
+    JOIN (SELECT lead_id, if(converted > 0, {utc("converted_at")}, NULL) AS won_at FROM leads) USING (lead_id)
+    WHERE won_at IS NULL OR t <= won_at
+"""
+
+SHAPLEY_CREDIT = f"""
+    WITH mixes AS (
+        SELECT mix, count(*) AS n, count(*) FILTER (won) AS wins
+        FROM (
+            SELECT won, list_sort(list(DISTINCT coalesce(channel, '(unknown)'))) AS mix
+            FROM ({_JOURNEYS}) LEFT JOIN campaigns ON campaign_id = (m ->> 'campaign_id')
+            WHERE event_type IN ('campaign_visit', 'email_click') AND (m ->> 'campaign_id') IS NOT NULL
+            GROUP BY lead_id, won
+        )
+        GROUP BY mix
+    ),
+    members AS (SELECT *, unnest(mix) AS channel FROM mixes),
+    gains AS (
+        SELECT channel, len(whole.mix)::INT AS width, list_contains(part.mix, channel) AS joins,
+               len(part.mix)::INT - joins::INT AS earlier, whole.n * part.wins / part.n AS worth
+        FROM members whole JOIN mixes part ON list_has_all(whole.mix, part.mix)
+    )
+    SELECT channel, sum(n)::BIGINT AS leads, sum(wins)::BIGINT AS conversions,
+           (SELECT sum(if(joins, worth, -worth) * factorial(earlier) * factorial(width - earlier - 1) / factorial(width))
+            FROM gains WHERE gains.channel = members.channel) AS attributed_conversions
+    FROM members GROUP BY channel
+"""
+
+FREQUENT_PATTERNS = f"""
+    WITH RECURSIVE steps AS (
+        SELECT DISTINCT lead_id, won, event_type, t FROM ({_JOURNEYS}) WHERE event_type != 'stage_changed'
+    ),
+    everyone AS (SELECT count(DISTINCT lead_id) AS n, count(DISTINCT lead_id) FILTER (won) AS wins FROM steps),
+    followers (lead_id, won, types, reached) AS (
+        SELECT DISTINCT lead_id, won, []::VARCHAR[], TIMESTAMP '-infinity' FROM steps
+        UNION ALL
+        SELECT lead_id, won, longer, first_at FROM (
+            SELECT f.lead_id, f.won, list_append(types, event_type) AS longer, min(t) AS first_at
+            FROM followers f JOIN steps s ON s.lead_id = f.lead_id AND t > reached GROUP BY ALL
+        ), everyone
+        QUALIFY count(*) OVER (PARTITION BY longer) >= greatest(20, n / 20)
+    )
+    SELECT array_to_string(types, ' > ') AS pattern, len(types) AS pattern_length, count(*) AS leads,
+           count(*) FILTER (won) AS conversions, count(*) FILTER (won) / count(*) / nullif(wins / n, 0) AS lift
+    FROM followers, everyone WHERE len(types) > 0 GROUP BY types, wins, n
+"""
