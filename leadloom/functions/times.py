@@ -35,11 +35,15 @@ def parse_time(column: str) -> Column:
     The pattern settles the form, because a plain cast also takes text like `2024-1-5` or `2024`.
     The cast settles whether the date and time exist.
     """
-    text = sql_name(column)
+    return F.expr(parse_time_sql(sql_name(column)))
+
+
+def parse_time_sql(text: str) -> str:
+    """Return `parse_time` as SQL, for SQL that gives text."""
     local = f"try_cast(regexp_extract({text}, r'{_ISO_TIME}', 1) AS TIMESTAMP_NTZ)"
     has_offset = f"substring({text}, -6, 1) IN ('+', '-') AND substring({text}, -3, 1) = ':'"
     offset = f"try_cast(substring({text}, -6) AS INTERVAL HOUR TO MINUTE)"
-    return F.expr(f"if({has_offset}, {local} - {offset}, {local})")
+    return f"if({has_offset}, {local} - {offset}, {local})"
 
 
 def as_utc_time(field: T.StructField, text_format: str | None = None) -> Column:

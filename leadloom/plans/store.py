@@ -33,6 +33,15 @@ LEADS_WITH_MATCHING_EVENTS = """
       AND l.deal_value >= :least_value AND NOT isnan(l.deal_value)
 """
 
+CHANNELS_BEFORE_AND_AFTER = """
+    SELECT later.channel, earlier.total_leads AS leads_before, later.total_leads AS leads_after,
+           earlier.cvr_pct AS cvr_pct_before, later.cvr_pct AS cvr_pct_after,
+           drop_off(later.conversions, earlier.conversions) AS conversion_drop_pct,
+           return_pct(earlier.total_deal_value + later.total_deal_value, later.total_spend) AS roi_pct
+    FROM channel_report(:turn, NULL) AS later
+    JOIN channel_report(NULL, :turn) AS earlier ON earlier.channel <=> later.channel
+"""
+
 TABLE_SIZES = """
     SELECT 'campaigns' AS table_name, count(*) AS row_count, zeroifnull(sum(nanvl(spend, NULL))) AS amount,
            bigint(NULL) AS last_id
@@ -111,3 +120,9 @@ def sql_bound_query(spark: SparkSession, folder: str) -> DataFrame:
     values = {"channel": "search_ads", "stage": "won", "least_value": 1000, "event_type": "email_click"}
     tables = {name: read_table(spark, folder, name) for name in TABLE_KEYS}
     return run_sql(spark, tables, LEADS_WITH_MATCHING_EVENTS, values)
+
+
+def sql_kpi_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare each channel's leads from before and after mid-2024, through bound SQL that calls the KPI functions."""
+    tables = {name: read_table(spark, folder, name) for name in ("campaigns", "leads")}
+    return run_sql(spark, tables, CHANNELS_BEFORE_AND_AFTER, {"turn": "2024-07-01"})

@@ -1,6 +1,6 @@
 """DuckDB restatements of the store analyses."""
 
-from leadloom.plans.shared_sql import json_object, number
+from leadloom.plans.shared_sql import json_object, number, rounded, utc
 
 _COLUMNS = {
     "campaigns": ("campaign_id", "name", "channel", "start_date", "end_date", "budget", "spend"),
@@ -169,3 +169,22 @@ LARGE_SEARCH_DEALS = f"""
     WHERE l.lead_id IS NOT NULL AND c.channel = 'search_ads' AND l.stage = 'won' AND {number("l.deal_value")} >= 1000
     GROUP BY ALL
 """
+
+CHANNELS_BY_HALF_YEAR = f"""
+    WITH dated AS (SELECT *, {utc("created_at")} >= TIMESTAMP '2024-07-01' AS is_later FROM leads),
+    halves AS (
+        SELECT channel, count(lead_id) FILTER (NOT is_later) AS leads_before,
+               count(lead_id) FILTER (is_later) AS leads_after,
+               coalesce(sum(converted) FILTER (NOT is_later), 0) AS won_before,
+               coalesce(sum(converted) FILTER (is_later), 0) AS won_after,
+               coalesce(sum({number("deal_value")}) FILTER (is_later IS NOT NULL), 0) AS revenue,
+               (SELECT sum({number("o.spend")}) FROM campaigns o WHERE o.channel IS NOT DISTINCT FROM c.channel) AS cost
+        FROM campaigns c LEFT JOIN dated USING (campaign_id) GROUP BY c.channel
+    )
+    SELECT channel, leads_before, leads_after,
+           coalesce({rounded("won_before / nullif(leads_before, 0) * 100", 2)}, 0) AS cvr_pct_before,
+           coalesce({rounded("won_after / nullif(leads_after, 0) * 100", 2)}, 0) AS cvr_pct_after,
+           coalesce({rounded("(1 - won_after / nullif(won_before, 0)) * 100", 1)}, 0) AS conversion_drop_pct,
+           coalesce({rounded("(revenue - cost) / nullif(cost, 0) * 100", 1)}, 0) AS roi_pct
+    FROM halves
+"""

@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadloom.functions.kpi_sql import register_functions
+
 Parameters = Sequence[Any] | Mapping[str, Any]
 
 # Views belong to the session, so queries from several threads must not swap one another's tables.
@@ -22,7 +24,7 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
 
 
 def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str, values: Parameters = ()) -> DataFrame:
-    """Run a Spark SQL statement over `tables`.
+    """Run a Spark SQL statement over `tables`. It may call the functions of `functions.kpi_sql`.
 
     A sequence of values binds `?` markers and a mapping binds `:name` markers. Values never pass
     through the SQL parser, so quotes or SQL inside them stay data.
@@ -31,4 +33,5 @@ def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str
         raise TypeError("Pass the values as a list or a mapping, not as one text")
     with _naming:
         register_views(tables)
+        register_functions(spark, statement)
         return spark.sql(statement, args=dict(values) if isinstance(values, Mapping) else list(values))
