@@ -7,11 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators import activity, emails, flows, sketches, stages
+from leadloom.operators import activity, emails, flows, sends, sketches, stages
 from leadloom.operators.events import clean_log, unusable_events
+from leadloom.operators.joins import stacked
 from leadloom.session import materialize
 from leadloom.sources.tables import Replace, ReplacePartitions, TableSet
 
+_RUN_FORMAT = "%Y%m%dT%H%M%S%z"
+_SENDS_LOGGED_UNTIL = "sends_logged_until"
+
 
 def publish_clean_log(events: DataFrame, path: str) -> TableSet:
     """Publish the governed log as `events`, partitioned by day, and the unusable rows as `quarantine`."""
@@ -76,7 +80,7 @@ def run_email_flows(
     The log keeps one partition per `run`, so that any past decision can be audited. Repeating a
     run replaces its partition. Mail that is more than `lapse_days` overdue is logged but not sent.
     """
-    run = as_of.strftime("%Y%m%dT%H%M%S%z")
+    run = as_of.strftime(_RUN_FORMAT)
     steps = materialize(flows.plan_steps(leads, events, rules, definitions, as_of, lapse_days))
     return TableSet(leads.sparkSession, path).commit(
         {
@@ -84,3 +88,22 @@ def run_email_flows(
             "step_log": ReplacePartitions(steps.withColumn("run", F.lit(run)), "run", [run]),
         }
     )
+
+
+def run_next_sends(
+    leads: DataFrame, events: DataFrame, rules: DataFrame, definitions: DataFrame, as_of: datetime, path: str
+) -> TableSet:
+    """Publish each lead's next mail as `decisions`, those to deliver now as `due_sends`, and the `step_log`.
+
+    The log has one partition of decisions per `run`, and one of all past sends, whose decision is `sent`.
+    Both are replaced rather than appended to, so a repeated run logs nothing twice.
+    """
+    tables, run = TableSet(leads.sparkSession, path), as_of.strftime(_RUN_FORMAT)
+    decisions = materialize(sends.decide_sends(leads, events, rules, definitions, as_of))
+    until = max(as_of, datetime.fromisoformat(tables.progress(_SENDS_LOGGED_UNTIL, as_of.isoformat())))
+    past = sends.past_sends(events, until).selectExpr("*", "'sent' AS decision", "'past' AS run")
+    log = ReplacePartitions(stacked([decisions.withColumn("run", F.lit(run)), past]), "run", [run, "past"])
+    return tables.commit(
+        {"decisions": decisions, "due_sends": decisions.where("decision = 'due'"), "step_log": log},
+        {_SENDS_LOGGED_UNTIL: until.isoformat()},
+    )

@@ -46,8 +46,8 @@ def plan_steps(
     """
     now = time_literal(as_of)
     lapsed_before = time_literal(datetime.min if lapse_days is None else as_of - timedelta(days=lapse_days))
-    mail_rules = rules.where("action_type = 'email_sent'").withColumnRenamed("trigger_type", "event_type")
-    signals = materialize(_signals(events, mail_rules).where(F.col("event_time") < now))
+    mail_rules = mail_rules_of(rules)
+    signals = materialize(mail_signals(events, mail_rules).where(F.col("event_time") < now))
     history = signals.groupBy("lead_id").agg(
         F.expr("max(event_time) FILTER (WHERE event_type = 'email_sent') AS mailed_at"),
         (F.count_if(is_stop()) > 0).alias("stopped"),
@@ -110,7 +110,12 @@ def next_sends(leads: DataFrame, steps: DataFrame, as_of: datetime) -> DataFrame
     )
 
 
-def _signals(events: DataFrame, mail_rules: DataFrame) -> DataFrame:
+def mail_rules_of(rules: DataFrame) -> DataFrame:
+    """Keep the rules that call for a mail, with their trigger as `event_type`."""
+    return rules.where("action_type = 'email_sent'").withColumnRenamed("trigger_type", "event_type")
+
+
+def mail_signals(events: DataFrame, mail_rules: DataFrame) -> DataFrame:
     """Reduce the log to the events that a decision can depend on."""
     types = mail_rules.selectExpr("collect_set(event_type)").scalar()
     always = F.col("event_type").isin("email_sent", "stage_changed", "unsubscribe", "email_bounce")

@@ -62,7 +62,13 @@ def email_suppression_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def email_flow_automation(spark: SparkSession, folder: str) -> DataFrame:
-    """Decide each lead's next email at the start of 2025, logging every step of its flow."""
+    """Decide each lead's next email at the start of 2025, publishing the due sends and the step log."""
+    tables = read_tables(spark, folder, "leads", "lead_events", "flow_rules", "flow_definitions")
+    return jobs.run_next_sends(*tables, FLOW_RUN_TIME, output_path(spark, "sends")).read("decisions")
+
+
+def email_flow_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Schedule every remaining step of each lead's flows, restarting those it returns to and dropping stale mail."""
     tables = read_tables(spark, folder, "leads", "lead_events", "flow_rules", "flow_definitions")
     return jobs.run_email_flows(*tables, FLOW_RUN_TIME, output_path(spark, "flows")).read("next_sends")
 

@@ -107,6 +107,39 @@ SUPPRESSION_LIST = f"""
     GROUP BY ALL
 """
 
+NEXT_SENDS = f"""
+    WITH log AS (SELECT * FROM ({DISTINCT_EVENTS}) WHERE t < TIMESTAMP '2025-01-01'),
+    sends AS (
+        SELECT lead_id, t, m ->> 'flow' AS flow,
+               if(json_type(m, '$.step') IN ('BIGINT', 'UBIGINT'), try_cast(m ->> 'step' AS BIGINT), NULL) AS step
+        FROM log WHERE event_type = 'email_sent'
+    ),
+    states AS (
+        SELECT l.lead_id, stage,
+               coalesce(max(t) FILTER (event_type = 'stage_changed' AND (m ->> 'to') = stage),
+                        {utc("created_at")}) AS entered,
+               count(*) FILTER (event_type = 'unsubscribe'
+                                OR event_type = 'email_bounce' AND (m ->> 'bounce') = 'hard') AS stops
+        FROM leads l LEFT JOIN log USING (lead_id) WHERE l.lead_id IS NOT NULL GROUP BY l.lead_id, stage, created_at
+    ),
+    choices AS (
+        SELECT lead_id, rule_id, NULL AS step_id, NULL AS flow, NULL AS step, t + to_minutes(due_minutes) AS due_at
+        FROM flow_rules JOIN log ON event_type = trigger_type
+        WHERE action_type = 'email_sent' AND NOT EXISTS (FROM sends s WHERE s.lead_id = log.lead_id AND s.t > log.t)
+        UNION ALL
+        SELECT l.lead_id, NULL, step_id, d.flow, d.step, greatest(entered, max(s.t)) + to_minutes(wait_minutes)
+        FROM states l JOIN flow_definitions d ON list_contains(entry_stages, stage)
+        LEFT JOIN sends s ON s.lead_id = l.lead_id AND s.flow = d.flow
+        GROUP BY l.lead_id, step_id, d.flow, d.step, entered, wait_minutes HAVING d.step - 1 = coalesce(max(s.step), 0)
+    )
+    SELECT l.lead_id,
+           CASE WHEN stops > 0 THEN 'suppressed' WHEN due_at IS NULL THEN 'none'
+                WHEN due_at <= TIMESTAMP '2025-01-01' THEN 'due' ELSE 'scheduled' END AS decision,
+           rule_id, flow, step, due_at
+    FROM states l LEFT JOIN choices c ON c.lead_id = l.lead_id AND stops = 0 AND due_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY l.lead_id ORDER BY rule_id IS NULL, due_at, rule_id, step_id) = 1
+"""
+
 TIME_TO_ACTION = f"""
     WITH log AS ({DISTINCT_EVENTS}),
     waits AS (

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from leadloom.jobs.activity import run_email_flows
+from leadloom.jobs.activity import run_email_flows, run_next_sends
 from leadloom.operators.flows import flow_lift
 from leadloom.plans import activity, activity_sql
 from tests.builders import event_rows, frame
@@ -124,6 +124,24 @@ def test_old_triggers_and_earlier_stays_have_no_say(spark, inputs, tmp_path):
     ]
 
 
+def test_the_next_sends_go_out_once_and_the_log_holds_each_send_and_decision_once(inputs, tmp_path):
+    for as_of in (june(10, 6), june(10), june(10)):
+        tables = run_next_sends(*inputs, as_of, str(tmp_path))
+    assert rows_of(tables.read("decisions")) == [
+        ("asked", "due", 1, None, None, june(9, 21)),
+        ("customer", "none", None, None, None, None),
+        ("done", "none", None, None, None, None),
+        ("fresh", "due", None, "welcome", 1, june(1, 1)),
+        ("gone", "suppressed", None, None, None, None),
+        ("midway", "scheduled", None, "welcome", 3, june(11)),
+        ("promoted", "scheduled", None, "nurture", 1, june(11)),
+    ]
+    assert rows_of(tables.read("due_sends"), "lead_id") == [("asked",), ("fresh",)]
+    assert rows_of(tables.read("step_log").groupBy("run").count()) == [
+        ("20240610T000000", 7), ("20240610T060000", 7), ("past", 5)
+    ]
+
+
 def test_lift_compares_leads_of_one_month_by_what_they_got_before_the_checkpoint(spark):
     won_at = {"A": "2024-03-01", "C": "2024-01-31", "early": "2024-01-30"}
     leads = [(name, None, "2024-01-01", "", int(name in won_at), won_at.get(name), 0) for name in [*"ABCDEF", "early"]]
@@ -136,7 +154,7 @@ def test_lift_compares_leads_of_one_month_by_what_they_got_before_the_checkpoint
 
 
 def test_no_suppressed_lead_is_ever_mailed(spark, awkward):
-    decisions = activity.email_flow_automation(spark, awkward).collect()
+    decisions = activity.email_flow_schedule(spark, awkward).collect()
     stopped = {
         row["lead_id"]
         for row in sql_rows(awkward, activity_sql.SUPPRESSION_LIST)
