@@ -60,7 +60,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat each source to its target. A document comes once per epoch, under its own id.
 
-    Null is a source and an id like any other. A repeated row is one document, and a text without words goes.
+    Null is a source and an id like any other. A repeated row counts each time, and a text without words goes.
     """
     return _recounted(plans.training_mix(docs).texts())
 

@@ -33,6 +33,7 @@ RESTATED = {
     store.events_append: store_sql.EXTENDED_LOG,
     store.feed_load_restart: store_sql.LOAD_AUDIT,
     store.sql_bound_query: store_sql.LARGE_SEARCH_DEALS,
+    store.sql_kpi_functions: store_sql.CHANNELS_BY_HALF_YEAR,
     campaigns.kpi_report_job: campaigns_sql.SNAPSHOT_AFTER_FEEDS,
     campaigns.daily_kpi_history_job: campaigns_sql.CHANNELS_AT_EACH_CLOSE,
     campaigns.channel_performance: campaigns_sql.CHANNELS_BY_JOINED_SPEND,
@@ -75,6 +76,7 @@ RESTATED = {
     activity.email_flow_steps: activity_sql.FLOW_STEPS,
     activity.email_suppression_list: activity_sql.SUPPRESSION_LIST,
     activity.email_flow_lift: activity_sql.FLOW_LIFT,
+    activity.email_flow_automation: activity_sql.NEXT_SENDS,
     activity.email_activity_job: persons_sql.ENGAGEMENT_BY_PERSON,
     activity.time_to_action: activity_sql.TIME_TO_ACTION,
     activity.active_leads_daily_monthly: activity_sql.ACTIVE_LEADS,
@@ -91,6 +93,8 @@ RESTATED = {
     journeys.conversion_time_curve: journeys_sql.CONVERSION_CURVE,
     journeys.attribution_multi_touch: journeys_sql.MULTI_TOUCH_CREDIT,
     journeys.top_conversion_paths: journeys_sql.TOP_PATHS,
+    journeys.attribution_shapley: journeys_sql.SHAPLEY_CREDIT,
+    journeys.frequent_journey_patterns: journeys_sql.FREQUENT_PATTERNS,
     persons.identity_stitching: persons_sql.IDENTITY_MAP,
     persons.identity_stitching_incremental: persons_sql.PERSON_CHANGES,
     persons.rfm_stitched_persons: persons_sql.PERSON_SEGMENTS,
