@@ -17,7 +17,7 @@ _UPDATES_AT_ONCE = 2**20
 
 @dataclass(frozen=True)
 class Incidence:
-    """A matrix of zeros and ones, by columns: `columns[i]` has ones in `counts[i]` of the `rows`, from `starts[i]` on."""
+    """A matrix of zeros and ones, in which `columns[i]` has ones in `counts[i]` of the `rows`, from `starts[i]` on."""
 
     height: int
     columns: np.ndarray

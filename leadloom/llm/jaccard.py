@@ -94,7 +94,10 @@ def jaccard_groups(documents: DataFrame, settings: JaccardSettings = JaccardSett
         "digest", "coalesce(component_id, first_id) AS component_id", "coalesce(n_links, copies - 1) AS n_links"
     )
     return salted_lookup(members, by_set, "digest", spread_by="row").selectExpr(
-        "doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id", "zeroifnull(n_links) n_links"
+        "doc_id",
+        "size AS n_shingles",
+        "coalesce(component_id, doc_id) AS component_id",
+        "zeroifnull(n_links) AS n_links",
     )
 
 
@@ -254,7 +257,9 @@ def _products(blocks: DataFrame, settings: JaccardSettings) -> DataFrame:
     """
     blocks = stage(blocks, "row-blocks")
     names = blocks.drop("rows")
-    facing = names.selectExpr("bucket", "explode(array(band, band + 1)) band", "struct(band, part) place", "block other")
+    facing = names.selectExpr("bucket", "block AS other", "struct(band, part) AS place").withColumn(
+        "band", F.expr("explode(array(place.band, place.band + 1))")
+    )
     pairs = lookup(names, facing, ["bucket", "band"], "inner").where("place < struct(band, part)")
     halves = pairs.selectExpr("struct(block, other) AS pair", "explode(array(block, other)) AS block")
     apart = (

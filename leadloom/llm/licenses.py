@@ -150,7 +150,7 @@ def license_notices(
 
 
 def _without_outdone(notices: DataFrame, longest: int) -> DataFrame:
-    """Drop the notices that overlap a better one. They meet in zones of the `longest` passage, however long the text."""
+    """Drop the notices that overlap a better one. They meet by zones as long as the `longest` passage."""
     overlaps = "other.start_word < one.end_word AND one.start_word < other.end_word"
     outdoes = f"other.containment > one.containment AND {overlaps}"
     return (

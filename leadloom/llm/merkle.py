@@ -148,6 +148,7 @@ def _layer(base: DataFrame, arity: int, level: int, levels: int) -> DataFrame:
         ) AS step
     )"""
     rows = f"aggregate(sequence(0, {levels - 1}), array(members.digest), {grow})"
+    parent = f"struct(tree, {level + 1} + up, position DIV {arity})"
     return (
         base.groupBy("tree", "group_size", F.expr(f"position DIV {arity**levels} AS block"))
         .agg(F.expr("sort_array(collect_list(struct(position, digest, label))) AS members"))
@@ -165,7 +166,7 @@ def _layer(base: DataFrame, arity: int, level: int, levels: int) -> DataFrame:
         )
         .selectExpr(
             f"cast(struct(tree, {level} + up, position) AS {_ADDRESS}) AS node",
-            f"cast(if(group_size > 1, struct(tree, {level + 1} + up, position DIV {arity}), NULL) AS {_ADDRESS}) parent",
+            f"cast(if(group_size > 1, {parent}, NULL) AS {_ADDRESS}) AS parent",
             "group_size",
             "digest",
             "label",

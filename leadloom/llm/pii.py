@@ -133,7 +133,8 @@ def fit_span_model(examples: DataFrame, max_candidates: int = 50_000) -> SpanMod
     if "calibrates" not in examples.columns:
         examples = examples.withColumn("calibrates", F.expr("pmod(xxhash64(text), 4) = 0"))
     same = " AND ".join(f"span.{field} = candidate.{field}" for field in ("kind", "start", "end"))
-    candidates = examples.selectExpr("xxhash64(text) draw", "calibrates", "spans", f"explode({_candidates()}) candidate")
+    proposed = f"explode({_candidates()}) AS candidate"
+    candidates = examples.selectExpr("xxhash64(text) AS draw", "calibrates", "spans", proposed)
     candidates = candidates.withColumn("label", F.expr(f"int(coalesce(exists(spans, span -> {same}), false))"))
     names = [f"candidate.features.{name}" for name in _features(KINDS[0])]
     sample = candidates.where("calibrates IS NOT TRUE").orderBy("draw", "candidate").limit(max_candidates)

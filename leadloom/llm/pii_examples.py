@@ -50,7 +50,9 @@ _IDENTITIES = _phrases(
     "SSN: {}|social security number {}|SSN {}, {}|tax id {}|the SSN on file is {}|SSNs {}, {} and {}|ssn={}"
     "|social security no. {} or {}"
 )
-_KEYS = _phrases("""token = "{}"|api_key: {}|secret='{}'|access token: {}|the key is {}|SECRET_KEY={}|key="{}"|token={}""")
+_KEYS = _phrases(
+    """token = "{}"|api_key: {}|secret='{}'|access token: {}|the key is {}|SECRET_KEY={}|key="{}"|token={}"""
+)
 _PASSWORDS = _phrases(
     "password={}|my password is {}|Password: {}|the passphrase was {}|pwd='{}'|the old password was {}"
     '|DB_PASSWORD = "{}"|passcode: {}'

@@ -55,7 +55,7 @@ def assert_is_manifest_of(manifest, rows, arity=2):
 
 def corpus(sizes):
     langs = [lang for lang, size in sizes.items() for _ in range(size)]
-    return [((number * 7919) % 100_003 - 50, "web", lang, number, f"text {number}") for number, lang in enumerate(langs)]
+    return [(number * 7919 % 100_003 - 50, "web", lang, number, f"text {number}") for number, lang in enumerate(langs)]
 
 
 @pytest.mark.parametrize("arity", [2, 3])
