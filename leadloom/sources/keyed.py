@@ -123,7 +123,7 @@ class KeyedTable:
         """Delete the keys in `removed`, then insert or replace `rows`. Null is a key value like any other."""
         if not self._tables.folders(self._name):
             return self.rewrite(rows)
-        rows = materialize(rows)
+        rows = materialize(rows.select(*map(sql_name, self.read().columns)))
         changed = stacked(frame.select(*self._keys) for frame in (rows, removed) if frame is not None)
         portion = self.around(changed)
         return portion.replaced_by(without_keys(portion.rows, changed, self._keys).unionByName(rows))
