@@ -36,7 +36,32 @@ _GRID = ", ".join(f"array({', '.join(map(sql_text, SEGMENT_GRID[score]))})" for
 _STAGES = list(map(sql_text, FUNNEL_STAGES))
 _PERIOD = "since TIMESTAMP_NTZ DEFAULT NULL, before TIMESTAMP_NTZ DEFAULT NULL"
 
-# Each may call those before it.
+# Table functions share these as text. If one called another, Spark would pass the parameters on through a join.
+_LEADS = f"""
+    SELECT lead_id, campaign_id, created_at, stage, converted, converted_at, nanvl(deal_value, NULL) AS deal_value
+    FROM leads
+    WHERE (since IS NULL OR {parse_time_sql("created_at")} >= since)
+      AND (before IS NULL OR {parse_time_sql("created_at")} < before)
+"""
+# Spark allows no parameter on the outer side of a join, so the two sides are stacked and grouped instead.
+_CAMPAIGN_TOTALS = f"""
+    SELECT campaign_id, max(campaign.name) AS name, max(campaign.channel) AS channel, max(campaign.spend) AS spend,
+           sum(lead_rows) AS lead_rows, sum(leads) AS leads, sum(won) AS won, sum(revenue) AS revenue
+    FROM (
+        SELECT campaign_id, NULL AS campaign, count(*) AS lead_rows, count(lead_id) AS leads,
+               sum(converted) AS won, sum(deal_value) AS revenue
+        FROM ({_LEADS}) WHERE campaign_id IS NOT NULL GROUP BY campaign_id
+        UNION ALL
+        SELECT campaign_id, struct(name, channel, nanvl(spend, NULL) AS spend), NULL, NULL, NULL, NULL
+        FROM campaigns WHERE campaign_id IS NOT NULL
+    )
+    GROUP BY campaign_id HAVING count(campaign) > 0
+    UNION ALL
+    SELECT campaign_id, name, channel, nanvl(spend, NULL), NULL, NULL, NULL, NULL
+    FROM campaigns WHERE campaign_id IS NULL
+"""
+
+# Each may call the scalar functions before it.
 FUNCTIONS = (
     SqlFunction(
         "utc_time", "iso STRING", "TIMESTAMP_NTZ", "ISO 8601 text as a UTC time; null if invalid", parse_time_sql("iso")
@@ -98,51 +123,23 @@ FUNCTIONS = (
         f"coalesce(get(get(array({_GRID}), r_score - 1), int(rint((f_score + m_score) / 2)) - 1), "
         f"{sql_text(OFF_GRID_SEGMENT)})",
     ),
-    SqlFunction(
-        "leads_created",
-        _PERIOD,
-        "TABLE",
-        "The leads created in a period, whose ends may be left open",
-        # Spark fails to inline a scalar function in the filter of a table function that another one calls.
-        f"""
-        SELECT lead_id, campaign_id, created_at, stage, converted, converted_at, nanvl(deal_value, NULL) AS deal_value
-        FROM leads
-        WHERE (since IS NULL OR {parse_time_sql("created_at")} >= since)
-          AND (before IS NULL OR {parse_time_sql("created_at")} < before)
-        """,
-    ),
+    SqlFunction("leads_created", _PERIOD, "TABLE", "The leads created in a period, whose ends may be open", _LEADS),
     SqlFunction(
         "campaign_totals",
         _PERIOD,
         "TABLE",
         "Every campaign with the totals of its leads from a period, which are null if it has none",
-        # Spark allows no parameter on the outer side of a join, so the two sides are stacked and grouped instead.
-        """
-        SELECT campaign_id, max(campaign.name) AS name, max(campaign.channel) AS channel, max(campaign.spend) AS spend,
-               sum(lead_rows) AS lead_rows, sum(leads) AS leads, sum(won) AS won, sum(revenue) AS revenue
-        FROM (
-            SELECT campaign_id, NULL AS campaign, count(*) AS lead_rows, count(lead_id) AS leads,
-                   sum(converted) AS won, sum(deal_value) AS revenue
-            FROM leads_created(since, before) WHERE campaign_id IS NOT NULL GROUP BY campaign_id
-            UNION ALL
-            SELECT campaign_id, struct(name, channel, nanvl(spend, NULL) AS spend), NULL, NULL, NULL, NULL
-            FROM campaigns WHERE campaign_id IS NOT NULL
-        )
-        GROUP BY campaign_id HAVING count(campaign) > 0
-        UNION ALL
-        SELECT campaign_id, name, channel, nanvl(spend, NULL), NULL, NULL, NULL, NULL
-        FROM campaigns WHERE campaign_id IS NULL
-        """,
+        _CAMPAIGN_TOTALS,
     ),
     SqlFunction(
         "roi_report",
         _PERIOD,
         "TABLE",
         "The campaign ROI report for the leads from a period",
-        """
+        f"""
         SELECT campaign_id, name, channel, zeroifnull(t.spend) AS spend, zeroifnull(t.leads) AS leads,
                zeroifnull(t.won) AS won, zeroifnull(t.revenue) AS revenue, return_pct(t.revenue, t.spend) AS roi_pct
-        FROM campaign_totals(since, before) AS t
+        FROM ({_CAMPAIGN_TOTALS}) AS t
         """,
     ),
     SqlFunction(
@@ -150,7 +147,7 @@ FUNCTIONS = (
         _PERIOD,
         "TABLE",
         "The channel report for the leads from a period, with the whole spend of each campaign counted once",
-        """
+        f"""
         SELECT channel, t.campaigns, total_spend, total_leads, conversions, total_deal_value,
                ratio_of(total_spend, total_leads) AS cpl, ratio_of(total_spend, conversions) AS cac,
                rate_pct(conversions, total_leads) AS cvr_pct, ratio_of(total_deal_value, total_spend) AS roas
@@ -158,7 +155,7 @@ FUNCTIONS = (
             SELECT channel, count(campaign_id) AS campaigns, zeroifnull(sum(spend)) AS total_spend,
                    zeroifnull(sum(leads)) AS total_leads, zeroifnull(sum(won)) AS conversions,
                    zeroifnull(sum(revenue)) AS total_deal_value
-            FROM campaign_totals(since, before) GROUP BY channel
+            FROM ({_CAMPAIGN_TOTALS}) GROUP BY channel
         ) AS t
         """,
     ),
@@ -172,7 +169,7 @@ FUNCTIONS = (
                drop_off(counts[place], get(counts, place - 1)) AS drop_off_pct
         FROM (
             SELECT array({", ".join(f"count_if(stage = {stage})" for stage in _STAGES)}) AS counts
-            FROM leads_created(since, before)
+            FROM ({_LEADS})
         )
         LATERAL VIEW posexplode(array({", ".join(_STAGES)})) stages AS place, stage
         """,
