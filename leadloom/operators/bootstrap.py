@@ -80,7 +80,8 @@ def roi_intervals(
 def poisson_counts(keys: np.ndarray, means: np.ndarray, replicates: int) -> np.ndarray:
     """Draw a row of Poisson counts for each 64-bit key and whole mean. Equal keys and means draw alike."""
     # The increment, shifts and factors are those of the SplitMix64 generator.
-    state = keys.view(np.uint64)[:, None] + np.arange(1, replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    steps = np.arange(1, replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    state = keys.view(np.uint64)[:, None] + steps
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
         state = (state ^ (state >> np.uint64(shift))) * np.uint64(factor)
     uniforms, counts = (state >> np.uint64(11)) / 2.0**53, np.empty(state.shape, np.int64)

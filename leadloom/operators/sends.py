@@ -54,7 +54,7 @@ def past_sends(events: DataFrame, until: datetime) -> DataFrame:
 
 
 def _states(leads: DataFrame, signals: DataFrame) -> DataFrame:
-    """Give each lead's `stage`, when it `entered` that, when it was last `mailed_at`, and whether mail has `stopped`."""
+    """Give each lead's `stage`, when it `entered` that and was last `mailed_at`, and whether mail has `stopped`."""
     history = signals.groupBy("lead_id").agg(
         F.expr("max(event_time) FILTER (WHERE event_type = 'email_sent') AS mailed_at"),
         F.count_if(is_stop()).alias("stops"),
@@ -65,7 +65,8 @@ def _states(leads: DataFrame, signals: DataFrame) -> DataFrame:
         .select("lead_id", "stage", parse_time("created_at").alias("created"))
         .join(history, "lead_id", "left")
         .join(moves.agg(F.max("event_time").alias("moved_at")), ["lead_id", "stage"], "left")
-        .selectExpr("lead_id", "stage", "coalesce(moved_at, created) entered", "mailed_at", "(stops > 0) IS TRUE stopped")
+        .withColumns({"entered": F.coalesce("moved_at", "created"), "stopped": F.zeroifnull("stops") > 0})
+        .select("lead_id", "stage", "entered", "mailed_at", "stopped")
     )
 
 

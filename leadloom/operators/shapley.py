@@ -60,7 +60,7 @@ def _order_share(before: str) -> str:
 
 
 def _subset_sums(split: DataFrame, core_bits: int) -> DataFrame:
-    """Total the `rates` of the mixes of each `rank`, or size, whose tail is `part` and whose core lies within `mask`."""
+    """Total the `rates` of the mixes of each `rank`, or size, with the tail `part` and a core within `mask`."""
     sums = split.where("conversions > 0").selectExpr(
         "tail AS part", "core AS mask", "size(channels) AS rank", "conversions / leads AS rates"
     )
@@ -79,7 +79,8 @@ def _terms(split: DataFrame, reach: DataFrame) -> DataFrame:
     """List the subset sums that each channel needs: of each of its mixes, and of that mix without it."""
     return (
         lookup(split, _contained_tails(split, reach), "tail", "inner")
-        .selectExpr("part", "core", "leads", "size(channels) width", "inline(arrays_zip(channels, bits)) (channel, bit)")
+        .withColumn("width", F.size("channels"))
+        .selectExpr("part", "core", "leads", "width", "inline(arrays_zip(channels, bits)) AS (channel, bit)")
         .withColumn("lacks_channel", F.expr("explode(array(false, true))"))
         .where("NOT (lacks_channel AND array_contains(part, channel))")
         .groupBy("channel", "lacks_channel", "width", "part", F.expr("if(lacks_channel, core - bit, core) AS mask"))
@@ -88,7 +89,7 @@ def _terms(split: DataFrame, reach: DataFrame) -> DataFrame:
 
 
 def _contained_tails(split: DataFrame, reach: DataFrame) -> DataFrame:
-    """Pair each `tail` with every `part` of it that is empty or a converting mix's tail, found by its rarest channel."""
+    """Pair each `tail` with every `part` of it that is empty or converts as a tail, by that one's rarest channel."""
     tails = split.groupBy("tail").agg(F.sum("conversions").alias("wins"))
     members = tails.withColumn("channel", F.explode("tail"))
     parts = (

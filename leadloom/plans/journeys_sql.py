@@ -185,7 +185,8 @@ SHAPLEY_CREDIT = f"""
         FROM members whole JOIN mixes part ON list_has_all(whole.mix, part.mix)
     )
     SELECT channel, sum(n)::BIGINT AS leads, sum(wins)::BIGINT AS conversions,
-           (SELECT sum(if(joins, worth, -worth) * factorial(earlier) * factorial(width - earlier - 1) / factorial(width))
+           (SELECT sum(if(joins, worth, -worth) * factorial(earlier) * factorial(width - earlier - 1)
+                       / factorial(width))
             FROM gains WHERE gains.channel = members.channel) AS attributed_conversions
     FROM members GROUP BY channel
 """

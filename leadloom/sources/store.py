@@ -122,7 +122,7 @@ class Store:
         return self
 
     def compact(self) -> None:
-        """Deal campaigns and leads into as many buckets as the session now asks for, and rewrite the appended tables."""
+        """Deal campaigns and leads into as many buckets as the session now asks for, and merge appended files."""
         changes = {}
         for name in self.tables.refresh().names():
             if name in (CAMPAIGN_FEED.table, LEAD_FEED.table):
