@@ -28,6 +28,7 @@ from leadloom.llm.toxicity import fit_toxicity_model, with_toxicity
 from leadloom.llm.urls import UrlRule, fit_url_model, judge_urls, starter_urls
 from leadloom.llm.whitening import fit_whitening, identity_error, with_exact_deviation, with_whitened
 from leadloom.session import stage
+from leadloom.sources.files import Folder
 from leadloom.sources.inputs import table_path
 
 SHINGLE_WORDS = 4
@@ -143,8 +144,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to allow or block each page, by the rule that fits its URL or else by the model."""
-    judged = judge_urls(read_input(spark, folder, "pages"), fit_url_model(starter_urls(spark)), URL_RULES)
+    """Whether to allow or block each page: by a rule, or else by a model of `url_labels` or of the starter table."""
+    has_labels = Folder(spark, folder).has("url_labels.parquet")
+    model = fit_url_model(read_input(spark, folder, "url_labels") if has_labels else starter_urls(spark))
+    judged = judge_urls(read_input(spark, folder, "pages"), model, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 

@@ -6,10 +6,11 @@ are a fixed number of values in the plan, so judging URLs needs neither a join n
 
 from __future__ import annotations
 
-import random
+import csv
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from importlib.resources import files
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -25,16 +26,6 @@ _BUCKETS = 2**16
 _HOST = f"translate(regexp_extract(url, '://([^/?#]*)'), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 _PARTS = {"host": f"coalesce({_HOST}, '')", "path": "coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)'), '')"}
 
-# Words typical of the names of gambling, pill, adult, advertising, scam and piracy sites, and of ordinary ones.
-_UNWANTED_WORDS = (
-    "casino poker bets betting slots jackpot lottery win bonus pills viagra pharma cheap adult porn xxx escort "
-    "ads adserver track clicks popup spam linkfarm payday giveaway prize free warez torrent crack keygen"
-).split()
-_ORDINARY_WORDS = (
-    "news daily times journal wiki library archive museum university school science research health garden "
-    "recipes kitchen travel weather history music books docs forum community city council theatre north the other"
-).split()
-
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -99,31 +90,25 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     return with_fields(pages, judged)
 
 
-def starter_urls(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
-    """Make a small table of `url` and `blocked`, for use until URLs of one's own are labelled.
+def starter_urls(spark: SparkSession) -> DataFrame:
+    """Read the small table of `url` and `blocked` that comes with the library, for use until one's own are labelled.
 
-    The sites are made up. Both classes draw their subdomains, endings and paths alike, so that
-    only the words in a name tell them apart and an unfamiliar name is allowed.
+    The URLs are made up and labelled one by one: gambling, pill, adult, piracy, phishing and advertising
+    sites, ordinary ones, harmless hosts that look like the former, and hosts on which only the path tells.
     """
-    draw = random.Random(seed)
-    rows = []
-    for number in range(count):
-        blocked = number % 3 == 0
-        words = _UNWANTED_WORDS if blocked else _ORDINARY_WORDS
-        brand = "".join(draw.choices(string.ascii_lowercase, k=draw.randint(1, 7)))
-        parts = [draw.choice(words), draw.choice([brand, draw.choice(words)])]
-        name = draw.choice(("-", "", ".")).join(draw.sample(parts, 2)) if number % 6 < 5 else brand
-        host = draw.choice(("", "www.", "m.", "blog.")) + name + draw.choice((".com", ".net", ".org", ".info", ".de"))
-        path = draw.choice(("/", "/en/", "/de/", "/page/")) + draw.choice((name, str(number), "index.html"))
-        rows.append({"url": f"https://{host}{path}", "blocked": blocked})
+    table = csv.DictReader(files(__package__).joinpath("labelled_urls.csv").read_text("utf-8").splitlines())
+    rows = [{"url": row["url"], "blocked": row["blocked"] == "1"} for row in table]
     return constant_table(spark, rows, "url string, blocked boolean")
 
 
 def _buckets() -> str:
-    """List the distinct hash buckets of the n-grams of `host` and `path`, which are hashed apart."""
+    """List the distinct hash buckets of the n-grams of `host` and `path`.
+
+    Each is hashed once with its part and once without, so that a word learned from hosts also tells in paths.
+    """
     grams = [
-        f"transform(regexp_extract_all({text}, '(?s)(?=(.{{{length}}})).'),"
-        f" gram -> pmod(hash('{part}', gram), {_BUCKETS}))"
+        f"flatten(transform(regexp_extract_all({text}, '(?s)(?=(.{{{length}}})).'),"
+        f" gram -> array(pmod(hash('{part}', gram), {_BUCKETS}), pmod(hash(gram), {_BUCKETS}))))"
         for part, text in (("host", "'.' || host"), ("path", "path"))
         for length in _GRAM_LENGTHS
     ]

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from leadloom.llm.plans import URL_RULES
+from leadloom.llm.plans import URL_RULES, url_verdicts
 from leadloom.llm.urls import UrlRule, fit_url_model, judge_urls, starter_urls
 from tests.builders import frame
 from tests.llm.corpora import with_clashes
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +47,31 @@ def test_of_equally_long_rules_the_first_decides(spark, model):
     assert judge_urls(pages(spark, "http://a.org/b/"), model, rules).first().verdict == "block"
 
 
-def test_urls_that_the_model_never_saw(spark, model):
-    judged = judge_urls(starter_urls(spark, 600, seed=9), model)
-    assert judged.where("blocked = (verdict = 'block')").count() > 0.95 * 600
+def test_accuracy_on_held_out_hosts(spark):
+    labelled, held_out = starter_urls(spark), "crc32(parse_url(url, 'HOST')) % 4 = 0"
+    judged = judge_urls(labelled.where(held_out), fit_url_model(labelled.where(f"NOT {held_out}")))
+    assert judged.selectExpr("avg(int(blocked = (verdict = 'block')))").first()[0] > 0.75
+
+
+def test_a_path_alone_can_decide_and_a_look_alike_host_is_allowed(spark, model):
+    cases = {
+        "https://plainhost.org/old/buy-cheap-viagra-pills": "block",
+        "https://plainhost.org/old/opening-hours": "allow",
+        "https://winchester.ac.uk/": "allow",
+        "https://pharmacology.org/": "allow",
+        "https://tracker.someproject.org/": "allow",
+        "https://buy-cialis.net/": "block",
+        "https://paypa1-login-verify.info/": "block",
+    }
+    assert [row.verdict for row in judge_urls(pages(spark, *cases), model).collect()] == list(cases.values())
+
+
+def test_a_folder_may_bring_its_own_labels(spark, tmp_path):
+    labels = [(f"http://{name}{number}.org/", name == "museum") for name in ("museum", "casino") for number in range(9)]
+    frame(spark, "url string, blocked boolean", labels).write.parquet(f"{tmp_path}/url_labels.parquet")
+    listed = [(1, "http://museum.org/"), (2, "http://casino.org/")]
+    frame(spark, "page_id bigint, url string", listed).write.parquet(f"{tmp_path}/pages.parquet")
+    assert rows_of(url_verdicts(spark, str(tmp_path)), "page_id", "verdict") == [(1, "block"), (2, "allow")]
 
 
 @pytest.mark.parametrize("labelled", [[], [(None, True), ("x://a.org/", None), ("", True)], [("x://wiki.org", False)]])
