@@ -5,35 +5,41 @@ an *anchor* (the prefix filter of Xiao, Wang, Lin and Yu, "Efficient similarity
 duplicate detection", WWW 2008). A stretch with too many tokens that no earlier document has gets no
 anchor at all, which is why the holders of a common line are not compared with one another.
 
-An anchor's holders are tried in ever larger shares, until the stretch has a source or none is left.
+Stretches and holders are never joined into pairs. Those of an anchor are dealt into blocks, and a
+*tile* of two blocks goes to one task. There, a matrix product counts the tokens of each stretch that
+each holder has nearby, and only a holder with enough is compared. The blocks of a crowded anchor are
+tried in ever larger shares, until the stretch has a source or none is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.joins import lookup, stacked
-from leadloom.session import observed, stage
+from leadloom.llm.census import Records, with_census
+from leadloom.llm.shingles import map_in_slices, offsets
+from leadloom.operators.joins import join_side, lookup, stacked
+from leadloom.operators.skew import shuffle_partitions
+from leadloom.session import stage, stage_measured
 
 # A document's 64-bit tokens from `origin` on, and one flag for each stretch of them: whether it needs a source.
 REGIONS = "doc_id long, origin long, tokens binary, unmatched binary"
 
-_OCCURRENCES = "token long, region long, doc_id long, place int, size int, wanted boolean"
-_ANCHORS = "region long, doc_id long, token long, holders long, place long, stretch long, max_size long"
+_OCCURRENCES = "token long, region long, doc_id long, place int, size int"
+_ANCHORS = "region long, doc_id long, token long, blocks long, place long, stretches array<long>"
 _MATCHES = "region long, doc_id long, source_id long, stretch long, start long, end long, similarity double"
 _TOKEN_BYTES = 8
-_REGIONS_AT_ONCE = 256
+_REGIONS_AT_ONCE = 2048
 _STRETCHES_AT_ONCE = 4096
-# About so many holders of an anchor are tried first, and then so many times more in each pass.
-_FIRST_HOLDERS = 8
+_TILES_AT_ONCE = 64
+# A block has about so many holders. One block is tried first, and then so many times more in each pass.
+_BLOCK = 256
 _GROWTH = 16
 # Keeps floating point from tightening a bound that is met exactly.
 _SLACK = 1e-9
@@ -46,54 +52,49 @@ def search_holders(regions: DataFrame, span: int, min_similarity: float) -> Data
     the stretch without those at its ends that the source lacks.
     """
     regions = regions.withColumn("region", F.xxhash64("doc_id", "origin", "tokens"))
-    occurrences = regions.mapInArrow(partial(_occurrences, span=span), _OCCURRENCES)
-    anchors, left = _counted(_anchors(regions, occurrences, span, min_similarity))
-    tokens = anchors.select("token").distinct().hint("shuffle_hash")
-    holders = stage(lookup(occurrences, tokens, "token", "left_semi"), "anchor-holders").selectExpr(
-        "token",
-        "size",
-        "region AS source_region",
-        "doc_id AS source_id",
-        "place AS source_place",
-        "xxhash64(region) AS turn",
-    )
-    found, tried, reach = [], 0, _FIRST_HOLDERS
+    anchors = _anchors(regions, span, min_similarity)
+    anchors, (left, most) = stage_measured(anchors, "anchors", "count(1)", "max(blocks)")
+    holders = stage(_holder_blocks(anchors, regions, span), "anchor-holders")
+    search = partial(_search_tiles, span=span, min_similarity=min_similarity)
+    found, tried, reach = [], 0, 1
     while left or not found:
-        pairs = _pairs(anchors, holders, regions, span, tried, reach)
         matches = (
-            pairs.mapInArrow(partial(_compare, span=span, min_similarity=min_similarity), _MATCHES)
-            .join(anchors, ["region", "stretch"], "left_semi")
+            map_in_slices(_tiles(anchors, holders, regions, span, tried, reach), search, _MATCHES, _TILES_AT_ONCE)
             .groupBy("region", "stretch")
             .agg(F.min(F.struct("doc_id", "source_id", "start", "end", "similarity")).alias("match"))
         )
         found.append(stage(matches, "holder-matches"))
-        anchors, left = _counted(anchors.where(f"holders > {reach}").join(found[-1], ["region", "stretch"], "anti"))
+        if not left or most <= reach:
+            break
+        matched = found[-1].groupBy("region").agg(F.collect_list("stretch").alias("matched"))
+        unmatched = (
+            anchors.where(f"blocks > {reach}")
+            .join(matched, "region", "left")
+            .withColumn("stretches", F.expr("coalesce(array_except(stretches, matched), stretches)"))
+            .where("size(stretches) > 0")
+            .drop("matched")
+        )
+        anchors, (left, most) = stage_measured(unmatched, "anchors", "count(1)", "max(blocks)")
         tried, reach = reach, reach * _GROWTH
     return stacked(found).select("match.*")
 
 
-def _counted(anchors: DataFrame) -> tuple[DataFrame, int]:
-    stored, (count,) = observed(anchors, partial(stage, purpose="anchors"), "count(1)")
-    return stored, count
-
-
-def _laid_out(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[tuple]:
-    """Lay some regions end to end, giving each token's region and place, and whether an unmatched stretch starts."""
-    for batch in batches:
-        for at in range(0, len(batch), _REGIONS_AT_ONCE):
-            regions = batch.slice(at, _REGIONS_AT_ONCE)
-            tokens = np.frombuffer(b"".join(regions["tokens"].to_pylist()), np.int64)
-            unmatched = np.frombuffer(bytes(span - 1).join([*regions["unmatched"].to_pylist(), b""]), bool)
-            lengths = pc.binary_length(regions["tokens"]).to_numpy() // _TOKEN_BYTES
-            owner = np.repeat(np.arange(len(regions)), lengths)
-            yield regions, tokens, owner, np.arange(len(tokens)) - (np.cumsum(lengths) - lengths)[owner], unmatched
+def _laid_out(regions: pa.RecordBatch, span: int) -> tuple[np.ndarray, ...]:
+    """Lay regions end to end, giving each token, its region and place, and whether an unmatched stretch starts."""
+    tokens = np.frombuffer(b"".join(regions["tokens"].to_pylist()), np.int64)
+    unmatched = np.frombuffer(bytes(span - 1).join([*regions["unmatched"].to_pylist(), b""]), bool)
+    lengths = pc.binary_length(regions["tokens"]).to_numpy() // _TOKEN_BYTES
+    owner = np.repeat(np.arange(len(regions)), lengths)
+    return tokens, owner, np.arange(len(tokens)) - offsets(lengths)[owner], unmatched
 
 
 def _sizes(tokens: np.ndarray, span: int) -> np.ndarray:
     """Count each stretch's distinct tokens: one less than `span` for each token that it holds with its next use."""
-    order = np.argsort(tokens, kind="stable")
-    twice = (np.diff(tokens[order]) == 0) & (np.diff(order) < span)
-    first, end = np.maximum(order[1:][twice] - span + 1, 0), order[:-1][twice] + 1
+    gaps = np.zeros(len(tokens), np.int32)
+    for gap in range(span - 1, 0, -1):
+        gaps[np.flatnonzero(tokens[gap:] == tokens[:-gap])] = gap
+    twice = np.flatnonzero(gaps)
+    first, end = np.maximum(twice + gaps[twice] - span + 1, 0), twice + 1
     repeats = np.cumsum(np.bincount(first, minlength=len(tokens)) - np.bincount(end, minlength=len(tokens)))
     return span - repeats[: len(tokens) - span + 1]
 
@@ -106,132 +107,168 @@ def _least_around(values: np.ndarray, span: int, beyond: int) -> np.ndarray:
     return least
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
-    """List each token with the least `size` of a stretch around it, and whether it is `wanted` by an unmatched one."""
-    for regions, tokens, owner, place, unmatched in _laid_out(batches, span):
-        sizes = _sizes(tokens, span).astype(np.int32)
-        sizes[owner[: len(sizes)] != owner[span - 1 :]] = span
-        yield pa.record_batch(
-            {
-                "token": tokens,
-                "region": regions["region"].take(owner),
-                "doc_id": regions["doc_id"].take(owner),
-                "place": place.astype(np.int32),
-                "size": _least_around(sizes, span, span),
-                "wanted": ~_least_around(~unmatched[: len(sizes)], span, True),
-            }
-        )
+def _least_sizes(sizes: np.ndarray, owner: np.ndarray, span: int) -> np.ndarray:
+    """Give each token the fewest distinct tokens of a stretch around it."""
+    inside = np.where(owner[: len(sizes)] == owner[span - 1 :], sizes, span)
+    return _least_around(inside.astype(np.min_scalar_type(span)), span, span)
 
 
-def _anchors(regions: DataFrame, occurrences: DataFrame, span: int, min_similarity: float) -> DataFrame:
-    shared = (
-        occurrences.groupBy("token")
-        .agg(
-            F.count("*").alias("holders"),
-            F.min("size").alias("min_size"),
-            F.min("doc_id").alias("first_id"),
-            F.max(F.when(F.col("wanted"), F.col("doc_id"))).alias("last_id"),
-        )
-        .where("first_id < last_id")
+def _occurrences(regions: pa.RecordBatch, span: int) -> Iterator[pa.RecordBatch]:
+    tokens, owner, place, _ = _laid_out(regions, span)
+    yield pa.record_batch(
+        {
+            "token": tokens,
+            "region": regions["region"].take(owner),
+            "doc_id": regions["doc_id"].take(owner),
+            "place": place.astype(np.int32),
+            "size": _least_sizes(_sizes(tokens, span), owner, span).astype(np.int32),
+        }
     )
-    known = (
-        lookup(occurrences.where("wanted"), stage(shared, "shared-tokens").hint("shuffle_hash"), "token", "inner")
-        .where("first_id < doc_id")
-        .groupBy("region")
-        .agg(F.collect_list(F.struct("place", "holders", "min_size")).alias("known"))
+
+
+def _anchors(regions: DataFrame, span: int, min_similarity: float) -> DataFrame:
+    """List the anchors with their `place`, the `stretches` that they serve, and the `blocks` of their holders."""
+
+    def ask(batch: pa.RecordBatch) -> tuple[Records, tuple]:
+        tokens, owner, _, _ = _laid_out(batch, span)
+        ids, sizes = batch["doc_id"].to_numpy()[owner], _sizes(tokens, span)
+        facts = {"holders": np.ones(len(tokens), np.int64), "min_size": _least_sizes(sizes, owner, span)}
+        state = batch.schema, batch.serialize(), sizes.astype(np.min_scalar_type(span))
+        return {"key": tokens, "first_id": ids, "last_id": ids, **facts}, state
+
+    def totals(records: Records, starts: np.ndarray) -> Records:
+        ways = {"first_id": np.minimum, "last_id": np.maximum, "holders": np.add, "min_size": np.minimum}
+        return {name: way.reduceat(records[name], starts) for name, way in ways.items()}
+
+    choose = partial(_choose_anchors, span=span, min_similarity=min_similarity, block=_BLOCK)
+    return with_census(regions, ask, totals, choose, _ANCHORS, _REGIONS_AT_ONCE)
+
+
+def _choose_anchors(
+    state: tuple, shared: np.ndarray, facts: Records, span: int, min_similarity: float, block: int
+) -> Iterator[pa.RecordBatch]:
+    """Give the tokens that can be the rarest that a stretch shares with a source."""
+    regions, sizes = pa.ipc.read_record_batch(state[1], state[0]), state[2].astype(np.int64)
+    tokens, owner, place, unmatched = _laid_out(regions, span)
+    is_earlier = facts["first_id"] < regions["doc_id"].to_numpy()[owner[shared]]
+    holders, min_size = np.zeros((2, len(tokens)), np.int64)
+    holders[shared], min_size[shared] = facts["holders"] * is_earlier, facts["min_size"]
+    seen, found = offsets(holders > 0), []
+    starts = np.flatnonzero(unmatched[: len(sizes)] & ((seen[span:] - seen[:-span]) / sizes >= min_similarity))
+    for some in np.split(starts, range(_STRETCHES_AT_ONCE, len(starts), _STRETCHES_AT_ONCE)):
+        at = some[:, None] + np.arange(span)
+        at = np.take_along_axis(at, np.lexsort((tokens[at], holders[at])), axis=1)
+        is_new = np.diff(tokens[at], prepend=~tokens[at[:, :1]]) != 0
+        rarer = np.cumsum(is_new, axis=1) - 1
+        common = sizes[some, None] - rarer
+        max_size = np.floor(common / min_similarity + _SLACK).astype(np.int64) - rarer
+        chosen = np.nonzero(is_new & (holders[at] > 0) & (np.maximum(common, min_size[at]) <= max_size))
+        found.append(at[chosen] * len(tokens) + some[chosen[0]])
+    anchor, stretch = np.divmod(np.sort(np.concatenate(found)), len(tokens))
+    anchor, counts = np.unique(anchor, return_counts=True)
+    yield pa.record_batch(
+        {
+            "region": regions["region"].take(owner[anchor]),
+            "doc_id": regions["doc_id"].take(owner[anchor]),
+            "token": tokens[anchor],
+            "blocks": (holders[anchor] - 1) // block + 1,
+            "place": place[anchor],
+            "stretches": pa.ListArray.from_arrays(offsets(counts).astype(np.int32), place[stretch]),
+        }
     )
-    choose = partial(_choose_anchors, span=span, min_similarity=min_similarity)
-    return regions.join(known.hint("merge"), "region").mapInArrow(choose, _ANCHORS)
-
-
-def _choose_anchors(batches: Iterator[pa.RecordBatch], span: int, min_similarity: float) -> Iterator[pa.RecordBatch]:
-    """Give the tokens that can be the rarest that a stretch shares with a source, and that source's `max_size`."""
-    for regions, tokens, owner, place, unmatched in _laid_out(batches, span):
-        places, *facts = (field.to_numpy() for field in regions["known"].flatten().flatten())
-        known = places + np.repeat(np.flatnonzero(place == 0), regions["known"].value_lengths().to_numpy())
-        holders, min_size = np.zeros((2, len(tokens)), np.int64)
-        holders[known], min_size[known] = facts
-        sizes, seen = _sizes(tokens, span), np.append(0, np.cumsum(holders > 0))
-        starts = np.flatnonzero(unmatched[: len(sizes)] & ((seen[span:] - seen[:-span]) / sizes >= min_similarity))
-        by_rarity = np.lexsort((tokens, holders))
-        ranks = sliding_window_view(np.argsort(by_rarity), span)
-        for some in np.split(starts, range(_STRETCHES_AT_ONCE, len(starts), _STRETCHES_AT_ONCE)):
-            at = by_rarity[np.sort(ranks[some])]
-            rarer = np.cumsum(np.diff(tokens[at], prepend=tokens[at[:, :1]]) != 0, axis=1)
-            common = sizes[some, None] - rarer
-            max_size = np.floor(common / min_similarity + _SLACK).astype(np.int64) - rarer
-            chosen = np.nonzero((holders[at] > 0) & (np.maximum(common, min_size[at]) <= max_size))
-            anchor = at[chosen]
-            yield pa.record_batch(
-                {
-                    "region": regions["region"].take(owner[anchor]),
-                    "doc_id": regions["doc_id"].take(owner[anchor]),
-                    "token": tokens[anchor],
-                    "holders": holders[anchor],
-                    "place": place[anchor],
-                    "stretch": place[some[chosen[0]]],
-                    "max_size": max_size[chosen],
-                }
-            )
-
-
-def _pairs(anchors: DataFrame, holders: DataFrame, regions: DataFrame, span: int, tried: int, reach: int) -> DataFrame:
-    """Pair the stretches around anchors with those around the holders whose turn is from `tried` up to `reach`."""
-
-    def with_tokens(rows: DataFrame, side: str) -> DataFrame:
-        start, count = f"{side}first", f"{side}last - {side}first + {span}"
-        cut = F.expr(f"substring({side}tokens, {_TOKEN_BYTES} * {start} + 1, {_TOKEN_BYTES} * ({count}))")
-        whole = regions.select(*(F.col(name).alias(side + name) for name in ("region", "origin", "tokens")))
-        return lookup(rows, whole, f"{side}region", "inner").withColumn(f"{side}tokens", cut)
-
-    probes = anchors.groupBy("region", "doc_id", "token", "holders", "place").agg(
-        F.min("stretch").alias("first"), F.max("stretch").alias("last"), F.max("max_size").alias("max_size")
+
+
+def _with_tokens(rows: DataFrame, regions: DataFrame, first: str, last: str, span: int) -> DataFrame:
+    """Add the region's `origin`, and the `tokens` of its stretches from `first` to `last`."""
+    cut = f"substring(tokens, {_TOKEN_BYTES} * {first} + 1, {_TOKEN_BYTES} * ({last} - {first} + {span}))"
+    return rows.join(regions.select("region", "origin", "tokens"), "region").withColumn("tokens", F.expr(cut))
+
+
+def _holder_blocks(anchors: DataFrame, regions: DataFrame, span: int) -> DataFrame:
+    """Deal the `holders` of each anchor into blocks, each with the tokens of all its stretches around the anchor."""
+    occurrences = map_in_slices(regions, partial(_occurrences, span=span), _OCCURRENCES, _REGIONS_AT_ONCE)
+    wanted = anchors.groupBy("token", "blocks").agg(F.max("doc_id").alias("last_id"))
+    held = lookup(occurrences, join_side(wanted), "token", "inner").where("doc_id < last_id")
+    return (
+        _with_tokens(held, regions, f"greatest(place - {span - 1}, 0)", "place", span)
+        .groupBy("token", F.expr("pmod(xxhash64(region, place), blocks) AS block"))
+        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "size", "tokens"))).alias("holders"))
     )
-    turns = lookup(holders, anchors.select("token", "holders").distinct(), "token", "inner")
-    due = turns.where(f"pmod(turn, holders) BETWEEN {tried} AND {reach - 1}").drop("holders")
-    pairs = (
-        lookup(probes, due, "token", "inner")
-        .where("source_id < doc_id AND size <= max_size")
-        .withColumns({"shift": F.expr("source_place - place"), "block": F.expr(f"place DIV {span}")})
-        .groupBy("region", "doc_id", "source_region", "source_id", "shift", "block")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.expr(f"greatest(min(source_place) - {span - 1}, 0) AS source_first"),
-            F.max("source_place").alias("source_last"),
-        )
+
+
+def _tiles(anchors: DataFrame, holders: DataFrame, regions: DataFrame, span: int, tried: int, reach: int) -> DataFrame:
+    """Put blocks of `probes`, the stretches around an anchor, beside its holders' blocks from `tried` up to `reach`."""
+    blocks = (
+        _with_tokens(anchors, regions, "stretches[0]", "element_at(stretches, -1)", span)
+        .groupBy("token", "blocks", F.expr("pmod(xxhash64(region, place), blocks) AS probe_block"))
+        .agg(F.collect_list(F.struct("region", "doc_id", "origin", "stretches", "tokens")).alias("probes"))
+        .withColumn("block", F.expr(f"explode(sequence({tried}L, least({reach}L, blocks) - 1))"))
     )
-    return with_tokens(with_tokens(pairs, "source_"), "")
-
-
-def _compare(batches: Iterator[pa.RecordBatch], span: int, min_similarity: float) -> Iterator[pa.RecordBatch]:
-    """Compare each stretch on one side of a pair with each on the other, since words may have been moved."""
-    for batch in batches:
-        for at in range(0, len(batch), _REGIONS_AT_ONCE):
-            found = []
-            for pair in batch.slice(at, _REGIONS_AT_ONCE).to_pylist():
-                own, theirs = (np.frombuffer(pair[name], np.int64) for name in ("tokens", "source_tokens"))
-                distinct, codes = np.unique(np.append(own, theirs), return_inverse=True)
-                ours, others = (_held(side, len(distinct), span) for side in np.split(codes, [len(own)]))
-                both = (ours @ others.T).astype(float)
-                similarity = both / (ours.sum(axis=1)[:, None] + others.sum(axis=1) - both)
-                best = similarity.max(axis=1)
-                if not len(similar := np.flatnonzero(best >= min_similarity)):
-                    continue
-                shared = others[similarity[similar].argmax(axis=1)[:, None], codes[similar[:, None] + np.arange(span)]]
-                stretch = pair["first"] + similar
-                start = pair["origin"] + stretch + shared.argmax(axis=1)
-                end = pair["origin"] + stretch + span - shared[:, ::-1].argmax(axis=1)
-                ids = (np.full(len(similar), pair[name]) for name in ("region", "doc_id", "source_id"))
-                found.append((*ids, stretch, start, end, best[similar]))
-            if found:
-                names = ["region", "doc_id", "source_id", "stretch", "start", "end", "similarity"]
-                yield pa.record_batch([np.concatenate(column) for column in zip(*found)], names)
-
-
-def _held(codes: np.ndarray, count: int, span: int) -> np.ndarray:
-    """Give a row for each stretch, with a one for each of the `count` codes that it holds."""
-    starts = np.arange(len(codes) - span + 1)[:, None]
+    tiles = lookup(blocks, holders, ["token", "block"], "inner")
+    return tiles.repartition(shuffle_partitions(tiles), "token", "block", "probe_block").select("probes", "holders")
+
+
+def _search_tiles(tiles: pa.RecordBatch, span: int, min_similarity: float) -> Iterator[pa.RecordBatch]:
+    found = [match for tile in tiles.to_pylist() for match in search_tile(*tile.values(), span, min_similarity)]
+    if found:
+        names = ["region", "doc_id", "source_id", "stretch", "start", "end", "similarity"]
+        yield pa.record_batch([np.concatenate(column) for column in zip(*found)], names)
+
+
+def search_tile(probes: list[dict], holders: list[dict], span: int, min_similarity: float) -> Iterator[tuple]:
+    """Match the probes' stretches with the first holders that fit, as columns of `_MATCHES`. Holders ascend by id."""
+    # Of holders with the same tokens, the first is enough.
+    holders = sorted({holder["tokens"]: holder for holder in holders[::-1]}.values(), key=lambda one: one["doc_id"])
+    ids, sizes = (np.array([holder[name] for holder in holders]) for name in ("doc_id", "size"))
+    theirs = [np.frombuffer(holder["tokens"], np.int64) for holder in holders]
+    known, codes = np.unique(np.concatenate(theirs), return_inverse=True)
+    nearby = np.zeros((len(known), len(holders)), bool)
+    nearby[codes, np.repeat(np.arange(len(holders)), list(map(len, theirs)))] = True
+
+    # A repetitive text asks the same at many places.
+    @cache
+    def matches(tokens: bytes, stretches: tuple[int, ...], earlier: int) -> list[tuple]:
+        own, starts, found = np.frombuffer(tokens, np.int64), np.array(stretches), []
+        distinct = np.sort(own)
+        rows = np.minimum(known.searchsorted(distinct), len(known) - 1)
+        ours = _held(distinct.searchsorted(own), len(distinct), starts, span)
+        shared = (ours * (known[rows] == distinct)) @ nearby[rows, :earlier].astype(np.float32)
+        least_union = ours.sum(axis=1, dtype=float)[:, None] + np.maximum(sizes[:earlier] - shared, 0)
+        may_fit = shared >= min_similarity * least_union - _SLACK
+        while may_fit.any():
+            holder = may_fit.any(axis=0).argmax()
+            asked = np.flatnonzero(may_fit[:, holder])
+            fits, *details = _compare(own, starts[asked], theirs[holder], span, min_similarity)
+            may_fit[:, holder] = may_fit[asked[fits]] = False
+            found.append((ids[holder], starts[asked[fits]], *details))
+        return found
+
+    for probe in probes:
+        first, earlier = probe["stretches"][0], ids.searchsorted(probe["doc_id"])
+        stretches, origin = tuple(stretch - first for stretch in probe["stretches"]), probe["origin"] + first
+        for source_id, starts, start, end, similarity in matches(probe["tokens"], stretches, earlier):
+            names = np.repeat([[probe["region"]], [probe["doc_id"]], [source_id]], len(starts), axis=1)
+            yield *names, first + starts, origin + start, origin + end, similarity
+
+
+def _compare(own: np.ndarray, starts: np.ndarray, theirs: np.ndarray, span: int, min_similarity: float) -> tuple:
+    """Compare some stretches with each of a holder's, since words may have been moved.
+
+    Tell which of them fit, and for those the bounds of the tokens they share and their best similarity.
+    """
+    tokens = np.concatenate([own, theirs])
+    codes, their_starts = np.sort(tokens).searchsorted(tokens), np.arange(len(own), len(tokens) - span + 1)
+    ours, others = _held(codes, len(codes), starts, span), _held(codes, len(codes), their_starts, span)
+    both = (ours @ others.T).astype(float)
+    similarity = both / (ours.sum(axis=1)[:, None] + others.sum(axis=1) - both)
+    fits = similarity.max(axis=1) >= min_similarity
+    starts, similarity = starts[fits], similarity[fits]
+    shared = others[similarity.argmax(axis=1)[:, None], codes[starts[:, None] + np.arange(span)]]
+    return fits, starts + shared.argmax(axis=1), starts + span - shared[:, ::-1].argmax(axis=1), similarity.max(axis=1)
+
+
+def _held(codes: np.ndarray, count: int, starts: np.ndarray, span: int) -> np.ndarray:
+    """Give a row for the stretch from each start, with a one for each of the `count` codes that it holds."""
     held = np.zeros((len(starts), count), np.float32)
-    held[starts, codes[starts + np.arange(span)]] = 1
+    held[np.arange(len(starts))[:, None], codes[starts[:, None] + np.arange(span)]] = 1
     return held

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.expressions import TEXT
 from leadloom.llm.incidence import Incidence, overlaps
-from leadloom.llm.shingles import hashed_shingles, hashed_words, map_in_slices, offsets
+from leadloom.llm.shingles import hashed_shingles, hashed_words, map_in_slices, offsets, small_batches
 from leadloom.operators.components import connected_components, unite
 from leadloom.operators.joins import join_side, lookup, salted_lookup
 from leadloom.operators.skew import shuffle_partitions
@@ -80,7 +80,7 @@ def jaccard_groups(documents: DataFrame, settings: JaccardSettings = JaccardSett
     texts = documents.selectExpr(
         "bigint(doc_id) AS doc_id", f"xxhash64({TEXT}) AS text_hash", f"binary({TEXT}) AS text"
     )
-    with freeing_shuffles(documents.sparkSession):
+    with freeing_shuffles(documents.sparkSession), small_batches(documents.sparkSession):
         members = stage(_described(texts, settings), "shingle-sets")
         rows = stage(_distinct_rows(members), "distinct-sets")
         entries = stage(_entries(texts, _after_first_block(rows, members, settings), settings), "incidence")

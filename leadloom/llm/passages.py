@@ -8,7 +8,7 @@ model memorization evaluation", SIGMOD 2023).
 
 1. Every window is tied to the first window in the corpus with its min-hash, never to all of them.
 2. A document's tied windows are joined as intervals. Where those of enough hash functions overlap,
-   the stretch is a candidate against each document they point to.
+   the stretch is a candidate against each document that enough of them point to.
 3. Candidates are verified by the Jaccard similarity of their shingles.
 4. A first holder may share the min-hash but not the passage. The stretches that this could hide
    are compared among themselves by digest, so that no verbatim repeat is missed.
@@ -19,8 +19,7 @@ model memorization evaluation", SIGMOD 2023).
 from __future__ import annotations
 
 import math
-import random
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -28,15 +27,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadloom.llm.census import Records, with_census
 from leadloom.llm.expressions import TEXT, replace_spans, spaced_words, unused_name
 from leadloom.llm.holders import REGIONS, search_holders
+from leadloom.llm.shingles import hashed_shingles, hashed_words, map_in_slices, odd_factors, offsets, small_batches
 from leadloom.operators.joins import lookup
-from leadloom.session import stage, temporary_defaults
+from leadloom.session import freeing_shuffles, stage
 
 # A tree covers at most this many starts, which keeps the time linear in a text's length.
 _SECTION = 4096
@@ -44,11 +44,12 @@ _SECTION = 4096
 _DEEP_LEVEL = 24
 _DEEP_SECTION = 16
 _TOKEN_BYTES = 4
-_ROWS_AT_ONCE = 1024
-_TEXTS_AT_ONCE = 256
+_ROWS_AT_ONCE = 256
+_TEXTS_AT_ONCE = 128
+_TEXTS_IN_CHUNK = 4096
 _STRETCHES_AT_ONCE = 4096
-# Each step ends in a table, so its shuffle files can go at once instead of piling up.
-_FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# How a stretch shares enough min-hashes: with any other documents, or even with earlier ones alone.
+_SHARED, _SHARED_WITH_EARLIER = 1, 2
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,7 @@ def repeated_passages(documents: DataFrame, settings: PassageSettings = PassageS
     short texts have no passages, and rows without an id take no part.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"binary({TEXT}) AS text").where("doc_id IS NOT NULL")
-    with temporary_defaults(documents.sparkSession, _FREEING_SHUFFLES):
+    with freeing_shuffles(documents.sparkSession), small_batches(documents.sparkSession):
         windows = stage(_shared_windows(texts, settings), "shared-windows")
         candidates = stage(_candidates(windows, settings), "passage-candidates")
         verified = stage(_verified(candidates, texts, settings), "verified-passages")
@@ -151,89 +152,82 @@ def compact_windows(hashes: np.ndarray, span: int, bounds: np.ndarray | None = N
 def _sections(begins: np.ndarray, ends: np.ndarray, span: int, starts: int) -> np.ndarray:
     """Cut ranges into overlapping ones of so many `starts`, such that each stretch of `span` lies in exactly one."""
     counts = np.maximum((ends - begins - span) // starts + 1, 0)
-    left = starts * np.arange(counts.sum()) + np.repeat(begins - starts * _offsets(counts)[:-1], counts)
+    left = starts * np.arange(counts.sum()) + np.repeat(begins - starts * offsets(counts)[:-1], counts)
     return np.column_stack([left, np.minimum(left + starts + span - 1, np.repeat(ends, counts))])
 
 
-def _odd_factors(count: int, seed: int) -> np.ndarray:
-    draw = random.Random(seed)
-    return np.array([draw.getrandbits(64) | 1 for _ in range(count)], np.uint64)
-
-
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    for factor in _odd_factors(2, seed=4):
-        values = (values ^ (values >> 32)) * factor
-    return values ^ (values >> 32)
-
-
-def _word_hashes(spaced: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Give the hash and the first byte of each word of a text that has a space before it and eight after.
-
-    Up to 16 bytes, a word is known by its length and its first and last eight, which are read as numbers.
-    """
-    codes = np.frombuffer(spaced, np.uint8)
-    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
-    starts, ends = (np.flatnonzero(np.diff(is_space)) + 1).reshape(-1, 2).T.copy()
-    lengths, eights = (ends - starts).view(np.uint64), np.ndarray(len(spaced) - 7, "<u8", spaced, strides=1)
-    hashes = _scrambled((eights[starts] << 64 - 8 * np.minimum(lengths, 8)) + lengths)
-    long = np.flatnonzero(lengths > 8)
-    hashes[long] = _scrambled(hashes[long] ^ eights[ends[long] - 8])
-    longer = long[lengths[long] > 16]
-    words = (spaced[start:end] for start, end in zip(starts[longer].tolist(), ends[longer].tolist()))
-    hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
-    return hashes, starts
-
-
 def _tokens(texts: pa.Array, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
     """Hash the shingles of texts laid end to end, and give the starts and the ends of each text's own.
 
     A text too short for a passage has none.
     """
-    words, places = _word_hashes(b" ".join([b"", *texts.to_pylist(), b" " * 8]).lower())
-    cuts = np.searchsorted(places, _offsets(pc.binary_length(texts).to_numpy() + 1))
+    words, cuts = hashed_words(texts)
     ends = np.where(np.diff(cuts) >= settings.min_words, cuts[1:] - settings.shingle_words + 1, cuts[:-1])
-    mixed = np.convolve(words, _odd_factors(settings.shingle_words, seed=1), "valid") if len(words) else words
-    return mixed ^ (mixed >> 32), np.stack([cuts[:-1], ends])
+    return hashed_shingles(words, settings.shingle_words), np.stack([cuts[:-1], ends])
 
 
-def _windows(documents: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
-    (tokens, bounds), span = _tokens(documents["text"], settings), settings.span
-    for factor in _odd_factors(settings.hashes, seed=2):
+def _windows(texts: pa.Array, settings: PassageSettings) -> Iterator[tuple[np.ndarray, ...]]:
+    """Give, for each hash function, the windows' min-hashes, texts, roots, and first and last starts.
+
+    Neighbouring windows with one min-hash, of which a repetitive text has many, become one.
+    """
+    (tokens, bounds), span = _tokens(texts, settings), settings.span
+    for factor in odd_factors(settings.hashes, seed=2):
         hashes = factor * tokens
-        left, root, right = compact_windows(hashes >> 32, span, bounds).T
+        nodes = compact_windows(hashes >> 32, span, bounds)
+        left, root, right = nodes[np.argsort(nodes[:, 1] * len(tokens) + nodes[:, 0])].T
+        first, last = np.maximum(left, root - span + 1), np.minimum(root, right - span)
+        goes_on = (hashes[root[1:]] == hashes[root[:-1]]) & (first[1:] == last[:-1] + 1)
+        heads = np.flatnonzero(np.append(True, ~goes_on)[: len(root)])
+        root, first, last = root[heads], first[heads], np.maximum.reduceat(last, heads)
         owner = np.searchsorted(bounds[1], root, "right")
-        origin = bounds[0, owner]
-        yield pa.record_batch(
-            {
-                "signature": hashes[root].view(np.int64),
-                "doc_id": documents["doc_id"].take(owner),
-                "root": (root - origin).astype(np.int32),
-                "first": (np.maximum(left, root - span + 1) - origin).astype(np.int32),
-                "last": (np.minimum(root, right - span) - origin).astype(np.int32),
-            }
-        )
+        yield hashes[root], owner, *((place - bounds[0, owner]).astype(np.int32) for place in (root, first, last))
 
 
 def _shared_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """List a document's `windows` whose min-hash another has too. The first is `shift` tokens away in `source_id`.
+    """List a text's `windows` whose min-hash another id has too. The first is `shift` tokens away in `source_id`.
 
-    A window's stretches of the least length start from `first` to `last`. The windows are computed
-    twice, since storing them would take half as much room as the corpus.
+    A window's stretches of the least length start from `first` to `last`.
     """
-    schema = "signature long, doc_id long, root int, first int, last int"
-    windows = _map_in_slices(texts, partial(_windows, settings=settings), schema, _TEXTS_AT_ONCE)
-    holders = stage(_first_holders(windows, "signature", "root"), "first-windows")
-    return (
-        windows.join(holders.hint("shuffle_hash"), "signature")
-        .groupBy("doc_id")
-        .agg(F.expr("collect_list(struct(source_id, source_place - root AS shift, first, last)) AS windows"))
-    )
+
+    def ask(documents: pa.RecordBatch) -> tuple[Records, tuple]:
+        found = [
+            (key, (at + owner).astype(np.uint16), *places)
+            for at in range(0, len(documents), _TEXTS_AT_ONCE)
+            for key, owner, *places in _windows(documents["text"].slice(at, _TEXTS_AT_ONCE), settings)
+        ]
+        (key, owner, root, first, last), ids = map(np.concatenate, zip(*found)), documents["doc_id"].to_numpy()
+        records = {"key": key, "first_id": ids[owner], "last_id": ids[owner], "root": root}
+        return records, (ids, owner, *map(_narrowed, (root, root - first, last - first)))
+
+    def first_window(records: Records, starts: np.ndarray) -> Records:
+        first_id = np.minimum.reduceat(records["first_id"], starts)
+        is_first = records["first_id"] == np.repeat(first_id, np.diff(starts, append=len(records["key"])))
+        root = np.minimum.reduceat(np.where(is_first, records["root"], np.iinfo(np.int32).max), starts)
+        return {"first_id": first_id, "last_id": np.maximum.reduceat(records["last_id"], starts), "root": root}
+
+    def finish(state: tuple, shared: np.ndarray, firsts: Records) -> Iterator[pa.RecordBatch]:
+        ids, owner, *places = state
+        order = np.argsort(owner[shared], kind="stable")
+        root, before, length = (values[shared].astype(np.int32) for values in places)
+        fields = firsts["first_id"], firsts["root"] - root, root - before, root - before + length
+        windows = pa.StructArray.from_arrays([one[order] for one in fields], ["source_id", "shift", "first", "last"])
+        owners, counts = np.unique(owner[shared], return_counts=True)
+        lists = pa.ListArray.from_arrays(offsets(counts).astype(np.int32), windows)
+        yield pa.record_batch({"doc_id": ids[owners], "windows": lists})
+
+    schema = "doc_id long, windows array<struct<source_id long, shift int, first int, last int>>"
+    return with_census(texts, ask, first_window, finish, schema, _TEXTS_IN_CHUNK)
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
 def _first_holders(rows: DataFrame, key: str, place: str) -> DataFrame:
     """Find the first document with each key that more than one has, and one of the key's places there.
 
-    Plain numbers keep this a hash aggregation. The minimum of a struct would sort every window twice.
+    Plain numbers keep this a hash aggregation. The minimum of a struct would sort every row twice.
     """
     return (
         rows.groupBy(key)
@@ -248,44 +242,67 @@ def _first_holders(rows: DataFrame, key: str, place: str) -> DataFrame:
 
 
 def _candidates(windows: DataFrame, settings: PassageSettings) -> DataFrame:
-    return _overlaps(windows, "filter(windows, one -> one.source_id != doc_id OR one.shift != 0)", settings)
-
-
-def _overlaps(windows: DataFrame, chosen: str, settings: PassageSettings) -> DataFrame:
-    rows = windows.selectExpr("doc_id", f"{chosen} AS windows").where(f"size(windows) >= {settings.min_hashes}")
+    tied = "filter(windows, one -> one.source_id != doc_id OR one.shift != 0)"
+    # The generator keeps the size check from filtering the windows a second time.
+    rows = windows.selectExpr("doc_id", f"explode(array({tied})) AS windows")
     schema = "doc_id long, source_id long, shift int, first long, last long, unsettled binary"
-    return _map_in_slices(rows, partial(_interval_join, settings=settings), schema)
+    join = partial(_interval_join, settings=settings)
+    return map_in_slices(rows.where(f"size(windows) >= {settings.min_hashes}"), join, schema, _ROWS_AT_ONCE)
 
 
 def _regions(windows: DataFrame, found: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Cut out all stretches that share enough min-hashes with any documents, and mark those without a source."""
+    """Cut out the stretches that could still be or have a source, and mark those that need one.
+
+    A stretch with the very tokens of its source is left out, since that earlier one can stand for it.
+    """
 
-    def by_document(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("doc_id").agg(F.collect_list(F.array("first", "last")).alias(name))
+    def sharing(documents: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        document, source, _, first, last, origins = _on_one_axis(documents)
+        states = np.zeros(origins[-1], np.uint8)
+        for chosen in (slice(None), source != documents["doc_id"].to_numpy()[document]):
+            states += _depth(first[chosen], last[chosen], origins[-1]) >= settings.min_hashes
+        own = [states[start:end].tobytes().rstrip(b"\0") for start, end in pairwise(origins.tolist())]
+        yield pa.record_batch({"doc_id": documents["doc_id"], "states": own})
 
     def cut(documents: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         (tokens, bounds), span, rows = _tokens(documents["text"], settings), settings.span, []
         for document, (start, end) in zip(documents.drop_columns("text").to_pylist(), bounds.T.tolist()):
-            unmatched = np.ones(max(end - start - span + 1, 0), bool)
-            for first, last in document["matched"] or ():
-                unmatched[first : last + 1] = False
+            states = np.frombuffer(bytearray(document["states"]), np.uint8)[: max(end - start - span + 1, 0)]
+            for first, last, most in document["matched"] or ():
+                states[first : last + 1] = np.minimum(states[first : last + 1], most)
+            edges = np.flatnonzero(np.diff(states > 0, prepend=False, append=False))
             rows += [
                 {
                     "doc_id": document["doc_id"],
                     "origin": first,
-                    "tokens": tokens[start + first : start + last + span].tobytes(),
-                    "unmatched": unmatched[first : last + 1].tobytes(),
+                    "tokens": tokens[start + first : start + stop + span - 1].tobytes(),
+                    "unmatched": (states[first:stop] == _SHARED_WITH_EARLIER).tobytes(),
                 }
-                for first, last in document["ranges"]
-                if first < len(unmatched)
+                for first, stop in edges.reshape(-1, 2).tolist()
             ]
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
-    pooled = "transform(windows, one -> struct(0L AS source_id, 0 AS shift, one.first AS first, one.last AS last))"
-    ranges = by_document(_overlaps(windows, pooled, settings), "ranges")
-    marked = ranges.join(by_document(found, "matched"), "doc_id", "left")
-    return _map_in_slices(texts.join(marked.hint("shuffle_hash"), "doc_id"), cut, REGIONS, _TEXTS_AT_ONCE)
+    matched = found.groupBy("doc_id").agg(
+        F.expr(f"collect_set(array(first, last, if(similarity = 1, 0, {_SHARED}))) AS matched")
+    )
+    states = map_in_slices(windows, sharing, "doc_id long, states binary", _ROWS_AT_ONCE).where("length(states) > 0")
+    marked = states.repartition("doc_id").distinct().join(matched, "doc_id", "left")
+    return map_in_slices(texts.join(marked.hint("shuffle_hash"), "doc_id"), cut, REGIONS, _TEXTS_AT_ONCE)
+
+
+def _on_one_axis(documents: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Lay the documents' starts end to end. Give each window's document and fields, and each document's origin."""
+    source, shift, first, last = (field.to_numpy() for field in documents["windows"].flatten().flatten())
+    sizes = documents["windows"].value_lengths().to_numpy()
+    document = np.repeat(np.arange(len(sizes)), sizes)
+    origins = offsets(np.maximum.reduceat(last, offsets(sizes)[:-1]) + 2)
+    return document, source, shift, first + origins[document], last + origins[document], origins
+
+
+def _depth(first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+    """Count the ranges that cover each place."""
+    return np.cumsum(np.bincount(first, minlength=length) - np.bincount(last + 1, minlength=length))
 
 
 def _interval_join(documents: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
@@ -293,13 +310,8 @@ def _interval_join(documents: pa.RecordBatch, settings: PassageSettings) -> Iter
 
     A start whose windows are all tied, as in any verbatim repeat, is `unsettled` in one of its candidates.
     """
-    source, shift, first, last = (field.to_numpy() for field in documents["windows"].flatten().flatten())
-    sizes = documents["windows"].value_lengths().to_numpy()
-    document = np.repeat(np.arange(len(sizes)), sizes)
-    # The documents' starts are laid end to end on one axis.
-    origins = _offsets(np.maximum.reduceat(last, _offsets(sizes)[:-1]) + 2)
-    first, last = first + origins[document], last + origins[document]
-    depth = np.cumsum(np.bincount(first, minlength=origins[-1]) - np.bincount(last + 1, minlength=origins[-1]))
+    document, source, shift, first, last, origins = _on_one_axis(documents)
+    depth = _depth(first, last, origins[-1])
 
     enough = np.flatnonzero(depth >= settings.min_hashes)
     low, high = np.searchsorted(enough, first), np.searchsorted(enough, last + 1)
@@ -310,16 +322,21 @@ def _interval_join(documents: pa.RecordBatch, settings: PassageSettings) -> Iter
     first, last = enough[low[kept]], enough[high[kept] - 1]
 
     # Ranges of one source and shift are merged if their tokens overlap, so that those are fetched once.
-    apart = _offsets(np.diff([document[kept], source[kept], shift[kept]]).any(axis=0)) * (origins[-1] + settings.span)
+    apart = offsets(np.diff([document[kept], source[kept], shift[kept]]).any(axis=0)) * (origins[-1] + settings.span)
     reach = np.maximum.accumulate(last + apart) + settings.span
     heads = np.flatnonzero(np.append(True, (first + apart)[1:] > reach[:-1]))
+    support = np.diff(heads, append=len(kept))
     kept, first, last = kept[heads], first[heads], np.maximum.reduceat(last, heads)
 
-    bounds = _offsets(last - first + 1)
+    bounds = offsets(last - first + 1)
     starts = np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], np.diff(bounds))
     claimed = np.empty(origins[-1], np.int64)
     claimed[starts] = np.arange(len(starts))
-    unsettled = ((depth[starts] >= settings.hashes) & (claimed[starts] == np.arange(len(starts)))).tobytes()
+    unsettled = (depth[starts] >= settings.hashes) & (claimed[starts] == np.arange(len(starts)))
+    # A lone window is mostly a phrase shared by chance. If it is more, the search among all holders finds that.
+    worthwhile = (support >= settings.min_hashes) | np.logical_or.reduceat(unsettled, bounds[:-1])
+    kept, first, last, flags = kept[worthwhile], first[worthwhile], last[worthwhile], unsettled.tobytes()
+    spans = zip(bounds[:-1][worthwhile].tolist(), bounds[1:][worthwhile].tolist())
     yield pa.record_batch(
         {
             "doc_id": documents["doc_id"].take(document[kept]),
@@ -327,7 +344,7 @@ def _interval_join(documents: pa.RecordBatch, settings: PassageSettings) -> Iter
             "shift": shift[kept],
             "first": first - origins[document[kept]],
             "last": last - origins[document[kept]],
-            "unsettled": [unsettled[start:end] for start, end in pairwise(bounds.tolist())],
+            "unsettled": [flags[start:end] for start, end in spans],
         }
     )
 
@@ -335,7 +352,7 @@ def _interval_join(documents: pa.RecordBatch, settings: PassageSettings) -> Iter
 def _verified(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """Give the candidates' similar runs of words, and with a `digest` their unsettled stretches that differ.
 
-    A run's stretches start from `first` to `last`.
+    A run's stretches start from `first` to `last`. If its `similarity` is 1, that holds for each of them.
     """
 
     @F.arrow_udf("binary")
@@ -359,7 +376,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, settings: PassageSettings
         .withColumn("theirs", F.expr(f"rpad(if(doc_id = source_id, X'', {overhang} || theirs), length(own), X'00')"))
     )
     schema = "doc_id long, source_id long, first long, last long, start long, end long, similarity double, digest long"
-    return _map_in_slices(paired, partial(_verify, settings=settings), schema)
+    return map_in_slices(paired, partial(_verify, settings=settings), schema, _ROWS_AT_ONCE)
 
 
 def _verify(candidates: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
@@ -370,11 +387,11 @@ def _verify(candidates: pa.RecordBatch, settings: PassageSettings) -> Iterator[p
     )
     counts = pc.binary_length(candidates["unsettled"]).to_numpy()
     owner = np.repeat(np.arange(len(counts)), counts)
-    word = np.arange(len(owner)) + (candidates["first"].to_numpy() - _offsets(counts)[:-1])[owner]
+    word = np.arange(len(owner)) + (candidates["first"].to_numpy() - offsets(counts)[:-1])[owner]
     at = np.arange(len(owner)) + owner * (span - 1)
     left, right = sliding_window_view(own, span), sliding_window_view(theirs, span)
 
-    differences, similarity = _offsets(own != theirs), np.ones(len(at))
+    differences, similarity = offsets(own != theirs), np.ones(len(at))
     differs = differences[at + span] > differences[at]
     for some in _chunks(np.flatnonzero(differs)):
         ours, others = left[at[some]], right[at[some]]
@@ -390,7 +407,8 @@ def _verify(candidates: pa.RecordBatch, settings: PassageSettings) -> Iterator[p
 
     similar = np.flatnonzero(similarity >= settings.min_similarity)
     if len(similar):
-        runs = np.flatnonzero(np.diff(similar + owner[similar], prepend=-2) > 1)
+        follows_gap = np.diff(similar + owner[similar], prepend=-2) > 1
+        runs = np.flatnonzero(follows_gap | np.diff(similarity[similar] == 1, prepend=False))
         head, tail = similar[runs], np.maximum.reduceat(similar, runs)
         yield found(
             head,
@@ -402,7 +420,7 @@ def _verify(candidates: pa.RecordBatch, settings: PassageSettings) -> Iterator[p
         )
     # A stretch that nearly repeats its source may still be the first to have these very words.
     for some in _chunks(np.flatnonzero(unsettled & differs)):
-        start, digest = word[some], (left[at[some]] @ _odd_factors(span, seed=3)).view(np.int64)
+        start, digest = word[some], (left[at[some]] @ odd_factors(span, seed=3)).view(np.int64)
         end = start + settings.min_words
         yield found(some, last=start, start=start, end=end, similarity=similarity[some], digest=digest)
 
@@ -412,25 +430,10 @@ def _distinct(rows: np.ndarray) -> np.ndarray:
     return np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1) + 1
 
 
-def _offsets(sizes: np.ndarray) -> np.ndarray:
-    return np.append(0, np.cumsum(sizes))
-
-
 def _chunks(indices: np.ndarray) -> Iterator[np.ndarray]:
     return (indices[start : start + _STRETCHES_AT_ONCE] for start in range(0, len(indices), _STRETCHES_AT_ONCE))
 
 
-def _map_in_slices(
-    rows: DataFrame, step: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str, size: int = _ROWS_AT_ONCE
-) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), size):
-                yield from step(batch.slice(start, size))
-
-    return rows.mapInArrow(run, schema)
-
-
 def _verbatim(stretches: DataFrame) -> DataFrame:
     return (
         lookup(stretches, _first_holders(stretches, "digest", "start"), "digest", "inner")

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from leadloom.session import temporary_defaults
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand Python about 4 MB at a time for the length of a block, however long the rows are."""
+    return temporary_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)})
 
 
 def map_in_slices(

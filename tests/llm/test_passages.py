@@ -1,11 +1,13 @@
 """Repeated passages, against listing every stretch of fifty words."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from leadloom.llm import holders
 from leadloom.llm.passages import PassageSettings, compact_windows, repeated_passages, without_passages
 from tests.llm.corpora import ODD_TEXTS, documents, prose, text_of, with_clashes
 from tests.support import rows_of
@@ -126,14 +128,45 @@ def test_a_near_repeat_is_the_source_of_its_own_verbatim_copy(spark):
     assert len({(5 * case + 4, 5 * case + 3, 30, 80, 1.0) for case in range(60)} - found) == 0
 
 
-def test_no_near_repeat_hides_behind_fragments_or_other_variants(spark):
+def fragments_and_variants():
     draw, variants = random.Random(5), [prose(1, 56)]
     for number in range(200):
         words, at = draw.choice(variants), draw.randrange(56)
         variants.append([*words[:at], *numbered(f"v{number}-", draw.randint(0, 3)), *words[at + 1 :]])
     swapped = numbered("w", 50)
     corpus = [words for case in range(40) for words in behind_halves(case) + edit_chain(case)]
-    corpus += [*variants, swapped, swapped[25:] + swapped[:25]]
+    return [*corpus, *variants, swapped, swapped[25:] + swapped[:25]]
+
+
+def filled_templates(count):
+    """One template of a hundred words, in which every sixth takes one of six values."""
+    draw = random.Random(8)
+    return [[f"t{at}-{0 if at % 6 else draw.randrange(6)}" for at in range(100)] for _ in range(count)]
+
+
+def test_the_default_settings_reach_their_recall_against_brute_force_with_crowded_anchors(spark, monkeypatch):
+    monkeypatch.setattr(holders, "_BLOCK", 3)
+    corpus = fragments_and_variants() + filled_templates(150)
+    passages = rows_of(repeated_passages(documents(spark, [text_of(words) for words in corpus])))
+    repeats = near_repeats(corpus)
+    assert len(missed(repeats, passages)) <= 0.001 * len(repeats)
+    assert {doc_id for doc_id, *_ in passages} <= {doc_id for doc_id, _ in repeats}
+
+
+def test_on_filled_templates_a_holder_is_compared_only_if_it_nearly_fits(spark, monkeypatch):
+    tiles, comparisons, make_tiles, compare = [], [], holders._tiles, holders._compare
+    monkeypatch.setattr(holders, "_tiles", lambda *args: tiles.extend((made := make_tiles(*args)).collect()) or made)
+    repeated_passages(documents(spark, [text_of(words) for words in filled_templates(500)]))
+    assert len(tiles) <= 6 * 96 and sum(len(tile.probes) + len(tile.holders) for tile in tiles) <= 2 * 96 * 500
+
+    monkeypatch.setattr(holders, "_compare", lambda *args: comparisons.append(compare(*args)) or comparisons[-1])
+    for tile in tiles:
+        list(holders.search_tile(tile.probes, tile.holders, 46, 0.8))
+    assert len(comparisons) < 0.01 * math.comb(500, 2) and np.mean([fits.any() for fits, *_ in comparisons]) > 0.2
+
+
+def test_no_near_repeat_hides_behind_fragments_or_other_variants(spark):
+    corpus = fragments_and_variants()
     # With so many hash functions, no pair is lost by chance.
     found = repeated_passages(documents(spark, [text_of(words) for words in corpus]), PassageSettings(hashes=12))
     passages, repeats = rows_of(found), near_repeats(corpus)
