@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.shingles import map_in_slices, offsets
+from leadloom.llm.shingles import map_in_slices, odd_factors, offsets
 from leadloom.operators.skew import shuffle_partitions
 
 # Equally long arrays by name, of which `key` holds 64-bit hashes.
@@ -49,8 +49,10 @@ def with_census(
         records, state = ask(batch)
         if not len(records["key"]):
             return
+        # Parts are ranges of keys, and min-hashes are all low until they are scrambled.
+        records["key"] = records["key"].view(np.uint64) * odd_factors(1, seed=5)
         distinct, code = _reduced(records, combine)
-        cuts = np.searchsorted((distinct["key"].view(np.uint64) >> 32) * parts >> 32, np.arange(parts + 1)).tolist()
+        cuts = np.searchsorted((distinct["key"] >> 32) * parts >> 32, np.arange(parts + 1)).tolist()
         bodies = {
             part: pickle.dumps((start, _taken(distinct, slice(start, end))))
             for part, (start, end) in enumerate(pairwise(cuts))
@@ -101,8 +103,8 @@ def with_census(
 
 
 def _reduced(records: Records, combine: Combine) -> tuple[Records, np.ndarray]:
-    """Combine the records of each key, in the order of the unsigned keys, and tell which each went into."""
-    order = np.argsort(records["key"].view(np.uint64))
+    """Combine the records of each key, in the order of the keys, and tell which each went into."""
+    order = np.argsort(records["key"])
     # Here and below, arrays are given up one by one, so that the records are never held twice.
     ordered = {name: records.pop(name)[order] for name in list(records)}
     is_first = np.append(True, ordered["key"][1:] != ordered["key"][:-1])
