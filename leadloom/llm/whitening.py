@@ -1,7 +1,7 @@
 """Whitening embeddings: centre them, turn them to their principal components and scale each to variance 1.
 
-Spark sums the mean and then the centred products, so only a table of dimensions by dimensions comes
-to the driver. Its spectrum is sliced, and each slice is solved by a task of its own (see `feast`).
+Spark sums the mean and then the centred products, so only a table of dimensions by dimensions is
+collected. Its spectrum is sliced, and each slice is solved by a task of its own (see `feast`).
 Vectors are only ever scanned, never shuffled.
 """
 

@@ -59,6 +59,12 @@ def test_just_the_toxic_documents_go_and_then_just_the_copies(outputs):
     assert ids(outputs["toxicity"]) - ids(outputs["simhash_near_dedup"]) == Counter([5, *COPIES, *blank_or_equal])
 
 
+def test_a_score_equal_to_the_threshold_is_rejected(spark, small_tables, monkeypatch):
+    scored = frame(spark, "doc_id bigint, score double", [(0, plans.TOXIC_FROM), (1, plans.TOXIC_FROM - 1e-9)])
+    monkeypatch.setattr(plans, "scored_for_toxicity", lambda documents, labels: scored)
+    assert rows_of(corpus_pipeline.drop_toxic(spark, scored.drop("score"), small_tables)) == [(1,)]
+
+
 def test_addresses_become_tags_and_nothing_else_changes(outputs):
     before = rows_of(outputs["simhash_near_dedup"], "doc_id", "text")
     expected = [(doc_id, text and re.sub(r"\S+@\S+", "[EMAIL]", text)) for doc_id, text in before]

@@ -69,3 +69,9 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, medium_table
 
 def test_an_empty_table_has_no_verdicts(spark):
     assert assess_quality(documents(spark, [])).isEmpty()
+
+
+def test_a_posterior_equal_to_the_threshold_is_kept(spark):
+    rows = documents(spark, [text_of(prose(1, 60))])
+    quality = assess_quality(rows).first().quality
+    assert [assess_quality(rows, threshold=bar).first().kept for bar in (quality, quality + 1e-9)] == [True, False]
