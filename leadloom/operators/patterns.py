@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,22 +22,11 @@ from leadloom.functions.times import parse_time
 from leadloom.operators.attribution import PATH_SEPARATOR
 from leadloom.operators.events import usable_events
 from leadloom.operators.joins import join_side, key_filter, lookup, salted_lookup, size_of, stacked
-from leadloom.session import stage, stage_measured
+from leadloom.operators.skew import shuffle_partitions
+from leadloom.session import run_together, stage, stage_measured
 
 _NO_TYPES = "cast(array() AS ARRAY<STRING>)"
-
-
-@dataclass(frozen=True)
-class _Projections:
-    """What is left of the journeys after each `pattern`.
-
-    `short` has the `rest` of the moments, each an array of types, with its `leads` and `conversions`.
-    `long` has the `time` after which each lead's events in `long_events` count, if there are any.
-    """
-
-    short: DataFrame
-    long: DataFrame | None
-    long_events: DataFrame
+_EXTENDED = "array_append(pattern, event_type)"
 
 
 def frequent_patterns(
@@ -61,16 +50,18 @@ def frequent_patterns(
     )
     least = max(min_leads, math.ceil(Fraction(str(min_share)) * everyone), 1)
     long_leads = join_side(sizes.where(is_long).select("lead_id"))
-    projections = _Projections(
-        _gathered(lookup(steps, long_leads, "lead_id", "left_anti")),
-        long_leads.selectExpr("lead_id", f"{_NO_TYPES} AS pattern", "NULL AS time") if long_count else None,
-        stage(lookup(steps, long_leads, "lead_id", "left_semi"), "long-journeys"),
-    )
+    # Each of these projects its kind of journeys on the latest frequent patterns, and lists their extensions.
+    extend = {"short": partial(_short_extensions, _gathered(lookup(steps, long_leads, "lead_id", "left_anti")))}
+    if long_count:
+        theirs = lookup(steps, long_leads, "lead_id", "left_semi")
+        long_events = stage(theirs.repartition(shuffle_partitions(theirs), *theirs.columns).distinct(), "long-journeys")
+        starts = long_leads.selectExpr("lead_id", f"{_NO_TYPES} AS pattern", "NULL AS time")
+        extend["long"] = partial(_long_extensions, starts, long_events)
     found = []
     while True:
-        short, long = _extensions(projections)
+        extensions = run_together(leads.sparkSession, extend)
         supports = (
-            stacked(rows.select("pattern", "leads", "conversions") for rows in (short, long) if rows is not None)
+            stacked(rows.select("pattern", "leads", "conversions") for rows in extensions.values())
             .groupBy("pattern")
             .agg(F.sum("leads").alias("leads"), F.sum("conversions").alias("conversions"))
             .where(f"leads >= {least}")
@@ -79,7 +70,11 @@ def frequent_patterns(
         found.append(frequent)
         if not count:
             break
-        projections = _projected(short, long, projections.long_events, key_filter(frequent.select("pattern"), size))
+        patterns = key_filter(frequent.select("pattern"), size)
+        followers = {kind: lookup(rows, patterns, "pattern", "left_semi") for kind, rows in extensions.items()}
+        extend["short"] = partial(_short_extensions, _past_extension(followers["short"]))
+        if long_count:
+            extend["long"] = partial(_long_extensions, followers["long"], long_events)
     return stacked(found).select(
         F.array_join("pattern", PATH_SEPARATOR).alias("pattern"),
         F.size("pattern").cast("long").alias("pattern_length"),
@@ -102,6 +97,7 @@ def _journey_events(leads: DataFrame, events: DataFrame, ignored_types: Sequence
 
 
 def _gathered(steps: DataFrame) -> DataFrame:
+    """Project each journey on the empty pattern. Its `rest` is all its moments in order, each an array of types."""
     journeys = (
         steps.repartition("lead_id")
         .groupBy("lead_id", "won", "event_time")
@@ -109,37 +105,32 @@ def _gathered(steps: DataFrame) -> DataFrame:
         .groupBy("lead_id", "won")
         .agg(F.expr("sort_array(collect_list(struct(event_time, types))).types AS rest"))
     )
-    return _merged(journeys.selectExpr(f"{_NO_TYPES} AS pattern", "rest", "1L AS leads", "bigint(won) AS conversions"))
+    return journeys.selectExpr(f"{_NO_TYPES} AS pattern", "rest", "1L AS leads", "bigint(won) AS conversions")
 
 
-def _merged(projections: DataFrame) -> DataFrame:
+def _short_extensions(projections: DataFrame) -> DataFrame:
+    """Merge equal projections, and extend each `pattern` by every `event_type` in the `rest` of its moments."""
     counts = (F.sum(name).alias(name) for name in ("leads", "conversions"))
-    return stage(projections.groupBy("pattern", "rest").agg(*counts), "projections")
+    return (
+        stage(projections.groupBy("pattern", "rest").agg(*counts), "projections")
+        .withColumn("event_type", F.expr("explode(array_distinct(flatten(rest)))"))
+        .withColumn("pattern", F.expr(_EXTENDED))
+    )
 
 
-def _extensions(projections: _Projections) -> tuple[DataFrame, DataFrame | None]:
-    """Extend each projection's `pattern` by every `event_type` left in it."""
-    extended = F.expr("array_append(pattern, event_type)")
-    short = projections.short.withColumn("event_type", F.expr("explode(array_distinct(flatten(rest)))"))
-    if projections.long is None:
-        return short.withColumn("pattern", extended), None
-    long = (
-        lookup(projections.long_events, projections.long, "lead_id", "inner")
+def _past_extension(extensions: DataFrame) -> DataFrame:
+    """Drop the moments up to the first that holds the `event_type`."""
+    first_moment = "int(array_position(transform(rest, types -> array_contains(types, event_type)), true))"
+    return extensions.withColumn("rest", F.expr(f"slice(rest, {first_moment} + 1, size(rest))"))
+
+
+def _long_extensions(projections: DataFrame, long_events: DataFrame) -> DataFrame:
+    """Extend each lead's `pattern` by every type that it has after `time`, which moves on to the first such event."""
+    extensions = (
+        lookup(long_events, join_side(projections.select("lead_id", "pattern", "time")), "lead_id", "inner")
         .where("time IS NULL OR event_time > time")
         .groupBy("lead_id", "won", "pattern", "event_type")
         .agg(F.min("event_time").alias("time"))
-        .withColumns({"pattern": extended, "leads": F.expr("1L"), "conversions": F.expr("bigint(won)")})
-    )
-    return short.withColumn("pattern", extended), stage(long, "long-projections")
-
-
-def _projected(short: DataFrame, long: DataFrame | None, long_events: DataFrame, frequent: DataFrame) -> _Projections:
-    first_moment = "int(array_position(transform(rest, types -> array_contains(types, event_type)), true))"
-    shortened = (
-        lookup(short, frequent, "pattern", "left_semi")
-        .withColumn("rest", F.expr(f"slice(rest, {first_moment} + 1, size(rest))"))
-        .where("size(rest) > 0")
+        .selectExpr("lead_id", f"{_EXTENDED} AS pattern", "time", "1L AS leads", "bigint(won) AS conversions")
     )
-    if long is not None:
-        long = join_side(lookup(long, frequent, "pattern", "left_semi").select("lead_id", "pattern", "time"))
-    return _Projections(_merged(shortened), long, long_events)
+    return stage(extensions, "long-projections")
