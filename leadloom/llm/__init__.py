@@ -1,4 +1,4 @@
-"""Preparing a text corpus for training language models: filtering, deduplication, redaction, mixing and packing.
+"""Preparing a corpus for training language models: filtering, deduplication, redaction, mixing, packing, sealing.
 
 A corpus is a DataFrame with an integer `doc_id` and a `text`. Everywhere, a null text is an empty
 one, texts are read whole however long they are, and an empty table gives an empty result. An
