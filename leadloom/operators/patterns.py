@@ -4,29 +4,31 @@ Patterns grow one event type a pass, as in PrefixSpan (Pei and others, ICDE 2001
 *projected* on a pattern by dropping everything up to the pattern's earliest end, and the types left
 in it are the pattern's possible extensions. Only frequent patterns are projected further.
 
-Ordinary journeys are arrays, and equal projections merge into one weighted row. A very long journey,
-such as a catch-all lead's, stays a table of events, and its projection is just a time per pattern.
+Ordinary journeys are gathered once and then only scanned. A task projects its own by moving a pointer
+in each, and hands on nothing but counts. A very long journey, such as a catch-all lead's, stays a table
+of events, and its projection is just a time per pattern.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.times import parse_time
+from leadloom.functions.times import parse_time, time_slot
 from leadloom.operators.attribution import PATH_SEPARATOR
 from leadloom.operators.events import usable_events
 from leadloom.operators.joins import join_side, key_filter, lookup, salted_lookup, size_of, stacked
 from leadloom.operators.skew import shuffle_partitions
-from leadloom.session import run_together, stage, stage_measured
+from leadloom.session import stage, stage_measured
 
 _NO_TYPES = "cast(array() AS ARRAY<STRING>)"
-_EXTENDED = "array_append(pattern, event_type)"
+_EXTENDED = "array_append(pattern, event_type) AS pattern"
 
 
 def frequent_patterns(
@@ -36,12 +38,16 @@ def frequent_patterns(
     min_share: float = 0.05,
     ignored_types: Sequence[str] = ("stage_changed",),
     long_journey: int = 1000,
+    block_bytes: int = 2**22,
 ) -> DataFrame:
     """List every `pattern` of event types that `min_leads`, and `min_share` of the leads with a journey, follow.
 
     A lead follows a pattern if it has such events at strictly rising times, with any others between.
     A converter's journey ends at its conversion. `lift` compares the followers' conversion rate with
-    everyone's. Journeys of more than `long_journey` events are never gathered, which changes no result.
+    everyone's.
+
+    Journeys of more than `long_journey` events are never gathered, and the frequent patterns of one length
+    are sent to the tasks in blocks of about `block_bytes`. Neither changes a result.
     """
     steps = stage(_journey_events(leads, events, ignored_types), "journey-events")
     is_long = f"count > {long_journey}"
@@ -50,18 +56,18 @@ def frequent_patterns(
     )
     least = max(min_leads, math.ceil(Fraction(str(min_share)) * everyone), 1)
     long_leads = join_side(sizes.where(is_long).select("lead_id"))
-    # Each of these projects its kind of journeys on the latest frequent patterns, and lists their extensions.
-    extend = {"short": partial(_short_extensions, _gathered(lookup(steps, long_leads, "lead_id", "left_anti")))}
+    journeys = stage(_gathered(lookup(steps, long_leads, "lead_id", "left_anti")), "short-journeys")
+    extensions, found = [_short_extensions(journeys, [[]])], []
     if long_count:
         theirs = lookup(steps, long_leads, "lead_id", "left_semi")
         long_events = stage(theirs.repartition(shuffle_partitions(theirs), *theirs.columns).distinct(), "long-journeys")
-        starts = long_leads.selectExpr("lead_id", f"{_NO_TYPES} AS pattern", "NULL AS time")
-        extend["long"] = partial(_long_extensions, starts, long_events)
-    found = []
+        long_followers = long_leads.selectExpr("lead_id", f"{_NO_TYPES} AS pattern", "bigint(NULL) AS time")
     while True:
-        extensions = run_together(leads.sparkSession, extend)
+        if long_count:
+            long_extensions = _long_extensions(long_followers, long_events)
+            extensions.append(long_extensions.select("pattern", "leads", "conversions"))
         supports = (
-            stacked(rows.select("pattern", "leads", "conversions") for rows in extensions.values())
+            stacked(extensions)
             .groupBy("pattern")
             .agg(F.sum("leads").alias("leads"), F.sum("conversions").alias("conversions"))
             .where(f"leads >= {least}")
@@ -70,11 +76,10 @@ def frequent_patterns(
         found.append(frequent)
         if not count:
             break
-        patterns = key_filter(frequent.select("pattern"), size)
-        followers = {kind: lookup(rows, patterns, "pattern", "left_semi") for kind, rows in extensions.items()}
-        extend["short"] = partial(_short_extensions, _past_extension(followers["short"]))
+        extensions = [_short_extensions(journeys, block) for block in _blocks(frequent, math.ceil(size / block_bytes))]
         if long_count:
-            extend["long"] = partial(_long_extensions, followers["long"], long_events)
+            patterns = key_filter(frequent.select("pattern"), size)
+            long_followers = lookup(long_extensions, patterns, "pattern", "left_semi")
     return stacked(found).select(
         F.array_join("pattern", PATH_SEPARATOR).alias("pattern"),
         F.size("pattern").cast("long").alias("pattern_length"),
@@ -93,44 +98,107 @@ def _journey_events(leads: DataFrame, events: DataFrame, ignored_types: Sequence
         salted_lookup(timed, outcomes, "lead_id", "inner", spread_by="id", measure_on=typed)
         .where("won_at IS NULL OR event_time <= won_at")
         .selectExpr("lead_id", "won_at IS NOT NULL AS won", "event_type", "event_time")
+        .withColumn("event_time", time_slot("event_time", 1))
     )
 
 
 def _gathered(steps: DataFrame) -> DataFrame:
-    """Project each journey on the empty pattern. Its `rest` is all its moments in order, each an array of types."""
-    journeys = (
-        steps.repartition("lead_id")
-        .groupBy("lead_id", "won", "event_time")
-        .agg(F.expr("sort_array(collect_set(event_type)) AS types"))
-        .groupBy("lead_id", "won")
-        .agg(F.expr("sort_array(collect_list(struct(event_time, types))).types AS rest"))
-    )
-    return journeys.selectExpr(f"{_NO_TYPES} AS pattern", "rest", "1L AS leads", "bigint(won) AS conversions")
-
-
-def _short_extensions(projections: DataFrame) -> DataFrame:
-    """Merge equal projections, and extend each `pattern` by every `event_type` in the `rest` of its moments."""
-    counts = (F.sum(name).alias(name) for name in ("leads", "conversions"))
+    """Give each journey's distinct events in order, as arrays of `times` and `types`."""
     return (
-        stage(projections.groupBy("pattern", "rest").agg(*counts), "projections")
-        .withColumn("event_type", F.expr("explode(array_distinct(flatten(rest)))"))
-        .withColumn("pattern", F.expr(_EXTENDED))
+        steps.repartition(shuffle_partitions(steps), "lead_id")
+        .groupBy("lead_id", "won")
+        .agg(F.expr("sort_array(collect_set(struct(event_time, event_type))) AS events"))
+        .selectExpr("won", "events.event_time AS times", "events.event_type AS types")
     )
 
 
-def _past_extension(extensions: DataFrame) -> DataFrame:
-    """Drop the moments up to the first that holds the `event_type`."""
-    first_moment = "int(array_position(transform(rest, types -> array_contains(types, event_type)), true))"
-    return extensions.withColumn("rest", F.expr(f"slice(rest, {first_moment} + 1, size(rest))"))
+def _blocks(frequent: DataFrame, count: int) -> Iterator[list[list[str]]]:
+    """Deal the patterns into so many blocks by a hash, and fetch one at a time, sorted."""
+    for number in range(count):
+        block = frequent.where(f"pmod(xxhash64(pattern), {count}) = {number}").select("pattern")
+        if patterns := sorted(pattern for (pattern,) in block.collect()):
+            yield patterns
+
+
+class _Journeys:
+    """A batch of journeys laid end to end. A projection is the position at which each follower's rest begins."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        lengths, times = batch["times"].value_lengths().to_numpy(), batch["times"].flatten().to_numpy()
+        coded = batch["types"].flatten().dictionary_encode()
+        kinds, owners = coded.indices.to_numpy(), np.repeat(np.arange(len(batch)), lengths)
+        self.types, self.starts = coded.dictionary, lengths.cumsum() - lengths
+        self._ends = lengths.cumsum()[owners]
+
+        closes_moment = np.append((times[1:] != times[:-1]) | (owners[1:] != owners[:-1]), True)
+        self._next_moment = np.flatnonzero(closes_moment)[closes_moment.cumsum() - closes_moment] + 1
+
+        by_kind = np.argsort(kinds, kind="stable")
+        self._places = dict(zip(self.types.to_pylist(), np.split(by_kind, np.bincount(kinds).cumsum())))
+        # A rest holds a type if it holds the journey's last event of that type, so only those are counted.
+        lasts = np.sort(by_kind[np.append((np.diff(kinds[by_kind]) != 0) | (np.diff(owners[by_kind]) != 0), True)])
+        self._lasts_before = lasts.searchsorted(np.arange(len(kinds) + 1))
+        self._cells = 2 * kinds[lasts] + batch["won"].to_numpy(zero_copy_only=False)[owners[lasts]]
+
+    def past(self, projection: np.ndarray, event_type: str) -> np.ndarray:
+        """Move each position past the next moment with that type. Journeys without one, or ending there, drop out."""
+        places = self._places.get(event_type, projection[:0])
+        nearest = places.searchsorted(projection)
+        exists = nearest < len(places)
+        moved = self._next_moment[places[nearest[exists]]]
+        return moved[moved < self._ends[projection[exists]]]
+
+    def tally(self, projection: np.ndarray) -> np.ndarray:
+        """Count the rests that hold each of the `types`, in a row of two: not converted, and converted."""
+        first = self._lasts_before[projection]
+        counts = self._lasts_before[self._ends[projection]] - first
+        held = np.arange(counts.sum()) + np.repeat(first + counts - counts.cumsum(), counts)
+        return np.bincount(self._cells[held], minlength=2 * len(self.types)).reshape(-1, 2)
+
+    def projections(self, patterns: Sequence[list[str]]) -> Iterator[np.ndarray]:
+        """Project on each pattern in turn, going on from the prefix that it shares with the one before."""
+        prefix, trail = [], [self.starts]
+        for pattern in patterns:
+            while prefix != pattern[: len(prefix)]:
+                del prefix[-1], trail[-1]
+            for event_type in pattern[len(prefix) :]:
+                prefix.append(event_type)
+                trail.append(self.past(trail[-1], event_type))
+            yield trail[-1]
+
+
+def _short_extensions(journeys: DataFrame, patterns: Sequence[list[str]]) -> DataFrame:
+    """Count, batch by batch, the `leads` and `conversions` that follow each extension of the patterns by one type."""
+    shared = journeys.sparkSession.sparkContext.broadcast(patterns)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = pa.array(shared.value, pa.list_(pa.string()))
+        for batch in map(_Journeys, filter(len, batches)):
+            found = []
+            for number, tally in enumerate(map(batch.tally, batch.projections(shared.value))):
+                kinds = np.flatnonzero(tally.any(axis=1))
+                found.append([np.full(len(kinds), number), kinds, tally[kinds].sum(axis=1), tally[kinds, 1]])
+            numbers, kinds, leads, conversions = map(np.concatenate, zip(*found))
+            columns = [listed.take(numbers), batch.types.take(kinds), leads, conversions]
+            yield pa.record_batch(columns, ["pattern", "event_type", "leads", "conversions"])
+
+    counts = journeys.mapInArrow(count, "pattern array<string>, event_type string, leads long, conversions long")
+    return counts.selectExpr(_EXTENDED, "leads", "conversions")
 
 
 def _long_extensions(projections: DataFrame, long_events: DataFrame) -> DataFrame:
-    """Extend each lead's `pattern` by every type that it has after `time`, which moves on to the first such event."""
-    extensions = (
-        lookup(long_events, join_side(projections.select("lead_id", "pattern", "time")), "lead_id", "inner")
+    """Extend each lead's `pattern` by every type that it has after `time`, which moves on to the first such event.
+
+    Many patterns end at the same time, so the events are searched once per time.
+    """
+    keys = ["lead_id", "time"]
+    moves = (
+        lookup(long_events, join_side(projections.select(*keys).distinct()), "lead_id", "inner")
         .where("time IS NULL OR event_time > time")
-        .groupBy("lead_id", "won", "pattern", "event_type")
-        .agg(F.min("event_time").alias("time"))
-        .selectExpr("lead_id", f"{_EXTENDED} AS pattern", "time", "1L AS leads", "bigint(won) AS conversions")
+        .groupBy(*keys, "won", "event_type")
+        .agg(F.min("event_time").alias("reached"))
+    )
+    extensions = lookup(projections.select(*keys, "pattern"), moves, keys, "inner", nulls_match=True).selectExpr(
+        "lead_id", _EXTENDED, "reached AS time", "1L AS leads", "bigint(won) AS conversions"
     )
     return stage(extensions, "long-projections")

@@ -59,7 +59,8 @@ def every_pattern(journeys, winners, least):
     return sorted(found)
 
 
-def test_supports_equal_brute_force_with_ties_and_a_catch_all_lead(spark, like_a_cluster):
+@pytest.mark.parametrize("division", [{"long_journey": 7}, {"long_journey": 5000, "block_bytes": 200}])
+def test_supports_equal_brute_force_with_ties_and_a_catch_all_lead(spark, like_a_cluster, division):
     draw, names = random.Random(2), [f"L{number}" for number in range(150)]
     winners, kinds = set(names[::3]), ["a", "a", "b", "c", "stage_changed", None]
     owners = [*draw.choices(names, k=1100), *["L1"] * 1500, "unknown", None]
@@ -72,6 +73,6 @@ def test_supports_equal_brute_force_with_ties_and_a_catch_all_lead(spark, like_a
     outcomes = [(name, int(name in winners), "2024-01-01 06:00") for name in names]
     leads = frame(spark, "lead_id string, converted bigint, converted_at string", outcomes)
     events = event_rows(*((lead, kind, f"2024-01-01 {hour:02}:00") for lead, kind, hour in log), ("L2", "a", "n/a"))
-    found = frequent_patterns(leads, frame(spark, "lead_events", events), min_leads=5, min_share=0.1, long_journey=7)
+    found = frequent_patterns(leads, frame(spark, "lead_events", events), min_leads=5, min_share=0.1, **division)
     expected = every_pattern(journeys, winners, len(journeys) / 10)
     assert rows_of(found) == [pytest.approx(row) for row in expected] and max(row[1] for row in expected) >= 3
