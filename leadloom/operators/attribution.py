@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.numbers import nan_as_null
 from leadloom.functions.times import DAY, micros_between, parse_time, with_valid_time
 from leadloom.operators.chains import solve_chains
-from leadloom.operators.events import distinct_events, of_leads, usable_events, with_metadata
+from leadloom.operators.events import digested, merge_copies, of_leads, usable_events, with_metadata
 from leadloom.operators.joins import lookup, overall, salted_lookup, with_channel
 from leadloom.operators.ordering import Timeline, max_before
 from leadloom.operators.shapley import shapley_values
@@ -37,11 +37,11 @@ def _outcomes(leads: DataFrame) -> DataFrame:
 
 
 def _touches(events: DataFrame, leads: DataFrame) -> DataFrame:
-    """Return the touches of `leads` up to their `won_at`, if any. Other leads' events aren't parsed."""
-    outcomes = leads.select("lead_id", "won_at")
-    theirs = salted_lookup(of_leads(events, TOUCH_TYPES), outcomes, "lead_id", "inner", spread_by="id")
-    named = distinct_events(theirs, texts=["campaign_id"]).where("campaign_id IS NOT NULL")
-    in_time = named.where("won_at IS NULL OR event_time <= won_at")
+    """Return the touches of `leads` up to their `won_at`, if any."""
+    outcomes, typed = leads.select("lead_id", "won_at"), of_leads(events, TOUCH_TYPES)
+    named = digested(typed, ["campaign_id"]).where("campaign_id IS NOT NULL")
+    theirs = salted_lookup(named, outcomes, "lead_id", "inner", spread_by="id", measure_on=typed)
+    in_time = merge_copies(theirs).where("won_at IS NULL OR event_time <= won_at")
     return in_time.select("lead_id", "won_at", "event_time", "id", "campaign_id")
 
 

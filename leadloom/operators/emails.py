@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.times import HOUR, micros_between
-from leadloom.operators.events import count_of, distinct_events, of_leads, usable_events, with_metadata
+from leadloom.operators.events import (
+    count_of,
+    digested,
+    distinct_events,
+    merge_copies,
+    of_leads,
+    usable_events,
+    with_metadata,
+)
 from leadloom.operators.joins import lookup, salted_lookup, with_channel
 from leadloom.session import materialize
 from leadloom.vocabulary import EMAIL_COUNTS
@@ -154,9 +162,11 @@ def suppressed_leads(events: DataFrame) -> DataFrame:
 def suppression_list(events: DataFrame) -> DataFrame:
     """List the `suppressed_leads` with the mails that still went out to them afterwards."""
     stops, sends = materialize(suppressed_leads(events)), of_leads(events, ["email_sent"])
-    their_sends = salted_lookup(sends, stops.drop("reason"), "lead_id", "inner", spread_by="id")
+    their_sends = salted_lookup(
+        digested(sends), stops.drop("reason"), "lead_id", "inner", spread_by="id", measure_on=sends
+    )
     breaches = (
-        distinct_events(their_sends)
+        merge_copies(their_sends)
         .where("event_time > suppressed_at")
         .groupBy("lead_id")
         .agg(F.count("*").alias("sends_after"), F.max("event_time").alias("last_sent_after"))

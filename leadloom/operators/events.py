@@ -46,13 +46,24 @@ def distinct_events(
 ) -> DataFrame:
     """Return each usable event once, with `event_time`, its lowest `id` and its number of `copies`.
 
-    `metadata` gives way to the fields named, as in `with_metadata`. It can be long, so only its
-    SHA-256 digest is shuffled. Grouping on the whole content spreads a hot lead over all tasks, and
-    a flood of copies collapses first. Further columns are kept, and must be the same for all copies.
+    `metadata` gives way to the fields named, as in `with_metadata`.
     """
-    digested = of_leads(events, types).withColumn("_digest", F.unhex(F.sha2("metadata", 256)))
-    slim = with_metadata(digested, *texts, integers=integers) if texts or integers else digested.drop("metadata")
-    merged = slim.groupBy(*slim.drop("id").columns).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    return merge_copies(digested(of_leads(events, types), texts, integers))
+
+
+def digested(events: DataFrame, texts: Sequence[str] = (), integers: Sequence[str] = ()) -> DataFrame:
+    """Replace `metadata`, which can be long, by the fields named and a SHA-256 digest. Do so before any shuffle."""
+    events = events.withColumn("_digest", F.unhex(F.sha2("metadata", 256)))
+    return with_metadata(events, *texts, integers=integers) if texts or integers else events.drop("metadata")
+
+
+def merge_copies(events: DataFrame) -> DataFrame:
+    """Reduce `digested` events to one row for each that has a valid `event_time`, with its lowest `id` and `copies`.
+
+    Grouping on the whole content spreads a hot lead over all tasks, and a flood of copies collapses
+    first. Further columns are kept, and must be the same for all copies.
+    """
+    merged = events.groupBy(*events.drop("id").columns).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     return with_event_time(merged.drop("_digest"))
 
 

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from leadloom.operators.emails import suppression_list
 from leadloom.operators.joins import BROADCAST_BYTES_SETTING, broadcast_if_small, lookup, salted_lookup
 from leadloom.operators.skew import find_hot_keys
 from leadloom.plans import activity, campaigns
+from leadloom.sources.inputs import read_table
 from tests.support import assert_same_frame, plan_of, settings
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -70,3 +72,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         retention = plan_of(activity.cohort_retention(spark, small_tables))
     assert "In(event_type" in retention and "metadata" not in retention
+
+
+def test_metadata_is_digested_before_the_sends_are_shuffled(spark, small_tables):
+    steps = plan_of(suppression_list(read_table(spark, small_tables, "lead_events")))
+    from_digest_to_scan = steps[steps.index("sha2(") : steps.index("FileScan")]
+    assert "Exchange" not in from_digest_to_scan and "Join" not in from_digest_to_scan
