@@ -9,21 +9,21 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, islice
+from itertools import accumulate, count, islice
 
 # Fillings are tried fullest first among this many at a time, since listing all of them may take very long.
 _FILLINGS_AT_ONCE = 8
 
 
-def pack(lengths: Sequence[int], capacity: int, max_steps: int) -> list[list[int]]:
+def pack(lengths: Sequence[int], capacity: int, max_steps: int | None) -> list[list[int]]:
     """Deal lengths from 1 to `capacity` into bins.
 
-    The packing is optimal if the search ends within `max_steps`. Otherwise it is the best one met,
-    which holds every item and is never worse than best-fit decreasing.
+    The packing is optimal if the search ends within `max_steps`, or if that is None. Otherwise it is
+    the best one met, which holds every item and is never worse than best-fit decreasing.
     """
     stock, total = sorted(lengths), sum(lengths)
     incumbent, fewest = best_fit(stock, capacity), lower_bound(stock, capacity)
-    steps = iter(range(max_steps))
+    steps = islice(count(), max_steps)
     bins: list[list[int]] = []
     branches: list[Iterator[list[int]]] = []
     wasted = 0

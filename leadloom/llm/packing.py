@@ -29,7 +29,7 @@ def pack_pieces(
     capacity: int = 4096,
     expected: int | None = None,
     group_size: int = 8192,
-    search_steps: int = 200_000,
+    search_steps: int | None = 200_000,
 ) -> DataFrame:
     """Add to each row the `sequence_id` that holds it and its `offset` there, gapless from 0.
 
@@ -37,7 +37,8 @@ def pack_pieces(
     `doc_id` and `piece`. A row whose length is null or not from 1 to `capacity` gets nulls.
 
     `expected` is roughly the number of pieces; without it they are stored and counted first.
-    `search_steps` limits each group's search for a packing better than best-fit decreasing.
+    `search_steps` limits each group's search for a packing better than best-fit decreasing. With None,
+    every group is searched until its packing is proven optimal, which can take exponential time.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,14 +31,15 @@ def fewest_bins(lengths, capacity):
     return best[-1][0]
 
 
-def test_the_search_is_optimal_and_often_beats_best_fit():
+@pytest.mark.parametrize("steps", [10**6, None])
+def test_the_search_is_optimal_and_often_beats_best_fit(steps):
     draw, beaten = random.Random(1), 0
     ranges = [(4, 15), (7, 12), (1, 30)]
     loose = [[draw.randint(*draw.choice(ranges)) for _ in range(draw.randint(1, 11))] for _ in range(400)]
     full_bins = [(a, b, 30 - a - b) for a in range(7, 13) for b in range(7, 13)]
     tight = [chain(*draw.choices(full_bins, k=3)) for _ in range(100)]
     for lengths in map(sorted, loose + tight):
-        bins = pack(lengths, 30, max_steps=10**6)
+        bins = pack(lengths, 30, max_steps=steps)
         assert sorted(chain(*bins)) == lengths and max(map(sum, bins)) <= 30
         assert lower_bound(lengths, 30) <= len(bins) == fewest_bins(lengths, 30)
         beaten += len(bins) < len(best_fit(lengths, 30))
