@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.json_text import json_fields, json_variant_sql
 from leadloom.operators.joins import key_filter, lookup, size_of
-from leadloom.session import materialize, observed, stage
+from leadloom.session import materialize, stage_measured
 
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
@@ -127,24 +127,26 @@ class Delivery:
 
     `accepted` holds the records of the batches without a bad record, as table rows with their
     origin. `refused` holds every record of the others as it was sent; the good ones have no `reason`.
-    `records` holds both. `size` counts all the records and `written` the accepted ones.
+    Both are views of `records`, the one stored copy, whose rows `size` counts.
     """
 
     def __init__(self, feed: Feed, raw: DataFrame):
         is_bad, origin = "reason IS NOT NULL", ("seq", "batch_id", "received_at")
-        records, (self.size, bad_size) = observed(
-            parse_records(feed, raw), partial(stage, purpose="records"), "count(1)", size_of(["batch_id"], is_bad)
-        )
+        sizes = "count(1)", size_of(["batch_id"], is_bad), size_of([feed.key] if feed.key else [])
+        records, (self.size, bad_size, self._ids_size) = stage_measured(parse_records(feed, raw), "records", *sizes)
         bad_batches = key_filter(records.where(is_bad).select("batch_id"), bad_size)
-        accepted = lookup(records, bad_batches, "batch_id", "left_anti").select(*feed.columns, *origin)
-        self.accepted, (self.written, self._ids_size) = observed(
-            accepted, materialize, "count(1)", size_of([feed.key] if feed.key else [])
-        )
-        self.feed, self.records = feed, records
+        self.feed, self.records, self._is_flawless = feed, records, not bad_size
+        accepted = records if self._is_flawless else lookup(records, bad_batches, "batch_id", "left_anti")
+        self.accepted = accepted.select(*feed.columns, *origin)
         self.refused = lookup(records, bad_batches, "batch_id", "left_semi").selectExpr(
             f"'{feed.name}' AS feed", *origin, "payload", "reason", "missing_key"
         )
 
+    @cached_property
+    def written(self) -> int:
+        """The number of accepted records. If any were refused, counting them reads the batch ids."""
+        return self.size if self._is_flawless else self.accepted.count()
+
     def accepted_ids(self) -> DataFrame:
         """Give the keys of the accepted records, ready for a semi or anti join."""
         return key_filter(self.accepted.select(self.feed.key), self._ids_size)
