@@ -6,7 +6,8 @@ in it are the pattern's possible extensions. Only frequent patterns are projecte
 
 Ordinary journeys are gathered once and then only scanned. A task projects its own by moving a pointer
 in each, and hands on nothing but counts. A very long journey, such as a catch-all lead's, stays a table
-of events, and its projection is just a time per pattern.
+of events, and its projection is just a time per pattern. What follows a time is looked up among the
+events of that day and each day's first event of every type, so a time never meets the whole journey.
 """
 
 from __future__ import annotations
@@ -23,12 +24,15 @@ from pyspark.sql import functions as F
 from leadloom.functions.times import parse_time, time_slot
 from leadloom.operators.attribution import PATH_SEPARATOR
 from leadloom.operators.events import usable_events
-from leadloom.operators.joins import join_side, key_filter, lookup, salted_lookup, size_of, stacked
+from leadloom.operators.joins import key_filter, lookup, salted_lookup, size_of, stacked
 from leadloom.operators.skew import shuffle_partitions
 from leadloom.session import stage, stage_measured
 
 _NO_TYPES = "cast(array() AS ARRAY<STRING>)"
 _EXTENDED = "array_append(pattern, event_type) AS pattern"
+_DAY_MICROSECONDS = 86_400_000_000
+# The day under which each day's first events are filed a second time. No real day has this number.
+_EVERY_DAY = 2**40
 
 
 def frequent_patterns(
@@ -51,20 +55,20 @@ def frequent_patterns(
     """
     steps = stage(_journey_events(leads, events, ignored_types), "journey-events")
     is_long = f"count > {long_journey}"
-    sizes, (everyone, converters, long_count) = stage_measured(
-        steps.groupBy("lead_id", "won").count(), "journeys", "count(1)", "count_if(won)", f"count_if({is_long})"
+    sizes, (everyone, converters, long_size) = stage_measured(
+        steps.groupBy("lead_id", "won").count(), "journeys", "count(1)", "count_if(won)", size_of(["lead_id"], is_long)
     )
     least = max(min_leads, math.ceil(Fraction(str(min_share)) * everyone), 1)
-    long_leads = join_side(sizes.where(is_long).select("lead_id"))
+    long_leads = key_filter(sizes.where(is_long).select("lead_id"), long_size)
     journeys = stage(_gathered(lookup(steps, long_leads, "lead_id", "left_anti")), "short-journeys")
     extensions, found = [_short_extensions(journeys, [[]])], []
-    if long_count:
+    if long_size:
         theirs = lookup(steps, long_leads, "lead_id", "left_semi")
-        long_events = stage(theirs.repartition(shuffle_partitions(theirs), *theirs.columns).distinct(), "long-journeys")
+        long_events = stage(_filed_by_day(theirs), "long-journeys")
         long_followers = long_leads.selectExpr("lead_id", f"{_NO_TYPES} AS pattern", "bigint(NULL) AS time")
     while True:
-        if long_count:
-            long_extensions = _long_extensions(long_followers, long_events)
+        if long_size:
+            long_extensions, long_size = _long_extensions(long_followers, long_size, long_events)
             extensions.append(long_extensions.select("pattern", "leads", "conversions"))
         supports = (
             stacked(extensions)
@@ -77,7 +81,7 @@ def frequent_patterns(
         if not count:
             break
         extensions = [_short_extensions(journeys, block) for block in _blocks(frequent, math.ceil(size / block_bytes))]
-        if long_count:
+        if long_size:
             patterns = key_filter(frequent.select("pattern"), size)
             long_followers = lookup(long_extensions, patterns, "pattern", "left_semi")
     return stacked(found).select(
@@ -186,14 +190,26 @@ def _short_extensions(journeys: DataFrame, patterns: Sequence[list[str]]) -> Dat
     return counts.selectExpr(_EXTENDED, "leads", "conversions")
 
 
-def _long_extensions(projections: DataFrame, long_events: DataFrame) -> DataFrame:
+def _filed_by_day(steps: DataFrame) -> DataFrame:
+    """File the distinct events under their `day`, and each day's first of a type under `_EVERY_DAY` as well."""
+    dated = steps.withColumn("day", F.expr(f"event_time div {_DAY_MICROSECONDS}"))
+    firsts = dated.groupBy("lead_id", "won", "event_type", "day").agg(F.min("event_time").alias("event_time"))
+    distinct = dated.repartition(shuffle_partitions(dated), *dated.columns).distinct()
+    return distinct.unionByName(firsts.withColumn("day", F.lit(_EVERY_DAY)))
+
+
+def _long_extensions(projections: DataFrame, size: int, long_events: DataFrame) -> tuple[DataFrame, int]:
     """Extend each lead's `pattern` by every type that it has after `time`, which moves on to the first such event.
 
-    Many patterns end at the same time, so the events are searched once per time.
+    Many patterns end at the same time, so the events are searched once per time. `size` bounds the bytes
+    of the projections' leads and times, and the same bound is returned for the extensions.
     """
     keys = ["lead_id", "time"]
+    days = F.expr(f"explode(array(time div {_DAY_MICROSECONDS}, {_EVERY_DAY}))")
+    # A time is asked about under two days, and a day is at most twice as long as a lead and a time.
+    probes = key_filter(projections.select(*keys).distinct().withColumn("day", days), 6 * size)
     moves = (
-        lookup(long_events, join_side(projections.select(*keys).distinct()), "lead_id", "inner")
+        lookup(long_events, probes, ["lead_id", "day"], "inner")
         .where("time IS NULL OR event_time > time")
         .groupBy(*keys, "won", "event_type")
         .agg(F.min("event_time").alias("reached"))
@@ -201,4 +217,5 @@ def _long_extensions(projections: DataFrame, long_events: DataFrame) -> DataFram
     extensions = lookup(projections.select(*keys, "pattern"), moves, keys, "inner", nulls_match=True).selectExpr(
         "lead_id", _EXTENDED, "reached AS time", "1L AS leads", "bigint(won) AS conversions"
     )
-    return stage(extensions, "long-projections")
+    extensions, (size,) = stage_measured(extensions, "long-projections", size_of(keys))
+    return extensions, size

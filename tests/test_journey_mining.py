@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from itertools import permutations
 
 import pytest
@@ -59,20 +60,30 @@ def every_pattern(journeys, winners, least):
     return sorted(found)
 
 
-@pytest.mark.parametrize("division", [{"long_journey": 7}, {"long_journey": 5000, "block_bytes": 200}])
-def test_supports_equal_brute_force_with_ties_and_a_catch_all_lead(spark, like_a_cluster, division):
+@pytest.mark.parametrize(
+    ("division", "start", "hours_apart"),
+    [
+        ({"long_journey": 7}, datetime(2024, 1, 1), 1),
+        ({"long_journey": 7}, datetime(1969, 12, 30), 10),
+        ({"long_journey": 5000, "block_bytes": 200}, datetime(2024, 1, 1), 1),
+    ],
+)
+def test_supports_equal_brute_force_with_ties_and_a_catch_all_lead(spark, like_a_cluster, division, start, hours_apart):
+    def time_of(moment):
+        return str(start + timedelta(hours=moment * hours_apart))
+
     draw, names = random.Random(2), [f"L{number}" for number in range(150)]
     winners, kinds = set(names[::3]), ["a", "a", "b", "c", "stage_changed", None]
     owners = [*draw.choices(names, k=1100), *["L1"] * 1500, "unknown", None]
     log = [(lead, draw.choice(kinds), draw.randrange(10)) for lead in owners]
     journeys = defaultdict(list)
-    for lead, kind, hour in log:
-        if lead in names and kind in ("a", "b", "c") and not (lead in winners and hour > 6):
-            journeys[lead].append((hour, kind))
+    for lead, kind, moment in log:
+        if lead in names and kind in ("a", "b", "c") and not (lead in winners and moment > 6):
+            journeys[lead].append((moment, kind))
 
-    outcomes = [(name, int(name in winners), "2024-01-01 06:00") for name in names]
+    outcomes = [(name, int(name in winners), time_of(6)) for name in names]
     leads = frame(spark, "lead_id string, converted bigint, converted_at string", outcomes)
-    events = event_rows(*((lead, kind, f"2024-01-01 {hour:02}:00") for lead, kind, hour in log), ("L2", "a", "n/a"))
+    events = event_rows(*((lead, kind, time_of(moment)) for lead, kind, moment in log), ("L2", "a", "n/a"))
     found = frequent_patterns(leads, frame(spark, "lead_events", events), min_leads=5, min_share=0.1, **division)
     expected = every_pattern(journeys, winners, len(journeys) / 10)
     assert rows_of(found) == [pytest.approx(row) for row in expected] and max(row[1] for row in expected) >= 3
