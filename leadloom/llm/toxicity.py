@@ -36,7 +36,11 @@ from leadloom.session import stage
 _STEM_BYTES = np.array([4, 5, 6, 8])
 _CODE_BYTES = 8
 _WINDOW_BYTES = 64 * _CODE_BYTES
-_BEYOND_ASCII = re.compile(r"[^\x00-\x7f]")
+# By the bytes left in a word, up to a whole code: which stems it reaches, and how many bits each cuts from the code.
+_BYTES_LEFT = np.arange(_CODE_BYTES + 1)[:, None]
+_REACHED = _BYTES_LEFT > np.append(0, _STEM_BYTES[:-1])
+_CUT_BITS = (8 * (_CODE_BYTES - np.minimum(_BYTES_LEFT, _STEM_BYTES))).astype(np.uint8)
+_SIGN_BEYOND_ASCII = re.compile(r"[^\x00-\x7f\w]")
 # Separators beyond ASCII are turned into spaces before this table is used.
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 # Savings, in bytes per window, among which calibration chooses.
@@ -116,13 +120,15 @@ def stems(text: str) -> np.ndarray:
 
     A word of more than 8 bytes is also coded from each later character on, while 4 bytes are left.
     """
-    spaced = _BEYOND_ASCII.sub(lambda found: _letter_or_space(found[0]), text.lower())
-    raw = b" " + spaced.encode() + b" " * _CODE_BYTES
+    text = text.lower()
+    if not text.isascii():
+        text = _SIGN_BEYOND_ASCII.sub(lambda found: _letter_or_space(found[0]), text)
+    raw = b" " + text.encode() + b" " * _CODE_BYTES
     starts, ends = _stem_spans(np.frombuffer(raw, np.uint8))
-    lengths = (ends - starts)[:, None]
-    heads = np.ndarray(len(raw) - _CODE_BYTES + 1, "<u8", raw, strides=1)[starts, None]
-    cut = heads << (8 * (_CODE_BYTES - np.minimum(lengths, _STEM_BYTES))).astype(np.uint64)
-    codes = cut[lengths > np.append(0, _STEM_BYTES[:-1])]
+    left = np.minimum(ends - starts, _CODE_BYTES)
+    heads = np.ndarray(len(raw) - _CODE_BYTES + 1, "<u8", raw, strides=1)[starts]
+    reached = np.flatnonzero(_REACHED.take(left, axis=0))
+    codes = heads.take(reached // len(_STEM_BYTES)) << _CUT_BITS.take(left, axis=0).take(reached)
     # Scrambling makes stems that share some letters share no bytes. The factors are those of SplitMix64.
     for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
         codes = (codes ^ (codes >> 32)) * np.uint64(factor)
@@ -137,10 +143,10 @@ def _letter_or_space(character: str) -> str:
 
 def _stem_spans(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give each byte at which stems start, and the end of its word."""
-    starts, ends = (np.flatnonzero(np.diff(_IN_WORD[raw])) + 1).reshape(-1, 2).T
+    starts, ends = (np.flatnonzero(np.diff(_IN_WORD.take(raw))) + 1).reshape(-1, 2).T
     counts = np.where(ends - starts > _STEM_BYTES[-1], ends - starts - _STEM_BYTES[0] + 1, 1)
     places = np.arange(counts.sum()) + (starts + counts - counts.cumsum()).repeat(counts)
-    begins_character = raw[places] >> 6 != 0b10
+    begins_character = raw.take(places) >> 6 != 0b10
     return places[begins_character], ends.repeat(counts)[begins_character]
 
 
