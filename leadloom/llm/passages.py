@@ -344,7 +344,8 @@ def _interval_join(documents: pa.RecordBatch, settings: PassageSettings) -> Iter
             "shift": shift[kept],
             "first": first - origins[document[kept]],
             "last": last - origins[document[kept]],
-            "unsettled": [flags[start:end] for start, end in spans],
+            # The list may be empty, and all batches of a task must have the same types.
+            "unsettled": pa.array([flags[start:end] for start, end in spans], pa.binary()),
         }
     )
 

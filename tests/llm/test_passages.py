@@ -10,7 +10,7 @@ import pytest
 from leadloom.llm import holders
 from leadloom.llm.passages import PassageSettings, compact_windows, repeated_passages, without_passages
 from tests.llm.corpora import ODD_TEXTS, documents, prose, text_of, with_clashes
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def numbered(name, count):
@@ -197,6 +197,15 @@ def test_a_passage_in_every_document_gives_one_row_each(spark):
     ]
 
 
+def test_a_batch_of_texts_that_share_only_stray_phrases_has_no_passages(spark):
+    patchwork, copied = numbered("p", 50), numbered("c", 60)
+    # Every second shingle of the patchwork is in a text of its own, so no source is named by two windows.
+    lenders = [text_of(patchwork[at : at + 5] * 10) for at in range(0, 46, 2)]
+    rows = documents(spark, [*lenders, text_of(patchwork), text_of(copied), text_of(copied)])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1", "spark.sql.shuffle.partitions": "1"}):
+        assert rows_of(repeated_passages(rows)) == [(25, 24, 0, 60, 1.0)]
+
+
 def test_odd_rows(spark):
     twice = text_of(numbered("t", 80))
     rows = documents(spark, [*ODD_TEXTS, ODD_TEXTS[-1], twice, twice, twice], [*range(10), 10, 11, 11, None])
