@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 from leadloom.operators.joins import salted_lookup
 from leadloom.session import materialize_as_table, observed, scratch_path
 
-# The Arrow batches of edges that a task holds at a time.
-_BATCHES_PER_BLOCK = 100
+# A task holds about so many bytes of edges at a time, and needs a few times as much to merge them.
+_BLOCK_BYTES = 4 * 2**20
 
 # Measured while a pass is written. Each of its nodes is labelled with another, which bounds the size of the labels.
 _TIED_NODES = "count_if(size(other_roots) > 0)"
@@ -84,8 +83,16 @@ def _merged(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _next_block(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    block, size = [], 0
+    while size < _BLOCK_BYTES and (batch := next(batches, None)) is not None:
+        block.append(batch)
+        size += batch.nbytes
+    return block
+
+
 def _roots_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while block := list(islice(batches, _BATCHES_PER_BLOCK)):
+    while block := _next_block(batches):
         ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in block]).dictionary_encode()
         codes = ends.indices.to_numpy()
         draws = np.empty(len(ends.dictionary), np.int64)

@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from leadloom.jobs.identity import IDENTITY_MAP, build_identity_map, update_identity_map
+from leadloom.operators import components
 from leadloom.operators.components import connected_components
 from leadloom.operators.joins import BROADCAST_BYTES_SETTING
 from leadloom.plans import persons_sql
@@ -42,6 +45,16 @@ def test_only_the_passes_that_measure_small_are_broadcast(spark, like_a_cluster)
     assert rows_of(labelled.groupBy("component").count(), "count") == [(2001,)]
 
 
+@pytest.mark.parametrize("length", [10, 1000])
+def test_a_task_holds_only_a_few_megabytes_of_edges_however_long_the_identifiers(length):
+    draws = np.arange(1000)
+    nodes = pa.array([str(draw).zfill(length) for draw in draws])
+    batch = pa.record_batch({"a": nodes[:-1], "b": nodes[1:], "a_draw": draws[:-1], "b_draw": draws[1:]})
+    batches = iter([batch] * 1000)
+    assert set(next(components._roots_by_block(batches))["root"].to_pylist()) == {nodes[0].as_py()}
+    assert (1000 - len(list(batches))) * batch.nbytes < 8 * 2**20
+
+
 def test_an_update_reports_merges_and_new_keys(spark, tmp_path):
     schema = "lead_id string, customer_id string, email string, device_id string"
     before = [
