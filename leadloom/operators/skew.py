@@ -17,6 +17,7 @@ _BUCKETS_PER_TASK = 256
 _MAX_BUCKETS = 2**16
 # Pieces are hashed to tasks and some collide, so they are made smaller than a task's share.
 _PIECES_PER_TASK = 4
+_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about `count` rows by their keys. More rows make more tasks, rather than larger ones."""
+    tasks = count // _ROWS_PER_TASK
+    usual = min(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys) if tasks > usual else rows.repartition(*keys)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Find the keys with more than a shuffle partition's even share of the rows, if there are any.
 

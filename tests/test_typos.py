@@ -8,7 +8,7 @@ import pytest
 
 from leadloom.operators.typos import candidate_pairs, normal_emails, typo_pairs
 from tests.builders import frame
-from tests.support import rows_of
+from tests.support import rows_of, stages_run
 
 
 def edit_distance(one, other):
@@ -46,6 +46,29 @@ def test_a_shared_prefix_and_domain_bring_no_more_candidates_than_addresses(spar
     assert candidate_pairs(addresses(spark, texts)).count() < len(texts)
 
 
+@pytest.mark.parametrize("max_distance", [1, 2, 3])
+def test_blocks_that_are_cut_again_or_compared_in_tiles_lose_no_pair(spark, max_distance):
+    draw = random.Random(max_distance)
+    patterns = ["{}@big.example", "newsletter.{}@big.example", "ann@{}.example"]
+    texts = [pattern.format("".join(draw.choices("abcdé", k=12))) for pattern in patterns for _ in range(60)]
+    for _ in range(600):
+        text = draw.choice(texts)
+        at = draw.randint(0, len(text))
+        texts.append(text[:at] + draw.choice(["", "x", "\U0001f680", "ab"]) + text[at + draw.randint(0, 2) :])
+    texts += ["", *(f"user{chr(0x4E00 + number)}@a.test" for number in range(120))]
+    rows = addresses(spark, sorted(set(texts)))
+    every_pair = rows.toDF("a").crossJoin(rows.toDF("b")).selectExpr("a", "b", "levenshtein(a, b) AS distance")
+    expected = set(rows_of(every_pair.where(f"a < b AND distance <= {max_distance}"), "a", "b"))
+    assert expected <= set(rows_of(candidate_pairs(rows, max_distance=max_distance, max_block=100).distinct()))
+
+
+def test_the_shuffles_hold_only_a_few_copies_of_each_address(spark):
+    rows = spark.range(20_000).selectExpr("'sales.' || left(md5(string(id)), 10) || '@big.example' AS email")
+    with stages_run(spark) as stages:
+        typo_pairs(rows).count()
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 20 * 20_000
+
+
 def test_addresses_are_trimmed_and_lowered_and_an_empty_table_has_no_pairs(spark):
     assert rows_of(normal_emails(addresses(spark, [" Ann@X.test ", "  ", None]))) == [("ann@x.test",)]
     assert typo_pairs(addresses(spark, [])).isEmpty()
