@@ -9,6 +9,7 @@ import pytest
 from leadloom.jobs.identity import IDENTITY_MAP, build_identity_map, update_identity_map
 from leadloom.operators import components
 from leadloom.operators.components import connected_components
+from leadloom.operators.identity import extend_map, stitch
 from leadloom.operators.joins import BROADCAST_BYTES_SETTING
 from leadloom.plans import persons_sql
 from leadloom.sources.inputs import read_table
@@ -55,6 +56,24 @@ def test_a_task_holds_only_a_few_megabytes_of_edges_however_long_the_identifiers
     assert (1000 - len(list(batches))) * batch.nbytes < 8 * 2**20
 
 
+def test_an_update_is_merged_in_small_blocks_and_still_joins_a_chain_across_them(spark, monkeypatch):
+    roots_by_block, block_bytes = components._roots_by_block, 8 * 2**20
+
+    def bounded(batches):
+        for roots in roots_by_block(batches):
+            if roots["node"].nbytes > block_bytes:
+                raise MemoryError("A block holds too many identifiers")
+            yield roots
+
+    ends = "lpad(string(id div 2), 1000, 'l') AS lead_id", "lpad(string((id + 1) div 2), 1000, 'd') AS device_id"
+    chain, kinds = spark.range(12_000, numPartitions=1).selectExpr("id", *ends), ["lead", "device"]
+    known = stitch(chain.where("id % 100 = 0"), kinds)
+    monkeypatch.setattr(components, "_roots_by_block", bounded)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
+        persons = extend_map(known, chain, kinds).groupBy("person_key", "person_size").count()
+        assert rows_of(persons, "person_size", "count") == [(12_001, 12_001)]
+
+
 def test_an_update_reports_merges_and_new_keys(spark, tmp_path):
     schema = "lead_id string, customer_id string, email string, device_id string"
     before = [
