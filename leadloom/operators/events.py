@@ -16,6 +16,7 @@ from leadloom.functions.json_text import json_fields, json_integer, may_hold_key
 from leadloom.functions.numbers import floor_divide
 from leadloom.functions.times import DAY, HOUR, SECOND, day_of, micros_between, parse_time, with_valid_time
 from leadloom.operators.ordering import Timeline, max_before
+from leadloom.operators.skew import Spread, measure_spread
 
 EVENT_CONTENT = ("lead_id", "event_type", "occurred_at", "metadata")
 
@@ -57,6 +58,11 @@ def digested(events: DataFrame, texts: Sequence[str] = (), integers: Sequence[st
     return with_metadata(events, *texts, integers=integers) if texts or integers else events.drop("metadata")
 
 
+def spread_of_copies(events: DataFrame) -> Spread:
+    """Count the events and find any flood of copies, without reading `metadata`."""
+    return measure_spread(events, [name for name in EVENT_CONTENT if name != "metadata"])
+
+
 def merge_copies(events: DataFrame) -> DataFrame:
     """Reduce `digested` events to one row for each that has a valid `event_time`, with its lowest `id` and `copies`.
 

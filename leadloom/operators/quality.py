@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.columns import sql_text
 from leadloom.functions.json_text import is_json_object
 from leadloom.functions.numbers import nan_as_null
 from leadloom.functions.times import parse_time
-from leadloom.operators.events import EVENT_CONTENT
+from leadloom.operators.events import EVENT_CONTENT, spread_of_copies
 from leadloom.operators.joins import lookup, overall, salted_lookup, stacked
+from leadloom.operators.skew import measure_spread
 from leadloom.vocabulary import KNOWN_STAGES
 
 
@@ -76,18 +77,23 @@ def check_events(events: DataFrame, leads: DataFrame) -> TableCheck:
         "bad_time": parse_time("occurred_at").isNotNull(),
         "bad_metadata": is_json_object("metadata"),
     }
-    originals = (
-        events.groupBy(*EVENT_CONTENT)
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        .where("first_id < last_id")
-    )
     set_rules = {
         "orphan": salted_lookup(events, leads.select("lead_id"), "lead_id", "left_anti", spread_by="id"),
-        "repeat": lookup(events, originals, EVENT_CONTENT, "inner", nulls_match=True).where("id > first_id"),
+        "repeat": _later_copies(events),
     }
     return TableCheck("lead_events", events, rules, set_rules)
 
 
+def _later_copies(events: DataFrame) -> DataFrame:
+    """List the events that equal one with a lower id. A flood of copies is joined to its first, and never gathered."""
+    ordinary, *floods = spread_of_copies(events).split(events, EVENT_CONTENT)
+    marked = [ordinary.withColumn("first_id", F.min("id").over(Window.partitionBy(*EVENT_CONTENT)))]
+    for flood in floods:
+        originals = flood.groupBy(*EVENT_CONTENT).agg(F.min("id").alias("first_id"))
+        marked.append(lookup(flood, originals, EVENT_CONTENT, "inner", nulls_match=True))
+    return stacked(marked).where("id > first_id")
+
+
 def check_transactions(transactions: DataFrame) -> TableCheck:
     """A transaction needs a customer, a valid time and an amount, and must not copy another."""
     rules = {
@@ -95,5 +101,6 @@ def check_transactions(transactions: DataFrame) -> TableCheck:
         "bad_time": parse_time("transaction_date").isNotNull(),
         "null_amount": F.col("amount").isNotNull(),
     }
-    repeats = transactions.groupBy(*transactions.columns).agg((F.count("*") - 1).alias("copies")).where("copies > 0")
+    spread = measure_spread(transactions, transactions.columns)
+    repeats = spread.grouped(transactions, transactions.columns, (F.count("*") - 1).alias("copies")).where("copies > 0")
     return TableCheck("customer_transactions", transactions, rules, {"repeat": repeats})

@@ -37,6 +37,33 @@ class HotKeys:
         return F.when(self.contains_row(), by_bucket[self.bucket] * _PIECES_PER_TASK).otherwise(1)
 
 
+@dataclass(frozen=True)
+class Spread:
+    """The `count` of some rows, and the keys that are `hot` among them.
+
+    The methods take those rows or some of them, with keys that include the ones measured.
+    """
+
+    count: int
+    hot: HotKeys | None
+
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+        """Give the ordinary rows, `dealt` by key, and then the rows of hot keys as they lie, if there are any."""
+        if self.hot is None:
+            return [dealt(rows, keys, self.count)]
+        is_hot = self.hot.contains_row()
+        return [dealt(rows.where(~is_hot), keys, self.count), rows.where(is_hot)]
+
+    def grouped(self, rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Aggregate by keys that are mostly unique.
+
+        A plain `groupBy` combines rows before the shuffle, so each task would hold nearly all that it
+        reads. Here only hot keys are combined first, and the others once they are `dealt`.
+        """
+        ordinary, *hot = (part.groupBy(*keys).agg(*aggregates) for part in self.split(rows, keys))
+        return ordinary.unionByName(*hot) if hot else ordinary
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Return the number of tasks that a shuffle of `rows` feeds."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -50,7 +77,12 @@ def dealt(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Find the keys with more than a shuffle partition's even share of the rows, if there are any.
+    """Find the keys with more than a shuffle partition's even share of the rows, if there are any."""
+    return measure_spread(rows, keys).hot
+
+
+def measure_spread(rows: DataFrame, keys: Sequence[str]) -> Spread:
+    """Count the rows and find their hot keys.
 
     This runs a job over the key columns, so `rows` should be cheap to read. It counts by hash
     bucket rather than by key, which bounds what each task sends and what is collected.
@@ -66,4 +98,4 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     )
     even_share = (total or 0) / partitions
     tasks = {number: math.ceil(count / even_share) for number, count in large if count > even_share}
-    return HotKeys(bucket, tasks) if tasks else None
+    return Spread(total or 0, HotKeys(bucket, tasks) if tasks else None)

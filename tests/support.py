@@ -109,6 +109,24 @@ def stages_run(spark: SparkSession) -> Iterator[list]:
     stages += map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, numbers))
 
 
+def most_task_memory(frame: DataFrame) -> float:
+    """Compute a frame, and give the mean peak memory of a task in the stage where that is highest."""
+    with stages_run(frame.sparkSession) as stages:
+        frame.write.format("noop").mode("append").save()
+    return max(stage.peakExecutionMemory() / stage.numTasks() for stage in stages)
+
+
+def numbered_events(spark: SparkSession, count: int) -> DataFrame:
+    """Make up so many distinct events, in eight partitions."""
+    return spark.range(count, numPartitions=8).selectExpr(
+        "id",
+        "string(id) AS lead_id",
+        "if(id % 2 = 0, 'visit', 'call') AS event_type",
+        "'2024-01-1' || id % 10 AS occurred_at",
+        "if(id % 3 = 0, '{}', '[]') AS metadata",
+    )
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
