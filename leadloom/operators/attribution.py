@@ -41,7 +41,7 @@ def _touches(events: DataFrame, leads: DataFrame) -> DataFrame:
     outcomes, typed = leads.select("lead_id", "won_at"), of_leads(events, TOUCH_TYPES)
     named = digested(typed, ["campaign_id"]).where("campaign_id IS NOT NULL")
     theirs = salted_lookup(named, outcomes, "lead_id", "inner", spread_by="id", measure_on=typed)
-    in_time = merge_copies(theirs).where("won_at IS NULL OR event_time <= won_at")
+    in_time = merge_copies(theirs, measure_on=typed).where("won_at IS NULL OR event_time <= won_at")
     return in_time.select("lead_id", "won_at", "event_time", "id", "campaign_id")
 
 

@@ -166,7 +166,7 @@ def suppression_list(events: DataFrame) -> DataFrame:
         digested(sends), stops.drop("reason"), "lead_id", "inner", spread_by="id", measure_on=sends
     )
     breaches = (
-        merge_copies(their_sends)
+        merge_copies(their_sends, measure_on=sends)
         .where("event_time > suppressed_at")
         .groupBy("lead_id")
         .agg(F.count("*").alias("sends_after"), F.max("event_time").alias("last_sent_after"))

@@ -49,7 +49,8 @@ def distinct_events(
 
     `metadata` gives way to the fields named, as in `with_metadata`.
     """
-    return merge_copies(digested(of_leads(events, types), texts, integers))
+    typed = of_leads(events, types)
+    return merge_copies(digested(typed, texts, integers), measure_on=typed)
 
 
 def digested(events: DataFrame, texts: Sequence[str] = (), integers: Sequence[str] = ()) -> DataFrame:
@@ -63,13 +64,15 @@ def spread_of_copies(events: DataFrame) -> Spread:
     return measure_spread(events, [name for name in EVENT_CONTENT if name != "metadata"])
 
 
-def merge_copies(events: DataFrame) -> DataFrame:
+def merge_copies(events: DataFrame, measure_on: DataFrame | None = None) -> DataFrame:
     """Reduce `digested` events to one row for each that has a valid `event_time`, with its lowest `id` and `copies`.
 
     Grouping on the whole content spreads a hot lead over all tasks, and a flood of copies collapses
-    first. Further columns are kept, and must be the same for all copies.
+    first. Further columns are kept, and must be the same for all copies. The tasks are sized by a job
+    over `events`, or over a cheaper frame that they were drawn from.
     """
-    merged = events.groupBy(*events.drop("id").columns).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    spread = spread_of_copies(events if measure_on is None else measure_on)
+    merged = spread.grouped(events, events.drop("id").columns, F.min("id").alias("id"), F.count("*").alias("copies"))
     return with_event_time(merged.drop("_digest"))
 
 
