@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,14 @@ def _merged(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _pieces(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Halve a batch, without copying it, until every piece fits a block or is a single edge."""
+    if batch.nbytes <= _BLOCK_BYTES or len(batch) <= 1:
+        return [batch]
+    half = len(batch) // 2
+    return _pieces(batch[:half]) + _pieces(batch[half:])
+
+
 def _next_block(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
     block, size = [], 0
     while size < _BLOCK_BYTES and (batch := next(batches, None)) is not None:
@@ -91,13 +100,18 @@ def _next_block(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
     return block
 
 
+def _roots(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in block]).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    draws = np.empty(len(ends.dictionary), np.int64)
+    draws[codes] = np.concatenate([batch[draw] for draw in ("a_draw", "b_draw") for batch in block])
+    by_draw = np.argsort(draws)
+    nodes = ends.dictionary.take(by_draw)
+    root = unite(np.arange(len(nodes)), *np.argsort(by_draw)[codes].reshape(2, -1))
+    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+
 def _roots_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while block := _next_block(batches):
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in block]).dictionary_encode()
-        codes = ends.indices.to_numpy()
-        draws = np.empty(len(ends.dictionary), np.int64)
-        draws[codes] = np.concatenate([batch[draw] for draw in ("a_draw", "b_draw") for batch in block])
-        by_draw = np.argsort(draws)
-        nodes = ends.dictionary.take(by_draw)
-        root = unite(np.arange(len(nodes)), *np.argsort(by_draw)[codes].reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+    """Merge the edges block by block, keeping nothing of one block while the next is read."""
+    pieces = chain.from_iterable(map(_pieces, batches))
+    yield from map(_roots, iter(partial(_next_block, pieces), []))

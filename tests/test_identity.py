@@ -56,6 +56,31 @@ def test_a_task_holds_only_a_few_megabytes_of_edges_however_long_the_identifiers
     assert (1000 - len(list(batches))) * batch.nbytes < 8 * 2**20
 
 
+@pytest.mark.parametrize("lengths", [[30] * 300_000, [5000] * 2000 + [10] * 8000], ids=["many", "long"])
+def test_one_large_batch_is_merged_in_small_blocks_without_losing_an_edge(lengths):
+    a, b = ([f"{end}{number}".zfill(length) for number, length in enumerate(lengths)] for end in "ab")
+    draws = 2 * np.arange(len(lengths))
+    batch = pa.record_batch({"a": a, "b": b, "a_draw": draws, "b_draw": draws + 1})
+    blocks = list(components._roots_by_block(iter([batch])))
+    assert max(block["node"].nbytes for block in blocks) < 8 * 2**20
+    roots = pa.Table.from_batches(blocks).to_pydict()
+    assert sorted(zip(roots["node"], roots["root"])) == sorted(zip(a + b, a + a))
+
+
+def test_a_merged_block_is_freed_before_the_next_is_read():
+    held = []
+
+    def batches():
+        for _ in range(30):
+            held.append(pa.total_allocated_bytes())
+            nodes, draws = pa.array([str(number).zfill(100) for number in range(2000)]), np.arange(2000)
+            yield pa.record_batch({"a": nodes[:-1], "b": nodes[1:], "a_draw": draws[:-1], "b_draw": draws[1:]})
+            del nodes
+
+    first_block_end, *_ = map(lambda roots: len(held), components._roots_by_block(batches()))
+    assert held[first_block_end] <= held[1]
+
+
 def test_an_update_is_merged_in_small_blocks_and_still_joins_a_chain_across_them(spark, monkeypatch):
     roots_by_block, block_bytes = components._roots_by_block, 8 * 2**20
 
